@@ -1,0 +1,42 @@
+"""Predictions from plain averages: the bar that a learned model has to clear."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmine.operators import evaluation
+from reelmine.operators.history import PAIR
+from reelmine.operators.holdout import Holdout
+from reelmine.plans.joins import skew_safe_join, union_all
+from reelmine.plans.staging import materialize
+
+
+def with_means(pairs: DataFrame, train: DataFrame) -> DataFrame:
+    """Add the training means `user_mean` and `movie_mean`, null where there is none."""
+    for key, name in (("user_id", "user_mean"), ("movie_id", "movie_mean")):
+        means = train.groupBy(key).agg(F.expr(f"avg(rating) AS {name}"))
+        pairs = skew_safe_join(pairs, means, key, "left")
+    return pairs
+
+
+def mean_errors(split: Holdout) -> DataFrame:
+    """The error histogram and RMSE of the global, movie and user mean, one `predictor` per row.
+
+    A movie or user without training ratings gets the global mean.
+    """
+    truth = split.truth.withColumn("global_mean", F.lit(split.train_mean).cast("double"))
+    scored = materialize(with_means(truth, split.train))
+
+    def report(predictor: str) -> DataFrame:
+        predictions = scored.withColumn("prediction", F.coalesce(predictor, "global_mean"))
+        return evaluation.error_report(predictions).selectExpr(
+            f"'{predictor}' AS predictor", *evaluation.ERROR_RANGES, "rmse"
+        )
+
+    return union_all(map(report, ("global_mean", "movie_mean", "user_mean")))
+
+
+def additive_predictions(split: Holdout) -> DataFrame:
+    """User mean plus movie mean minus global mean, to nine decimals; cold pairs give no row."""
+    prediction = F.round(F.expr("user_mean + movie_mean") - F.lit(split.train_mean), 9)
+    scored = with_means(split.pairs, split.train).dropna(subset=["user_mean", "movie_mean"])
+    return scored.select(*PAIR, prediction.alias("prediction"))

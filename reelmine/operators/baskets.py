@@ -1,0 +1,53 @@
+"""Who rated what, as baskets and as a sparse matrix.
+
+The itemset operators work on *entries*: `basket, item` rows, in which repeats are allowed.
+Unlike an array, that form holds a basket of any size.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmine.operators.history import PAIR
+from reelmine.plans.joins import skew_safe_join
+from reelmine.plans.ordering import numbered, sorted_pages
+
+# For each orientation, the column that names a basket and the column that it holds.
+ORIENTATIONS = {"user": ("user_id", "movie_id"), "movie": ("movie_id", "user_id")}
+
+
+def basket_entries(pairs: DataFrame, by: str) -> DataFrame:
+    """Entries with one basket of movies per `user`, or one basket of users per `movie`."""
+    basket, item = ORIENTATIONS[by]
+    return pairs.selectExpr(f"{basket} AS basket", f"{item} AS item")
+
+
+def count_baskets(entries: DataFrame) -> int:
+    """The number of distinct baskets."""
+    return entries.select("basket").distinct().count()
+
+
+def whole_baskets(entries: DataFrame) -> DataFrame:
+    """`basket, items, basket_size`, with the distinct items ascending.
+
+    A basket becomes one row; use `paged_baskets` where it may be too large for that.
+    """
+    return (
+        entries.groupBy("basket")
+        .agg(F.expr("sort_array(collect_set(item)) AS items"))
+        .withColumn("basket_size", F.size("items"))
+    )
+
+
+def paged_baskets(entries: DataFrame, page_size: int = 1000) -> DataFrame:
+    """`basket, page_no, items, basket_size`: the ascending distinct items in consecutive pages."""
+    pages = sorted_pages(entries.distinct(), "basket", "item", page_size)
+    return pages.toDF("basket", "page_no", "items", "basket_size")
+
+
+def incidence_matrix(pairs: DataFrame) -> DataFrame:
+    """The distinct pairs with `user_idx` and `movie_idx`, which count from 0 in id order."""
+    cells = pairs.select(*PAIR).distinct()
+    for key, index in (("user_id", "user_idx"), ("movie_id", "movie_idx")):
+        positions = numbered(pairs.select(key).distinct(), [key], "position")
+        cells = skew_safe_join(cells, positions.selectExpr(key, f"position - 1 AS {index}"), key)
+    return cells.select(*PAIR, "user_idx", "movie_idx")

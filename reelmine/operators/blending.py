@@ -1,0 +1,77 @@
+"""A learned linear blend of the factor model, item-based prediction and plain means."""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelmine.functions.numeric import dot, hash_fraction
+from reelmine.operators import als, baselines, item_cf
+from reelmine.operators.history import PAIR
+from reelmine.operators.holdout import Holdout
+from reelmine.operators.imputation import HIGHEST, LOWEST
+from reelmine.plans.staging import materialize
+
+_SIGNALS = ("als_score", "item_cf_score", "user_mean", "movie_mean")
+# Pulls the weights towards zero, and so towards the training mean, where examples are few.
+_RIDGE = 5.0
+
+_SOURCE = """CASE WHEN als_score IS NOT NULL AND item_cf_score IS NOT NULL THEN 'both'
+                  WHEN als_score IS NOT NULL THEN 'als'
+                  WHEN item_cf_score IS NOT NULL THEN 'item_cf'
+                  ELSE 'means' END"""
+
+
+def blended_predictions(
+    split: Holdout,
+    probe_share: float = 0.05,
+    settings: als.AlsSettings = als.AlsSettings(regularization=0.1),
+) -> DataFrame:
+    """Predict every requested pair from whichever predictors have an in-range score for it.
+
+    A repeatable `probe_share` of the training ratings is hidden from both predictors, and their
+    scores for it teach the blend: one set of least-squares weights for each `source`, which is
+    `both`, `als`, `item_cf` or, where neither has a score, `means`. The held-out ratings play no
+    part. Returns `user_id, movie_id, als_score, item_cf_score, source, prediction`.
+    """
+    is_probe = hash_fraction(*PAIR) < probe_share
+    learning = split.train.where(~is_probe)
+    wanted = materialize(
+        split.train.where(is_probe).unionByName(split.pairs, allowMissingColumns=True)
+    )
+    pairs = wanted.select(*PAIR)
+    signals = baselines.with_means(wanted, learning)
+    for name, scores in (
+        ("als_score", als.fit(learning, settings).score(pairs)),
+        ("item_cf_score", item_cf.score(learning, pairs)),
+    ):
+        usable = scores.where(F.col("prediction").between(LOWEST, HIGHEST))
+        signals = signals.join(usable.selectExpr(*PAIR, f"prediction AS {name}"), PAIR, "left")
+    deviations = ", ".join(f"coalesce({name} - global_mean, 0D)" for name in _SIGNALS)
+    signals = materialize(
+        signals.withColumn("global_mean", F.lit(split.train_mean).cast("double")).selectExpr(
+            "*", f"{_SOURCE} AS source", f"array({deviations}) AS deviations"
+        )
+    )
+    blend = F.col("global_mean") + dot("weights", "deviations")
+    clamped = F.when(blend < LOWEST, LOWEST).when(blend > HIGHEST, HIGHEST).otherwise(blend)
+    return (
+        signals.where("rating IS NULL")
+        .withColumn("weights", _learned_weights(signals.where("rating IS NOT NULL")))
+        .select(*PAIR, "als_score", "item_cf_score", "source", clamped.alias("prediction"))
+    )
+
+
+def _learned_weights(examples: DataFrame) -> Column:
+    """Solve the normal equations of the four sources, and pick a row's weights by its source."""
+    terms = [f"deviations[{position}]" for position in range(len(_SIGNALS))]
+    gram = ", ".join(f"sum({a} * {b})" for a in terms for b in terms)
+    moments = ", ".join(f"sum({term} * (rating - global_mean))" for term in terms)
+    systems = examples.groupBy("source").agg(
+        F.expr(f"array({gram}) AS gram"), F.expr(f"array({moments}) AS moments")
+    )
+    weights = F.lit([0.0] * len(terms))
+    for system in systems.collect():
+        matrix = np.reshape(system.gram, (len(terms), -1)) + _RIDGE * np.eye(len(terms))
+        solved = np.linalg.solve(matrix, system.moments).tolist()
+        weights = F.when(F.col("source") == system.source, F.lit(solved)).otherwise(weights)
+    return weights

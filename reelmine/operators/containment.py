@@ -1,0 +1,85 @@
+"""How many baskets contain each of some given sets, for any number of sets of any length."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmine.operators.copies import DistinctSets
+from reelmine.plans.joins import skew_safe_join, union_all
+from reelmine.plans.ordering import top_per_group
+from reelmine.plans.staging import materialize
+
+_ANCHOR = ["rarest", "second"]
+
+
+def containing_baskets(entries: DataFrame, members: DataFrame) -> DataFrame:
+    """`set_id, support` for distinct `basket, item` entries and distinct `set_id, member` rows.
+
+    A set is anchored on its two rarest items. The baskets holding an anchor are found once for
+    all sets that share it, and only those baskets are probed for a set's other items.
+    """
+    popularity = entries.groupBy(F.expr("item AS member")).agg(F.expr("count(*) AS baskets"))
+    counted = skew_safe_join(members.select("set_id", "member"), popularity, "member", "left")
+    sizes = members.groupBy("set_id").agg(F.expr("count(*) AS size"))
+    sets = materialize(
+        top_per_group(counted, ["set_id"], ["baskets", "member"], 2)
+        .groupBy("set_id")
+        .agg(F.expr("min_by(member, place) AS rarest"), F.expr("max_by(member, place) AS second"))
+        .join(sizes, "set_id")
+    )
+    holders = materialize(_anchor_holders(entries, sets.select(*_ANCHOR).distinct()))
+
+    anchor_supports = holders.groupBy(*_ANCHOR).agg(F.expr("count(*) AS support"))
+    short = skew_safe_join(sets.where("size <= 2"), anchor_supports, _ANCHOR)
+    longer = _complete_holders(entries, members, sets.where("size > 2"), holders)
+    supports = [
+        sets.selectExpr("set_id", "0L AS support"),
+        short.select("set_id", "support"),
+        longer.selectExpr("set_id", "1L AS support"),
+    ]
+    return union_all(supports).groupBy("set_id").agg(F.expr("sum(support) AS support"))
+
+
+def tag_list_supports(entries: DataFrame, tags: DataFrame) -> DataFrame:
+    """Count the baskets that hold all movies to which one user gave one tag.
+
+    Returns `user_id, tag, list_size, support` for the lists of two or more movies.
+    """
+    owner = ["user_id", "tag"]
+    listed = tags.dropna(subset=owner).selectExpr(*owner, "movie_id AS member").distinct()
+    lists = materialize(
+        listed.groupBy(*owner)
+        .agg(F.expr("CAST(count(*) AS INT) AS list_size"))
+        .where("list_size >= 2")
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
+    sets = DistinctSets.of(skew_safe_join(listed, lists, owner))
+    wanted = sets.members.selectExpr("member AS item").distinct()
+    relevant = materialize(skew_safe_join(entries, wanted, "item", "left_semi").distinct())
+    supports = containing_baskets(relevant, sets.members).toDF("original", "support")
+    return lists.join(skew_safe_join(sets.copies, supports, "original"), "set_id").select(
+        *owner, "list_size", "support"
+    )
+
+
+def _anchor_holders(entries: DataFrame, anchors: DataFrame) -> DataFrame:
+    """`rarest, second, basket` for the baskets that hold both items of an anchor."""
+    with_rarest = skew_safe_join(entries.selectExpr("item AS rarest", "basket"), anchors, "rarest")
+    seconds = entries.selectExpr("item AS second", "basket")
+    return skew_safe_join(with_rarest, seconds, ["second", "basket"], "left_semi")
+
+
+def _complete_holders(
+    entries: DataFrame, members: DataFrame, sets: DataFrame, holders: DataFrame
+) -> DataFrame:
+    """`set_id, basket` for the anchor holders that also have all other items of a set."""
+    capacities = entries.groupBy("basket").agg(F.expr("count(*) AS capacity"))
+    roomy = skew_safe_join(holders, capacities, "basket")
+    possible = skew_safe_join(roomy, sets, _ANCHOR).where("capacity >= size")
+    probes = skew_safe_join(possible, members.selectExpr("set_id", "member AS item"), "set_id")
+    probes = probes.where("item NOT IN (rarest, second)").select("set_id", "size", "basket", "item")
+    return (
+        skew_safe_join(probes, entries, ["basket", "item"], "left_semi")
+        .groupBy("set_id", "size", "basket")
+        .agg(F.expr("count(*) AS found"))
+        .where("found = size - 2")
+    )

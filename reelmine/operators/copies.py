@@ -1,0 +1,92 @@
+"""Sets with identical members, reduced to one original each.
+
+However many copies a set has, a search then handles it once. The copies come back only when the
+result is listed.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmine.plans import budgets
+from reelmine.plans.joins import skew_safe_join
+from reelmine.plans.products import pair_sums
+from reelmine.plans.staging import materialize, measure
+
+
+@dataclass(frozen=True)
+class DistinctSets:
+    """A collection of sets with its copies set aside.
+
+    Attributes:
+        members: distinct `set_id, member, size` rows of the originals.
+        copies: `set_id, original, size, copy_count` for every set. The original is the smallest
+            id among equal sets and counts as one of its own copies.
+        most_copies: the highest `copy_count`.
+    """
+
+    members: DataFrame
+    copies: DataFrame
+    most_copies: int
+
+    @classmethod
+    def of(cls, members: DataFrame, min_size: int = 1) -> "DistinctSets":
+        """Take the sets of at least `min_size` members from `set_id, member` rows.
+
+        Sets count as equal if they have the same size and the same 128-bit fingerprint.
+        """
+        distinct = materialize(
+            members.selectExpr("CAST(set_id AS BIGINT) AS set_id", "member").distinct()
+        )
+        fingerprint = ["size", "high_bits", "low_bits"]
+        prints = distinct.groupBy("set_id").agg(
+            F.expr("count(*) AS size"),
+            F.expr("bit_xor(xxhash64('high', member)) AS high_bits"),
+            F.expr("bit_xor(xxhash64('low', member)) AS low_bits"),
+        )
+        groups = (
+            prints.where(f"size >= {min_size}")
+            .groupBy(*fingerprint)
+            .agg(F.expr("min(set_id) AS original"), F.expr("count(*) AS copy_count"))
+        )
+        copies, profile = measure(
+            skew_safe_join(prints, groups, fingerprint).select(
+                "set_id", "original", "size", "copy_count"
+            ),
+            most_copies="max(copy_count)",
+        )
+        sizes = copies.where("set_id = original").select("set_id", "size")
+        return cls(skew_safe_join(distinct, sizes, "set_id"), copies, profile.most_copies or 0)
+
+    @property
+    def originals(self) -> DataFrame:
+        """`set_id, size, copy_count` of each original."""
+        return self.copies.where("set_id = original").drop("original")
+
+    def self_pairs(self, *values: str) -> DataFrame:
+        """Pair each original that has further copies with itself; `values` may use its `size`."""
+        copied = self.originals.where("copy_count > 1")
+        return copied.selectExpr("set_id AS set_a", "set_id AS set_b", *values)
+
+    def expand(self, links: DataFrame) -> DataFrame:
+        """Turn pairs of originals into the pairs of different sets that they stand for.
+
+        `links` has `set_a <= set_b` and numeric columns, which are passed on unchanged.
+        """
+        values = [column for column in links.columns if column not in ("set_a", "set_b")]
+        firsts = self.copies.selectExpr("original AS set_a", "set_id AS left_id")
+        seconds = self.copies.selectExpr("original AS set_b", "set_id AS right_id")
+        if self.most_copies <= budgets.PAGE_MEMBERS.get(links.sparkSession):
+            pairs = skew_safe_join(skew_safe_join(links, firsts, "set_a"), seconds, "set_b")
+        else:
+            links = materialize(links).withColumn("via", F.struct("set_a", "set_b"))
+            pairs = pair_sums(
+                skew_safe_join(links, firsts, "set_a"),
+                skew_safe_join(links, seconds, "set_b").select("via", "right_id"),
+                sums={},
+                carry=["set_a", "set_b", *values],
+            )
+        return pairs.where("set_a <> set_b OR left_id < right_id").selectExpr(
+            "least(left_id, right_id) AS set_a", "greatest(left_id, right_id) AS set_b", *values
+        )

@@ -1,0 +1,53 @@
+"""Separation of ratings into training data and the true values of given test pairs."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmine.operators.history import PAIR, current_ratings
+from reelmine.plans.joins import skew_safe_join
+from reelmine.plans.staging import measure
+
+
+@dataclass(frozen=True)
+class Holdout:
+    """The data of one prediction experiment.
+
+    Attributes:
+        train: `user_id, movie_id, rating`, one row per pair that may be learned from.
+        truth: the same for the held-out pairs.
+        pairs: the distinct pairs to predict, whether they were ever rated or not.
+        train_mean: the mean training rating; None if there is nothing to train on.
+    """
+
+    train: DataFrame
+    truth: DataFrame
+    pairs: DataFrame
+    train_mean: float | None
+
+    def with_truth(self, predictions: DataFrame) -> DataFrame:
+        """The predictions that have a held-out rating, with that `rating` after the pair."""
+        return self.truth.join(predictions, PAIR)
+
+
+def label_sides(ratings: DataFrame, test_pairs: DataFrame) -> DataFrame:
+    """Every row as `user_id, movie_id, rating, side`, where side is `test` for a listed pair."""
+    listed = test_pairs.select(*PAIR).distinct().withColumn("side", F.lit("test"))
+    return skew_safe_join(ratings, listed, PAIR, "left").selectExpr(
+        *PAIR, "rating", "coalesce(side, 'train') AS side"
+    )
+
+
+def hold_out(ratings: DataFrame, test_pairs: DataFrame) -> Holdout:
+    """Reduce a rating history to its current ratings and hold out the listed pairs."""
+    sides, totals = measure(
+        label_sides(current_ratings(ratings), test_pairs),
+        train_mean="avg(if(side = 'train', rating, NULL))",
+    )
+    return Holdout(
+        train=sides.where("side = 'train'").drop("side"),
+        truth=sides.where("side = 'test'").drop("side"),
+        pairs=test_pairs.select(*PAIR).distinct(),
+        train_mean=totals.train_mean,
+    )

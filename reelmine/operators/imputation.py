@@ -1,0 +1,55 @@
+"""Repair of missing and out-of-range predictions with the user's mean prediction.
+
+Predictions are `user_id, movie_id, prediction` rows.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmine.operators.history import PAIR
+from reelmine.plans.joins import skew_safe_join
+
+# The lowest and highest prediction that is taken as it is.
+LOWEST, HIGHEST = 0.0, 5.0
+
+
+def split_outliers(
+    predictions: DataFrame, low: float = LOWEST, high: float = HIGHEST
+) -> tuple[DataFrame, DataFrame]:
+    """The predictions from `low` to `high` inclusive, and the others."""
+    in_range = F.col("prediction").between(low, high)
+    return predictions.where(in_range), predictions.where(~in_range)
+
+
+def unscored_pairs(pairs: DataFrame, valid: DataFrame) -> DataFrame:
+    """The requested pairs that have no valid prediction."""
+    return pairs.join(valid, PAIR, "left_anti")
+
+
+def impute_user_mean(valid: DataFrame, unscored: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add the unscored pairs to the valid predictions, flagged as `imputed`.
+
+    Each gets the mean of its user's `raw` predictions, outliers included, so a filled value can
+    itself be out of range. A pair whose user has no raw prediction is left out.
+    """
+    means = raw.groupBy("user_id").agg(F.expr("avg(prediction) AS prediction"))
+    filled = skew_safe_join(unscored, means, "user_id").withColumn("imputed", F.lit(True))
+    return valid.selectExpr(*PAIR, "prediction", "false AS imputed").unionByName(filled)
+
+
+def repair(pairs: DataFrame, raw: DataFrame) -> DataFrame:
+    """Keep the raw predictions that are in range and impute all other requested pairs."""
+    valid, _ = split_outliers(raw)
+    return impute_user_mean(valid, unscored_pairs(pairs, valid), raw)
+
+
+def classify_scores(pairs: DataFrame, raw: DataFrame) -> DataFrame:
+    """Every requested pair with its `raw_score` and an `outcome`: `valid`, `outlier` or `cold`."""
+    outcome = (
+        F.when(F.isnull("prediction"), "cold")
+        .when(F.col("prediction").between(LOWEST, HIGHEST), "valid")
+        .otherwise("outlier")
+    )
+    return pairs.join(raw, PAIR, "left").select(
+        *PAIR, F.expr("prediction AS raw_score"), outcome.alias("outcome")
+    )

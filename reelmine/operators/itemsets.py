@@ -1,0 +1,186 @@
+"""Frequent itemsets of `basket, item` entries.
+
+An itemset is an ascending `items` array, and its `support` is the number of baskets that contain
+it. Thresholds are absolute and inclusive.
+"""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmine.functions.numeric import hash_fraction
+from reelmine.operators import son
+from reelmine.operators.containment import containing_baskets
+from reelmine.operators.overlap import OverlapRule, overlapping_pairs
+from reelmine.plans import budgets
+from reelmine.plans.joins import skew_safe_join, union_all
+from reelmine.plans.staging import materialize, materialize_counted
+
+METHODS = ("auto", "son", "apriori")
+
+# Below this threshold within a chunk, chance alone makes too many sets frequent there.
+_MIN_LOCAL_SUPPORT = 32
+
+
+@dataclass(frozen=True)
+class _Trimmed:
+    """Distinct entries of the items that matter, with their measured size."""
+
+    entries: DataFrame
+    entry_count: int
+    item_count: int
+
+    @classmethod
+    def of(cls, entries: DataFrame, items: DataFrame) -> "_Trimmed":
+        items, item_count = materialize_counted(items.select("item"))
+        kept = skew_safe_join(entries.select("basket", "item"), items, "item", "left_semi")
+        return cls(*materialize_counted(kept.distinct()), item_count)
+
+    @property
+    def fits_bitsets(self) -> bool:
+        return self.item_count <= budgets.CHUNK_ITEMS.get(self.entries.sparkSession)
+
+
+def frequent_items(entries: DataFrame, support: int) -> DataFrame:
+    """`item, support` of the items in at least `support` baskets."""
+    supports = entries.groupBy("item").agg(F.expr("count(DISTINCT basket) AS support"))
+    return supports.where(f"support >= {support}")
+
+
+def frequent_pairs(entries: DataFrame, support: int) -> DataFrame:
+    """`item_a, item_b, support, support_a, support_b` of the frequent pairs of bigint items."""
+    possible = skew_safe_join(entries, _possibly_frequent(entries, support), "item", "left_semi")
+    members = possible.selectExpr("item AS set_id", "basket AS member")
+    return overlapping_pairs(members, OverlapRule(min_shared=support)).selectExpr(
+        "set_a AS item_a",
+        "set_b AS item_b",
+        "shared AS support",
+        "size_a AS support_a",
+        "size_b AS support_b",
+    )
+
+
+def frequent_itemsets(entries: DataFrame, support: int, method: str = "auto") -> DataFrame:
+    """`items, support` of every non-empty frequent set. Items may be of any sortable type.
+
+    All methods give the same rows. `son` needs two passes however long the sets are, but suits
+    only thresholds that remain high when divided among the chunks. `apriori` takes one pass per
+    size and suits any threshold; it also takes over if `son` would exceed its budgets. `auto`
+    chooses by the threshold.
+    """
+    if support < 1 or method not in METHODS:
+        raise ValueError(f"need support >= 1 and a method in {METHODS}, not {support}, {method!r}")
+    if dict(entries.dtypes)["item"] != "bigint":
+        return _mine_coded(entries, support, method)
+    trimmed = _Trimmed.of(entries, _possibly_frequent(entries, support))
+    if method != "apriori" and trimmed.fits_bitsets:
+        spark = entries.sparkSession
+        fewest = math.ceil(trimmed.entry_count / budgets.CHUNK_ENTRIES.get(spark))
+        most = max(1, support // _MIN_LOCAL_SUPPORT)
+        if method == "son" or fewest <= most:
+            wanted = budgets.CHUNK_ENTRIES.tasks_for(spark, trimmed.entry_count)
+            chunks = son.Chunks(trimmed.entries, max(fewest, min(wanted, most)))
+            if (candidates := chunks.candidates(support)) is not None:
+                return materialize(chunks.supports(candidates).where(f"support >= {support}"))
+    return _mine_by_size(trimmed.entries, support)
+
+
+def sampled_itemsets(entries: DataFrame, support: int, sample_support: int = 1000) -> DataFrame:
+    """Estimate the frequent itemsets, as `items, support_estimate`, from a sample of the baskets.
+
+    The sample is repeatable and just large enough for the threshold to fall to `sample_support`.
+    An estimate's relative standard error is at most about `1 / sqrt(sample_support)`.
+    """
+    threshold = min(support, sample_support)
+    sample = entries.where(hash_fraction("basket") < threshold / support)
+    return frequent_itemsets(sample, threshold).selectExpr(
+        "items", f"CAST(rint(support * ({support} / {threshold})) AS BIGINT) AS support_estimate"
+    )
+
+
+def apriori_candidates(frequent: DataFrame, min_size: int = 3) -> DataFrame:
+    """The `items` of `min_size` or more such that leaving out any one gives a set in `frequent`.
+
+    `frequent` must include the frequent pairs. Items are ranked by their number of partners in
+    those pairs, and a set grows only by the higher-ranked partners of its highest-ranked item.
+    That builds each candidate once and keeps an item that pairs with everything from fanning out.
+    """
+    members = frequent.where("size(items) >= 2").selectExpr("items", "explode(items) AS item")
+    partners = members.where("size(items) = 2").groupBy("item").agg(F.expr("count(*) AS partners"))
+    topped = materialize(
+        skew_safe_join(members, partners, "item")
+        .groupBy("items")
+        .agg(F.expr("max_by(item, struct(partners, item)) AS top"))
+    )
+    steps = topped.where("size(items) = 2").selectExpr(
+        "if(items[0] = top, items[1], items[0]) AS top", "top AS added"
+    )
+    grown = skew_safe_join(topped.where(f"size(items) >= {min_size - 1}"), steps, "top")
+    subsets = leave_one_out(grown.selectExpr("sort_array(array_append(items, added)) AS items"))
+    return (
+        skew_safe_join(subsets, frequent.selectExpr("items AS rest"), "rest", "left_semi")
+        .groupBy("items")
+        .agg(F.expr("count(*) AS frequent_subsets"))
+        .where("frequent_subsets = size(items)")
+        .select("items")
+    )
+
+
+def itemset_support(entries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """`items, support` for distinct candidate sets of bigint items, zero supports included."""
+    candidates = materialize(
+        candidates.select("items", F.monotonically_increasing_id().alias("set_id"))
+    )
+    members = candidates.selectExpr("set_id", "explode(items) AS member")
+    trimmed = _Trimmed.of(entries, members.selectExpr("member AS item").distinct())
+    few = son.collect_if_few(candidates) if trimmed.fits_bitsets and trimmed.entry_count else None
+    if few is not None:
+        chunk_count = budgets.CHUNK_ENTRIES.tasks_for(entries.sparkSession, trimmed.entry_count)
+        return son.Chunks(trimmed.entries, chunk_count).supports(few)
+    return candidates.join(containing_baskets(trimmed.entries, members), "set_id").drop("set_id")
+
+
+def leave_one_out(itemsets: DataFrame) -> DataFrame:
+    """Repeat each row once per element of `items`, with that `item` and the `rest`."""
+    return itemsets.selectExpr("*", "explode(items) AS item").selectExpr(
+        "*", "array_remove(items, item) AS rest"
+    )
+
+
+def _possibly_frequent(entries: DataFrame, support: int) -> DataFrame:
+    """Counting rows overstates supports, but rules out most items without a large shuffle."""
+    return entries.groupBy("item").count().where(f"count >= {support}")
+
+
+def _mine_by_size(entries: DataFrame, support: int) -> DataFrame:
+    singles = frequent_items(entries, support).selectExpr("array(item) AS items", "support")
+    pairs, found = materialize_counted(
+        frequent_pairs(entries, support).selectExpr("array(item_a, item_b) AS items", "support")
+    )
+    levels = [singles, pairs]
+    # A frequent set of size k has k frequent subsets of size k - 1.
+    while found >= (size := len(levels) + 1):
+        known = pairs if size == 3 else pairs.unionByName(levels[-1])
+        supports = itemset_support(entries, apriori_candidates(known, min_size=size))
+        level, found = materialize_counted(supports.where(f"support >= {support}"))
+        levels.append(level)
+    return materialize(union_all(levels))
+
+
+def _mine_coded(entries: DataFrame, support: int, method: str) -> DataFrame:
+    """Mine items of another type under bigint codes."""
+    codes = materialize(
+        _possibly_frequent(entries, support).withColumn("code", F.monotonically_increasing_id())
+    )
+    coded = skew_safe_join(entries, codes, "item").selectExpr("basket", "code AS item")
+    members = frequent_itemsets(coded, support, method).selectExpr(
+        "items AS codes", "support", "explode(items) AS code"
+    )
+    return (
+        skew_safe_join(members, codes, "code")
+        .groupBy("codes", "support")
+        .agg(F.expr("sort_array(collect_list(item)) AS items"))
+        .select("items", "support")
+    )

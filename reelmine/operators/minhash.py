@@ -1,0 +1,109 @@
+"""MinHash signatures and banded locality-sensitive hashing of `set_id, member` rows.
+
+Members are bigints. See Broder (1997), and Leskovec, Rajaraman and Ullman (2014), chapter 3.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmine.kernels import pruning
+from reelmine.operators.overlap import OverlapRule, unordered_pairs
+from reelmine.plans.joins import skew_safe_join, union_all
+from reelmine.plans.products import pair_sums
+from reelmine.plans.staging import materialize
+
+SIGNATURE_LENGTH = 168
+
+_PRIME = 2**31 - 1
+
+
+class LinearHash(NamedTuple):
+    """The hash `(factor * x + offset) mod prime`. The prime must be below 2^31."""
+
+    factor: int
+    offset: int
+    prime: int = _PRIME
+
+
+def standard_hashes(count: int = SIGNATURE_LENGTH) -> list[LinearHash]:
+    """Fixed hashes from the powers of two primitive roots, so that signatures stay comparable."""
+    return [
+        LinearHash(pow(48271, power, _PRIME), pow(16807, power, _PRIME))
+        for power in range(1, count + 1)
+    ]
+
+
+def signatures(
+    members: DataFrame, hashes: Sequence[LinearHash] | None = None, buckets: int | None = None
+) -> DataFrame:
+    """`set_id, signature`: for each hash in turn, its minimum over the set's members.
+
+    With `buckets` every hash value is first reduced modulo that number.
+    """
+    reduction = f" % {buckets}" if buckets else ""
+    minima = ", ".join(
+        f"min(({factor % prime}L * pmod(member, {prime}L) + {offset % prime}) % {prime}{reduction})"
+        for factor, offset, prime in hashes or standard_hashes()
+    )
+    return members.groupBy("set_id").agg(F.expr(f"array({minima}) AS signature"))
+
+
+def bands(signed: DataFrame, band_count: int) -> DataFrame:
+    """Replace `signature` by one row per consecutive band: `band_no` from 0, and `band_values`."""
+    refusal = f"raise_error('the signature length is not a multiple of {band_count}')"
+    width = f"if(size(signature) % {band_count} = 0, size(signature) DIV {band_count}, {refusal})"
+    return (
+        signed.selectExpr("*", f"{width} AS width")
+        .selectExpr("*", f"explode(sequence(0, {band_count - 1})) AS band_no")
+        .withColumn("band_values", F.expr("slice(signature, band_no * width + 1, width)"))
+        .drop("signature", "width")
+    )
+
+
+def crowded_buckets(signed: DataFrame, band_count: int) -> DataFrame:
+    """`band_no, first_set, set_count, band_values` of the buckets that hold two or more sets."""
+    return (
+        bands(signed, band_count)
+        .groupBy("band_no", "band_values")
+        .agg(F.expr("min(set_id) AS first_set"), F.expr("count(*) AS set_count"))
+        .where("set_count >= 2")
+        .select("band_no", "first_set", "set_count", "band_values")
+    )
+
+
+def colliding_pairs(
+    signed: DataFrame, band_counts: Sequence[int], rule: OverlapRule = OverlapRule()
+) -> DataFrame:
+    """The pairs of `set_id, size, signature` rows that agree on a whole band in some layout.
+
+    Returns `set_a < set_b` and, for each band count n, the number of such bands in `matches_<n>`.
+    Pairs whose sizes alone break `rule` are left out. A bucket is named by a 64-bit hash.
+    """
+    placed = union_all(
+        bands(signed, count).selectExpr(
+            "xxhash64(band_no, band_values) AS via", "set_id", "size", f"{count} AS layout"
+        )
+        for count in band_counts
+    )
+    shared = placed.groupBy("via").count().where("count >= 2")
+    placed = materialize(skew_safe_join(placed, shared.hint("merge"), "via", "left_semi"))
+    matches = {f"matches_{count}": [f"in_{count}"] for count in band_counts}
+    pairs = pair_sums(
+        placed.selectExpr(
+            "via",
+            "set_id AS left_id",
+            "size AS left_size",
+            f"{rule.largest_partner('size')} AS size_limit",
+            *[f"CAST(layout = {count} AS TINYINT) AS in_{count}" for count in band_counts],
+        ),
+        placed.selectExpr("via", "set_id AS right_id", "size AS right_size"),
+        matches,
+        carry=["left_size", "right_size"],
+        between=("right_size", "left_size", "size_limit"),
+        prune=pruning.smaller_first,
+    )
+    counts = [f"CAST({name} AS INT) AS {name}" for name in matches]
+    return unordered_pairs(pairs, *counts).drop("size_a", "size_b")

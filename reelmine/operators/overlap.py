@@ -1,0 +1,231 @@
+"""Exact overlaps between sets that are given as `set_id, member` rows.
+
+The same search links users by their movies, counts frequent pairs and finds similar audiences.
+"""
+
+from dataclasses import dataclass
+from fractions import Fraction
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmine.functions.numeric import hash_bucket
+from reelmine.kernels import pruning
+from reelmine.plans import budgets
+from reelmine.plans.joins import join_both_ends, skew_safe_join
+from reelmine.plans.products import pair_sums
+from reelmine.plans.staging import materialize, measure
+
+BOTH_SETS = {"set_a": "{}_a", "set_b": "{}_b"}
+
+# Only this many of the largest crowds are set aside, which bounds their broadcast and each set's
+# list of them. Any further ones are paired through like ordinary members.
+_MAX_CROWDS = 65_536
+
+
+@dataclass(frozen=True)
+class OverlapRule:
+    """How much two sets must share: a number of members, and a fraction of their union.
+
+    The methods write SQL in whole numbers, so a pair exactly at a threshold always qualifies.
+    """
+
+    min_shared: int = 1
+    min_jaccard: float = 0.0
+
+    def __post_init__(self) -> None:
+        if self.min_shared < 1 or not 0 <= self.min_jaccard <= 1:
+            raise ValueError(f"need min_shared >= 1 and min_jaccard from 0 to 1, not {self}")
+
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The Jaccard threshold as numerator and denominator."""
+        return Fraction(self.min_jaccard).limit_denominator(10**6).as_integer_ratio()
+
+    def needed(self, size_a: str, size_b: str) -> str:
+        """The least overlap for two sets of these sizes."""
+        top, bottom = self.ratio
+        return self._at_least(f"{top} * ({size_a} + {size_b})", top + bottom)
+
+    def needed_with_any(self, size: str) -> str:
+        """The least overlap for a set of this size, however small its partner."""
+        top, bottom = self.ratio
+        return self._at_least(f"{top} * {size}", bottom)
+
+    def largest_partner(self, size: str) -> str:
+        """The size above which no set can qualify with a set of this size."""
+        top, bottom = self.ratio
+        return f"({size} * {bottom}) DIV {top}" if top else f"{2**63 - 1}L"
+
+    def _at_least(self, dividend: str, divisor: int) -> str:
+        return f"greatest({self.min_shared}, ({dividend} + {divisor - 1}) DIV {divisor})"
+
+
+def movie_audiences(pairs: DataFrame) -> DataFrame:
+    """Each movie as the set of its raters."""
+    return pairs.selectExpr("movie_id AS set_id", "user_id AS member")
+
+
+def user_baskets(pairs: DataFrame) -> DataFrame:
+    """Each user as the set of their movies."""
+    return pairs.selectExpr("user_id AS set_id", "movie_id AS member")
+
+
+def overlapping_pairs(
+    members: DataFrame, rule: OverlapRule, focus: DataFrame | None = None
+) -> DataFrame:
+    """All pairs of sets that satisfy `rule`, as `set_a, set_b, size_a, size_b, shared`.
+
+    `set_a < set_b`, and repeated rows count once. With `focus`, a table of distinct `set_id`
+    values, only pairs that include one of those sets are searched.
+
+    A member that very many sets have in common, a *crowd*, would pair them all. But two sets that
+    share n members still share one after each has set aside its n - 1 largest crowds (prefix
+    filtering; Xiao et al., 2008). So pairs are found through the remaining members, and the crowds
+    are counted afterwards, for those pairs only.
+    """
+    entries, profile = measure(_classify(members, rule), crowded="count(crowd)")
+    left = entries.where("as_smaller").selectExpr(
+        "member AS via",
+        "set_id AS left_id",
+        "size AS left_size",
+        f"{rule.largest_partner('size')} AS size_limit",
+        "crowd_count AS left_crowds",
+        "CAST(crowd IS NULL AS TINYINT) AS ordinary",
+    )
+    right = entries.where("as_larger").selectExpr(
+        "member AS via", "set_id AS right_id", "size AS right_size", "crowd_count AS right_crowds"
+    )
+    if focus is not None:
+        left, right = _restrict_to_focus(left, right, focus)
+    pairs = pair_sums(
+        left,
+        right,
+        {"shared": ["ordinary"]},
+        carry=["left_size", "right_size", "left_crowds", "right_crowds"],
+        between=("right_size", "left_size", "size_limit"),
+        prune=partial(pruning.can_overlap, min_shared=rule.min_shared, ratio=rule.ratio),
+    )
+    pairs = unordered_pairs(pairs, "CAST(shared AS BIGINT) AS shared")
+    if profile.crowded:
+        pairs = _add_shared_crowds(pairs, entries)
+    return pairs.where(f"shared >= {rule.needed('size_a', 'size_b')}").select(
+        "set_a", "set_b", "size_a", "size_b", "shared"
+    )
+
+
+def unordered_pairs(pairs: DataFrame, *values: str) -> DataFrame:
+    """Keep each smaller-to-larger result of a product once, as `set_a < set_b` with the sizes."""
+    return pairs.where(
+        "left_size < right_size OR (left_size = right_size AND left_id < right_id)"
+    ).selectExpr(
+        "least(left_id, right_id) AS set_a",
+        "greatest(left_id, right_id) AS set_b",
+        "if(left_id < right_id, left_size, right_size) AS size_a",
+        "if(left_id < right_id, right_size, left_size) AS size_b",
+        *values,
+    )
+
+
+def set_sizes(members: DataFrame) -> DataFrame:
+    """`set_id, size` for distinct membership rows."""
+    return members.groupBy("set_id").agg(F.expr("count(*) AS size"))
+
+
+def add_overlaps(pairs: DataFrame, members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add `size_a, size_b, shared` to distinct `set_a, set_b` rows; an unknown set is empty.
+
+    `members` must be distinct and `sizes` must be their `set_sizes`. Every set is hashed into a
+    power of two of short arrays, so each array of the larger set has to be intersected with just
+    one array of the smaller.
+    """
+    page_size = budgets.PAGE_MEMBERS.get(pairs.sparkSession)
+    layout = sizes.selectExpr(
+        "set_id", "size", f"shiftleft(1, ceil(log2(ceil(size / {page_size})))) AS pages"
+    )
+    pages = materialize(
+        skew_safe_join(members.select("set_id", "member"), layout, "set_id")
+        .groupBy("set_id", hash_bucket("pages", "member").alias("page"))
+        .agg(F.expr("collect_list(member) AS members"))
+    )
+    compared = join_both_ends(pairs, layout, "set_id", BOTH_SETS, "left").withColumn(
+        "part", F.expr("explode(sequence(0, greatest(pages_a, pages_b, 1) - 1))")
+    )
+    for end in "ab":
+        compared = skew_safe_join(
+            compared.withColumn("page", F.expr(f"part % pages_{end}")),
+            pages.toDF(f"set_{end}", "page", f"members_{end}"),
+            [f"set_{end}", "page"],
+            "left",
+        )
+    return (
+        compared.groupBy(*pairs.columns, "size_a", "size_b")
+        .agg(F.expr("sum(array_size(array_intersect(members_a, members_b))) AS shared"))
+        .fillna(0, ["size_a", "size_b", "shared"])
+    )
+
+
+def _classify(members: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Mark the members through which a set looks for larger partners, and for smaller ones."""
+    crowds = (
+        members.groupBy("member")
+        .agg(F.expr("count(*) AS crowd"))
+        .where(f"crowd > {budgets.CROWD_SIZE.get(members.sparkSession)}")
+        .orderBy(F.desc("crowd"), "member")
+        .limit(_MAX_CROWDS)
+    )
+    distinct = members.selectExpr("CAST(set_id AS BIGINT) AS set_id", "member").distinct()
+    entries = distinct.join(F.broadcast(crowds), "member", "left")
+    rank = "struct(crowd, member)"
+    sets = entries.groupBy("set_id").agg(
+        F.expr("count(*) AS size"),
+        F.expr(f"sort_array(collect_list({rank}) FILTER (WHERE crowd > 0), false) AS crowds"),
+    )
+    limits = sets.selectExpr(
+        "set_id",
+        "size",
+        "size(crowds) AS crowd_count",
+        f"try_element_at(crowds, try_cast({rule.needed('size', 'size')} AS INT)) AS smaller_limit",
+        f"try_element_at(crowds, try_cast({rule.needed_with_any('size')} AS INT)) AS larger_limit",
+    )
+    return skew_safe_join(entries, limits, "set_id").selectExpr(
+        "set_id",
+        "member",
+        "size",
+        "crowd",
+        "crowd_count",
+        f"crowd IS NULL OR {rank} <= smaller_limit AS as_smaller",
+        f"crowd IS NULL OR {rank} <= larger_limit AS as_larger",
+    )
+
+
+def _restrict_to_focus(
+    left: DataFrame, right: DataFrame, focus: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Split each group in two: sets in focus meet all sets, the others only sets in focus."""
+
+    def marked(entries: DataFrame, key: str) -> DataFrame:
+        marks = focus.selectExpr(f"set_id AS {key}", "true AS in_focus")
+        return skew_safe_join(entries, marks, key, "left")
+
+    def grouped_by_lane(entries: DataFrame) -> DataFrame:
+        return entries.withColumn("via", F.struct("via", "lane")).drop("in_focus", "lane")
+
+    left = marked(left, "left_id").withColumn("lane", F.expr("if(in_focus, 0, 1)"))
+    right = marked(right, "right_id").withColumn(
+        "lane", F.expr("explode(if(in_focus, array(0, 1), array(0)))")
+    )
+    return grouped_by_lane(left), grouped_by_lane(right)
+
+
+def _add_shared_crowds(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    crowds = (
+        entries.where("crowd IS NOT NULL")
+        .groupBy("set_id")
+        .agg(F.expr("collect_list(member) AS crowds"))
+    )
+    in_both = "coalesce(array_size(array_intersect(crowds_a, crowds_b)), 0)"
+    return join_both_ends(pairs, crowds, "set_id", BOTH_SETS, "left").withColumn(
+        "shared", F.expr(f"shared + {in_both}")
+    )

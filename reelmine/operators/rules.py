@@ -1,0 +1,35 @@
+"""Summaries of a complete table of frequent itemsets: maximal sets and association rules."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmine.operators.itemsets import leave_one_out
+from reelmine.plans.joins import skew_safe_join
+
+
+def maximal_itemsets(frequent: DataFrame) -> DataFrame:
+    """The frequent sets that no further item can extend."""
+    extendable = leave_one_out(frequent).selectExpr("rest AS items").distinct()
+    return frequent.join(extendable, "items", "left_anti")
+
+
+def association_rules(
+    frequent: DataFrame, basket_count: int, min_confidence: float = 0.5
+) -> DataFrame:
+    """Rules with one consequent item, as `antecedent, consequent, support, confidence, lift`."""
+    antecedents = frequent.selectExpr("items AS rest", "support AS rest_support")
+    consequents = frequent.where("size(items) = 1").selectExpr(
+        "items[0] AS item", "support AS item_support"
+    )
+    rules = skew_safe_join(leave_one_out(frequent), antecedents, "rest")
+    return (
+        skew_safe_join(rules, consequents, "item")
+        .selectExpr(
+            "rest AS antecedent",
+            "item AS consequent",
+            "support",
+            "support / rest_support AS confidence",
+            f"support / rest_support / (item_support / {basket_count}) AS lift",
+        )
+        .where(F.col("confidence") >= min_confidence)
+    )

@@ -1,0 +1,195 @@
+"""Jaccard similarity between sets, such as the audiences of movies or the baskets of users."""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelmine.functions.numeric import jaccard
+from reelmine.kernels import pruning
+from reelmine.operators import minhash
+from reelmine.operators.copies import DistinctSets
+from reelmine.operators.graph.components import connected_components
+from reelmine.operators.overlap import BOTH_SETS, OverlapRule, add_overlaps, overlapping_pairs
+from reelmine.plans.joins import join_both_ends, skew_safe_join
+from reelmine.plans.ordering import top_per_group
+from reelmine.plans.products import pair_sums
+from reelmine.plans.staging import materialize
+
+# Two sets are similar if they share at least this part of their union.
+THRESHOLD = 0.5
+
+
+def exact_pairs(sets: DistinctSets, threshold: float = THRESHOLD) -> DataFrame:
+    """Every similar pair, as `set_a, set_b, shared, jaccard`."""
+    return sets.expand(_similar_originals(sets, threshold))
+
+
+def lsh_pairs(sets: DistinctSets, threshold: float = THRESHOLD, band_count: int = 56) -> DataFrame:
+    """Nearly every similar pair, as `set_a, set_b, jaccard`, by MinHash and an exact check.
+
+    The work does not grow with the square of the most active members, as the exact search can.
+    A pair of similarity s is found with probability `1 - (1 - s^r)^b` for b bands of r values.
+    At s = 0.5 that is 99.9% for 56 bands of 3, but only 36% for 28 bands of 6.
+    """
+    rule = OverlapRule(min_jaccard=threshold)
+    candidates = minhash.colliding_pairs(_signed(sets), [band_count], rule).select(*BOTH_SETS)
+    confirmed = (
+        add_overlaps(candidates, sets.members, sets.originals)
+        .where(f"shared >= {rule.needed('size_a', 'size_b')}")
+        .select(*BOTH_SETS, _jaccard())
+    )
+    return sets.expand(confirmed.unionByName(sets.self_pairs("1D AS jaccard")))
+
+
+def lsh_candidates(sets: DistinctSets, band_count: int) -> DataFrame:
+    """Every pair that agrees on a band, as `set_a, set_b, bands_matched, jaccard`."""
+    candidates = minhash.colliding_pairs(_signed(sets), [band_count])
+    checked = add_overlaps(candidates, sets.members, sets.originals).select(
+        *BOTH_SETS, F.expr(f"matches_{band_count} AS bands_matched"), _jaccard()
+    )
+    identical = sets.self_pairs(f"{band_count} AS bands_matched", "1D AS jaccard")
+    return sets.expand(checked.unionByName(identical))
+
+
+def banding_recall(
+    sets: DistinctSets, band_counts: Sequence[int], threshold: float = THRESHOLD
+) -> DataFrame:
+    """What each band layout costs and finds, measured against the exact search.
+
+    Returns `band_count, candidate_pairs, true_pairs, found_pairs, recall`. Pairs of copies are
+    counted by multiplication and never listed.
+    """
+    similar = overlapping_pairs(sets.members, OverlapRule(min_jaccard=threshold))
+    links = minhash.colliding_pairs(_signed(sets), band_counts).join(
+        similar.selectExpr(*BOTH_SETS, "true AS is_true"), list(BOTH_SETS), "full"
+    )
+    identical = sets.self_pairs("true AS is_true", *[f"{n} AS matches_{n}" for n in band_counts])
+    weighted = join_both_ends(links.unionByName(identical), sets.originals, "set_id", BOTH_SETS)
+    weight = "if(set_a = set_b, copy_count_a * (copy_count_a - 1) DIV 2, copy_count_a * copy_count_b)"
+    total = f"coalesce(sum({weight}) FILTER (WHERE {{}}), 0)".format
+    layouts = ", ".join(
+        f"""struct({n} AS band_count,
+                   {total(f"matches_{n} > 0")} AS candidate_pairs,
+                   {total("is_true")} AS true_pairs,
+                   {total(f"is_true AND matches_{n} > 0")} AS found_pairs)"""
+        for n in band_counts
+    )
+    return (
+        weighted.agg(F.expr(f"array({layouts}) AS layouts"))
+        .selectExpr("inline(layouts)")
+        .withColumn("recall", F.try_divide("found_pairs", "true_pairs"))
+    )
+
+
+def nearest_sets(sets: DistinctSets, limit: int = 10) -> DataFrame:
+    """Each set's most similar other sets, as `set_id, place, neighbor_id, jaccard`.
+
+    The result is exact however low the similarity, and lower ids win ties. All copies of a set
+    share one list, which is one entry longer than `limit` because each copy leaves itself out.
+    """
+    order = [F.desc("jaccard"), "neighbor_id"]
+    overlaps = pair_sums(
+        sets.members.selectExpr("member AS via", "set_id AS left_id", "size AS left_size"),
+        sets.members.selectExpr("member AS via", "set_id AS right_id", "size AS right_size"),
+        {"shared": []},
+        carry=["left_size", "right_size"],
+        prune=partial(pruning.most_similar, limit=limit + 1),
+    ).withColumn("jaccard", jaccard("shared", "left_size", "right_size"))
+    closest = top_per_group(overlaps, ["left_id"], [F.desc("jaccard"), "right_id"], limit + 1)
+    first_copies = top_per_group(sets.copies, ["original"], ["set_id"], limit + 1).selectExpr(
+        "original AS right_id", "set_id AS neighbor_id"
+    )
+    shared_lists = top_per_group(
+        skew_safe_join(closest, first_copies, "right_id"), ["left_id"], order, limit + 1
+    ).selectExpr("left_id AS original", "neighbor_id", "jaccard")
+    own_lists = skew_safe_join(sets.copies, shared_lists, "original").where("neighbor_id <> set_id")
+    return top_per_group(own_lists, ["set_id"], order, limit).select(
+        "set_id", "place", "neighbor_id", "jaccard"
+    )
+
+
+def similar_groups(sets: DistinctSets, threshold: float = THRESHOLD) -> DataFrame:
+    """`set_id, group_id, group_size` for the sets that chains of similar pairs connect."""
+    links = _similar_originals(sets, threshold).selectExpr("set_a AS src", "set_b AS dst")
+    labels = connected_components(links).toDF("original", "group_id")
+    grouped = skew_safe_join(sets.copies, labels, "original")
+    sizes = grouped.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
+    return skew_safe_join(grouped, sizes, "group_id").select("set_id", "group_id", "group_size")
+
+
+def suggest_tags(sets: DistinctSets, tags: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The `set_id, tag` rows that a set lacks but similar sets have.
+
+    Adds the `peer_count` of those similar sets and the `best_jaccard` among them.
+    """
+    carried = tags.where("tag IS NOT NULL").select("set_id", "tag").distinct()
+    carriers = (
+        skew_safe_join(carried, sets.copies, "set_id")
+        .groupBy(F.expr("original AS peer"), "tag")
+        .agg(F.expr("count(*) AS carriers"))
+    )
+    peers = _similar_originals(sets, threshold).selectExpr(
+        "explode(array_distinct(array(set_a, set_b))) AS original", "*"
+    )
+    peers = peers.selectExpr("original", "if(original = set_a, set_b, set_a) AS peer", "jaccard")
+    offered = (
+        skew_safe_join(peers, carriers, "peer")
+        .groupBy("original", "tag")
+        .agg(F.expr("sum(carriers) AS peer_count"), F.expr("max(jaccard) AS best_jaccard"))
+    )
+    return (
+        skew_safe_join(sets.copies, offered, "original")
+        .join(carried, ["set_id", "tag"], "left_anti")
+        .select("set_id", "tag", "peer_count", "best_jaccard")
+    )
+
+
+def largest_set_overlaps(members: DataFrame, limit: int = 100) -> DataFrame:
+    """Estimate by MinHash the similarity of every two of the `limit` largest sets.
+
+    Returns `set_a, set_b, size_a, size_b, jaccard_estimate`. The signatures of those few sets fit
+    into one row, where they are compared.
+    """
+    largest = materialize(
+        members.groupBy("set_id")
+        .agg(F.expr("count(DISTINCT member) AS size"))
+        .orderBy(F.desc("size"), "set_id")
+        .limit(limit)
+    )
+    # Linear hashes are biased on runs of consecutive ids, so the ids are scrambled first.
+    scrambled = members.join(F.broadcast(largest), "set_id", "left_semi").withColumn(
+        "member", F.xxhash64("member")
+    )
+    agreeing = "filter(zip_with(a.signature, b.signature, (x, y) -> x = y), same -> same)"
+    return (
+        minhash.signatures(scrambled)
+        .join(F.broadcast(largest), "set_id")
+        .agg(F.expr("sort_array(collect_list(struct(set_id, size, signature))) AS signed"))
+        .selectExpr("signed", "posexplode(signed) AS (position, a)")
+        .selectExpr("a", f"explode(slice(signed, position + 2, {limit})) AS b")
+        .selectExpr(
+            "a.set_id AS set_a",
+            "b.set_id AS set_b",
+            "a.size AS size_a",
+            "b.size AS size_b",
+            f"size({agreeing}) / size(a.signature) AS jaccard_estimate",
+        )
+    )
+
+
+def _similar_originals(sets: DistinctSets, threshold: float) -> DataFrame:
+    """Similar pairs of originals, including each copied original paired with itself."""
+    different = overlapping_pairs(sets.members, OverlapRule(min_jaccard=threshold))
+    identical = sets.self_pairs("size AS shared", "1D AS jaccard")
+    return materialize(different.select(*BOTH_SETS, "shared", _jaccard()).unionByName(identical))
+
+
+def _signed(sets: DistinctSets) -> DataFrame:
+    signed = minhash.signatures(sets.members).join(sets.originals, "set_id")
+    return materialize(signed.select("set_id", "size", "signature"))
+
+
+def _jaccard() -> Column:
+    return jaccard("shared", "size_a", "size_b").alias("jaccard")

@@ -1,0 +1,94 @@
+"""Frequent itemsets in two passes over chunks of baskets (Savasere, Omiecinski, Navathe, 1995).
+
+A set that is frequent overall is frequent, at a proportional threshold, in some chunk. The first
+pass gathers those candidates and the second counts them everywhere. Items are bigints.
+"""
+
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from reelmine.functions.numeric import hash_bucket
+from reelmine.kernels.bitsets import local_supports, locally_frequent
+from reelmine.plans import budgets
+from reelmine.plans.joins import skew_safe_join
+from reelmine.plans.products import pair_sums
+from reelmine.plans.staging import materialize
+
+Itemsets = list[list[int]]
+
+
+@dataclass(frozen=True)
+class Chunks:
+    """Distinct `basket, item` entries, hashed by basket into `count` chunks of one task each."""
+
+    entries: DataFrame
+    count: int
+
+    def candidates(self, support: int) -> Itemsets | None:
+        """A superset of the frequent itemsets, or None if it is too large to broadcast."""
+        local_support = -(-support // self.count)
+        too_many = budgets.BROADCAST_ITEMSETS.get(self.entries.sparkSession) + 1
+
+        def mine(chunk: pa.Table) -> pa.Table:
+            return locally_frequent(chunk, local_support, too_many)
+
+        return collect_if_few(self._grouped().applyInArrow(mine, "items array<bigint>").distinct())
+
+    def supports(self, itemsets: Itemsets) -> DataFrame:
+        """`items, support` of the given itemsets, provided that there are any entries."""
+        shared = self.entries.sparkSession.sparkContext.broadcast(itemsets)
+
+        def count(chunk: pa.Table) -> pa.Table:
+            return local_supports(chunk, shared.value)
+
+        return (
+            self._grouped()
+            .applyInArrow(count, "items array<bigint>, support bigint")
+            .groupBy("items")
+            .agg(F.expr("sum(support) AS support"))
+        )
+
+    def _grouped(self) -> GroupedData:
+        chunked = self.entries.withColumn("chunk", hash_bucket(self.count, "basket"))
+        return chunked.repartitionById(self.count, "chunk").groupBy("chunk")
+
+
+def collect_if_few(itemsets: DataFrame) -> Itemsets | None:
+    """The `items` arrays as a list, or None if there are more than may be broadcast."""
+    limit = budgets.BROADCAST_ITEMSETS.get(itemsets.sparkSession)
+    rows = itemsets.select("items").take(limit + 1)
+    return [row["items"] for row in rows] if len(rows) <= limit else None
+
+
+def candidate_pairs(entries: DataFrame, support: int, chunks: int = 8) -> DataFrame:
+    """Show what the first pass proposes when baskets are dealt into chunks by id modulo `chunks`.
+
+    A chunk's threshold is its share of `support`, rounded down but at least 1. Returns
+    `item_a, item_b, chunks_passed, support, is_frequent` for the pairs of frequent items that
+    reach it in some chunk. These chunks can be of any size; they are not units of work.
+    """
+    entries = entries.withColumn("chunk", F.expr(f"pmod(basket, {chunks})"))
+    sizes = dict(entries.groupBy("chunk").agg(F.count_distinct("basket")).collect())
+    total = max(1, sum(sizes.values()))
+    thresholds = [max(1, support * sizes.get(chunk, 0) // total) for chunk in range(chunks)]
+
+    distinct = entries.distinct()
+    frequent = distinct.groupBy("item").count().where(f"count >= {support}")
+    trimmed = materialize(skew_safe_join(distinct, frequent, "item", "left_semi"))
+    flags = [f"CAST(chunk = {chunk} AS TINYINT) AS in_{chunk}" for chunk in range(chunks)]
+    counts = pair_sums(
+        trimmed.selectExpr("basket AS via", "item AS left_id", *flags),
+        trimmed.selectExpr("basket AS via", "item AS right_id"),
+        {"support": [], **{f"support_{chunk}": [f"in_{chunk}"] for chunk in range(chunks)}},
+    )
+    passes = (f"int(support_{chunk} >= {threshold})" for chunk, threshold in enumerate(thresholds))
+    return counts.selectExpr(
+        "left_id AS item_a",
+        "right_id AS item_b",
+        f"{' + '.join(passes)} AS chunks_passed",
+        "support",
+        f"support >= {support} AS is_frequent",
+    ).where("item_a < item_b AND chunks_passed > 0")

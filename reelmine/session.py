@@ -1,0 +1,23 @@
+"""The Spark session that the command line runs its jobs in."""
+
+from pyspark.sql import SparkSession
+
+# Applied only where the cluster's own configuration says nothing.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The stream jobs accept events however late, so their state has to live on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def get_session(app_name: str = "reelmine") -> SparkSession:
+    """Return the active session, or a new one, with the recommended settings filled in."""
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    for setting, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark

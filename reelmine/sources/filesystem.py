@@ -1,0 +1,50 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(path) or []]
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    system, path = _locate(spark, pattern)
+    return bool(system.globStatus(path))
+
+
+def check_replaceable(spark: SparkSession, output: str) -> None:
+    """Refuse an output path that holds anything but what an earlier Spark write left there.
+
+    A rerun overwrites its output, so a mistyped path could otherwise destroy input data.
+    """
+    system, path = _locate(spark, output)
+    if not system.exists(path):
+        return
+    written_by_spark = system.globStatus(path.suffix("/{part-*,_SUCCESS,_temporary,.*.crc}"))
+    if len(system.listStatus(path)) > len(written_by_spark or []):
+        raise FileExistsError(f"{output} holds files that are not the output of an earlier run")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder inside `parent`, and remove that folder afterwards."""
+    folder = f"{parent.rstrip('/')}/run-{uuid.uuid4().hex}"
+    system, path = _locate(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
