@@ -7,7 +7,7 @@ from reelmine.functions.numeric import jaccard
 from reelmine.operators import overlap, similarity
 from reelmine.operators.copies import DistinctSets
 from reelmine.operators.history import PAIR, finite_ratings
-from reelmine.plans.joins import skew_safe_join
+from reelmine.plans.joins import join_both_ends, skew_safe_join
 from reelmine.plans.staging import materialize
 from reelmine.sources.tables import SCHEMAS
 from reelmine.sources.versioned import VersionedTable
@@ -55,15 +55,19 @@ class SimilarMoviesStore:
         known = old.join(offered, PAIR, "left_semi")
         added = self.raters.merge(version, offered.join(known, PAIR, "left_anti"))
         touched = materialize(added.selectExpr("movie_id AS set_id").distinct())
-        before, after = map(overlap.movie_audiences, (old, old.unionByName(added)))
+        audiences = old.selectExpr("movie_id AS set_id", "user_id AS member", "true AS is_old")
+        audiences = audiences.union(added.selectExpr("movie_id", "user_id", "false"))
 
         rule = overlap.OverlapRule(min_jaccard=self.threshold)
-        now_similar = _with_jaccard(overlap.overlapping_pairs(after, rule, touched), "jaccard_after")
+        now_similar = overlap.overlapping_pairs(audiences, rule, touched).select(
+            *_SETS, jaccard("shared", "size_a", "size_b").alias("jaccard_after")
+        )
         pairs = materialize(self._stored_pairs_at(touched).join(now_similar, _SETS, "full"))
-        for name, audiences in (("jaccard_before", before), ("jaccard_after", after)):
-            pairs = _fill_in(pairs, name, audiences)
+        crossing = pairs.where("jaccard_before IS NULL OR jaccard_after IS NULL").select(*_SETS)
         changes = materialize(
-            pairs.where("jaccard_before <> jaccard_after").selectExpr(
+            pairs.where("jaccard_before <> jaccard_after")
+            .unionByName(_before_and_after(crossing, audiences))
+            .selectExpr(
                 "set_a AS movie_a",
                 "set_b AS movie_b",
                 "jaccard_before",
@@ -82,15 +86,22 @@ class SimilarMoviesStore:
         return skew_safe_join(ends, touched, "set_id", "left_semi").drop("set_id").distinct()
 
 
-def _with_jaccard(overlaps: DataFrame, name: str) -> DataFrame:
-    return overlaps.select(*_SETS, jaccard("shared", "size_a", "size_b").alias(name))
-
-
-def _fill_in(pairs: DataFrame, name: str, audiences: DataFrame) -> DataFrame:
-    """Compute the similarity `name` where it is null because it lies below the threshold."""
-    missing = materialize(pairs.where(f"{name} IS NULL").select(*_SETS))
-    needed = missing.selectExpr("explode(array(set_a, set_b)) AS set_id").distinct()
-    members = skew_safe_join(audiences, needed, "set_id", "left_semi")
-    found = overlap.add_overlaps(missing, members, overlap.set_sizes(members))
-    filled = pairs.join(_with_jaccard(found, "found"), _SETS, "left")
-    return filled.withColumn(name, F.coalesce(name, "found")).drop("found")
+def _before_and_after(pairs: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Both similarities of pairs with a common rater, from the raters of the smaller movie."""
+    sizes = audiences.groupBy("set_id").agg(
+        F.expr("count_if(is_old) AS before"), F.expr("count(*) AS after")
+    )
+    sized = join_both_ends(pairs, materialize(sizes), "set_id", overlap.BOTH_SETS)
+    probes = sized.selectExpr("*", "if(after_a <= after_b, set_a, set_b) AS set_id")
+    probes = skew_safe_join(probes, audiences, "set_id").selectExpr(
+        *sized.columns, "if(set_id = set_a, set_b, set_a) AS set_id", "member", "is_old AS was_old"
+    )
+    return (
+        skew_safe_join(probes, audiences, ["set_id", "member"])
+        .groupBy(*sized.columns)
+        .agg(
+            jaccard("count_if(is_old AND was_old)", "before_a", "before_b").alias("jaccard_before"),
+            jaccard("count(*)", "after_a", "after_b").alias("jaccard_after"),
+        )
+        .select(*_SETS, "jaccard_before", "jaccard_after")
+    )

@@ -33,7 +33,7 @@ def tag_means(
     """
     parse_tags = parsing.parse_tag_lines if decode_tags else parsing.parse_plain_tag_lines
     ratings = _rating_lines(spark, input_folder)
-    tags = parse_tags(read_folder_lines(spark, input_folder, "tag_lines"))
+    tags = _stored(parse_tags(read_folder_lines(spark, input_folder, "tag_lines")))
     means = materialize(aggregates.tag_means(ratings, tags).select("tag", "rating_avg"))
     writers.write_csv(means, output, [F.desc("tag")], header=means.columns)
     return JobResult(means, [_set_aside(output, ratings, tags)])
@@ -41,7 +41,13 @@ def tag_means(
 
 def _rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_folder_lines(spark, folder, "rating_lines")
-    return parsing.parse_rating_lines(lines, check_user=False)
+    return _stored(parsing.parse_rating_lines(lines, check_user=False))
+
+
+def _stored(parsed: DataFrame) -> DataFrame:
+    """Parse once for both outputs, keeping the text of the rejected lines only."""
+    rejected_text = F.expr(f"if({parsing.REJECTED}, raw_line, NULL)")
+    return materialize(parsed.withColumn("raw_line", rejected_text))
 
 
 def _set_aside(output: str, *parsed: DataFrame) -> str:

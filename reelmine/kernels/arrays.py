@@ -11,17 +11,29 @@ def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     return owners, np.arange(len(owners)) + shifts[owners]
 
 
-def unnest(lists: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
-    """Flatten a list column: the row that each element came from, and the elements."""
-    lists = lists.combine_chunks()
-    lengths = np.diff(lists.offsets.to_numpy())
-    return np.repeat(np.arange(len(lists)), lengths), lists.flatten()
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    is_start = np.ones(len(values), bool)
+    is_start[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(is_start)
 
 
-def top_per_run(runs: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:
-    """Positions of the `limit` highest scores in each run of an ascending array.
+def flatten(lists: pa.ChunkedArray) -> np.ndarray:
+    """All elements of a list column, row after row."""
+    return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
-    Of equal scores the earlier ones win.
-    """
-    order = np.lexsort((-scores, runs))
-    return order[np.arange(len(runs)) - np.searchsorted(runs, runs) < limit]
+
+def list_lengths(lists: pa.ChunkedArray) -> np.ndarray:
+    """The number of elements in each row of a list column."""
+    return np.concatenate([np.diff(chunk.offsets.to_numpy()) for chunk in lists.chunks])
+
+
+def to_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """A list column whose rows are equally long, as a matrix."""
+    return flatten(vectors).reshape(len(vectors), -1)
+
+
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a list column."""
+    count, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, matrix.ravel())

@@ -2,19 +2,21 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
-from reelmine.kernels.arrays import expand_ranges, unnest
+from reelmine.kernels.arrays import expand_ranges, flatten, list_lengths
 
 Columns = dict[str, np.ndarray]
-# Gets results ordered by (left_id, right_id) and returns a mask, or positions, of those to keep.
+# Gets results ordered by (left_id, right_id) and returns a mask of those to keep.
 PairFilter = Callable[[Columns], np.ndarray]
 
+_SIDES = ("left_", "right_")
 # Matches reduced at a time; small enough for the working arrays to stay in the processor's cache.
-_BATCH_MATCHES = 1 << 16
+_BATCH_BITS = 16
+_CODE_BITS = 62 - _BATCH_BITS
 
 
 @dataclass(frozen=True)
@@ -23,58 +25,85 @@ class TileProduct:
 
     sums: Mapping[str, Sequence[str]]
     carry: Sequence[str]
-    between: tuple[str, str, str] | None
+    max_growth: float | None
     prune: PairFilter | None
 
+    @property
+    def copied(self) -> list[str]:
+        """The terms that appear in the result as they are."""
+        return ["left_id", "right_id", *self.carry]
+
+    @property
+    def entry_columns(self) -> list[str]:
+        """The columns needed for each entry; `size` comes first if entries are ordered by it."""
+        terms = ["left_size"] * (self.max_growth is not None) + self._terms
+        return list({term.partition("_")[2]: None for term in terms if term.startswith(_SIDES)})
+
+    @property
+    def group_columns(self) -> list[str]:
+        """The columns needed once for each group."""
+        return list({term: None for term in self._terms if not term.startswith(_SIDES)})
+
+    @property
+    def _terms(self) -> list[str]:
+        return self.copied + [term for terms in self.sums.values() for term in terms]
+
+    def unpruned(self) -> "TileProduct":
+        """The same product for tiles whose sums are not final."""
+        return replace(self, prune=None)
+
     def reduce_tile(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sum the outer products of the `lefts` and `rights` arrays of a tile's rows."""
+        """Match the entries that belong to this tile with the right entries of their rows."""
         batches = list(batches)
         if not batches:
             return
-        tile = pa.Table.from_batches(batches)
-        left_rows, left = _entries(tile["lefts"])
-        right_rows, right = _entries(tile["rights"])
-        right, starts, stops = self._partner_ranges(left_rows, left, right_rows, right)
-        widths = np.maximum(stops - starts, 0)
-        _, left_codes = np.unique(left["left_id"], return_inverse=True)
-        right_ids, right_codes = np.unique(right["right_id"], return_inverse=True)
-
-        for entries in _batches_of_whole_ids(left_codes, widths):
-            owners, at_right = expand_ranges(starts[entries], widths[entries])
-            at_left = entries[owners]
-            cells = left_codes[at_left] * len(right_ids) + right_codes[at_right]
-            pairs = self._reduce(cells, [(left, at_left), (right, at_right)])
-            kept = self.prune(pairs) if self.prune else slice(None)
+        cells = pa.Table.from_batches(batches)
+        rows = np.repeat(np.arange(len(cells)), list_lengths(cells["id"]))
+        is_left = flatten(cells["tile"]) == cells["own_tile"][0].as_py()
+        is_right = flatten(cells["is_right"])
+        left = {name: cells[name].to_numpy()[rows[is_left]] for name in self.group_columns}
+        right = {}
+        for name in self.entry_columns:
+            values = flatten(cells[name])
+            left[f"left_{name}"], right[f"right_{name}"] = values[is_left], values[is_right]
+        starts, stops = self._partner_ranges(rows[is_left], left, rows[is_right], right)
+        left_codes = np.unique(left["left_id"], return_inverse=True)[1]
+        right_codes = _ordered_codes(right["right_id"])
+
+        for entries in _batches_of_whole_ids(left_codes, stops - starts):
+            owners, at_right = expand_ranges(starts[entries], stops[entries] - starts[entries])
+            row_keys = (left_codes[entries] - left_codes[entries[0]]) << _CODE_BITS
+            pair_keys = row_keys[owners] + right_codes[at_right]
+            pairs = self._reduce(pair_keys, [(left, entries[owners]), (right, at_right)])
+            kept = pairs["left_id"] != pairs["right_id"]
+            kept = np.flatnonzero(kept & self.prune(pairs) if self.prune else kept)
             yield pa.record_batch({name: values[kept] for name, values in pairs.items()})
 
     def _partner_ranges(
         self, left_rows: np.ndarray, left: Columns, right_rows: np.ndarray, right: Columns
-    ) -> tuple[Columns, np.ndarray, np.ndarray]:
-        """Order the right entries so that the partners of each left entry form one range."""
-        if self.between is None:
-            keys, lows, highs = right_rows, left_rows, left_rows + 1
-        else:
-            column, low, high = self.between
-            levels, level = np.unique(right[column], return_inverse=True)
-            keys = right_rows * len(levels) + level
-            order = np.argsort(keys)
-            keys, right = keys[order], {name: values[order] for name, values in right.items()}
-            lows = left_rows * len(levels) + np.searchsorted(levels, left[low], "left")
-            highs = left_rows * len(levels) + np.searchsorted(levels, left[high], "right")
-        return right, np.searchsorted(keys, lows), np.searchsorted(keys, highs)
-
-    def _reduce(self, cells: np.ndarray, sides: list[tuple[Columns, np.ndarray]]) -> Columns:
-        """Combine the matches that fall into the same cell of the result."""
-        distinct, pair_of_match = np.unique(cells, return_inverse=True)
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where the partners of each left entry start and stop among the right entries."""
+        keys, lows, highs = right_rows, left_rows, left_rows
+        if self.max_growth is not None:
+            sizes = left["left_size"]
+            largest = right["right_size"].max(initial=sizes.max())
+            limits = np.minimum(sizes * self.max_growth * (1 + 1e-12), largest).astype(np.int64)
+            keys = right_rows * (largest + 1) + right["right_size"]
+            lows, highs = left_rows * (largest + 1) + sizes, left_rows * (largest + 1) + limits
+        return np.searchsorted(keys, lows, "left"), np.searchsorted(keys, highs, "right")
+
+    def _reduce(self, pair_keys: np.ndarray, sides: list[tuple[Columns, np.ndarray]]) -> Columns:
+        """Combine the matches that have the same key; each side comes with the entry per match."""
+        distinct, pair_of_match = np.unique(pair_keys, return_inverse=True)
         one_match = np.empty(len(distinct), np.int64)
-        one_match[pair_of_match] = np.arange(len(cells))
+        one_match[pair_of_match] = np.arange(len(pair_keys))
         source = {name: (values, at) for side, at in sides for name, values in side.items()}
 
         pairs = {}
-        for name in ("left_id", "right_id", *self.carry):
+        for name in self.copied:
             values, at = source[name]
             pairs[name] = values[at[one_match]]
-        used = {name for terms in self.sums.values() for name in terms}
+        used = {term for terms in self.sums.values() for term in terms}
         matched = {name: values[at] for name, (values, at) in source.items() if name in used}
         for name, terms in self.sums.items():
             weights = math.prod(matched[term] for term in terms) if terms else None
@@ -83,14 +112,16 @@ class TileProduct:
         return pairs
 
 
-def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, Columns]:
-    rows, structs = unnest(lists)
-    return rows, {field.name: structs.field(field.name).to_numpy() for field in structs.type}
+def _ordered_codes(ids: np.ndarray) -> np.ndarray:
+    """Numbers of at most `_CODE_BITS` bits in the order of the ids, without sorting if possible."""
+    if len(ids) and int(ids.max()) - int(ids.min()) < 1 << _CODE_BITS:
+        return ids - ids.min()
+    return np.unique(ids, return_inverse=True)[1]
 
 
 def _batches_of_whole_ids(codes: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
     """Group the left entries into batches of similar work without dividing any id."""
-    work = np.bincount(codes, widths)
-    batch_of_id = (np.cumsum(work) - work) // _BATCH_MATCHES
+    work = np.bincount(codes, widths + 1).astype(np.int64)
+    batch_of_id = (np.cumsum(work) - work) >> _BATCH_BITS
     order = np.argsort(codes, kind="stable")
     return np.split(order, np.flatnonzero(np.diff(batch_of_id[codes[order]])) + 1)

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from reelmine.kernels.arrays import top_per_run
+from reelmine.kernels.arrays import run_starts
 from reelmine.kernels.products import Columns
 
 
@@ -11,8 +11,13 @@ def at_least(pairs: Columns, name: str, minimum: float) -> np.ndarray:
     return pairs[name] >= minimum
 
 
+def exceeds(pairs: Columns, name: str, other: str) -> np.ndarray:
+    """Keep the pairs whose column `name` is greater than their column `other`."""
+    return pairs[name] > pairs[other]
+
+
 def smaller_first(pairs: Columns) -> np.ndarray:
-    """Keep each pair of different sets in one direction only."""
+    """Keep each pair of sets in one direction only."""
     left_size, right_size = pairs["left_size"], pairs["right_size"]
     by_id = pairs["left_id"] < pairs["right_id"]
     return (left_size < right_size) | ((left_size == right_size) & by_id)
@@ -21,12 +26,17 @@ def smaller_first(pairs: Columns) -> np.ndarray:
 def can_overlap(pairs: Columns, min_shared: int, ratio: tuple[int, int]) -> np.ndarray:
     """Keep the pairs that would qualify if they shared as many uncounted crowds as possible."""
     top, bottom = ratio
-    most = pairs["shared"].astype(np.int64) + np.minimum(pairs["left_crowds"], pairs["right_crowds"])
+    crowds = np.minimum(pairs["left_crowd_count"], pairs["right_crowd_count"])
+    most = pairs["shared"].astype(np.int64) + crowds
     union = pairs["left_size"] + pairs["right_size"] - most
     return smaller_first(pairs) & (most >= min_shared) & (most * bottom >= union * top)
 
 
 def most_similar(pairs: Columns, limit: int) -> np.ndarray:
-    """Keep each left set's `limit` partners of highest Jaccard similarity, lower ids first."""
+    """Keep each left set's `limit` partners of highest Jaccard similarity, and any ties."""
     similarity = pairs["shared"] / (pairs["left_size"] + pairs["right_size"] - pairs["shared"])
-    return top_per_run(pairs["left_id"], similarity, limit)
+    starts = run_starts(pairs["left_id"])
+    lengths = np.diff(starts, append=len(similarity))
+    # One plain sort ranks all sets' partners, since a similarity never outweighs the set's number.
+    keys = np.repeat(np.arange(len(starts)), lengths) - similarity / 2
+    return keys <= np.repeat(np.sort(keys)[starts + np.minimum(lengths, limit) - 1], lengths)

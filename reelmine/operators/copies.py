@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.plans import budgets
-from reelmine.plans.joins import skew_safe_join
+from reelmine.plans.joins import join_both_ends, skew_safe_join
 from reelmine.plans.products import pair_sums
 from reelmine.plans.staging import materialize, measure
 
@@ -20,13 +20,13 @@ class DistinctSets:
     """A collection of sets with its copies set aside.
 
     Attributes:
-        members: distinct `set_id, member, size` rows of the originals.
+        all_members: the distinct `set_id, member` rows of the input.
         copies: `set_id, original, size, copy_count` for every set. The original is the smallest
             id among equal sets and counts as one of its own copies.
         most_copies: the highest `copy_count`.
     """
 
-    members: DataFrame
+    all_members: DataFrame
     copies: DataFrame
     most_copies: int
 
@@ -56,14 +56,18 @@ class DistinctSets:
             ),
             most_copies="max(copy_count)",
         )
-        sizes = copies.where("set_id = original").select("set_id", "size")
-        return cls(skew_safe_join(distinct, sizes, "set_id"), copies, profile.most_copies or 0)
+        return cls(distinct, copies, profile.most_copies or 0)
 
     @property
     def originals(self) -> DataFrame:
         """`set_id, size, copy_count` of each original."""
         return self.copies.where("set_id = original").drop("original")
 
+    @property
+    def members(self) -> DataFrame:
+        """`set_id, member, size` rows of the originals."""
+        return skew_safe_join(self.all_members, self.originals.drop("copy_count"), "set_id")
+
     def self_pairs(self, *values: str) -> DataFrame:
         """Pair each original that has further copies with itself; `values` may use its `size`."""
         copied = self.originals.where("copy_count > 1")
@@ -74,18 +78,22 @@ class DistinctSets:
 
         `links` has `set_a <= set_b` and numeric columns, which are passed on unchanged.
         """
-        values = [column for column in links.columns if column not in ("set_a", "set_b")]
-        firsts = self.copies.selectExpr("original AS set_a", "set_id AS left_id")
-        seconds = self.copies.selectExpr("original AS set_b", "set_id AS right_id")
+        values = links.drop("set_a", "set_b").columns
+        ids = self.copies.selectExpr("original", "set_id AS id")
         if self.most_copies <= budgets.PAGE_MEMBERS.get(links.sparkSession):
-            pairs = skew_safe_join(skew_safe_join(links, firsts, "set_a"), seconds, "set_b")
+            pairs = join_both_ends(links, ids, "original", {"set_a": "left_{}", "set_b": "right_{}"})
         else:
-            links = materialize(links).withColumn("via", F.struct("set_a", "set_b"))
+            # A join would list all pairs of one large group of copies in a single task.
+            ends = materialize(links).selectExpr(
+                "*", "posexplode(array(set_a, set_b)) AS (side, original)"
+            )
             pairs = pair_sums(
-                skew_safe_join(links, firsts, "set_a"),
-                skew_safe_join(links, seconds, "set_b").select("via", "right_id"),
+                skew_safe_join(ends, ids, "original"),
+                by=["set_a", "set_b"],
                 sums={},
-                carry=["set_a", "set_b", *values],
+                left="side = 0",
+                right="side = 1",
+                carry=links.columns,
             )
         return pairs.where("set_a <> set_b OR left_id < right_id").selectExpr(
             "least(left_id, right_id) AS set_a", "greatest(left_id, right_id) AS set_b", *values

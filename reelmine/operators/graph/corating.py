@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.functions.numeric import hash_bucket
+from reelmine.functions.numeric import hash_bucket, hash_fraction
 from reelmine.operators.history import PAIR
 from reelmine.operators.overlap import OverlapRule, overlapping_pairs, user_baskets
 from reelmine.plans.joins import skew_safe_join
 from reelmine.plans.ordering import top_per_group
 from reelmine.plans.products import pair_sums
-from reelmine.plans.staging import materialize
+from reelmine.plans.staging import materialize, materialize_counted
 
 # The movies that two users must have in common to be linked.
 MIN_SHARED = 3
@@ -52,29 +52,29 @@ def all_users(pairs: DataFrame) -> DataFrame:
 
 
 def estimate_density(
-    pairs: DataFrame, thresholds: Sequence[int], sample_pairs: int = 1_000_000
+    pairs: DataFrame,
+    thresholds: Sequence[int],
+    sample_users: int = 250_000,
+    sample_pairs: int = 1_000_000,
 ) -> DataFrame:
     """Estimate the share of user pairs that each `min_shared` threshold would link.
 
-    Every user is hashed into a panel and compared within it. The panels are as small as they can
-    be while holding about `sample_pairs` pairs in all, so the work stays linear however dense the
-    graph is. Returns `min_shared, user_count, density`.
+    A repeatable sample of users is hashed into panels, and users are compared within their panel.
+    The panels hold about `sample_pairs` pairs in all, however large and dense the graph is.
+    Returns `min_shared, user_count, density`.
     """
-    users = materialize(pairs.select("user_id").distinct())
-    user_count = users.count()
-    panel_count = max(1, min(user_count**2 // (2 * sample_pairs), user_count // 2))
+    users, user_count = materialize_counted(pairs.select("user_id").distinct())
+    in_sample = hash_fraction("user_id") * user_count < sample_users
+    panel_count = max(1, min(user_count, sample_users) ** 2 // (2 * sample_pairs))
     panel = hash_bucket(panel_count, "user_id").alias("panel")
-    panels = users.groupBy(panel).agg(F.expr("count(*) * (count(*) - 1) DIV 2 AS compared"))
-    compared = panels.agg(F.sum("compared")).first()[0] or 0
+    panels = users.where(in_sample).groupBy(panel).count()
+    compared = panels.agg(F.expr("sum(count * (count - 1) DIV 2)")).first()[0] or 0
 
-    entries = materialize(pairs.select(*PAIR).distinct()).select(
-        F.struct(panel, "movie_id").alias("via"), "user_id"
-    )
+    entries = materialize(pairs.where(in_sample).select(*PAIR).distinct())
     overlaps = pair_sums(
-        entries.selectExpr("via", "user_id AS left_id", f"{2**63 - 1}L AS last_id"),
-        entries.selectExpr("via", "user_id AS right_id"),
+        entries.select("movie_id", panel, F.expr("user_id AS id")),
+        ["movie_id", "panel"],
         {"shared": []},
-        between=("right_id", "left_id", "last_id"),
     )
     shares = ", ".join(
         f"struct({n} AS min_shared, try_divide(count_if(shared >= {n}), {compared}) AS density)"

@@ -4,12 +4,14 @@ Members are bigints. See Broder (1997), and Leskovec, Rajaraman and Ullman (2014
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.kernels import pruning
+from reelmine.kernels.signatures import sign_runs
 from reelmine.operators.overlap import OverlapRule, unordered_pairs
 from reelmine.plans.joins import skew_safe_join, union_all
 from reelmine.plans.products import pair_sums
@@ -42,13 +44,26 @@ def signatures(
     """`set_id, signature`: for each hash in turn, its minimum over the set's members.
 
     With `buckets` every hash value is first reduced modulo that number.
+
+    Most sets are smaller than a signature, so the rows are shuffled first and hashed afterwards.
+    Sorting by set and member divides a large set among tasks, whose minima are then merged.
     """
-    reduction = f" % {buckets}" if buckets else ""
-    minima = ", ".join(
-        f"min(({factor % prime}L * pmod(member, {prime}L) + {offset % prime}) % {prime}{reduction})"
-        for factor, offset, prime in hashes or standard_hashes()
+    sign = partial(sign_runs, hashes=list(map(tuple, hashes or standard_hashes())), buckets=buckets)
+    runs = materialize(
+        members.selectExpr("CAST(set_id AS BIGINT) AS set_id", "CAST(member AS BIGINT) AS member")
+        .repartitionByRange("set_id", "member")
+        .sortWithinPartitions("set_id")
+        .mapInArrow(sign, "set_id bigint, signature array<bigint>, partial boolean")
+    )
+    merged = (
+        runs.where("partial")
+        .selectExpr("set_id", "posexplode(signature) AS (position, value)")
+        .groupBy("set_id", "position")
+        .agg(F.expr("min(value) AS value"))
+        .groupBy("set_id")
+        .agg(F.expr("sort_array(collect_list(struct(position, value))).value AS signature"))
     )
-    return members.groupBy("set_id").agg(F.expr(f"array({minima}) AS signature"))
+    return runs.where("NOT partial").drop("partial").unionByName(materialize(merged))
 
 
 def bands(signed: DataFrame, band_count: int) -> DataFrame:
@@ -84,25 +99,20 @@ def colliding_pairs(
     """
     placed = union_all(
         bands(signed, count).selectExpr(
-            "xxhash64(band_no, band_values) AS via", "set_id", "size", f"{count} AS layout"
+            "xxhash64(band_no, band_values) AS bucket", "set_id", "size", f"{count} AS layout"
         )
         for count in band_counts
     )
-    shared = placed.groupBy("via").count().where("count >= 2")
-    placed = materialize(skew_safe_join(placed, shared.hint("merge"), "via", "left_semi"))
+    shared = placed.groupBy("bucket").count().where("count >= 2")
+    placed = materialize(skew_safe_join(placed, shared.hint("merge"), "bucket", "left_semi"))
+    layouts = [f"CAST(layout = {count} AS TINYINT) AS in_{count}" for count in band_counts]
     matches = {f"matches_{count}": [f"in_{count}"] for count in band_counts}
     pairs = pair_sums(
-        placed.selectExpr(
-            "via",
-            "set_id AS left_id",
-            "size AS left_size",
-            f"{rule.largest_partner('size')} AS size_limit",
-            *[f"CAST(layout = {count} AS TINYINT) AS in_{count}" for count in band_counts],
-        ),
-        placed.selectExpr("via", "set_id AS right_id", "size AS right_size"),
+        placed.selectExpr("bucket", "set_id AS id", "size", *layouts),
+        ["bucket"],
         matches,
         carry=["left_size", "right_size"],
-        between=("right_size", "left_size", "size_limit"),
+        max_growth=rule.max_growth,
         prune=pruning.smaller_first,
     )
     counts = [f"CAST({name} AS INT) AS {name}" for name in matches]

@@ -3,6 +3,7 @@
 The same search links users by their movies, counts frequent pairs and finds similar audiences.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -43,6 +44,12 @@ class OverlapRule:
         """The Jaccard threshold as numerator and denominator."""
         return Fraction(self.min_jaccard).limit_denominator(10**6).as_integer_ratio()
 
+    @property
+    def max_growth(self) -> float:
+        """How many times larger than a set another can be and still qualify with it."""
+        top, bottom = self.ratio
+        return bottom / top if top else math.inf
+
     def needed(self, size_a: str, size_b: str) -> str:
         """The least overlap for two sets of these sizes."""
         top, bottom = self.ratio
@@ -53,11 +60,6 @@ class OverlapRule:
         top, bottom = self.ratio
         return self._at_least(f"{top} * {size}", bottom)
 
-    def largest_partner(self, size: str) -> str:
-        """The size above which no set can qualify with a set of this size."""
-        top, bottom = self.ratio
-        return f"({size} * {bottom}) DIV {top}" if top else f"{2**63 - 1}L"
-
     def _at_least(self, dividend: str, divisor: int) -> str:
         return f"greatest({self.min_shared}, ({dividend} + {divisor - 1}) DIV {divisor})"
 
@@ -73,43 +75,41 @@ def user_baskets(pairs: DataFrame) -> DataFrame:
 
 
 def overlapping_pairs(
-    members: DataFrame, rule: OverlapRule, focus: DataFrame | None = None
+    members: DataFrame,
+    rule: OverlapRule,
+    focus: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """All pairs of sets that satisfy `rule`, as `set_a, set_b, size_a, size_b, shared`.
 
     `set_a < set_b`, and repeated rows count once. With `focus`, a table of distinct `set_id`
-    values, only pairs that include one of those sets are searched.
+    values, only pairs that include one of those sets are searched. If the rows are known to be
+    distinct, passing the `set_sizes` of the sets to search saves two shuffles.
 
     A member that very many sets have in common, a *crowd*, would pair them all. But two sets that
     share n members still share one after each has set aside its n - 1 largest crowds (prefix
     filtering; Xiao et al., 2008). So pairs are found through the remaining members, and the crowds
     are counted afterwards, for those pairs only.
     """
-    entries, profile = measure(_classify(members, rule), crowded="count(crowd)")
-    left = entries.where("as_smaller").selectExpr(
-        "member AS via",
-        "set_id AS left_id",
-        "size AS left_size",
-        f"{rule.largest_partner('size')} AS size_limit",
-        "crowd_count AS left_crowds",
-        "CAST(crowd IS NULL AS TINYINT) AS ordinary",
+    entries = _mark_crowds(members, is_distinct=sizes is not None)
+    sets, profile = measure(
+        _with_crowd_lists(set_sizes(entries) if sizes is None else sizes, entries),
+        crowded="count(crowds)",
     )
-    right = entries.where("as_larger").selectExpr(
-        "member AS via", "set_id AS right_id", "size AS right_size", "crowd_count AS right_crowds"
-    )
-    if focus is not None:
-        left, right = _restrict_to_focus(left, right, focus)
+    grouped = _assign_sides(entries, sets, rule)
     pairs = pair_sums(
-        left,
-        right,
+        grouped if focus is None else _restrict_to_focus(grouped, focus),
+        ["member"] if focus is None else ["member", "lane"],
         {"shared": ["ordinary"]},
-        carry=["left_size", "right_size", "left_crowds", "right_crowds"],
-        between=("right_size", "left_size", "size_limit"),
+        left="as_smaller",
+        right="as_larger",
+        carry=["left_size", "right_size", "left_crowd_count", "right_crowd_count"],
+        max_growth=rule.max_growth,
         prune=partial(pruning.can_overlap, min_shared=rule.min_shared, ratio=rule.ratio),
     )
     pairs = unordered_pairs(pairs, "CAST(shared AS BIGINT) AS shared")
     if profile.crowded:
-        pairs = _add_shared_crowds(pairs, entries)
+        pairs = _add_shared_crowds(pairs, sets)
     return pairs.where(f"shared >= {rule.needed('size_a', 'size_b')}").select(
         "set_a", "set_b", "size_a", "size_b", "shared"
     )
@@ -166,8 +166,9 @@ def add_overlaps(pairs: DataFrame, members: DataFrame, sizes: DataFrame) -> Data
     )
 
 
-def _classify(members: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Mark the members through which a set looks for larger partners, and for smaller ones."""
+def _mark_crowds(members: DataFrame, is_distinct: bool) -> DataFrame:
+    """Distinct `set_id, member, crowd` rows; `crowd` is a crowd's row count, and otherwise null."""
+    members = members.selectExpr("CAST(set_id AS BIGINT) AS set_id", "member")
     crowds = (
         members.groupBy("member")
         .agg(F.expr("count(*) AS crowd"))
@@ -175,56 +176,55 @@ def _classify(members: DataFrame, rule: OverlapRule) -> DataFrame:
         .orderBy(F.desc("crowd"), "member")
         .limit(_MAX_CROWDS)
     )
-    distinct = members.selectExpr("CAST(set_id AS BIGINT) AS set_id", "member").distinct()
-    entries = distinct.join(F.broadcast(crowds), "member", "left")
-    rank = "struct(crowd, member)"
-    sets = entries.groupBy("set_id").agg(
-        F.expr("count(*) AS size"),
-        F.expr(f"sort_array(collect_list({rank}) FILTER (WHERE crowd > 0), false) AS crowds"),
+    if is_distinct:
+        return members.join(F.broadcast(materialize(crowds)), "member", "left")
+    return materialize(members.distinct().join(F.broadcast(crowds), "member", "left"))
+
+
+def _with_crowd_lists(sizes: DataFrame, entries: DataFrame) -> DataFrame:
+    """`set_id, size, crowds`, with a set's crowds from the largest down, or null if it has none."""
+    lists = (
+        entries.where("crowd IS NOT NULL")
+        .groupBy("set_id")
+        .agg(F.expr("sort_array(collect_list(struct(crowd, member)), false) AS crowds"))
     )
+    return sizes.select("set_id", "size").join(lists, "set_id", "left")
+
+
+def _assign_sides(entries: DataFrame, sets: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Mark the members through which a set looks for larger partners, and for smaller ones."""
     limits = sets.selectExpr(
         "set_id",
         "size",
-        "size(crowds) AS crowd_count",
+        "coalesce(array_size(crowds), 0) AS crowd_count",
         f"try_element_at(crowds, try_cast({rule.needed('size', 'size')} AS INT)) AS smaller_limit",
         f"try_element_at(crowds, try_cast({rule.needed_with_any('size')} AS INT)) AS larger_limit",
     )
     return skew_safe_join(entries, limits, "set_id").selectExpr(
-        "set_id",
+        "set_id AS id",
         "member",
         "size",
-        "crowd",
         "crowd_count",
-        f"crowd IS NULL OR {rank} <= smaller_limit AS as_smaller",
-        f"crowd IS NULL OR {rank} <= larger_limit AS as_larger",
+        "CAST(crowd IS NULL AS TINYINT) AS ordinary",
+        "crowd IS NULL OR struct(crowd, member) <= smaller_limit AS as_smaller",
+        "crowd IS NULL OR struct(crowd, member) <= larger_limit AS as_larger",
     )
 
 
-def _restrict_to_focus(
-    left: DataFrame, right: DataFrame, focus: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def _restrict_to_focus(entries: DataFrame, focus: DataFrame) -> DataFrame:
     """Split each group in two: sets in focus meet all sets, the others only sets in focus."""
-
-    def marked(entries: DataFrame, key: str) -> DataFrame:
-        marks = focus.selectExpr(f"set_id AS {key}", "true AS in_focus")
-        return skew_safe_join(entries, marks, key, "left")
-
-    def grouped_by_lane(entries: DataFrame) -> DataFrame:
-        return entries.withColumn("via", F.struct("via", "lane")).drop("in_focus", "lane")
-
-    left = marked(left, "left_id").withColumn("lane", F.expr("if(in_focus, 0, 1)"))
-    right = marked(right, "right_id").withColumn(
-        "lane", F.expr("explode(if(in_focus, array(0, 1), array(0)))")
+    marked = skew_safe_join(entries, focus.selectExpr("set_id AS id", "true AS marked"), "id", "left")
+    lanes = marked.selectExpr("*", "marked IS TRUE AS in_focus", "explode(array(0, 1)) AS lane")
+    return lanes.withColumns(
+        {
+            "as_smaller": F.expr("as_smaller AND in_focus = (lane = 0)"),
+            "as_larger": F.expr("as_larger AND (in_focus OR lane = 0)"),
+        }
     )
-    return grouped_by_lane(left), grouped_by_lane(right)
 
 
-def _add_shared_crowds(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    crowds = (
-        entries.where("crowd IS NOT NULL")
-        .groupBy("set_id")
-        .agg(F.expr("collect_list(member) AS crowds"))
-    )
+def _add_shared_crowds(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    crowds = sets.where("crowds IS NOT NULL").selectExpr("set_id", "crowds.member AS crowds")
     in_both = "coalesce(array_size(array_intersect(crowds_a, crowds_b)), 0)"
     return join_both_ends(pairs, crowds, "set_id", BOTH_SETS, "left").withColumn(
         "shared", F.expr(f"shared + {in_both}")

@@ -68,14 +68,20 @@ def _parse(
     lines: DataFrame, values: dict[str, Column], faults: dict[str, str], field_limit: int = -1
 ) -> DataFrame:
     cases = " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in faults.items())
+    split = _computed_once(lines, {"fields": text.split_line("raw_line", field_limit)})
     return (
-        lines.withColumn("fields", text.split_line("raw_line", field_limit))
-        .withColumns(values)
+        _computed_once(split, values)
         .withColumn("outcome", F.expr(f"CASE {cases} ELSE 'ok' END"))
         .withColumns({name: F.expr(f"if({ACCEPTED}, {name}, NULL)") for name in values})
     )
 
 
+def _computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns through a generator; a projection would be redone for each use in a filter."""
+    record = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(record)))
+
+
 def _without_headers(parsed: DataFrame) -> DataFrame:
     is_header = (text.trim_blanks(_field(0)) == HEADER_START) & F.expr(REJECTED)
     return parsed.where(~is_header).drop("fields")

@@ -61,7 +61,7 @@ def banding_recall(
     Returns `band_count, candidate_pairs, true_pairs, found_pairs, recall`. Pairs of copies are
     counted by multiplication and never listed.
     """
-    similar = overlapping_pairs(sets.members, OverlapRule(min_jaccard=threshold))
+    similar = _search_originals(sets, threshold)
     links = minhash.colliding_pairs(_signed(sets), band_counts).join(
         similar.selectExpr(*BOTH_SETS, "true AS is_true"), list(BOTH_SETS), "full"
     )
@@ -91,13 +91,16 @@ def nearest_sets(sets: DistinctSets, limit: int = 10) -> DataFrame:
     """
     order = [F.desc("jaccard"), "neighbor_id"]
     overlaps = pair_sums(
-        sets.members.selectExpr("member AS via", "set_id AS left_id", "size AS left_size"),
-        sets.members.selectExpr("member AS via", "set_id AS right_id", "size AS right_size"),
+        sets.members.withColumnRenamed("set_id", "id"),
+        ["member"],
         {"shared": []},
         carry=["left_size", "right_size"],
         prune=partial(pruning.most_similar, limit=limit + 1),
-    ).withColumn("jaccard", jaccard("shared", "left_size", "right_size"))
-    closest = top_per_group(overlaps, ["left_id"], [F.desc("jaccard"), "right_id"], limit + 1)
+    ).select("left_id", "right_id", jaccard("shared", "left_size", "right_size").alias("jaccard"))
+    others = top_per_group(overlaps, ["left_id"], [F.desc("jaccard"), "right_id"], limit)
+    closest = others.drop("place").unionByName(
+        sets.originals.selectExpr("set_id AS left_id", "set_id AS right_id", "1D AS jaccard")
+    )
     first_copies = top_per_group(sets.copies, ["original"], ["set_id"], limit + 1).selectExpr(
         "original AS right_id", "set_id AS neighbor_id"
     )
@@ -179,16 +182,21 @@ def largest_set_overlaps(members: DataFrame, limit: int = 100) -> DataFrame:
     )
 
 
+def _search_originals(sets: DistinctSets, threshold: float) -> DataFrame:
+    rule = OverlapRule(min_jaccard=threshold)
+    return overlapping_pairs(sets.all_members, rule, sizes=sets.originals)
+
+
 def _similar_originals(sets: DistinctSets, threshold: float) -> DataFrame:
     """Similar pairs of originals, including each copied original paired with itself."""
-    different = overlapping_pairs(sets.members, OverlapRule(min_jaccard=threshold))
+    different = _search_originals(sets, threshold)
     identical = sets.self_pairs("size AS shared", "1D AS jaccard")
     return materialize(different.select(*BOTH_SETS, "shared", _jaccard()).unionByName(identical))
 
 
 def _signed(sets: DistinctSets) -> DataFrame:
     signed = minhash.signatures(sets.members).join(sets.originals, "set_id")
-    return materialize(signed.select("set_id", "size", "signature"))
+    return signed.select("set_id", "size", "signature")
 
 
 def _jaccard() -> Column:

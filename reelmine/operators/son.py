@@ -80,8 +80,8 @@ def candidate_pairs(entries: DataFrame, support: int, chunks: int = 8) -> DataFr
     trimmed = materialize(skew_safe_join(distinct, frequent, "item", "left_semi"))
     flags = [f"CAST(chunk = {chunk} AS TINYINT) AS in_{chunk}" for chunk in range(chunks)]
     counts = pair_sums(
-        trimmed.selectExpr("basket AS via", "item AS left_id", *flags),
-        trimmed.selectExpr("basket AS via", "item AS right_id"),
+        trimmed.selectExpr("basket", "item AS id", *flags),
+        ["basket"],
         {"support": [], **{f"support_{chunk}": [f"in_{chunk}"] for chunk in range(chunks)}},
     )
     passes = (f"int(support_{chunk} >= {threshold})" for chunk, threshold in enumerate(thresholds))

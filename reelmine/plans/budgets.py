@@ -36,17 +36,17 @@ class Budget:
 
 
 # Multiplications that one task of a sparse product carries out.
-TILE_PRODUCTS = Budget("spark.reelmine.tileProducts", 8_000_000)
-# Entries of one group that a sparse product sends to one task.
-TILE_WIDTH = Budget("spark.reelmine.tileWidth", 16_384)
+TILE_PRODUCTS = Budget("spark.reelmine.tileProducts", 12_000_000)
+# Entries of one group, or factor vectors, that form one block of a product.
+TILE_WIDTH = Budget("spark.reelmine.tileWidth", 4_096)
 # Members of one set that travel together in an array.
 PAGE_MEMBERS = Budget("spark.reelmine.pageMembers", 512)
 # Sets that may share a member before overlap searches stop pairing them through it.
 CROWD_SIZE = Budget("spark.reelmine.crowdSize", 500)
 # Basket entries that one task turns into bitsets.
-CHUNK_ENTRIES = Budget("spark.reelmine.chunkEntries", 2_000_000)
+CHUNK_ENTRIES = Budget("spark.reelmine.chunkEntries", 1_000_000)
 # Distinct items that one task keeps bitsets for.
-CHUNK_ITEMS = Budget("spark.reelmine.chunkItems", 1_024)
+CHUNK_ITEMS = Budget("spark.reelmine.chunkItems", 2_048)
 # Candidate itemsets that may be broadcast to the chunks.
 BROADCAST_ITEMSETS = Budget("spark.reelmine.broadcastItemsets", 100_000)
 # Rows of one group that a window function may sort in one task.

@@ -21,46 +21,44 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order_by: Ordering, limit:
     return rows.withColumn("place", place).where(f"place <= {limit}")
 
 
-def running_totals(
-    rows: DataFrame, order_by: Ordering, amounts: Mapping[str, str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Add cumulative sums along `order_by`, restarting for each group in `by`.
-
-    `amounts` maps a new column to the SQL expression it accumulates, the current row included.
-    `<name>_total` holds the sum over the row's whole group.
+def numbered(rows: DataFrame, order_by: Ordering, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group from 1 in `name`, with the group's size in `<name>_total`.
 
-    The rows are cut into ordered slices. Each slice is summed on its own and then shifted by the
-    slices before it, which takes a window over just one row per slice.
+    The rows are sorted into consecutive slices. A row's number is its position in its slice plus
+    the rows of the slices before, which takes a window over just one row per slice.
     """
-    # Range bounds are sampled, so they must be fixed in storage before two plans rely on them.
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order_by).withColumn("_slice", F.spark_partition_id())
-    )
-    slice_key = [*by, "_slice"]
-    slices = sliced.groupBy(*slice_key).agg(
-        *[F.expr(f"sum({amount}) AS _{name}") for name, amount in amounts.items()]
-    )
+    sliced = _sorted_slices(rows, [*by, *order_by])
     group = f"PARTITION BY {', '.join(by)}" if by else ""
-    offsets = slices.selectExpr(
-        *slice_key,
-        *[f"sum(_{name}) OVER ({group} ORDER BY _slice) - _{name} AS {name}" for name in amounts],
-        *[f"sum(_{name}) OVER ({group}) AS {name}_total" for name in amounts],
+    shifts = (
+        sliced.groupBy(*by, "_slice")
+        .agg(F.expr("count(*) AS _rows"), F.expr("max(_position) AS _last"))
+        .selectExpr(
+            *by,
+            "_slice",
+            f"sum(_rows) OVER ({group} ORDER BY _slice) - _last AS _shift",
+            f"sum(_rows) OVER ({group}) AS {name}_total",
+        )
     )
-    so_far = (
-        Window.partitionBy(*slice_key)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return skew_safe_join(sliced, materialize(shifts), [*by, "_slice"]).selectExpr(
+        *rows.columns, f"_position + _shift AS {name}", f"{name}_total"
     )
-    totals = {
-        name: F.col(name) + F.expr(f"sum({amount})").over(so_far)
-        for name, amount in amounts.items()
-    }
-    return skew_safe_join(sliced, offsets, slice_key).withColumns(totals).drop("_slice")
 
 
-def numbered(rows: DataFrame, order_by: Ordering, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 1 in `name`, with the group's size in `<name>_total`."""
-    return running_totals(rows, order_by, {name: "1"}, by)
+def running_totals(rows: DataFrame, order_by: Ordering, amounts: Mapping[str, str]) -> DataFrame:
+    """Add cumulative sums along `order_by`, slice by slice as `numbered` does.
+
+    `amounts` maps a new column to the SQL expression it accumulates, the current row included.
+    """
+    sliced = _sorted_slices(rows, order_by)
+    earlier = "sum(sum({0})) OVER (ORDER BY _slice) - sum({0}) AS {1}".format
+    offsets = sliced.groupBy("_slice").agg(
+        *[F.expr(earlier(amount, name)) for name, amount in amounts.items()]
+    )
+    so_far = "{1} + sum({0}) OVER (PARTITION BY _slice ORDER BY _position) AS {1}".format
+    # There is one offset per shuffle partition.
+    return sliced.join(F.broadcast(offsets), "_slice").selectExpr(
+        *rows.columns, *[so_far(amount, name) for name, amount in amounts.items()]
+    )
 
 
 def sorted_pages(rows: DataFrame, by: str, value: str, page_size: int) -> DataFrame:
@@ -76,3 +74,16 @@ def sorted_pages(rows: DataFrame, by: str, value: str, page_size: int) -> DataFr
             F.expr("max(position_total) AS group_size"),
         )
     )
+
+
+def _sorted_slices(rows: DataFrame, order_by: Ordering) -> DataFrame:
+    """Add each row's `_slice` of the global order and its `_position`, consecutive in a slice.
+
+    Range bounds are sampled, so they must be fixed in storage before two plans rely on them.
+    """
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return materialize(
+        ordered.selectExpr(
+            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"
+        )
+    )

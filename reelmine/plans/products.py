@@ -1,9 +1,12 @@
 """Sums over the pairs of ids that meet in a group, computed as a tiled sparse matrix product.
 
 Written as a self-join and an aggregate, such sums create one row for every pair in every group,
-and all pairs of a large group in one task. Here Spark cuts the *result* into tiles of equal work
-and sends each tile the slices of the groups it needs. A task reduces its tile in place and can
-discard unwanted results before they ever become rows.
+and all pairs of a large group in one task. Here Spark cuts the *result* into tiles of similar work,
+by left id, and sends each tile the groups that its ids are in. A task reduces its tile in place
+and can discard unwanted results before they ever become rows.
+
+Two kinds of skew are measured first and then split: a wide group is cut into cells, and a heavy id
+is spread over several tiles, whose partial sums are added up afterwards.
 """
 
 import math
@@ -18,97 +21,147 @@ from reelmine.plans import budgets
 from reelmine.plans.joins import skew_safe_join
 from reelmine.plans.staging import measure
 
-# What it costs to bring one left entry to its tile, in multiplications.
-_ENTRY_COST = 16
-# An id with more work than this share of a tile is spread over several tiles.
-_SHARD_SHARE = 0.25
+# A group with fewer entries than this still costs about as much to bring to a tile.
+_LEAST_LOAD = 32
+# An id is heavy if its work exceeds this share of a tile.
+_HEAVY_SHARE = 0.25
 
 
 def pair_sums(
-    left: DataFrame,
-    right: DataFrame,
+    entries: DataFrame,
+    by: Sequence[str],
     sums: Mapping[str, Sequence[str]],
     *,
+    left: str = "true",
+    right: str = "true",
     carry: Sequence[str] = (),
-    between: tuple[str, str, str] | None = None,
+    max_growth: float | None = None,
     prune: PairFilter | None = None,
 ) -> DataFrame:
-    """Compute `left.join(right, "via").groupBy("left_id", "right_id").agg(sums)` tile by tile.
+    """Return `left_id, right_id` and sums over the matches of each two different ids.
 
-    Both inputs are read twice, so they should be cheap to evaluate.
+    Two entries match if they are in the same group. In `sums` and `carry`, `left_x` and `right_x`
+    mean the column `x` of the two entries, and a plain `x` means one that is constant in a group.
 
     Args:
-        left: `via` (any type), `left_id` (bigint) and further numeric columns without nulls.
-        right: `via`, `right_id` and further such columns, named unlike those of `left`.
-        sums: for each result column, the columns whose product it sums as a double. With no
-            columns it counts the matches as a bigint.
-        carry: columns to copy to the result. They must be the same in all matches of a pair.
-        between: `(column, low, high)`; only right rows whose `column` lies between the left row's
-            `low` and `high`, inclusive, match it.
-        prune: drops finished results inside the task. It is only a saving: the results of ids
-            that were spread over several tiles bypass it, so callers filter again.
+        entries: rows with a bigint `id`, and no nulls in the columns used. They are read up to
+            three times, so they should be cheap to evaluate.
+        by: the columns that name an entry's group.
+        sums: for each result column, the terms whose product it sums as a double. With no terms it
+            counts the matches as a bigint.
+        left, right: SQL conditions on which entries may be on that side of a match.
+        carry: terms to copy to the result. They must be the same in all matches of a pair.
+        max_growth: skip the matches whose right `size` is less than the left `size`, or more than
+            this multiple of it.
+        prune: drops finished results inside the task. It is only a saving: the results of heavy
+            ids bypass it, so callers filter again.
     """
-    spark = left.sparkSession
-    shard_load = math.ceil(budgets.TILE_PRODUCTS.get(spark) * _SHARD_SHARE)
-    loads, profile = measure(
-        _loads(left, right),
-        light=f"sum(if(load <= {shard_load}, load, 0))",
-        heavy=f"sum(if(load > {shard_load}, load, 0))",
-        widest="max(widest)",
+    spark = entries.sparkSession
+    product = TileProduct(sums, carry, max_growth, prune)
+    by = list(dict.fromkeys([*by, *product.group_columns]))
+    entries = entries.selectExpr(
+        *by,
+        *product.entry_columns,
+        f"({left}) IS TRUE AS is_left",
+        f"({right}) IS TRUE AS is_right",
     )
-    stripes = math.ceil((profile.widest or 1) / budgets.TILE_WIDTH.get(spark))
-
-    def multiply(entries: DataFrame, load: int | None, pruning: PairFilter | None) -> DataFrame:
-        bands = math.ceil(budgets.TILE_PRODUCTS.tasks_for(spark, load) / stripes)
-        return _multiply(entries, right, bands, stripes, TileProduct(sums, carry, between, pruning))
-
-    if not profile.heavy:
-        return multiply(left.withColumn("shard", F.lit(0)), profile.light, prune)
-
-    heavy_ids = loads.where(f"load > {shard_load}").selectExpr(
-        "left_id", f"ceil(load / {shard_load}) AS shards"
+    cell_width = budgets.TILE_WIDTH.get(spark)
+    broad, groups = measure(
+        entries.groupBy(*by).agg(F.expr("count(*) AS width"), F.expr("count_if(is_left) AS lefts")),
+        keep=f"width > {min(_LEAST_LOAD, cell_width)}",
+        load=f"coalesce(sum(double(lefts) * greatest(width, {_LEAST_LOAD})), 0)",
+        widest="coalesce(max(width), 0)",
     )
-    light = skew_safe_join(left, heavy_ids, "left_id", "left_anti").withColumn("shard", F.lit(0))
-    heavy = (
-        skew_safe_join(left, heavy_ids, "left_id")
-        .withColumn("shard", hash_bucket("shards", "via"))
-        .drop("shards")
+    if groups.widest > cell_width:
+        cells = _cut_into_cells(entries, by, broad, cell_width)
+    else:
+        cells = entries.withColumn("cell", F.lit(0))
+
+    tiles = budgets.TILE_PRODUCTS.tasks_for(spark, groups.load)
+    heavy_load = math.ceil(budgets.TILE_PRODUCTS.get(spark) * _HEAVY_SHARE)
+    if groups.load > heavy_load:
+        sized = skew_safe_join(entries.where("is_left"), broad, by, "left")
+        heavy_ids, heavy = measure(_heavy_ids(sized, heavy_load), load="sum(load)")
+        if heavy.load:
+            tiles = budgets.TILE_PRODUCTS.tasks_for(spark, groups.load - heavy.load)
+            extra_tiles = budgets.TILE_PRODUCTS.tasks_for(spark, heavy.load)
+            return _multiply_with_heavy_ids(cells, by, heavy_ids, product, tiles, extra_tiles)
+    packed = _pack(cells.withColumn("tile", hash_bucket(tiles, "id")), by, product)
+    return _multiply(packed, product, range(tiles))
+
+
+def _cut_into_cells(entries: DataFrame, by: list[str], broad: DataFrame, limit: int) -> DataFrame:
+    """Hash a wide group into k pages, and let cell (i, j) pair page i's lefts with j's rights."""
+    wide = broad.where(f"width > {limit}").selectExpr(*by, f"ceil(width / {limit}) AS k")
+    return (
+        skew_safe_join(entries, wide, by, "left")
+        .selectExpr("*", "pmod(xxhash64('page', id), k) AS page")
+        .selectExpr("*", "explode_outer(sequence(0, 2 * k - 1)) AS other")
+        .withColumns(
+            {
+                "cell": F.expr("if(other < k, page * k + other, (other - k) * k + page)"),
+                "is_left": F.expr("is_left AND (k IS NULL OR other < k)"),
+                "is_right": F.expr("is_right AND (k IS NULL OR other >= k)"),
+            }
+        )
     )
-    partial = multiply(heavy, profile.heavy, None)
-    if sums:
-        totals = [F.expr(f"sum({name}) AS {name}") for name in sums]
-        partial = partial.groupBy("left_id", "right_id", *carry).agg(*totals)
-    return multiply(light, profile.light, prune).unionByName(partial)
 
 
-def _loads(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The multiplications that each left id causes, and the largest group it is in."""
-    widths = right.groupBy("via").agg(F.expr("count(*) AS width"))
+def _heavy_ids(sized: DataFrame, heavy_load: int) -> DataFrame:
+    """`id, load, shards` of the ids whose groups together hold more than `heavy_load` entries."""
     return (
-        skew_safe_join(left.select("via", "left_id"), widths, "via")
-        .groupBy("left_id")
-        .agg(F.expr(f"sum(width + {_ENTRY_COST}) AS load"), F.expr("max(width) AS widest"))
+        sized.groupBy("id")
+        .agg(F.expr(f"sum(greatest(width, {_LEAST_LOAD})) AS load"))
+        .where(f"load > {heavy_load}")
+        .withColumn("shards", F.expr(f"ceil(2 * load / {heavy_load})"))
     )
 
 
-def _multiply(
-    left: DataFrame, right: DataFrame, bands: int, stripes: int, product: TileProduct
+def _multiply_with_heavy_ids(
+    cells: DataFrame,
+    by: list[str],
+    heavy_ids: DataFrame,
+    product: TileProduct,
+    tiles: int,
+    extra_tiles: int,
 ) -> DataFrame:
-    """Hash left shards into bands and right ids into stripes; each crossing is one task."""
-    left = left.withColumn("band", hash_bucket(bands, "left_id", "shard")).drop("shard")
-    right = right.withColumn("stripe", hash_bucket(stripes, "right_id"))
-    types = dict(left.dtypes + right.dtypes)
-    schema = [f"{name} {types[name]}" for name in ("left_id", "right_id", *product.carry)]
-    schema += [f"{name} {'double' if terms else 'bigint'}" for name, terms in product.sums.items()]
+    """Give each heavy id a run of extra tiles, and deal its groups out among them."""
+    shard = hash_bucket(extra_tiles, "id") + hash_bucket("shards", *by, "cell")
+    placed = skew_safe_join(cells, heavy_ids.drop("load"), "id", "left").withColumn(
+        "tile", F.coalesce(tiles + shard % extra_tiles, hash_bucket(tiles, "id"))
+    )
+    packed = _pack(placed, by, product)
+    partial = _multiply(packed, product.unpruned(), range(tiles, tiles + extra_tiles))
+    totals = [F.sum(name).alias(name) for name in product.sums]
+    merged = partial.groupBy(*product.copied).agg(*totals) if totals else partial.distinct()
+    return _multiply(packed, product, range(tiles)).unionByName(merged)
+
+
+def _pack(cells: DataFrame, by: list[str], product: TileProduct) -> DataFrame:
+    """One row per cell, with an array for each entry column. Entries not on the left get tile -1."""
+    columns = [*product.entry_columns, "is_right"]
+    members = f"collect_list(struct({', '.join(columns)}, if(is_left, tile, -1) AS tile))"
+    if product.max_growth is not None:
+        members = f"sort_array({members})"
     return (
-        _slices(left, "band", "lefts")
-        .join(_slices(right, "stripe", "rights").hint("merge"), "via")
-        .repartitionById(bands * stripes, F.expr(f"band * {stripes} + stripe"))
-        .select("lefts", "rights")
-        .mapInArrow(product.reduce_tile, ", ".join(schema))
+        cells.where("is_left OR is_right")
+        .groupBy(*by, "cell")
+        .agg(*[F.expr(f"{members}.{column} AS {column}") for column in (*columns, "tile")])
+        .where("size(id) > 1")
+        .select(*product.group_columns, *columns, "tile")
     )
 
 
-def _slices(entries: DataFrame, part: str, name: str) -> DataFrame:
-    payload = ", ".join(column for column in entries.columns if column not in ("via", part))
-    return entries.groupBy("via", part).agg(F.expr(f"collect_list(struct({payload})) AS {name}"))
+def _multiply(packed: DataFrame, product: TileProduct, tiles: range) -> DataFrame:
+    """Send each cell to those of `tiles` that one of its left entries belongs to, and reduce."""
+    types = {name: packed.schema[name].dataType for name in product.group_columns}
+    for name in product.entry_columns:
+        types[f"left_{name}"] = types[f"right_{name}"] = packed.schema[name].dataType.elementType
+    schema = [f"{name} {types[name].simpleString()}" for name in product.copied]
+    schema += [f"{name} {'double' if terms else 'bigint'}" for name, terms in product.sums.items()]
+    return (
+        packed.selectExpr("*", "explode(array_distinct(tile)) AS own_tile")
+        .where(f"own_tile >= {tiles.start} AND own_tile < {tiles.stop}")
+        .repartitionById(len(tiles), F.expr(f"own_tile - {tiles.start}"))
+        .mapInArrow(product.reduce_tile, ", ".join(schema))
+    )

@@ -63,11 +63,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
-    """Materialize `rows` and evaluate the named SQL aggregates over them in the same pass."""
+def measure(rows: DataFrame, keep: str | None = None, **aggregates: str) -> tuple[DataFrame, Row]:
+    """Materialize `rows` and evaluate the named SQL aggregates over them in the same pass.
+
+    With `keep`, only the rows that meet this condition are stored; the aggregates still cover all.
+    """
     observation = Observation()
     metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    stored = materialize(rows.observe(observation, *metrics))
+    observed = rows.observe(observation, *metrics)
+    stored = materialize(observed.where(keep) if keep else observed)
     return stored, Row(**observation.get)
 
 

@@ -126,18 +126,18 @@ class FrequentPairs(StreamJob):
         earlier = self.baskets.read(before=version)
         entries = self._changed_baskets(earlier, self.baskets.merge(version, batch))
         # Two fresh entries of one basket meet in both directions, so each meeting counts half.
+        worth = "if(fresh, 0.5D, 1D)"
         meetings = pair_sums(
-            entries.where("fresh").selectExpr("user_id AS via", "movie_id AS left_id"),
-            entries.selectExpr("user_id AS via", "movie_id AS right_id", "if(fresh, .5D, 1D) AS w"),
-            {"gain": ["w"]},
+            entries.selectExpr("user_id", "movie_id AS id", "fresh", f"{worth} AS worth"),
+            ["user_id"],
+            {"gain": ["right_worth"]},
+            left="fresh",
         )
         increments = materialize(
-            meetings.where("left_id <> right_id")
-            .groupBy(
+            meetings.groupBy(
                 F.expr("least(left_id, right_id) AS movie_a"),
                 F.expr("greatest(left_id, right_id) AS movie_b"),
-            )
-            .agg(F.expr("CAST(sum(gain) AS BIGINT) AS support"))
+            ).agg(F.expr("CAST(sum(gain) AS BIGINT) AS support"))
         )
         totals = self.supports.accumulate(version, increments)
         self.frequent.merge(version, totals.where(f"support >= {self.support}"))
