@@ -64,10 +64,14 @@ def pair_sums(
         *product.entry_columns,
         f"({left}) IS TRUE AS is_left",
         f"({right}) IS TRUE AS is_right",
-    )
+    ).where("is_left OR is_right")
     cell_width = budgets.TILE_WIDTH.get(spark)
     broad, groups = measure(
-        entries.groupBy(*by).agg(F.expr("count(*) AS width"), F.expr("count_if(is_left) AS lefts")),
+        entries.groupBy(*by).agg(
+            F.expr("count(*) AS width"),
+            F.expr("count_if(is_left) AS lefts"),
+            F.expr("count_if(is_right) AS rights"),
+        ),
         keep=f"width > {min(_LEAST_LOAD, cell_width)}",
         load=f"coalesce(sum(double(lefts) * greatest(width, {_LEAST_LOAD})), 0)",
         widest="coalesce(max(width), 0)",
@@ -91,17 +95,26 @@ def pair_sums(
 
 
 def _cut_into_cells(entries: DataFrame, by: list[str], broad: DataFrame, limit: int) -> DataFrame:
-    """Hash a wide group into k pages, and let cell (i, j) pair page i's lefts with j's rights."""
-    wide = broad.where(f"width > {limit}").selectExpr(*by, f"ceil(width / {limit}) AS k")
+    """Hash both sides of a wide group into pages, and give each two opposite pages a `cell`.
+
+    An entry is repeated for each page of the other side: negative `other` values number the right
+    pages that it meets as a left entry, and the rest the left pages that it meets as a right one.
+    """
+    wide = broad.where(f"width > {limit}").selectExpr(
+        *by, f"ceil(lefts / {limit}) AS left_pages", f"ceil(rights / {limit}) AS right_pages"
+    )
+    others = "sequence(if(is_left, -right_pages, 0), if(is_right, left_pages - 1, -1))"
+    left_page = "if(other < 0, pmod(xxhash64('page', id), left_pages), other)"
+    right_page = "if(other < 0, -other - 1, pmod(xxhash64('page', id), right_pages))"
     return (
         skew_safe_join(entries, wide, by, "left")
-        .selectExpr("*", "pmod(xxhash64('page', id), k) AS page")
-        .selectExpr("*", "explode_outer(sequence(0, 2 * k - 1)) AS other")
+        .where("left_pages IS NULL OR least(left_pages, right_pages) > 0")
+        .selectExpr("*", f"explode_outer({others}) AS other")
         .withColumns(
             {
-                "cell": F.expr("if(other < k, page * k + other, (other - k) * k + page)"),
-                "is_left": F.expr("is_left AND (k IS NULL OR other < k)"),
-                "is_right": F.expr("is_right AND (k IS NULL OR other >= k)"),
+                "cell": F.expr(f"{left_page} * right_pages + {right_page}"),
+                "is_left": F.expr("coalesce(other < 0, is_left)"),
+                "is_right": F.expr("coalesce(other >= 0, is_right)"),
             }
         )
     )
@@ -144,8 +157,7 @@ def _pack(cells: DataFrame, by: list[str], product: TileProduct) -> DataFrame:
     if product.max_growth is not None:
         members = f"sort_array({members})"
     return (
-        cells.where("is_left OR is_right")
-        .groupBy(*by, "cell")
+        cells.groupBy(*by, "cell")
         .agg(*[F.expr(f"{members}.{column} AS {column}") for column in (*columns, "tile")])
         .where("size(id) > 1")
         .select(*product.group_columns, *columns, "tile")

@@ -129,6 +129,9 @@ WHERE movie_a < movie_b
   AND jaccard_before <> jaccard_after
 """
 
+# What `similar_movies` finds nearly all of.
+TRUE_SIMILAR_MOVIES = f"SELECT movie_a, movie_b, jaccard FROM ({EXACT_JACCARD_PAIRS})"
+
 # What `similar_users` finds nearly all of.
 TRUE_SIMILAR_USERS = """
 WITH baskets AS (

@@ -1,7 +1,8 @@
 """Job inputs, from Parquet or from headed CSV files.
 
-CSV columns are taken by position, header lines are dropped wherever they stand, and a number
-that does not parse fails the job. `reelmine.operators.parsing` is the forgiving alternative.
+CSV columns are taken by position. A file's first line is its header, the usual header is also
+dropped where it recurs, and a number that does not parse fails the job.
+`reelmine.operators.parsing` is the forgiving alternative.
 """
 
 import uuid
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from reelmine.functions.text import fold_to_ascii
 from reelmine.sources.tables import SCHEMAS
 
-# The first field of every header line.
+# The first field of the usual header line.
 HEADER_START = "userId"
 
 # Fields arrive as text, so that a recurring header can be told from a damaged number.
@@ -66,6 +67,7 @@ def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         schema=schema,
         header=True,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         multiLine=True,
         lineSep="\n",
         # Spark reads a bare empty field as this marker and the marker as null. With the default
@@ -82,7 +84,7 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def _read_csv(spark: SparkSession, path: str, schema: str, quote: str = '"') -> DataFrame:
-    fields = spark.read.csv(path, schema=schema, quote=quote, escape='"')
+    fields = spark.read.csv(path, schema=schema, header=True, quote=quote, escape='"')
     return fields.where(f"NOT trim(user_id) <=> '{HEADER_START}'")
 
 

@@ -37,6 +37,7 @@ def write_csv(
         path,
         header=bool(header),
         escape='"',
+        charToEscapeQuoteEscaping='"',
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

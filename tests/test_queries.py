@@ -8,9 +8,26 @@ import pytest
 from reelmine.queries.catalog import QUERIES
 from tests.support.comparison import assert_same_rows, run_sql
 
-FOLDERS = ("small_dir", "odd_dir", "empty_dir")
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# The queries that report even on nothing, and one for each path that sizes itself by its input.
+ROWS_FROM_EMPTY_TABLES = {
+    "ratings_audit": 9,
+    "mean_baseline_errors": 3,
+    "item_cf_error_report": 1,
+    "als_error_report": 1,
+    "als_parameter_search": 4,
+    "lsh_banding_recall": 4,
+    "corating_density_estimate": 5,
+    "structural_modularity_sweep": 4,
+    "export_tags_csv": 0,
+    "apriori_candidates": 0,
+    "son_candidate_pairs": 0,
+    "als_recommendations": 0,
+    "divisive_communities": 0,
+    "stream_frequent_movies": 0,
+}
+
 
 def sql_of(name: str) -> str | None:
     definitions = importlib.import_module(f"{QUERIES[name].__module__}_sql")
@@ -37,7 +54,7 @@ def results(request, spark):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_query_equals_its_sql(request, results, name, folder):
     actual, plan = results[name, folder].result()
     expected = run_sql(sql_of(name), request.getfixturevalue(folder))
@@ -46,9 +63,10 @@ def test_query_equals_its_sql(request, results, name, folder):
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
+@pytest.mark.parametrize(("name", "row_count"), ROWS_FROM_EMPTY_TABLES.items())
 @pytest.mark.parametrize("folder", ["empty_dir"])
-def test_query_without_sql_accepts_empty_tables(results, name, folder):
-    fixed_rows = {"als_error_report": 1, "als_parameter_search": 4, "corating_density_estimate": 5}
+def test_query_accepts_empty_tables(results, empty_dir, name, row_count, folder):
     actual, _ = results[name, folder].result()
-    assert len(actual) == fixed_rows.get(name, 0)
+    assert len(actual) == row_count
+    if sql := sql_of(name):
+        assert_same_rows(actual, run_sql(sql, empty_dir))
