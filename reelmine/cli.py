@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "ingest": maintenance.ingest,
     "merge-ratings": maintenance.merge_ratings,
     "refresh-similar-movies": maintenance.refresh_similar_movies,
+    "export-ratings": exports.export_ratings,
     "export-tags": exports.export_tags,
     "stream": streams.run_stream,
     "query": run_query,
@@ -68,6 +70,7 @@ _CHOICES = {
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job: required parameters are positional, and the others are options."""
     parser = argparse.ArgumentParser(prog="reelmine", description="Mine movie ratings on Spark.")
+    parser.add_argument("--verbose", action="store_true", help="log how the work is divided")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for command, job in COMMANDS.items():
         text = inspect.getdoc(job)
@@ -81,6 +84,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, print its summary and remove the tables that it staged on the way."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
+    if arguments.pop("verbose"):
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("reelmine").setLevel(logging.INFO)
     spark = get_session(f"reelmine {command}")
     with scratch_scope(spark):
         for line in COMMANDS[command](spark, **arguments).summary:

@@ -57,16 +57,21 @@ class SimilarMoviesStore:
         touched = materialize(added.selectExpr("movie_id AS set_id").distinct())
         audiences = old.selectExpr("movie_id AS set_id", "user_id AS member", "true AS is_old")
         audiences = audiences.union(added.selectExpr("movie_id", "user_id", "false"))
+        sizes = materialize(
+            audiences.groupBy("set_id").agg(
+                F.expr("count_if(is_old) AS old_size"), F.expr("count(*) AS size")
+            )
+        )
 
         rule = overlap.OverlapRule(min_jaccard=self.threshold)
-        now_similar = overlap.overlapping_pairs(audiences, rule, touched).select(
+        now_similar = overlap.overlapping_pairs(audiences, rule, touched, sizes).select(
             *_SETS, jaccard("shared", "size_a", "size_b").alias("jaccard_after")
         )
         pairs = materialize(self._stored_pairs_at(touched).join(now_similar, _SETS, "full"))
         crossing = pairs.where("jaccard_before IS NULL OR jaccard_after IS NULL").select(*_SETS)
         changes = materialize(
             pairs.where("jaccard_before <> jaccard_after")
-            .unionByName(_before_and_after(crossing, audiences))
+            .unionByName(_before_and_after(crossing, audiences, sizes))
             .selectExpr(
                 "set_a AS movie_a",
                 "set_b AS movie_b",
@@ -86,22 +91,20 @@ class SimilarMoviesStore:
         return skew_safe_join(ends, touched, "set_id", "left_semi").drop("set_id").distinct()
 
 
-def _before_and_after(pairs: DataFrame, audiences: DataFrame) -> DataFrame:
+def _before_and_after(pairs: DataFrame, audiences: DataFrame, sizes: DataFrame) -> DataFrame:
     """Both similarities of pairs with a common rater, from the raters of the smaller movie."""
-    sizes = audiences.groupBy("set_id").agg(
-        F.expr("count_if(is_old) AS before"), F.expr("count(*) AS after")
-    )
-    sized = join_both_ends(pairs, materialize(sizes), "set_id", overlap.BOTH_SETS)
-    probes = sized.selectExpr("*", "if(after_a <= after_b, set_a, set_b) AS set_id")
+    sized = join_both_ends(pairs, sizes, "set_id", overlap.BOTH_SETS)
+    probes = sized.selectExpr("*", "if(size_a <= size_b, set_a, set_b) AS set_id")
     probes = skew_safe_join(probes, audiences, "set_id").selectExpr(
         *sized.columns, "if(set_id = set_a, set_b, set_a) AS set_id", "member", "is_old AS was_old"
     )
     return (
         skew_safe_join(probes, audiences, ["set_id", "member"])
         .groupBy(*sized.columns)
-        .agg(
-            jaccard("count_if(is_old AND was_old)", "before_a", "before_b").alias("jaccard_before"),
-            jaccard("count(*)", "after_a", "after_b").alias("jaccard_after"),
+        .agg(F.expr("count_if(is_old AND was_old) AS old_shared"), F.expr("count(*) AS shared"))
+        .select(
+            *_SETS,
+            jaccard("old_shared", "old_size_a", "old_size_b").alias("jaccard_before"),
+            jaccard("shared", "size_a", "size_b").alias("jaccard_after"),
         )
-        .select(*_SETS, "jaccard_before", "jaccard_after")
     )

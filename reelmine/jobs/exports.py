@@ -3,13 +3,28 @@
 from pyspark.sql import SparkSession
 
 from reelmine.jobs.result import JobResult
+from reelmine.operators.history import PAIR, current_ratings
+from reelmine.plans.staging import materialize
 from reelmine.sources import readers, writers
 from reelmine.sources.tables import SCHEMAS
 
-# The header line of each exported file.
+# The header lines of the exported files.
+RATING_HEADER = ("userId", "movieId", "rating", "timestamp")
 TAG_HEADER = ("userId", "movieId", "tag", "timestamp")
 
 
+def export_ratings(spark: SparkSession, ratings: str, output: str) -> JobResult:
+    """Write the current ratings of a history as sorted CSV that every job accepts.
+
+    The result holds the rows as the jobs read them from the files, with times in whole seconds.
+    """
+    rows = current_ratings(readers.read_ratings(spark, ratings)).selectExpr(
+        *PAIR, "rating", "unix_seconds(rated_at) AS epoch_seconds"
+    )
+    writers.write_csv(materialize(rows), output, PAIR, RATING_HEADER)
+    return JobResult(readers.read_ratings(spark, output))
+
+
 def export_tags(spark: SparkSession, tags: str, output: str) -> JobResult:
     """Write a Parquet table of tags as sorted CSV without losing a character.
 
@@ -18,7 +33,7 @@ def export_tags(spark: SparkSession, tags: str, output: str) -> JobResult:
     rows = (
         spark.read.schema(SCHEMAS["movie_tags"])
         .parquet(tags)
-        .selectExpr("user_id", "movie_id", "tag", "unix_seconds(tagged_at) AS epoch_seconds")
+        .selectExpr(*PAIR, "tag", "unix_seconds(tagged_at) AS epoch_seconds")
     )
-    writers.write_csv(rows, output, ["user_id", "movie_id"], TAG_HEADER)
+    writers.write_csv(rows, output, PAIR, TAG_HEADER)
     return JobResult(readers.read_written_csv(spark, output, rows.schema.toDDL()))

@@ -11,7 +11,8 @@ from reelmine.sources.tables import SCHEMAS
 from reelmine.streaming.graph import CoratingEdges
 from reelmine.streaming.inputs import watch_folder
 from reelmine.streaming.job import StreamJob
-from reelmine.streaming.popularity import FrequentMovies, FrequentPairs, WeeklyTopMovies
+from reelmine.streaming.pairs import FrequentPairs
+from reelmine.streaming.popularity import FrequentMovies, WeeklyTopMovies
 from reelmine.streaming.prediction import AlsRefresh, ItemCfScores, PredictionErrors
 from reelmine.streaming.ratings import CurrentRatings, MovieMeans, TagMeans
 

@@ -34,7 +34,8 @@ def can_overlap(pairs: Columns, min_shared: int, ratio: tuple[int, int]) -> np.n
 
 def most_similar(pairs: Columns, limit: int) -> np.ndarray:
     """Keep each left set's `limit` partners of highest Jaccard similarity, and any ties."""
-    similarity = pairs["shared"] / (pairs["left_size"] + pairs["right_size"] - pairs["shared"])
+    shared = pairs["shared"] + np.bitwise_count(pairs["left_giants"] & pairs["right_giants"])
+    similarity = shared / (pairs["left_size"] + pairs["right_size"] - shared)
     starts = run_starts(pairs["left_id"])
     lengths = np.diff(starts, append=len(similarity))
     # One plain sort ranks all sets' partners, since a similarity never outweighs the set's number.

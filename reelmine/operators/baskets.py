@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmine.operators.history import PAIR
 from reelmine.plans.joins import skew_safe_join
 from reelmine.plans.ordering import numbered, sorted_pages
+from reelmine.plans.staging import materialize
 
 # For each orientation, the column that names a basket and the column that it holds.
 ORIENTATIONS = {"user": ("user_id", "movie_id"), "movie": ("movie_id", "user_id")}
@@ -40,7 +41,7 @@ def whole_baskets(entries: DataFrame) -> DataFrame:
 
 def paged_baskets(entries: DataFrame, page_size: int = 1000) -> DataFrame:
     """`basket, page_no, items, basket_size`: the ascending distinct items in consecutive pages."""
-    pages = sorted_pages(entries.distinct(), "basket", "item", page_size)
+    pages = sorted_pages(materialize(entries.distinct()), "basket", "item", page_size)
     return pages.toDF("basket", "page_no", "items", "basket_size")
 
 

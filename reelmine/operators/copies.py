@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.operators.overlap import BOTH_SETS
 from reelmine.plans import budgets
 from reelmine.plans.joins import join_both_ends, skew_safe_join
 from reelmine.plans.products import pair_sums
@@ -79,22 +80,33 @@ class DistinctSets:
         `links` has `set_a <= set_b` and numeric columns, which are passed on unchanged.
         """
         values = links.drop("set_a", "set_b").columns
-        ids = self.copies.selectExpr("original", "set_id AS id")
-        if self.most_copies <= budgets.PAGE_MEMBERS.get(links.sparkSession):
-            pairs = join_both_ends(links, ids, "original", {"set_a": "left_{}", "set_b": "right_{}"})
+        limit = budgets.PAGE_MEMBERS.get(links.sparkSession)
+        if self.most_copies <= limit:
+            pairs = self._list_by_joins(links)
         else:
-            # A join would list all pairs of one large group of copies in a single task.
-            ends = materialize(links).selectExpr(
-                "*", "posexplode(array(set_a, set_b)) AS (side, original)"
-            )
-            pairs = pair_sums(
-                skew_safe_join(ends, ids, "original"),
-                by=["set_a", "set_b"],
-                sums={},
-                left="side = 0",
-                right="side = 1",
-                carry=links.columns,
+            counts = self.originals.select("set_id", "copy_count")
+            counted = materialize(join_both_ends(links, counts, "set_id", BOTH_SETS))
+            both_large = F.least("copy_count_a", "copy_count_b") > limit
+            pairs = self._list_by_joins(counted.where(~both_large).select(*links.columns))
+            pairs = pairs.unionByName(
+                self._list_in_tiles(counted.where(both_large).select(*links.columns))
             )
         return pairs.where("set_a <> set_b OR left_id < right_id").selectExpr(
             "least(left_id, right_id) AS set_a", "greatest(left_id, right_id) AS set_b", *values
         )
+
+    def _list_by_joins(self, links: DataFrame) -> DataFrame:
+        ids = self.copies.selectExpr("original", "set_id AS id")
+        return join_both_ends(links, ids, "original", {"set_a": "left_{}", "set_b": "right_{}"})
+
+    def _list_in_tiles(self, links: DataFrame) -> DataFrame:
+        """A join would list all pairs between two large groups of copies in a single task."""
+        ends = links.selectExpr("*", "posexplode(array(set_a, set_b)) AS (side, original)")
+        return pair_sums(
+            skew_safe_join(self.copies.selectExpr("original", "set_id AS id"), ends, "original"),
+            by=["set_a", "set_b"],
+            sums={},
+            left="side = 0",
+            right="side = 1",
+            carry=links.columns,
+        )

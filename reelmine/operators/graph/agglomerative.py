@@ -1,5 +1,6 @@
 """Communities of high modularity, grown from single vertices without computing betweenness."""
 
+import logging
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from reelmine.functions.numeric import hash_bucket
 from reelmine.kernels.clustering import merge_greedily
 from reelmine.operators.graph.adjacency import BOTH_ENDS, arcs, degrees
-from reelmine.operators.graph.components import ComponentGraph, label_all, spread_groups
+from reelmine.operators.graph.components import ComponentGraph, label_all
 from reelmine.plans import budgets
-from reelmine.plans.joins import join_both_ends, skew_safe_join
+from reelmine.plans.joins import join_both_ends, skew_safe_join, spread_groups
 from reelmine.plans.staging import materialize, materialize_counted, measure
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Groups:
@@ -77,6 +80,7 @@ def modularity_communities(graph: ComponentGraph, sweeps: int = 8) -> DataFrame:
         )
         groups, labels = groups.merged(mergers), materialize(_relabel(labels, mergers))
         oversized, oversized_count = materialize_counted(groups.oversized(limit))
+        log.info("Merged %d groups; %d components are still large", merger_count, oversized_count)
         coarsening = merger_count > 0 and oversized_count > 0
 
     def merge(edges: pa.Table) -> pa.Table:
@@ -114,11 +118,10 @@ def _move_vertices(state: DataFrame, links: DataFrame, total_mass: int, sweep: i
     The other half moves in the next sweep, which keeps neighbors from swapping places forever.
     """
     is_moving = hash_bucket(2, str(sweep // 2), "id") == sweep % 2
-    adjacent = skew_safe_join(
-        links.where(is_moving), state.selectExpr("id AS neighbor", "community AS option"), "neighbor"
-    )
+    neighbors = state.selectExpr("id AS neighbor", "community AS option")
     options = (
-        adjacent.select("id", "option", "weight")
+        skew_safe_join(links.where(is_moving), neighbors, "neighbor")
+        .select("id", "option", "weight")
         .unionByName(state.selectExpr("id", "community AS option", "0L AS weight"))
         .groupBy("id", "option")
         .agg(F.expr("sum(weight) AS weight"))

@@ -1,16 +1,21 @@
 """Bisection by Girvan and Newman's (2002) method, which rescores the edges after each removal."""
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.kernels.clustering import bisect
 from reelmine.operators.graph.betweenness import edge_betweenness
-from reelmine.operators.graph.components import ComponentGraph, label_all, spread_groups
+from reelmine.operators.graph.components import ComponentGraph, label_all
 from reelmine.plans import budgets
-from reelmine.plans.joins import skew_safe_join, union_all
+from reelmine.plans.joins import skew_safe_join, spread_groups, union_all
 from reelmine.plans.ordering import top_per_group
 from reelmine.plans.staging import materialize, materialize_counted
 
+log = logging.getLogger(__name__)
+
 _SCHEMA = "id bigint, component bigint, community bigint, edges_removed bigint"
 
 
@@ -24,27 +29,29 @@ def bisect_components(graph: ComponentGraph) -> DataFrame:
     limit = budgets.CLUSTER_EDGES.get(graph.edges.sparkSession)
     small = graph.edges.where(f"edge_count <= {limit}").select("component", "src", "dst")
     finished = [spread_groups(small, "component").applyInArrow(bisect, _SCHEMA)]
+    if graph.most_edges > limit:
+        large = graph.sizes.where(f"edge_count > {limit}")
+        finished += _bisect_together(graph.restricted_to(large))
+    return union_all(finished)
 
-    edges = graph.edges.where(f"edge_count > {limit}").select("src", "dst")
-    unfinished, removals = graph.most_edges > limit, 0
-    while unfinished:
-        whole = ComponentGraph.of(edges)
-        thinned = materialize(_without_central_edges(whole))
+
+def _bisect_together(graph: ComponentGraph) -> list[DataFrame]:
+    finished, removals = [], 0
+    while graph.most_edges:
+        graph = replace(graph, edges=materialize(_without_central_edges(graph)))
         removals += 1
-        halves = whole.labels.join(
-            label_all(whole.labels.select("id"), thinned).toDF("id", "community"), "id"
-        )
-        split = halves.where("community <> component").select("component").distinct()
-        done, vertex_count = materialize_counted(
-            skew_safe_join(halves, split, "component", "left_semi")
+        halves = graph.labels.join(
+            label_all(graph.labels.select("id"), graph.edges).toDF("id", "community"), "id"
         )
-        if vertex_count:
-            finished.append(done.selectExpr("*", f"{removals}L AS edges_removed"))
-        edges, edge_count = materialize_counted(
-            skew_safe_join(thinned, split, "component", "left_anti").select("src", "dst")
+        split, split_count = materialize_counted(
+            halves.where("community <> component").select("component").distinct()
         )
-        unfinished = edge_count > 0
-    return union_all(finished)
+        log.info("Removal %d split %d large components", removals, split_count)
+        if split_count:
+            done = skew_safe_join(halves, split, "component", "left_semi")
+            finished.append(materialize(done.selectExpr("*", f"{removals}L AS edges_removed")))
+            graph = graph.restricted_to(graph.sizes.join(split, "component", "left_anti"))
+    return finished
 
 
 def _without_central_edges(graph: ComponentGraph) -> DataFrame:

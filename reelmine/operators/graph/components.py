@@ -1,9 +1,10 @@
 """Connected components, and the division of a graph into them."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.kernels.clustering import label_components
@@ -12,6 +13,8 @@ from reelmine.plans import budgets
 from reelmine.plans.joins import join_both_ends, skew_safe_join
 from reelmine.plans.staging import materialize, materialize_counted, measure
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Label every vertex that has an edge with its `component`: the smallest id connected to it.
@@ -26,10 +29,11 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     limit = budgets.MERGE_EDGES.get(edges.sparkSession)
     graph_key = f"struct({', '.join(by)})" if by else "0"
     remaining, edge_count = materialize_counted(
-        edges.selectExpr(f"{graph_key} AS graph", "src", "dst")
+        edges.selectExpr(f"{graph_key} AS graph", "bigint(src) AS src", "bigint(dst) AS dst")
     )
     merges: list[DataFrame] = []
     while edge_count > limit:
+        log.info("Contracting %d edges", edge_count)
         merges.append(materialize(_lowest_neighbors(remaining, salt=len(merges))))
         remaining, edge_count = materialize_counted(_contract(remaining, merges[-1]))
 
@@ -122,24 +126,24 @@ class ComponentGraph:
         sized = skew_safe_join(labeled, sizes, "component")
         return cls(labels, sizes, sized, profile.most_edges or 0)
 
-
-def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group rows for a kernel, keeping all shuffle partitions.
-
-    These groups are small in bytes but heavy in work, so Spark must not merge them by size.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).groupBy(*keys)
+    def restricted_to(self, sizes: DataFrame) -> "ComponentGraph":
+        """The components named by some rows of `self.sizes`, as a stored graph of their own."""
+        sizes, profile = measure(sizes, most_edges="max(edge_count)")
+        labels, edges = (
+            materialize(skew_safe_join(rows, sizes, "component", "left_semi"))
+            for rows in (self.labels, self.edges)
+        )
+        return ComponentGraph(labels, sizes, edges, profile.most_edges or 0)
 
 
 def _lowest_neighbors(edges: DataFrame, salt: int) -> DataFrame:
     """Pick as each vertex's `leader` the one with the lowest hash among it and its neighbors."""
-    rank = f"xxhash64({salt}, {{}})".format
+    is_lower = f"xxhash64({salt}, lowest) < xxhash64({salt}, id)"
     return (
         arcs(edges, "graph")
         .groupBy("graph", "id")
-        .agg(F.expr(f"min_by(neighbor, {rank('neighbor')}) AS lowest"))
-        .selectExpr("graph", "id", f"if({rank('lowest')} < {rank('id')}, lowest, id) AS leader")
+        .agg(F.expr(f"min_by(neighbor, xxhash64({salt}, neighbor)) AS lowest"))
+        .selectExpr("graph", "id", f"if({is_lower}, lowest, id) AS leader")
     )
 
 

@@ -1,12 +1,13 @@
 """The modularity of a partition."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.graph.adjacency import BOTH_ENDS, degrees
-from reelmine.plans.joins import skew_safe_join
+from reelmine.plans.joins import skew_safe_join, union_all
+from reelmine.plans.staging import materialize
 
 
 def modularity(
@@ -54,3 +55,9 @@ def modularity(
         F.expr(f"{inside} - sum(mass * mass) / pow(sum(mass), 2) AS modularity"),
         F.expr(f"{inside} - sum(mass * mass - own_squares) / pow(sum(mass), 2) AS pair_modularity"),
     )
+
+
+def compare_partitions(edges: DataFrame, partitions: Mapping[str, DataFrame]) -> DataFrame:
+    """The `modularity` report of several named partitions of one graph, one `method` per row."""
+    named = (labels.withColumn("method", F.lit(name)) for name, labels in partitions.items())
+    return modularity(edges, materialize(union_all(named)), by=["method"])

@@ -4,6 +4,7 @@ An itemset is an ascending `items` array, and its `support` is the number of bas
 it. Thresholds are absolute and inclusive.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from reelmine.plans import budgets
 from reelmine.plans.joins import skew_safe_join, union_all
 from reelmine.plans.staging import materialize, materialize_counted
 
+log = logging.getLogger(__name__)
+
 METHODS = ("auto", "son", "apriori")
 
 # Below this threshold within a chunk, chance alone makes too many sets frequent there.
@@ -83,6 +86,7 @@ def frequent_itemsets(entries: DataFrame, support: int, method: str = "auto") ->
             wanted = budgets.CHUNK_ENTRIES.tasks_for(spark, trimmed.entry_count)
             chunks = son.Chunks(trimmed.entries, max(fewest, min(wanted, most)))
             if (candidates := chunks.candidates(support)) is not None:
+                log.info("Counting %d candidates in %d chunks", len(candidates), chunks.count)
                 return materialize(chunks.supports(candidates).where(f"support >= {support}"))
     return _mine_by_size(trimmed.entries, support)
 
@@ -162,6 +166,7 @@ def _mine_by_size(entries: DataFrame, support: int) -> DataFrame:
     levels = [singles, pairs]
     # A frequent set of size k has k frequent subsets of size k - 1.
     while found >= (size := len(levels) + 1):
+        log.info("Growing %d frequent sets to size %d", found, size)
         known = pairs if size == 3 else pairs.unionByName(levels[-1])
         supports = itemset_support(entries, apriori_candidates(known, min_size=size))
         level, found = materialize_counted(supports.where(f"support >= {support}"))

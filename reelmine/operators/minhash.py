@@ -4,6 +4,7 @@ Members are bigints. See Broder (1997), and Leskovec, Rajaraman and Ullman (2014
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from reelmine.kernels import pruning
 from reelmine.kernels.signatures import sign_runs
+from reelmine.operators.copies import DistinctSets
 from reelmine.operators.overlap import OverlapRule, unordered_pairs
 from reelmine.plans.joins import skew_safe_join, union_all
 from reelmine.plans.products import pair_sums
-from reelmine.plans.staging import materialize
+from reelmine.plans.staging import materialize, measure
 
 SIGNATURE_LENGTH = 168
 
@@ -78,7 +80,7 @@ def bands(signed: DataFrame, band_count: int) -> DataFrame:
     )
 
 
-def crowded_buckets(signed: DataFrame, band_count: int) -> DataFrame:
+def bucket_report(signed: DataFrame, band_count: int) -> DataFrame:
     """`band_no, first_set, set_count, band_values` of the buckets that hold two or more sets."""
     return (
         bands(signed, band_count)
@@ -89,31 +91,56 @@ def crowded_buckets(signed: DataFrame, band_count: int) -> DataFrame:
     )
 
 
-def colliding_pairs(
-    signed: DataFrame, band_counts: Sequence[int], rule: OverlapRule = OverlapRule()
-) -> DataFrame:
-    """The pairs of `set_id, size, signature` rows that agree on a whole band in some layout.
+@dataclass(frozen=True)
+class Buckets:
+    """The buckets that hold two or more sets, in one or several band layouts.
 
-    Returns `set_a < set_b` and, for each band count n, the number of such bands in `matches_<n>`.
-    Pairs whose sizes alone break `rule` are left out. A bucket is named by a 64-bit hash.
+    Attributes:
+        entries: `bucket, bucket_size, band_count, set_id, size`. A bucket is named by a 64-bit
+            hash of its band's number and values.
+        band_counts: the layouts.
+        largest: the highest `bucket_size`.
     """
-    placed = union_all(
-        bands(signed, count).selectExpr(
-            "xxhash64(band_no, band_values) AS bucket", "set_id", "size", f"{count} AS layout"
+
+    entries: DataFrame
+    band_counts: Sequence[int]
+    largest: int
+
+    @classmethod
+    def of(cls, sets: DistinctSets, band_counts: Sequence[int]) -> "Buckets":
+        """Sign the originals with the standard hashes and place them."""
+        signed = signatures(sets.members).join(sets.originals, "set_id")
+        placed = union_all(
+            bands(signed, count).selectExpr(
+                "xxhash64(band_no, band_values) AS bucket",
+                f"{count} AS band_count",
+                "set_id",
+                "size",
+            )
+            for count in band_counts
         )
-        for count in band_counts
-    )
-    shared = placed.groupBy("bucket").count().where("count >= 2")
-    placed = materialize(skew_safe_join(placed, shared.hint("merge"), "bucket", "left_semi"))
-    layouts = [f"CAST(layout = {count} AS TINYINT) AS in_{count}" for count in band_counts]
-    matches = {f"matches_{count}": [f"in_{count}"] for count in band_counts}
-    pairs = pair_sums(
-        placed.selectExpr("bucket", "set_id AS id", "size", *layouts),
-        ["bucket"],
-        matches,
-        carry=["left_size", "right_size"],
-        max_growth=rule.max_growth,
-        prune=pruning.smaller_first,
-    )
-    counts = [f"CAST({name} AS INT) AS {name}" for name in matches]
-    return unordered_pairs(pairs, *counts).drop("size_a", "size_b")
+        sizes = placed.groupBy("bucket").agg(F.expr("count(*) AS bucket_size"))
+        # Spark's estimate overlooks the one row per band, and might have them all broadcast.
+        shared = sizes.where("bucket_size >= 2").hint("merge")
+        entries, profile = measure(
+            skew_safe_join(placed, shared, "bucket"), largest="max(bucket_size)"
+        )
+        return cls(entries, band_counts, profile.largest or 0)
+
+    def pairs(self, rule: OverlapRule = OverlapRule()) -> DataFrame:
+        """The pairs of sets that share a bucket, unless their sizes alone break `rule`.
+
+        Returns `set_a < set_b` and, for each band count n, their common buckets in `matches_<n>`.
+        """
+        flags = [f"CAST(band_count = {n} AS TINYINT) AS in_{n}" for n in self.band_counts]
+        matches = {f"matches_{n}": [f"in_{n}"] for n in self.band_counts}
+        pairs = pair_sums(
+            self.entries.selectExpr("bucket", "set_id AS id", "size", *flags),
+            ["bucket"],
+            matches,
+            carry=["left_size", "right_size"],
+            max_growth=rule.max_growth,
+            prune=pruning.smaller_first,
+        )
+        counts = [f"CAST({name} AS INT) AS {name}" for name in matches]
+        return unordered_pairs(pairs, *counts).drop("size_a", "size_b")

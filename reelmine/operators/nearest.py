@@ -1,0 +1,80 @@
+"""Each set's most similar other sets, found exactly however low their Jaccard similarity."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmine.functions.numeric import jaccard
+from reelmine.kernels import pruning
+from reelmine.operators.copies import DistinctSets
+from reelmine.plans import budgets
+from reelmine.plans.joins import largest_groups, skew_safe_join
+from reelmine.plans.ordering import top_per_group
+from reelmine.plans.products import pair_sums
+from reelmine.plans.staging import materialize
+
+# The widely shared members that fit the bits of one bigint.
+_MAX_GIANTS = 63
+
+
+def nearest_sets(sets: DistinctSets, limit: int = 10) -> DataFrame:
+    """`set_id, place, neighbor_id, jaccard` of each set's best matches; lower ids win ties.
+
+    All copies of a set share one list, which is one entry longer than `limit` because each copy
+    leaves itself out.
+    """
+    order = [F.desc("jaccard"), "neighbor_id"]
+    closest = _closest_originals(sets, limit).unionByName(
+        sets.originals.selectExpr("set_id AS left_id", "set_id AS right_id", "1D AS jaccard")
+    )
+    first_copies = top_per_group(sets.copies, ["original"], ["set_id"], limit + 1).selectExpr(
+        "original AS right_id", "set_id AS neighbor_id"
+    )
+    shared_lists = top_per_group(
+        skew_safe_join(closest, first_copies, "right_id"), ["left_id"], order, limit + 1
+    ).selectExpr("left_id AS original", "neighbor_id", "jaccard")
+    own_lists = skew_safe_join(sets.copies, shared_lists, "original").where("neighbor_id <> set_id")
+    return top_per_group(own_lists, ["set_id"], order, limit).select(
+        "set_id", "place", "neighbor_id", "jaccard"
+    )
+
+
+def _closest_originals(sets: DistinctSets, limit: int) -> DataFrame:
+    overlaps = pair_sums(
+        _entries(sets, limit).withColumnRenamed("set_id", "id"),
+        ["member"],
+        {"shared": ["ordinary"]},
+        right="ordinary = 1 OR is_leader",
+        carry=["left_size", "right_size", "left_giants", "right_giants"],
+        prune=partial(pruning.most_similar, limit=limit + 1),
+    )
+    shared = "(shared + bit_count(left_giants & right_giants))"
+    scored = overlaps.select(
+        "left_id", "right_id", jaccard(shared, "left_size", "right_size").alias("jaccard")
+    )
+    return top_per_group(scored, ["left_id"], [F.desc("jaccard"), "right_id"], limit).drop("place")
+
+
+def _entries(sets: DistinctSets, limit: int) -> DataFrame:
+    """The originals' members, prepared so that a member of very many sets does not pair them all.
+
+    Each set records those members as the bits of `giants`. Among sets with the same bits, the
+    smallest, the *leaders*, match any set at least as well as the others can through the giants
+    alone. So through a giant, a set needs to meet only the leaders.
+    """
+    width = budgets.TILE_WIDTH.get(sets.copies.sparkSession)
+    counts = largest_groups(sets.members, "member", _MAX_GIANTS)
+    giants = [member for member, count in counts.items() if count > width]
+    if not giants:
+        return sets.members.selectExpr("*", "1Y AS ordinary", "0Y AS giants", "false AS is_leader")
+    bits = F.map_from_arrays(F.lit(giants), F.lit([1 << slot for slot in range(len(giants))]))
+    flagged = sets.members.withColumn("bit", F.try_element_at(bits, "member"))
+    masks = flagged.groupBy("set_id", "size").agg(F.expr("coalesce(bit_or(bit), 0) AS giants"))
+    leaders = top_per_group(masks, ["giants"], ["size", "set_id"], limit + 1)
+    roles = masks.drop("size").join(
+        leaders.selectExpr("set_id", "true AS is_leader"), "set_id", "left"
+    )
+    return skew_safe_join(flagged, materialize(roles), "set_id").withColumn(
+        "ordinary", F.expr("CAST(bit IS NULL AS TINYINT)")
+    )

@@ -213,8 +213,10 @@ def _assign_sides(entries: DataFrame, sets: DataFrame, rule: OverlapRule) -> Dat
 
 def _restrict_to_focus(entries: DataFrame, focus: DataFrame) -> DataFrame:
     """Split each group in two: sets in focus meet all sets, the others only sets in focus."""
-    marked = skew_safe_join(entries, focus.selectExpr("set_id AS id", "true AS marked"), "id", "left")
-    lanes = marked.selectExpr("*", "marked IS TRUE AS in_focus", "explode(array(0, 1)) AS lane")
+    marks = focus.selectExpr("set_id AS id", "true AS marked")
+    lanes = skew_safe_join(entries, marks, "id", "left").selectExpr(
+        "*", "marked IS TRUE AS in_focus", "explode(array(0, 1)) AS lane"
+    )
     return lanes.withColumns(
         {
             "as_smaller": F.expr("as_smaller AND in_focus = (lane = 0)"),

@@ -1,20 +1,18 @@
 """Jaccard similarity between sets, such as the audiences of movies or the baskets of users."""
 
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.numeric import jaccard
-from reelmine.kernels import pruning
 from reelmine.operators import minhash
 from reelmine.operators.copies import DistinctSets
 from reelmine.operators.graph.components import connected_components
 from reelmine.operators.overlap import BOTH_SETS, OverlapRule, add_overlaps, overlapping_pairs
+from reelmine.plans import budgets
 from reelmine.plans.joins import join_both_ends, skew_safe_join
-from reelmine.plans.ordering import top_per_group
-from reelmine.plans.products import pair_sums
 from reelmine.plans.staging import materialize
 
 # Two sets are similar if they share at least this part of their union.
@@ -26,27 +24,40 @@ def exact_pairs(sets: DistinctSets, threshold: float = THRESHOLD) -> DataFrame:
     return sets.expand(_similar_originals(sets, threshold))
 
 
+def verified_pairs(
+    sets: DistinctSets, candidates: DataFrame, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Those `set_a, set_b` pairs of originals that are similar, with their exact `jaccard`."""
+    needed = OverlapRule(min_jaccard=threshold).needed("size_a", "size_b")
+    checked = add_overlaps(candidates.select(*BOTH_SETS), sets.all_members, sets.originals)
+    return checked.where(f"shared >= {needed}").select(*BOTH_SETS, _jaccard())
+
+
 def lsh_pairs(sets: DistinctSets, threshold: float = THRESHOLD, band_count: int = 56) -> DataFrame:
     """Nearly every similar pair, as `set_a, set_b, jaccard`, by MinHash and an exact check.
 
-    The work does not grow with the square of the most active members, as the exact search can.
     A pair of similarity s is found with probability `1 - (1 - s^r)^b` for b bands of r values.
     At s = 0.5 that is 99.9% for 56 bands of 3, but only 36% for 28 bands of 6.
+
+    A member of very many small sets will be their minimum throughout some band, and fill a bucket
+    with sets that have little else in common. Such a bucket is not paired up: its sets go through
+    the exact search, which sets that member aside.
     """
-    rule = OverlapRule(min_jaccard=threshold)
-    candidates = minhash.colliding_pairs(_signed(sets), [band_count], rule).select(*BOTH_SETS)
-    confirmed = (
-        add_overlaps(candidates, sets.members, sets.originals)
-        .where(f"shared >= {rule.needed('size_a', 'size_b')}")
-        .select(*BOTH_SETS, _jaccard())
-    )
-    return sets.expand(confirmed.unionByName(sets.self_pairs("1D AS jaccard")))
+    limit = budgets.CROWD_SIZE.get(sets.copies.sparkSession)
+    buckets = minhash.Buckets.of(sets, [band_count])
+    uncrowded = replace(buckets, entries=buckets.entries.where(f"bucket_size <= {limit}"))
+    found = verified_pairs(sets, uncrowded.pairs(OverlapRule(min_jaccard=threshold)), threshold)
+    if buckets.largest > limit:
+        crowded = buckets.entries.where(f"bucket_size > {limit}").select("set_id", "size")
+        searched = _search(sets, threshold, among=materialize(crowded.distinct()))
+        found = found.unionByName(searched.select(*BOTH_SETS, _jaccard())).distinct()
+    return sets.expand(found.unionByName(sets.self_pairs("1D AS jaccard")))
 
 
 def lsh_candidates(sets: DistinctSets, band_count: int) -> DataFrame:
     """Every pair that agrees on a band, as `set_a, set_b, bands_matched, jaccard`."""
-    candidates = minhash.colliding_pairs(_signed(sets), [band_count])
-    checked = add_overlaps(candidates, sets.members, sets.originals).select(
+    candidates = minhash.Buckets.of(sets, [band_count]).pairs()
+    checked = add_overlaps(candidates, sets.all_members, sets.originals).select(
         *BOTH_SETS, F.expr(f"matches_{band_count} AS bands_matched"), _jaccard()
     )
     identical = sets.self_pairs(f"{band_count} AS bands_matched", "1D AS jaccard")
@@ -61,58 +72,28 @@ def banding_recall(
     Returns `band_count, candidate_pairs, true_pairs, found_pairs, recall`. Pairs of copies are
     counted by multiplication and never listed.
     """
-    similar = _search_originals(sets, threshold)
-    links = minhash.colliding_pairs(_signed(sets), band_counts).join(
-        similar.selectExpr(*BOTH_SETS, "true AS is_true"), list(BOTH_SETS), "full"
-    )
+    similar = _search(sets, threshold, sets.originals).selectExpr(*BOTH_SETS, "true AS is_true")
+    links = minhash.Buckets.of(sets, band_counts).pairs().join(similar, list(BOTH_SETS), "full")
     identical = sets.self_pairs("true AS is_true", *[f"{n} AS matches_{n}" for n in band_counts])
-    weighted = join_both_ends(links.unionByName(identical), sets.originals, "set_id", BOTH_SETS)
-    weight = "if(set_a = set_b, copy_count_a * (copy_count_a - 1) DIV 2, copy_count_a * copy_count_b)"
-    total = f"coalesce(sum({weight}) FILTER (WHERE {{}}), 0)".format
+    counted = join_both_ends(links.unionByName(identical), sets.originals, "set_id", BOTH_SETS)
+    weight = """if(set_a = set_b, copy_count_a * (copy_count_a - 1) DIV 2,
+                   copy_count_a * copy_count_b)"""
     layouts = ", ".join(
         f"""struct({n} AS band_count,
-                   {total(f"matches_{n} > 0")} AS candidate_pairs,
-                   {total("is_true")} AS true_pairs,
-                   {total(f"is_true AND matches_{n} > 0")} AS found_pairs)"""
+                   sum(weight) FILTER (WHERE matches_{n} > 0) AS candidate_pairs,
+                   sum(weight) FILTER (WHERE is_true) AS true_pairs,
+                   sum(weight) FILTER (WHERE is_true AND matches_{n} > 0) AS found_pairs)"""
         for n in band_counts
     )
     return (
-        weighted.agg(F.expr(f"array({layouts}) AS layouts"))
+        counted.withColumn("weight", F.expr(weight))
+        .agg(F.expr(f"array({layouts}) AS layouts"))
         .selectExpr("inline(layouts)")
+        .fillna(0)
         .withColumn("recall", F.try_divide("found_pairs", "true_pairs"))
     )
 
 
-def nearest_sets(sets: DistinctSets, limit: int = 10) -> DataFrame:
-    """Each set's most similar other sets, as `set_id, place, neighbor_id, jaccard`.
-
-    The result is exact however low the similarity, and lower ids win ties. All copies of a set
-    share one list, which is one entry longer than `limit` because each copy leaves itself out.
-    """
-    order = [F.desc("jaccard"), "neighbor_id"]
-    overlaps = pair_sums(
-        sets.members.withColumnRenamed("set_id", "id"),
-        ["member"],
-        {"shared": []},
-        carry=["left_size", "right_size"],
-        prune=partial(pruning.most_similar, limit=limit + 1),
-    ).select("left_id", "right_id", jaccard("shared", "left_size", "right_size").alias("jaccard"))
-    others = top_per_group(overlaps, ["left_id"], [F.desc("jaccard"), "right_id"], limit)
-    closest = others.drop("place").unionByName(
-        sets.originals.selectExpr("set_id AS left_id", "set_id AS right_id", "1D AS jaccard")
-    )
-    first_copies = top_per_group(sets.copies, ["original"], ["set_id"], limit + 1).selectExpr(
-        "original AS right_id", "set_id AS neighbor_id"
-    )
-    shared_lists = top_per_group(
-        skew_safe_join(closest, first_copies, "right_id"), ["left_id"], order, limit + 1
-    ).selectExpr("left_id AS original", "neighbor_id", "jaccard")
-    own_lists = skew_safe_join(sets.copies, shared_lists, "original").where("neighbor_id <> set_id")
-    return top_per_group(own_lists, ["set_id"], order, limit).select(
-        "set_id", "place", "neighbor_id", "jaccard"
-    )
-
-
 def similar_groups(sets: DistinctSets, threshold: float = THRESHOLD) -> DataFrame:
     """`set_id, group_id, group_size` for the sets that chains of similar pairs connect."""
     links = _similar_originals(sets, threshold).selectExpr("set_a AS src", "set_b AS dst")
@@ -182,22 +163,16 @@ def largest_set_overlaps(members: DataFrame, limit: int = 100) -> DataFrame:
     )
 
 
-def _search_originals(sets: DistinctSets, threshold: float) -> DataFrame:
-    rule = OverlapRule(min_jaccard=threshold)
-    return overlapping_pairs(sets.all_members, rule, sizes=sets.originals)
+def _search(sets: DistinctSets, threshold: float, among: DataFrame) -> DataFrame:
+    return overlapping_pairs(sets.all_members, OverlapRule(min_jaccard=threshold), sizes=among)
 
 
 def _similar_originals(sets: DistinctSets, threshold: float) -> DataFrame:
     """Similar pairs of originals, including each copied original paired with itself."""
-    different = _search_originals(sets, threshold)
+    different = _search(sets, threshold, sets.originals)
     identical = sets.self_pairs("size AS shared", "1D AS jaccard")
     return materialize(different.select(*BOTH_SETS, "shared", _jaccard()).unionByName(identical))
 
 
-def _signed(sets: DistinctSets) -> DataFrame:
-    signed = minhash.signatures(sets.members).join(sets.originals, "set_id")
-    return signed.select("set_id", "size", "signature")
-
-
 def _jaccard() -> Column:
     return jaccard("shared", "size_a", "size_b").alias("jaccard")

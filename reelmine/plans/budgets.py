@@ -57,8 +57,10 @@ BLOCK_RATINGS = Budget("spark.reelmine.blockRatings", 5_000_000)
 TILE_SCORES = Budget("spark.reelmine.tileScores", 100_000_000)
 # Edges of a component that one task searches in memory.
 SEARCH_EDGES = Budget("spark.reelmine.searchEdges", 2_000_000)
-# Roots times edges that one task, or one core's share of a join-based search, works through.
-SEARCH_STEPS = Budget("spark.reelmine.searchSteps", 20_000_000)
+# Roots times edges that one task searches.
+SEARCH_STEPS = Budget("spark.reelmine.searchSteps", 200_000_000)
+# Roots times edges, per core, that a join-based search keeps in its tables at a time.
+JOIN_SEARCH_STEPS = Budget("spark.reelmine.joinSearchSteps", 20_000_000)
 # Edges that one task merges into components.
 MERGE_EDGES = Budget("spark.reelmine.mergeEdges", 200_000)
 # Edges of a component on which one task runs a step-by-step clustering.

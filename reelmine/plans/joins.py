@@ -1,9 +1,9 @@
-"""Joins and unions that keep working when one key holds a large share of the rows."""
+"""Joins and groupings that keep working when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -18,7 +18,10 @@ def skew_safe_join(
     key's hash as a further join column gives the join a partitioning that nothing else shares.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.expr(f"xxhash64({', '.join(keys)})")
+    # Equal keys of different types, such as int and bigint, must get the same hash.
+    types = dict(left.dtypes)
+    typed_keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
+    route = F.expr(f"xxhash64({typed_keys})")
     routed_left, routed_right = left.withColumn("_route", route), right.withColumn("_route", route)
     return routed_left.join(routed_right, ["_route", *keys], how).drop("_route")
 
@@ -38,6 +41,24 @@ def join_both_ends(
     return pairs
 
 
+def largest_groups(rows: DataFrame, key: str, limit: int) -> dict:
+    """The `limit` most frequent values of a column, most frequent first, with their row counts."""
+    return dict(rows.groupBy(key).count().orderBy(F.desc("count"), key).take(limit))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, and keep Spark from merging these by their size.
+
+    This is for rows that are small in bytes but heavy in work.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows for a kernel, with the groups `spread` over the tasks."""
+    return spread(rows, *keys).groupBy(*keys)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables that have the same columns."""
     return reduce(lambda whole, part: whole.unionByName(part), parts)

@@ -1,12 +1,13 @@
 """Ranks, running totals and pages that never sort a whole table, or a whole group, in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmine.plans.joins import skew_safe_join
-from reelmine.plans.staging import materialize
+from reelmine.plans.staging import materialize, materialize_counted
 
 Ordering = Sequence[Column | str]
 
@@ -21,14 +22,43 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order_by: Ordering, limit:
     return rows.withColumn("place", place).where(f"place <= {limit}")
 
 
-def numbered(rows: DataFrame, order_by: Ordering, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 1 in `name`, with the group's size in `<name>_total`.
+def numbered(rows: DataFrame, order_by: Ordering, name: str) -> DataFrame:
+    """Number all rows from 1 in the column `name`.
 
     The rows are sorted into consecutive slices. A row's number is its position in its slice plus
-    the rows of the slices before, which takes a window over just one row per slice.
+    the rows of the slices before.
+    """
+    sliced = _sorted_slices(rows, order_by)
+    (earlier_rows,) = _totals_before_slice(sliced, ["1"])
+    # A position is the slice's number, followed by 33 bits that count the slice's rows.
+    number = f"CAST({earlier_rows} AS BIGINT) + _position - shiftleft(bigint(_slice), 33) + 1"
+    return sliced.selectExpr(*rows.columns, f"{number} AS {name}")
+
+
+def running_totals(rows: DataFrame, order_by: Ordering, amounts: Mapping[str, str]) -> DataFrame:
+    """Add exact cumulative sums along `order_by`, slice by slice as `numbered` does.
+
+    `amounts` maps each new decimal column to the whole-number SQL expression that it accumulates,
+    the current row included.
+    """
+    sliced = _sorted_slices(rows, order_by)
+    offsets = _totals_before_slice(sliced, list(amounts.values()))
+    totals = [
+        f"{offset} + sum({amount}) OVER (PARTITION BY _slice ORDER BY _position) AS {name}"
+        for (name, amount), offset in zip(amounts.items(), offsets)
+    ]
+    return sliced.selectExpr(*rows.columns, *totals)
+
+
+def numbered_per_group(
+    rows: DataFrame, by: Sequence[str], order_by: Ordering, name: str
+) -> DataFrame:
+    """Number the rows of each group from 1 in `name`, with the group's size in `<name>_total`.
+
+    A large group spans several slices, and the window sees just one row for each of them.
     """
     sliced = _sorted_slices(rows, [*by, *order_by])
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
+    group = f"PARTITION BY {', '.join(by)}"
     shifts = (
         sliced.groupBy(*by, "_slice")
         .agg(F.expr("count(*) AS _rows"), F.expr("max(_position) AS _last"))
@@ -44,35 +74,25 @@ def numbered(rows: DataFrame, order_by: Ordering, name: str, by: Sequence[str] =
     )
 
 
-def running_totals(rows: DataFrame, order_by: Ordering, amounts: Mapping[str, str]) -> DataFrame:
-    """Add cumulative sums along `order_by`, slice by slice as `numbered` does.
-
-    `amounts` maps a new column to the SQL expression it accumulates, the current row included.
-    """
-    sliced = _sorted_slices(rows, order_by)
-    earlier = "sum(sum({0})) OVER (ORDER BY _slice) - sum({0}) AS {1}".format
-    offsets = sliced.groupBy("_slice").agg(
-        *[F.expr(earlier(amount, name)) for name, amount in amounts.items()]
-    )
-    so_far = "{1} + sum({0}) OVER (PARTITION BY _slice ORDER BY _position) AS {1}".format
-    # There is one offset per shuffle partition.
-    return sliced.join(F.broadcast(offsets), "_slice").selectExpr(
-        *rows.columns, *[so_far(amount, name) for name, amount in amounts.items()]
-    )
-
-
 def sorted_pages(rows: DataFrame, by: str, value: str, page_size: int) -> DataFrame:
     """Cut each group's ascending values into consecutive arrays of at most `page_size`.
 
-    Returns `by`, `page_no` (from 0), `page` and `group_size`.
+    Returns `by`, `page_no` (from 0), `page` and `group_size`. `rows` is read up to three times.
     """
-    return (
-        numbered(rows.select(by, value), [value], "position", [by])
-        .groupBy(by, F.expr(f"CAST((position - 1) DIV {page_size} AS INT) AS page_no"))
-        .agg(
-            F.expr(f"sort_array(collect_list({value})) AS page"),
-            F.expr("max(position_total) AS group_size"),
+    rows = rows.select(by, value)
+    long, long_count = materialize_counted(rows.groupBy(by).count().where(f"count > {page_size}"))
+    paged = rows.selectExpr("*", "0 AS page_no", "bigint(NULL) AS position_total")
+    if long_count:
+        positioned = numbered_per_group(
+            skew_safe_join(rows, long, by, "left_semi"), [by], [value], "position"
+        )
+        page_no = F.expr(f"CAST((position - 1) DIV {page_size} AS INT)")
+        paged = skew_safe_join(paged, long, by, "left_anti").unionByName(
+            positioned.withColumn("page_no", page_no).drop("position")
         )
+    return paged.groupBy(by, "page_no").agg(
+        F.expr(f"sort_array(collect_list({value})) AS page"),
+        F.expr("coalesce(max(position_total), count(*)) AS group_size"),
     )
 
 
@@ -87,3 +107,15 @@ def _sorted_slices(rows: DataFrame, order_by: Ordering) -> DataFrame:
             "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"
         )
     )
+
+
+def _totals_before_slice(sliced: DataFrame, amounts: Sequence[str]) -> list[str]:
+    """For each amount, SQL for its sum over the slices before a row's own.
+
+    This collects one row per slice, so at most one per shuffle partition.
+    """
+    sums = sliced.groupBy("_slice").agg(*[F.expr(f"sum({amount})") for amount in amounts])
+    by_slice = {number: values for number, *values in sums.collect()}
+    in_order = [by_slice.get(n, [0] * len(amounts)) for n in range(max(by_slice, default=0) + 1)]
+    offsets = (accumulate(column, initial=0) for column in zip(*in_order))
+    return [f"array({', '.join(f'{total}BD' for total in each)})[_slice]" for each in offsets]

@@ -9,6 +9,7 @@ Two kinds of skew are measured first and then split: a wide group is cut into ce
 is spread over several tiles, whose partial sums are added up afterwards.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 
@@ -21,6 +22,8 @@ from reelmine.plans import budgets
 from reelmine.plans.joins import skew_safe_join
 from reelmine.plans.staging import measure
 
+log = logging.getLogger(__name__)
+
 # A group with fewer entries than this still costs about as much to bring to a tile.
 _LEAST_LOAD = 32
 # An id is heavy if its work exceeds this share of a tile.
@@ -76,6 +79,7 @@ def pair_sums(
         load=f"coalesce(sum(double(lefts) * greatest(width, {_LEAST_LOAD})), 0)",
         widest="coalesce(max(width), 0)",
     )
+    log.info("Pairing by %s: %.3g steps, widest group %d", by, groups.load, groups.widest)
     if groups.widest > cell_width:
         cells = _cut_into_cells(entries, by, broad, cell_width)
     else:
@@ -151,7 +155,7 @@ def _multiply_with_heavy_ids(
 
 
 def _pack(cells: DataFrame, by: list[str], product: TileProduct) -> DataFrame:
-    """One row per cell, with an array for each entry column. Entries not on the left get tile -1."""
+    """One row per cell, with an array per entry column. Entries not on the left get tile -1."""
     columns = [*product.entry_columns, "is_right"]
     members = f"collect_list(struct({', '.join(columns)}, if(is_left, tile, -1) AS tile))"
     if product.max_growth is not None:

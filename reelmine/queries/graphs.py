@@ -16,6 +16,7 @@ from reelmine.operators.graph import (
     components,
     corating,
     divisive,
+    modularity,
     profiles,
     search,
     structural,
@@ -157,6 +158,19 @@ def community_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.top_movies(labels, read_table(spark, data_dir, "club_ratings"))
 
 
+def community_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modularity and sizes of each method's communities, among the linked members."""
+    edges = club_edges(spark, data_dir)
+    graph = components.ComponentGraph.of(edges)
+    partitions = {
+        "components": graph.labels.toDF("id", "community"),
+        "divisive": divisive.Division.of(graph).best_communities(),
+        "structural": structural.structural_communities(graph.labels.select("id"), edges),
+        "modularity": agglomerative.modularity_communities(graph),
+    }
+    return modularity.compare_partitions(edges, partitions)
+
+
 def _job_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "club_ratings"), scratch_path(spark, "graph-report")
 

@@ -89,7 +89,9 @@ shares AS (
     SELECT community, size, degree / (SELECT sum(degree) FROM degrees) AS share
     FROM communities LEFT JOIN degrees USING (id)
 ),
-totals AS (SELECT size, sum(share) AS mass, sum(share ** 2) AS own FROM shares GROUP BY community, size),
+totals AS (
+    SELECT size, sum(share) AS mass, sum(share ** 2) AS own FROM shares GROUP BY community, size
+),
 inside AS (
     SELECT avg((s.community = d.community)::INT)
     FROM edges JOIN communities s ON s.id = src JOIN communities d ON d.id = dst

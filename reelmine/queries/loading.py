@@ -29,6 +29,12 @@ def ingest_test_pair_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.check_listed_pairs(listed, rated)
 
 
+def export_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the current ratings as sorted CSV files, and read them back as the jobs would."""
+    output = scratch_path(spark, "ratings-csv")
+    return exports.export_ratings(spark, table_path(data_dir, "ratings"), output).rows
+
+
 def export_tags_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the tags as sorted CSV files and read them back, to show that nothing is lost."""
     output = scratch_path(spark, "tags-csv")

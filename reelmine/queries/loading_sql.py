@@ -46,6 +46,11 @@ FROM listed
 GROUP BY user_id, movie_id
 """
 
+EXPORT_RATINGS_CSV = f"""
+WITH {CURRENT_RATINGS}
+SELECT user_id, movie_id, rating, date_trunc('second', rated_at) AS rated_at FROM current_ratings
+"""
+
 EXPORT_TAGS_CSV = """
 SELECT user_id, movie_id, tag, floor(epoch(tagged_at))::BIGINT AS epoch_seconds FROM movie_tags
 """

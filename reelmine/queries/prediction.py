@@ -7,7 +7,15 @@ are held out and the rest is the training data.
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.jobs import prediction
-from reelmine.operators import als, als_studies, baselines, evaluation, imputation, item_cf
+from reelmine.operators import (
+    als,
+    als_studies,
+    baselines,
+    correlation,
+    evaluation,
+    imputation,
+    item_cf,
+)
 from reelmine.operators.history import PAIR, current_ratings
 from reelmine.plans.staging import materialize, scratch_path
 from reelmine.queries.inputs import holdout
@@ -37,15 +45,15 @@ def outlier_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_pearson_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of each movie among the test pairs with every movie it shares a rater with."""
+    """The correlation of each movie to be predicted with every movie it shares a rater with."""
     split = holdout(spark, data_dir)
-    return item_cf.pearson_weights(split.train, targets=split.pairs)
+    return correlation.pearson_weights(split.train, targets=split.pairs)
 
 
 def item_cf_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test pair, the user's own movies that its prediction rests on, best first."""
     split = holdout(spark, data_dir)
-    return item_cf.neighborhoods(split.train, split.pairs)
+    return item_cf.top_neighbors(split.train, split.pairs)
 
 
 def item_cf_raw_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.incremental.similar_movies import SimilarMoviesStore
 from reelmine.jobs import similarity as similarity_job
-from reelmine.operators import minhash, overlap, similarity
+from reelmine.operators import minhash, nearest, overlap, similarity
 from reelmine.operators.copies import DistinctSets
 from reelmine.plans.staging import scratch_path
 from reelmine.queries.inputs import audiences, distinct_audiences
@@ -42,7 +42,7 @@ def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets in which two or more movies agree on a band of their signatures."""
-    buckets = minhash.crowded_buckets(minhash.signatures(audiences(spark, data_dir)), REPORT_BANDS)
+    buckets = minhash.bucket_report(minhash.signatures(audiences(spark, data_dir)), REPORT_BANDS)
     return buckets.toDF("band_no", "first_movie", "movie_count", "band_values")
 
 
@@ -65,8 +65,7 @@ def popular_movie_overlap_estimates(spark: SparkSession, data_dir: str) -> DataF
 
 def nearest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the ten with the most similar audience."""
-    nearest = similarity.nearest_sets(distinct_audiences(spark, data_dir))
-    return nearest.withColumnsRenamed(_AS_MOVIES)
+    return nearest.nearest_sets(distinct_audiences(spark, data_dir)).withColumnsRenamed(_AS_MOVIES)
 
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:

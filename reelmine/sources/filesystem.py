@@ -20,17 +20,23 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(path))
 
 
-def check_replaceable(spark: SparkSession, output: str) -> None:
-    """Refuse an output path that holds anything but what an earlier Spark write left there.
-
-    A rerun overwrites its output, so a mistyped path could otherwise destroy input data.
-    """
-    system, path = _locate(spark, output)
-    if not system.exists(path):
-        return
-    written_by_spark = system.globStatus(path.suffix("/{part-*,_SUCCESS,_temporary,.*.crc}"))
-    if len(system.listStatus(path)) > len(written_by_spark or []):
-        raise FileExistsError(f"{output} holds files that are not the output of an earlier run")
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a path is a regular file."""
+    system, path = _locate(spark, location)
+    return system.isFile(path)
+
+
+def holds_data(spark: SparkSession, location: str) -> bool:
+    """Whether a path is a file, or a folder with more in it than an unfinished Spark write."""
+    system, path = _locate(spark, location)
+    entries = system.listStatus(path) if system.exists(path) else []
+    return any(entry.getPath().getName() != "_temporary" for entry in entries)
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file."""
+    system, path = _locate(spark, location)
+    system.create(path).close()
 
 
 @contextmanager

@@ -15,10 +15,11 @@ from reelmine.sources.tables import SCHEMAS
 
 # The first field of the usual header line.
 HEADER_START = "userId"
+_IS_HEADER = f"trim(userId) <=> '{HEADER_START}'"
 
 # Fields arrive as text, so that a recurring header can be told from a damaged number.
-_PAIR_FIELDS = "user_id string, movie_id string"
-_RATING_FIELDS = f"{_PAIR_FIELDS}, rating string, epoch_seconds string"
+_PAIR_FIELDS = "userId string, movieId string"
+_RATING_FIELDS = f"{_PAIR_FIELDS}, rating string, timestamp string"
 _TAG_FIELDS = f"{_PAIR_FIELDS}, tag string"
 
 
@@ -26,11 +27,10 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Read `user_id, movie_id, rating, rated_at`. In CSV the time is optional epoch seconds."""
     if _is_parquet(spark, path):
         return spark.read.schema(SCHEMAS["ratings"]).parquet(path)
-    seconds = F.when(F.expr("trim(epoch_seconds) <> ''"), _number("epoch_seconds", "bigint"))
+    seconds = F.when(F.trim("timestamp") != "", _number("timestamp"))
     return _read_csv(spark, path, _RATING_FIELDS).select(
-        _number("user_id", "bigint"),
-        _number("movie_id", "bigint"),
-        _number("rating", "double"),
+        *_ids(),
+        _number("rating", "double").alias("rating"),
         F.timestamp_seconds(seconds).alias("rated_at"),
     )
 
@@ -39,9 +39,7 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Read `user_id, movie_id` from test pairs or ratings, ignoring any further columns."""
     if _is_parquet(spark, path):
         return spark.read.schema(SCHEMAS["test_pairs"]).parquet(path)
-    return _read_csv(spark, path, _PAIR_FIELDS).select(
-        _number("user_id", "bigint"), _number("movie_id", "bigint")
-    )
+    return _read_csv(spark, path, _PAIR_FIELDS).select(*_ids())
 
 
 def read_tags(
@@ -56,7 +54,7 @@ def read_tags(
         tags = spark.read.schema(SCHEMAS["movie_tags"]).parquet(path).select("movie_id", "tag")
     else:
         fields = _read_csv(spark, path, _TAG_FIELDS, quote='"' if quoted else "")
-        tags = fields.select(_number("movie_id", "bigint"), F.expr("coalesce(tag, '') AS tag"))
+        tags = fields.select(_number("movieId").alias("movie_id"), "tag").fillna("", "tag")
     return tags.withColumn("tag", fold_to_ascii("tag")) if ascii_fold else tags
 
 
@@ -85,10 +83,16 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
 
 def _read_csv(spark: SparkSession, path: str, schema: str, quote: str = '"') -> DataFrame:
     fields = spark.read.csv(path, schema=schema, header=True, quote=quote, escape='"')
-    return fields.where(f"NOT trim(user_id) <=> '{HEADER_START}'")
+    return fields.where(f"NOT {_IS_HEADER}")
+
+
+def _ids() -> list[Column]:
+    return [_number("userId").alias("user_id"), _number("movieId").alias("movie_id")]
 
 
-def _number(name: str, sql_type: str) -> Column:
-    parsed = f"try_cast({name} AS {sql_type})"
-    refusal = f"raise_error(concat('unparsable {name}: ', coalesce({name}, 'the field is empty')))"
-    return F.expr(f"if(abs({parsed}) < double('Infinity'), {parsed}, {refusal})").alias(name)
+def _number(field: str, sql_type: str = "bigint") -> Column:
+    """Parse a finite number or fail. Spark may try this on a header before it drops that row."""
+    parsed = f"try_cast({field} AS {sql_type})"
+    acceptable = f"abs(double({parsed})) < double('Infinity') OR {_IS_HEADER}"
+    refusal = f"raise_error(concat('unparsable {field}: ', coalesce({field}, 'nothing')))"
+    return F.expr(f"if({acceptable}, {parsed}, {refusal})")

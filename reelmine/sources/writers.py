@@ -1,9 +1,10 @@
 """Job outputs. Each is a folder of part files that are in order when read by name.
 
-Writing again replaces the earlier output, but never a folder that holds other files.
+Writing again replaces the earlier output, but never data that something else has written.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -13,10 +14,13 @@ from reelmine.sources import filesystem, layouts
 # The line for one scored pair, by kind of score.
 PAIR_FORMATS = {"similarity": "%d, %d, %s", "betweenness": "(%d,%d,%s)"}
 
+_OUTPUT_MARKER = "_REELMINE_OUTPUT"
+
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a table and return the stored copy."""
-    _replacing(rows, path).parquet(path)
+    with _replacing(rows, path) as writer:
+        writer.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -33,22 +37,24 @@ def write_csv(
     # The position breaks ties, so that even a flood of equal rows is divided among the tasks.
     positioned = rows.withColumn("_position", F.monotonically_increasing_id())
     ordered = positioned.orderBy(*order_by, "_position").drop("_position")
-    _replacing(ordered.toDF(*header) if header else ordered, path).csv(
-        path,
-        header=bool(header),
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    with _replacing(ordered.toDF(*header) if header else ordered, path) as writer:
+        writer.csv(
+            path,
+            header=bool(header),
+            escape='"',
+            charToEscapeQuoteEscaping='"',
+            lineSep="\n",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
 
 
 def write_scored_pairs(pairs: DataFrame, path: str, style: str) -> None:
     """Write two id columns and a score in one of the `PAIR_FORMATS`, ascending by pair."""
     first, second, score = pairs.columns
     line = F.format_string(PAIR_FORMATS[style], first, second, score)
-    _replacing(pairs.orderBy(first, second).select(line), path).text(path)
+    with _replacing(pairs.orderBy(first, second).select(line), path) as writer:
+        writer.text(path)
 
 
 def write_itemsets(itemsets: DataFrame, path: str) -> None:
@@ -68,9 +74,15 @@ def write_lines(lines: DataFrame, path: str, spaced: bool = False) -> None:
     """
     gap = "if(piece_no = 0 AND line_key > 1, '\\n', '')" if spaced else "''"
     ordered = lines.orderBy("line_key", "piece_no").selectExpr(f"concat({gap}, piece)")
-    _replacing(ordered, path).text(path)
-
-
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    filesystem.check_replaceable(rows.sparkSession, path)
-    return rows.write.mode("overwrite")
+    with _replacing(ordered, path) as writer:
+        writer.text(path)
+
+
+@contextmanager
+def _replacing(rows: DataFrame, path: str) -> Iterator[DataFrameWriter]:
+    """A writer that may overwrite `path`, unless a mistyped path would thereby destroy data."""
+    spark, marker = rows.sparkSession, f"{path}/{_OUTPUT_MARKER}"
+    if filesystem.holds_data(spark, path) and not filesystem.is_file(spark, marker):
+        raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+    yield rows.write.mode("overwrite")
+    filesystem.touch(spark, marker)

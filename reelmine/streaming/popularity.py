@@ -1,4 +1,4 @@
-"""The most rated movies, and pairs of movies, in a stream of rating events."""
+"""The most rated movies in a stream of rating events."""
 
 import math
 
@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.times import utc_week_start
 from reelmine.operators.history import PAIR, finite_ratings
-from reelmine.plans.joins import skew_safe_join
 from reelmine.plans.ordering import top_per_group
-from reelmine.plans.products import pair_sums
-from reelmine.plans.staging import materialize, measure
+from reelmine.plans.staging import measure
 from reelmine.streaming.job import StreamJob
 
 
@@ -102,61 +100,3 @@ class FrequentMovies(StreamJob):
 
     def result(self) -> DataFrame:
         return self.frequent.read()
-
-
-class FrequentPairs(StreamJob):
-    """The pairs of movies that at least `support` users have both rated.
-
-    Pairs are counted only among movies that are frequent themselves. When a movie gets there, all
-    of its earlier ratings enter the count as if they had just arrived.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, support: int = 5) -> None:
-        super().__init__(spark, folder)
-        schema, key = "movie_a bigint, movie_b bigint, support bigint", ["movie_a", "movie_b"]
-        self.support = support
-        self.baskets = self.table("baskets", "user_id bigint, movie_id bigint")
-        self.supports = self.table("pair_supports", schema, key)
-        self.frequent = self.table("frequent_pairs", schema, key)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return finite_ratings(stream).select(*PAIR).dropDuplicates()
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        earlier = self.baskets.read(before=version)
-        entries = self._changed_baskets(earlier, self.baskets.merge(version, batch))
-        # Two fresh entries of one basket meet in both directions, so each meeting counts half.
-        worth = "if(fresh, 0.5D, 1D)"
-        meetings = pair_sums(
-            entries.selectExpr("user_id", "movie_id AS id", "fresh", f"{worth} AS worth"),
-            ["user_id"],
-            {"gain": ["right_worth"]},
-            left="fresh",
-        )
-        increments = materialize(
-            meetings.groupBy(
-                F.expr("least(left_id, right_id) AS movie_a"),
-                F.expr("greatest(left_id, right_id) AS movie_b"),
-            ).agg(F.expr("CAST(sum(gain) AS BIGINT) AS support"))
-        )
-        totals = self.supports.accumulate(version, increments)
-        self.frequent.merge(version, totals.where(f"support >= {self.support}"))
-
-    def result(self) -> DataFrame:
-        return self.frequent.read()
-
-    def _changed_baskets(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The frequent movies of each basket that gains one; `fresh` marks the gained ones."""
-        entries = earlier.selectExpr("*", "false AS arrived").unionByName(
-            arrived.selectExpr("*", "true AS arrived")
-        )
-        frequent = (
-            entries.groupBy("movie_id")
-            .agg(F.expr("count(*) AS raters"), F.expr("count_if(NOT arrived) AS earlier_raters"))
-            .where(f"raters >= {self.support}")
-        )
-        counted = skew_safe_join(entries, frequent, "movie_id").selectExpr(
-            *PAIR, f"arrived OR earlier_raters < {self.support} AS fresh"
-        )
-        changed = counted.where("fresh").select("user_id").distinct()
-        return materialize(skew_safe_join(counted, changed, "user_id", "left_semi"))

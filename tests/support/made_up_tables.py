@@ -24,21 +24,22 @@ NO_RATING = [None, math.nan, math.inf, -math.inf]
 TAGS = [
     *["fun", "Fun", " fun ", "FUN\t", "so  \r\n fun", "so fun", "", " ", "null", None],
     *["a,b", 'say "hi"', '"', '""', "back\\slash", 'end\\"', "\\", "#top", "line\nbreak", "cr\r"],
-    *["café", "café", "Кино", "\U0001f37f", "Ａ", "x," * 3000],
+    *["café", "cafe\N{COMBINING ACUTE ACCENT}", "Кино", "\N{POPCORN}", "Ａ", "x," * 3000],
 ]
 RATING_LINES = [
     *["userId,movieId,rating,timestamp", "userId,movieId,rating,timestamp\r", " userId ,7,3.0"],
     *["userId", "", " ", "1", "1,2", "1,2,", ",2,3", "1,,3", "1;2;3", "guest,2,3.0", "1,m2,3"],
-    *["001,002,03.50", " 1 ,\t2\t, 4.5 ,x,y", "1,2,3\r", "1,2,3\r\r", "1,2,3\n", "1,2,-1", "1,2,10"],
-    *["1,2,NaN", "1,2,3.", "1,2,.5", "1,2,1e1", "1,2,+3", '1,2,"3"', "-1,2,3", "1,2.0,3"],
-    *["1,٢,3", "1, 2,3", f"1,{'9' * 18},3", f"1,{'9' * 19},3", f"1,3,{'9' * 19}"],
+    *["001,002,03.50", " 1 ,\t2\t, 4.5 ,x,y", "1,2,3\r", "1,2,3\r\r", "1,2,3\n", "1,2,-1"],
+    *["1,2,10", "1,2,NaN", "1,2,3.", "1,2,.5", "1,2,1e1", "1,2,+3", '1,2,"3"', "-1,2,3", "1,2.0,3"],
+    *["1,\N{ARABIC-INDIC DIGIT TWO},3", "1,\N{NO-BREAK SPACE}2,3"],
+    *[f"1,{'9' * 18},3", f"1,{'9' * 19},3", f"1,3,{'9' * 19}"],
 ]
 TAG_LINES = [
-    *["userId,movieId,tag,timestamp", "userId,2,late header", " userId,2,padded", "", "1,2", "1,2,"],
-    *["1,2,,5", "1,x,fun", ",2,fun", "1, 02\t,fun\r", "1,2, fun ,5", '1,2,"a, b",5', '1,2,"a, b"'],
-    *['1,2,"say ""hi""",5', '1,2,""', '1,2,""""', '1,2,"""', '1,2,"', '1,2,"open,5', '1,2,"a"b,5'],
-    *['1,2,"a" ,5', '1,2, "a,b"', '1,2,a"b', '1,2,"a"",5', "1,3,café \U0001f37f,5", "1,99,x"],
-    "1,3,\"" + 'long ""text"", ' * 5000 + '",5',
+    *["userId,movieId,tag,timestamp", "userId,2,late header", " userId,2,padded", "", "1,2"],
+    *["1,2,", "1,2,,5", "1,x,fun", ",2,fun", "1, 02\t,fun\r", "1,2, fun ,5", "1,99,x"],
+    *['1,2,"a, b",5', '1,2,"a, b"', '1,2,"say ""hi""",5', '1,2,""', '1,2,""""', '1,2,a"b'],
+    *['1,2,"""', '1,2,"', '1,2,"open,5', '1,2,"a"b,5', '1,2,"a" ,5', '1,2, "a,b"', '1,2,"a"",5'],
+    *["1,3,café \N{POPCORN},5", '1,3,"' + 'long ""text"", ' * 5000 + '",5'],
 ]
 
 

@@ -63,6 +63,16 @@ def test_the_model_beats_the_mean_on_held_out_ratings(split, model):
     assert np.sum(own < 1) > np.sum(baseline < 1)
 
 
+def test_a_movie_trained_in_shards_predicts_as_well(split, model, shrink):
+    shrink(BLOCK_RATINGS=20_000)
+    training_set = als.TrainingSet.of(split.train)
+    sharded = training_set.fit()
+    assert training_set.sharded_kinds == ["movie"]
+    assert_same_rows(sharded.factors.drop("factors"), model.factors.drop("factors"))
+    own, whole = (errors(each.score(split.truth), 0)[0] for each in (sharded, model))
+    assert np.median(own) < 1.1 * np.median(whole)
+
+
 def test_held_out_values_never_reach_the_model(spark, odd_dir):
     ratings, pairs = (read_table(spark, odd_dir, name) for name in ("ratings", "test_pairs"))
     altered = ratings.join(pairs, pairs.columns, "left_anti").unionByName(
@@ -82,7 +92,8 @@ def test_recommendations_over_several_movie_blocks(split, model, shrink):
     seen = set(rows_of(split.train.drop("rating")))
     expected = []
     for user, taste in users.items():
-        ranked = sorted((-taste @ v, movie) for movie, v in eligible.items() if (user, movie) not in seen)
+        unseen = [movie for movie in eligible if (user, movie) not in seen]
+        ranked = sorted((-taste @ eligible[movie], movie) for movie in unseen)
         expected += [(user, n, movie, float(-s)) for n, (s, movie) in enumerate(ranked[:10], 1)]
     recommended = rows_of(als.recommend(model, split.train))
     assert len(recommended) == 10 * model.side("user").count()
@@ -128,7 +139,8 @@ def test_the_search_picks_and_returns_the_best_model(split):
     rough, careful = report.orderBy("setting_no").collect()
     assert (rough.is_best, careful.is_best) == (False, True)
     assert careful.rmse < 0.9 * careful.baseline_rmse
-    assert evaluation.error_report(best.score(split.truth)).first().rmse == pytest.approx(careful.rmse)
+    rescored = evaluation.error_report(best.score(split.truth)).first()
+    assert rescored.rmse == pytest.approx(careful.rmse)
 
 
 def test_predictors_are_compared_on_their_common_pairs(split):
@@ -148,9 +160,8 @@ def test_predictors_are_compared_on_their_common_pairs(split):
 
 def test_the_blend_covers_every_pair_and_beats_its_parts(split):
     blend = blending.blended_predictions(split)
-    assert rows_of(blend.where("prediction BETWEEN 0 AND 5").select("user_id", "movie_id")) == rows_of(
-        split.pairs
-    )
+    in_range = blend.where("prediction BETWEEN 0 AND 5")
+    assert_same_rows(in_range.select("user_id", "movie_id"), split.pairs)
     both = split.with_truth(blend).where("source = 'both'")
     blended, *parts = both.agg(
         *map(evaluation.rmse, ("prediction", "als_score", "item_cf_score"))

@@ -59,7 +59,8 @@ def test_tag_means(run, write_csv, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("by", "pairs"), [("user", "(1, 2), (1, 3), (2, 3)"), ("movie", "(1, 2), (1, 3), (2, 3), (2, 4)")]
+    ("by", "pairs"),
+    [("user", "(1, 2), (1, 3), (2, 3)"), ("movie", "(1, 2), (1, 3), (2, 3), (2, 4)")],
 )
 def test_frequent_sets(run, write_csv, by, pairs):
     _, output = run("frequent-sets", by, write_csv(BASKET_RATINGS), 3)
@@ -71,7 +72,13 @@ def test_item_cf(run, write_csv):
     summary, output = run("item-cf", write_csv(RATINGS), test_pairs)
     lines = [line[:12] for line in read_parts(output).splitlines()[1:]]
     assert lines == ["5,60,3.53333", "5,70,3.53333"]
-    assert summary[:5] == [">=0 and <1: 1", ">=1 and <2: 0", ">=2 and <3: 1", ">=3 and <4: 0", ">=4: 0"]
+    assert summary[:5] == [
+        ">=0 and <1: 1",
+        ">=1 and <2: 0",
+        ">=2 and <3: 1",
+        ">=3 and <4: 0",
+        ">=4: 0",
+    ]
     assert summary[5].startswith("RMSE = 1.91731")
 
 
@@ -113,8 +120,8 @@ def test_ingesting_files_twice(run, write_csv):
 
 
 def test_merge_ratings(run, odd_dir):
-    summary, _ = run("merge-ratings", f"{odd_dir}/ratings.parquet", f"{odd_dir}/rating_feed.parquet")
-    assert summary == ["Movies refreshed: 12"]
+    ratings, feed = f"{odd_dir}/ratings.parquet", f"{odd_dir}/rating_feed.parquet"
+    assert run("merge-ratings", ratings, feed)[0] == ["Movies refreshed: 12"]
 
 
 def test_stream(run, odd_dir):

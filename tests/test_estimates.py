@@ -1,5 +1,7 @@
 """The queries that SQL cannot state, against the truth on the sample tables."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -67,12 +69,36 @@ def test_graph_density(request, spark, folder):
     [
         (graphs.corating_bridges, brute_force.bridges),
         (graphs.divisive_modularity_curve, brute_force.divisive_curve),
-        (graphs.divisive_communities, lambda edges: brute_force.divisive_communities(edges).items()),
+        (graphs.divisive_communities, brute_force.divisive_communities),
         (graphs.girvan_newman_bisection, brute_force.bisection),
-        (graphs.modularity_communities, lambda edges: brute_force.greedy_communities(edges).items()),
+        (graphs.modularity_communities, brute_force.greedy_communities),
     ],
     ids=["bridges", "curve", "divisive", "bisection", "modularity"],
 )
 def test_graph_query_equals_brute_force(spark, small_dir, query, definition):
     edges = [row[:2] for row in rows_of(run_sql(graphs_sql.CORATING_GRAPH, small_dir))]
-    assert_same_rows(query(spark, small_dir), definition(edges))
+    expected = definition(edges)
+    rows = expected.items() if isinstance(expected, dict) else expected
+    assert_same_rows(query(spark, small_dir), rows)
+
+
+def test_community_methods_are_compared_by_their_true_modularity(spark, odd_dir):
+    edges = [row[:2] for row in rows_of(run_sql(graphs_sql.CORATING_GRAPH, odd_dir))]
+    structural = mapping_of(run_sql(graphs_sql.STRUCTURAL_COMMUNITIES, odd_dir))
+    partitions = {
+        "components": brute_force.components(edges),
+        "divisive": brute_force.divisive_communities(edges),
+        "structural": {user: structural[user] for edge in edges for user in edge},
+        "modularity": brute_force.greedy_communities(edges),
+    }
+    expected = [
+        (
+            method,
+            len(set(labels.values())),
+            max(Counter(labels.values()).values()),
+            brute_force.modularity(edges, labels),
+            brute_force.pair_modularity(edges, edges, labels),
+        )
+        for method, labels in partitions.items()
+    ]
+    assert_same_rows(graphs.community_method_comparison(spark, odd_dir), expected)

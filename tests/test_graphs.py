@@ -31,7 +31,9 @@ EDGES = [*TWO_CLUSTERS, *LADDER, *CHAIN, (0, 2**62)]
 
 # With these budgets the first two components are too large for a task, and the others are not.
 both_ways = pytest.mark.parametrize(
-    "limits", [{}, {"SEARCH_EDGES": 7, "SEARCH_STEPS": 12}], ids=["in tasks", "with joins"]
+    "limits",
+    [{}, {"SEARCH_EDGES": 7, "SEARCH_STEPS": 12, "JOIN_SEARCH_STEPS": 12}],
+    ids=["in tasks", "with joins"],
 )
 
 
@@ -145,9 +147,8 @@ def test_modularity_communities_are_connected_and_as_good_as_greedy(spark, shrin
 
 def test_modularity_with_and_without_removed_edges(spark):
     labels = {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 4, 7: 4}
-    edges, partition = edge_frame(spark, TWO_CLUSTERS), frame(
-        spark, labels.items(), "id bigint, community bigint"
-    )
+    edges = edge_frame(spark, TWO_CLUSTERS)
+    partition = frame(spark, labels.items(), "id bigint, community bigint")
     standard = brute_force.modularity(TWO_CLUSTERS, labels)
     assert_same_rows(modularity(edges, partition), [(2, 4, standard, Fraction(14, 27))])
     thinned = modularity(edges, partition, residual=edge_frame(spark, TWO_CLUSTERS[2:])).first()

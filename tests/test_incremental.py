@@ -18,7 +18,8 @@ def day(number: int) -> datetime:
 
 
 def feed_of(spark, *events: tuple):
-    rows = [(n, user, movie, rating, day(at), day(9)) for n, (user, movie, rating, at) in enumerate(events)]
+    """A feed of `(user, movie, rating, day)` events."""
+    rows = [(event_id, *event, day(at), day(9)) for event_id, (*event, at) in enumerate(events)]
     return frame(spark, rows, SCHEMAS["rating_feed"])
 
 

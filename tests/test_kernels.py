@@ -137,7 +137,8 @@ def test_tile_reduction(entries, max_growth):
 def test_most_similar_keeps_the_best_and_their_ties(rows):
     rows.sort(key=lambda row: row[0])
     left_id, shared, right_size = map(np.array, zip(*rows))
-    pairs = {"left_id": left_id, "shared": shared, "left_size": 5, "right_size": right_size}
+    pairs = {"left_id": left_id, "left_size": 5, "right_size": right_size}
+    pairs |= {"shared": shared - 1, "left_giants": 0b011, "right_giants": 0b110}
     scores = defaultdict(list)
     for key, common, size in rows:
         scores[key].append(common / (5 + size - common))

@@ -38,7 +38,8 @@ def test_a_cluster_has_to_name_its_shared_folder(master):
 
 def test_task_counts_follow_the_work(spark, shrink):
     shrink(TILE_PRODUCTS=6400)
-    counts = [budgets.TILE_PRODUCTS.tasks_for(spark, work) for work in (None, 100, 6400, 64_000_001)]
+    amounts = (None, 100, 6400, 64_000_001)
+    counts = [budgets.TILE_PRODUCTS.tasks_for(spark, work) for work in amounts]
     assert counts == [1, 1, min(64, spark.sparkContext.defaultParallelism), 10_001]
 
 
@@ -65,6 +66,13 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure):
     assert not is_split(rows.join(rows.groupBy("k").count(), "k"))
 
 
+def test_keys_of_different_widths_match(spark):
+    narrow = spark.range(3).selectExpr("CAST(id AS INT) AS id")
+    wide = spark.range(1, 2**40, 2**39)
+    assert rows_of(skew_safe_join(narrow, wide, "id")) == [(1,)]
+    assert rows_of(skew_safe_join(wide, narrow, "id")) == [(1,)]
+
+
 def test_pages_of_a_group_that_spans_many_slices(spark, configure):
     configure(KEEP_PARTITIONS)
     groups = {1: range(3), 2: range(-200, 300), 3: range(7), 4: range(1)}
@@ -80,7 +88,7 @@ def test_pages_of_a_group_that_spans_many_slices(spark, configure):
 def test_numbers_and_totals_run_across_slices(spark, configure):
     configure(KEEP_PARTITIONS)
     rows, order = spark.range(100), [F.desc("id")]
-    assert rows_of(ordering.numbered(rows, order, "n")) == [(i, 100 - i, 100) for i in range(100)]
+    assert rows_of(ordering.numbered(rows, order, "n")) == [(i, 100 - i) for i in range(100)]
     totals = ordering.running_totals(rows, order, {"total": "id"})
     assert rows_of(totals) == [(i, sum(range(i, 100))) for i in range(100)]
 

@@ -2,11 +2,12 @@
 
 import pytest
 
-from reelmine.operators import aggregates, evaluation, imputation, item_cf
+from reelmine.operators import aggregates, correlation, evaluation, imputation, item_cf
 from reelmine.operators.holdout import hold_out
 from reelmine.plans.staging import materialize
+from reelmine.queries import prediction, prediction_sql
 from reelmine.sources.tables import SCHEMAS
-from tests.support.comparison import assert_same_rows, mapping_of, rows_of
+from tests.support.comparison import assert_same_rows, mapping_of, rows_of, run_sql
 from tests.support.frames import frame
 
 # One row per user; the columns are the movies 10, 20 and so on.
@@ -39,14 +40,14 @@ def test_a_repeated_tag_weighs_more(spark, ratings):
 
 
 def test_weights_use_the_means_of_the_common_raters(split):
-    weights = item_cf.pearson_weights(split.train, split.pairs).select("neighbor_id", "weight")
+    weights = correlation.pearson_weights(split.train, split.pairs).select("neighbor_id", "weight")
     expected = {10: 0.855236, 20: 0.748331, 30: -0.855236, 40: 0, 50: -0.748331}
     assert mapping_of(weights) == pytest.approx(expected, abs=1e-6)
 
 
 def test_a_constant_side_gives_zero_even_if_inexact_in_binary(spark):
     rows = [(user, movie, r) for user in range(7) for movie, r in ((1, 3.3), (2, 0.7), (3, user))]
-    weights = item_cf.pearson_weights(frame(spark, rows, SCHEMAS["ratings"]))
+    weights = correlation.supported_weights(frame(spark, rows, SCHEMAS["ratings"]), min_common=7)
     assert rows_of(weights.select("weight")) == [(0.0,)] * 6
 
 
@@ -59,6 +60,13 @@ def test_predictions_and_their_errors(split, shrink, limits):
     assert tuple(report) == pytest.approx((2, 1, 0, 1, 0, 0, 1.917319))
 
 
+@pytest.mark.parametrize("name", ["item_cf_neighbors", "item_cf_recommendations"])
+def test_setting_the_most_active_users_aside_changes_nothing(spark, odd_dir, shrink, name):
+    shrink(TILE_WIDTH=8)
+    expected = run_sql(getattr(prediction_sql, name.upper()), odd_dir)
+    assert_same_rows(getattr(prediction, name)(spark, odd_dir), expected)
+
+
 def test_signed_weights_can_cancel_or_overshoot(spark):
     rows = [(1, 1, 1, 5), (1, 1, -1, 1), (1, 2, 1, 5), (1, 2, -0.5, 1), (1, 3, 0, 4)]
     rows += [(1, 4, 0.1, 1), (1, 4, 0.2, 2), (1, 4, -0.3, 5)]

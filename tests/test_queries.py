@@ -36,13 +36,14 @@ def sql_of(name: str) -> str | None:
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The selected cases' results. They are computed side by side, since each keeps one core busy."""
+    """The selected cases' results, computed side by side since each keeps one core busy."""
 
     def run(name: str, data_dir: str):
         result = QUERIES[name](spark, data_dir)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["folder"]): pool.submit(

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from reelmine.operators import minhash, overlap, similarity
+from reelmine.operators import minhash, nearest, overlap, similarity
 from reelmine.operators.copies import DistinctSets
 from reelmine.operators.overlap import OverlapRule
 from tests.support.brute_force import jaccard, sets_of
@@ -48,7 +48,8 @@ def test_setting_crowds_aside_loses_no_pair(members, shrink, min_shared, min_jac
     expected = [
         overlap_row(a, b)
         for a, b in PAIRS
-        if len(SETS[a] & SETS[b]) >= min_shared and jaccard(SETS[a], SETS[b]) >= Fraction(min_jaccard)
+        if len(SETS[a] & SETS[b]) >= min_shared
+        if jaccard(SETS[a], SETS[b]) >= Fraction(min_jaccard)
     ]
     rule = OverlapRule(min_shared, float(Fraction(min_jaccard)))
     assert_same_rows(overlap.overlapping_pairs(members, rule), expected)
@@ -90,12 +91,29 @@ def test_a_large_group_of_copies_is_listed_in_tiles(distinct_sets, shrink):
     assert_same_rows(similarity.exact_pairs(distinct_sets), [r for r in scored if r[-1] >= 0.5])
 
 
+def test_crowded_buckets_are_searched_exactly(distinct_sets, shrink):
+    shrink(CROWD_SIZE=4)
+    scored = [(a, b, jaccard(SETS[a], SETS[b])) for a, b in PAIRS]
+    assert_same_rows(similarity.lsh_pairs(distinct_sets), [r for r in scored if r[-1] >= 0.5])
+
+
 def test_copies_are_grouped_and_ranked_without_listing_their_pairs(spark):
     copies = DistinctSets.of(spark.range(50_000).selectExpr("id AS set_id", "7L AS member"))
     groups = similarity.similar_groups(copies).groupBy("group_id", "group_size").count()
     assert rows_of(groups) == [(0, 50_000, 50_000)]
-    nearest = similarity.nearest_sets(copies, limit=2).groupBy("place", "neighbor_id").count()
-    assert mapping_of(nearest) == {(1, 0): 49_999, (1, 1): 1, (2, 1): 49_998, (2, 2): 2}
+    ranked = nearest.nearest_sets(copies, limit=2).groupBy("place", "neighbor_id").count()
+    assert mapping_of(ranked) == {(1, 0): 49_999, (1, 1): 1, (2, 1): 49_998, (2, 2): 2}
+
+
+@pytest.mark.parametrize("width", [1, 25], ids=["all members", "the three commonest"])
+def test_nearest_sets_stay_exact_when_members_are_set_aside(distinct_sets, shrink, width):
+    shrink(TILE_WIDTH=width)
+    expected = []
+    for key, own in SETS.items():
+        ranked = sorted((-jaccard(own, SETS[other]), other) for other in SETS.keys() - {key})
+        best = enumerate(ranked[:2], start=1)
+        expected += [(key, place, other, -negated) for place, (negated, other) in best if negated]
+    assert_same_rows(nearest.nearest_sets(distinct_sets, limit=2), expected)
 
 
 def test_the_signature_of_a_set_that_spans_tasks(spark, configure):

@@ -29,6 +29,12 @@ def test_ratings_are_read_by_position_and_every_header_is_dropped(spark, tmp_pat
     assert rows_of(readers.read_pairs(spark, path)) == [(1, 2), (4, 7000000000000), (6, 7)]
 
 
+def test_a_recurring_header_survives_filters_that_spark_moves_ahead(spark, tmp_path):
+    ratings = readers.read_ratings(spark, csv_file(tmp_path, "userId,movieId,rating\n1,2,3\n" * 2))
+    joined = ratings.where("rating > 0").join(spark.range(3).toDF("movie_id"), "movie_id")
+    assert joined.count() == 2
+
+
 def test_a_header_may_use_other_names(spark, tmp_path):
     assert rows_of(readers.read_pairs(spark, csv_file(tmp_path, "who,what\n1,2\n"))) == [(1, 2)]
 
@@ -53,7 +59,7 @@ def test_tags_with_and_without_quoting(spark, tmp_path):
 
 
 def test_csv_keeps_every_short_mix_of_special_characters(spark, tmp_path):
-    special = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "a", "﻿", "\U0001f37f"]
+    special = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "a", "\ufeff", "\U0001f37f"]
     mixes = (itertools.product(special, repeat=length) for length in range(4))
     texts = [None, "null", "\\N", *map("".join, itertools.chain(*mixes))]
     rows = [(None, number, text, None) for number, text in enumerate(texts)]
@@ -76,7 +82,8 @@ def test_output_is_in_order_across_part_files_and_replaces_the_last(spark, confi
 
 def test_other_files_are_never_overwritten(spark, tmp_path):
     path = csv_file(tmp_path, "precious")
-    for output in (path, str(tmp_path)):
+    spark.range(1).write.parquet(f"{tmp_path}/table")
+    for output in (path, str(tmp_path), f"{tmp_path}/table"):
         with pytest.raises(FileExistsError):
             writers.write_parquet(spark.range(1), output)
     assert (tmp_path / "input.csv").read_text() == "precious"

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelmine.operators.als import AlsSettings
-from reelmine.queries import streams_sql
+from reelmine.queries import streams, streams_sql
 from reelmine.sources.tables import SCHEMAS, read_table, table_path
 from reelmine.streaming.graph import CoratingEdges
 from reelmine.streaming.inputs import replay, watch_folder
-from reelmine.streaming.popularity import FrequentMovies, FrequentPairs, WeeklyTopMovies
+from reelmine.streaming.pairs import FrequentPairs
+from reelmine.streaming.popularity import FrequentMovies, WeeklyTopMovies
 from reelmine.streaming.prediction import AlsRefresh, ItemCfScores, PredictionErrors
 from reelmine.streaming.ratings import CurrentRatings, MovieMeans, TagMeans
 from tests.support.comparison import assert_same_rows, mapping_of, rows_of, run_sql
@@ -64,6 +65,12 @@ def test_a_repeated_batch_counts_once(spark, odd_dir, tmp_path, job, table, fixe
     assert_same_rows(resumed.result(), run_sql(sql, odd_dir))
 
 
+def test_pair_supports_stay_exact_as_baskets_become_giants(spark, odd_dir, shrink):
+    shrink(TILE_WIDTH=7)
+    expected = run_sql(streams_sql.STREAM_FREQUENT_PAIRS, odd_dir)
+    assert_same_rows(streams.stream_frequent_pairs(spark, odd_dir), expected)
+
+
 def test_frequent_movies_keep_their_bounds_in_a_small_summary(spark, medium_dir, tmp_path):
     def make_job(folder: str):
         return FrequentMovies(spark, folder, share=0.01, error=0.004)
@@ -89,9 +96,9 @@ def test_the_refreshed_model_scores_first_and_then_learns(spark, medium_dir, tmp
     later = scores.where("model_version = 1")
     events = later.drop("prediction")
     assert_same_rows(later, job.model(1).score(events, keep_cold=True))
+    measures = ["count(*) AS covered", "avg(abs(rating - prediction)) AS error"]
     stale, fresh, fitted = (
-        job.model(version).score(events).selectExpr("count(*)", "avg(abs(rating - prediction))").first()
-        for version in range(3)
+        job.model(version).score(events).selectExpr(*measures).first() for version in range(3)
     )
-    assert stale[0] < fresh[0] < fitted[0]
-    assert fitted[1] < fresh[1] < events.selectExpr("avg(abs(rating - 3.5))").first()[0]
+    assert stale.covered < fresh.covered < fitted.covered
+    assert fitted.error < fresh.error < events.selectExpr("avg(abs(rating - 3.5))").first()[0]
