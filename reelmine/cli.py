@@ -14,6 +14,7 @@ from reelmine.jobs import (
     graphs,
     itemsets,
     maintenance,
+    models,
     prediction,
     similarity,
     streams,
@@ -42,6 +43,9 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "als": prediction.als_predictions,
     "item-cf": prediction.item_cf_predictions,
     "blend": prediction.blended_predictions,
+    "train-model": models.train_model,
+    "score-pairs": models.score_pairs,
+    "recommend": models.recommend,
     "similar-movies": similarity.similar_movies,
     "betweenness": graphs.edge_betweenness,
     "divisive-communities": graphs.divisive_communities,

@@ -13,8 +13,6 @@ from reelmine.sources import readers, writers
 # The header line of a file of predictions.
 PREDICTION_HEADER = ("UserId", "MovieId", "Pred_rating")
 
-_DEFAULTS = als.AlsSettings()
-
 
 def read_holdout(spark: SparkSession, ratings: str, test_pairs: str) -> Holdout:
     """Read both inputs and hold out the test pairs."""
@@ -39,9 +37,9 @@ def als_predictions(
     ratings: str,
     test_pairs: str,
     output: str,
-    rank: int = _DEFAULTS.rank,
-    regularization: float = _DEFAULTS.regularization,
-    iterations: int = _DEFAULTS.iterations,
+    rank: int = als.AlsSettings.rank,
+    regularization: float = als.AlsSettings.regularization,
+    iterations: int = als.AlsSettings.iterations,
 ) -> JobResult:
     """Predict the held-out ratings with a factor model."""
     split = read_holdout(spark, ratings, test_pairs)

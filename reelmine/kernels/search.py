@@ -50,7 +50,7 @@ def search_arcs(edges: pa.Table, roots: pa.Table) -> pa.Table:
 
 
 def credit_from_roots(edges: pa.Table, roots: pa.Table, by_paths: bool) -> pa.Table:
-    """The part of each edge's betweenness that is due to the given roots."""
+    """The credit that the searches from the given roots pass over each edge."""
     graph = LocalGraph.of(edges)
     credit = edge_credit(graph, np.searchsorted(graph.ids, roots["root"].to_numpy()), by_paths)
     return edges.select(["src", "dst"]).append_column("credit", [credit.astype(np.float64)])
@@ -72,7 +72,8 @@ def edge_credit(graph: LocalGraph, roots: np.ndarray, by_paths: bool) -> np.ndar
             widths.append(len(level.cells))
         received = np.zeros(widths.pop(), np.longdouble)
         for level in reversed(levels):
-            own, scale = (1 / np.longdouble(level.depth), level.depth - 0.5) if by_paths else (1, 1)
+            scale = level.depth - 1 if by_paths else 1
+            own = 1 / np.longdouble(max(scale, 1))
             flow = (own + received)[level.children] * shares.pop()
             np.add.at(arc_credit, level.arcs, flow * scale)
             received = _sum_by(level.parents, flow, widths.pop())

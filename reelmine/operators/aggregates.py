@@ -35,20 +35,27 @@ def tag_uses(tags: DataFrame) -> DataFrame:
 
 
 def tag_totals(totals: DataFrame, uses: DataFrame) -> DataFrame:
-    """Combine `movie_totals` and `tag_uses` into `tag, rating_sum, pairing_count`."""
+    """Combine `movie_totals` and `tag_uses` into `tag, rating_sum, pairings`.
+
+    The pairings are a decimal, since a product of two counts can outgrow a bigint.
+    """
     return (
         skew_safe_join(uses, totals, "movie_id")
         .groupBy("tag")
         .agg(
             F.expr("sum(uses * rating_sum) AS rating_sum"),
-            F.expr("sum(uses * rating_count) AS pairing_count"),
+            F.expr("sum(CAST(uses AS DECIMAL(17)) * rating_count) AS pairings"),
         )
     )
 
 
 def means_of_tag_totals(totals: DataFrame) -> DataFrame:
-    """Turn `tag_totals` into `tag, rating_avg, pairing_count`."""
-    return totals.selectExpr("tag", "rating_sum / pairing_count AS rating_avg", "pairing_count")
+    """Turn `tag_totals` into `tag, rating_avg, pairing_count`; too large a count is null."""
+    return totals.selectExpr(
+        "tag",
+        "rating_sum / double(pairings) AS rating_avg",
+        "try_cast(pairings AS BIGINT) AS pairing_count",
+    )
 
 
 def tag_means(ratings: DataFrame, tags: DataFrame) -> DataFrame:

@@ -51,6 +51,8 @@ CHUNK_ITEMS = Budget("spark.reelmine.chunkItems", 2_048)
 BROADCAST_ITEMSETS = Budget("spark.reelmine.broadcastItemsets", 100_000)
 # Rows of one group that a window function may sort in one task.
 WINDOW_ROWS = Budget("spark.reelmine.windowRows", 1_000_000)
+# Votes for recommended movies that one task adds up.
+VOTE_ROWS = Budget("spark.reelmine.voteRows", 2_000_000)
 # Ratings in one block of the factorization.
 BLOCK_RATINGS = Budget("spark.reelmine.blockRatings", 5_000_000)
 # User and movie pairs that one task scores when it recommends from factors.

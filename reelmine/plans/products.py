@@ -86,8 +86,8 @@ def pair_sums(
         cells = entries.withColumn("cell", F.lit(0))
 
     tiles = budgets.TILE_PRODUCTS.tasks_for(spark, groups.load)
-    heavy_load = math.ceil(budgets.TILE_PRODUCTS.get(spark) * _HEAVY_SHARE)
-    if groups.load > heavy_load:
+    if groups.load > budgets.TILE_PRODUCTS.get(spark):
+        heavy_load = math.ceil(budgets.TILE_PRODUCTS.get(spark) * _HEAVY_SHARE)
         sized = skew_safe_join(entries.where("is_left"), broad, by, "left")
         heavy_ids, heavy = measure(_heavy_ids(sized, heavy_load), load="sum(load)")
         if heavy.load:

@@ -62,7 +62,7 @@ class TagMeans(StreamJob):
         super().__init__(spark, folder)
         self.uses = materialize(aggregates.tag_uses(tags))
         self.totals = self.table(
-            "tag_totals", "tag string, rating_sum double, pairing_count bigint", ["tag"]
+            "tag_totals", "tag string, rating_sum double, pairings decimal(38)", ["tag"]
         )
         self.means = self.table(
             "tag_means", "tag string, rating_avg double, pairing_count bigint", ["tag"]

@@ -92,6 +92,19 @@ def test_als(run, write_csv):
     assert sum(int(line.split(": ")[1]) for line in summary[:5]) == 3
 
 
+def test_a_stored_model_serves_later_runs(run, write_csv, tmp_path):
+    ratings, model = write_csv(RATINGS), tmp_path / "model"
+    cli.main(["train-model", "--rank", "2", "--iterations", "2", str(ratings), str(model)])
+    _, output = run("score-pairs", model, write_csv([(6, 20), (9, 20)], "pairs.csv", "user,movie"))
+    scores = {row["user_id"]: row for row in pq.read_table(output).to_pylist()}
+    assert scores[9]["outcome"] == "cold"
+
+    run("recommend", "--min-raters", 2, model, ratings)
+    offered = {row["movie_id"]: row for row in pq.read_table(output).to_pylist()}
+    assert sorted(offered) == [20, 30, 40, 50]
+    assert offered[20]["score"] == pytest.approx(scores[6]["raw_score"])
+
+
 def test_similar_movies(run, write_csv):
     _, output = run("similar-movies", "--exact", write_csv(BASKET_RATINGS))
     assert read_parts(output) == "1, 2, 1.0\n1, 3, 0.6\n2, 3, 0.6\n"

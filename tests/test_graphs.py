@@ -95,10 +95,18 @@ def test_betweenness(graph, shrink, limits, credit):
     assert_same_rows(betweenness.edge_betweenness(graph, credit), expected)
 
 
-def test_a_third_of_the_roots_gives_a_close_estimate(spark):
-    edges = clustered_edges(6, 15, seed=1)
+@pytest.mark.parametrize(
+    "edges",
+    [
+        clustered_edges(6, 15, seed=1),
+        [(0, n) for n in range(1, 90)],
+        [(a, b) for a, b in combinations(range(90), 2) if b != a + 1],
+    ],
+    ids=["clusters", "star", "nearly complete"],
+)
+def test_a_fifth_of_the_roots_gives_a_close_estimate(spark, edges):
     graph = ComponentGraph.of(edge_frame(spark, edges))
-    estimates = betweenness.sampled_edge_betweenness(graph, min_roots=30, root_factor=0)
+    estimates = betweenness.sampled_edge_betweenness(graph, min_roots=18, root_factor=0)
     true = brute_force.betweenness(edges, "paths")
     rows = rows_of(estimates)
     errors = [abs(estimate - true[src, dst]) for src, dst, _, estimate in rows]

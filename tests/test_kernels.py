@@ -45,7 +45,8 @@ def test_credit_from_all_roots_is_betweenness(edges, credit):
     roots = pa.table({"root": list(brute_force.neighbors_of(edges))})
     scores = search.credit_from_roots(table(edges, "src", "dst"), roots, credit == "paths")
     expected = brute_force.betweenness(edges, credit)
-    assert_same_rows(scores, [(*edge, score) for edge, score in expected.items()])
+    own_ends = 1 if credit == "paths" else 0
+    assert_same_rows(scores, [(*edge, score - own_ends) for edge, score in expected.items()])
 
 
 @examples

@@ -39,6 +39,14 @@ def test_a_repeated_tag_weighs_more(spark, ratings):
     assert rows_of(means) == [("Fun", 3.0, 5), ("fun", 3.0, 13)]
 
 
+def test_a_tag_mean_survives_more_pairings_than_a_bigint_holds(spark):
+    schema = "movie_id long, rating_sum double, rating_count long"
+    totals = frame(spark, [(1, 3e12, 10**12)], schema)
+    uses = frame(spark, [(1, "hit", 10**10)], "movie_id long, tag string, uses long")
+    means = aggregates.means_of_tag_totals(aggregates.tag_totals(totals, uses))
+    assert rows_of(means) == [("hit", 3.0, None)]
+
+
 def test_weights_use_the_means_of_the_common_raters(split):
     weights = correlation.pearson_weights(split.train, split.pairs).select("neighbor_id", "weight")
     expected = {10: 0.855236, 20: 0.748331, 30: -0.855236, 40: 0, 50: -0.748331}
