@@ -25,7 +25,6 @@ from reelmine.operators.graph.betweenness import CREDIT_RULES
 from reelmine.operators.itemsets import METHODS
 from reelmine.plans.staging import scratch_scope
 from reelmine.queries.catalog import QUERIES
-from reelmine.session import get_session
 from reelmine.sources import writers
 
 
@@ -91,7 +90,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.pop("verbose"):
         logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
         logging.getLogger("reelmine").setLevel(logging.INFO)
-    spark = get_session(f"reelmine {command}")
+    spark = SparkSession.builder.appName(f"reelmine {command}").getOrCreate()
     with scratch_scope(spark):
         for line in COMMANDS[command](spark, **arguments).summary:
             print(line)

@@ -67,5 +67,7 @@ JOIN_SEARCH_STEPS = Budget("spark.reelmine.joinSearchSteps", 20_000_000)
 MERGE_EDGES = Budget("spark.reelmine.mergeEdges", 200_000)
 # Edges of a component on which one task runs a step-by-step clustering.
 CLUSTER_EDGES = Budget("spark.reelmine.clusterEdges", 20_000)
+# Rows of a backfill per partition of a stream's state.
+STATE_ROWS = Budget("spark.reelmine.stateRows", 2_000_000)
 # Entries on one line of a text report before it continues on the next.
 LINE_ENTRIES = Budget("spark.reelmine.lineEntries", 1_000_000)

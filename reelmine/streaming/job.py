@@ -1,14 +1,28 @@
 """What all stream jobs have in common."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmine.operators.history import finite_ratings
+from reelmine.plans import budgets
 from reelmine.plans.staging import materialize, scratch_scope
 from reelmine.sources.versioned import VersionedTable
+from reelmine.streaming.inputs import replay
+
+# State without a watermark only grows, so it belongs on disk unless the session says otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_settings_lock = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -38,23 +52,38 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Resume the job and poll at `interval`, or without one stop when no input is left."""
+    def start(
+        self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Resume the job and poll at `interval`, or without one stop when no input is left.
+
+        The first start fixes the number of `state_partitions`, by default the session's number of
+        shuffle partitions.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._apply_in_scope)
             .trigger(**trigger)
-            .start()
         )
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _temporarily(self.spark, settings):
+            return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process all input that has arrived and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, state_partitions=state_partitions).awaitTermination()
         return self.result()
 
+    def backfill(self, rows: DataFrame, arrival_time: str | None = None) -> DataFrame:
+        """Run a new job over a `replay` of a stored table, with its state sized to fit."""
+        partitions = budgets.STATE_ROWS.tasks_for(self.spark, rows.count())
+        return self.catch_up(replay(rows, arrival_time), partitions)
+
     def table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
         """A table in the job's folder."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
@@ -75,3 +104,20 @@ def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
     """`movie_id`, `rating` and further columns of each event with a finite rating, once."""
     rated = finite_ratings(events).select("event_id", "movie_id", "rating", *columns)
     return rated.dropDuplicates(["event_id"])
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings just while a query starts; it then runs on its own copy of them."""
+    with _settings_lock:
+        previous = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

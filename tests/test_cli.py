@@ -4,7 +4,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelmine import cli
-from reelmine.session import RECOMMENDED_SETTINGS
 from tests.support.frames import read_parts
 from tests.test_graphs import TWO_CLUSTERS
 from tests.test_prediction import RATINGS
@@ -21,9 +20,8 @@ GRAPH_RATINGS = [
 
 
 @pytest.fixture
-def run(spark, configure, tmp_path, capsys):
+def run(spark, tmp_path, capsys):
     """Run a command whose last argument is an output path; return its summary and that path."""
-    configure(RECOMMENDED_SETTINGS)
 
     def run_command(*arguments):
         cli.main([*map(str, arguments), f"{tmp_path}/out"])

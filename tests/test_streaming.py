@@ -37,7 +37,8 @@ def run_with_a_failure(spark, make_job, data_dir: str, table: str, folder):
 
     doomed.apply = apply_then_fail
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        doomed.catch_up(stream)
+        doomed.catch_up(stream, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     resumed = make_job(f"{folder}/job")
     resumed.catch_up(stream)
     return resumed
