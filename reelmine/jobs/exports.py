@@ -1,6 +1,7 @@
 """Tables written out in the layout that the jobs read."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from reelmine.jobs.result import JobResult
 from reelmine.operators.history import PAIR, current_ratings
@@ -35,5 +36,6 @@ def export_tags(spark: SparkSession, tags: str, output: str) -> JobResult:
         .parquet(tags)
         .selectExpr(*PAIR, "tag", "unix_seconds(tagged_at) AS epoch_seconds")
     )
-    writers.write_csv(rows, output, PAIR, TAG_HEADER)
+    # The position in the input breaks ties, so that even a flood of equal rows is divided up.
+    writers.write_csv(rows, output, [*PAIR, F.col("_metadata.row_index")], TAG_HEADER)
     return JobResult(readers.read_written_csv(spark, output, rows.schema.toDDL()))

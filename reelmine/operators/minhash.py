@@ -49,6 +49,7 @@ def signatures(
 
     Most sets are smaller than a signature, so the rows are shuffled first and hashed afterwards.
     Sorting by set and member divides a large set among tasks, whose minima are then merged.
+    Repeated rows change nothing, but stay together, so remove them first if there can be many.
     """
     sign = partial(sign_runs, hashes=list(map(tuple, hashes or standard_hashes())), buckets=buckets)
     runs = materialize(

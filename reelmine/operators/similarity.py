@@ -148,7 +148,7 @@ def largest_set_overlaps(members: DataFrame, limit: int = 100) -> DataFrame:
     )
     agreeing = "filter(zip_with(a.signature, b.signature, (x, y) -> x = y), same -> same)"
     return (
-        minhash.signatures(scrambled)
+        minhash.signatures(scrambled.distinct())
         .join(F.broadcast(largest), "set_id")
         .agg(F.expr("sort_array(collect_list(struct(set_id, size, signature))) AS signed"))
         .selectExpr("signed", "posexplode(signed) AS (position, a)")

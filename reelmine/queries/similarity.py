@@ -36,13 +36,13 @@ def exact_jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each movie's 168 minimum hashes, which stay comparable from run to run."""
-    signatures = minhash.signatures(audiences(spark, data_dir)).withColumnsRenamed(_AS_MOVIES)
+    signatures = _signatures(spark, data_dir).withColumnsRenamed(_AS_MOVIES)
     return writers.write_parquet(signatures, scratch_path(spark, "signatures"))
 
 
 def lsh_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets in which two or more movies agree on a band of their signatures."""
-    buckets = minhash.bucket_report(minhash.signatures(audiences(spark, data_dir)), REPORT_BANDS)
+    buckets = minhash.bucket_report(_signatures(spark, data_dir), REPORT_BANDS)
     return buckets.toDF("band_no", "first_movie", "movie_count", "band_values")
 
 
@@ -93,3 +93,7 @@ def similar_movies_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = SimilarMoviesStore(spark, scratch_path(spark, "similar-store"))
     store.initialize(read_table(spark, data_dir, "ratings"))
     return store.merge(read_table(spark, data_dir, "rating_feed"))
+
+
+def _signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return minhash.signatures(audiences(spark, data_dir).distinct())

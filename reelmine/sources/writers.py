@@ -34,9 +34,7 @@ def write_csv(
 
     White space is kept, a null is an empty field and an empty text is a pair of quotes.
     """
-    # The position breaks ties, so that even a flood of equal rows is divided among the tasks.
-    positioned = rows.withColumn("_position", F.monotonically_increasing_id())
-    ordered = positioned.orderBy(*order_by, "_position").drop("_position")
+    ordered = rows.orderBy(*order_by)
     with _replacing(ordered.toDF(*header) if header else ordered, path) as writer:
         writer.csv(
             path,
