@@ -35,7 +35,7 @@ class TileProduct:
 
     @property
     def entry_columns(self) -> list[str]:
-        """The columns needed for each entry; `size` comes first if entries are ordered by it."""
+        """The columns needed for each entry; if entries are ordered, the sort keys come first."""
         terms = ["left_size"] * (self.max_growth is not None) + self._terms
         return list({term.partition("_")[2]: None for term in terms if term.startswith(_SIDES)})
 
@@ -66,7 +66,7 @@ class TileProduct:
         for name in self.entry_columns:
             values = flatten(cells[name])
             left[f"left_{name}"], right[f"right_{name}"] = values[is_left], values[is_right]
-        starts, stops = self._partner_ranges(rows[is_left], left, rows[is_right], right)
+        starts, stops = self._partner_ranges(cells, rows, is_left, is_right)
         left_codes = np.unique(left["left_id"], return_inverse=True)[1]
         right_codes = _ordered_codes(right["right_id"])
 
@@ -80,17 +80,18 @@ class TileProduct:
             yield pa.record_batch({name: values[kept] for name, values in pairs.items()})
 
     def _partner_ranges(
-        self, left_rows: np.ndarray, left: Columns, right_rows: np.ndarray, right: Columns
+        self, cells: pa.Table, rows: np.ndarray, is_left: np.ndarray, is_right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Where the partners of each left entry start and stop among the right entries."""
-        keys, lows, highs = right_rows, left_rows, left_rows
-        if self.max_growth is not None:
-            sizes = left["left_size"]
-            largest = right["right_size"].max(initial=sizes.max())
-            limits = np.minimum(sizes * self.max_growth * (1 + 1e-12), largest).astype(np.int64)
-            keys = right_rows * (largest + 1) + right["right_size"]
-            lows, highs = left_rows * (largest + 1) + sizes, left_rows * (largest + 1) + limits
-        return np.searchsorted(keys, lows, "left"), np.searchsorted(keys, highs, "right")
+        left_rows, right_rows = rows[is_left], rows[is_right]
+        if self.max_growth is None:
+            return right_rows.searchsorted(left_rows), right_rows.searchsorted(left_rows + 1)
+        sizes = flatten(cells["size"])
+        stride = sizes.max() + 1
+        limits = np.minimum(sizes[is_left] * self.max_growth * (1 + 1e-12), stride - 1)
+        last_keys = left_rows * stride + limits.astype(np.int64)
+        stops = np.searchsorted(right_rows * stride + sizes[is_right], last_keys, "right")
+        return np.cumsum(is_right)[is_left], stops
 
     def _reduce(self, pair_keys: np.ndarray, sides: list[tuple[Columns, np.ndarray]]) -> Columns:
         """Combine the matches that have the same key; each side comes with the entry per match."""

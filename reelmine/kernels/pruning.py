@@ -16,20 +16,13 @@ def exceeds(pairs: Columns, name: str, other: str) -> np.ndarray:
     return pairs[name] > pairs[other]
 
 
-def smaller_first(pairs: Columns) -> np.ndarray:
-    """Keep each pair of sets in one direction only."""
-    left_size, right_size = pairs["left_size"], pairs["right_size"]
-    by_id = pairs["left_id"] < pairs["right_id"]
-    return (left_size < right_size) | ((left_size == right_size) & by_id)
-
-
 def can_overlap(pairs: Columns, min_shared: int, ratio: tuple[int, int]) -> np.ndarray:
     """Keep the pairs that would qualify if they shared as many uncounted crowds as possible."""
     top, bottom = ratio
     crowds = np.minimum(pairs["left_crowd_count"], pairs["right_crowd_count"])
     most = pairs["shared"].astype(np.int64) + crowds
     union = pairs["left_size"] + pairs["right_size"] - most
-    return smaller_first(pairs) & (most >= min_shared) & (most * bottom >= union * top)
+    return (most >= min_shared) & (most * bottom >= union * top)
 
 
 def most_similar(pairs: Columns, limit: int) -> np.ndarray:

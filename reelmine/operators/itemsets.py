@@ -78,17 +78,12 @@ def frequent_itemsets(entries: DataFrame, support: int, method: str = "auto") ->
     if dict(entries.dtypes)["item"] != "bigint":
         return _mine_coded(entries, support, method)
     trimmed = _Trimmed.of(entries, _possibly_frequent(entries, support))
-    if method != "apriori" and trimmed.fits_bitsets:
-        spark = entries.sparkSession
-        fewest = math.ceil(trimmed.entry_count / budgets.CHUNK_ENTRIES.get(spark))
-        most = max(1, support // _MIN_LOCAL_SUPPORT)
-        if method == "son" or fewest <= most:
-            wanted = budgets.CHUNK_ENTRIES.tasks_for(spark, trimmed.entry_count)
-            chunks = son.Chunks(trimmed.entries, max(fewest, min(wanted, most)))
-            if (candidates := chunks.candidates(support)) is not None:
-                log.info("Counting %d candidates in %d chunks", len(candidates), chunks.count)
-                return materialize(chunks.supports(candidates).where(f"support >= {support}"))
-    return _mine_by_size(trimmed.entries, support)
+    chunks = _chunks_for(trimmed, support, method)
+    candidates = chunks.candidates(support) if chunks else None
+    if candidates is None:
+        return _mine_by_size(trimmed.entries, support)
+    log.info("Counting %d candidates in %d chunks", len(candidates), chunks.count)
+    return materialize(chunks.supports(candidates).where(f"support >= {support}"))
 
 
 def sampled_itemsets(entries: DataFrame, support: int, sample_support: int = 1000) -> DataFrame:
@@ -158,6 +153,17 @@ def _possibly_frequent(entries: DataFrame, support: int) -> DataFrame:
     return entries.groupBy("item").count().where(f"count >= {support}")
 
 
+def _chunks_for(trimmed: _Trimmed, support: int, method: str) -> son.Chunks | None:
+    """As many chunks as the cluster can use and the threshold allows; None if none will do."""
+    spark = trimmed.entries.sparkSession
+    fewest = math.ceil(trimmed.entry_count / budgets.CHUNK_ENTRIES.get(spark))
+    most = max(1, support // _MIN_LOCAL_SUPPORT)
+    if method == "apriori" or not trimmed.fits_bitsets or (method == "auto" and fewest > most):
+        return None
+    wanted = budgets.CHUNK_ENTRIES.tasks_for(spark, trimmed.entry_count)
+    return son.Chunks(trimmed.entries, max(fewest, min(wanted, most)))
+
+
 def _mine_by_size(entries: DataFrame, support: int) -> DataFrame:
     singles = frequent_items(entries, support).selectExpr("array(item) AS items", "support")
     pairs, found = materialize_counted(

@@ -11,10 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.kernels import pruning
 from reelmine.kernels.signatures import sign_runs
 from reelmine.operators.copies import DistinctSets
-from reelmine.operators.overlap import OverlapRule, unordered_pairs
+from reelmine.operators.overlap import OverlapRule, lower_id_first
 from reelmine.plans.joins import skew_safe_join, union_all
 from reelmine.plans.products import pair_sums
 from reelmine.plans.staging import materialize, measure
@@ -108,9 +107,13 @@ class Buckets:
     largest: int
 
     @classmethod
-    def of(cls, sets: DistinctSets, band_counts: Sequence[int]) -> "Buckets":
-        """Sign the originals with the standard hashes and place them."""
-        signed = signatures(sets.members).join(sets.originals, "set_id")
+    def of(
+        cls, sets: DistinctSets, band_counts: Sequence[int], signed: DataFrame | None = None
+    ) -> "Buckets":
+        """Place the originals by their `signatures`: those in `signed`, or the standard ones."""
+        if signed is None:
+            signed = signatures(sets.members)
+        signed = signed.join(sets.originals, "set_id")
         placed = union_all(
             bands(signed, count).selectExpr(
                 "xxhash64(band_no, band_values) AS bucket",
@@ -141,7 +144,6 @@ class Buckets:
             matches,
             carry=["left_size", "right_size"],
             max_growth=rule.max_growth,
-            prune=pruning.smaller_first,
         )
         counts = [f"CAST({name} AS INT) AS {name}" for name in matches]
-        return unordered_pairs(pairs, *counts).drop("size_a", "size_b")
+        return lower_id_first(pairs, *counts).drop("size_a", "size_b")

@@ -107,7 +107,7 @@ def overlapping_pairs(
         max_growth=rule.max_growth,
         prune=partial(pruning.can_overlap, min_shared=rule.min_shared, ratio=rule.ratio),
     )
-    pairs = unordered_pairs(pairs, "CAST(shared AS BIGINT) AS shared")
+    pairs = lower_id_first(pairs, "CAST(shared AS BIGINT) AS shared")
     if profile.crowded:
         pairs = _add_shared_crowds(pairs, sets)
     return pairs.where(f"shared >= {rule.needed('size_a', 'size_b')}").select(
@@ -115,11 +115,9 @@ def overlapping_pairs(
     )
 
 
-def unordered_pairs(pairs: DataFrame, *values: str) -> DataFrame:
-    """Keep each smaller-to-larger result of a product once, as `set_a < set_b` with the sizes."""
-    return pairs.where(
-        "left_size < right_size OR (left_size = right_size AND left_id < right_id)"
-    ).selectExpr(
+def lower_id_first(pairs: DataFrame, *values: str) -> DataFrame:
+    """Turn the results of a product into `set_a < set_b`, their sizes and the given `values`."""
+    return pairs.selectExpr(
         "least(left_id, right_id) AS set_a",
         "greatest(left_id, right_id) AS set_b",
         "if(left_id < right_id, left_size, right_size) AS size_a",

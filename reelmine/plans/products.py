@@ -54,8 +54,8 @@ def pair_sums(
             counts the matches as a bigint.
         left, right: SQL conditions on which entries may be on that side of a match.
         carry: terms to copy to the result. They must be the same in all matches of a pair.
-        max_growth: skip the matches whose right `size` is less than the left `size`, or more than
-            this multiple of it.
+        max_growth: if given, ids are ordered by their `size`, then by value. An entry matches only
+            later ids whose size is at most this multiple of its own, so each pair comes once.
         prune: drops finished results inside the task. It is only a saving: the results of heavy
             ids bypass it, so callers filter again.
     """
@@ -175,9 +175,13 @@ def _multiply(packed: DataFrame, product: TileProduct, tiles: range) -> DataFram
         types[f"left_{name}"] = types[f"right_{name}"] = packed.schema[name].dataType.elementType
     schema = [f"{name} {types[name].simpleString()}" for name in product.copied]
     schema += [f"{name} {'double' if terms else 'bigint'}" for name, terms in product.sums.items()]
-    return (
-        packed.selectExpr("*", "explode(array_distinct(tile)) AS own_tile")
-        .where(f"own_tile >= {tiles.start} AND own_tile < {tiles.stop}")
-        .repartitionById(len(tiles), F.expr(f"own_tile - {tiles.start}"))
-        .mapInArrow(product.reduce_tile, ", ".join(schema))
+    copies = packed.selectExpr("*", "explode(array_distinct(tile)) AS own_tile").where(
+        f"own_tile >= {tiles.start} AND own_tile < {tiles.stop}"
     )
+    if product.max_growth is not None:
+        # A tile needs nothing that comes before its own first entry.
+        start, length = F.expr("int(array_position(tile, own_tile))"), F.size("tile")
+        arrays = packed.drop(*product.group_columns).columns
+        copies = copies.withColumns({name: F.slice(name, start, length) for name in arrays})
+    routed = copies.repartitionById(len(tiles), F.expr(f"own_tile - {tiles.start}"))
+    return routed.mapInArrow(product.reduce_tile, ", ".join(schema))

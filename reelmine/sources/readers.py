@@ -6,6 +6,7 @@ dropped where it recurs, and a number that does not parse fails the job.
 """
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ _TAG_FIELDS = f"{_PAIR_FIELDS}, tag string"
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Read `user_id, movie_id, rating, rated_at`. In CSV the time is optional epoch seconds."""
     if _is_parquet(spark, path):
-        return spark.read.schema(SCHEMAS["ratings"]).parquet(path)
+        return _read_parquet(spark, path, SCHEMAS["ratings"], optional={"rated_at"})
     seconds = F.when(F.trim("timestamp") != "", _number("timestamp"))
     return _read_csv(spark, path, _RATING_FIELDS).select(
         *_ids(),
@@ -38,7 +39,7 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Read `user_id, movie_id` from test pairs or ratings, ignoring any further columns."""
     if _is_parquet(spark, path):
-        return spark.read.schema(SCHEMAS["test_pairs"]).parquet(path)
+        return _read_parquet(spark, path, SCHEMAS["test_pairs"])
     return _read_csv(spark, path, _PAIR_FIELDS).select(*_ids())
 
 
@@ -51,7 +52,7 @@ def read_tags(
     comma. With `ascii_fold=True` every character outside ASCII becomes a question mark.
     """
     if _is_parquet(spark, path):
-        tags = spark.read.schema(SCHEMAS["movie_tags"]).parquet(path).select("movie_id", "tag")
+        tags = _read_parquet(spark, path, "movie_id bigint, tag string")
     else:
         fields = _read_csv(spark, path, _TAG_FIELDS, quote='"' if quoted else "")
         tags = fields.select(_number("movieId").alias("movie_id"), "tag").fillna("", "tag")
@@ -81,6 +82,16 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
     return any(name.endswith(".parquet") for name in spark.read.text(path).inputFiles())
 
 
+def _read_parquet(
+    spark: SparkSession, path: str, schema: str, optional: Collection[str] = ()
+) -> DataFrame:
+    """Under a declared schema alone, Spark would read a missing or misnamed column as nulls."""
+    rows = spark.read.schema(schema).parquet(path)
+    if missing := set(rows.columns).difference(spark.read.parquet(path).columns, optional):
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return rows
+
+
 def _read_csv(spark: SparkSession, path: str, schema: str, quote: str = '"') -> DataFrame:
     fields = spark.read.csv(path, schema=schema, header=True, quote=quote, escape='"')
     return fields.where(f"NOT {_IS_HEADER}")

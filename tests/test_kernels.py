@@ -105,7 +105,8 @@ def test_chunk_mining_and_counting(entries, support):
 @given(memberships, st.sampled_from([None, 1.0, 1.5, math.inf]))
 def test_tile_reduction(entries, max_growth):
     size = Counter(key for _, key in entries)
-    groups = [sorted(keys, key=size.get) for keys in brute_force.sets_of(entries).values()]
+    rank = {key: (count, key) for key, count in size.items()}
+    groups = [sorted(keys, key=rank.get) for keys in brute_force.sets_of(entries).values()]
     groups = [keys for keys in groups if any(key % 3 == 0 for key in keys)]
     cells = [
         {
@@ -125,7 +126,7 @@ def test_tile_reduction(entries, max_growth):
         for a in keys
         for b in keys
         if a % 3 == 0 and b not in (a, 3)
-        if max_growth is None or size[a] <= size[b] <= size[a] * max_growth
+        if max_growth is None or (rank[a] < rank[b] and size[b] <= size[a] * max_growth)
     )
     assert_same_rows(
         [row for batch in batches for row in rows_of(pa.table(batch))],
@@ -161,8 +162,7 @@ def test_signing(rows, buckets):
 
 
 def test_best_unseen_keeps_ties_and_skips_seen_movies():
-    movies = table([(9, [3.0]), (7, [1.0]), (8, [1.0]), (6, [-2.0])], "movie_id", "factors")
-    users = table(
-        [(1, [1.0], [9]), (2, [-1.0], []), (3, [1.0], [6, 7, 8, 9])], "user_id", "factors", "seen"
-    )
+    movies = table([(9, [3.0]), (7, [1.0]), (8, [1.0]), (6, [-2.0])], "movie_id", "movie_factors")
+    tastes = [(1, [1.0], [9]), (2, [-1.0], []), (3, [1.0], [6, 7, 8, 9])]
+    users = table(tastes, "user_id", "user_factors", "seen")
     assert rows_of(factors.best_unseen(users, movies, 1)) == [(1, 7, 1), (1, 8, 1), (2, 6, 2)]

@@ -91,6 +91,18 @@ def test_a_large_group_of_copies_is_listed_in_tiles(distinct_sets, shrink):
     assert_same_rows(similarity.exact_pairs(distinct_sets), [r for r in scored if r[-1] >= 0.5])
 
 
+def test_buckets_of_custom_signatures(members, distinct_sets):
+    hashes = [minhash.LinearHash(3 * n + 1, n, prime=61) for n in range(12)]
+    signed = minhash.signatures(members, hashes, buckets=6)
+    signature = mapping_of(signed.join(distinct_sets.originals, "set_id", "left_semi"))
+    matches = [
+        (a, b, sum(signature[a][at : at + 6] == signature[b][at : at + 6] for at in (0, 6)))
+        for a, b in combinations(sorted(signature), 2)
+    ]
+    found = minhash.Buckets.of(distinct_sets, [2], signed).pairs()
+    assert_same_rows(found, [row for row in matches if row[-1]])
+
+
 def test_crowded_buckets_are_searched_exactly(distinct_sets, shrink):
     shrink(CROWD_SIZE=4)
     scored = [(a, b, jaccard(SETS[a], SETS[b])) for a, b in PAIRS]

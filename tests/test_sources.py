@@ -46,9 +46,11 @@ def test_an_unparsable_number_is_refused(spark, tmp_path, line):
         ratings.collect()
 
 
-def test_parquet_is_recognized_without_a_suffix(spark, tmp_path):
+def test_parquet_is_recognized_without_a_suffix_and_its_columns_are_checked(spark, tmp_path):
     writers.write_parquet(frame(spark, [(1, 2)], "user_id long, movie_id long"), f"{tmp_path}/t")
     assert rows_of(readers.read_pairs(spark, f"{tmp_path}/t")) == [(1, 2)]
+    with pytest.raises(ValueError, match=r"lacks the columns \['rating'\]"):
+        readers.read_ratings(spark, f"{tmp_path}/t")
 
 
 def test_tags_with_and_without_quoting(spark, tmp_path):
