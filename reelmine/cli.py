@@ -20,9 +20,9 @@ from reelmine.jobs import (
     streams,
 )
 from reelmine.jobs.result import JobResult
-from reelmine.operators.baskets import ORIENTATIONS
 from reelmine.operators.graph.betweenness import CREDIT_RULES
-from reelmine.operators.itemsets import METHODS
+from reelmine.operators.itemsets.baskets import ORIENTATIONS
+from reelmine.operators.itemsets.mining import METHODS
 from reelmine.plans.staging import scratch_scope
 from reelmine.queries.catalog import QUERIES
 from reelmine.sources import writers

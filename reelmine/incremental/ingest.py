@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from reelmine import filesystem
 from reelmine.operators import parsing
-from reelmine.sources import filesystem
 
 _ORIGIN = ["file_name", "line_no"]
 

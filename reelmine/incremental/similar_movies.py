@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.functions.numeric import jaccard
-from reelmine.operators import overlap, similarity
-from reelmine.operators.copies import DistinctSets
 from reelmine.operators.history import PAIR, finite_ratings
+from reelmine.operators.similarity import matching, overlap
+from reelmine.operators.similarity.copies import DistinctSets
 from reelmine.plans.joins import join_both_ends, skew_safe_join
 from reelmine.plans.staging import materialize
 from reelmine.sources.tables import SCHEMAS
@@ -24,7 +24,7 @@ class SimilarMoviesStore:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, threshold: float = similarity.THRESHOLD
+        self, spark: SparkSession, folder: str, threshold: float = matching.THRESHOLD
     ) -> None:
         schema = "movie_a bigint, movie_b bigint, jaccard double"
         self.threshold = threshold
@@ -36,7 +36,7 @@ class SimilarMoviesStore:
         if self.table.next_version() == 0:
             raters = self.raters.replace(0, ratings.select(*PAIR).distinct())
             movies = DistinctSets.of(overlap.movie_audiences(raters))
-            pairs = similarity.exact_pairs(movies, self.threshold).drop("shared")
+            pairs = matching.exact_pairs(movies, self.threshold).drop("shared")
             self.table.replace(0, pairs.toDF(*_MOVIES, "jaccard"))
 
     def read(self) -> DataFrame:

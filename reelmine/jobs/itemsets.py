@@ -3,8 +3,8 @@
 from pyspark.sql import SparkSession
 
 from reelmine.jobs.result import JobResult
-from reelmine.operators.baskets import basket_entries
-from reelmine.operators.itemsets import frequent_itemsets
+from reelmine.operators.itemsets.baskets import basket_entries
+from reelmine.operators.itemsets.mining import frequent_itemsets
 from reelmine.sources import readers, writers
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.jobs.result import JobResult
-from reelmine.operators import als, imputation
 from reelmine.operators.history import current_ratings
+from reelmine.operators.prediction import als, imputation
 from reelmine.plans.staging import materialize
 from reelmine.sources import readers, writers
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.jobs.result import JobResult
-from reelmine.operators import als, blending, evaluation, item_cf
 from reelmine.operators.history import PAIR
-from reelmine.operators.holdout import Holdout, hold_out, label_sides
+from reelmine.operators.prediction import als, blending, evaluation, item_cf
+from reelmine.operators.prediction.holdout import Holdout, hold_out, label_sides
 from reelmine.plans.joins import union_all
 from reelmine.plans.staging import materialize
 from reelmine.sources import readers, writers

@@ -3,9 +3,9 @@
 from pyspark.sql import SparkSession
 
 from reelmine.jobs.result import JobResult
-from reelmine.operators import similarity
-from reelmine.operators.copies import DistinctSets
-from reelmine.operators.overlap import movie_audiences
+from reelmine.operators.similarity import matching
+from reelmine.operators.similarity.copies import DistinctSets
+from reelmine.operators.similarity.overlap import movie_audiences
 from reelmine.plans.staging import materialize_counted
 from reelmine.sources import readers, writers
 
@@ -14,7 +14,7 @@ def similar_movies(
     spark: SparkSession,
     ratings: str,
     output: str,
-    threshold: float = similarity.THRESHOLD,
+    threshold: float = matching.THRESHOLD,
     exact: bool = False,
 ) -> JobResult:
     """Write the pairs of movies with similar audiences as `a, b, jaccard` lines.
@@ -22,7 +22,7 @@ def similar_movies(
     MinHash finds the pairs and can miss a few, unless `exact` is set. The values are always exact.
     """
     movies = DistinctSets.of(movie_audiences(readers.read_pairs(spark, ratings)))
-    search = similarity.exact_pairs if exact else similarity.lsh_pairs
+    search = matching.exact_pairs if exact else matching.lsh_pairs
     pairs, pair_count = materialize_counted(
         search(movies, threshold).selectExpr("set_a AS movie_a", "set_b AS movie_b", "jaccard")
     )

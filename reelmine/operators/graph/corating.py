@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.numeric import hash_bucket, hash_fraction
 from reelmine.operators.history import PAIR
-from reelmine.operators.overlap import OverlapRule, overlapping_pairs, user_baskets
+from reelmine.operators.similarity.overlap import OverlapRule, overlapping_pairs, user_baskets
 from reelmine.plans.joins import skew_safe_join
 from reelmine.plans.ordering import top_per_group
 from reelmine.plans.products import pair_sums

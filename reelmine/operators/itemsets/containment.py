@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.copies import DistinctSets
+from reelmine.operators.similarity.copies import DistinctSets
 from reelmine.plans.joins import skew_safe_join, union_all
 from reelmine.plans.ordering import top_per_group
 from reelmine.plans.staging import materialize

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.numeric import hash_fraction
-from reelmine.operators import son
-from reelmine.operators.containment import containing_baskets
-from reelmine.operators.overlap import OverlapRule, overlapping_pairs
+from reelmine.operators.itemsets import son
+from reelmine.operators.itemsets.containment import containing_baskets
+from reelmine.operators.similarity.overlap import OverlapRule, overlapping_pairs
 from reelmine.plans import budgets
 from reelmine.plans.joins import skew_safe_join, union_all
 from reelmine.plans.staging import materialize, materialize_counted

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.itemsets import leave_one_out
+from reelmine.operators.itemsets.mining import leave_one_out
 from reelmine.plans.joins import skew_safe_join
 
 

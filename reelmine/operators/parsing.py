@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reelmine.functions import text
 from reelmine.operators.history import PAIR
-from reelmine.sources.readers import HEADER_START
 
 ACCEPTED = "outcome = 'ok'"
 REJECTED = "outcome <> 'ok'"
@@ -42,7 +41,7 @@ def parse_tag_lines(lines: DataFrame) -> DataFrame:
     """Add `movie_id, tag`, decoding CSV quotes; a line can be `short`, `bad_id` or `bad_quote`."""
     values = {"movie_id": text.parse_id(_field(1)), "tag": text.leading_csv_field(_field(2))}
     faults = {"short": "size(fields) < 3", "bad_id": "movie_id IS NULL", "bad_quote": "tag IS NULL"}
-    records = lines.where(~F.col("raw_line").startswith(f"{HEADER_START},"))
+    records = lines.where(~F.col("raw_line").startswith(f"{text.HEADER_START},"))
     return _parse(records, values, faults, field_limit=3).drop("fields")
 
 
@@ -83,5 +82,5 @@ def _computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 
 def _without_headers(parsed: DataFrame) -> DataFrame:
-    is_header = (text.trim_blanks(_field(0)) == HEADER_START) & F.expr(REJECTED)
+    is_header = (text.trim_blanks(_field(0)) == text.HEADER_START) & F.expr(REJECTED)
     return parsed.where(~is_header).drop("fields")

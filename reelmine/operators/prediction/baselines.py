@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators import evaluation
 from reelmine.operators.history import PAIR
-from reelmine.operators.holdout import Holdout
+from reelmine.operators.prediction import evaluation
+from reelmine.operators.prediction.holdout import Holdout
 from reelmine.plans.joins import skew_safe_join, union_all
 from reelmine.plans.staging import materialize
 

@@ -5,10 +5,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.numeric import dot, hash_fraction
-from reelmine.operators import als, baselines, item_cf
 from reelmine.operators.history import PAIR
-from reelmine.operators.holdout import Holdout
-from reelmine.operators.imputation import HIGHEST, LOWEST
+from reelmine.operators.prediction import als, baselines, item_cf
+from reelmine.operators.prediction.holdout import Holdout
+from reelmine.operators.prediction.imputation import HIGHEST, LOWEST
 from reelmine.plans.staging import materialize
 
 _SIGNALS = ("als_score", "item_cf_score", "user_mean", "movie_mean")

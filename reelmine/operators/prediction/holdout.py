@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.history import PAIR, current_ratings
 from reelmine.plans.joins import skew_safe_join
-from reelmine.plans.staging import measure
+from reelmine.plans.staging import materialize, measure
 
 
 @dataclass(frozen=True)
@@ -33,21 +33,26 @@ class Holdout:
 
 def label_sides(ratings: DataFrame, test_pairs: DataFrame) -> DataFrame:
     """Every row as `user_id, movie_id, rating, side`, where side is `test` for a listed pair."""
-    listed = test_pairs.select(*PAIR).distinct().withColumn("side", F.lit("test"))
-    return skew_safe_join(ratings, listed, PAIR, "left").selectExpr(
-        *PAIR, "rating", "coalesce(side, 'train') AS side"
-    )
+    return _label(ratings, test_pairs.select(*PAIR).distinct())
 
 
 def hold_out(ratings: DataFrame, test_pairs: DataFrame) -> Holdout:
     """Reduce a rating history to its current ratings and hold out the listed pairs."""
+    pairs = materialize(test_pairs.select(*PAIR).distinct())
     sides, totals = measure(
-        label_sides(current_ratings(ratings), test_pairs),
+        _label(current_ratings(ratings), pairs),
         train_mean="avg(if(side = 'train', rating, NULL))",
     )
     return Holdout(
         train=sides.where("side = 'train'").drop("side"),
         truth=sides.where("side = 'test'").drop("side"),
-        pairs=test_pairs.select(*PAIR).distinct(),
+        pairs=pairs,
         train_mean=totals.train_mean,
     )
+
+
+def _label(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
+    listed = pairs.withColumn("side", F.lit("test"))
+    return skew_safe_join(ratings, listed, PAIR, "left").selectExpr(
+        *PAIR, "rating", "coalesce(side, 'train') AS side"
+    )

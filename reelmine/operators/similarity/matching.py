@@ -7,10 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.numeric import jaccard
-from reelmine.operators import minhash
-from reelmine.operators.copies import DistinctSets
 from reelmine.operators.graph.components import connected_components
-from reelmine.operators.overlap import BOTH_SETS, OverlapRule, add_overlaps, overlapping_pairs
+from reelmine.operators.similarity import minhash
+from reelmine.operators.similarity.copies import DistinctSets
+from reelmine.operators.similarity.overlap import (
+    BOTH_SETS,
+    OverlapRule,
+    add_overlaps,
+    overlapping_pairs,
+)
 from reelmine.plans import budgets
 from reelmine.plans.joins import join_both_ends, skew_safe_join
 from reelmine.plans.staging import materialize

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.kernels.signatures import sign_runs
-from reelmine.operators.copies import DistinctSets
-from reelmine.operators.overlap import OverlapRule, lower_id_first
+from reelmine.operators.similarity.copies import DistinctSets
+from reelmine.operators.similarity.overlap import OverlapRule, lower_id_first
 from reelmine.plans.joins import skew_safe_join, union_all
 from reelmine.plans.products import pair_sums
 from reelmine.plans.staging import materialize, measure

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.numeric import jaccard
 from reelmine.kernels import pruning
-from reelmine.operators.copies import DistinctSets
+from reelmine.operators.similarity.copies import DistinctSets
 from reelmine.plans import budgets
 from reelmine.plans.joins import largest_groups, skew_safe_join
 from reelmine.plans.ordering import top_per_group

@@ -1,4 +1,4 @@
-"""Exact overlaps between sets that are given as `set_id, member` rows.
+"""Exact overlaps between sets.
 
 The same search links users by their movies, counts frequent pairs and finds similar audiences.
 """

@@ -14,7 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.sources import filesystem
+from reelmine import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

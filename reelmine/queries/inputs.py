@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmine.operators.baskets import basket_entries
-from reelmine.operators.copies import DistinctSets
 from reelmine.operators.graph.components import ComponentGraph
 from reelmine.operators.graph.corating import all_users, corating_graph
-from reelmine.operators.holdout import Holdout, hold_out
-from reelmine.operators.overlap import movie_audiences
+from reelmine.operators.itemsets.baskets import basket_entries
+from reelmine.operators.prediction.holdout import Holdout, hold_out
+from reelmine.operators.similarity.copies import DistinctSets
+from reelmine.operators.similarity.overlap import movie_audiences
 from reelmine.sources.tables import read_table
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.functions.numeric import share_of
 from reelmine.jobs.itemsets import frequent_sets
-from reelmine.operators import baskets, containment, itemsets, rules, son
+from reelmine.operators.itemsets import baskets, containment, mining, rules, son
 from reelmine.plans.staging import materialize, scratch_path
 from reelmine.queries.inputs import user_entries
 from reelmine.sources import layouts, writers
@@ -40,12 +40,12 @@ def incidence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single movies that are frequent, with their numbers of raters."""
     entries = user_entries(spark, data_dir)
-    return itemsets.frequent_items(entries, _movie_support(entries)).toDF("movie_id", "support")
+    return mining.frequent_items(entries, _movie_support(entries)).toDF("movie_id", "support")
 
 
 def frequent_movie_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of movies that at least 20 users have both rated."""
-    pairs = itemsets.frequent_pairs(user_entries(spark, data_dir), MOVIE_PAIR_SUPPORT)
+    pairs = mining.frequent_pairs(user_entries(spark, data_dir), MOVIE_PAIR_SUPPORT)
     return pairs.withColumnsRenamed({"item_a": "movie_a", "item_b": "movie_b"})
 
 
@@ -67,13 +67,13 @@ def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = read_table(spark, data_dir, "movie_tags").where("tag IS NOT NULL")
     entries = tags.selectExpr("movie_id AS basket", "tag AS item")
     support = max(TAG_SET_FLOOR, share_of(baskets.count_baskets(entries), TAG_SET_SHARE))
-    return _sized(itemsets.frequent_itemsets(entries, support), "tag_set")
+    return _sized(mining.frequent_itemsets(entries, support), "tag_set")
 
 
 def approx_frequent_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets of movies, estimated from a sample of the users if there are many."""
     entries = user_entries(spark, data_dir)
-    return _sized(itemsets.sampled_itemsets(entries, _movie_support(entries)), "movie_ids")
+    return _sized(mining.sampled_itemsets(entries, _movie_support(entries)), "movie_ids")
 
 
 def itemset_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules "who rated these also rated that" within frequent sets, true at least half the time."""
     entries = user_entries(spark, data_dir)
     user_count = baskets.count_baskets(entries)
-    frequent = itemsets.frequent_itemsets(entries, _support_among(user_count))
+    frequent = mining.frequent_itemsets(entries, _support_among(user_count))
     return rules.association_rules(frequent, user_count)
 
 
@@ -100,8 +100,8 @@ def apriori_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of three or more movies whose subsets are all frequent, with their own supports."""
     entries = user_entries(spark, data_dir)
     support = _movie_support(entries)
-    candidates = itemsets.apriori_candidates(itemsets.frequent_itemsets(entries, support))
-    counted = itemsets.itemset_support(entries, candidates)
+    candidates = mining.apriori_candidates(mining.frequent_itemsets(entries, support))
+    counted = mining.itemset_support(entries, candidates)
     return _sized(counted, "movie_ids").selectExpr("*", f"support >= {support} AS is_frequent")
 
 
@@ -128,7 +128,7 @@ def _movie_support(entries: DataFrame) -> int:
 
 def _movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = user_entries(spark, data_dir)
-    return itemsets.frequent_itemsets(entries, _movie_support(entries))
+    return mining.frequent_itemsets(entries, _movie_support(entries))
 
 
 def _sized(sets: DataFrame, name: str) -> DataFrame:

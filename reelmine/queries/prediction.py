@@ -7,7 +7,8 @@ are held out and the rest is the training data.
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.jobs import prediction
-from reelmine.operators import (
+from reelmine.operators.history import PAIR, current_ratings
+from reelmine.operators.prediction import (
     als,
     als_studies,
     baselines,
@@ -16,7 +17,6 @@ from reelmine.operators import (
     imputation,
     item_cf,
 )
-from reelmine.operators.history import PAIR, current_ratings
 from reelmine.plans.staging import materialize, scratch_path
 from reelmine.queries.inputs import holdout
 from reelmine.sources.tables import read_table, table_path

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.incremental.similar_movies import SimilarMoviesStore
 from reelmine.jobs import similarity as similarity_job
-from reelmine.operators import minhash, nearest, overlap, similarity
-from reelmine.operators.copies import DistinctSets
+from reelmine.operators.similarity import matching, minhash, nearest, overlap
+from reelmine.operators.similarity.copies import DistinctSets
 from reelmine.plans.staging import scratch_path
 from reelmine.queries.inputs import audiences, distinct_audiences
 from reelmine.sources import writers
@@ -30,7 +30,7 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every similar pair of movies, with its number of common raters."""
-    pairs = similarity.exact_pairs(distinct_audiences(spark, data_dir))
+    pairs = matching.exact_pairs(distinct_audiences(spark, data_dir))
     return pairs.toDF("movie_a", "movie_b", "common_raters", "jaccard")
 
 
@@ -48,18 +48,18 @@ def lsh_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of movies that share a bucket, with their exact similarity however low."""
-    pairs = similarity.lsh_candidates(distinct_audiences(spark, data_dir), REPORT_BANDS)
+    pairs = matching.lsh_candidates(distinct_audiences(spark, data_dir), REPORT_BANDS)
     return pairs.withColumnsRenamed(_AS_MOVIES)
 
 
 def lsh_banding_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many candidates each of four band layouts costs, and how many similar pairs it finds."""
-    return similarity.banding_recall(distinct_audiences(spark, data_dir), COMPARED_BANDS)
+    return matching.banding_recall(distinct_audiences(spark, data_dir), COMPARED_BANDS)
 
 
 def popular_movie_overlap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated similarity between every two of the hundred most rated movies."""
-    estimates = similarity.largest_set_overlaps(audiences(spark, data_dir))
+    estimates = matching.largest_set_overlaps(audiences(spark, data_dir))
     return estimates.toDF("movie_a", "movie_b", "raters_a", "raters_b", "jaccard_estimate")
 
 
@@ -72,19 +72,19 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all similar pairs of club members who have rated at least five movies."""
     baskets = overlap.user_baskets(read_table(spark, data_dir, "club_ratings"))
     users = DistinctSets.of(baskets, min_size=MIN_BASKET_SIZE)
-    return similarity.lsh_pairs(users).toDF("user_a", "user_b", "jaccard")
+    return matching.lsh_pairs(users).toDF("user_a", "user_b", "jaccard")
 
 
 def similar_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of movies that chains of similar pairs connect, such as a series."""
-    groups = similarity.similar_groups(distinct_audiences(spark, data_dir))
+    groups = matching.similar_groups(distinct_audiences(spark, data_dir))
     return groups.withColumnsRenamed(_AS_MOVIES)
 
 
 def similar_movie_tag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags that a movie lacks but similar movies carry."""
     tags = read_table(spark, data_dir, "movie_tags").selectExpr("movie_id AS set_id", "tag")
-    suggestions = similarity.suggest_tags(distinct_audiences(spark, data_dir), tags)
+    suggestions = matching.suggest_tags(distinct_audiences(spark, data_dir), tags)
     return suggestions.withColumnsRenamed(_AS_MOVIES)
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmine import filesystem
 from reelmine.plans.staging import materialize
-from reelmine.sources import filesystem
 from reelmine.sources.tables import SCHEMAS, read_table, table_path
 
 # The raw files of an input folder that stand for each table of lines.

@@ -11,11 +11,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.functions.text import fold_to_ascii
+from reelmine.functions.text import HEADER_START, fold_to_ascii
 from reelmine.sources.tables import SCHEMAS
 
-# The first field of the usual header line.
-HEADER_START = "userId"
 _IS_HEADER = f"trim(userId) <=> '{HEADER_START}'"
 
 # Fields arrive as text, so that a recurring header can be told from a damaged number.

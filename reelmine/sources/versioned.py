@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmine import filesystem
 from reelmine.plans.joins import union_all
 from reelmine.plans.staging import empty_table
-from reelmine.sources import filesystem
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from reelmine.sources import filesystem, layouts
+from reelmine import filesystem
+from reelmine.sources import layouts
 
 # The line for one scored pair, by kind of score.
 PAIR_FORMATS = {"similarity": "%d, %d, %s", "betweenness": "(%d,%d,%s)"}

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmine.operators import als, als_studies, blending, evaluation, imputation
-from reelmine.operators.holdout import hold_out
+from reelmine.operators.prediction import als, als_studies, blending, evaluation, imputation
+from reelmine.operators.prediction.holdout import hold_out
 from reelmine.queries import inputs
 from reelmine.sources.tables import SCHEMAS, read_table
 from tests.support.comparison import assert_same_rows, mapping_of, rows_of

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.ml.fpm import FPGrowth
 
-from reelmine.operators import baskets, itemsets, son
+from reelmine.operators.itemsets import baskets, mining, son
 from tests.support import brute_force
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.frames import frame
@@ -34,14 +34,14 @@ def test_every_method_finds_every_frequent_set(entries, shrink, method, limits):
     shrink(**limits)
     expected = brute_force.frequent_itemsets(ENTRIES, SUPPORT)
     assert max(len(items) for items, _ in expected) >= 4
-    assert_same_rows(itemsets.frequent_itemsets(entries, SUPPORT, method), expected)
+    assert_same_rows(mining.frequent_itemsets(entries, SUPPORT, method), expected)
 
 
 def test_fp_growth_agrees(entries):
     share = (SUPPORT - 0.5) / baskets.count_baskets(entries)
     model = FPGrowth(minSupport=share).fit(baskets.whole_baskets(entries))
     expected = model.freqItemsets.selectExpr("sort_array(items)", "freq")
-    assert_same_rows(itemsets.frequent_itemsets(entries, SUPPORT), expected)
+    assert_same_rows(mining.frequent_itemsets(entries, SUPPORT), expected)
 
 
 def test_too_many_local_candidates_hand_over_to_the_joins(spark, shrink):
@@ -50,13 +50,13 @@ def test_too_many_local_candidates_hand_over_to_the_joins(spark, shrink):
     entries = frame(spark, rows, "basket bigint, item bigint")
     shrink(CHUNK_ENTRIES=30, BROADCAST_ITEMSETS=100)
     assert son.Chunks(entries, 4).candidates(4) is None
-    assert rows_of(itemsets.frequent_itemsets(entries, 4, "son")) == [([i], 4) for i in range(30)]
+    assert rows_of(mining.frequent_itemsets(entries, 4, "son")) == [([i], 4) for i in range(30)]
 
 
 def test_the_threshold_is_inclusive_and_ignores_repeats(spark):
     rows = [(basket, "a") for basket in range(7)] + [(basket % 6, "b") for basket in range(99)]
     entries = frame(spark, rows, "basket bigint, item string")
-    assert rows_of(itemsets.frequent_itemsets(entries, 7)) == [(["a"], 7)]
+    assert rows_of(mining.frequent_itemsets(entries, 7)) == [(["a"], 7)]
 
 
 @pytest.mark.parametrize("limits", [{}, {"CHUNK_ITEMS": 1}], ids=["bitsets", "joins"])
@@ -66,7 +66,7 @@ def test_supports_of_given_sets(spark, entries, shrink, limits):
     held = brute_force.sets_of(ENTRIES).values()
     expected = [(items, sum(basket.issuperset(items) for basket in held)) for items in wanted]
     candidates = frame(spark, [(items,) for items in wanted], "items array<bigint>")
-    assert_same_rows(itemsets.itemset_support(entries, candidates), expected)
+    assert_same_rows(mining.itemset_support(entries, candidates), expected)
 
 
 def test_a_sample_estimates_the_supports(spark):
@@ -76,7 +76,7 @@ def test_a_sample_estimates_the_supports(spark):
         .selectExpr("id AS basket", "explode(array(2L, 3L, 5L, 23L)) AS item")
         .where("basket % item = 0")
     )
-    found = {tuple(items): n for items, n in rows_of(itemsets.sampled_itemsets(entries, 4800))}
+    found = {tuple(items): n for items, n in rows_of(mining.sampled_itemsets(entries, 4800))}
     true = {(2,): 30_000, (3,): 20_000, (5,): 12_000, (2, 3): 10_000, (2, 5): 6000}
     assert found == pytest.approx(true, rel=0.1)
     assert found != true
@@ -85,4 +85,4 @@ def test_a_sample_estimates_the_supports(spark):
 @pytest.mark.parametrize(("support", "method"), [(0, "auto"), (1, "guess")])
 def test_bad_arguments_are_refused(entries, support, method):
     with pytest.raises(ValueError):
-        itemsets.frequent_itemsets(entries, support, method)
+        mining.frequent_itemsets(entries, support, method)

@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from reelmine import filesystem
 from reelmine.functions.numeric import share_of
 from reelmine.plans import budgets, ordering, staging
 from reelmine.plans.joins import skew_safe_join
 from reelmine.plans.products import pair_sums
-from reelmine.sources import filesystem
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.frames import frame
 

@@ -2,8 +2,9 @@
 
 import pytest
 
-from reelmine.operators import aggregates, correlation, evaluation, imputation, item_cf
-from reelmine.operators.holdout import hold_out
+from reelmine.operators import aggregates
+from reelmine.operators.prediction import correlation, evaluation, imputation, item_cf
+from reelmine.operators.prediction.holdout import hold_out
 from reelmine.plans.staging import materialize
 from reelmine.queries import prediction, prediction_sql
 from reelmine.sources.tables import SCHEMAS

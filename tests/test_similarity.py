@@ -6,9 +6,9 @@ from itertools import combinations
 
 import pytest
 
-from reelmine.operators import minhash, nearest, overlap, similarity
-from reelmine.operators.copies import DistinctSets
-from reelmine.operators.overlap import OverlapRule
+from reelmine.operators.similarity import matching, minhash, nearest, overlap
+from reelmine.operators.similarity.copies import DistinctSets
+from reelmine.operators.similarity.overlap import OverlapRule
 from tests.support.brute_force import jaccard, sets_of
 from tests.support.comparison import assert_same_rows, mapping_of, rows_of
 from tests.support.frames import frame
@@ -88,7 +88,7 @@ def test_a_large_group_of_copies_is_listed_in_tiles(distinct_sets, shrink):
     shrink(PAGE_MEMBERS=4, TILE_WIDTH=8)
     scored = [(a, b, len(SETS[a] & SETS[b]), jaccard(SETS[a], SETS[b])) for a, b in PAIRS]
     assert distinct_sets.most_copies >= 15
-    assert_same_rows(similarity.exact_pairs(distinct_sets), [r for r in scored if r[-1] >= 0.5])
+    assert_same_rows(matching.exact_pairs(distinct_sets), [r for r in scored if r[-1] >= 0.5])
 
 
 def test_buckets_of_custom_signatures(members, distinct_sets):
@@ -106,12 +106,12 @@ def test_buckets_of_custom_signatures(members, distinct_sets):
 def test_crowded_buckets_are_searched_exactly(distinct_sets, shrink):
     shrink(CROWD_SIZE=4)
     scored = [(a, b, jaccard(SETS[a], SETS[b])) for a, b in PAIRS]
-    assert_same_rows(similarity.lsh_pairs(distinct_sets), [r for r in scored if r[-1] >= 0.5])
+    assert_same_rows(matching.lsh_pairs(distinct_sets), [r for r in scored if r[-1] >= 0.5])
 
 
 def test_copies_are_grouped_and_ranked_without_listing_their_pairs(spark):
     copies = DistinctSets.of(spark.range(50_000).selectExpr("id AS set_id", "7L AS member"))
-    groups = similarity.similar_groups(copies).groupBy("group_id", "group_size").count()
+    groups = matching.similar_groups(copies).groupBy("group_id", "group_size").count()
     assert rows_of(groups) == [(0, 50_000, 50_000)]
     ranked = nearest.nearest_sets(copies, limit=2).groupBy("place", "neighbor_id").count()
     assert mapping_of(ranked) == {(1, 0): 49_999, (1, 1): 1, (2, 1): 49_998, (2, 2): 2}

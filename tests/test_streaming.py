@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelmine.operators.als import AlsSettings
+from reelmine.operators.prediction.als import AlsSettings
 from reelmine.queries import streams, streams_sql
 from reelmine.sources.tables import SCHEMAS, read_table, table_path
 from reelmine.streaming.graph import CoratingEdges
