@@ -1,5 +1,7 @@
 """Small array helpers for the kernels."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -37,3 +39,15 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
     count, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def tables_of(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Regroup a stream of batches into tables of `rows` rows, and a last one of fewer."""
+    waiting = None
+    for batch in batches:
+        waiting = pa.Table.from_batches([*(waiting.to_batches() if waiting else []), batch])
+        while len(waiting) >= rows:
+            yield waiting.slice(0, rows)
+            waiting = waiting.slice(rows)
+    if waiting:
+        yield waiting

@@ -1,8 +1,12 @@
 """The sequential steps of graph clustering, each on a piece of graph that fits one task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from reelmine.kernels.arrays import tables_of
 from reelmine.kernels.search import LocalGraph, edge_credit
 
 
@@ -13,11 +17,19 @@ def label_components(edges: pa.Table) -> pa.Table:
         {
             "graph": pa.repeat(edges["graph"][0], len(graph.ids)),
             "id": graph.ids,
-            "component": graph.ids[_smallest_connected(graph)],
+            "component": graph.ids[smallest_connected(graph)],
         }
     )
 
 
+def label_fragments(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Label the components of every `limit` edges on their own, graph by graph."""
+    for edges in tables_of(batches, limit):
+        for name in edges["graph_name"].unique():
+            one_graph = edges.filter(pc.equal(edges["graph_name"], name))
+            yield from label_components(one_graph).to_batches()
+
+
 def splitting_steps(edges: pa.Table) -> pa.Table:
     """The removals that split a component, each with the total mass on either side.
 
@@ -54,7 +66,7 @@ def bisect(edges: pa.Table) -> pa.Table:
         billionths = np.floor(edge_credit(graph, everyone, by_paths=True) * 10**9 + 0.5)
         central = billionths.argmax()
         graph = LocalGraph(graph.ids, np.delete(graph.src, central), np.delete(graph.dst, central))
-        halves = _smallest_connected(graph)
+        halves = smallest_connected(graph)
     return pa.table(
         {
             "id": graph.ids,
@@ -87,7 +99,8 @@ def merge_greedily(edges: pa.Table, total_mass: int) -> pa.Table:
     return pa.table({"id": graph.ids, "target": graph.ids[group]})
 
 
-def _smallest_connected(graph: LocalGraph) -> np.ndarray:
+def smallest_connected(graph: LocalGraph) -> np.ndarray:
+    """For each vertex, the position of the first vertex that it is connected to."""
     leader = np.arange(len(graph.ids))
     src, dst = graph.src, graph.dst
     while len(src):

@@ -3,53 +3,55 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.kernels.clustering import label_components
+from reelmine.kernels.clustering import label_components, label_fragments
 from reelmine.operators.graph.adjacency import BOTH_ENDS, arcs
 from reelmine.plans import budgets
 from reelmine.plans.joins import join_both_ends, skew_safe_join
-from reelmine.plans.staging import materialize, materialize_counted, measure
+from reelmine.plans.staging import (
+    empty_table,
+    materialize,
+    materialize_counted,
+    measure,
+    stores_only_result,
+)
 
 log = logging.getLogger(__name__)
 
 
+@stores_only_result
 def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Label every vertex that has an edge with its `component`: the smallest id connected to it.
 
     Edges may repeat, run in either direction or be loops. Each value of the `by` columns is a
     graph of its own. Returns the `by` columns, `id` and `component`.
 
-    Every pass merges each vertex into the neighbor with the lowest hash, which shrinks chains,
-    stars and cliques alike by a constant factor (Lacki, Mirrokni and Wlodarczyk, 2018). Once no
-    more than `budgets.MERGE_EDGES` edges are left, a union-find finishes them.
+    Every task first merges the edges that it reads into fragments, `budgets.MERGE_EDGES` at a
+    time. Only the links between fragments that share a vertex are shuffled and merged further.
     """
     limit = budgets.MERGE_EDGES.get(edges.sparkSession)
-    graph_key = f"struct({', '.join(by)})" if by else "0"
-    remaining, edge_count = materialize_counted(
-        edges.selectExpr(f"{graph_key} AS graph", "bigint(src) AS src", "bigint(dst) AS dst")
+    graph_key = f"struct({', '.join(by or ['0 AS only'])})"
+    keyed = edges.selectExpr(
+        f"{graph_key} AS graph",
+        f"to_json({graph_key}) AS graph_name",
+        "bigint(src) AS src",
+        "bigint(dst) AS dst",
     )
-    merges: list[DataFrame] = []
-    while edge_count > limit:
-        log.info("Contracting %d edges", edge_count)
-        merges.append(materialize(_lowest_neighbors(remaining, salt=len(merges))))
-        remaining, edge_count = materialize_counted(_contract(remaining, merges[-1]))
-
-    schema = f"graph {dict(remaining.dtypes)['graph']}, id bigint, component bigint"
-    labels = remaining.groupBy("graph").applyInArrow(label_components, schema)
-    for merge in reversed(merges):
-        leaders = materialize(labels).withColumnRenamed("id", "leader")
-        labels = skew_safe_join(merge, leaders, ["graph", "leader"], "left").selectExpr(
-            "graph", "id", "coalesce(component, leader) AS component"
-        )
-    if merges:
-        names = labels.groupBy("graph", "component").agg(F.expr("min(id) AS name"))
-        labels = skew_safe_join(labels, names, ["graph", "component"]).selectExpr(
-            "graph", "id", "name AS component"
-        )
-    return materialize(labels.select(*[f"graph.{column}" for column in by], "id", "component"))
+    schema = f"graph {dict(keyed.dtypes)['graph']}, id bigint, component bigint"
+    fragments = materialize(keyed.mapInArrow(partial(label_fragments, limit=limit), schema))
+    leaders = fragments.groupBy("graph", "id").agg(F.expr("min(component) AS leader"))
+    links = (
+        skew_safe_join(fragments, leaders, ["graph", "id"])
+        .where("component <> leader")
+        .selectExpr("graph", "leader AS src", "component AS dst")
+        .distinct()
+    )
+    labels = _follow(leaders, _merge_linked(links, schema, limit))
+    return labels.select(*[f"graph.{column}" for column in by], "id", "component")
 
 
 def label_all(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -123,7 +125,7 @@ class ComponentGraph:
             most_edges="max(edge_count)",
         )
         labeled = skew_safe_join(edges, labels.withColumnRenamed("id", "src"), "src")
-        sized = skew_safe_join(labeled, sizes, "component")
+        sized = materialize(skew_safe_join(labeled, sizes, "component"))
         return cls(labels, sizes, sized, profile.most_edges or 0)
 
     def restricted_to(self, sizes: DataFrame) -> "ComponentGraph":
@@ -136,6 +138,41 @@ class ComponentGraph:
         return ComponentGraph(labels, sizes, edges, profile.most_edges or 0)
 
 
+def _merge_linked(links: DataFrame, schema: str, limit: int) -> DataFrame:
+    """`graph, id, component` of the fragments that `links` connect.
+
+    Every pass merges each one into the neighbor with the lowest hash, which shrinks chains, stars
+    and cliques alike by a constant factor (Lacki, Mirrokni and Wlodarczyk, 2018), until the last
+    `limit` links or fewer can be merged in one step.
+    """
+    remaining, link_count = materialize_counted(links)
+    merges: list[DataFrame] = []
+    while link_count > limit:
+        log.info("Contracting %d links", link_count)
+        merges.append(materialize(_lowest_neighbors(remaining, salt=len(merges))))
+        remaining, link_count = materialize_counted(_contract(remaining, merges[-1]))
+
+    labels = empty_table(links.sparkSession, schema)
+    if link_count:
+        labels = remaining.groupBy("graph").applyInArrow(label_components, schema)
+    if not merges:
+        return labels
+    for merge in reversed(merges):
+        labels = materialize(_follow(merge, labels))
+    names = labels.groupBy("graph", "component").agg(F.expr("min(id) AS name"))
+    return skew_safe_join(labels, names, ["graph", "component"]).selectExpr(
+        "graph", "id", "name AS component"
+    )
+
+
+def _follow(leaders: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give each vertex the label of its `leader`, or the leader itself if that has none."""
+    labels = labels.withColumnRenamed("id", "leader")
+    return skew_safe_join(leaders, labels, ["graph", "leader"], "left").selectExpr(
+        "graph", "id", "coalesce(component, leader) AS component"
+    )
+
+
 def _lowest_neighbors(edges: DataFrame, salt: int) -> DataFrame:
     """Pick as each vertex's `leader` the one with the lowest hash among it and its neighbors."""
     is_lower = f"xxhash64({salt}, lowest) < xxhash64({salt}, id)"

@@ -5,9 +5,10 @@ Parquet. Unlike a cache it survives the loss of executors, and it gives the opti
 size, so that Spark broadcasts a table only when it really is small.
 """
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from reelmine import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -58,9 +60,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` now and return the stored copy, in the session `spark` if one is given."""
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(spark, "stage"), spark)
+
+
+def stores_only_result[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Materialize what a step returns, and remove the tables that it staged on the way.
+
+    The step's first argument must be a DataFrame.
+    """
+
+    @functools.wraps(step)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = args[0].sparkSession
+        path = scratch_path(spark, "stage")
+        with scratch_scope(spark):
+            return _store(step(*args, **kwargs), path, spark)
+
+    return run
 
 
 def measure(rows: DataFrame, keep: str | None = None, **aggregates: str) -> tuple[DataFrame, Row]:
@@ -84,3 +100,25 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    with _shuffles_released(rows.sparkSession):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, unless the session says otherwise.
+
+    Nothing reads them again, yet they would fill the disks until the next garbage collection.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
