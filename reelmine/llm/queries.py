@@ -1,10 +1,25 @@
 """Each operator applied to a whole table of a data folder, as a function of `(spark, data_dir)`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelmine.llm.extraction import extract_main_text, fit_extractor, training_pages
+from reelmine.llm.language import identify_languages, learn_profiles
 from reelmine.llm.line_dedup import remove_repeated_lines
+from reelmine.llm.mixing import MeasuredCorpus, Mix, repeating_weights
+from reelmine.llm.neighbors import ProjectedIndex
+from reelmine.llm.packing import pack_documents
+from reelmine.llm.quality import judge_documents
 from reelmine.llm.shingle_join import similar_documents
 from reelmine.llm.tables import read_table
+from reelmine.llm.token_counts import count_tokens, lead_and_paragraphs
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
+    return pack_documents(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "piece", "start", "length", "crc32(token_ids) AS ids_crc32", "sequence_id", "offset"
+    )
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +31,57 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents whose three-word shingles are 90% similar, or more."""
     return similar_documents(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality signals, and whether it and its source pass the rules."""
+    return judge_documents(read_table(spark, data_dir, "documents"), host="source").select(
+        *"doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split(),
+        *"failed_rules host host_rate".split(),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the menus, adverts and comments around it."""
+    pages = read_table(spark, data_dir, "pages")
+    trees = fit_extractor(training_pages(pages))
+    return extract_main_text(pages, trees).select("page_id", "url", "text", "n_chars")
+
+
+def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens, and how they divide among its first sentence and its paragraphs."""
+    counted = count_tokens(read_table(spark, data_dir, "documents"), lead_and_paragraphs("text"))
+    return counted.selectExpr(
+        "doc_id",
+        "n_tokens",
+        "sections[0].n_tokens AS lead_tokens",
+        "n_tokens - sections[0].n_tokens AS body_tokens",
+        "n_crossing",
+        "sections.n_tokens AS section_tokens",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the `training_mix` takes."""
+    return training_mix(read_table(spark, data_dir, "documents")).report()
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return ProjectedIndex.of(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from the three quarters that are not `held_out`."""
+    is_held_out = F.expr("crc32(binary(string(doc_id))) % 4 = 2")
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out)
+    profiles = learn_profiles(docs.where("NOT held_out"))
+    identified = identify_languages(docs.select("doc_id", "held_out", "text"), profiles)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def training_mix(docs: DataFrame) -> Mix:
+    """150% of the words, weighted 3, 1, 2, 3, ... by source, with no source taken over twice."""
+    corpus = MeasuredCorpus.of(docs)
+    return corpus.mix(repeating_weights(corpus.sources(), (3, 1, 2)), share=1.5, max_repeats=2)

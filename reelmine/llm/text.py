@@ -43,8 +43,21 @@ def annotate(
     `columns` gets the document's text and may name the columns of `results`, which are null for a
     document without a result. No other column of `docs` is seen, so none can clash.
     """
-    added = columns(F.col("document.text"))
     joined = skew_safe_join(keyed_rows(docs), results, DOCUMENT_KEY, "left")
-    selected = {name.lower(): F.col("document")[name].alias(name) for name in docs.columns}
+    return _unwrap(joined, columns(F.col("document.text")))
+
+
+def with_fields(rows: DataFrame, function: Callable[[Column], Column], value: Column) -> DataFrame:
+    """Add the fields of a struct-valued Python function as columns, replacing any namesakes."""
+    # Spark would copy a deterministic function into a later filter, and so run it twice.
+    result = function.asNondeterministic()(value)
+    computed = rows.select(F.struct("*").alias("document"), result.alias("result"))
+    fields = computed.schema["result"].dataType.names
+    return _unwrap(computed, {name: F.col("result")[name] for name in fields})
+
+
+def _unwrap(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    names = rows.schema["document"].dataType.names
+    selected = {name.lower(): F.col("document")[name].alias(name) for name in names}
     selected |= {name: column.alias(name) for name, column in added.items()}
-    return joined.select(*selected.values())
+    return rows.select(*selected.values())
