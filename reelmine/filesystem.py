@@ -1,8 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,21 +32,29 @@ def holds_data(spark: SparkSession, location: str) -> bool:
     return any(entry.getPath().getName() != "_temporary" for entry in entries)
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file."""
+def file_size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file; 0 if there is none."""
     system, path = _locate(spark, location)
-    system.create(path).close()
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a uniquely named folder inside `parent`, and remove that folder afterwards."""
-    folder = f"{parent.rstrip('/')}/run-{uuid.uuid4().hex}"
-    system, path = _locate(spark, folder)
-    system.mkdirs(path)
-    try:
-        yield folder
-    finally:
+    return system.getFileStatus(path).getLen() if system.isFile(path) else 0
+
+
+def write_file(spark: SparkSession, location: str, content: bytes = b"") -> None:
+    """Create a small file, or replace its content."""
+    system, path = _locate(spark, location)
+    with closing(system.create(path)) as stream:
+        stream.write(content)
+
+
+class OwnFolder:
+    """A folder under a name that nothing else has, which makes it safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self._spark = spark
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove the folder, with whatever has been written to it."""
+        system, path = _locate(self._spark, self.path)
         system.delete(path, True)
 
 

@@ -17,6 +17,7 @@ from reelmine.plans.staging import (
     materialize,
     materialize_counted,
     measure,
+    release,
     stores_only_result,
 )
 
@@ -150,7 +151,9 @@ def _merge_linked(links: DataFrame, schema: str, limit: int) -> DataFrame:
     while link_count > limit:
         log.info("Contracting %d links", link_count)
         merges.append(materialize(_lowest_neighbors(remaining, salt=len(merges))))
-        remaining, link_count = materialize_counted(_contract(remaining, merges[-1]))
+        contracted, link_count = materialize_counted(_contract(remaining, merges[-1]))
+        release(remaining)
+        remaining = contracted
 
     labels = empty_table(links.sparkSession, schema)
     if link_count:

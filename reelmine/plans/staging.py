@@ -7,20 +7,21 @@ size, so that Spark broadcasts a table only when it really is small.
 
 import functools
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine import filesystem
+from reelmine.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,8 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    parent = _open_scope.get() or shared_folder(spark).rstrip("/")
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return _new_folder(spark, label).path
 
 
 @contextmanager
@@ -49,18 +49,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     DataFrames built inside the block cannot be read once it has ended.
     """
-    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
-        token = _open_scope.set(folder)
-        try:
-            yield
-        finally:
-            _open_scope.reset(token)
+    folder = OwnFolder(spark, shared_folder(spark), "run")
+    token = _open_scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` now and return the stored copy, in the session `spark` if one is given."""
     spark = spark or rows.sparkSession
-    return _store(rows, scratch_path(spark, "stage"), spark)
+    return _store(rows, _new_folder(spark, "stage"), spark)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that this module has stored and that nothing will read again.
+
+    Any other DataFrame, even one derived from such a table, is left alone.
+    """
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            folder.remove()
 
 
 def stores_only_result[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
@@ -72,9 +83,9 @@ def stores_only_result[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFra
     @functools.wraps(step)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
         spark = args[0].sparkSession
-        path = scratch_path(spark, "stage")
+        folder = _new_folder(spark, "stage")
         with scratch_scope(spark):
-            return _store(step(*args, **kwargs), path, spark)
+            return _store(step(*args, **kwargs), folder, spark)
 
     return run
 
@@ -102,10 +113,16 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, _open_scope.get() or shared_folder(spark), label)
+
+
+def _store(rows: DataFrame, folder: OwnFolder, spark: SparkSession) -> DataFrame:
     with _shuffles_released(rows.sparkSession):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[stored] = folder
+    return stored
 
 
 @contextmanager

@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelmine import filesystem
+from reelmine.plans.ordering import running_totals
+from reelmine.plans.staging import measure
 from reelmine.sources import layouts
 
 # The line for one scored pair, by kind of score.
 PAIR_FORMATS = {"similarity": "%d, %d, %s", "betweenness": "(%d,%d,%s)"}
 
-_OUTPUT_MARKER = "_REELMINE_OUTPUT"
+_OUTPUT_MARKER, _CLAIM_SUFFIX = "_REELMINE_OUTPUT", ".reelmine-claim"
+# The text that one part file of a report with very long lines gets at most, besides one piece.
+_FILE_CHARS = 1 << 27
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -67,21 +71,48 @@ def write_communities(labels: DataFrame, path: str) -> None:
 
 
 def write_lines(lines: DataFrame, path: str, spaced: bool = False) -> None:
-    """Write the pieces of a `layouts` report in order, each on a line of its own.
+    """Write the pieces of a `layouts` report, so that the part files in order hold whole lines.
 
     With `spaced`, a blank line goes before every `line_key` above 1.
+
+    Spark ends every row of a write with the same separator. The pieces that a line continues after
+    are therefore written apart, ending in the joint, each as the part file that its place calls for.
     """
     gap = "if(piece_no = 0 AND line_key > 1, '\\n', '')" if spaced else "''"
-    ordered = lines.orderBy("line_key", "piece_no").selectExpr(f"concat({gap}, piece)")
-    with _replacing(ordered, path) as writer:
+    order = ["line_key", "piece_no"]
+    pieces, found = measure(
+        lines.withColumn("piece", F.expr(f"concat({gap}, piece)")), cuts="count_if(continues)"
+    )
+    if not found.cuts:
+        with _replacing(pieces.orderBy(*order).select("piece"), path) as writer:
+            writer.text(path)
+        return
+    totals = running_totals(pieces, order, {"cuts": "int(continues)", "chars": "length(piece)"})
+    file_no = F.expr(f"int(chars DIV {_FILE_CHARS} + 2 * cuts - int(continues))")
+    placed, last = measure(totals.withColumn("file_no", file_no), number="max(file_no)")
+
+    def in_files(rows: DataFrame) -> DataFrame:
+        dealt = rows.repartitionById(last.number + 1, "file_no")
+        return dealt.sortWithinPartitions(*order).select("piece")
+
+    with _replacing(in_files(placed.where("NOT continues")), path) as writer:
         writer.text(path)
+        in_files(placed.where("continues")).write.mode("append").text(path, lineSep=layouts.JOINT)
 
 
 @contextmanager
 def _replacing(rows: DataFrame, path: str) -> Iterator[DataFrameWriter]:
-    """A writer that may overwrite `path`, unless a mistyped path would thereby destroy data."""
-    spark, marker = rows.sparkSession, f"{path}/{_OUTPUT_MARKER}"
-    if filesystem.holds_data(spark, path) and not filesystem.is_file(spark, marker):
+    """A writer that may overwrite `path`, unless a mistyped path would thereby destroy data.
+
+    A finished output holds a marker. Overwriting removes that, so a claim beside the folder vouches
+    for it from the start of a write until the marker is back.
+    """
+    spark, (parent, slash, name) = rows.sparkSession, path.rstrip("/").rpartition("/")
+    marker, claim = f"{path}/{_OUTPUT_MARKER}", f"{parent}{slash}.{name}{_CLAIM_SUFFIX}"
+    is_own = filesystem.is_file(spark, marker) or filesystem.file_size(spark, claim)
+    if filesystem.holds_data(spark, path) and not is_own:
         raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+    filesystem.write_file(spark, claim, b"writing\n")
     yield rows.write.mode("overwrite")
-    filesystem.touch(spark, marker)
+    filesystem.write_file(spark, marker)
+    filesystem.write_file(spark, claim)
