@@ -41,7 +41,9 @@ def training_pages(
         .limit(sample_pages)
         .select("html")
     )
-    prose = sample.mapInArrow(partial(kernel.prose_blocks, per_page=_BLOCKS_PER_PAGE), "text string")
+    prose = sample.mapInArrow(
+        partial(kernel.prose_blocks, per_page=_BLOCKS_PER_PAGE), "text string"
+    )
     words = " ".join(sorted(row.text for row in prose.collect())).split()
     numbers = spark.range(seed * layouts, (seed + 1) * layouts, numPartitions=layouts // 1_000 + 1)
     made = numbers.mapInArrow(partial(labeled_pages, words=words), "html string")
@@ -63,7 +65,8 @@ def fit_extractor(
         nodes, count = materialize_counted(nodes)
         if not count:
             raise ValueError("none of the pages tells its main text")
-        sample = nodes.where(F.col("draw") < max_nodes / count).toArrow().sort_by("draw")[:max_nodes]
+        sample = nodes.where(F.col("draw") < max_nodes / count).toArrow()
+    sample = sample.sort_by("draw")[:max_nodes]
     columns = to_matrix(sample["features"]).T.copy()
     return BoostedTrees.fit(columns, sample["label"].to_numpy(), trees, depth, seed)
 

@@ -33,7 +33,9 @@ class BoostedTrees(NamedTuple):
         cuts = [_cut_points(column) for column in columns]
         bins = np.stack([np.searchsorted(*each) for each in zip(cuts, columns)], 1).astype(np.uint8)
         shape = (trees, depth)
-        model = cls(np.zeros(shape, int), np.zeros(shape, np.float32), np.zeros((trees, 1 << depth)))
+        model = cls(
+            np.zeros(shape, int), np.zeros(shape, np.float32), np.zeros((trees, 1 << depth))
+        )
         log_odds = np.zeros(len(labels))
         for features, thresholds, leaves in zip(*model):
             likelihood = 0.5 + np.tanh(log_odds / 2) / 2
@@ -42,7 +44,8 @@ class BoostedTrees(NamedTuple):
             drawn = np.flatnonzero(chance.random(len(share)) < share)
             offered = chance.permutation(len(columns))[: (len(columns) + 1) // 2]
             weights = slopes[drawn] / share[drawn], curves[drawn] / share[drawn]
-            for level, (choice, cut) in enumerate(_questions(bins[drawn][:, offered], *weights, depth)):
+            questions = _questions(bins[drawn][:, offered], *weights, depth)
+            for level, (choice, cut) in enumerate(questions):
                 features[level] = offered[choice]
                 thresholds[level] = cuts[offered[choice]].take(cut, mode="clip")
             leaf = _leaf_of(columns, features, thresholds)

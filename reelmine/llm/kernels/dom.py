@@ -27,7 +27,7 @@ TAG_GROUPS = {
 WORD_GROUPS = {
     "story_word": "article story post entry prose hentry",
     "content_word": "content main body text primary",
-    "frame_word": "header masthead top head bottom hero",
+    "frame_word": "header masthead top head hero",
     "margin_word": (
         "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager topbar toolbar "
         "footer foot colophon copyright legal contentinfo sidebar side aside rail widget secondary "
@@ -43,7 +43,9 @@ WORD_GROUPS = {
 MARKS = {name: 1 << bit for bit, name in enumerate([*TAG_GROUPS, *WORD_GROUPS])}
 # The marks that speak for and against an element.
 PROMISING = MARKS["article"] | MARKS["main"] | MARKS["story_word"] | MARKS["content_word"]
-SUSPECT = sum(MARKS[name] for name in "margin footer form margin_word insert_word comment_word".split())
+SUSPECT = sum(
+    MARKS[name] for name in "margin footer form margin_word insert_word comment_word".split()
+)
 
 _TAG_MARKS = {tag: MARKS[name] for name, tags in TAG_GROUPS.items() for tag in tags.split()}
 _WORD_MARKS = {word: MARKS[name] for name, words in WORD_GROUPS.items() for word in words.split()}
@@ -128,7 +130,9 @@ class Page(HTMLParser):
             self._end_text(is_block)
             number = self._add_element(marks, label)
         self._levels_of[tag].append(len(self._open))
-        self._open.append(_Open(tag, number, tag if is_block else outer.block_tag, is_hidden, is_block))
+        self._open.append(
+            _Open(tag, number, tag if is_block else outer.block_tag, is_hidden, is_block)
+        )
 
     def handle_endtag(self, tag: str) -> None:
         levels = self._levels_of[tag]

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 
 from reelmine.kernels.arrays import from_matrix
+from reelmine.kernels.hashing import mix
 from reelmine.llm.kernels.boosting import BoostedTrees
 from reelmine.llm.kernels.chunks import bounds_of, owners_of, starts_run, text_ranges
 from reelmine.llm.kernels.dom import MAIN, MARKS, SUSPECT, UNLABELED, Node, Page
-from reelmine.llm.kernels.words import mix
 
 
 class Pages:
@@ -43,45 +43,50 @@ class Pages:
 
     def features(self) -> np.ndarray:
         """One row for each feature: marks, density of the subtree, siblings and landmarks."""
-        node, parent = self.node, self.node.parent
-        chars, links, stops, size, paragraphs, articles, headlines = map(
-            self.subtree_totals,
-            (node.chars, node.link_chars, node.stops, np.ones(len(parent)))
-            + (self.has("paragraph"), self.has("article"), self.has("headline")),
+        node, parent, number = self.node, self.node.parent, np.arange(len(self.page))
+        chars, links, stops, titled = map(
+            self.subtree_totals, (node.chars, node.link_chars, node.stops, node.title_chars)
         )
-        link_share, density, prose = links / np.maximum(chars, 1), chars / size, chars - links
-        page_share = prose / np.maximum(prose[self.root], 1)
-        columns = [marks & bit > 0 for marks in (node.marks, node.inherited_marks) for bit in MARKS.values()]
+        paragraphs, articles, headlines = (
+            self.subtree_totals(self.has(mark)) for mark in ("paragraph", "article", "headline")
+        )
+        density = chars / self.subtree_totals(np.ones(len(number)))
+        link_share, prose = _share(links, chars), chars - links
+        page_share = _share(prose, prose[self.root])
+        marks = (node.marks, node.inherited_marks)
+        columns = [each & bit > 0 for each in marks for bit in MARKS.values()]
         columns += [node.is_text, node.depth, chars, link_share, density, page_share, paragraphs]
-        columns += [stops / np.maximum(chars, 1), articles, articles[self.root], headlines]
+        columns += [_share(stops, chars), _share(titled, chars)]
+        columns += [articles, articles[self.root], headlines]
 
         siblings = np.argsort(parent, kind="stable")
-        before, after = np.arange(len(parent)), np.arange(len(parent))
-        adjacent = np.flatnonzero(~starts_run(parent[siblings], node.depth[siblings]))
-        before[siblings[adjacent]], after[siblings[adjacent - 1]] = siblings[[adjacent - 1, adjacent]]
-        columns += [np.bincount(parent)[parent], chars / np.maximum(chars[parent], 1)]
+        later = np.flatnonzero(~starts_run(parent[siblings], node.depth[siblings]))
+        before, after = number.copy(), number.copy()
+        before[siblings[later]], after[siblings[later - 1]] = siblings[later - 1], siblings[later]
+        columns += [np.bincount(parent)[parent], _share(chars, chars[parent])]
         columns += [each[kin] for each in (link_share, density) for kin in (parent, before, after)]
 
-        # A suspect name on a wrapper of the whole story, as in `has-sidebar`, means nothing.
-        is_vague = node.marks & SUSPECT & ~(MARKS["margin_word"] | MARKS["form"]) == 0
-        is_wrapper = (node.depth == 0) | is_vague & ((headlines > 0) | (page_share > 0.8))
-        is_suspected = ~is_wrapper[node.suspect]
-        for level in self._levels:
-            is_suspected[level] |= is_suspected[parent[level]]
-        columns += [is_suspected, page_share[node.suspect], np.sign(node.promising - node.suspect)]
+        is_suspected = self._suspected(wraps_story=(headlines > 0) | (page_share > 0.8))
         own_prose = (node.chars - node.link_chars) * np.where(is_suspected, 0.01, 1.0)
         trusted = self.subtree_totals(own_prose)
-        columns += [trusted / np.maximum(trusted[self.root], 1), trusted / np.maximum(chars, 1)]
+        columns += [is_suspected, page_share[node.suspect], np.sign(node.promising - node.suspect)]
+        columns += [_share(trusted, trusted[self.root]), _share(trusted, chars)]
+
+        is_story = (self.has("article") | self.has("story_word")) & ~is_suspected
+        is_promising = (node.promising == number) & (node.depth > 0) & ~is_suspected
+        for kin in (number, parent, node.promising):
+            columns += [is_story[kin], is_promising[kin], self.subtree_totals(is_promising)[kin]]
+        promise = is_promising[node.promising] * 1.0 + is_story[node.promising]
 
-        is_promised = node.promising != self.root
+        prominence = 1 + 4 * self.has("headline") + 6 * _share(titled, chars) + 2 * promise
+        prominence *= (1 - 0.6 * link_share) * (1 - 0.8 * is_suspected)
+        prominence *= np.minimum(chars, 20) ** 0.5
         holder = np.where(self.has("paragraph")[parent], parent[parent], parent)
-        held = np.bincount(holder, own_prose * (1 + 2 * is_promised), len(parent))
-        is_titled = self.subtree_totals(node.title_chars) > chars / 2
-        headline_rank = (self.has("headline") | self.has("heading")) * (
-            4 + 4 * self.has("headline") + 5 * is_titled + is_promised - 3 * is_suspected
-        ) * (1 - link_share / 2) * np.minimum(chars, 20)
-        columns.append(is_titled)
-        for rank in (headline_rank, held):
+        held = np.bincount(holder, own_prose * (1 + 2 * promise), len(number))
+        for rank in (
+            prominence * (self.has("headline") | self.has("heading")),
+            _share(held, self.subtree_totals(held)[self.root]),
+        ):
             columns += self._relations_to_best(rank, trusted)
         return np.stack(columns, dtype=np.float32)
 
@@ -118,12 +123,22 @@ class Pages:
         node = self.node
         is_annotated = self.subtree_totals(node.label != UNLABELED)[self.root] > 0
         headed = self.has("article") & (self.subtree_totals(self.has("headline")) > 0)
-        is_plain = (self.subtree_totals(self.has("article")) == 1) & (self.subtree_totals(headed) == 1)
+        is_plain = self.subtree_totals(self.has("article")) == 1
+        is_plain &= self.subtree_totals(headed) == 1
         in_article = node.inherited_marks & (MARKS["article"] | SUSPECT) == MARKS["article"]
         is_main = np.where(is_annotated, node.label == MAIN, in_article) & (node.is_text > 0)
         holds_main = self.subtree_totals(is_main) > 0
         return holds_main, is_annotated | (is_plain & holds_main)[self.root]
 
+    def _suspected(self, wraps_story: np.ndarray) -> np.ndarray:
+        """Which nodes lie in a suspect element; a wrapper named like `has-sidebar` is none."""
+        node = self.node
+        is_vague = node.marks & SUSPECT & ~(MARKS["margin_word"] | MARKS["form"]) == 0
+        is_suspected = (node.marks & SUSPECT > 0) & ~(is_vague & wraps_story) & (node.is_text == 0)
+        for level in self._levels:
+            is_suspected[level] |= is_suspected[node.parent[level]]
+        return is_suspected
+
     def _relations_to_best(self, rank: np.ndarray, prose: np.ndarray) -> list[np.ndarray]:
         """Where each node lies relative to its page's first node of the highest positive rank.
 
@@ -138,7 +153,10 @@ class Pages:
         nearer, path = prose[landmark], np.flatnonzero(is_above & (depth > 0))
         nearer[self.node.parent[path]] = prose[path]
         relations = [
+            rank[landmark],
+            depth[meeting],
             nearer[meeting] - prose[landmark],
+            _share(prose[meeting], prose[self.root]),
             self.node.promising == self.node.promising[landmark],
             np.sign(number - landmark),
             depth - depth[meeting],
@@ -186,5 +204,9 @@ def main_texts(columns: Iterator[pa.Array], trees: BoostedTrees) -> Iterator[pa.
         yield pa.StructArray.from_arrays([pa.array(texts, pa.string())], ["text"])
 
 
+def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return part / np.maximum(whole, 1)
+
+
 def _parsed(htmls: pa.Array) -> Iterator[Pages]:
     return (Pages(htmls[rows].to_pylist()) for rows in text_ranges(htmls))

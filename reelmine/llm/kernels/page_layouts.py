@@ -23,7 +23,7 @@ _PARTS = {
     "header": ("header", "header masthead site-header top topbar"),
     "menu": ("nav", "nav navbar menu main-menu breadcrumbs links"),
     "sidebar": ("aside", "sidebar side rail widget related popular related-posts"),
-    "footer": ("footer", "footer site-footer bottom copyright legal"),
+    "footer": ("footer", "footer site-footer copyright legal"),
     "insert": (None, WORD_GROUPS["insert_word"]),
     "comments": (None, WORD_GROUPS["comment_word"]),
     "comment": ("article", "comment reply post item"),
@@ -31,7 +31,9 @@ _PARTS = {
 }
 
 
-def labeled_pages(batches: Iterator[pa.RecordBatch], words: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def labeled_pages(
+    batches: Iterator[pa.RecordBatch], words: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """For each `id`, the `html` of a page whose elements say which text is the main one."""
     words = words or ["word", "after", "word."]
     for batch in batches:
@@ -47,8 +49,9 @@ class _Layout:
         self._headline = self._text(1, 14)
 
     def page(self) -> str:
-        comments = self._maybe(0.5, self._comments())
-        inside, outside = (comments, "") if self._is(0.3 * self._named) else ("", comments)
+        inside, outside = self._maybe(0.5, self._comments(always_named=True)), ""
+        if not self._is(0.3 * self._named):
+            inside, outside = "", self._maybe(0.5, self._comments())
         column = self._maybe(0.3, self._insert()) + self._story(inside)
         column += self._maybe(0.3, self._sidebar()) + outside + self._maybe(0.2, self._form())
         columns = [self._part("column", column) if self._is(0.6) else column]
@@ -67,7 +70,8 @@ class _Layout:
     def _story(self, ending: str) -> str:
         if self._is(0.02 * self._named):
             return ""
-        style = self._chance.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>"], [8, 1, 1])[0]
+        styles = ["<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"]
+        (style,) = self._chance.choices(styles, [14, 3, 1, 2])
         longest = self._chance.choice([4, 40, 120, 120, 250] if self._named else [80, 120, 250])
         blocks = [style.format(self._text(longest // 4, longest))]
         for _ in range(self._chance.choice([0, 1, 2, 3, 5, 8, 14])):
@@ -75,14 +79,18 @@ class _Layout:
             blocks.append(style.format(self._prose(1, longest)))
         if self._is(0.15):
             cut = len(blocks) // 2
-            blocks = [f"<section>{''.join(each)}</section>" for each in (blocks[:cut], blocks[cut:])]
-        body = self._part("story_body", "".join(blocks)) if self._is(0.35) else "".join(blocks)
+            blocks = [
+                f"<section>{''.join(each)}</section>" for each in (blocks[:cut], blocks[cut:])
+            ]
+        body = "".join(blocks)
+        while self._is(0.35):
+            body = self._part("story_body", body, "main")
         tag = self._chance.choices(["h1", "h2"], [9, 1])[0]
         headline = self._maybe(0.92, f'<{tag} {LABEL_ATTRIBUTE}="main">{self._headline}</{tag}>')
         headline = self._part("story_head", headline) if self._is(0.2) else headline
-        above, within = (headline, "") if self._is(0.08) else ("", headline)
+        above, within = (headline, "") if self._is(0.1 * self._named) else ("", headline)
         ending = self._maybe(0.3, self._intruder()) + ending
-        return above + self._part("story", within + body + ending, "main")
+        return above + self._part("story", within + body + ending, "main", always_named=bool(above))
 
     def _feature(self) -> str:
         """Something in a story other than a paragraph."""
@@ -95,6 +103,7 @@ class _Layout:
                 f"<ul>{''.join(f'<li>{item}</li>' for item in items)}</ul>",
                 f"<blockquote><p>{self._text(3, 60)}</p></blockquote>",
                 f"<pre>{self._text(3, 60)}</pre>",
+                f"<figure><img><figcaption>{self._text(2, 20)}</figcaption></figure>",
                 f"<table>{rows}</table>",
             ]
         )
@@ -133,7 +142,7 @@ class _Layout:
     def _form(self) -> str:
         return f'<form {LABEL_ATTRIBUTE}="other">{self._paragraphs(1, 30)}<input></form>'
 
-    def _comments(self) -> str:
+    def _comments(self, always_named: bool = False) -> str:
         longest = self._chance.choice([20, 60, 160] if self._named else [20, 50])
         byline = self._chance.choice(["", "<div>{}</div>", "<b>{}</b> ", "<p><a>{}</a></p>"])
         comments = [
@@ -143,9 +152,12 @@ class _Layout:
         listed = "".join(self._part("comment", each) for each in comments)
         if self._is(0.25):
             listed = f"<ol>{''.join(f'<li>{each}</li>' for each in comments)}</ol>"
-        return self._part("comments", self._maybe(0.6, f"<h3>{self._text(1, 2)}</h3>") + listed)
+        heading = self._maybe(0.6, f"<h3>{self._text(1, 2)}</h3>")
+        return self._part("comments", heading + listed, always_named=always_named)
 
-    def _part(self, kind: str, content: str, label: str = "other", always_named: bool = False) -> str:
+    def _part(
+        self, kind: str, content: str, label: str = "other", always_named: bool = False
+    ) -> str:
         tag, names = _PARTS[kind]
         name = self._chance.choice(names.split()) if always_named or self._is(self._named) else ""
         if tag and self._is(self._semantic):
@@ -168,7 +180,9 @@ class _Layout:
     def _paragraphs(self, most: int, longest: int) -> str:
         if self._is(0.35):
             return self._prose(2, longest)
-        return "".join(f"<p>{self._prose(2, longest)}</p>" for _ in range(self._chance.randint(1, most)))
+        return "".join(
+            f"<p>{self._prose(2, longest)}</p>" for _ in range(self._chance.randint(1, most))
+        )
 
     def _prose(self, shortest: int, longest: int) -> str:
         aside = self._maybe(0.15, f" {self._link(1, 4)} {self._text(1, 9)}")
