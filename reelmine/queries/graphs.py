@@ -113,7 +113,7 @@ def girvan_newman_bisection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected communities of high modularity, found without betweenness."""
-    return _of_users(agglomerative.modularity_communities(club_graph(spark, data_dir)))
+    return _of_users(agglomerative.modularity_communities(club_edges(spark, data_dir)))
 
 
 def edge_structural_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def community_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame
         "components": graph.labels.toDF("id", "community"),
         "divisive": divisive.Division.of(graph).best_communities(),
         "structural": structural.structural_communities(graph.labels.select("id"), edges),
-        "modularity": agglomerative.modularity_communities(graph),
+        "modularity": agglomerative.modularity_communities(edges),
     }
     return modularity.compare_partitions(edges, partitions)
 
