@@ -9,7 +9,7 @@ from reelmine.operators.history import PAIR
 from reelmine.operators.prediction import als, baselines, item_cf
 from reelmine.operators.prediction.holdout import Holdout
 from reelmine.operators.prediction.imputation import HIGHEST, LOWEST
-from reelmine.plans.staging import materialize
+from reelmine.plans.staging import materialize, stores_only_result
 
 _SIGNALS = ("als_score", "item_cf_score", "user_mean", "movie_mean")
 # Pulls the weights towards zero, and so towards the training mean, where examples are few.
@@ -30,34 +30,37 @@ def blended_predictions(
 
     A repeatable `probe_share` of the training ratings is hidden from both predictors, and their
     scores for it teach the blend: one set of least-squares weights for each `source`, which is
-    `both`, `als`, `item_cf` or, where neither has a score, `means`. The held-out ratings play no
-    part. Returns `user_id, movie_id, als_score, item_cf_score, source, prediction`.
+    `both`, `als`, `item_cf` or, where neither has a score, `means`. The requested pairs are then
+    scored from all training ratings; the held-out ones play no part. Returns
+    `user_id, movie_id, als_score, item_cf_score, source, prediction`.
     """
     is_probe = hash_fraction(*PAIR) < probe_share
-    learning = split.train.where(~is_probe)
-    wanted = materialize(
-        split.train.where(is_probe).unionByName(split.pairs, allowMissingColumns=True)
+    probe = materialize(split.train.where(is_probe))
+    examples = _signals(probe, split.train.where(~is_probe), split.train_mean, settings)
+    blend = F.col("global_mean") + dot("weights", "deviations")
+    clamped = F.when(blend < LOWEST, LOWEST).when(blend > HIGHEST, HIGHEST).otherwise(blend)
+    return (
+        _signals(split.pairs, split.train, split.train_mean, settings)
+        .withColumn("weights", _learned_weights(examples))
+        .select(*PAIR, "als_score", "item_cf_score", "source", clamped.alias("prediction"))
     )
-    pairs = wanted.select(*PAIR)
-    signals = baselines.with_means(wanted, learning)
+
+
+@stores_only_result
+def _signals(
+    wanted: DataFrame, train: DataFrame, mean: float | None, settings: als.AlsSettings
+) -> DataFrame:
+    """Add each predictor's score, the `source`, and the signals' `deviations` from the mean."""
+    pairs, signals = wanted.select(*PAIR), baselines.with_means(wanted, train)
     for name, scores in (
-        ("als_score", als.fit(learning, settings).score(pairs)),
-        ("item_cf_score", item_cf.score(learning, pairs)),
+        ("als_score", als.fit(train, settings).score(pairs)),
+        ("item_cf_score", item_cf.score(train, pairs)),
     ):
         usable = scores.where(F.col("prediction").between(LOWEST, HIGHEST))
         signals = signals.join(usable.selectExpr(*PAIR, f"prediction AS {name}"), PAIR, "left")
     deviations = ", ".join(f"coalesce({name} - global_mean, 0D)" for name in _SIGNALS)
-    signals = materialize(
-        signals.withColumn("global_mean", F.lit(split.train_mean).cast("double")).selectExpr(
-            "*", f"{_SOURCE} AS source", f"array({deviations}) AS deviations"
-        )
-    )
-    blend = F.col("global_mean") + dot("weights", "deviations")
-    clamped = F.when(blend < LOWEST, LOWEST).when(blend > HIGHEST, HIGHEST).otherwise(blend)
-    return (
-        signals.where("rating IS NULL")
-        .withColumn("weights", _learned_weights(signals.where("rating IS NOT NULL")))
-        .select(*PAIR, "als_score", "item_cf_score", "source", clamped.alias("prediction"))
+    return signals.withColumn("global_mean", F.lit(mean).cast("double")).selectExpr(
+        "*", f"{_SOURCE} AS source", f"array({deviations}) AS deviations"
     )
 
 

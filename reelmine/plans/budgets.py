@@ -43,6 +43,8 @@ TILE_WIDTH = Budget("spark.reelmine.tileWidth", 4_096)
 PAGE_MEMBERS = Budget("spark.reelmine.pageMembers", 512)
 # Sets that may share a member before overlap searches stop pairing them through it.
 CROWD_SIZE = Budget("spark.reelmine.crowdSize", 500)
+# Crowds that one set may list in a row; with more of them, all sets keep theirs in pages.
+LISTED_CROWDS = Budget("spark.reelmine.listedCrowds", 65_536)
 # Basket entries that one task turns into bitsets.
 CHUNK_ENTRIES = Budget("spark.reelmine.chunkEntries", 1_000_000)
 # Distinct items that one task keeps bitsets for.
@@ -54,7 +56,7 @@ WINDOW_ROWS = Budget("spark.reelmine.windowRows", 1_000_000)
 # Votes for recommended movies that one task adds up.
 VOTE_ROWS = Budget("spark.reelmine.voteRows", 2_000_000)
 # Ratings in one block of the factorization.
-BLOCK_RATINGS = Budget("spark.reelmine.blockRatings", 5_000_000)
+BLOCK_RATINGS = Budget("spark.reelmine.blockRatings", 1_000_000)
 # User and movie pairs that one task scores when it recommends from factors.
 TILE_SCORES = Budget("spark.reelmine.tileScores", 100_000_000)
 # Edges of a component that one task searches in memory.
@@ -65,9 +67,9 @@ SEARCH_STEPS = Budget("spark.reelmine.searchSteps", 200_000_000)
 JOIN_SEARCH_STEPS = Budget("spark.reelmine.joinSearchSteps", 20_000_000)
 # Edges that one task merges into components.
 MERGE_EDGES = Budget("spark.reelmine.mergeEdges", 200_000)
-# Edges of a component on which one task runs a step-by-step clustering.
+# Edges of a component that one task bisects.
 CLUSTER_EDGES = Budget("spark.reelmine.clusterEdges", 20_000)
 # Rows of a backfill per partition of a stream's state.
 STATE_ROWS = Budget("spark.reelmine.stateRows", 2_000_000)
-# Entries on one line of a text report before it continues on the next.
+# Entries of one line of a text report that are put together in one row.
 LINE_ENTRIES = Budget("spark.reelmine.lineEntries", 1_000_000)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.prediction import als, als_studies, blending, evaluation, imputation
 from reelmine.operators.prediction.holdout import hold_out
+from reelmine.plans.staging import materialize
 from reelmine.queries import inputs
 from reelmine.sources.tables import SCHEMAS, read_table
 from tests.support.comparison import assert_same_rows, mapping_of, rows_of
@@ -63,14 +64,16 @@ def test_the_model_beats_the_mean_on_held_out_ratings(split, model):
     assert np.sum(own < 1) > np.sum(baseline < 1)
 
 
-def test_a_movie_trained_in_shards_predicts_as_well(split, model, shrink):
-    shrink(BLOCK_RATINGS=20_000)
+def test_splitting_users_and_movies_over_blocks_changes_no_factor(split, shrink):
+    whole = als.fit(split.train, QUICK)
+    shrink(BLOCK_RATINGS=2_000)
     training_set = als.TrainingSet.of(split.train)
-    sharded = training_set.fit()
-    assert training_set.sharded_kinds == ["movie"]
-    assert_same_rows(sharded.factors.drop("factors"), model.factors.drop("factors"))
-    own, whole = (errors(each.score(split.truth), 0)[0] for each in (sharded, model))
-    assert np.median(own) < 1.1 * np.median(whole)
+    assert all(side.count > side.whole for side in training_set.sides.values())
+    divided = als.FactorModel(training_set.factors(QUICK))
+    assert_same_rows(divided.factors.drop("factors"), whole.factors.drop("factors"))
+    for kind in als.KINDS:
+        one, other = (list(vectors(each, kind).values()) for each in (divided, whole))
+        assert np.allclose(one, other, rtol=0, atol=1e-8)
 
 
 def test_held_out_values_never_reach_the_model(spark, odd_dir):
@@ -158,8 +161,10 @@ def test_predictors_are_compared_on_their_common_pairs(split):
     )
 
 
-def test_the_blend_covers_every_pair_and_beats_its_parts(split):
-    blend = blending.blended_predictions(split)
+def test_the_blend_covers_every_pair_and_beats_its_parts(split, model):
+    blend = materialize(blending.blended_predictions(split))
+    warm = blend.join(model.score(split.pairs), ["user_id", "movie_id"], "left_semi")
+    assert warm.where("als_score IS NULL").count() < 0.01 * warm.count()
     in_range = blend.where("prediction BETWEEN 0 AND 5")
     assert_same_rows(in_range.select("user_id", "movie_id"), split.pairs)
     both = split.with_truth(blend).where("source = 'both'")
