@@ -77,28 +77,6 @@ def bisect(edges: pa.Table) -> pa.Table:
     )
 
 
-def merge_greedily(edges: pa.Table, total_mass: int) -> pa.Table:
-    """Keep merging the two groups that raise modularity most (Clauset, Newman and Moore, 2004)."""
-    graph = LocalGraph.of(edges)
-    size = len(graph.ids)
-    mass = _vertex_masses(graph, edges).astype(np.float64)
-    src, dst, weights = graph.src, graph.dst, edges["weight"].to_numpy()
-    group = np.arange(size)
-    while len(src):
-        links = np.minimum(src, dst) * size + np.maximum(src, dst)
-        links, link_of_edge = np.unique(links, return_inverse=True)
-        (src, dst), weights = np.divmod(links, size), np.bincount(link_of_edge, weights)
-        gains = total_mass * weights - mass[src] * mass[dst]
-        best = gains.argmax()
-        if gains[best] <= 0:
-            break
-        mass[src[best]] += mass[dst[best]]
-        group[group == dst[best]] = src[best]
-        between = group[src] != group[dst]
-        src, dst, weights = group[src[between]], group[dst[between]], weights[between]
-    return pa.table({"id": graph.ids, "target": graph.ids[group]})
-
-
 def smallest_connected(graph: LocalGraph) -> np.ndarray:
     """For each vertex, the position of the first vertex that it is connected to."""
     leader = np.arange(len(graph.ids))

@@ -1,136 +1,133 @@
-"""Communities of high modularity, grown from single vertices without computing betweenness."""
+"""Communities of high modularity, grown from single vertices without computing betweenness.
+
+This is the Louvain method (Blondel and others, 2008) in joins, whatever the size of the graph.
+Gains are whole numbers and every choice is a hash of the ids, so reruns agree.
+"""
 
 import logging
 from dataclasses import dataclass
+from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelmine.functions.numeric import hash_bucket
-from reelmine.kernels.clustering import merge_greedily
+from reelmine.functions.numeric import hash_fraction
 from reelmine.operators.graph.adjacency import BOTH_ENDS, arcs, degrees
-from reelmine.operators.graph.components import ComponentGraph, label_all
-from reelmine.plans import budgets
-from reelmine.plans.joins import join_both_ends, skew_safe_join, spread_groups
-from reelmine.plans.staging import materialize, materialize_counted, measure
+from reelmine.operators.graph.components import label_all
+from reelmine.plans.joins import join_both_ends, skew_safe_join
+from reelmine.plans.staging import materialize, measure, release, stores_only_result
 
 log = logging.getLogger(__name__)
 
+# Vertices move on within a level while a sweep adds at least this share of the level's gain.
+_WORTHWHILE = 0.02
+
 
 @dataclass(frozen=True)
-class _Groups:
-    """A graph whose vertices stand for connected groups of original vertices.
+class _Level:
+    """A graph whose vertices stand for groups of original vertices.
 
     Attributes:
-        vertices: `id, component, mass`; the mass is the total degree of the group.
-        edges: `component, src, dst, weight`; the weight counts the original edges.
+        vertices: `id, mass`; the mass is the total degree of the group.
+        edges: `src, dst, weight`; the weight counts the original edges.
     """
 
     vertices: DataFrame
     edges: DataFrame
-
-    def in_components(self, components: DataFrame, how: str = "left_semi") -> "_Groups":
-        return _Groups(
-            skew_safe_join(self.vertices, components, "component", how),
-            skew_safe_join(self.edges, components, "component", how),
-        )
-
-    def oversized(self, limit: int) -> DataFrame:
-        return self.edges.groupBy("component").count().where(f"count > {limit}")
-
-    def merged(self, mergers: DataFrame) -> "_Groups":
-        """Fold each `id` of `mergers` into its `target`."""
-        vertices = (
-            self.vertices.join(mergers, "id", "left")
-            .groupBy(F.expr("coalesce(target, id) AS id"), "component")
-            .agg(F.expr("sum(mass) AS mass"))
-        )
-        ends = "coalesce(src_target, src), coalesce(dst_target, dst)"
+    total_mass: int
+
+    def moved(self) -> DataFrame | None:
+        """`id, mass, community` after sweeps of moves, or None if no move raises modularity.
+
+        Vertices that move at once can spoil each other's gains. A sweep is therefore kept only if
+        modularity rose, and is otherwise tried again with half as many. The best move always takes
+        part, and would succeed alone.
+        """
+        state, start = self._appraise(self.vertices.selectExpr("id", "mass", "id AS community"))
+        if not start.movers:
+            return None
+        reached, share = start, 0.5
+        for sweep in count():
+            is_moving = (hash_fraction(str(sweep), "id") < share) | (F.col("id") == reached.keenest)
+            community = F.when(is_moving, F.col("best")).otherwise(F.col("community"))
+            trial, result = self._appraise(state.select("id", "mass", community.alias("community")))
+            gain = result.quality - reached.quality
+            if gain <= 0:
+                release(trial)
+                share /= 2
+                continue
+            release(state)
+            state, reached, share = trial, result, min(1.5 * share, 1)
+            if not result.movers or gain / (result.quality - start.quality) < _WORTHWHILE:
+                log.info("A level took %d sweeps", sweep + 1)
+                return state.select("id", "mass", "community")
+
+    def merged(self, state: DataFrame) -> "_Level":
+        """The graph of the communities."""
+        vertices = state.groupBy(F.expr("community AS id")).agg(F.expr("sum(mass) AS mass"))
+        ends = "src_community, dst_community"
         edges = (
-            join_both_ends(self.edges, mergers, "id", BOTH_ENDS, "left")
-            .selectExpr("component", f"least({ends}) AS src", f"greatest({ends}) AS dst", "weight")
-            .where("src <> dst")
-            .groupBy("component", "src", "dst")
+            join_both_ends(self.edges, state.drop("mass"), "id", BOTH_ENDS)
+            .where("src_community <> dst_community")
+            .groupBy(F.expr(f"least({ends}) AS src"), F.expr(f"greatest({ends}) AS dst"))
             .agg(F.expr("sum(weight) AS weight"))
         )
-        return _Groups(materialize(vertices), materialize(edges))
-
-
-def modularity_communities(graph: ComponentGraph, sweeps: int = 8) -> DataFrame:
-    """`id, community` of a partition with high modularity and connected communities.
-
-    Components within `budgets.CLUSTER_EDGES` are merged greedily, best merger first, in one task
-    each. Larger ones are first coarsened with joins (the Louvain method; Blondel et al., 2008),
-    taking `sweeps` passes per level, until they fit or no vertex gains by moving.
-    """
-    limit = budgets.CLUSTER_EDGES.get(graph.edges.sparkSession)
-    vertices, totals = measure(
-        graph.labels.join(degrees(graph.edges).toDF("id", "mass"), "id"),
-        mass="coalesce(sum(mass), 0)",
-    )
-    total_mass = totals.mass
-    groups = _Groups(vertices, graph.edges.selectExpr("component", "src", "dst", "1L AS weight"))
-    labels = vertices.selectExpr("id", "id AS community")
-    oversized = graph.sizes.where(f"edge_count > {limit}")
-    coarsening = graph.most_edges > limit
-    while coarsening:
-        mergers, merger_count = materialize_counted(
-            _local_mergers(groups.in_components(oversized), total_mass, sweeps)
+        return _Level(materialize(vertices), materialize(edges), self.total_mass)
+
+    def _appraise(self, state: DataFrame) -> tuple[DataFrame, Row]:
+        """Find each vertex's `best` community, and the partition's `quality`.
+
+        The quality is modularity times the squared total mass, less a constant of the level.
+        """
+        neighbors = state.selectExpr("id AS neighbor", "community AS option")
+        options = (
+            skew_safe_join(arcs(self.edges, "weight"), neighbors, "neighbor")
+            .select("id", "option", "weight")
+            .unionByName(state.selectExpr("id", "community AS option", "0L AS weight"))
+            .groupBy("id", "option")
+            .agg(F.expr("sum(weight) AS weight"))
+        )
+        masses = state.groupBy(F.expr("community AS option")).agg(F.expr("sum(mass) AS all_mass"))
+        others = "all_mass - if(option = community, mass, 0)"
+        worth = F.lit(self.total_mass).cast("decimal(18)") * F.col("weight") - F.expr(
+            f"CAST(mass AS DECIMAL(16)) * ({others})"
+        )
+        choices = (
+            skew_safe_join(skew_safe_join(options, masses, "option"), state, "id")
+            .withColumn("worth", worth)
+            .groupBy("id", "mass", "community")
+            .agg(
+                F.expr("max(struct(worth, option = community, option)) AS top"),
+                F.expr("max(worth) FILTER (WHERE option = community) AS worth"),
+            )
+            .selectExpr("*", "top.option AS best")
+        )
+        return measure(
+            choices,
+            quality="sum(worth)",
+            movers="count_if(best <> community)",
+            keenest="max_by(id, struct(top.worth - worth, id))",
         )
-        groups, labels = groups.merged(mergers), materialize(_relabel(labels, mergers))
-        oversized, oversized_count = materialize_counted(groups.oversized(limit))
-        log.info("Merged %d groups; %d components are still large", merger_count, oversized_count)
-        coarsening = merger_count > 0 and oversized_count > 0
-
-    def merge(edges: pa.Table) -> pa.Table:
-        return merge_greedily(edges, total_mass)
-
-    fitting = groups.in_components(oversized, "left_anti").edges
-    weighed = join_both_ends(fitting, groups.vertices.select("id", "mass"), "id", BOTH_ENDS)
-    mergers = spread_groups(weighed, "component").applyInArrow(merge, "id bigint, target bigint")
-    return _relabel(labels, mergers)
-
-
-def _relabel(labels: DataFrame, mergers: DataFrame) -> DataFrame:
-    targets = mergers.withColumnRenamed("id", "community")
-    return skew_safe_join(labels, targets, "community", "left").selectExpr(
-        "id", "coalesce(target, community) AS community"
-    )
-
-
-def _local_mergers(groups: _Groups, total_mass: int, sweeps: int) -> DataFrame:
-    """One level of coarsening, as `id, target` for the vertices that join another."""
-    links = materialize(arcs(groups.edges, "weight"))
-    state = groups.vertices.selectExpr("id", "mass", "id AS community")
-    for sweep in range(sweeps):
-        state = materialize(_move_vertices(state, links, total_mass, sweep))
-    # Simultaneous moves can leave a community in pieces; taking them apart only raises modularity.
-    inner = join_both_ends(groups.edges, state.drop("mass"), "id", BOTH_ENDS).where(
-        "src_community = dst_community"
-    )
-    return label_all(state.select("id"), inner).toDF("id", "target").where("id <> target")
 
 
-def _move_vertices(state: DataFrame, links: DataFrame, total_mass: int, sweep: int) -> DataFrame:
-    """Let half of the vertices join the adjacent community that raises modularity most.
+@stores_only_result
+def modularity_communities(edges: DataFrame) -> DataFrame:
+    """`id, community` of a partition with high modularity and connected communities.
 
-    The other half moves in the next sweep, which keeps neighbors from swapping places forever.
+    Vertices move to better communities, the communities become the vertices of the next level, and
+    this goes on until no merger of two of them raises modularity.
     """
-    is_moving = hash_bucket(2, str(sweep // 2), "id") == sweep % 2
-    neighbors = state.selectExpr("id AS neighbor", "community AS option")
-    options = (
-        skew_safe_join(links.where(is_moving), neighbors, "neighbor")
-        .select("id", "option", "weight")
-        .unionByName(state.selectExpr("id", "community AS option", "0L AS weight"))
-        .groupBy("id", "option")
-        .agg(F.expr("sum(weight) AS weight"))
-    )
-    masses = state.groupBy(F.expr("community AS option")).agg(F.expr("sum(mass) AS option_mass"))
-    others = "option_mass - if(option = community, mass, 0)"
-    gain = f"{total_mass}D * weight - double(mass) * ({others})"
-    return (
-        skew_safe_join(skew_safe_join(options, masses, "option"), state, "id")
-        .groupBy("id", "mass")
-        .agg(F.expr(f"max_by(option, struct({gain}, option = community, option)) AS community"))
-    )
+    edges = materialize(edges.selectExpr("src", "dst", "1L AS weight"))
+    vertices, totals = measure(degrees(edges).toDF("id", "mass"), mass="coalesce(sum(mass), 0)")
+    level, states = _Level(vertices, edges, totals.mass), []
+    while (state := level.moved()) is not None:
+        states.append(state)
+        level = level.merged(state)
+
+    labels = level.vertices.selectExpr("id", "id AS label")
+    for state in reversed(states):
+        named = skew_safe_join(state, labels.toDF("community", "label"), "community")
+        labels = materialize(named.select("id", "label"))
+    # A vertex that leaves can cut its community in two; taking it apart only raises modularity.
+    inner = join_both_ends(edges, labels, "id", BOTH_ENDS).where("src_label = dst_label")
+    return label_all(vertices.select("id"), inner).toDF("id", "community")

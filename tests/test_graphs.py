@@ -141,12 +141,11 @@ def test_bisection(graph, shrink, limits):
     assert_same_rows(bisection.bisect_components(graph), brute_force.bisection(EDGES))
 
 
-@pytest.mark.parametrize("limits", [{}, {"CLUSTER_EDGES": 40}], ids=["greedy", "coarsened"])
-def test_modularity_communities_are_connected_and_as_good_as_greedy(spark, shrink, limits):
-    shrink(**limits)
+def test_modularity_communities_are_connected_and_as_good_as_greedy(spark, shrink):
     edges = clustered_edges(6, 10, seed=2) + CHAIN
-    graph = ComponentGraph.of(edge_frame(spark, edges))
-    labels = mapping_of(agglomerative.modularity_communities(graph))
+    labels = mapping_of(agglomerative.modularity_communities(edge_frame(spark, edges)))
+    shrink(CLUSTER_EDGES=40, MERGE_EDGES=40)
+    assert mapping_of(agglomerative.modularity_communities(edge_frame(spark, edges))) == labels
     inner = [(src, dst) for src, dst in edges if labels[src] == labels[dst]]
     greedy = brute_force.greedy_communities(edges)
     assert labels == brute_force.components(inner, greedy)

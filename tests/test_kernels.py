@@ -85,13 +85,6 @@ def test_bisection(edges):
     assert_same_rows(halves, brute_force.bisection(connected))
 
 
-@examples
-@given(graphs)
-def test_greedy_merging(edges):
-    merged = clustering.merge_greedily(weighed(edges, "weight", [1] * len(edges)), 2 * len(edges))
-    assert mapping_of(merged) == brute_force.greedy_communities(edges)
-
-
 @examples
 @given(memberships, st.integers(1, 4))
 def test_chunk_mining_and_counting(entries, support):
