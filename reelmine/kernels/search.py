@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from reelmine.kernels.arrays import expand_ranges
+from reelmine.kernels.arrays import expand_ranges, flatten, list_lengths
 
 # Roots times arcs searched at once, which bounds the working arrays.
 _BATCH_ARCS = 1 << 19
@@ -36,6 +36,20 @@ class _Level(NamedTuple):
     arcs: np.ndarray  # the edge's position, plus the edge count if it is walked from dst to src
 
 
+def search_pages(pages: pa.Table, roots: pa.Table) -> pa.Table:
+    """`search_arcs` for edges that come in pages, as arrays `src` and `dst`."""
+    return search_arcs(_unpacked(pages), roots)
+
+
+def credit_by_page(pages: pa.Table, roots: pa.Table, by_paths: bool) -> pa.Table:
+    """`credit_from_roots` for edges that come in pages, as one `credit` array for each."""
+    pages = pages.sort_by("page")
+    credit = credit_from_roots(_unpacked(pages), roots, by_paths)["credit"].combine_chunks()
+    bounds = pa.array(np.cumsum([0, *list_lengths(pages["src"])]), pa.int32())
+    by_page = pa.ListArray.from_arrays(bounds, credit)
+    return pages.select(["component", "page"]).append_column("credit", [by_page])
+
+
 def search_arcs(edges: pa.Table, roots: pa.Table) -> pa.Table:
     """For each root, every edge on a shortest path from it, as `root, id, parent, depth`."""
     graph = LocalGraph.of(edges)
@@ -81,6 +95,10 @@ def edge_credit(graph: LocalGraph, roots: np.ndarray, by_paths: bool) -> np.ndar
     return src_to_dst + dst_to_src if by_paths else src_to_dst
 
 
+def _unpacked(pages: pa.Table) -> pa.Table:
+    return pa.table({end: flatten(pages[end]) for end in ("src", "dst")})
+
+
 def _searches(graph: LocalGraph, roots: np.ndarray) -> Iterator[tuple[np.ndarray, list[_Level]]]:
     """Search from many roots side by side; yield each batch of roots with its levels."""
     size = len(graph.ids)

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.kernels.clustering import bisect
+from reelmine.operators.graph.adjacency import arcs
 from reelmine.operators.graph.betweenness import edge_betweenness
 from reelmine.operators.graph.components import ComponentGraph, label_all
 from reelmine.plans import budgets
 from reelmine.plans.joins import skew_safe_join, spread_groups, union_all
 from reelmine.plans.ordering import top_per_group
-from reelmine.plans.staging import materialize, materialize_counted
+from reelmine.plans.staging import materialize, materialize_counted, release, stores_only_result
 
 log = logging.getLogger(__name__)
 
+_EDGE = ["src", "dst"]
 _SCHEMA = "id bigint, component bigint, community bigint, edges_removed bigint"
 
 
@@ -38,8 +40,12 @@ def bisect_components(graph: ComponentGraph) -> DataFrame:
 def _bisect_together(graph: ComponentGraph) -> list[DataFrame]:
     finished, removals = [], 0
     while graph.most_edges:
-        graph = replace(graph, edges=materialize(_without_central_edges(graph)))
+        central, earlier = _central_edges(graph.edges, graph), graph.edges
+        graph = replace(graph, edges=materialize(earlier.join(central, _EDGE, "left_anti")))
+        release(earlier)
         removals += 1
+        if _all_bypassed(central, graph.edges):
+            continue
         halves = graph.labels.join(
             label_all(graph.labels.select("id"), graph.edges).toDF("id", "community"), "id"
         )
@@ -54,8 +60,15 @@ def _bisect_together(graph: ComponentGraph) -> list[DataFrame]:
     return finished
 
 
-def _without_central_edges(graph: ComponentGraph) -> DataFrame:
-    scored = graph.edges.join(edge_betweenness(graph, "paths"), ["src", "dst"])
-    order = [F.round("betweenness", 9).desc(), "src", "dst"]
-    central = top_per_group(scored, ["component"], order, 1)
-    return graph.edges.join(central, ["src", "dst"], "left_anti")
+@stores_only_result
+def _central_edges(edges: DataFrame, graph: ComponentGraph) -> DataFrame:
+    scored = edges.join(edge_betweenness(graph, "paths"), _EDGE)
+    order = [F.round("betweenness", 9).desc(), *_EDGE]
+    return top_per_group(scored, ["component"], order, 1).select(*_EDGE)
+
+
+def _all_bypassed(removed: DataFrame, edges: DataFrame) -> bool:
+    """Whether the ends of every removed edge still share a neighbor, so that nothing split."""
+    ends = removed.selectExpr("src", "explode(array(src, dst)) AS id")
+    shared = skew_safe_join(arcs(edges), ends, "id").groupBy("src", "neighbor").count()
+    return removed.join(shared.where("count = 2"), "src", "left_anti").isEmpty()
