@@ -27,6 +27,7 @@ class TileProduct:
     carry: Sequence[str]
     max_growth: float | None
     prune: PairFilter | None
+    ranges: Sequence[str] = ()
 
     @property
     def copied(self) -> list[str]:
@@ -46,7 +47,9 @@ class TileProduct:
 
     @property
     def _terms(self) -> list[str]:
-        return self.copied + [term for terms in self.sums.values() for term in terms]
+        return self.copied + [
+            term for terms in (*self.sums.values(), self.ranges) for term in terms
+        ]
 
     def unpruned(self) -> "TileProduct":
         """The same product for tiles whose sums are not final."""
@@ -74,10 +77,9 @@ class TileProduct:
             owners, at_right = expand_ranges(starts[entries], stops[entries] - starts[entries])
             row_keys = (left_codes[entries] - left_codes[entries[0]]) << _CODE_BITS
             pair_keys = row_keys[owners] + right_codes[at_right]
-            pairs = self._reduce(pair_keys, [(left, entries[owners]), (right, at_right)])
-            kept = pairs["left_id"] != pairs["right_id"]
-            kept = np.flatnonzero(kept & self.prune(pairs) if self.prune else kept)
-            yield pa.record_batch({name: values[kept] for name, values in pairs.items()})
+            yield pa.record_batch(
+                self._reduce(pair_keys, [(left, entries[owners]), (right, at_right)])
+            )
 
     def _partner_ranges(
         self, cells: pa.Table, rows: np.ndarray, is_left: np.ndarray, is_right: np.ndarray
@@ -110,7 +112,17 @@ class TileProduct:
             weights = math.prod(matched[term] for term in terms) if terms else None
             totals = np.bincount(pair_of_match, weights)
             pairs[name] = totals.astype(np.float64 if terms else np.int64, copy=False)
-        return pairs
+
+        is_kept = pairs["left_id"] != pairs["right_id"]
+        is_kept = is_kept & self.prune(pairs) if self.prune else is_kept
+        wanted = np.flatnonzero(is_kept[pair_of_match]) if self.ranges else None
+        for term in self.ranges:
+            values, at = source[term]
+            for end, extreme, start in (("min", np.fmin, np.inf), ("max", np.fmax, -np.inf)):
+                pairs[f"{end}_{term}"] = np.full(len(distinct), start)
+                extreme.at(pairs[f"{end}_{term}"], pair_of_match[wanted], values[at[wanted]])
+        kept = np.flatnonzero(is_kept)
+        return {name: values[kept] for name, values in pairs.items()}
 
 
 def _ordered_codes(ids: np.ndarray) -> np.ndarray:

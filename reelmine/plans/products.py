@@ -38,6 +38,7 @@ def pair_sums(
     left: str = "true",
     right: str = "true",
     carry: Sequence[str] = (),
+    ranges: Sequence[str] = (),
     max_growth: float | None = None,
     prune: PairFilter | None = None,
 ) -> DataFrame:
@@ -54,13 +55,14 @@ def pair_sums(
             counts the matches as a bigint.
         left, right: SQL conditions on which entries may be on that side of a match.
         carry: terms to copy to the result. They must be the same in all matches of a pair.
+        ranges: terms whose extremes, NaN aside, become the doubles `min_<term>` and `max_<term>`.
         max_growth: if given, ids are ordered by their `size`, then by value. An entry matches only
             later ids whose size is at most this multiple of its own, so each pair comes once.
         prune: drops finished results inside the task. It is only a saving: the results of heavy
             ids bypass it, so callers filter again.
     """
     spark = entries.sparkSession
-    product = TileProduct(sums, carry, max_growth, prune)
+    product = TileProduct(sums, carry, max_growth, prune, ranges)
     by = list(dict.fromkeys([*by, *product.group_columns]))
     entries = entries.selectExpr(
         *by,
@@ -150,6 +152,7 @@ def _multiply_with_heavy_ids(
     packed = _pack(placed, by, product)
     partial = _multiply(packed, product.unpruned(), range(tiles, tiles + extra_tiles))
     totals = [F.sum(name).alias(name) for name in product.sums]
+    totals += [F.expr(f"{end}({end}_{term}) AS {end}_{term}") for end, term in _extremes(product)]
     merged = partial.groupBy(*product.copied).agg(*totals) if totals else partial.distinct()
     return _multiply(packed, product, range(tiles)).unionByName(merged)
 
@@ -175,6 +178,7 @@ def _multiply(packed: DataFrame, product: TileProduct, tiles: range) -> DataFram
         types[f"left_{name}"] = types[f"right_{name}"] = packed.schema[name].dataType.elementType
     schema = [f"{name} {types[name].simpleString()}" for name in product.copied]
     schema += [f"{name} {'double' if terms else 'bigint'}" for name, terms in product.sums.items()]
+    schema += [f"{end}_{term} double" for end, term in _extremes(product)]
     copies = packed.selectExpr("*", "explode(array_distinct(tile)) AS own_tile").where(
         f"own_tile >= {tiles.start} AND own_tile < {tiles.stop}"
     )
@@ -185,3 +189,7 @@ def _multiply(packed: DataFrame, product: TileProduct, tiles: range) -> DataFram
         copies = copies.withColumns({name: F.slice(name, start, length) for name in arrays})
     routed = copies.repartitionById(len(tiles), F.expr(f"own_tile - {tiles.start}"))
     return routed.mapInArrow(product.reduce_tile, ", ".join(schema))
+
+
+def _extremes(product: TileProduct) -> list[tuple[str, str]]:
+    return [(end, term) for term in product.ranges for end in ("min", "max")]

@@ -1,6 +1,8 @@
 """Item-based prediction, repair and error measures on examples worked out by hand."""
 
+import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from reelmine.operators import aggregates
 from reelmine.operators.prediction import correlation, evaluation, imputation, item_cf
@@ -40,12 +42,14 @@ def test_a_repeated_tag_weighs_more(spark, ratings):
     assert rows_of(means) == [("Fun", 3.0, 5), ("fun", 3.0, 13)]
 
 
-def test_a_tag_mean_survives_more_pairings_than_a_bigint_holds(spark):
+def test_more_pairings_than_a_bigint_holds_have_a_mean_but_no_silent_count(spark):
     schema = "movie_id long, rating_sum double, rating_count long"
     totals = frame(spark, [(1, 3e12, 10**12)], schema)
     uses = frame(spark, [(1, "hit", 10**10)], "movie_id long, tag string, uses long")
     means = aggregates.means_of_tag_totals(aggregates.tag_totals(totals, uses))
-    assert rows_of(means) == [("hit", 3.0, None)]
+    assert rows_of(means.drop("pairing_count")) == [("hit", 3.0)]
+    with pytest.raises(SparkRuntimeException, match="more pairings"):
+        means.collect()
 
 
 def test_weights_use_the_means_of_the_common_raters(split):
@@ -60,6 +64,30 @@ def test_a_constant_side_gives_zero_even_if_inexact_in_binary(spark):
     assert rows_of(weights.select("weight")) == [(0.0,)] * 6
 
 
+def test_a_nearly_constant_side_of_many_raters_keeps_its_weight(spark):
+    ratings = spark.range(200_000).selectExpr(
+        "id AS user_id", "explode(array(1L, 2L)) AS movie_id", "if(id = 0, 4.984375D, 5) AS rating"
+    )
+    assert rows_of(correlation.supported_weights(ratings, 2).select("weight")) == [(1.0,)] * 2
+
+
+def test_a_hundred_giants_are_all_set_aside(spark, shrink):
+    chance = np.random.default_rng(8)
+    rows = [
+        (user, int(movie), int(chance.integers(1, 11)) / 2)
+        for user in range(140)
+        for movie in chance.permutation(30)[: 12 if user < 100 else 4]
+    ]
+    train = frame(spark, rows, "user_id bigint, movie_id bigint, rating double")
+    split = hold_out(
+        frame(spark, rows, SCHEMAS["ratings"]), train.drop("rating").where("movie_id < 3")
+    )
+    expected = rows_of(item_cf.top_neighbors(split.train, split.pairs))
+    shrink(TILE_WIDTH=8)
+    assert correlation.Histories.of(train).giants.count() == 100
+    assert_same_rows(item_cf.top_neighbors(split.train, split.pairs), expected)
+
+
 @pytest.mark.parametrize("limits", [{}, {"WINDOW_ROWS": 2}], ids=["window", "slices"])
 def test_predictions_and_their_errors(split, shrink, limits):
     shrink(**limits)
