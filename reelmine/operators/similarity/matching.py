@@ -46,16 +46,20 @@ def lsh_pairs(sets: DistinctSets, threshold: float = THRESHOLD, band_count: int
 
     A member of very many small sets will be their minimum throughout some band, and fill a bucket
     with sets that have little else in common. Such a bucket is not paired up: its sets go through
-    the exact search, which sets that member aside.
+    the exact search, which sets that member aside, and the pairs that share a bucket are kept. So
+    the result is the same whichever buckets count as crowded.
     """
     limit = budgets.CROWD_SIZE.get(sets.copies.sparkSession)
     buckets = minhash.Buckets.of(sets, [band_count])
     uncrowded = replace(buckets, entries=buckets.entries.where(f"bucket_size <= {limit}"))
     found = verified_pairs(sets, uncrowded.pairs(OverlapRule(min_jaccard=threshold)), threshold)
     if buckets.largest > limit:
-        crowded = buckets.entries.where(f"bucket_size > {limit}").select("set_id", "size")
-        searched = _search(sets, threshold, among=materialize(crowded.distinct()))
-        found = found.unionByName(searched.select(*BOTH_SETS, _jaccard())).distinct()
+        crowded = buckets.entries.where(f"bucket_size > {limit}")
+        among = materialize(crowded.select("set_id", "size").distinct())
+        places = crowded.groupBy("set_id").agg(F.expr("collect_list(bucket) AS buckets"))
+        searched = join_both_ends(_search(sets, threshold, among), places, "set_id", BOTH_SETS)
+        met = searched.where("arrays_overlap(buckets_a, buckets_b)")
+        found = found.unionByName(met.select(*BOTH_SETS, _jaccard())).distinct()
     return sets.expand(found.unionByName(sets.self_pairs("1D AS jaccard")))
 
 

@@ -96,8 +96,8 @@ class Buckets:
     """The buckets that hold two or more sets, in one or several band layouts.
 
     Attributes:
-        entries: `bucket, bucket_size, band_count, set_id, size`. A bucket is named by a 64-bit
-            hash of its band's number and values.
+        entries: `bucket, bucket_size, band_count, set_id, size`. A bucket is named by its
+            layout, its band and its first set.
         band_counts: the layouts.
         largest: the highest `bucket_size`.
     """
@@ -114,20 +114,28 @@ class Buckets:
         if signed is None:
             signed = signatures(sets.members)
         signed = signed.join(sets.originals, "set_id")
+        band = ["band_count", "band_no", "band_values"]
         placed = union_all(
-            bands(signed, count).selectExpr(
-                "xxhash64(band_no, band_values) AS bucket",
-                f"{count} AS band_count",
-                "set_id",
-                "size",
+            bands(signed.select("set_id", "size", "signature"), count).selectExpr(
+                "*", f"{count} AS band_count"
             )
             for count in band_counts
         )
-        sizes = placed.groupBy("bucket").agg(F.expr("count(*) AS bucket_size"))
-        # Spark's estimate overlooks the one row per band, and might have them all broadcast.
-        shared = sizes.where("bucket_size >= 2").hint("merge")
+        # Few buckets are shared, and once they are measured Spark need not shuffle the bands again.
+        shared = materialize(
+            placed.groupBy(*band)
+            .agg(F.expr("count(*) AS bucket_size"), F.expr("min(set_id) AS first_set"))
+            .where("bucket_size >= 2")
+        )
         entries, profile = measure(
-            skew_safe_join(placed, shared, "bucket"), largest="max(bucket_size)"
+            skew_safe_join(placed, shared, band).selectExpr(
+                "struct(band_count, band_no, first_set) AS bucket",
+                "bucket_size",
+                "band_count",
+                "set_id",
+                "size",
+            ),
+            largest="max(bucket_size)",
         )
         return cls(entries, band_counts, profile.largest or 0)
 

@@ -15,15 +15,12 @@ from reelmine.functions.numeric import hash_bucket
 from reelmine.kernels import pruning
 from reelmine.plans import budgets
 from reelmine.plans.joins import join_both_ends, skew_safe_join
+from reelmine.plans.ordering import numbered_per_group
 from reelmine.plans.products import pair_sums
-from reelmine.plans.staging import materialize, measure
+from reelmine.plans.staging import materialize, materialize_counted
 
 BOTH_SETS = {"set_a": "{}_a", "set_b": "{}_b"}
 
-# Only this many of the largest crowds are set aside, which bounds their broadcast and each set's
-# list of them. Any further ones are paired through like ordinary members.
-_MAX_CROWDS = 65_536
-
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -91,12 +88,16 @@ def overlapping_pairs(
     filtering; Xiao et al., 2008). So pairs are found through the remaining members, and the crowds
     are counted afterwards, for those pairs only.
     """
-    entries = _mark_crowds(members, is_distinct=sizes is not None)
-    sets, profile = measure(
-        _with_crowd_lists(set_sizes(entries) if sizes is None else sizes, entries),
-        crowded="count(crowds)",
-    )
-    grouped = _assign_sides(entries, sets, rule)
+    members = members.selectExpr("CAST(set_id AS BIGINT) AS set_id", "member")
+    crowds, crowd_count = materialize_counted(_crowds(members))
+    entries = skew_safe_join(members if sizes else members.distinct(), crowds, "member", "left")
+    entries = entries if sizes else materialize(entries)
+    in_crowds = entries.where("crowd IS NOT NULL")
+    fit_in_rows = crowd_count <= budgets.LISTED_CROWDS.get(members.sparkSession)
+    rank_crowds = _rank_in_lists if fit_in_rows else _rank_in_slices
+    sizes = (sizes or set_sizes(entries)).select("set_id", "size")
+    sets = materialize(rank_crowds(sizes, in_crowds, rule))
+    grouped = _assign_sides(entries, sets)
     pairs = pair_sums(
         grouped if focus is None else _restrict_to_focus(grouped, focus),
         ["member"] if focus is None else ["member", "lane"],
@@ -108,8 +109,10 @@ def overlapping_pairs(
         prune=partial(pruning.can_overlap, min_shared=rule.min_shared, ratio=rule.ratio),
     )
     pairs = lower_id_first(pairs, "CAST(shared AS BIGINT) AS shared")
-    if profile.crowded:
-        pairs = _add_shared_crowds(pairs, sets)
+    if not fit_in_rows:
+        pairs = _add_paged_crowds(pairs, sets, in_crowds)
+    elif crowd_count:
+        pairs = _add_listed_crowds(pairs, sets)
     return pairs.where(f"shared >= {rule.needed('size_a', 'size_b')}").select(
         "set_a", "set_b", "size_a", "size_b", "shared"
     )
@@ -134,12 +137,14 @@ def set_sizes(members: DataFrame) -> DataFrame:
 def add_overlaps(pairs: DataFrame, members: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add `size_a, size_b, shared` to distinct `set_a, set_b` rows; an unknown set is empty.
 
-    `members` must be distinct and `sizes` must be their `set_sizes`. Every set is hashed into a
-    power of two of short arrays, so each array of the larger set has to be intersected with just
-    one array of the smaller.
+    `members` must be distinct and `sizes` must be their `set_sizes`. Every set in a pair is hashed
+    into a power of two of short arrays, so each array of the larger set has to be intersected with
+    just one array of the smaller.
     """
     page_size = budgets.PAGE_MEMBERS.get(pairs.sparkSession)
-    layout = sizes.selectExpr(
+    pairs = materialize(pairs)
+    ends = pairs.selectExpr("explode(array(set_a, set_b)) AS set_id").distinct()
+    layout = sizes.join(ends, "set_id", "left_semi").selectExpr(
         "set_id", "size", f"shiftleft(1, ceil(log2(ceil(size / {page_size})))) AS pages"
     )
     pages = materialize(
@@ -164,41 +169,50 @@ def add_overlaps(pairs: DataFrame, members: DataFrame, sizes: DataFrame) -> Data
     )
 
 
-def _mark_crowds(members: DataFrame, is_distinct: bool) -> DataFrame:
-    """Distinct `set_id, member, crowd` rows; `crowd` is a crowd's row count, and otherwise null."""
-    members = members.selectExpr("CAST(set_id AS BIGINT) AS set_id", "member")
-    crowds = (
-        members.groupBy("member")
-        .agg(F.expr("count(*) AS crowd"))
-        .where(f"crowd > {budgets.CROWD_SIZE.get(members.sparkSession)}")
-        .orderBy(F.desc("crowd"), "member")
-        .limit(_MAX_CROWDS)
-    )
-    if is_distinct:
-        return members.join(F.broadcast(materialize(crowds)), "member", "left")
-    return materialize(members.distinct().join(F.broadcast(crowds), "member", "left"))
+def _crowds(members: DataFrame) -> DataFrame:
+    """The members that very many sets have, each with its row count as `crowd`."""
+    counts = members.groupBy("member").agg(F.expr("count(*) AS crowd"))
+    return counts.where(f"crowd > {budgets.CROWD_SIZE.get(members.sparkSession)}")
 
 
-def _with_crowd_lists(sizes: DataFrame, entries: DataFrame) -> DataFrame:
-    """`set_id, size, crowds`, with a set's crowds from the largest down, or null if it has none."""
-    lists = (
-        entries.where("crowd IS NOT NULL")
-        .groupBy("set_id")
-        .agg(F.expr("sort_array(collect_list(struct(crowd, member)), false) AS crowds"))
-    )
-    return sizes.select("set_id", "size").join(lists, "set_id", "left")
+def _limit_places(rule: OverlapRule) -> dict[str, str]:
+    """The place, from the largest down, of the first crowd that a set does not set aside."""
+    return {
+        "smaller_limit": rule.needed("size", "size"),
+        "larger_limit": rule.needed_with_any("size"),
+    }
 
 
-def _assign_sides(entries: DataFrame, sets: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Mark the members through which a set looks for larger partners, and for smaller ones."""
-    limits = sets.selectExpr(
-        "set_id",
-        "size",
+def _rank_in_lists(sizes: DataFrame, in_crowds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Add each set's `crowd_count` and limits from the list of its `crowds`, which is kept."""
+    lists = in_crowds.groupBy("set_id").agg(
+        F.expr("sort_array(collect_list(struct(crowd, member)), false) AS crowds")
+    )
+    return sizes.join(lists, "set_id", "left").selectExpr(
+        "*",
         "coalesce(array_size(crowds), 0) AS crowd_count",
-        f"try_element_at(crowds, try_cast({rule.needed('size', 'size')} AS INT)) AS smaller_limit",
-        f"try_element_at(crowds, try_cast({rule.needed_with_any('size')} AS INT)) AS larger_limit",
+        *[
+            f"try_element_at(crowds, try_cast({place} AS INT)) AS {name}"
+            for name, place in _limit_places(rule).items()
+        ],
     )
-    return skew_safe_join(entries, limits, "set_id").selectExpr(
+
+
+def _rank_in_slices(sizes: DataFrame, in_crowds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Add each set's `crowd_count` and limits, however many crowds it has."""
+    ranked = numbered_per_group(in_crowds, ["set_id"], [F.desc("crowd"), F.desc("member")], "place")
+    limits = [
+        F.expr(f"max(struct(crowd, member)) FILTER (WHERE place = {place}) AS {name}")
+        for name, place in _limit_places(rule).items()
+    ]
+    found = skew_safe_join(ranked, sizes, "set_id").groupBy("set_id")
+    found = found.agg(F.expr("count(*) AS crowd_count"), *limits)
+    return sizes.join(found, "set_id", "left").fillna(0, "crowd_count")
+
+
+def _assign_sides(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """Mark the members through which a set looks for larger partners, and for smaller ones."""
+    return skew_safe_join(entries, sets, "set_id").selectExpr(
         "set_id AS id",
         "member",
         "size",
@@ -223,7 +237,15 @@ def _restrict_to_focus(entries: DataFrame, focus: DataFrame) -> DataFrame:
     )
 
 
-def _add_shared_crowds(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _add_paged_crowds(pairs: DataFrame, sets: DataFrame, in_crowds: DataFrame) -> DataFrame:
+    counts = sets.where("crowd_count > 0").selectExpr("set_id", "crowd_count AS size")
+    known = pairs.toDF(*BOTH_SETS, "whole_a", "whole_b", "ordinary")
+    return add_overlaps(known, in_crowds, counts).selectExpr(
+        *BOTH_SETS, "whole_a AS size_a", "whole_b AS size_b", "ordinary + shared AS shared"
+    )
+
+
+def _add_listed_crowds(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     crowds = sets.where("crowds IS NOT NULL").selectExpr("set_id", "crowds.member AS crowds")
     in_both = "coalesce(array_size(array_intersect(crowds_a, crowds_b)), 0)"
     return join_both_ends(pairs, crowds, "set_id", BOTH_SETS, "left").withColumn(

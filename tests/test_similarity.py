@@ -43,8 +43,11 @@ def distinct_sets(members):
 @pytest.mark.parametrize(
     ("min_shared", "min_jaccard", "crowd_size"), [(3, "0", 30), (1, "1/2", 30), (2, "3/10", 1)]
 )
-def test_setting_crowds_aside_loses_no_pair(members, shrink, min_shared, min_jaccard, crowd_size):
-    shrink(CROWD_SIZE=crowd_size)
+@pytest.mark.parametrize("limits", [{}, {"LISTED_CROWDS": 2}], ids=["listed", "paged"])
+def test_setting_crowds_aside_loses_no_pair(
+    members, shrink, min_shared, min_jaccard, crowd_size, limits
+):
+    shrink(CROWD_SIZE=crowd_size, **limits)
     expected = [
         overlap_row(a, b)
         for a, b in PAIRS
@@ -109,6 +112,13 @@ def test_crowded_buckets_are_searched_exactly(distinct_sets, shrink):
     assert_same_rows(matching.lsh_pairs(distinct_sets), [r for r in scored if r[-1] >= 0.5])
 
 
+def test_which_buckets_count_as_crowded_changes_no_pair(distinct_sets, shrink):
+    found = rows_of(matching.lsh_pairs(distinct_sets, band_count=14))
+    assert len(found) < sum(jaccard(SETS[a], SETS[b]) >= 0.5 for a, b in PAIRS)
+    shrink(CROWD_SIZE=2)
+    assert_same_rows(matching.lsh_pairs(distinct_sets, band_count=14), found)
+
+
 def test_copies_are_grouped_and_ranked_without_listing_their_pairs(spark):
     copies = DistinctSets.of(spark.range(50_000).selectExpr("id AS set_id", "7L AS member"))
     groups = matching.similar_groups(copies).groupBy("group_id", "group_size").count()
