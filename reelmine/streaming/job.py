@@ -82,7 +82,9 @@ class StreamJob(ABC):
     def backfill(self, rows: DataFrame, arrival_time: str | None = None) -> DataFrame:
         """Run a new job over a `replay` of a stored table, with its state sized to fit."""
         partitions = budgets.STATE_ROWS.tasks_for(self.spark, rows.count())
-        return self.catch_up(replay(rows, arrival_time), partitions)
+        for stream in replay(rows, arrival_time):
+            self.start(stream, state_partitions=partitions).awaitTermination()
+        return self.result()
 
     def table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
         """A table in the job's folder."""

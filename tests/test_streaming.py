@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelmine.operators.prediction.als import AlsSettings
+from reelmine.plans.staging import scratch_path
 from reelmine.queries import streams, streams_sql
 from reelmine.sources.tables import SCHEMAS, read_table, table_path
 from reelmine.streaming.graph import CoratingEdges
@@ -90,7 +91,7 @@ def test_the_refreshed_model_scores_first_and_then_learns(spark, medium_dir, tmp
     feed = read_table(spark, medium_dir, "rating_feed")
     settings = AlsSettings(regularization=0.1, iterations=8)
     job = AlsRefresh(spark, str(tmp_path), read_table(spark, medium_dir, "ratings"), settings)
-    scores = job.catch_up(replay(feed, "received_at", batches=2))
+    *_, scores = map(job.catch_up, replay(feed, "received_at", batches=2))
 
     rated = feed.where("rating IS NOT NULL").select("event_id").distinct()
     assert rows_of(scores.select("event_id")) == rows_of(rated)
@@ -103,3 +104,28 @@ def test_the_refreshed_model_scores_first_and_then_learns(spark, medium_dir, tmp
     )
     assert stale.covered < fresh.covered < fitted.covered
     assert fitted.error < fresh.error < events.selectExpr("avg(abs(rating - 3.5))").first()[0]
+
+
+def test_a_refresh_that_failed_resumes_with_the_same_model(spark, odd_dir, tmp_path):
+    def make_job(folder: str):
+        return AlsRefresh(
+            spark, folder, read_table(spark, odd_dir, "ratings"), AlsSettings(2, 0.1, 1)
+        )
+
+    resumed = run_with_a_failure(spark, make_job, odd_dir, "rating_feed", tmp_path)
+    unbroken = make_job(f"{tmp_path}/unbroken")
+    unbroken.catch_up(watch_folder(spark, f"{tmp_path}/arrivals", SCHEMAS["rating_feed"], 1), 3)
+    assert_same_rows(resumed.result(), unbroken.result())
+    flat = ["kind", "entity_id", "rating_count", "posexplode(factors)"]
+    assert_same_rows(*(job.model().factors.selectExpr(*flat) for job in (resumed, unbroken)))
+
+
+def test_a_replay_never_delivers_a_later_span_early(spark):
+    uneven = spark.range(0, 10, numPartitions=1).union(spark.range(10, 30, numPartitions=10))
+    rows = uneven.selectExpr("id", "timestamp_seconds(id) AS received_at")
+    delivered = []
+    for stream in replay(rows, "received_at"):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: delivered.append(batch.count()))
+        options = {"checkpointLocation": scratch_path(spark, "checkpoint")}
+        writer.trigger(availableNow=True).start(**options).awaitTermination()
+    assert delivered == [10, 20, 30]
