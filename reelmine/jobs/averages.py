@@ -14,11 +14,13 @@ from reelmine.plans.staging import materialize
 from reelmine.sources import writers
 from reelmine.sources.lines import read_folder_lines
 
+_IS_TOTAL = "rejected IS NULL"
+
 
 def movie_means(spark: SparkSession, input_folder: str, output: str) -> JobResult:
     """Write each movie's mean rating as `id,mean` lines, ascending by id."""
-    ratings = _rating_lines(spark, input_folder)
-    means = materialize(aggregates.movie_means(ratings))
+    ratings = _rating_totals(spark, input_folder)
+    means = aggregates.means_of_movie_totals(ratings.where(_IS_TOTAL))
     writers.write_csv(means.select("movie_id", "rating_avg"), output, ["movie_id"])
     return JobResult(means, [_set_aside(output, ratings)])
 
@@ -32,27 +34,30 @@ def tag_means(
     is decoded and its Unicode kept.
     """
     parse_tags = parsing.parse_tag_lines if decode_tags else parsing.parse_plain_tag_lines
-    ratings = _rating_lines(spark, input_folder)
-    tags = _stored(parse_tags(read_folder_lines(spark, input_folder, "tag_lines")))
-    means = materialize(aggregates.tag_means(ratings, tags).select("tag", "rating_avg"))
+    ratings = _rating_totals(spark, input_folder)
+    tag_lines = parse_tags(read_folder_lines(spark, input_folder, "tag_lines"))
+    tags = _reduced(tag_lines, ["movie_id", "tag"], "count(*) AS uses")
+    totals = aggregates.tag_totals(*(each.where(_IS_TOTAL) for each in (ratings, tags)))
+    means = materialize(aggregates.means_of_tag_totals(totals).select("tag", "rating_avg"))
     writers.write_csv(means, output, [F.desc("tag")], header=means.columns)
     return JobResult(means, [_set_aside(output, ratings, tags)])
 
 
-def _rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _rating_totals(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_folder_lines(spark, folder, "rating_lines")
-    return _stored(parsing.parse_rating_lines(lines, check_user=False))
+    parsed = parsing.parse_rating_lines(lines, check_user=False)
+    return _reduced(parsed, ["movie_id"], "sum(rating) AS rating_sum", "count(*) AS rating_count")
 
 
-def _stored(parsed: DataFrame) -> DataFrame:
-    """Parse once for both outputs, keeping the text of the rejected lines only."""
-    rejected_text = F.expr(f"if({parsing.REJECTED}, raw_line, NULL)")
-    return materialize(parsed.withColumn("raw_line", rejected_text))
+def _reduced(parsed: DataFrame, keys: list[str], *totals: str) -> DataFrame:
+    """Parse once for both outputs: store the totals by key, and each `rejected` line by itself."""
+    line = "struct(file_name, outcome, raw_line, monotonically_increasing_id())"
+    marked = parsed.withColumn("rejected", F.expr(f"if({parsing.REJECTED}, {line}, NULL)"))
+    return materialize(marked.groupBy(*keys, "rejected").agg(*map(F.expr, totals)))
 
 
-def _set_aside(output: str, *parsed: DataFrame) -> str:
-    rejected = union_all(
-        lines.where(parsing.REJECTED).select("file_name", "outcome", "raw_line") for lines in parsed
-    )
+def _set_aside(output: str, *reduced: DataFrame) -> str:
+    lines = union_all(each.where(f"NOT {_IS_TOTAL}").select("rejected.*") for each in reduced)
+    rejected = lines.select("file_name", "outcome", "raw_line")
     stored = writers.write_parquet(rejected, f"{output.rstrip('/')}_rejected")
     return f"Unparsable lines: {stored.count()}"

@@ -24,9 +24,12 @@ def movie_totals(ratings: DataFrame) -> DataFrame:
 
 def movie_means(ratings: DataFrame) -> DataFrame:
     """`movie_id, rating_avg, rating_count` over the finite ratings. `ratings` may be a stream."""
-    return movie_totals(ratings).selectExpr(
-        "movie_id", "rating_sum / rating_count AS rating_avg", "rating_count"
-    )
+    return means_of_movie_totals(movie_totals(ratings))
+
+
+def means_of_movie_totals(totals: DataFrame) -> DataFrame:
+    """Turn `movie_totals` into `movie_id, rating_avg, rating_count`."""
+    return totals.selectExpr("movie_id", "rating_sum / rating_count AS rating_avg", "rating_count")
 
 
 def tag_uses(tags: DataFrame) -> DataFrame:
@@ -50,11 +53,12 @@ def tag_totals(totals: DataFrame, uses: DataFrame) -> DataFrame:
 
 
 def means_of_tag_totals(totals: DataFrame) -> DataFrame:
-    """Turn `tag_totals` into `tag, rating_avg, pairing_count`; too large a count is null."""
+    """Turn `tag_totals` into `tag, rating_avg, pairing_count`; too large a count is an error."""
+    overflow = "raise_error(concat('more pairings than a bigint holds for the tag ', tag))"
     return totals.selectExpr(
         "tag",
         "rating_sum / double(pairings) AS rating_avg",
-        "try_cast(pairings AS BIGINT) AS pairing_count",
+        f"coalesce(try_cast(pairings AS BIGINT), {overflow}) AS pairing_count",
     )
 
 

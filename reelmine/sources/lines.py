@@ -22,7 +22,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read `line_id, file_name, line_no, raw_line` from a `.parquet` table or from text files.
 
     A large text file is read in blocks, side by side. A line's number is its position in its block
-    plus the lines of the blocks before. Its `line_id` is unique within this one reading.
+    plus the lines of the blocks before. Its `line_id` is that number plus a hash of the file's
+    path, so it is the same in every reading and differs between the files of different ones.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["rating_lines"]).parquet(path)
@@ -33,8 +34,12 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.expr("count(*) AS line_count"), F.expr("max(line_id) AS last_id"))
         .selectExpr("*", "sum(line_count) OVER (PARTITION BY file_name ORDER BY block) AS last_no")
     )
+    line_no = "last_no - (last_id - line_id)"
     return lines.join(blocks, ["file_name", "block"]).selectExpr(
-        "line_id", "file_name", "last_no - (last_id - line_id) AS line_no", "raw_line"
+        f"shiftrightunsigned(xxhash64(file_name), 2) + {line_no} AS line_id",
+        "file_name",
+        f"{line_no} AS line_no",
+        "raw_line",
     )
 
 

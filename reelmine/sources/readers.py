@@ -15,6 +15,8 @@ from reelmine.functions.text import HEADER_START, fold_to_ascii
 from reelmine.sources.tables import SCHEMAS
 
 _IS_HEADER = f"trim(userId) <=> '{HEADER_START}'"
+# A cast alone would also take Java's literals, such as 4f and 0x1p2.
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 # Fields arrive as text, so that a recurring header can be told from a damaged number.
 _PAIR_FIELDS = "userId string, movieId string"
@@ -102,6 +104,7 @@ def _ids() -> list[Column]:
 def _number(field: str, sql_type: str = "bigint") -> Column:
     """Parse a finite number or fail. Spark may try this on a header before it drops that row."""
     parsed = f"try_cast({field} AS {sql_type})"
-    acceptable = f"abs(double({parsed})) < double('Infinity') OR {_IS_HEADER}"
+    is_decimal = f"{field} RLIKE r'{_DECIMAL}'" if sql_type == "double" else "true"
+    acceptable = f"{is_decimal} AND abs(double({parsed})) < double('Infinity') OR {_IS_HEADER}"
     refusal = f"raise_error(concat('unparsable {field}: ', coalesce({field}, 'nothing')))"
     return F.expr(f"if({acceptable}, {parsed}, {refusal})")

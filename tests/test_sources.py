@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from reelmine import filesystem
 from reelmine.sources import layouts, lines, readers, writers
 from reelmine.sources.versioned import VersionedTable
 from tests.support.comparison import mapping_of, rows_of
@@ -39,7 +40,9 @@ def test_a_header_may_use_other_names(spark, tmp_path):
     assert rows_of(readers.read_pairs(spark, csv_file(tmp_path, "who,what\n1,2\n"))) == [(1, 2)]
 
 
-@pytest.mark.parametrize("line", ["guest,2,3", "1,2.5,3", "1,2,", "1,2,NaN", "1,2,3,noon"])
+@pytest.mark.parametrize(
+    "line", ["guest,2,3", "1,2.5,3", "1,2,", "1,2,NaN", "1,2,3,noon", "1,2,4f", "1,2,0x1p2"]
+)
 def test_an_unparsable_number_is_refused(spark, tmp_path, line):
     ratings = readers.read_ratings(spark, csv_file(tmp_path, f"userId,movieId,rating\n{line}\n"))
     with pytest.raises(SparkRuntimeException, match="unparsable"):
@@ -97,15 +100,50 @@ def test_itemsets_are_ordered_as_numbers(spark, tmp_path):
     assert read_parts(tmp_path / "out") == "(9), (10)\n\n(2, 9), (2, 10)\n"
 
 
-def test_an_oversized_line_continues_on_the_next(spark, shrink, tmp_path):
+def test_a_line_that_is_built_in_pieces_is_written_whole(spark, shrink, tmp_path):
     shrink(LINE_ENTRIES=2)
     members = [(45, 9), (9, 9), (10, 9), (11, 11), (12, 11)]
     pieces = layouts.community_lines(frame(spark, members, "id long, community long"))
     writers.write_lines(pieces, f"{tmp_path}/out")
-    assert read_parts(tmp_path / "out") == "[9,10,\n45]\n[11,12]\n"
+    assert read_parts(tmp_path / "out") == "[9,10,45]\n[11,12]\n"
     assert rows_of(layouts.whole_lines(pieces)) == [(9, 3, "[9,10,45]"), (11, 2, "[11,12]")]
 
 
+def test_itemset_lines_in_pieces_are_written_whole(spark, shrink, tmp_path):
+    shrink(LINE_ENTRIES=2)
+    sets = [*([n] for n in range(5)), *([0, n] for n in (1, 2, 3)), [0, 1, 2]]
+    writers.write_itemsets(frame(spark, zip(sets), "items array<bigint>"), f"{tmp_path}/out")
+    expected = "(0), (1), (2), (3), (4)\n\n(0, 1), (0, 2), (0, 3)\n\n(0, 1, 2)\n"
+    assert read_parts(tmp_path / "out") == expected
+
+
+def test_a_job_that_stops_right_after_its_write_can_be_rerun(spark, tmp_path, monkeypatch):
+    output, write_file = tmp_path / "out", filesystem.write_file
+
+    def stop_before_the_marker(session, location, *content):
+        if location.startswith(f"{output}/"):
+            raise InterruptedError
+        write_file(session, location, *content)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "write_file", stop_before_the_marker)
+        writers.write_parquet(spark.range(1), str(output))
+    assert writers.write_parquet(spark.range(2), str(output)).count() == 2
+
+    output.rename(tmp_path / "archived")
+    spark.range(1).write.parquet(str(output))
+    with pytest.raises(FileExistsError):
+        writers.write_parquet(spark.range(2), str(output))
+
+
+def test_lines_of_files_that_are_read_one_by_one_have_different_ids(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / name).write_text("x\ny\n")
+    each = [rows_of(lines.read_numbered_lines(spark, f"{tmp_path}/{name}")) for name in "ab"]
+    assert len({line_id for rows in each for line_id, *_ in rows}) == 4
+    assert rows_of(lines.read_numbered_lines(spark, str(tmp_path))) == rows_of(each[0] + each[1])
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 100, "spark.sql.files.openCostInBytes": 1})
     for name, count in (("a.csv", 90), ("b.csv", 4)):
