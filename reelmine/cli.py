@@ -38,10 +38,12 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "movie-means": averages.movie_means,
     "tag-means": averages.tag_means,
     "frequent-sets": itemsets.frequent_sets,
+    "rule-recommendations": itemsets.rule_recommendations,
     "split-ratings": prediction.split_ratings,
     "als": prediction.als_predictions,
     "item-cf": prediction.item_cf_predictions,
     "blend": prediction.blended_predictions,
+    "ranking-report": prediction.ranking_report,
     "train-model": models.train_model,
     "score-pairs": models.score_pairs,
     "recommend": models.recommend,

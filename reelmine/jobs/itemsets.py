@@ -1,10 +1,11 @@
-"""The frequent itemset job."""
+"""The jobs on frequent itemsets."""
 
 from pyspark.sql import SparkSession
 
 from reelmine.jobs.result import JobResult
-from reelmine.operators.itemsets.baskets import basket_entries
+from reelmine.operators.itemsets.baskets import basket_entries, count_baskets
 from reelmine.operators.itemsets.mining import frequent_itemsets
+from reelmine.operators.itemsets.rules import apply_rules, association_rules
 from reelmine.sources import readers, writers
 
 
@@ -19,3 +20,17 @@ def frequent_sets(
     itemsets = frequent_itemsets(entries, support, method)
     writers.write_itemsets(itemsets, output)
     return JobResult(itemsets)
+
+
+def rule_recommendations(
+    spark: SparkSession, ratings: str, support: int, output: str, min_confidence: float = 0.5
+) -> JobResult:
+    """Write a table of the unrated movies that association rules suggest, each with its rule."""
+    entries = basket_entries(readers.read_pairs(spark, ratings), "user")
+    rules = association_rules(
+        frequent_itemsets(entries, support), count_baskets(entries), min_confidence
+    )
+    suggested = apply_rules(entries, rules).withColumnsRenamed(
+        {"basket": "user_id", "item": "movie_id"}
+    )
+    return JobResult(writers.write_parquet(suggested, output))

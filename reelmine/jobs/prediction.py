@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.jobs.result import JobResult
 from reelmine.operators.history import PAIR
-from reelmine.operators.prediction import als, blending, evaluation, item_cf
+from reelmine.operators.prediction import als, blending, evaluation, item_cf, ranking
 from reelmine.operators.prediction.holdout import Holdout, hold_out, label_sides
 from reelmine.plans.joins import union_all
 from reelmine.plans.staging import materialize
@@ -67,6 +67,21 @@ def blended_predictions(
     return _report(split, blending.blended_predictions(split), output)
 
 
+def ranking_report(spark: SparkSession, ratings: str, test_pairs: str, output: str) -> JobResult:
+    """Measure how well each recommender, and plain popularity, finds well-rated held-out movies."""
+    split = read_holdout(spark, ratings, test_pairs)
+    relevant = ranking.relevant_movies(split)
+    users = materialize(relevant.select("user_id").distinct())
+    lists = {
+        "popular": ranking.popular_lists(split.train, users),
+        "item_cf": item_cf.recommend(split.train, users=users),
+        "als": als.recommend(als.fit(split.train), split.train, users=users),
+    }
+    report = materialize(ranking.ranking_report(relevant, lists))
+    writers.write_csv(report, output, ["metric"], report.columns)
+    return JobResult(report)
+
+
 def _report(split: Holdout, predictions: DataFrame, output: str) -> JobResult:
     scored = materialize(split.with_truth(predictions))
     writers.write_csv(scored.select(*PAIR, "prediction"), output, PAIR, PREDICTION_HEADER)

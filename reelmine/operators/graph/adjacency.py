@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.plans.joins import skew_safe_join
+from reelmine.plans.ordering import sorted_pages
+from reelmine.plans.staging import materialize
+
 BOTH_ENDS = {"src": "src_{}", "dst": "dst_{}"}
 
 
@@ -19,8 +23,8 @@ def degrees(edges: DataFrame) -> DataFrame:
 def adjacency(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """`id, neighbors, degree` of every vertex, with the neighbors ascending.
 
-    This is an output format: it puts all neighbors of a hub in one row. The other operators work
-    on `arcs` instead.
+    This is an output format: it puts all neighbors of a hub in one row, which `paged_adjacency`
+    avoids. The other operators work on `arcs` instead.
     """
     lists = arcs(edges).groupBy("id").agg(F.expr("sort_array(collect_list(neighbor)) AS found"))
     return (
@@ -28,3 +32,17 @@ def adjacency(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         .selectExpr("id", "coalesce(found, array()) AS neighbors")
         .withColumn("degree", F.expr("CAST(size(neighbors) AS BIGINT)"))
     )
+
+
+def paged_adjacency(vertices: DataFrame, edges: DataFrame, page_size: int = 1000) -> DataFrame:
+    """`id, page_no, neighbors, degree`: the ascending neighbors in consecutive pages from 0.
+
+    A vertex without an edge has one empty page.
+    """
+    pages = sorted_pages(arcs(materialize(edges)), "id", "neighbor", page_size)
+    return skew_safe_join(pages, vertices, "id", "right").selectExpr(
+        "id",
+        "coalesce(page_no, 0) AS page_no",
+        "coalesce(page, array()) AS neighbors",
+        "coalesce(group_size, 0) AS degree",
+    )

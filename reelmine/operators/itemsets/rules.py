@@ -1,10 +1,12 @@
-"""Summaries of a complete table of frequent itemsets: maximal sets and association rules."""
+"""Uses of a complete table of frequent itemsets: maximal sets, rules and their suggestions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.itemsets.mining import leave_one_out
-from reelmine.plans.joins import skew_safe_join
+from reelmine.plans.joins import skew_safe_join, union_all
+from reelmine.plans.ordering import numbered
+from reelmine.plans.staging import materialize, measure
 
 
 def maximal_itemsets(frequent: DataFrame) -> DataFrame:
@@ -33,3 +35,43 @@ def association_rules(
         )
         .where(F.col("confidence") >= min_confidence)
     )
+
+
+def apply_rules(entries: DataFrame, rules: DataFrame) -> DataFrame:
+    """Suggest to each basket the items that it lacks although it holds a rule's antecedent.
+
+    Returns `basket, item, antecedent, support, confidence` with the best such rule: by confidence,
+    then support, then the shortest and the lowest antecedent.
+    """
+    # Doubles cannot tell all fractions of large supports apart, but 25 decimals can.
+    exact = F.expr("CAST(support AS DECIMAL(13)) / CAST(support / confidence AS DECIMAL(24))")
+    order = [exact.desc(), F.desc("support"), F.size("antecedent"), "antecedent", "consequent"]
+    rules, sizes = measure(numbered(rules, order, "rank"), longest="max(size(antecedent))")
+    named = rules.selectExpr("explode(array_append(antecedent, consequent)) AS item").distinct()
+    entries = materialize(skew_safe_join(entries, named, "item", "left_semi").distinct())
+    best = (
+        skew_safe_join(_holders(entries, rules, sizes.longest or 1), rules, "antecedent")
+        .groupBy("basket", F.expr("consequent AS item"))
+        .agg(F.expr("min(rank) AS rank"))
+        .join(entries, ["basket", "item"], "left_anti")
+    )
+    return skew_safe_join(best, rules, "rank").select(
+        "basket", "item", "antecedent", "support", "confidence"
+    )
+
+
+def _holders(entries: DataFrame, rules: DataFrame, longest: int) -> DataFrame:
+    """`basket, antecedent` for the baskets that hold a beginning of some rule's antecedent.
+
+    Beginnings grow by one item at a time, so rules that start alike share their work.
+    """
+    levels = [entries.selectExpr("basket", "array(item) AS antecedent")]
+    for length in range(1, longest):
+        steps = rules.where(f"size(antecedent) > {length}").selectExpr(
+            f"antecedent[{length}] AS item", f"slice(antecedent, 1, {length}) AS antecedent"
+        )
+        tried = skew_safe_join(levels[-1], steps.distinct(), "antecedent")
+        held = tried.join(entries, ["basket", "item"], "left_semi")
+        grown = held.selectExpr("basket", "array_append(antecedent, item) AS antecedent")
+        levels.append(materialize(grown))
+    return union_all(levels)

@@ -13,6 +13,7 @@ from reelmine.operators.graph import (
     betweenness,
     bisection,
     bridges,
+    closeness,
     components,
     corating,
     divisive,
@@ -22,7 +23,7 @@ from reelmine.operators.graph import (
     structural,
 )
 from reelmine.plans.staging import materialize, scratch_path
-from reelmine.queries.inputs import club_edges, club_graph, club_users
+from reelmine.queries.inputs import cinema_graph, club_edges, club_graph, club_users
 from reelmine.sources import layouts, writers
 from reelmine.sources.tables import read_table, table_path
 
@@ -40,6 +41,16 @@ def corating_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return _of_users(adjacency.adjacency(club_users(spark, data_dir), club_edges(spark, data_dir)))
 
 
+def corating_neighbor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cinema subscriber's neighbors, ascending, in pages of 1000."""
+    return _of_users(adjacency.paged_adjacency(*cinema_graph(spark, data_dir)))
+
+
+def user_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cinema subscriber's component, and their estimated mean distance to the rest of it."""
+    return _of_users(closeness.mean_distances(*cinema_graph(spark, data_dir)))
+
+
 def corating_density_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dense the graph of the full rating history would be, at five thresholds."""
     return corating.estimate_density(read_table(spark, data_dir, "ratings"), DENSITY_THRESHOLDS)

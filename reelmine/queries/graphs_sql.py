@@ -113,6 +113,19 @@ FROM users LEFT JOIN arcs USING (id)
 GROUP BY id
 """
 
+CORATING_NEIGHBOR_PAGES = f"""{_GRAPH.replace("club_ratings", "cinema_ratings")},
+placed AS (
+    SELECT id, neighbor, count(neighbor) OVER (PARTITION BY id) AS degree,
+           (row_number() OVER (PARTITION BY id ORDER BY neighbor) - 1) // 1000 AS page
+    FROM users LEFT JOIN arcs USING (id)
+)
+SELECT id AS user_id, page::INT AS page_no,
+       coalesce(list(neighbor ORDER BY neighbor) FILTER (neighbor IS NOT NULL), []) AS neighbors,
+       degree
+FROM placed
+GROUP BY id, page, degree
+"""
+
 CORATING_COMPONENTS = f"""{_GRAPH}, {components("labels", "edges")}
 SELECT id AS user_id, coalesce(labels.component, id) AS component,
        count(*) OVER (PARTITION BY coalesce(labels.component, id)) AS component_size

@@ -51,3 +51,9 @@ def club_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def club_graph(spark: SparkSession, data_dir: str) -> ComponentGraph:
     """The `club_edges`, divided into components."""
     return ComponentGraph.of(club_edges(spark, data_dir))
+
+
+def cinema_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All cinema subscribers, and the links between those who share at least three movies."""
+    ratings = read_table(spark, data_dir, "cinema_ratings")
+    return all_users(ratings), corating_graph(ratings)

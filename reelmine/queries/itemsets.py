@@ -7,7 +7,7 @@ least 30, have rated all of it.
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.functions.numeric import share_of
-from reelmine.jobs.itemsets import frequent_sets
+from reelmine.jobs import itemsets as itemset_jobs
 from reelmine.operators.itemsets import baskets, containment, mining, rules, son
 from reelmine.plans.staging import materialize, scratch_path
 from reelmine.queries.inputs import user_entries
@@ -53,13 +53,18 @@ def frequent_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the itemset job for every frequent set of movies."""
     support = _movie_support(user_entries(spark, data_dir))
     ratings, output = table_path(data_dir, "ratings"), scratch_path(spark, "movie-sets")
-    return _sized(frequent_sets(spark, "user", ratings, support, output).rows, "movie_ids")
+    return _sized(
+        itemset_jobs.frequent_sets(spark, "user", ratings, support, output).rows, "movie_ids"
+    )
 
 
 def frequent_user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the itemset job for every set of users with at least 200 movies in common."""
     ratings, output = table_path(data_dir, "ratings"), scratch_path(spark, "user-sets")
-    return _sized(frequent_sets(spark, "movie", ratings, USER_SET_SUPPORT, output).rows, "user_ids")
+    return _sized(
+        itemset_jobs.frequent_sets(spark, "movie", ratings, USER_SET_SUPPORT, output).rows,
+        "user_ids",
+    )
 
 
 def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +101,13 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.association_rules(frequent, user_count)
 
 
+def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unrated movies that the association rules suggest to each user, with the best rule."""
+    ratings, output = table_path(data_dir, "ratings"), scratch_path(spark, "suggestions")
+    support = _movie_support(user_entries(spark, data_dir))
+    return itemset_jobs.rule_recommendations(spark, ratings, support, output).rows
+
+
 def apriori_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of three or more movies whose subsets are all frequent, with their own supports."""
     entries = user_entries(spark, data_dir)

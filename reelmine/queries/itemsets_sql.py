@@ -105,6 +105,16 @@ JOIN frequent c ON c.items = [consequent]
 WHERE confidence >= 0.5
 """
 
+RULE_RECOMMENDATIONS = f"""
+WITH whole_baskets AS (SELECT user_id, list(movie_id) AS held FROM ratings GROUP BY user_id)
+SELECT user_id, consequent AS movie_id, antecedent, support, confidence
+FROM ({ASSOCIATION_RULES})
+JOIN whole_baskets ON list_has_all(held, antecedent) AND NOT list_contains(held, consequent)
+QUALIFY row_number() OVER (
+    PARTITION BY user_id, consequent
+    ORDER BY confidence DESC, support DESC, len(antecedent), antecedent) = 1
+"""
+
 APRIORI_CANDIDATES = f"""{_MOVIE_SETS},
 candidates AS (
     SELECT list_sort(list_concat(f.items, single.items)) AS movie_ids

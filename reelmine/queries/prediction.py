@@ -141,6 +141,11 @@ def blended_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.blended_predictions(spark, *_job_paths(spark, data_dir)).rows
 
 
+def recommendation_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and NDCG of ten recommendations by popularity and by both predictors."""
+    return prediction.ranking_report(spark, *_job_paths(spark, data_dir)).rows
+
+
 def _job_paths(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     output = scratch_path(spark, "predictions")
     return table_path(data_dir, "ratings"), table_path(data_dir, "test_pairs"), output

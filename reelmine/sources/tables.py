@@ -8,6 +8,7 @@ _LINES = "line_id bigint, file_name string, line_no bigint, raw_line string"
 SCHEMAS = {
     "ratings": _RATINGS,
     "club_ratings": _RATINGS,
+    "cinema_ratings": _RATINGS,
     "test_pairs": "user_id bigint, movie_id bigint",
     "movie_tags": "user_id bigint, movie_id bigint, tag string, tagged_at timestamp",
     "rating_feed": f"event_id bigint, {_RATINGS}, received_at timestamp",

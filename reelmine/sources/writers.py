@@ -76,7 +76,7 @@ def write_lines(lines: DataFrame, path: str, spaced: bool = False) -> None:
     With `spaced`, a blank line goes before every `line_key` above 1.
 
     Spark ends every row of a write with the same separator. The pieces that a line continues after
-    are therefore written apart, ending in the joint, each as the part file that its place calls for.
+    are therefore written apart, ending in the joint, each as the part file for its place.
     """
     gap = "if(piece_no = 0 AND line_key > 1, '\\n', '')" if spaced else "''"
     order = ["line_key", "piece_no"]

@@ -74,6 +74,7 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "movie_tags": tags + tags[:9],
         "club_ratings": _club_ratings(chance),
         "rating_feed": _feed(chance),
+        "cinema_ratings": _club_ratings(random.Random(2)),
         "rating_lines": _numbered(RATING_LINES + lines + lines[:4]),
         "tag_lines": _numbered(TAG_LINES + TAG_LINES[-8:]),
         "pair_lines": _numbered(["userId,movieId", "5,5\r", "5,5", *RATING_LINES[2:], *lines[:9]]),
