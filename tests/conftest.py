@@ -2,10 +2,11 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from reelmine.plans import budgets
 from tests.support import made_up_tables
+from tests.support.plans import assert_scalable
 
 pytest.register_assert_rewrite("tests.support.comparison")
 
@@ -39,14 +40,35 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def checked_plans() -> Iterator[None]:
+    """Fail any test in which a table is stored by a plan that could not scale."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        assert_scalable(writer._df)
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
+
+
+@pytest.fixture(scope="session")
+def tables_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def small_dir(tables_dir: str) -> str:
+    return f"{tables_dir}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def medium_dir(tables_dir: str) -> str:
+    return f"{tables_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -29,6 +29,30 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_a_step_keeps_only_its_result_and_only_staged_tables_are_released(spark, tmp_path):
+    staged_files = []
+
+    @staging.stores_only_result
+    def doubled(rows):
+        staged = staging.materialize(rows)
+        staged_files.extend(staged.inputFiles())
+        return staged.union(staged)
+
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    source = spark.read.parquet(f"{tmp_path}/input")
+    result = doubled(source)
+    staging.release(source, result.select("id"))
+    assert (source.count(), result.count()) == (3, 6)
+    staged_files.extend(result.inputFiles())
+    staging.release(result)
+    assert not any(filesystem.exists(spark, file) for file in staged_files)
+
+
+def test_a_cross_join_before_a_staged_table_is_noticed(spark):
+    with pytest.raises(AssertionError, match="unscalable"):
+        staging.materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_has_to_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

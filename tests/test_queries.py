@@ -7,8 +7,7 @@ import pytest
 
 from reelmine.queries.catalog import QUERIES
 from tests.support.comparison import assert_same_rows, run_sql
-
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+from tests.support.plans import assert_scalable
 
 # The queries that report even on nothing, and one for each path that sizes itself by its input.
 ROWS_FROM_EMPTY_TABLES = {
@@ -20,6 +19,10 @@ ROWS_FROM_EMPTY_TABLES = {
     "lsh_banding_recall": 4,
     "corating_density_estimate": 5,
     "structural_modularity_sweep": 4,
+    "recommendation_ranking_report": 3,
+    "rule_recommendations": 0,
+    "user_closeness": 0,
+    "modularity_communities": 0,
     "export_tags_csv": 0,
     "apriori_candidates": 0,
     "son_candidate_pairs": 0,
@@ -40,7 +43,8 @@ def results(request, spark):
 
     def run(name: str, data_dir: str):
         result = QUERIES[name](spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        assert_scalable(result)
+        return result.toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
@@ -57,17 +61,16 @@ def results(request, spark):
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_query_equals_its_sql(request, results, name, folder):
-    actual, plan = results[name, folder].result()
+    actual = results[name, folder].result()
     expected = run_sql(sql_of(name), request.getfixturevalue(folder))
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize(("name", "row_count"), ROWS_FROM_EMPTY_TABLES.items())
 @pytest.mark.parametrize("folder", ["empty_dir"])
 def test_query_accepts_empty_tables(results, empty_dir, name, row_count, folder):
-    actual, _ = results[name, folder].result()
+    actual = results[name, folder].result()
     assert len(actual) == row_count
     if sql := sql_of(name):
         assert_same_rows(actual, run_sql(sql, empty_dir))
