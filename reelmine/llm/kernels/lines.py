@@ -16,7 +16,7 @@ from reelmine.llm.kernels.chunks import (
     whole_groups,
 )
 from reelmine.llm.kernels.sets import OrderedSets, reach
-from reelmine.llm.kernels.words import Words
+from reelmine.llm.kernels.words import Runs, Words, window_hashes
 
 # Pairs of entries that are filtered at once.
 _BATCH_PAIRS = 1 << 16
@@ -32,7 +32,8 @@ def describe_lines(
         line_bounds = words.line_bounds()
         first_lines = np.searchsorted(line_bounds, words.text_bounds)
         doc = owners_of(first_lines)
-        sets = OrderedSets.of(words.runs(line_bounds), levels.value)
+        hashes, bounds = words.runs(line_bounds)
+        sets = OrderedSets.of(Runs(window_hashes(hashes, 1), bounds), levels.value)
         lines = pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(doc),
