@@ -9,6 +9,8 @@ from reelmine.plans.budgets import Budget
 RARITY_COUNTERS = Budget("spark.reelmine.llm.rarityCounters", 1 << 22)
 # Entries of one token's index list that one task compares with each other.
 LIST_ENTRIES = Budget("spark.reelmine.llm.listEntries", 1_024)
+# Index entries of lines that one task sorts at a time.
+BUCKET_ENTRIES = Budget("spark.reelmine.llm.bucketEntries", 100_000)
 # Similar documents, and their shingles, that travel together as one bundle.
 BUNDLE_SETS = Budget("spark.reelmine.llm.bundleSets", 256)
 BUNDLE_SHINGLES = Budget("spark.reelmine.llm.bundleShingles", 250_000)

@@ -10,6 +10,7 @@ from pyspark import Broadcast
 
 from reelmine.kernels.arrays import expand_ranges, from_matrix
 from reelmine.kernels.clustering import smallest_connected
+from reelmine.kernels.hashing import mix
 from reelmine.kernels.search import LocalGraph
 from reelmine.llm.kernels.chunks import (
     binary_column,
@@ -23,7 +24,7 @@ from reelmine.llm.kernels.chunks import (
     whole_groups,
 )
 from reelmine.llm.kernels.sets import OrderedSets
-from reelmine.llm.kernels.words import mix, shingles
+from reelmine.llm.kernels.words import shingles
 
 # A family key is made of this many minimum hashes, and a set has this many keys.
 _KEY_HASHES, _KEYS = 4, 8
@@ -71,7 +72,11 @@ class Bundle(NamedTuple):
 
 
 def describe_sets(
-    batches: Iterator[pa.RecordBatch], width: int, levels: Broadcast, threshold: Fraction, extra: int
+    batches: Iterator[pa.RecordBatch],
+    width: int,
+    levels: Broadcast,
+    threshold: Fraction,
+    extra: int,
 ) -> Iterator[pa.RecordBatch]:
     """The size, fingerprint, family keys and prefix of every document's set of shingles."""
     for docs in text_chunks(batches):
@@ -104,14 +109,17 @@ def probe_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for entries in whole_groups(batches, ["token", "cell"]):
         token, cell, side, bundle, size, reach = (
-            entries[name].to_numpy() for name in ("token", "cell", "side", "bundle", "size", "reach")
+            entries[name].to_numpy() for name in (
+                "token", "cell", "side", "bundle", "size", "reach"
+            )
         )
         reach = np.minimum(reach, 2**31)
         in_list = np.cumsum(starts_run(token, cell)) << 32
         starts_block = starts_run(in_list, size)
         block, firsts = np.cumsum(starts_block) - 1, np.flatnonzero(starts_block)
         by_position = (block << 32) - reach
-        blocks_in_reach = np.searchsorted((in_list + size)[firsts], in_list + reach, "right") - block
+        by_size = (in_list + size)[firsts]
+        blocks_in_reach = np.searchsorted(by_size, in_list + reach, "right") - block
         has_later = np.append(in_list[1:] == in_list[:-1], False)
         probes = np.flatnonzero(has_later & (blocks_in_reach > 0))
         for rows in bounded_ranges(blocks_in_reach[probes], _BATCH_PROBES):
@@ -138,7 +146,9 @@ def pack_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"bundle": batch["bundle"], "sets": pa.array(packed, pa.binary())})
 
 
-def link_bundles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def link_bundles(
+    batches: Iterator[pa.RecordBatch], threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
     """Find all links between two bundles, or within one, and sum them up per set.
 
     Each linked set gets the number of documents that it `links` to there, and an `anchor`: a set

@@ -7,19 +7,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from reelmine.kernels.arrays import expand_ranges
+from reelmine.kernels.arrays import expand_ranges, flatten, list_lengths, tables_of
+from reelmine.kernels.hashing import mix
 from reelmine.llm.kernels.chunks import (
+    binary_column,
     bounded_ranges,
+    bytes_of,
     owners_of,
     starts_run,
     text_chunks,
-    whole_groups,
 )
 from reelmine.llm.kernels.sets import OrderedSets, reach
 from reelmine.llm.kernels.words import Runs, Words, window_hashes
 
-# Pairs of entries that are filtered at once.
-_BATCH_PAIRS = 1 << 16
+_ENTRY = np.dtype(
+    [(name, np.int64) for name in ("token", "doc_id", "bits_low", "bits_high")]
+    + [(name, np.int32) for name in ("variant", "line_no", "size", "position", "pages", "page")]
+)
+# Rows and entries that are packed at once, and pairs of entries that are filtered at once.
+_PACKED_ROWS, _PACKED_ENTRIES, _BATCH_PAIRS = 1 << 15, 1 << 19, 1 << 16
 _NO_PARTNER = np.iinfo(np.int64).max
 
 
@@ -48,29 +54,56 @@ def describe_lines(
         yield lines.filter(sets.sizes > 0)
 
 
-def filter_lists(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def pack_entries(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Make an index entry of each of a row's `tokens`, and pack the entries by their `bucket`.
+
+    A row's first token has its `position`. Packed, an entry costs Spark a few bytes, not a row.
+    """
+    for rows in tables_of(batches, _PACKED_ROWS):
+        for part in bounded_ranges(list_lengths(rows["tokens"]), _PACKED_ENTRIES):
+            lines = rows[part]
+            line, position = expand_ranges(
+                lines["position"].to_numpy(), list_lengths(lines["tokens"])
+            )
+            token, page = flatten(lines["tokens"]), lines["page"].to_numpy()[line]
+            bucket = mix((token + page).view(np.uint64)) % buckets
+            order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+            entries = np.zeros(len(lines), _ENTRY)
+            for name in lines.drop_columns("tokens").column_names:
+                entries[name] = lines[name].to_numpy()
+            entries = entries.take(line[order])
+            entries["token"], entries["position"] = token[order], position[order]
+            firsts = np.flatnonzero(starts_run(bucket[order]))
+            packed = binary_column(entries, np.append(firsts, len(entries)))
+            yield pa.record_batch(
+                {"bucket": bucket[order[firsts]].view(np.int64), "entries": packed}
+            )
+
+
+def filter_lists(bucket: pa.Table, threshold: Fraction) -> pa.Table:
     """Keep the entries that may match another of their list, and name a partner for each.
 
-    Entries arrive sorted by `token, page, size`. A partner is the earlier line of the same page
-    that passes all filters and has the closest parity bits. Entries of a list with several pages
-    are all kept, since they have not met the other pages.
+    A partner is the earlier line of the same page that passes all filters and has the closest
+    parity bits. Entries of a list with several pages are all kept, since they have not met the
+    other pages.
     """
-    for entries in whole_groups(batches, ["token", "page"]):
-        column = {name: entries[name].to_numpy() for name in entries.column_names}
-        contends = column["pages"] > 1
-        closest = np.full(len(entries), _NO_PARTNER)
-        for one, other, distance in _passing_pairs(column, threshold):
-            contends[one] = contends[other] = True
-            is_before = _comes_before(column, one, other)
-            earlier, later = np.where(is_before, one, other), np.where(is_before, other, one)
-            np.minimum.at(closest, later, distance * len(entries) + earlier)
-        closest = closest[contends]
-        distance, partner = np.divmod(closest, len(entries))
-        partners = entries.take(pa.array(partner, mask=closest == _NO_PARTNER))
-        kept = entries.filter(contends).append_column("distance", pa.array(distance))
-        for name in ("doc_id", "variant", "line_no"):
-            kept = kept.append_column(f"earlier_{name}", partners[name])
-        yield kept
+    entries = bytes_of(bucket["entries"].combine_chunks())[0].view(_ENTRY)
+    order = np.lexsort((entries["page"].astype(np.int64) << 32 | entries["size"], entries["token"]))
+    column = {name: entries[name].copy()[order] for name in _ENTRY.names}
+    contends = column["pages"] > 1
+    closest = np.full(len(entries), _NO_PARTNER)
+    for one, other, distance in _passing_pairs(column, threshold):
+        contends[one] = contends[other] = True
+        is_before = _comes_before(column, one, other)
+        earlier, later = np.where(is_before, one, other), np.where(is_before, other, one)
+        np.minimum.at(closest, later, distance * len(entries) + earlier)
+    distance, partner = np.divmod(closest[contends], len(entries))
+    kept = {name: values[contends] for name, values in column.items()} | {"distance": distance}
+    for name in ("doc_id", "variant", "line_no"):
+        kept[f"earlier_{name}"] = pa.array(
+            column[name][partner], mask=closest[contends] == _NO_PARTNER
+        )
+    return pa.table(kept)
 
 
 def _passing_pairs(column: dict[str, np.ndarray], threshold: Fraction) -> Iterator[tuple]:

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 
 from reelmine.kernels.arrays import expand_ranges
+from reelmine.kernels.hashing import GOLDEN, mix
 from reelmine.llm.kernels.chunks import bounds_of, list_column, run_totals, starts_run, text_chunks
-from reelmine.llm.kernels.words import GOLDEN, Runs, mix, shingles
+from reelmine.llm.kernels.words import Runs, shingles
 
 # A token is its level of frequency, followed by this many bits of its hash.
 HASH_BITS = 56
@@ -62,7 +63,8 @@ def count_shingles(
     """Count a task's shingles in hashed counters, and hand these on in compressed slices."""
     counts = np.zeros(counters, np.uint32)
     for chunk in text_chunks(batches):
-        np.add.at(counts, _counter_of(shingles(chunk["text"], width).hashes, counters), np.uint32(1))
+        hashes = shingles(chunk["text"], width).hashes
+        np.add.at(counts, _counter_of(hashes, counters), np.uint32(1))
     slices = [pa.compress(part, "zstd", asbytes=True) for part in np.split(counts, COUNTER_SLICES)]
     yield pa.record_batch({"slice": np.arange(COUNTER_SLICES), "counts": slices})
 

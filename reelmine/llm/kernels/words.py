@@ -10,12 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelmine.kernels.arrays import expand_ranges
+from reelmine.kernels.hashing import GOLDEN, MULTIPLIERS, mix
 from reelmine.llm.kernels.chunks import bounds_of, bytes_of, run_totals
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -68,22 +65,12 @@ class Words(NamedTuple):
         return hashes + lengths.view(np.uint64) * GOLDEN
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit numbers, one to one."""
-    values = values ^ (values >> 30)
-    values *= _MULTIPLIERS[0]
-    values ^= values >> 27
-    values *= _MULTIPLIERS[1]
-    values ^= values >> 31
-    return values
-
-
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every `width` consecutive hashes, whatever runs they belong to."""
     count = max(len(hashes) - width + 1, 0)
     windows = hashes[:count].copy()
     for shift in range(1, width):
-        windows *= _MULTIPLIERS[0]
+        windows *= MULTIPLIERS[0]
         windows += hashes[shift : shift + count]
     return mix(windows)
 

@@ -10,15 +10,17 @@ import string
 from fractions import Fraction
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.numeric import hash_bucket
-from reelmine.llm.kernels.lines import describe_lines, filter_lists
-from reelmine.llm.prefix_index import Rarity, exact_threshold
+from reelmine.llm import budgets
+from reelmine.llm.kernels.lines import describe_lines, filter_lists, pack_entries
+from reelmine.llm.prefix_index import Rarity, exact_threshold, with_pages
 from reelmine.llm.text import DOCUMENT_KEY, WORD, annotate, keyed_texts
 from reelmine.plans.joins import skew_safe_join
-from reelmine.plans.staging import materialize, stores_only_result
+from reelmine.plans.staging import materialize, measure, stores_only_result
 
 _LINE = [*DOCUMENT_KEY, "line_no"]
 _EARLIER = [f"earlier_{name}" for name in _LINE]
@@ -47,8 +49,9 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def _surviving_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """For each document with any, the numbers of its lines with words that are `kept`."""
     rarity = Rarity.of(docs, width=1)
-    lines = materialize(_first_of_each_set(docs, rarity, threshold))
-    contenders = materialize(_contenders(lines, rarity, threshold))
+    lines, index = measure(_first_of_each_set(docs, rarity, threshold), entries="sum(size(prefix))")
+    buckets = budgets.BUCKET_ENTRIES.tasks_for(docs.sparkSession, index.entries)
+    contenders = materialize(_contenders(lines, buckets, rarity, threshold))
     texts = materialize(_texts_of(contenders, docs))
 
     hopeful = contenders.where("earlier_doc_id IS NOT NULL")
@@ -75,20 +78,25 @@ def _first_of_each_set(docs: DataFrame, rarity: Rarity, threshold: Fraction) ->
     return described.groupBy("print_high", "print_low").agg(first).select("first.*")
 
 
-def _contenders(lines: DataFrame, rarity: Rarity, threshold: Fraction) -> DataFrame:
+def _contenders(lines: DataFrame, buckets: int, rarity: Rarity, threshold: Fraction) -> DataFrame:
     """The index entries that the filters cannot rule out, each with its best earlier partner."""
+    rare_tokens = f"filter(prefix, token -> token < {rarity.first_frequent}L) AS tokens"
+    rare = lines.selectExpr(*_SET, "0 AS position", "1 AS pages", "0 AS page", rare_tokens)
     entries = lines.select(*_SET, F.posexplode("prefix").alias("position", "token"))
-    page = hash_bucket("pages", *_LINE).alias("page")
-    return (
-        rarity.with_pages(entries)
-        .select(*_SET, "token", "position", "pages", page)
-        .repartition("token", "page")
-        .sortWithinPartitions("token", "page", "size")
-        .mapInArrow(
-            partial(filter_lists, threshold=threshold),
-            f"{_SET_SCHEMA}, token bigint, position int, pages int, page int, distance bigint,"
-            "earlier_doc_id bigint, earlier_variant int, earlier_line_no int",
-        )
+    frequent = with_pages(entries.where(F.col("token") >= rarity.first_frequent)).select(
+        *_SET, "position", "pages", hash_bucket("pages", *_LINE), F.array("token")
+    )
+    packed = rare.union(frequent).mapInArrow(
+        partial(pack_entries, buckets=buckets), "bucket bigint, entries binary"
+    )
+
+    def filter_bucket(bucket: pa.Table) -> pa.Table:
+        return filter_lists(bucket, threshold)
+
+    return packed.groupBy("bucket").applyInArrow(
+        filter_bucket,
+        f"{_SET_SCHEMA}, token bigint, position int, pages int, page int, distance bigint,"
+        "earlier_doc_id bigint, earlier_variant int, earlier_line_no int",
     )
 
 
@@ -114,7 +122,9 @@ def _all_candidates(probes: DataFrame, entries: DataFrame, threshold: Fraction)
         *_SET, "token", f"{reach} AS reach", "explode(sequence(0, pages - 1)) AS page"
     )
     earlier = entries.selectExpr(
-        *[f"{name} AS earlier_{name}" for name in _SET], "token", f"{reach} AS earlier_reach", "page"
+        *[
+            f"{name} AS earlier_{name}" for name in _SET
+        ], "token", f"{reach} AS earlier_reach", "page"
     )
     distance = "bit_count(bits_low ^ earlier_bits_low) + bit_count(bits_high ^ earlier_bits_high)"
     return (

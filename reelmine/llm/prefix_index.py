@@ -27,11 +27,11 @@ class Rarity:
 
     Attributes:
         levels: for each counter, the level of its count above a floor that all counters reach.
-        floor: the highest such floor.
+        first_frequent: tokens below this one are too rare to fill a page of an index list.
     """
 
     levels: Broadcast
-    floor: int
+    first_frequent: int
 
     @classmethod
     def of(cls, docs: DataFrame, width: int) -> "Rarity":
@@ -54,25 +54,16 @@ class Rarity:
         for row in slices:
             levels[row.slice] = np.frombuffer(row.levels, np.uint8)
         floor = max((row.floor for row in slices), default=0)
-        return cls(spark.sparkContext.broadcast(levels.ravel()), floor)
+        level = int(sets.level_of(max(budgets.LIST_ENTRIES.get(spark) - floor, 0)))
+        return cls(spark.sparkContext.broadcast(levels.ravel()), level << sets.HASH_BITS)
 
-    def with_pages(self, entries: DataFrame) -> DataFrame:
-        """Add to index entries the number of `pages` that their `token`'s list is cut into.
 
-        Only a frequent token can have a long list, so the others skip the count and the join.
-        `entries` is read three times.
-        """
-        limit = budgets.LIST_ENTRIES.get(entries.sparkSession)
-        first_frequent = int(sets.level_of(max(limit - self.floor, 0))) << sets.HASH_BITS
-        rare = entries.where(F.col("token") < first_frequent).withColumn("pages", F.lit(1))
-        frequent = entries.where(F.col("token") >= first_frequent)
-        long_lists = materialize(
-            frequent.groupBy("token")
-            .agg(F.expr(f"int(ceil(count(*) / {limit})) AS pages"))
-            .where("pages > 1")
-        )
-        paged = skew_safe_join(frequent, long_lists, "token", "left").fillna({"pages": 1})
-        return rare.unionByName(paged)
+def with_pages(entries: DataFrame) -> DataFrame:
+    """Add to index entries, which are read twice, the `pages` that their `token`'s list needs."""
+    limit = budgets.LIST_ENTRIES.get(entries.sparkSession)
+    pages = entries.groupBy("token").agg(F.expr(f"int(ceil(count(*) / {limit})) AS pages"))
+    long_lists = materialize(pages.where("pages > 1"))
+    return skew_safe_join(entries, long_lists, "token", "left").fillna({"pages": 1})
 
 
 def exact_threshold(threshold: float) -> Fraction:

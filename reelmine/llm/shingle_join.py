@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelmine.functions.numeric import hash_bucket
 from reelmine.llm import budgets
 from reelmine.llm.kernels import bundles as kernel
-from reelmine.llm.prefix_index import Rarity, exact_threshold
+from reelmine.llm.prefix_index import Rarity, exact_threshold, with_pages
 from reelmine.llm.text import DOCUMENT_KEY, keyed_rows, keyed_texts
 from reelmine.operators.graph.components import connected_components
 from reelmine.plans.joins import join_both_ends, skew_safe_join
@@ -149,8 +149,9 @@ def _candidate_bundles(
         .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
     )
     entries = entries_of(prefixes.where("bundle IS NULL"), "set_id").union(merged)
+    is_frequent = F.col("token") >= rarity.first_frequent
     cells = (
-        rarity.with_pages(entries)
+        with_pages(entries.where(is_frequent))
         .withColumn("page", hash_bucket("pages", "bundle"))
         .withColumn("other_page", F.expr("explode(sequence(0, pages - 1))"))
         .selectExpr(
@@ -158,6 +159,7 @@ def _candidate_bundles(
             "bigint(least(page, other_page)) * pages + greatest(page, other_page) AS cell",
             "int(sign(other_page - page)) AS side",
         )
+        .union(entries.where(~is_frequent).selectExpr("*", "0L AS cell", "0 AS side"))
     )
     least_overlap = f"(min(size) * {shared} + {union - 1}) DIV {union}"
     return (
