@@ -93,7 +93,9 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
 
     def below(value: float) -> float:
         powers = (freedom / 2 + step for step in range(2 * freedom + 500))
-        return sum(math.exp(a * math.log(value / 2) - value / 2 - math.lgamma(a + 1)) for a in powers)
+        return sum(
+            math.exp(a * math.log(value / 2) - value / 2 - math.lgamma(a + 1)) for a in powers
+        )
 
     low, high = 0.0, 2.0 * freedom + 200
     for _ in range(50):
@@ -129,7 +131,9 @@ def route(
             home = tile_bounds[nearest] + queries["id"].to_numpy() % 1_000_003 % tiles[nearest]
             yield from queries.append_column("tile", [home]).to_batches()
             continue
-        reach = projection.stopping_distances(queries["floor"].to_numpy(), projection.scales(vectors))
+        reach = projection.stopping_distances(
+            queries["floor"].to_numpy(), projection.scales(vectors)
+        )
         wanted = (distances <= reach[:, None]) * tiles
         home, queries = queries["tile"].to_numpy(), queries.drop_columns("tile")
         for rows in bounded_ranges(wanted.sum(axis=1), 16 * _BATCH_VECTORS):
@@ -150,7 +154,9 @@ def search_tile(indexed: pa.Table, queries: pa.Table, projection: Projection, k:
     ids, vectors = _without_surplus_copies(indexed.sort_by("id"), k + 1)
     points = projection.of_points(vectors)
     leaves = _leaves(points)
-    boxes = Boxes(*(np.array([end(points[leaf], 0) for leaf in leaves]) for end in (np.min, np.max)))
+    boxes = Boxes(
+        *(np.array([end(points[leaf], 0) for leaf in leaves]) for end in (np.min, np.max))
+    )
 
     best = _Best(queries, ids, vectors, k)
     centers, scales = projection.of_queries(best.queries), projection.scales(best.queries)
@@ -182,14 +188,18 @@ class _Best:
         self._score, self._offered, self._k = np.empty(0), [], k
 
     def offer(self, query: np.ndarray, point: np.ndarray) -> None:
-        self._offered.append(np.stack([query, point])[:, self._query_ids[query] != self._ids[point]])
+        self._offered.append(
+            np.stack([query, point])[:, self._query_ids[query] != self._ids[point]]
+        )
         if sum(each.shape[1] for each in self._offered) > _BATCH_PAIRS:
             self.merge()
 
     def merge(self) -> None:
         """Score the offers component by component, so that equal vectors tie exactly."""
         query, point = np.hstack([np.empty((2, 0), np.int64), *self._offered])
-        score = sum(of_queries[query] * of_points[point] for of_queries, of_points in self._components)
+        score = sum(
+            of_queries[query] * of_points[point] for of_queries, of_points in self._components
+        )
         query, point = np.append(self._query, query), np.append(self._point, point)
         score = np.append(self._score, score)
         order = np.lexsort((point, -score, query))

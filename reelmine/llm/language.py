@@ -1,4 +1,4 @@
-"""Language identification by rank-order profiles of character n-grams (Cavnar and Trenkle, 1994)."""
+"""Language identification by rank-order profiles of n-grams (Cavnar and Trenkle, 1994)."""
 
 from collections.abc import Iterator
 

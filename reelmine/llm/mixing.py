@@ -94,7 +94,9 @@ class Mix:
 
     def take(self, docs: DataFrame) -> DataFrame:
         """The rows of the measured `docs` with all their columns, each as often as it is taken."""
-        placed = docs.select(F.expr(_KEY), _place(self.corpus.seed), F.struct("*").alias("document"))
+        placed = docs.select(
+            F.expr(_KEY), _place(self.corpus.seed), F.struct("*").alias("document")
+        )
         repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
         return self._with_copies(placed).select("document", repeated).select("document.*")
 
@@ -128,7 +130,8 @@ def _size_per_weight(sources: DataFrame, share: float) -> float:
     while True:
         is_full = F.col("weight") * level >= F.col("ceiling")
         left = F.sum("source_size") * share - F.sum(F.when(is_full, F.col("ceiling")).otherwise(0))
-        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        (raised,) = sources.agg(F.try_divide(left, open_weight)).first()
         if raised is None or raised <= level * (1 + 1e-12):
             return level
         level = raised

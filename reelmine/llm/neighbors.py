@@ -95,7 +95,9 @@ class ProjectedIndex:
         vectors = placed.join(F.broadcast(placed.sparkSession.createDataFrame(layout)), "cell")
         tile = F.col("first_tile") + hash_bucket("tiles", "id")
         boxes = Boxes(np.array(cells["min"].to_pylist()), np.array(cells["max"].to_pylist()))
-        return cls(vectors.select("id", "vector", tile.alias("tile")), projection, boxes, tile_bounds)
+        return cls(
+            vectors.select("id", "vector", tile.alias("tile")), projection, boxes, tile_bounds
+        )
 
     def search(self, queries: DataFrame, k: int = 20) -> DataFrame:
         """The `k` largest inner products found for each usable row of `vec_id, embedding`.
@@ -115,7 +117,9 @@ class ProjectedIndex:
 def _usable(embeddings: DataFrame) -> DataFrame:
     return (
         embeddings.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector")
-        .select("*", F.size("vector").alias("length"), F.sqrt(dot("vector", "vector")).alias("norm"))
+        .select(
+            "*", F.size("vector").alias("length"), F.sqrt(dot("vector", "vector")).alias("norm")
+        )
         .where(F.expr("id IS NOT NULL AND norm > 0") & is_finite("norm"))
     )
 

@@ -17,9 +17,9 @@ from reelmine.llm.token_counts import count_tokens, lead_and_paragraphs
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
-    return pack_documents(read_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id", "piece", "start", "length", "crc32(token_ids) AS ids_crc32", "sequence_id", "offset"
-    )
+    pieces = pack_documents(read_table(spark, data_dir, "documents"))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

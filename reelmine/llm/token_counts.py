@@ -50,8 +50,8 @@ def count_tokens(
         "doc_id bigint, n_tokens bigint, n_crossing bigint,"
         "sections array<struct<name string, length bigint, n_tokens bigint>>",
     )
-    without_empty_rest = "slice(sections, 1, size(sections) - int(element_at(sections, -1).length = 0))"
-    return counted.withColumn("sections", F.expr(without_empty_rest))
+    used = "size(sections) - int(element_at(sections, -1).length = 0)"
+    return counted.withColumn("sections", F.expr(f"slice(sections, 1, {used})"))
 
 
 def count_field_tokens(
@@ -64,7 +64,9 @@ def count_field_tokens(
     parts = [F.concat(valid_text(field), F.lit(separator)) for field in fields[:-1]]
     parts.append(valid_text(fields[-1]))
     sections = [_section(F.lit(field), F.length(part)) for field, part in zip(fields, parts)]
-    joined = records.select("doc_id", F.concat(*parts).alias("text"), F.array(sections).alias("all"))
+    joined = records.select(
+        "doc_id", F.concat(*parts).alias("text"), F.array(sections).alias("all")
+    )
     return count_tokens(joined, F.col("all"), **options)
 
 

@@ -36,7 +36,8 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     added = definition["added_tokens"]
     is_plain = (
-        (splitter.get("type"), model["type"], definition["normalizer"]) == ("ByteLevel", "BPE", None)
+        (splitter.get("type"), model["type"]) == ("ByteLevel", "BPE")
+        and definition["normalizer"] is None
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
         and not (model["dropout"] or model["continuing_subword_prefix"])
