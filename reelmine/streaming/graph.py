@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmine.operators.graph.corating import MIN_SHARED, link_times
 from reelmine.operators.history import PAIR
 from reelmine.plans.joins import skew_safe_join
+from reelmine.plans.ordering import top_per_group
 from reelmine.plans.staging import materialize
 from reelmine.streaming.job import StreamJob
 
@@ -35,9 +36,21 @@ class CoratingEdges(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         users = self.firsts.merge(version, batch).select("user_id").distinct()
         firsts = self.firsts.read(before=version + 1)
-        movies = skew_safe_join(firsts, users, "user_id", "left_semi").select("movie_id").distinct()
-        relevant = materialize(skew_safe_join(firsts, movies, "movie_id", "left_semi"))
+        partners = self._possible_partners(firsts, users)
+        relevant = materialize(skew_safe_join(firsts, partners, "user_id", "left_semi"))
         self.edges.merge(version, link_times(relevant, users, self.min_shared))
 
     def result(self) -> DataFrame:
         return self.edges.read()
+
+    def _possible_partners(self, firsts: DataFrame, users: DataFrame) -> DataFrame:
+        """Whoever links to a user shares a movie beyond their `min_shared - 1` most popular ones.
+
+        So a hit that nearly everyone has rated does not draw everyone into the search.
+        """
+        own = materialize(skew_safe_join(firsts, users, "user_id", "left_semi").select(*PAIR))
+        counted = skew_safe_join(own, own.groupBy("movie_id").count(), "movie_id")
+        by_popularity = [F.desc("count"), "movie_id"]
+        hits = top_per_group(counted, ["user_id"], by_popularity, self.min_shared - 1)
+        telling = own.join(hits, PAIR, "left_anti").select("movie_id").distinct()
+        return skew_safe_join(firsts, telling, "movie_id", "left_semi").select("user_id").distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.history import PAIR, finite_ratings
 from reelmine.plans import budgets
-from reelmine.plans.joins import join_both_ends, largest_groups, skew_safe_join
+from reelmine.plans.joins import join_both_ends, skew_safe_join
 from reelmine.plans.products import pair_sums
 from reelmine.plans.staging import materialize
 from reelmine.streaming.job import StreamJob
@@ -22,6 +22,8 @@ class FrequentPairs(StreamJob):
       ratings enter the counts as if they had just arrived.
     * It leaves out up to `support - 1` huge baskets, the *giants*. Every frequent pair is in some
       other basket too, so the giants can be added when the pairs are published.
+
+    Movies' and users' row counts are kept up too, so a batch regroups only the baskets it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, support: int = 5) -> None:
@@ -29,6 +31,9 @@ class FrequentPairs(StreamJob):
         schema = "movie_a bigint, movie_b bigint, support bigint"
         self.support = support
         self.baskets = self.table("baskets", "user_id bigint, movie_id bigint")
+        self.raters = self.table("rater_counts", "movie_id bigint, count bigint", ["movie_id"])
+        self.sizes = self.table("basket_sizes", "user_id bigint, count bigint", ["user_id"])
+        self.giants = self.table("giants", self.sizes.schema)
         self.counts = self.table("pair_counts", schema, list(_BOTH_MOVIES))
         self.frequent = self.table("frequent_pairs", schema, list(_BOTH_MOVIES))
 
@@ -39,8 +44,9 @@ class FrequentPairs(StreamJob):
         earlier = self.baskets.read(before=version).selectExpr("*", "true AS is_earlier")
         arrived = self.baskets.merge(version, batch).selectExpr("*", "false AS is_earlier")
         entries = earlier.unionByName(arrived)
-        giants = self._giants(entries)
-        changed = self._changed_baskets(entries, self._giants(earlier) if giants else [], giants)
+        earlier_giants, giants = self._update_giants(arrived, version)
+        frequent = self._update_frequent_movies(arrived, version)
+        changed = _changed_baskets(entries, frequent, earlier_giants, giants)
         supports = self.counts.accumulate(version, materialize(_count_changes(changed)))
         if giants:
             supports = self._with_giants(self.counts.read(before=version + 1), entries, giants)
@@ -49,29 +55,27 @@ class FrequentPairs(StreamJob):
     def result(self) -> DataFrame:
         return self.frequent.read()
 
-    def _giants(self, entries: DataFrame) -> list[int]:
-        sizes = largest_groups(entries, "user_id", self.support - 1)
-        return [user for user, size in sizes.items() if size > budgets.TILE_WIDTH.get(self.spark)]
-
-    def _changed_baskets(
-        self, entries: DataFrame, earlier_giants: list[int], giants: list[int]
-    ) -> DataFrame:
-        """The counted entries of each basket in which one has a `change`: 1 joins, -1 leaves."""
-        frequent = (
-            entries.groupBy("movie_id")
-            .agg(F.expr("count(*) AS raters"), F.expr("count_if(is_earlier) AS earlier_raters"))
-            .where(f"raters >= {self.support}")
+    def _update_giants(self, arrived: DataFrame, version: int) -> list[list[int]]:
+        """The giants before and after a batch. Only a basket that grows can overtake one."""
+        before = self.giants.read(before=version)
+        grown = self.sizes.accumulate(version, arrived.groupBy("user_id").count())
+        largest = (
+            before.union(grown.where(f"count > {budgets.TILE_WIDTH.get(self.spark)}"))
+            .groupBy("user_id")
+            .agg(F.expr("max(count) AS count"))
+            .orderBy(F.desc("count"), "user_id")
         )
-        was_frequent = F.expr(f"is_earlier AND earlier_raters >= {self.support}")
-        was_counted = was_frequent & ~F.col("user_id").isin(earlier_giants)
-        is_counted = ~F.col("user_id").isin(giants)
-        counted = (
-            skew_safe_join(entries, frequent, "movie_id")
-            .where(was_counted | is_counted)
-            .select(*PAIR, (is_counted.cast("int") - was_counted.cast("int")).alias("change"))
+        after = self.giants.replace(version, largest.limit(self.support - 1))
+        return [[row.user_id for row in giants.collect()] for giants in (before, after)]
+
+    def _update_frequent_movies(self, arrived: DataFrame, version: int) -> DataFrame:
+        """The movies that are frequent after a batch, and whether each `was_frequent` before."""
+        self.raters.accumulate(version, arrived.groupBy("movie_id").count())
+        before, after = (
+            self.raters.read(before=end).where(f"count >= {self.support}").select("movie_id")
+            for end in (version, version + 1)
         )
-        changed = counted.where("change <> 0").select("user_id").distinct()
-        return materialize(skew_safe_join(counted, changed, "user_id", "left_semi"))
+        return after.join(before.withColumn("was_frequent", F.lit(True)), "movie_id", "left")
 
     def _with_giants(self, counts: DataFrame, entries: DataFrame, giants: list[int]) -> DataFrame:
         holders = (
@@ -86,6 +90,23 @@ class FrequentPairs(StreamJob):
         )
 
 
+def _changed_baskets(
+    entries: DataFrame, frequent: DataFrame, earlier_giants: list[int], giants: list[int]
+) -> DataFrame:
+    """The counted entries of the baskets that a batch touches; `change` 1 joins, -1 leaves."""
+    was_listed = F.expr("is_earlier AND was_frequent IS TRUE")
+    was_counted = was_listed & ~F.col("user_id").isin(earlier_giants)
+    is_counted = ~F.col("user_id").isin(giants)
+    promoted = skew_safe_join(entries, frequent.where("was_frequent IS NULL"), "movie_id")
+    stirred = entries.where(~F.col("is_earlier") | F.col("user_id").isin(earlier_giants + giants))
+    users = materialize(promoted.select("user_id").union(stirred.select("user_id")).distinct())
+    return materialize(
+        skew_safe_join(skew_safe_join(entries, users, "user_id", "left_semi"), frequent, "movie_id")
+        .where(was_counted | is_counted)
+        .select(*PAIR, (is_counted.cast("int") - was_counted.cast("int")).alias("change"))
+    )
+
+
 def _count_changes(entries: DataFrame) -> DataFrame:
     """What the changed entries add to each pair's count, or take from it."""
     # Two changed entries of one basket meet in both directions, so each meeting counts half.
