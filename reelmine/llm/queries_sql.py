@@ -37,16 +37,21 @@ GROUP BY doc_id
 """
 
 NEAR_DUPLICATE_GROUPS = f"""
-WITH RECURSIVE sets AS MATERIALIZED (
-    SELECT doc_id, len(shingles) AS size, shingles
-    FROM (
-        SELECT doc_id, {_WORDS.format(text=_LOWER.format(text="text"))} AS words,
-               list_distinct([array_to_string(words[n + 1 : n + 3], ' ')
-                   FOR n IN range(least(len(words), greatest(len(words) - 2, 1)))]) AS shingles
-        FROM documents
-    )
+WITH RECURSIVE words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT doc_id, {_WORDS.format(text=_LOWER.format(text="text"))} AS words FROM documents)
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward) AS shingle
+    FROM words
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place = 1 OR lead(word, 2) OVER onward IS NOT NULL
+), sets AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
 ), members AS MATERIALIZED (
-    SELECT doc_id, size, unnest(shingles) AS shingle FROM sets
+    FROM shingles JOIN sets USING (doc_id)
 ), links AS MATERIALIZED (
     SELECT one.doc_id, other.doc_id AS other_id
     FROM members AS one JOIN members AS other USING (shingle)
