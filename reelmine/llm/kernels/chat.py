@@ -11,13 +11,14 @@ from pyspark import Broadcast
 
 from reelmine.kernels.arrays import expand_ranges
 from reelmine.llm.kernels.chunks import (
+    CHUNK_BYTES,
     bounded_ranges,
     bounds_of,
     list_column,
     run_totals,
     starts_run,
 )
-from reelmine.llm.kernels.encoding import ENCODING_CHUNK_BYTES, Encoder, Spans
+from reelmine.llm.kernels.encoding import Encoder, Spans
 
 # What opens and closes a turn of each role. Any other role is named between two further markers.
 _TURN_MARKERS = {
@@ -108,5 +109,5 @@ def _bounded_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         sizes = pc.binary_length(batch["turns"].flatten().field("text")).to_numpy() + 16
         totals = run_totals(sizes, bounds_of(batch["turns"].value_lengths().to_numpy()))
-        for rows in bounded_ranges(totals, ENCODING_CHUNK_BYTES):
+        for rows in bounded_ranges(totals, CHUNK_BYTES):
             yield batch[rows]

@@ -5,7 +5,7 @@ therefore be cut there, and the tokenizer asked only about the cuts that a worke
 The ids are those of the whole text, at a fraction of the time.
 """
 
-from itertools import chain, pairwise
+from itertools import chain
 from types import SimpleNamespace
 from typing import NamedTuple
 
@@ -14,11 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Encoding, Tokenizer
 
+from reelmine.kernels.arrays import expand_ranges
+from reelmine.kernels.hashing import MULTIPLIERS, mix
 from reelmine.llm.kernels.chunks import binary_column, bounds_of, bytes_of, owners_of
 
-ENCODING_CHUNK_BYTES = 1 << 21
-# How many cuts a worker remembers, and how long they may be.
-_KNOWN_CUTS, _KNOWN_LENGTH = 680_000, 32
+# How many cuts a worker remembers, how many of their ids, and how many bytes a cut may have.
+_KNOWN_CUTS, _KNOWN_IDS, _KEY_BYTES = 1 << 22, 1 << 24, 24
+# For each length, what fills a key up: a byte that UTF-8 never uses.
+_KEY_PADDING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
 # Cuts that go to the tokenizer as one text.
 _JOINED_CUTS = 128
 
@@ -43,14 +46,52 @@ class Spans(NamedTuple):
         return Spans(firsts, np.where(others.starts < others.ends, afters, firsts))
 
 
+class _KnownCuts:
+    """A cache of fixed size. A slot holds the very bytes of a cut, and the place of its `ids`.
+
+    A place is the position of the first id in its upper 32 bits, and their number in the lower.
+    """
+
+    def __init__(self, room: int):
+        self.ids, self.used = np.empty(room, "<u4"), 0
+        self._slots = np.zeros((_KNOWN_CUTS, 4), np.uint64)
+
+    def find(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The place of each cut; 0 for one that is not known."""
+        keys, slots = self._address(data, bounds)
+        held = self._slots.take(slots, axis=0)
+        is_known = np.diff(bounds) <= _KEY_BYTES
+        for lane in range(3):
+            is_known &= held[:, lane] == keys[:, lane]
+        return (held[:, 3] * is_known).view(np.int64)
+
+    def add(self, data: np.ndarray, bounds: np.ndarray, tokens: Tokens) -> np.ndarray:
+        """Store the tokens of some cuts, evicting whatever had their slots; return the places."""
+        places = (self.used + tokens.bounds[:-1]) << 32 | np.diff(tokens.bounds)
+        self.ids[self.used :][: len(tokens.ids)] = tokens.ids
+        self.used += len(tokens.ids)
+        (keys, slots), fits = self._address(data, bounds), np.diff(bounds) <= _KEY_BYTES
+        self._slots[slots[fits]] = np.column_stack([keys, places.view(np.uint64)])[fits]
+        return places
+
+    @staticmethod
+    def _address(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        padded = np.append(data, np.zeros(_KEY_BYTES, np.uint8))
+        key_from = np.ndarray(len(data), f"V{_KEY_BYTES}", padded, strides=(1,))
+        keys = key_from[bounds[:-1]].view(np.uint64).reshape(-1, 3)
+        keys |= _KEY_PADDING.take(np.diff(bounds), axis=0, mode="clip")
+        hashes = mix(keys[:, 0] + keys[:, 1] * MULTIPLIERS[0] + keys[:, 2] * MULTIPLIERS[1])
+        return keys, hashes.view(np.int64) & (_KNOWN_CUTS - 1)
+
+
 class Encoder:
     """Encodes with a broadcast model, whose copy in a worker also keeps that worker's memory."""
 
     def __init__(self, model: SimpleNamespace):
         if not hasattr(model, "tokenizer"):
-            model.tokenizer, model.known = Tokenizer.from_str(model.definition), {}
+            model.tokenizer, model.known = Tokenizer.from_str(model.definition), None
         self.tokenizer: Tokenizer = model.tokenizer
-        self._known: dict[str, bytes] = model.known
+        self._model = model
         self._token_bytes: np.ndarray | None = model.token_bytes
 
     def encode(self, texts: pa.Array) -> Tokens:
@@ -59,9 +100,17 @@ class Encoder:
             return _tokens_of(self._encodings(texts.to_pylist()))
         data, text_bounds = bytes_of(texts)
         cut_bounds = _cut_bounds(data, text_bounds)
-        cuts = binary_column(data, cut_bounds).view(pa.string()).dictionary_encode()
-        ids, bounds = bytes_of(self._packed_ids(cuts.dictionary.to_pylist()).take(cuts.indices))
-        return Tokens(ids.view("<u4"), bounds[np.searchsorted(cut_bounds, text_bounds)] // 4)
+        known = self._model.known
+        if known is None or known.used + len(data) > len(known.ids):
+            known = self._model.known = _KnownCuts(max(_KNOWN_IDS, len(data)))
+        places = known.find(data, cut_bounds)
+        missing = np.flatnonzero(places == 0)
+        cuts = binary_column(data, cut_bounds).take(missing).dictionary_encode()
+        distinct = bytes_of(cuts.dictionary)
+        places[missing] = known.add(*distinct, self._encode_cuts(*distinct))[cuts.indices]
+        counts = places & 0xFFFFFFFF
+        ids = known.ids.take(expand_ranges(places >> 32, counts)[1])
+        return Tokens(ids, bounds_of(counts)[np.searchsorted(cut_bounds, text_bounds)])
 
     def encode_with_offsets(self, texts: pa.Array) -> tuple[Tokens, Spans]:
         """The ids and spans. A token that holds part of a character spans all of it."""
@@ -76,29 +125,13 @@ class Encoder:
         begun = np.cumsum(bytes_of(texts)[0] & 0xC0 != 0x80)
         return tokens, Spans(begun[byte_bounds[:-1]] - 1, begun[byte_bounds[1:] - 1])
 
-    def _packed_ids(self, cuts: list[str]) -> pa.BinaryArray:
-        """The ids of each of some distinct cuts, as bytes."""
-        packed = list(map(self._known.get, cuts))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        # The cuts met first tend to be the frequent ones, so the latest make room.
-        for _ in range(min(len(self._known), len(self._known) + len(missing) - _KNOWN_CUTS)):
-            self._known.popitem()
-        for place, ids in zip(missing, self._encode_cuts([cuts[place] for place in missing])):
-            packed[place] = ids
-            if len(cuts[place]) <= _KNOWN_LENGTH:
-                self._known[cuts[place]] = ids
-        return pa.array(packed, pa.large_binary())
-
-    def _encode_cuts(self, cuts: list[str]) -> list[bytes]:
+    def _encode_cuts(self, data: np.ndarray, bounds: np.ndarray) -> Tokens:
         """Encode cuts joined into texts, wherever such a text would be cut at the joints again."""
-        data, bounds = bytes_of(pa.array(cuts, pa.string()))
-        begins_text = ~np.isin(bounds, _cut_bounds(data, bounds[:0]))
+        begins_text = ~np.isin(bounds, _cut_bounds(data, bounds[:0]), kind="table")
         begins_text[::_JOINED_CUTS] = True
         texts = binary_column(data, bounds[begins_text]).view(pa.string()).to_pylist()
         ids = _tokens_of(self._encodings(texts)).ids
-        token_bounds = 4 * np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise(token_bounds.tolist())]
+        return Tokens(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
     def _encodings(self, texts: list[str]) -> list[Encoding]:
         """Text by text, since a batch would start threads on cores that other tasks own."""

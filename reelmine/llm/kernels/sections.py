@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from reelmine.llm.kernels.chunks import bounds_of, list_column, owners_of, starts_run, text_chunks
-from reelmine.llm.kernels.encoding import ENCODING_CHUNK_BYTES, Encoder, Spans
+from reelmine.llm.kernels.encoding import Encoder, Spans
 
 
 def count_by_section(
@@ -16,7 +16,7 @@ def count_by_section(
 ) -> Iterator[pa.RecordBatch]:
     """Encode each document once, and share its tokens out among its `sections`."""
     encoder = Encoder(model.value)
-    for docs in text_chunks(batches, ENCODING_CHUNK_BYTES):
+    for docs in text_chunks(batches):
         tokens, token_spans = encoder.encode_with_offsets(docs["text"])
         listed = docs["sections"].flatten()
         bounds = bounds_of(docs["sections"].value_lengths().to_numpy())
@@ -24,7 +24,9 @@ def count_by_section(
         spans = _section_spans(listed.field("length").to_numpy(), bounds, text_bounds)
         counts, crossing = _allocate(token_spans, spans, rule)
         sections = pa.StructArray.from_arrays(
-            [listed.field("name"), spans.ends - spans.starts, counts], ["name", "length", "n_tokens"]
+            [
+                listed.field("name"), spans.ends - spans.starts, counts
+            ], ["name", "length", "n_tokens"]
         )
         yield pa.record_batch(
             {
