@@ -66,7 +66,7 @@ def test_the_model_beats_the_mean_on_held_out_ratings(split, model):
 
 def test_splitting_users_and_movies_over_blocks_changes_no_factor(split, shrink):
     whole = als.fit(split.train, QUICK)
-    shrink(BLOCK_RATINGS=2_000)
+    shrink(BLOCK_RATINGS=1_000)
     training_set = als.TrainingSet.of(split.train)
     assert all(side.count > side.whole for side in training_set.sides.values())
     divided = als.FactorModel(training_set.factors(QUICK))
