@@ -57,8 +57,11 @@ def identify_languages(docs: DataFrame, profiles: Profiles, document_size: int =
     return with_fields(docs, identify, valid_text("text"))
 
 
-def drop_unidentified(docs: DataFrame, profiles: Profiles, min_score: float = 0.25) -> DataFrame:
-    """The rows, unchanged, whose text resembles a learned language by at least `min_score`."""
+def drop_unidentified(docs: DataFrame, profiles: Profiles, min_score: float = 0.45) -> DataFrame:
+    """The rows, unchanged, whose text resembles a learned language by at least `min_score`.
+
+    Hashes, and other languages in the same script, share enough letters to score up to about 0.4.
+    """
     wrapped = docs.select("text", F.struct("*").alias("document"))
     is_identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return identify_languages(wrapped, profiles).where(is_identified).select("document.*")

@@ -63,7 +63,8 @@ def test_the_least_out_of_place_language_wins(spark, labeled):
 
 
 def test_texts_of_no_learned_language_are_dropped(spark, labeled):
-    rows = [(None, text, *FILLER) for text in ["They sing in the garden", "東京タワー", "1234", None]]
+    texts = ["They sing in the garden", "W Szczebrzeszynie chrząszcz", "東京タワー", "1234", None]
+    rows = [(None, text, *FILLER) for text in texts]
     kept = drop_unidentified(frame(spark, rows, SCHEMA), learn_profiles(labeled))
     assert rows_of(kept) == rows[:1]
 
