@@ -1,4 +1,4 @@
-"""The prefixes of lines, and the filtering of the index lists that they form."""
+"""The prefixes of lines, the filtering of the index lists that they form, and verification."""
 
 from collections.abc import Iterator
 from fractions import Fraction
@@ -12,7 +12,9 @@ from reelmine.kernels.hashing import mix
 from reelmine.llm.kernels.chunks import (
     binary_column,
     bounded_ranges,
+    bounds_of,
     bytes_of,
+    list_column,
     owners_of,
     starts_run,
     text_chunks,
@@ -30,9 +32,12 @@ _NO_PARTNER = np.iinfo(np.int64).max
 
 
 def describe_lines(
-    batches: Iterator[pa.RecordBatch], levels: Broadcast, threshold: Fraction
+    batches: Iterator[pa.RecordBatch], levels: Broadcast, first_frequent: int, threshold: Fraction
 ) -> Iterator[pa.RecordBatch]:
-    """The size, fingerprint, parity bits and prefix of the word set of every line with words."""
+    """The size, fingerprint, parity bits and prefix of the word set of every line with words.
+
+    A prefix comes as its `rare` tokens, followed by its `frequent` ones.
+    """
     for docs in text_chunks(batches):
         words = Words.of(docs["text"], lower_case=True)
         line_bounds = words.line_bounds()
@@ -47,7 +52,7 @@ def describe_lines(
                 "line_no": (np.arange(len(doc)) - first_lines[doc]).astype(np.int32),
                 "size": sets.sizes.astype(np.int32),
                 **_parity_bits(sets),
-                "prefix": sets.prefixes(threshold),
+                **_split_at(first_frequent, sets.prefixes(threshold)),
                 **sets.fingerprints(),
             }
         )
@@ -106,6 +111,31 @@ def filter_lists(bucket: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table(kept)
 
 
+def verify_pairs(
+    batches: Iterator[pa.RecordBatch], threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
+    """Keep, without these two, the rows whose `line` and `earlier_line` really are similar."""
+    shared, union = threshold.as_integer_ratio()
+    for pairs in batches:
+        # Bytes split at ASCII white space only, and lower only A to Z.
+        word_sets = (
+            (set(line.lower().split()) for line in pairs[name].cast(pa.binary()).to_pylist())
+            for name in ("line", "earlier_line")
+        )
+        is_similar = [union * len(a & b) >= shared * len(a | b) for a, b in zip(*word_sets)]
+        yield pairs.drop_columns(["line", "earlier_line"]).filter(pa.array(is_similar, pa.bool_()))
+
+
+def _split_at(first_frequent: int, prefixes: pa.ListArray) -> dict[str, pa.ListArray]:
+    tokens, bounds = prefixes.values.to_numpy(), prefixes.offsets.to_numpy()
+    is_rare = tokens < first_frequent
+    rare_bounds = bounds_of(is_rare)[bounds]
+    return {
+        "rare": list_column(tokens[is_rare], rare_bounds),
+        "frequent": list_column(tokens[~is_rare], bounds - rare_bounds),
+    }
+
+
 def _passing_pairs(column: dict[str, np.ndarray], threshold: Fraction) -> Iterator[tuple]:
     """The pairs within each page that pass the length, positional and parity filters."""
     shared, union = threshold.as_integer_ratio()

@@ -6,7 +6,6 @@ candidate. Only the lines that survive this meet all their candidates, and a lar
 copies is never expanded into its pairs.
 """
 
-import string
 from fractions import Fraction
 from functools import partial
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.numeric import hash_bucket
 from reelmine.llm import budgets
-from reelmine.llm.kernels.lines import describe_lines, filter_lists, pack_entries
+from reelmine.llm.kernels.lines import describe_lines, filter_lists, pack_entries, verify_pairs
 from reelmine.llm.prefix_index import Rarity, exact_threshold, with_pages
 from reelmine.llm.text import DOCUMENT_KEY, WORD, annotate, keyed_texts
 from reelmine.plans.joins import skew_safe_join
@@ -49,7 +48,9 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def _surviving_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """For each document with any, the numbers of its lines with words that are `kept`."""
     rarity = Rarity.of(docs, width=1)
-    lines, index = measure(_first_of_each_set(docs, rarity, threshold), entries="sum(size(prefix))")
+    lines, index = measure(
+        _first_of_each_set(docs, rarity, threshold), entries="sum(size(rare) + size(frequent))"
+    )
     buckets = budgets.BUCKET_ENTRIES.tasks_for(docs.sparkSession, index.entries)
     contenders = materialize(_contenders(lines, buckets, rarity, threshold))
     texts = materialize(_texts_of(contenders, docs))
@@ -61,30 +62,39 @@ def _surviving_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     unsettled = contenders.where("earlier_doc_id IS NOT NULL OR pages > 1")
     probes = unsettled.join(matched, _LINE, "left_anti")
     rest = _verified(_all_candidates(probes, contenders, threshold), texts, threshold)
+    removed = matched.union(rest).withColumnRenamed("line_no", "removed_no")
     return (
-        lines.join(matched.union(rest), _LINE, "left_anti")
+        lines.select(*_LINE)
+        .unionByName(removed, allowMissingColumns=True)
+        .repartition(*DOCUMENT_KEY)
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_list("line_no").alias("kept"))
+        .agg(F.expr("array_except(collect_list(line_no), collect_list(removed_no)) AS kept"))
     )
 
 
 def _first_of_each_set(docs: DataFrame, rarity: Rarity, threshold: Fraction) -> DataFrame:
     """The earliest line with each set of words. It stands for all later ones, which go."""
+    describe = partial(
+        describe_lines,
+        levels=rarity.levels,
+        first_frequent=rarity.first_frequent,
+        threshold=threshold,
+    )
     described = docs.mapInArrow(
-        partial(describe_lines, levels=rarity.levels, threshold=threshold),
-        f"{_SET_SCHEMA}, prefix array<bigint>, print_high bigint, print_low bigint",
+        describe,
+        f"{_SET_SCHEMA}, rare array<bigint>, frequent array<bigint>,"
+        "print_high bigint, print_low bigint",
     )
-    first = F.min(F.struct(*_SET, "prefix")).alias("first")
+    first = F.min(F.struct(*_SET, "rare", "frequent")).alias("first")
     return described.groupBy("print_high", "print_low").agg(first).select("first.*")
 
 
 def _contenders(lines: DataFrame, buckets: int, rarity: Rarity, threshold: Fraction) -> DataFrame:
     """The index entries that the filters cannot rule out, each with its best earlier partner."""
-    rare_tokens = f"filter(prefix, token -> token < {rarity.first_frequent}L) AS tokens"
-    rare = lines.selectExpr(*_SET, "0 AS position", "1 AS pages", "0 AS page", rare_tokens)
-    entries = lines.select(*_SET, F.posexplode("prefix").alias("position", "token"))
-    frequent = with_pages(entries.where(F.col("token") >= rarity.first_frequent)).select(
-        *_SET, "position", "pages", hash_bucket("pages", *_LINE), F.array("token")
+    rare = lines.selectExpr(*_SET, "0 AS position", "1 AS pages", "0 AS page", "rare AS tokens")
+    entries = lines.select(*_SET, F.size("rare").alias("skipped"), F.posexplode("frequent"))
+    frequent = with_pages(entries.withColumnRenamed("col", "token")).select(
+        *_SET, F.expr("skipped + pos"), "pages", hash_bucket("pages", *_LINE), F.array("token")
     )
     packed = rare.union(frequent).mapInArrow(
         partial(pack_entries, buckets=buckets), "bucket bigint, entries binary"
@@ -101,7 +111,7 @@ def _contenders(lines: DataFrame, buckets: int, rarity: Rarity, threshold: Fract
 
 
 def _texts_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """The lower-cased text of each `line` that some entries refer to."""
+    """The text of each `line` that some entries refer to."""
     wanted = lines.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("wanted"))
     return (
         skew_safe_join(docs, wanted, DOCUMENT_KEY)
@@ -110,7 +120,6 @@ def _texts_of(lines: DataFrame, docs: DataFrame) -> DataFrame:
             *DOCUMENT_KEY, "inline(transform(wanted, n -> struct(n AS line_no, lines[n] AS line)))"
         )
         .dropDuplicates(_LINE)
-        .withColumn("line", F.translate("line", string.ascii_uppercase, string.ascii_lowercase))
     )
 
 
@@ -121,11 +130,8 @@ def _all_candidates(probes: DataFrame, entries: DataFrame, threshold: Fraction)
     later = probes.selectExpr(
         *_SET, "token", f"{reach} AS reach", "explode(sequence(0, pages - 1)) AS page"
     )
-    earlier = entries.selectExpr(
-        *[
-            f"{name} AS earlier_{name}" for name in _SET
-        ], "token", f"{reach} AS earlier_reach", "page"
-    )
+    renamed = [f"{name} AS earlier_{name}" for name in _SET]
+    earlier = entries.selectExpr(*renamed, "token", f"{reach} AS earlier_reach", "page")
     distance = "bit_count(bits_low ^ earlier_bits_low) + bit_count(bits_high ^ earlier_bits_high)"
     return (
         skew_safe_join(later, earlier, ["token", "page"])
@@ -139,21 +145,16 @@ def _all_candidates(probes: DataFrame, entries: DataFrame, threshold: Fraction)
 
 def _verified(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The later lines of the pairs whose actual words reach the threshold."""
-    shared, union = threshold.as_integer_ratio()
     pairs = skew_safe_join(candidates, texts, _LINE)
     pairs = skew_safe_join(pairs, texts.toDF(*_EARLIER, "earlier_line"), _EARLIER)
-    word_sets = [
-        F.array_distinct(F.regexp_extract_all(line, F.lit(WORD), 0)).alias(line)
-        for line in ("line", "earlier_line")
-    ]
+    return pairs.select(*_LINE, "line", "earlier_line").mapInArrow(
+        partial(verify_pairs, threshold=threshold), "doc_id bigint, variant int, line_no int"
+    )
 
-    def is_similar(sets: Column) -> Column:
-        overlap = F.size(F.array_intersect(sets.line, sets.earlier_line)).cast("bigint")
-        sizes = (F.size(sets.line) + F.size(sets.earlier_line)).cast("bigint")
-        return overlap * (union + shared) >= sizes * shared
 
-    # Binding the two sets to a lambda's argument splits each line once instead of twice.
-    return pairs.where(F.exists(F.array(F.struct(*word_sets)), is_similar)).select(*_LINE)
+def _has_word(line: Column) -> Column:
+    """The first character nearly always tells, which spares decoding the line for the pattern."""
+    return (F.ascii(line) > ord(" ")) | line.rlike(WORD)
 
 
 def _rewrite(text: Column) -> dict[str, Column]:
@@ -162,12 +163,13 @@ def _rewrite(text: Column) -> dict[str, Column]:
     has_id = F.col("doc_id").isNotNull()
 
     def joined(lines: Column) -> Column:
-        blank = F.transform(lines, lambda line, number: F.when(~line.rlike(WORD), number))
+        blank = F.transform(lines, lambda line, number: F.when(~_has_word(line), number))
         staying = F.sort_array(F.concat(kept, F.array_compact(blank)))
         return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    n_lines = F.size(F.filter(lines, lambda line: line.rlike(WORD))).cast("bigint")
+    n_lines = F.size(F.filter(lines, _has_word)).cast("bigint")
+    # As the argument of a lambda the lines are split once, not once for each that is picked.
     rewritten = F.transform(F.array(lines), joined)[0]
     return {
         "text": F.when(has_id & text.isNotNull(), rewritten).otherwise(text),

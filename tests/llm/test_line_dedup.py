@@ -65,8 +65,8 @@ def test_a_prefix_begins_with_the_rarest_word(spark):
     texts = [f"the of and rare{number}" for number in range(50)]
     rarity = Rarity.of(frame(spark, zip(texts), "text string"), width=1)
     docs = pa.record_batch({"doc_id": range(50), "variant": range(50), "text": texts})
-    (lines,) = describe_lines(iter([docs]), rarity.levels, Fraction(4, 5))
-    assert len({prefix[0] for prefix in lines["prefix"].to_pylist()}) == 50
+    (lines,) = describe_lines(iter([docs]), rarity.levels, rarity.first_frequent, Fraction(4, 5))
+    assert len({prefix[0] for prefix in lines["rare"].to_pylist()}) == 50
 
 
 def test_an_empty_table_gives_no_rows(spark):
