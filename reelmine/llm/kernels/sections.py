@@ -24,9 +24,8 @@ def count_by_section(
         spans = _section_spans(listed.field("length").to_numpy(), bounds, text_bounds)
         counts, crossing = _allocate(token_spans, spans, rule)
         sections = pa.StructArray.from_arrays(
-            [
-                listed.field("name"), spans.ends - spans.starts, counts
-            ], ["name", "length", "n_tokens"]
+            [listed.field("name"), spans.ends - spans.starts, counts],
+            ["name", "length", "n_tokens"],
         )
         yield pa.record_batch(
             {

@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelmine.llm import queries, queries_sql
@@ -77,10 +78,8 @@ def test_every_article_is_extracted(spark, medium_dir):
 
 
 def test_every_source_comes_near_its_target(spark, medium_dir):
-    totals = queries.source_mix(spark, medium_dir).groupBy("source", "target")
-    for _, target, largest, taken in totals.agg({"size": "max", "taken": "sum"}).select(
-        "source", "target", "max(size)", "sum(taken)"
-    ).collect():
+    sources = queries.source_mix(spark, medium_dir).groupBy("source", "target")
+    for _, target, largest, taken in sources.agg(F.max("size"), F.sum("taken")).collect():
         assert abs(taken - target) <= largest / 2
 
 
