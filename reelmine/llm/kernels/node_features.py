@@ -10,7 +10,7 @@ from reelmine.kernels.arrays import from_matrix
 from reelmine.kernels.hashing import mix
 from reelmine.llm.kernels.boosting import BoostedTrees
 from reelmine.llm.kernels.chunks import bounds_of, owners_of, starts_run, text_ranges
-from reelmine.llm.kernels.dom import MAIN, MARKS, SUSPECT, UNLABELED, Node, Page
+from reelmine.llm.kernels.dom import MAIN, MARKS, PROMISING, SUSPECT, UNLABELED, Node, Page
 
 
 class Pages:
@@ -66,11 +66,13 @@ class Pages:
         columns += [np.bincount(parent)[parent], _share(chars, chars[parent])]
         columns += [each[kin] for each in (link_share, density) for kin in (parent, before, after)]
 
-        is_suspected = self._suspected(wraps_story=(headlines > 0) | (page_share > 0.8))
+        is_suspected = self._suspected(headlines > 0, page_share > 0.8)
         own_prose = (node.chars - node.link_chars) * np.where(is_suspected, 0.01, 1.0)
         trusted = self.subtree_totals(own_prose)
         columns += [is_suspected, page_share[node.suspect], np.sign(node.promising - node.suspect)]
         columns += [_share(trusted, trusted[self.root]), _share(trusted, chars)]
+        resumes = self.has("insert_word")[before] & (headlines[before[before]] > 0)
+        columns += [resumes | resumes[parent] | resumes[parent[parent]]]
 
         is_story = (self.has("article") | self.has("story_word")) & ~is_suspected
         is_promising = (node.promising == number) & (node.depth > 0) & ~is_suspected
@@ -130,11 +132,13 @@ class Pages:
         holds_main = self.subtree_totals(is_main) > 0
         return holds_main, is_annotated | (is_plain & holds_main)[self.root]
 
-    def _suspected(self, wraps_story: np.ndarray) -> np.ndarray:
+    def _suspected(self, has_headline: np.ndarray, has_most_text: np.ndarray) -> np.ndarray:
         """Which nodes lie in a suspect element; a wrapper named like `has-sidebar` is none."""
         node = self.node
         is_vague = node.marks & SUSPECT & ~(MARKS["margin_word"] | MARKS["form"]) == 0
-        is_suspected = (node.marks & SUSPECT > 0) & ~(is_vague & wraps_story) & (node.is_text == 0)
+        is_wrapper = (is_vague | (node.marks & PROMISING > 0)) & has_headline
+        is_wrapper |= is_vague & has_most_text
+        is_suspected = (node.marks & SUSPECT > 0) & ~is_wrapper & (node.is_text == 0)
         for level in self._levels:
             is_suspected[level] |= is_suspected[node.parent[level]]
         return is_suspected

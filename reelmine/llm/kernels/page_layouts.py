@@ -49,6 +49,15 @@ class _Layout:
         self._headline = self._text(1, 14)
 
     def page(self) -> str:
+        title = self._maybe(0.6, f"{self._headline} | ") + self._text(1, 3)
+        if self._named == 1 and self._is(0.1):
+            above, below = self._maybe(0.4, self._menu()), self._maybe(0.4, self._footer())
+            label, body = "main", above + self._story("", is_bare=True) + below
+        else:
+            label, body = "other", self._framed_story()
+        return f'<html><title>{title}</title><body {LABEL_ATTRIBUTE}="{label}">{body}</body></html>'
+
+    def _framed_story(self) -> str:
         inside, outside = self._maybe(0.5, self._comments(always_named=True)), ""
         if not self._is(0.3 * self._named):
             inside, outside = "", self._maybe(0.5, self._comments())
@@ -63,20 +72,20 @@ class _Layout:
         top = [self._maybe(0.6, self._header()), self._maybe(0.7, self._menu())]
         body = self._shuffled([*top, self._maybe(0.4, self._insert())]) + self._wrapped(middle)
         body += self._shuffled([self._maybe(0.9, self._footer()), self._maybe(0.3, self._insert())])
-        body = f"<form>{body}</form>" if self._is(0.04) else self._wrapped(body)
-        title = self._maybe(0.6, f"{self._headline} | ") + self._text(1, 3)
-        return f'<html><title>{title}</title><body {LABEL_ATTRIBUTE}="other">{body}</body></html>'
+        return f"<form>{body}</form>" if self._is(0.04) else self._wrapped(body)
 
-    def _story(self, ending: str) -> str:
+    def _story(self, ending: str, is_bare: bool = False) -> str:
         if self._is(0.02 * self._named):
             return ""
         styles = ["<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"]
         (style,) = self._chance.choices(styles, [14, 3, 1, 2])
         longest = self._chance.choice([4, 40, 120, 120, 250] if self._named else [80, 120, 250])
         blocks = [style.format(self._text(longest // 4, longest))]
-        for _ in range(self._chance.choice([0, 1, 2, 3, 5, 8, 14])):
+        further = self._chance.choice([0, 1, 2, 3, 5, 8, 14])
+        for citations in self._chance.choices([0, 1, 3], [16, 1, 1], k=further):
             blocks.append(self._maybe(0.25, self._feature()) + self._maybe(0.12, self._intruder()))
-            blocks.append(style.format(self._prose(1, longest)))
+            cited = "".join(f" {self._link(2, 14)} {self._text(2, 9)}" for _ in range(citations))
+            blocks.append(style.format(self._prose(1, longest // (1 + citations)) + cited))
         if self._is(0.15):
             cut = len(blocks) // 2
             blocks = [
@@ -89,8 +98,15 @@ class _Layout:
         headline = self._maybe(0.92, f'<{tag} {LABEL_ATTRIBUTE}="main">{self._headline}</{tag}>')
         headline = self._part("story_head", headline) if self._is(0.2) else headline
         above, within = (headline, "") if self._is(0.1 * self._named) else ("", headline)
-        ending = self._maybe(0.3, self._intruder()) + ending
-        return above + self._part("story", within + body + ending, "main", always_named=bool(above))
+        content = within + body
+        if self._is(0.08):
+            sequel = self._feature() + style.format(self._text(longest // 2, longest))
+            advert = self._part("insert", self._text(2, 20), always_named=True)
+            content = f"<div>{content}</div>{advert}<div>{sequel}</div>"
+        content += self._maybe(0.3, self._intruder()) + ending
+        if is_bare:
+            return above + content
+        return above + self._part("story", content, "main", always_named=bool(above))
 
     def _feature(self) -> str:
         """Something in a story other than a paragraph."""
@@ -163,7 +179,9 @@ class _Layout:
         if tag and self._is(self._semantic):
             name = self._maybe(0.3, name)
         else:
-            tag = "div"
+            tag = "p" if "<" not in content and self._is(0.4) else "div"
+        if kind == "story" and name and self._is(0.15):
+            name += f" tag-{self._chance.choice(' '.join(WORD_GROUPS.values()).split())}"
         return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{label}">{content}</{tag}>'
 
     def _wrapped(self, content: str) -> str:

@@ -17,6 +17,7 @@ FIRST = "The council met on Monday, and after a debate it agreed to repair the o
 SECOND = "Work is to begin in spring, provided that the river stays low and the money arrives. " * 2
 OPINION = "I have lived here for years, and I tell you that nothing will ever come of this. " * 4
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/c>Contact us</a></ul>"
+ADVERT = "<div class=ad>Buy now, pay later.</div>\n"
 STORY = f"<h1>Bridge to be repaired</h1><p>{FIRST}</p><h2>Next steps</h2><p>{SECOND}</p><p>Yes.</p>"
 STORY_TEXT = f"Bridge to be repaired {FIRST}Next steps {SECOND}Yes."
 LAYOUTS = [
@@ -37,6 +38,15 @@ LAYOUTS = [
     f"{f'<div><a href=/u>Sam</a><p>{OPINION}</p></div>' * 3}</div></div><div>Imprint</div>",
     f"<nav>{LINKS}</nav><div class=post>{STORY.replace('</h1>', '</h1><div class=entry-content>')}"
     "</div></div><footer>Imprint</footer>",
+    f"<UL CLASS=NAV><LI>Home</UL><CENTER><FONT>{STORY}</FONT></CENTER><P CLASS=legal>{OPINION}",
+    f"<p class=notice>{OPINION}</p><article>{STORY}<p class=ad>{OPINION}</p></article>",
+    f"<nav>{LINKS}</nav><article>{STORY.replace(SECOND, f'<a>{SECOND[:120]}</a>{SECOND[120:]}')}",
+    f"<article>{STORY.replace('Yes.', 'Yes. <span class=sponsored>Buy now!</span>')}</article>",
+    f"<div>{LINKS}</div><div><div>{STORY.replace('<h2>', f'</div>{ADVERT}<div><h2>')}</div></div>"
+    "<div>Imprint</div>",
+    f"<div role=navigation>{LINKS}</div><div role=main><section>{STORY}</section><section "
+    f"class=user-comments><p>{OPINION}</section></div><div role=contentinfo>{OPINION}</div>",
+    f"<div class='story comments-open tag-ads'>{STORY}</div><div class=rail>{LINKS}</div>",
     STORY,
 ]
 MARKUP = "<p> </p> <div> </div> <b> </b> <a> </a> <li> <td> <h1> <br> <![ ]> <!-- --> < & x".split()
