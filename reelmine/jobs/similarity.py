@@ -15,14 +15,15 @@ def similar_movies(
     ratings: str,
     output: str,
     threshold: float = matching.THRESHOLD,
-    exact: bool = False,
+    minhash: bool = False,
 ) -> JobResult:
     """Write the pairs of movies with similar audiences as `a, b, jaccard` lines.
 
-    MinHash finds the pairs and can miss a few, unless `exact` is set. The values are always exact.
+    The search is exact, and its work grows with the squares of the users' rating counts. Where
+    these are high, `minhash` is cheaper but can miss a few pairs. The values are always exact.
     """
     movies = DistinctSets.of(movie_audiences(readers.read_pairs(spark, ratings)))
-    search = matching.exact_pairs if exact else matching.lsh_pairs
+    search = matching.lsh_pairs if minhash else matching.exact_pairs
     pairs, pair_count = materialize_counted(
         search(movies, threshold).selectExpr("set_a AS movie_a", "set_b AS movie_b", "jaccard")
     )

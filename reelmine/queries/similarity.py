@@ -23,7 +23,7 @@ _AS_MOVIES = {"set_id": "movie_id", "set_a": "movie_a", "set_b": "movie_b"}
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the job that finds nearly all similar pairs by MinHash, with their exact similarity."""
+    """Run the job that finds and writes the similar pairs, with their exact similarity."""
     ratings, output = table_path(data_dir, "ratings"), scratch_path(spark, "similar-movies")
     return similarity_job.similar_movies(spark, ratings, output).rows
 

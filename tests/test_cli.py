@@ -103,8 +103,9 @@ def test_a_stored_model_serves_later_runs(run, write_csv, tmp_path):
     assert offered[20]["score"] == pytest.approx(scores[6]["raw_score"])
 
 
-def test_similar_movies(run, write_csv):
-    _, output = run("similar-movies", "--exact", write_csv(BASKET_RATINGS))
+@pytest.mark.parametrize("options", [[], ["--minhash"]])
+def test_similar_movies(run, write_csv, options):
+    _, output = run("similar-movies", *options, write_csv(BASKET_RATINGS))
     assert read_parts(output) == "1, 2, 1.0\n1, 3, 0.6\n2, 3, 0.6\n"
 
 

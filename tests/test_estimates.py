@@ -1,15 +1,18 @@
 """The queries that SQL cannot state, against the truth on the sample tables."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
 
+from reelmine.operators.similarity import matching
 from reelmine.queries import (
     averages,
     averages_sql,
     graphs,
     graphs_sql,
+    inputs,
     itemsets,
     itemsets_sql,
     similarity,
@@ -30,13 +33,18 @@ def test_few_baskets_are_not_sampled(spark, odd_dir):
     assert_same_rows(itemsets.approx_frequent_movie_sets(spark, odd_dir), expected)
 
 
+def similar_movies_by_minhash(spark, data_dir):
+    return matching.lsh_pairs(inputs.distinct_audiences(spark, data_dir))
+
+
 @pytest.mark.parametrize(
     ("query", "truth", "folder"),
     [
         (similarity.similar_movies, similarity_sql.TRUE_SIMILAR_MOVIES, "medium_dir"),
+        (similar_movies_by_minhash, similarity_sql.TRUE_SIMILAR_MOVIES, "medium_dir"),
         (similarity.similar_users, similarity_sql.TRUE_SIMILAR_USERS, "odd_dir"),
     ],
-    ids=["movies", "users"],
+    ids=["movies", "movies by minhash", "users"],
 )
 def test_minhash_finds_nearly_all_similar_pairs_and_no_others(request, spark, query, truth, folder):
     data_dir = request.getfixturevalue(folder)
@@ -81,6 +89,15 @@ def test_graph_query_equals_brute_force(spark, small_dir, query, definition):
     assert_same_rows(query(spark, small_dir), rows)
 
 
+def test_graph_queries_keep_their_rows_when_no_task_holds_a_whole_graph(spark, medium_dir, shrink):
+    shrink(MERGE_EDGES=300, SEARCH_STEPS=200_000, PAGE_MEMBERS=64)
+    names = "corating_components tagger_components reachable_after_removal edge_betweenness".split()
+    with ThreadPoolExecutor(len(names)) as pool:
+        results = pool.map(lambda name: getattr(graphs, name)(spark, medium_dir).toArrow(), names)
+        for name, rows in zip(names, results):
+            assert_same_rows(rows, run_sql(getattr(graphs_sql, name.upper()), medium_dir))
+
+
 def test_no_merger_improves_the_modularity_communities(spark, small_dir):
     edges = [row[:2] for row in rows_of(run_sql(graphs_sql.CORATING_GRAPH, small_dir))]
     labels = mapping_of(graphs.modularity_communities(spark, small_dir))
