@@ -80,10 +80,8 @@ def write_lines(lines: DataFrame, path: str, spaced: bool = False) -> None:
     """
     gap = "if(piece_no = 0 AND line_key > 1, '\\n', '')" if spaced else "''"
     order = ["line_key", "piece_no"]
-    pieces, found = measure(
-        lines.withColumn("piece", F.expr(f"concat({gap}, piece)")), cuts="count_if(continues)"
-    )
-    if not found.cuts:
+    pieces = lines.withColumn("piece", F.expr(f"concat({gap}, piece)"))
+    if lines.where("continues").isEmpty():
         with _replacing(pieces.orderBy(*order).select("piece"), path) as writer:
             writer.text(path)
         return
