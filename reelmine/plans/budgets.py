@@ -51,6 +51,8 @@ CHUNK_ENTRIES = Budget("spark.reelmine.chunkEntries", 1_000_000)
 CHUNK_ITEMS = Budget("spark.reelmine.chunkItems", 2_048)
 # Candidate itemsets that may be broadcast to the chunks.
 BROADCAST_ITEMSETS = Budget("spark.reelmine.broadcastItemsets", 100_000)
+# Bytes of a Bloom filter, which is broadcast.
+FILTER_BYTES = Budget("spark.reelmine.filterBytes", 1 << 26)
 # Rows of one group that a window function may sort in one task.
 WINDOW_ROWS = Budget("spark.reelmine.windowRows", 1_000_000)
 # Votes for recommended movies that one task adds up.
