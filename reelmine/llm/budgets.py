@@ -19,3 +19,12 @@ PART_TURNS = Budget("spark.reelmine.llm.partTurns", 1_024)
 # Vectors in one kd-tree, and the queries that search it side by side.
 TREE_VECTORS = Budget("spark.reelmine.llm.treeVectors", 16_384)
 BLOCK_QUERIES = Budget("spark.reelmine.llm.blockQueries", 4_096)
+# Bytes of text, and documents, in one shard of an inverted index or of a document-term matrix.
+SHARD_BYTES = Budget("spark.reelmine.llm.shardBytes", 1 << 24)
+SHARD_DOCUMENTS = Budget("spark.reelmine.llm.shardDocuments", 16_384)
+# Search items whose accumulators for one shard travel together.
+BUNDLE_ITEMS = Budget("spark.reelmine.llm.bundleItems", 256)
+# Words of the shards' vocabularies that one task numbers.
+BUCKET_WORDS = Budget("spark.reelmine.llm.bucketWords", 1_000_000)
+# Entries of a language model that are broadcast; the rarer ones are looked up by a join.
+MODEL_ENTRIES = Budget("spark.reelmine.llm.modelEntries", 2_000_000)

@@ -1,8 +1,10 @@
 """Words, lines and shingles of a chunk of texts, as arrays of hashes.
 
-A word is a run of anything but ASCII white space, and lines end at line feeds.
+A word is a run of anything but ASCII white space, and lines end at line feeds. A term is a run of
+ASCII letters, digits and any characters beyond ASCII.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +16,7 @@ from reelmine.kernels.hashing import GOLDEN, MULTIPLIERS, mix
 from reelmine.llm.kernels.chunks import bounds_of, bytes_of, run_totals
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_IN_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 
 class Runs(NamedTuple):
@@ -34,23 +37,47 @@ class Words(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array, lower_case: bool = False) -> "Words":
         """Find the words; a null text has none. `lower_case` folds only A to Z."""
-        texts = pc.ascii_lower(texts) if lower_case else texts
+        return cls._runs_of(pc.ascii_lower(texts) if lower_case else texts, _in_word)
+
+    @classmethod
+    def terms_of(cls, texts: pa.Array) -> "Words":
+        """Find the terms, with A to Z folded; a null text has none."""
+        return cls._runs_of(pc.ascii_lower(texts), _IN_TERM.take)
+
+    @classmethod
+    def _runs_of(cls, texts: pa.Array, is_inside: Callable[[np.ndarray], np.ndarray]) -> "Words":
         ended = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b"\n")
         data, text_bounds = bytes_of(ended)
         in_word = np.zeros(len(data) + 1, bool)
-        in_word[1:] = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+        in_word[1:] = is_inside(data)
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])
         return cls(data, text_bounds, edges[::2].copy(), edges[1::2].copy())
 
+    def counts(self) -> np.ndarray:
+        """The number of words in each text."""
+        return np.diff(np.searchsorted(self.starts, self.text_bounds))
+
+    def only(self, is_kept: np.ndarray) -> "Words":
+        """Some of the words."""
+        return self._replace(starts=self.starts[is_kept], ends=self.ends[is_kept])
+
+    def strings(self) -> pa.StringArray:
+        """The words themselves."""
+        edges = np.zeros(2 * len(self.starts) + 1, np.int32)
+        edges[1::2], edges[2::2] = self.starts, self.ends
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        gaps_and_words = pa.Array.from_buffers(pa.string(), len(edges) - 1, buffers)
+        return gaps_and_words.take(np.arange(1, len(edges), 2))
+
     def line_bounds(self) -> np.ndarray:
         """Where each line begins in `data`, and where the last one ends."""
         return np.append(0, np.flatnonzero(self.data == ord("\n")) + 1)
 
     def runs(self, byte_bounds: np.ndarray) -> Runs:
         """The hashed words of each text or line, given the bounds of those in `data`."""
-        return Runs(self._hashes(), np.searchsorted(self.starts, byte_bounds))
+        return Runs(self.hashes(), np.searchsorted(self.starts, byte_bounds))
 
-    def _hashes(self) -> np.ndarray:
+    def hashes(self) -> np.ndarray:
         """Hash every word eight bytes at a time."""
         padded = np.append(self.data, np.zeros(7, np.uint8))
         eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
@@ -86,3 +113,7 @@ def shingles(texts: pa.Array, width: int) -> Runs:
     counts = np.maximum(lengths + padding - width + 1, 0)
     _, firsts = expand_ranges(bounds_of(lengths + padding)[:-1], counts)
     return Runs(window_hashes(hashes, width)[firsts], bounds_of(counts))
+
+
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))

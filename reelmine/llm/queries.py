@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.llm.extraction import extract_main_text, fit_extractor, training_pages
+from reelmine.llm.filter_audit import Filters, audit_orders
 from reelmine.llm.language import identify_languages, learn_profiles
+from reelmine.llm.lexical_search import rank_documents
 from reelmine.llm.line_dedup import remove_repeated_lines
 from reelmine.llm.mixing import MeasuredCorpus, Mix, repeating_weights
 from reelmine.llm.neighbors import ProjectedIndex
@@ -13,6 +15,7 @@ from reelmine.llm.quality import judge_documents
 from reelmine.llm.shingle_join import similar_documents
 from reelmine.llm.tables import read_table
 from reelmine.llm.token_counts import count_tokens, lead_and_paragraphs
+from reelmine.llm.toxicity import ToxicityModel
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +84,29 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents with the highest BM25 score for its terms."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, items, k=50)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, what each of five filters removes at each step of their 120 orders."""
+    tested = Filters().apply(read_table(spark, data_dir, "documents"), part="source")
+    labeled = tested.join(read_table(spark, data_dir, "labels"), "doc_id", "left")
+    losses = {"good_lost": F.expr("quality = 1"), "toxic_lost": F.expr("toxic = 1")}
+    return audit_orders(labeled, losses=losses)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of the four fifths not `held_out`."""
+    is_held_out = F.expr("crc32(binary(string(doc_id))) % 5 = 0")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out)
+    scored = ToxicityModel.learn(docs.join(labels, "doc_id")).score(docs)
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", "predicted", "log_ratio")
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """150% of the words, weighted 3, 1, 2, 3, ... by source, with no source taken over twice."""
     corpus = MeasuredCorpus.of(docs)

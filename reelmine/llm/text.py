@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmine.llm import budgets
+from reelmine.llm.kernels.shards import ShardSize
 from reelmine.plans.joins import skew_safe_join
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -23,6 +25,11 @@ def valid_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def shard_size(spark: SparkSession) -> ShardSize:
+    """How much text a task indexes or counts at a time in this session."""
+    return ShardSize(budgets.SHARD_BYTES.get(spark), budgets.SHARD_DOCUMENTS.get(spark))
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """The `DOCUMENT_KEY` of each row, and all its columns out of the way in `document`."""
     return docs.selectExpr(
@@ -44,7 +51,7 @@ def annotate(
     document without a result. No other column of `docs` is seen, so none can clash.
     """
     joined = skew_safe_join(keyed_rows(docs), results, DOCUMENT_KEY, "left")
-    return _unwrap(joined, columns(F.col("document.text")))
+    return unwrap(joined, columns(F.col("document.text")))
 
 
 def with_fields(rows: DataFrame, function: Callable[[Column], Column], value: Column) -> DataFrame:
@@ -53,10 +60,11 @@ def with_fields(rows: DataFrame, function: Callable[[Column], Column], value: Co
     result = function.asNondeterministic()(value)
     computed = rows.select(F.struct("*").alias("document"), result.alias("result"))
     fields = computed.schema["result"].dataType.names
-    return _unwrap(computed, {name: F.col("result")[name] for name in fields})
+    return unwrap(computed, {name: F.col("result")[name] for name in fields})
 
 
-def _unwrap(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+def unwrap(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """The fields of the struct `document` as columns, with `added` ones in place of namesakes."""
     names = rows.schema["document"].dataType.names
     selected = {name.lower(): F.col("document")[name].alias(name) for name in names}
     selected |= {name: column.alias(name) for name, column in added.items()}

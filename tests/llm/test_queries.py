@@ -35,10 +35,14 @@ def token_ids(small_dir) -> dict[int, list[int]]:
     }
 
 
-@pytest.mark.parametrize("name", ["deduplicated_lines", "near_duplicate_groups"])
+@pytest.mark.parametrize(
+    "name",
+    ["deduplicated_lines", "near_duplicate_groups", "benchmark_matches", "filter_interactions"],
+)
 def test_query_equals_its_sql(spark, small_dir, name):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{table_path(small_dir, 'documents')}'")
+        for table in SCHEMAS:
+            connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(small_dir, table)}'")
         expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
     actual = getattr(queries, name)(spark, small_dir)
     assert actual.columns == expected.column_names
@@ -102,6 +106,20 @@ def test_held_out_languages_are_recognized(spark, medium_dir):
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]) > 0.97
 
 
+def test_held_out_toxic_documents_are_caught_and_the_others_left_alone(spark, tables_dir):
+    data_dir = f"{tables_dir}/sf0.1"
+    labels = column_of(data_dir, "labels", "toxic")
+    rows = queries.toxicity_scores(spark, data_dir).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(column_of(data_dir, "documents", "lang"))
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
+    ordinary, toxic = (
+        np.mean([row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label])
+        for label in (0, 1)
+    )
+    assert ordinary < 0.02 and toxic > 0.9
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, small_dir):
     texts = column_of(small_dir, "documents", "text")
     source_id = max(texts, key=lambda doc_id: len(set(words_of(texts[doc_id]))))
