@@ -52,6 +52,19 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
+    def qualified_path(self) -> str:
+        """The path with its file system, for readers that resolve relative paths differently."""
+        system, path = _locate(self._spark, self.path)
+        return system.makeQualified(path).toString()
+
+    def move_parts(self, folder: str) -> None:
+        """Move the part files written here to another folder on the same file system."""
+        system, parts = _locate(self._spark, f"{self.path}/part-*")
+        for status in system.globStatus(parts):
+            _, target = _locate(self._spark, f"{folder}/{status.getPath().getName()}")
+            if not system.rename(status.getPath(), target):
+                raise OSError(f"could not move {status.getPath().toString()} to {folder}")
+
     def remove(self) -> None:
         """Remove the folder, with whatever has been written to it."""
         system, path = _locate(self._spark, self.path)

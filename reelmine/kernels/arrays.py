@@ -1,6 +1,7 @@
 """Small array helpers for the kernels."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,29 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def work_batches(work: np.ndarray, size: int) -> list[slice]:
+    """Cut items into consecutive batches of about `size` work, without dividing any."""
+    starts = run_starts((np.cumsum(work) - work) // size).tolist()
+    return [slice(start, stop) for start, stop in pairwise([*starts, len(work)])]
+
+
+def pack_arrays(*arrays: np.ndarray) -> bytes:
+    """Flat arrays of numbers as one value: their count, types and lengths, then their bytes."""
+    header = [len(arrays), *(n for each in arrays for n in (ord(each.dtype.char), len(each)))]
+    parts = (each.tobytes() + bytes(-each.nbytes % 8) for each in arrays)
+    return b"".join([np.array(header, np.int64).tobytes(), *parts])
+
+
+def unpack_arrays(packed: pa.Buffer | bytes) -> list[np.ndarray]:
+    """Undo `pack_arrays`, without copying."""
+    (count,) = np.frombuffer(packed, np.int64, 1).tolist()
+    arrays, offset = [], 8 + 16 * count
+    for type_code, length in np.frombuffer(packed, np.int64, 2 * count, 8).reshape(-1, 2).tolist():
+        arrays.append(np.frombuffer(packed, chr(type_code), length, offset))
+        offset += arrays[-1].nbytes + -arrays[-1].nbytes % 8
+    return arrays
+
+
 def flatten(lists: pa.ChunkedArray) -> np.ndarray:
     """All elements of a list column, row after row."""
     return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False)

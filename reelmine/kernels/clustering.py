@@ -30,6 +30,28 @@ def label_fragments(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[p
             yield from label_components(one_graph).to_batches()
 
 
+def thin_to_forests(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Reduce every `limit` edges to their own maximum spanning forest by `rank`."""
+    for edges in tables_of(batches, limit):
+        edges = edges.sort_by("rank")
+        yield from edges.take(forest_edges(LocalGraph.of(edges))).to_batches()
+
+
+def forest_edges(graph: LocalGraph) -> np.ndarray:
+    """The positions of the edges whose ends the later edges do not connect."""
+    ids, src, dst = graph
+    is_chosen = np.zeros(len(src), bool)
+    while len(apart := np.flatnonzero(src != dst)):
+        best = np.full(len(ids), -1)
+        for end in (src, dst):
+            np.maximum.at(best, end[apart], apart)
+        best = best[best >= 0]
+        is_chosen[best] = True
+        tree = smallest_connected(LocalGraph(ids, src[best], dst[best]))
+        src, dst = tree[src], tree[dst]
+    return np.flatnonzero(is_chosen)
+
+
 def splitting_steps(edges: pa.Table) -> pa.Table:
     """The removals that split a component, each with the total mass on either side.
 

@@ -26,6 +26,13 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def checksum(ratings: DataFrame) -> str:
+    """A name for a set of `user_id, movie_id, rating` rows that does not depend on their order."""
+    row_hash = "xxhash64(bigint(user_id), bigint(movie_id), double(rating))"
+    count, bits = ratings.selectExpr("count(*)", f"hex(coalesce(bit_xor({row_hash}), 0))").first()
+    return f"{count}-{bits.lower()}"
+
+
 def deciding_events(feed: DataFrame) -> DataFrame:
     """Each pair's latest event, as `user_id, movie_id, event_id, rating, rated_at`.
 

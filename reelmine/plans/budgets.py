@@ -37,6 +37,8 @@ class Budget:
 
 # Multiplications that one task of a sparse product carries out.
 TILE_PRODUCTS = Budget("spark.reelmine.tileProducts", 12_000_000)
+# Pairs of movies whose sums over common raters one task holds.
+TILE_PAIRS = Budget("spark.reelmine.tilePairs", 2_000_000)
 # Entries of one group, or factor vectors, that form one block of a product.
 TILE_WIDTH = Budget("spark.reelmine.tileWidth", 4_096)
 # Members of one set that travel together in an array.
@@ -65,8 +67,14 @@ TILE_SCORES = Budget("spark.reelmine.tileScores", 100_000_000)
 SEARCH_EDGES = Budget("spark.reelmine.searchEdges", 2_000_000)
 # Roots times edges that one task searches.
 SEARCH_STEPS = Budget("spark.reelmine.searchSteps", 200_000_000)
-# Roots times edges, per core, that a join-based search keeps in its tables at a time.
-JOIN_SEARCH_STEPS = Budget("spark.reelmine.joinSearchSteps", 20_000_000)
+# Edges in one block of a component that is too large for a task.
+BLOCK_EDGES = Budget("spark.reelmine.blockEdges", 250_000)
+# Roots of one batch times the vertices of a block, which a task keeps a few numbers for.
+SEARCH_CELLS = Budget("spark.reelmine.searchCells", 8_000_000)
+# Batches of roots that search the blocks at the same time.
+CONCURRENT_SEARCHES = Budget("spark.reelmine.concurrentSearches", 4)
+# Neighbors of a vertex that link suggestions still pair through it.
+HUB_DEGREE = Budget("spark.reelmine.hubDegree", 128)
 # Edges that one task merges into components.
 MERGE_EDGES = Budget("spark.reelmine.mergeEdges", 200_000)
 # Edges of a component that one task bisects.

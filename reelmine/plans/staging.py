@@ -7,6 +7,7 @@ size, so that Spark broadcasts a table only when it really is small.
 
 import functools
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,6 +15,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmine.filesystem import OwnFolder
 
@@ -64,6 +66,23 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _store(rows, _new_folder(spark, "stage"), spark)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Store `rows` so that Spark can group or join them by `key` without shuffling them again.
+
+    Only a catalog table can be bucketed. Its entry is dropped at once, which leaves the files.
+    """
+    spark = rows.sparkSession
+    folder, name = _new_folder(spark, "blocks"), f"reelmine_{uuid.uuid4().hex}"
+    with _shuffles_released(spark):
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder.qualified_path())
+    try:
+        stored = spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    _folder_of[stored] = folder
+    return stored
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that this module has stored and that nothing will read again.
 
@@ -108,7 +127,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, metrics.row_count
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 

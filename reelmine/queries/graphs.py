@@ -17,6 +17,7 @@ from reelmine.operators.graph import (
     components,
     corating,
     divisive,
+    forest,
     modularity,
     profiles,
     search,
@@ -29,6 +30,7 @@ from reelmine.sources.tables import read_table, table_path
 
 DENSITY_THRESHOLDS = (1, 2, 3, 5, 10)
 SWEEP_PERCENTS = (40, 60, 75, 90)
+LANDMARKS = 16
 
 
 def corating_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,23 @@ def bfs_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.selectExpr("id AS user_id", "root AS root_id", "depth", "parents")
 
 
+def cinema_landmark_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cinema subscriber's distance and next step to the 16 best connected they can reach."""
+    graph = components.ComponentGraph.of(cinema_graph(spark, data_dir)[1])
+    found = search.distances(graph, materialize(search.best_connected(graph, LANDMARKS)))
+    return found.toDF("landmark_id", "user_id", "distance", "next_count", "next_id")
+
+
+def cinema_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest links that keep the cinema subscribers connected: a maximum spanning forest."""
+    return forest.backbone(cinema_graph(spark, data_dir)[1], "shared_movies")
+
+
+def user_link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job that suggests to each cinema subscriber ten others with alike neighborhoods."""
+    return graph_jobs.link_suggestions(spark, *_job_paths(spark, data_dir, "cinema_ratings")).rows
+
+
 def edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the betweenness job, which divides credit equally among the parents."""
     return graph_jobs.edge_betweenness(spark, *_job_paths(spark, data_dir)).rows
@@ -102,6 +121,12 @@ def approx_edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     return betweenness.sampled_edge_betweenness(club_graph(spark, data_dir))
 
 
+def cinema_edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job that estimates textbook betweenness on the cinema graph's giant component."""
+    paths = _job_paths(spark, data_dir, "cinema_ratings")
+    return graph_jobs.estimated_betweenness(spark, *paths).rows
+
+
 def edge_removal_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All links in the order in which divisive clustering removes them."""
     return divisive.removal_order(betweenness.edge_betweenness(club_graph(spark, data_dir)))
@@ -112,6 +137,12 @@ def divisive_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_jobs.divisive_communities(spark, *_job_paths(spark, data_dir)).rows
 
 
+def cinema_divisive_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the divisive clustering job on the cinema graph, by estimated textbook betweenness."""
+    paths = _job_paths(spark, data_dir, "cinema_ratings")
+    return graph_jobs.divisive_communities(spark, *paths, roots=graph_jobs.SAMPLED_ROOTS).rows
+
+
 def divisive_modularity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every partition that divisive clustering passes through."""
     return divisive.Division.of(club_graph(spark, data_dir)).curve()
@@ -182,8 +213,8 @@ def community_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     return modularity.compare_partitions(edges, partitions)
 
 
-def _job_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "club_ratings"), scratch_path(spark, "graph-report")
+def _job_paths(spark: SparkSession, data_dir: str, table: str = "club_ratings") -> tuple[str, str]:
+    return table_path(data_dir, table), scratch_path(spark, "graph-report")
 
 
 def _structural(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

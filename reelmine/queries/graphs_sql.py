@@ -2,10 +2,10 @@
 
 from reelmine.queries.inputs_sql import components
 
-_GRAPH = """
+_GRAPH_OF = """
 WITH RECURSIVE
-rated AS (SELECT DISTINCT user_id, movie_id FROM club_ratings),
-users AS (SELECT DISTINCT user_id AS id FROM club_ratings),
+rated AS (SELECT DISTINCT user_id, movie_id FROM {ratings}),
+users AS (SELECT DISTINCT user_id AS id FROM {ratings}),
 edges AS (
     SELECT a.user_id AS src, b.user_id AS dst, count(*) AS shared_movies
     FROM rated a JOIN rated b ON a.movie_id = b.movie_id AND a.user_id < b.user_id
@@ -14,6 +14,8 @@ edges AS (
 ),
 arcs(id, neighbor) AS (SELECT src, dst FROM edges UNION ALL SELECT dst, src FROM edges),
 degrees AS (SELECT id, count(*) AS degree FROM arcs GROUP BY id)"""
+_GRAPH = _GRAPH_OF.format(ratings="club_ratings")
+_CINEMA_GRAPH = _GRAPH_OF.format(ratings="cinema_ratings")
 
 # Each step lists a root's newest level and the one before it, so that neither is entered again.
 _SEARCHED = f"""{_GRAPH},
@@ -105,6 +107,8 @@ FROM totals)"""
 
 CORATING_GRAPH = f"{_GRAPH} SELECT * FROM edges"
 
+CINEMA_LINKS = f"{_CINEMA_GRAPH} SELECT * FROM edges"
+
 CORATING_ADJACENCY = f"""{_GRAPH}
 SELECT id AS user_id,
        coalesce(list(neighbor ORDER BY neighbor) FILTER (neighbor IS NOT NULL), []) AS neighbors,
@@ -113,7 +117,7 @@ FROM users LEFT JOIN arcs USING (id)
 GROUP BY id
 """
 
-CORATING_NEIGHBOR_PAGES = f"""{_GRAPH.replace("club_ratings", "cinema_ratings")},
+CORATING_NEIGHBOR_PAGES = f"""{_CINEMA_GRAPH},
 placed AS (
     SELECT id, neighbor, count(neighbor) OVER (PARTITION BY id) AS degree,
            (row_number() OVER (PARTITION BY id ORDER BY neighbor) - 1) // 1000 AS page
@@ -249,3 +253,43 @@ SELECT min_shared, user_count,
 FROM unnest([1, 2, 3, 5, 10]) thresholds(min_shared),
      (SELECT count(DISTINCT user_id) AS user_count FROM rated)
 """
+
+CINEMA_LANDMARK_DISTANCES = f"""{_CINEMA_GRAPH},
+{components("labels", "edges")},
+landmarks AS (
+    SELECT id FROM labels JOIN degrees USING (id)
+    QUALIFY row_number() OVER (PARTITION BY component ORDER BY degree DESC, id) <= 16
+),
+levels(root, id, depth) USING KEY (root, id) AS (
+    SELECT id, id, 0 FROM landmarks
+    UNION
+    SELECT DISTINCT wave.root, neighbor, wave.depth + 1
+    FROM levels wave JOIN arcs USING (id)
+    ANTI JOIN recurring.levels seen ON seen.root = wave.root AND seen.id = neighbor
+)
+SELECT c.root AS landmark_id, c.id AS user_id, c.depth AS distance,
+       count(p.id) AS next_count, min(p.id) AS next_id
+FROM levels c
+JOIN arcs USING (id)
+LEFT JOIN levels p ON p.root = c.root AND p.id = neighbor AND p.depth = c.depth - 1
+GROUP BY ALL
+"""
+
+USER_LINK_SUGGESTIONS = f"""{_CINEMA_GRAPH},
+candidates AS (
+    SELECT a.id, b.id AS other, count(*) AS common
+    FROM arcs a JOIN arcs b USING (neighbor)
+    WHERE a.id <> b.id
+    GROUP BY ALL
+)
+SELECT c.id AS user_id,
+       row_number() OVER (
+           PARTITION BY c.id ORDER BY common * common / (o.degree + 1) DESC, other)::INT AS place,
+       other AS suggested_id, common AS common_neighbors,
+       common / sqrt((u.degree + 1) * (o.degree + 1)) AS similarity
+FROM candidates c
+JOIN degrees u ON u.id = c.id
+JOIN degrees o ON o.id = other
+ANTI JOIN arcs ON arcs.id = c.id AND neighbor = other
+QUALIFY place <= 10
+"""

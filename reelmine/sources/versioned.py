@@ -31,9 +31,13 @@ class VersionedTable:
     key: Sequence[str] = ()
     snapshot_every: int = 16
 
+    def versions(self) -> list[int]:
+        """The complete versions, ascending."""
+        return sorted({*self._complete("snapshots"), *self._complete("changes")})
+
     def next_version(self) -> int:
         """One more than the latest complete version; 0 for a new table."""
-        return max(self._complete("snapshots") + self._complete("changes"), default=-1) + 1
+        return max(self.versions(), default=-1) + 1
 
     def replace(self, version: int, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of the table as of `version`; return them as stored."""

@@ -111,6 +111,18 @@ def divisive_communities(edges) -> dict[int, int]:
     return components(most_central_first(edges, "equal")[step:], vertices)
 
 
+def forest(best_first) -> list[tuple]:
+    """Kruskal's method; an edge may have further values after its two ends."""
+    trees, kept = {}, []
+    for edge in best_first:
+        one, other = sorted((trees.setdefault(end, {end}) for end in edge[:2]), key=len)
+        if one is not other:
+            other |= one
+            trees |= dict.fromkeys(one, other)
+            kept.append(edge)
+    return kept
+
+
 def bridges(edges) -> list[tuple[int, int, int, int]]:
     found = []
     for src, dst in edges:

@@ -1,4 +1,4 @@
-"""Graph operators against brute force, both inside tasks and with joins."""
+"""Graph operators against brute force, both inside tasks and across them."""
 
 import random
 from fractions import Fraction
@@ -32,8 +32,8 @@ EDGES = [*TWO_CLUSTERS, *LADDER, *CHAIN, (0, 2**62)]
 # With these budgets the first two components are too large for a task, and the others are not.
 both_ways = pytest.mark.parametrize(
     "limits",
-    [{}, {"SEARCH_EDGES": 7, "SEARCH_STEPS": 12, "JOIN_SEARCH_STEPS": 12}],
-    ids=["in tasks", "with joins"],
+    [{}, {"SEARCH_EDGES": 7, "SEARCH_STEPS": 12, "BLOCK_EDGES": 400, "SEARCH_CELLS": 60}],
+    ids=["in tasks", "in blocks"],
 )
 
 
@@ -115,6 +115,13 @@ def test_a_fifth_of_the_roots_gives_a_close_estimate(spark, edges):
     assert sum(errors) <= sum(true.values()) / 2
 
 
+def test_credit_passes_back_along_more_levels_than_one_query_holds(spark, shrink):
+    shrink(SEARCH_EDGES=1)
+    graph = ComponentGraph.of(edge_frame(spark, [(n, n + 1) for n in range(13)]))
+    expected = [(n, n + 1, (n + 1) * (13 - n)) for n in range(13)]
+    assert_same_rows(betweenness.edge_betweenness(graph), expected)
+
+
 def test_bridges(graph):
     assert_same_rows(bridges.bridges(graph), brute_force.bridges(EDGES))
 

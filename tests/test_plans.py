@@ -4,12 +4,18 @@ import itertools
 import random
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelmine import filesystem
 from reelmine.functions.numeric import share_of
+from reelmine.kernels.bloom import may_hold, pass_rate
 from reelmine.plans import budgets, ordering, staging
+from reelmine.plans.blocks import Blocks, block_address
+from reelmine.plans.bloom import broadcast_filter
+from reelmine.plans.concurrency import side_by_side
 from reelmine.plans.joins import skew_safe_join
 from reelmine.plans.products import pair_sums
 from tests.support.comparison import assert_same_rows, rows_of
@@ -48,6 +54,38 @@ def test_a_step_keeps_only_its_result_and_only_staged_tables_are_released(spark,
     assert not any(filesystem.exists(spark, file) for file in staged_files)
 
 
+def test_blocks_get_a_task_each_and_stay_where_they_are(spark):
+    rows = spark.range(21).select(block_address(spark, 7, F.col("id") % 7).alias("block"))
+    blocks = Blocks.pack(rows, 7, lambda own: own[:1].append_column("packed", [[b"content"]]))
+    met = blocks.deliver(
+        rows.toDF("target"),
+        lambda row, messages: pa.table({"packed": row["packed"], "messages": [len(messages)]}),
+        "packed binary, messages bigint",
+    ).withColumn("task", F.spark_partition_id())
+    assert met._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows_of(met) == [(b"content", 3, task) for task in range(7)]
+    assert spark.catalog.listTables() == []
+
+
+def test_work_side_by_side_stays_in_the_scope_and_reports_failures(spark):
+    with staging.scratch_scope(spark):
+        tables = side_by_side(spark, lambda n: staging.materialize(spark.range(n)), [3, 1, 2], 2)
+        assert [table.count() for table in tables] == [3, 1, 2]
+    assert not filesystem.exists(spark, tables[0].inputFiles()[0])
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda n: 1 / n, [1, 0], 2)
+
+
+@pytest.mark.parametrize(("allowed", "most_passing"), [(1 << 20, 0.05), (1_000, 1)])
+def test_a_bloom_filter_loses_no_key_and_keeps_its_size(spark, shrink, allowed, most_passing):
+    shrink(FILTER_BYTES=allowed)
+    held, absent = (spark.range(8_000).selectExpr(f"xxhash64(id, {n}) AS key") for n in (0, 1))
+    words = broadcast_filter(held, 8_000).value
+    assert words.nbytes <= allowed and may_hold(words, held.toArrow()[0].to_numpy()).all()
+    passing = np.mean(may_hold(words, absent.toArrow()[0].to_numpy()))
+    assert passing <= most_passing and passing == pytest.approx(pass_rate(words), abs=0.01)
+
+
 def test_a_cross_join_before_a_staged_table_is_noticed(spark):
     with pytest.raises(AssertionError, match="unscalable"):
         staging.materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
