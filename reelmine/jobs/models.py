@@ -16,10 +16,14 @@ def train_model(
     rank: int = als.AlsSettings.rank,
     regularization: float = als.AlsSettings.regularization,
     iterations: int = als.AlsSettings.iterations,
+    progress: str = "",
 ) -> JobResult:
-    """Learn a factor model from all current ratings and store it."""
+    """Learn a factor model from all current ratings and store it.
+
+    With a `progress` folder, a rerun resumes the training where the last run has left it.
+    """
     settings = als.AlsSettings(rank, regularization, iterations)
-    return JobResult(als.fit(_read_current(spark, ratings), settings).save(model).factors)
+    return JobResult(als.fit(_read_current(spark, ratings), settings, progress).save(model).factors)
 
 
 def score_pairs(spark: SparkSession, model: str, pairs: str, output: str) -> JobResult:

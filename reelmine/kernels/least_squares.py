@@ -1,90 +1,112 @@
 """One block's part in a half step of alternating least squares.
 
-A block holds the ratings of some users, or of some movies. It receives from each block of the
-other kind one message with the factors that it needs, in the order of their ids, so messages carry
-no ids. A message with the source `TOTALS` brings the sums of an entity that spans several blocks.
+A block is the home of some users, or of some movies, and solves their factors. It exchanges one
+message with each block of the other kind that it shares a rating with. For a *whole* entity it
+holds all ratings, and the messages bring the factors at their other ends. A *split* entity has too
+many ratings for that, so the messages bring partial sums over them instead. Both come in the order
+of the ids, which messages therefore need not carry.
 """
 
-import io
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from reelmine.kernels.arrays import flatten, from_matrix, run_starts
+from reelmine.kernels.arrays import from_matrix, pack_arrays, run_starts, unpack_arrays
 from reelmine.kernels.hashing import GOLDEN, mix
 
-TOTALS = -1
+
+class RatingGroups(NamedTuple):
+    """Ratings in consecutive groups, each with the `slot` of the factors at its other end."""
+
+    firsts: np.ndarray
+    ratings: np.ndarray
+    slots: np.ndarray
+
+    @classmethod
+    def of(cls, groups: np.ndarray, slots: np.ndarray, ratings: np.ndarray) -> "RatingGroups":
+        order = np.argsort(groups << 32 | slots)
+        return cls(run_starts(groups[order]), ratings[order], slots[order].astype(np.int32))
+
+    def sums(self, factors: np.ndarray) -> np.ndarray:
+        """For each group: its rating count, the upper half of its Gram matrix and its moments."""
+        axes = factors.T.copy().take(self.slots, axis=1)
+        pairs = [(axes[a], axes[b]) for a, b in zip(*np.triu_indices(len(axes)))]
+        pairs += [(axis, self.ratings) for axis in axes]
+        counts = np.diff(self.firsts, append=len(self.ratings))
+        return np.stack([counts, *(np.add.reduceat(a * b, self.firsts) for a, b in pairs)]).T
 
 
 class Block(NamedTuple):
-    """The ratings of one block, and where its entities' factors are needed."""
+    """The entities of one block, its ratings, and the layout of its messages."""
 
-    ids: np.ndarray
-    is_split: np.ndarray
-    first_ratings: np.ndarray
-    ratings: np.ndarray
-    slots: np.ndarray  # per rating, the other entity's position among all received factors
-    targets: np.ndarray
-    target_bounds: np.ndarray
-    sent: np.ndarray  # target after target, the positions of the entities that it needs
+    own: RatingGroups  # of the whole entities, with slots among the factors received
+    foreign: RatingGroups  # of the other kind's split entities, with slots among the own ones
+    ids: np.ndarray  # first the whole entities, then the split ones
+    summed: np.ndarray  # for each partial sum received, which of the split entities it is for
+    peers: np.ndarray
+    sent: np.ndarray  # peer after peer, the entities whose factors it needs
+    sent_cuts: np.ndarray
+    foreign_cuts: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table) -> "Block":
-        """Index rows of `id, is_split, other_id, other_block, rating`."""
-        ids, other_ids, other_blocks = (
-            rows[n].to_numpy() for n in ("id", "other_id", "other_block")
+        """Index rows of `id, is_split, other_id, other_is_split, other_block, rating`.
+
+        Between a split entity and whole ones, one row for each other block is enough.
+        """
+        ids, is_split, other_is_split, ratings = (
+            rows[name].to_numpy() for name in ("id", "is_split", "other_is_split", "rating")
         )
-        ids, own = np.unique(ids, return_inverse=True)
-        other = np.unique(other_ids, return_inverse=True)[1]
-        by_block = other_blocks.astype(np.int64) << 32
-        routes, order = np.unique(by_block | own), np.argsort(own << 32 | other)
-        first_ratings, first_routes = run_starts(own[order]), run_starts(routes >> 32)
+        whole_ids, split_ids = np.unique(ids[~is_split]), np.unique(ids[is_split])
+        own = np.where(
+            is_split, len(whole_ids) + split_ids.searchsorted(ids), whole_ids.searchsorted(ids)
+        )
+        peers, peer = np.unique(rows["other_block"].to_numpy(), return_inverse=True)
+        # Both ends of a message list its entities alike: whole before split, and then by id.
+        other = other_is_split << np.int64(31) | _ranks(rows["other_id"].to_numpy())
+        own_by_peer, other_by_peer = peer << 32 | own, peer << 32 | other
+        sent = np.unique(own_by_peer[~other_is_split])
+        foreign, group = np.unique(other_by_peer[other_is_split], return_inverse=True)
+        later_peers = np.arange(1, len(peers)) << 32
         return cls(
-            ids,
-            rows["is_split"].to_numpy()[order[first_ratings]],
-            first_ratings,
-            rows["rating"].to_numpy()[order],
-            np.unique(by_block | other, return_inverse=True)[1][order].astype(np.int32),
-            (routes[first_routes] >> 32).astype(np.int32),
-            np.append(first_routes, len(routes)),
-            routes.astype(np.int32),
+            RatingGroups.of(own[~is_split], _ranks(other_by_peer[~is_split]), ratings[~is_split]),
+            RatingGroups.of(group, own[other_is_split], ratings[other_is_split]),
+            np.concatenate([whole_ids, split_ids]),
+            np.unique(own_by_peer[is_split]).astype(np.int32) - len(whole_ids),
+            peers,
+            sent.astype(np.int32),
+            sent.searchsorted(later_peers),
+            foreign.searchsorted(later_peers),
         )
 
     @classmethod
     def from_bytes(cls, packed: pa.Scalar) -> "Block":
-        stream = io.BytesIO(packed.as_py())
-        return cls(*(np.load(stream) for _ in cls._fields))
+        arrays = unpack_arrays(packed.as_buffer())
+        return cls(RatingGroups(*arrays[:3]), RatingGroups(*arrays[3:6]), *arrays[6:])
 
     def to_bytes(self) -> bytes:
-        stream = io.BytesIO()
-        for part in self:
-            np.save(stream, part)
-        return stream.getvalue()
+        return pack_arrays(*self.own, *self.foreign, *self[2:])
 
     def sums(self, messages: pa.Table, rank: int) -> np.ndarray:
-        """For each entity: its rating count, the upper half of its Gram matrix and its moments."""
-        received = messages.filter(pc.not_equal(messages["source"], TOTALS)).sort_by("source")
-        axes = flatten(received["values"]).reshape(-1, rank).T.copy().take(self.slots, axis=1)
-        pairs = [(axes[a], axes[b]) for a, b in zip(*np.triu_indices(rank))]
-        pairs += [(axis, self.ratings) for axis in axes]
-        counts = np.diff(self.first_ratings, append=len(self.ratings))
-        sums = np.stack(
-            [counts, *(np.add.reduceat(a * b, self.first_ratings) for a, b in pairs)], 1
+        """The `RatingGroups.sums` over all ratings of each entity."""
+        messages = messages.sort_by("source")
+        whole = self.own.sums(_received(messages["factors"], rank))
+        split = np.zeros((len(self.ids) - len(whole), whole.shape[1]))
+        np.add.at(split, self.summed, _received(messages["sums"], whole.shape[1]))
+        return np.hstack([whole.T, split.T]).T
+
+    def messages(self, address: pa.Scalar, factors: np.ndarray) -> pa.Table:
+        """What each peer needs to know of these factors, as `target, source, factors, sums`."""
+        return pa.table(
+            {
+                "target": self.peers,
+                "source": pa.repeat(address, len(self.peers)),
+                "factors": _in_pieces(factors.take(self.sent, axis=0), self.sent_cuts),
+                "sums": _in_pieces(self.foreign.sums(factors), self.foreign_cuts),
+            }
         )
-        totals = messages.filter(pc.equal(messages["source"], TOTALS))
-        if len(totals):
-            sums[self.is_split] = flatten(totals["values"]).reshape(-1, sums.shape[1])
-        return sums
-
-    def messages(self, number: pa.Scalar, factors: np.ndarray) -> pa.Table:
-        """These factors as `target, source, values`."""
-        bounds = pa.array(self.target_bounds * factors.shape[1], pa.int32())
-        values = pa.ListArray.from_arrays(bounds, factors.take(self.sent, axis=0).ravel())
-        sources = pa.repeat(number, len(values))
-        return pa.table({"target": self.targets, "source": sources, "values": values})
 
 
 def pack_block(rows: pa.Table) -> pa.Table:
@@ -101,18 +123,10 @@ def first_messages(
     """
     salts = mix(np.arange(seed * rank, (seed + 1) * rank).view(np.uint64) + GOLDEN)
     for batch in batches:
-        for number, packed in zip(batch["block"], batch["packed"]):
+        for address, packed in zip(batch["block"], batch["packed"]):
             block = Block.from_bytes(packed)
             noise = mix(mix(block.ids.view(np.uint64))[:, None] + salts) / 2.0**64 - 0.5
-            yield from block.messages(number, np.eye(1, rank) + noise / 4).to_batches()
-
-
-def partial_sums(row: pa.Table, messages: pa.Table, rank: int) -> pa.Table:
-    """`block, id, sums` of the entities whose other ratings lie in other blocks."""
-    block = Block.from_bytes(row["packed"][0])
-    ids, sums = block.ids[block.is_split], block.sums(messages, rank)[block.is_split]
-    numbers = pa.repeat(row["block"][0], len(ids))
-    return pa.table({"block": numbers, "id": ids, "sums": from_matrix(sums)})
+            yield from block.messages(address, np.eye(1, rank) + noise / 4).to_batches()
 
 
 def next_messages(row: pa.Table, messages: pa.Table, rank: int, ridge: float) -> pa.Table:
@@ -122,7 +136,7 @@ def next_messages(row: pa.Table, messages: pa.Table, rank: int, ridge: float) ->
 
 
 def final_factors(row: pa.Table, messages: pa.Table, rank: int, ridge: float) -> pa.Table:
-    """Solve a block's factors and list them as `entity_id, rating_count, factors, is_split`."""
+    """Solve a block's factors and list them as `entity_id, rating_count, factors`."""
     block = Block.from_bytes(row["packed"][0])
     sums = block.sums(messages, rank)
     return pa.table(
@@ -130,11 +144,22 @@ def final_factors(row: pa.Table, messages: pa.Table, rank: int, ridge: float) ->
             "entity_id": block.ids,
             "rating_count": sums[:, 0].astype(np.int64),
             "factors": from_matrix(_solve(sums, rank, ridge)),
-            "is_split": block.is_split,
         }
     )
 
 
+def _ranks(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1]
+
+
+def _in_pieces(matrix: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    return [piece.tobytes() for piece in np.split(matrix, cuts)]
+
+
+def _received(pieces: pa.ChunkedArray, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(pieces.to_pylist())).reshape(-1, width)
+
+
 def _solve(sums: np.ndarray, rank: int, ridge: float) -> np.ndarray:
     """Eliminate in all systems at once. They are positive definite, so no pivots are needed."""
     counts, *rest = sums.T.copy()

@@ -1,33 +1,44 @@
 """Alternating least squares over blocks of ratings, under the original 64-bit ids.
 
-The ratings are packed once into blocks by user, and once by movie. A half step sends each block
-the other kind's factors that it needs, and solves its own (Zhou and others, 2008). An entity with
-more than a fraction of a block is spread over several, whose partial sums are added up before it
-is solved. So every entity has one vector, and the blocks change the result by rounding at most.
+The ratings are shuffled once into blocks by user and once into blocks by movie, and stay there. A
+half step sends each block the other kind's factors that it needs, and solves its own (Zhou and
+others, 2008).
+
+An entity with more than a fraction of a block is *split*: its ratings lie only in the blocks of the
+other kind. Each of those adds up its part of the entity's equations as soon as it has solved its
+own factors, and sends the sums along with them. So a half step is one shuffle with or without split
+entities, every entity has one vector, and the blocks change the result by rounding at most.
 """
 
+import hashlib
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.numeric import hash_bucket
 from reelmine.kernels import least_squares as kernel
-from reelmine.operators.history import PAIR
+from reelmine.operators.history import checksum
 from reelmine.plans import budgets
+from reelmine.plans.blocks import Blocks, block_address
+from reelmine.plans.concurrency import side_by_side
 from reelmine.plans.joins import skew_safe_join, union_all
 from reelmine.plans.staging import empty_table, materialize, measure, release
+from reelmine.sources.versioned import VersionedTable
+
+log = logging.getLogger(__name__)
 
 FACTOR_SCHEMA = "kind string, entity_id bigint, rating_count bigint, factors array<double>"
 KINDS = ("user", "movie")
+# Iterations that run as one query. Its messages are stored, and bound what a lost executor costs.
+STORED_EVERY = 5
 
-_MESSAGE_SCHEMA = "target int, source int, values array<double>"
-# The most ratings of one entity that go to one block, as a share of a block.
+_MESSAGE_SCHEMA = "target int, source int, factors binary, sums binary"
+# The most ratings of an entity that is not split, as a share of a block.
 _ENTITY_SHARE = 0.25
-# Half steps that run as one query before their messages are stored.
-_CHAINED_STEPS = 6
 
 
 @dataclass(frozen=True)
@@ -44,133 +55,130 @@ class AlsSettings:
             raise ValueError(f"rank, regularization and iterations must be positive, not {self}")
 
 
-@dataclass(frozen=True)
-class _Side:
-    """The `block, packed` rows of one kind. Split entities fill the blocks from `whole` on."""
-
-    blocks: DataFrame
-    whole: int
-    count: int
-
-    def solve(
-        self, messages: DataFrame, settings: AlsSettings, step: Callable, schema: str
-    ) -> DataFrame:
-        """Run a kernel `step` on each block and its messages, which are read twice if it splits."""
-        if self.count > self.whole:
-            messages = messages.union(self._totals(messages, settings.rank))
-        step = partial(step, rank=settings.rank, ridge=settings.regularization)
-        return self._deliver(self.blocks, messages, step, schema)
-
-    def _totals(self, messages: DataFrame, rank: int) -> DataFrame:
-        parts = materialize(
-            self._deliver(
-                self.blocks.where(f"block >= {self.whole}"),
-                messages.where(f"target >= {self.whole}"),
-                partial(kernel.partial_sums, rank=rank),
-                "block int, id bigint, sums array<double>",
-            )
-        )
-        sums = ", ".join(f"sum(sums[{n}])" for n in range((rank + 1) * (rank + 2) // 2))
-        totals = parts.groupBy("id").agg(F.expr(f"array({sums}) AS sums"))
-        return (
-            skew_safe_join(parts.drop("sums"), totals, "id")
-            .groupBy("block", F.lit(kernel.TOTALS).alias("source"))
-            .agg(F.expr("flatten(sort_array(collect_list(struct(id, sums))).sums)"))
-        )
-
-    def _deliver(
-        self, blocks: DataFrame, messages: DataFrame, step: Callable, schema: str
-    ) -> DataFrame:
-        # Fresh column names keep Spark from taking a block's earlier half steps for a self-join.
-        blocks = blocks.repartitionById(self.count, "block").toDF("block", "packed")
-        by_target = messages.repartitionById(self.count, "target").groupBy("target")
-        return blocks.groupBy("block").cogroup(by_target).applyInArrow(step, schema)
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of `user_id, movie_id, rating`, packed for any number of fits."""
+    """Rows of `user_id, movie_id, rating`, packed for any number of fits.
+
+    Attributes:
+        sides: the blocks of each kind; none if there are no ratings.
+        split_counts: the number of split entities of each kind.
+    """
 
     train: DataFrame
-    sides: dict[str, _Side]
+    sides: dict[str, Blocks]
+    split_counts: dict[str, int]
 
     @classmethod
     def of(cls, train: DataFrame) -> "TrainingSet":
         """Deal the ratings out to the blocks of both kinds."""
-        spark, rating_count = train.sparkSession, train.count()
-        if not rating_count:
-            return cls(train, {})
+        spark = train.sparkSession
         limit = budgets.BLOCK_RATINGS.get(spark) * _ENTITY_SHARE
-        split, split_ratings = measure(
-            train.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (kind, id)")
-            .groupBy("kind", "id")
+        placed = train.selectExpr(*[f"bigint({kind}_id) AS {kind}_id" for kind in KINDS], "rating")
+        split, counts = measure(
+            placed.selectExpr("stack(2, 0, user_id, 1, movie_id) AS (side, id)")
+            .groupBy("side", "id")
             .count(),
             keep=f"count > {limit}",
-            **{
-                f"{kind}s": f"sum(if(kind = '{kind}' AND count > {limit}, count, 0))"
-                for kind in KINDS
-            },
+            ratings="sum(count) DIV 2",
+            **{kind: f"count_if(side = {n} AND count > {limit})" for n, kind in enumerate(KINDS)},
         )
-        placed, sizes = train.select(*PAIR, "rating"), {}
-        for kind in KINDS:
-            whole = budgets.BLOCK_RATINGS.tasks_for(spark, rating_count - split_ratings[f"{kind}s"])
-            block, extra = hash_bucket(whole, f"{kind}_id"), 0
-            if split_ratings[f"{kind}s"]:
-                extra = budgets.BLOCK_RATINGS.tasks_for(spark, split_ratings[f"{kind}s"])
-                spans = split.where(f"kind = '{kind}'").selectExpr(
-                    f"id AS {kind}_id", f"ceil(count / {limit}) AS span"
-                )
-                placed = skew_safe_join(placed, spans, f"{kind}_id", "left")
-                shifted = hash_bucket(extra, f"{kind}_id") + hash_bucket("span", *PAIR)
-                block = F.coalesce(whole + shifted % extra, block)
-            placed = placed.withColumn(f"{kind}_block", block).drop("span")
-            sizes[kind] = whole, whole + extra
-        return cls(train, {kind: _pack(placed, kind, *sizes[kind]) for kind in KINDS})
-
-    def factors(self, settings: AlsSettings) -> DataFrame:
-        """Learn the `FACTOR_SCHEMA` rows; each iteration solves the movies, then the users."""
+        split_counts = {kind: counts[kind] for kind in KINDS}
+        if not counts.ratings:
+            return cls(train, {}, split_counts)
+
+        blocks = budgets.BLOCK_RATINGS.tasks_for(spark, counts.ratings)
+        log.info("Packing %d blocks of each kind; split: %s", blocks, split_counts)
+        for side, kind in enumerate(KINDS):
+            key, is_split = f"{kind}_id", F.lit(False)
+            if split_counts[kind]:
+                listed = split.where(f"side = {side}").selectExpr(f"id AS {key}", "count")
+                placed = skew_safe_join(placed, listed, key, "left")
+                is_split = F.expr("count IS NOT NULL")
+            home = block_address(spark, blocks, hash_bucket(blocks, key))
+            entity = F.struct(F.col(key).alias("id"), is_split.alias("split"), home.alias("block"))
+            placed = placed.withColumn(kind, entity).drop("count")
+        sides = side_by_side(spark, partial(_pack, placed, blocks, split_counts), KINDS, len(KINDS))
+        return cls(train, dict(zip(KINDS, sides)), split_counts)
+
+    def factors(self, settings: AlsSettings, progress: str | None = None) -> DataFrame:
+        """Learn the `FACTOR_SCHEMA` rows; each iteration solves the movies, then the users.
+
+        With a `progress` folder the stored iterations are kept there. A later fit resumes from the
+        last one that it can use, whether the first was stopped or just had fewer iterations, and
+        ends with the same factors as if it had run alone.
+        """
         if not self.sides:
             return empty_table(self.train.sparkSession, FACTOR_SCHEMA)
-        users, movies = (self.sides[kind] for kind in KINDS)
-        start = partial(kernel.first_messages, rank=settings.rank, seed=settings.seed)
-        messages, stored = users.blocks.mapInArrow(start, _MESSAGE_SCHEMA), []
-        for done, side in enumerate([movies, users] * (settings.iterations - 1)):
-            if side.count > side.whole or done and done % _CHAINED_STEPS == 0:
-                messages = materialize(messages)
-                release(*stored)
-                stored = [messages]
-            messages = side.solve(messages, settings, kernel.next_messages, _MESSAGE_SCHEMA)
-
-        received = {"movie": materialize(messages)}
-        received["user"] = movies.solve(
-            received["movie"], settings, kernel.next_messages, _MESSAGE_SCHEMA
-        )
-        schema = "entity_id bigint, rating_count bigint, factors array<double>, is_split boolean"
+
+        def solve(kind: str, messages: DataFrame, step: Callable, schema: str) -> DataFrame:
+            step = partial(step, rank=settings.rank, ridge=settings.regularization)
+            return self.sides[kind].deliver(messages, step, schema)
+
+        pass_on = partial(solve, step=kernel.next_messages, schema=_MESSAGE_SCHEMA)
+        history = self._history(settings, progress) if progress else None
+        done, messages = self._starting_point(settings, history)
+        stored = messages
+        for iteration in range(done + 1, settings.iterations):
+            messages = pass_on("user", pass_on("movie", messages))
+            if iteration % STORED_EVERY == 0 or iteration == settings.iterations - 1:
+                store = partial(history.replace, iteration) if history else materialize
+                messages = store(messages)
+                release(stored)
+                stored = messages
+
+        received = {"movie": messages, "user": pass_on("movie", messages)}
+        schema = FACTOR_SCHEMA.partition(", ")[2]
         solved = materialize(
             union_all(
-                side.solve(received[kind], settings, kernel.final_factors, schema).selectExpr(
-                    f"'{kind}' AS kind", "*"
+                solve(kind, received[kind], kernel.final_factors, schema).select(
+                    F.lit(kind).alias("kind"), "*"
                 )
-                for kind, side in self.sides.items()
+                for kind in KINDS
             )
         )
-        release(*stored, received["movie"])
-        if any(side.count > side.whole for side in self.sides.values()):
-            once = materialize(solved.where("is_split").dropDuplicates(["kind", "entity_id"]))
-            solved = solved.where("NOT is_split").union(once)
-        return solved.drop("is_split")
+        release(stored)
+        return solved
+
+    def release(self) -> None:
+        """Remove the stored blocks, once no further fit will follow."""
+        release(*(side.rows for side in self.sides.values()))
+
+    @cached_property
+    def _layout(self) -> tuple:
+        return checksum(self.train), self.sides["user"].count, self.split_counts
+
+    def _history(self, settings: AlsSettings, progress: str) -> VersionedTable:
+        """The messages after each stored iteration, under a name for all that they depend on."""
+        inputs = self._layout, settings.rank, float(settings.regularization), settings.seed
+        name = hashlib.sha256(repr(inputs).encode()).hexdigest()[:24]
+        return VersionedTable(self.train.sparkSession, f"{progress}/fit-{name}", _MESSAGE_SCHEMA)
+
+    def _starting_point(
+        self, settings: AlsSettings, history: VersionedTable | None
+    ) -> tuple[int, DataFrame]:
+        """The number of iterations that are done already, and the users' messages after them."""
+        usable = [n for n in history.versions() if n < settings.iterations] if history else []
+        if usable:
+            log.info("Resuming after iteration %d from %s", usable[-1], history.path)
+            return usable[-1], history.read(before=settings.iterations)
+        start = partial(kernel.first_messages, rank=settings.rank, seed=settings.seed)
+        return 0, self.sides["user"].rows.mapInArrow(start, _MESSAGE_SCHEMA)
 
 
-def _pack(placed: DataFrame, kind: str, whole: int, count: int) -> _Side:
+def _pack(placed: DataFrame, blocks: int, split_counts: dict[str, int], kind: str) -> Blocks:
+    """A split entity's home learns just which blocks it meets, and its ratings with split ones."""
     other = "movie" if kind == "user" else "user"
     rows = placed.selectExpr(
-        f"{kind}_block AS block",
-        f"bigint({kind}_id) AS id",
-        f"{kind}_block >= {whole} AS is_split",
-        f"bigint({other}_id) AS other_id",
-        f"{other}_block AS other_block",
+        f"{kind}.block",
+        f"{kind}.id",
+        f"{kind}.split AS is_split",
+        f"{other}.block AS other_block",
+        f"{other}.id AS other_id",
+        f"{other}.split AS other_is_split",
         "double(rating) AS rating",
     )
-    grouped = rows.repartitionById(count, "block").groupBy("block")
-    packed = grouped.applyInArrow(kernel.pack_block, "block int, packed binary")
-    return _Side(materialize(packed), whole, count)
+    if split_counts[kind]:
+        is_elsewhere = F.expr("is_split AND NOT other_is_split")
+        routes = rows.where(is_elsewhere).withColumns({"other_id": F.lit(0), "rating": F.lit(0)})
+        rows = rows.where(~is_elsewhere).union(routes.distinct())
+    return Blocks.pack(rows, blocks, kernel.pack_block)
