@@ -49,12 +49,15 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "recommend": models.recommend,
     "similar-movies": similarity.similar_movies,
     "betweenness": graphs.edge_betweenness,
+    "estimate-betweenness": graphs.estimated_betweenness,
+    "suggest-links": graphs.link_suggestions,
     "divisive-communities": graphs.divisive_communities,
     "structural-communities": graphs.structural_communities,
     "modularity-communities": graphs.modularity_communities,
     "ingest": maintenance.ingest,
     "merge-ratings": maintenance.merge_ratings,
     "refresh-similar-movies": maintenance.refresh_similar_movies,
+    "refresh-weights": maintenance.refresh_weights,
     "export-ratings": exports.export_ratings,
     "export-tags": exports.export_tags,
     "stream": streams.run_stream,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmine.incremental.ingest import load_lines
 from reelmine.incremental.ratings import MovieMeansStore
 from reelmine.incremental.similar_movies import SimilarMoviesStore
+from reelmine.incremental.weights import WeightStore
 from reelmine.jobs.result import JobResult
 from reelmine.sources import readers
 from reelmine.sources.lines import read_numbered_lines
@@ -40,5 +41,16 @@ def refresh_similar_movies(spark: SparkSession, ratings: str, feed: str, folder:
     return JobResult(changes, [f"Pairs changed: {changes.count()}"])
 
 
+def refresh_weights(spark: SparkSession, ratings: str, feed: str, folder: str) -> JobResult:
+    """Merge a feed into the stored correlations of all movies with a common rater.
+
+    The first run fills the store from the history in `ratings`.
+    """
+    store = WeightStore(spark, folder)
+    store.initialize(readers.read_ratings(spark, ratings))
+    changes = store.merge(_read_feed(spark, feed))
+    return JobResult(changes, [f"Pairs affected: {changes.count()}"])
+
+
 def _read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["rating_feed"]).parquet(path)

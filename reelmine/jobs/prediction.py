@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmine.incremental.weights import WeightCache
 from reelmine.jobs.result import JobResult
 from reelmine.operators.history import PAIR
 from reelmine.operators.prediction import als, blending, evaluation, item_cf, ranking
@@ -40,10 +41,14 @@ def als_predictions(
     rank: int = als.AlsSettings.rank,
     regularization: float = als.AlsSettings.regularization,
     iterations: int = als.AlsSettings.iterations,
+    progress: str = "",
 ) -> JobResult:
-    """Predict the held-out ratings with a factor model."""
+    """Predict the held-out ratings with a factor model.
+
+    With a `progress` folder, a rerun resumes the training where the last run has left it.
+    """
     split = read_holdout(spark, ratings, test_pairs)
-    model = als.fit(split.train, als.AlsSettings(rank, regularization, iterations))
+    model = als.fit(split.train, als.AlsSettings(rank, regularization, iterations), progress)
     return _report(split, model.predict(split.pairs), output)
 
 
@@ -53,10 +58,15 @@ def item_cf_predictions(
     test_pairs: str,
     output: str,
     percent: int = item_cf.NEIGHBOR_PERCENT,
+    weights: str = "",
 ) -> JobResult:
-    """Predict the held-out ratings from each user's most correlated movies."""
+    """Predict the held-out ratings from each user's most correlated movies.
+
+    A `weights` folder keeps the correlations for later runs on the same training ratings.
+    """
     split = read_holdout(spark, ratings, test_pairs)
-    return _report(split, item_cf.predict(split.train, split.pairs, percent), output)
+    stored = WeightCache(split.train, weights).between if weights else None
+    return _report(split, item_cf.predict(split.train, split.pairs, percent, stored), output)
 
 
 def blended_predictions(

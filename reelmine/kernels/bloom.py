@@ -17,3 +17,8 @@ def may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     for shift in BIT_SHIFTS:
         is_set &= word >> ((keys >> shift) & 63)
     return is_set.astype(bool)
+
+
+def pass_rate(words: np.ndarray) -> float:
+    """The share of absent keys that pass, judged by the first words."""
+    return float(np.mean((np.bitwise_count(words[: 1 << 16]) / 64) ** len(BIT_SHIFTS)))

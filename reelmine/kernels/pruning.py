@@ -11,11 +11,6 @@ def at_least(pairs: Columns, name: str, minimum: float) -> np.ndarray:
     return pairs[name] >= minimum
 
 
-def exceeds(pairs: Columns, name: str, other: str) -> np.ndarray:
-    """Keep the pairs whose column `name` is greater than their column `other`."""
-    return pairs[name] > pairs[other]
-
-
 def can_overlap(pairs: Columns, min_shared: int, ratio: tuple[int, int]) -> np.ndarray:
     """Keep the pairs that would qualify if they shared as many uncounted crowds as possible."""
     top, bottom = ratio

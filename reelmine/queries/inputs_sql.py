@@ -18,6 +18,19 @@ deciding_events AS (
         PARTITION BY user_id, movie_id ORDER BY rated_at DESC, event_id DESC) = 1
 )"""
 
+MERGED = f"""{CURRENT_RATINGS}, {DECIDING_EVENTS},
+applied AS (
+    SELECT e.user_id, e.movie_id, e.rating, e.rated_at,
+           if(s.rating IS NULL, 'inserted', 'updated') AS origin
+    FROM deciding_events e LEFT JOIN current_ratings s USING (user_id, movie_id)
+    WHERE NOT coalesce(s.rated_at > e.rated_at, false)
+),
+merged AS (
+    SELECT *, 'kept' AS origin FROM current_ratings ANTI JOIN applied USING (user_id, movie_id)
+    UNION ALL
+    SELECT * FROM applied WHERE isfinite(rating)
+)"""
+
 RATED = "rated AS (SELECT DISTINCT user_id, movie_id FROM ratings)"
 
 ERROR_MEASURES = """

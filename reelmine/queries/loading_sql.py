@@ -1,6 +1,6 @@
 """DuckDB definitions of the loading queries."""
 
-from reelmine.queries.inputs_sql import CURRENT_RATINGS, DECIDING_EVENTS, ID, RATING, split_lines
+from reelmine.queries.inputs_sql import CURRENT_RATINGS, ID, MERGED, RATING, split_lines
 
 INGEST_RATING_FILES = f"""
 SELECT line_id,
@@ -83,23 +83,10 @@ SELECT 'unrated_test_pairs', count(*) FROM (
     SELECT user_id, movie_id FROM ratings WHERE isfinite(rating))
 """
 
-_MERGED = f"""{CURRENT_RATINGS}, {DECIDING_EVENTS},
-applied AS (
-    SELECT e.user_id, e.movie_id, e.rating, e.rated_at,
-           if(s.rating IS NULL, 'inserted', 'updated') AS origin
-    FROM deciding_events e LEFT JOIN current_ratings s USING (user_id, movie_id)
-    WHERE NOT coalesce(s.rated_at > e.rated_at, false)
-),
-merged AS (
-    SELECT *, 'kept' AS origin FROM current_ratings ANTI JOIN applied USING (user_id, movie_id)
-    UNION ALL
-    SELECT * FROM applied WHERE isfinite(rating)
-)"""
-
-RATINGS_UPSERT = f"WITH {_MERGED} SELECT * FROM merged"
+RATINGS_UPSERT = f"WITH {MERGED} SELECT * FROM merged"
 
 MOVIE_MEANS_REFRESH = f"""
-WITH {_MERGED}
+WITH {MERGED}
 SELECT movie_id,
        (SELECT count(*) FROM current_ratings r WHERE r.movie_id = f.movie_id) AS count_before,
        (SELECT avg(rating) FROM current_ratings r WHERE r.movie_id = f.movie_id) AS avg_before,

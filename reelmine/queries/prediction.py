@@ -6,6 +6,7 @@ are held out and the rest is the training data.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmine.incremental.weights import WeightStore
 from reelmine.jobs import prediction
 from reelmine.operators.history import PAIR, current_ratings
 from reelmine.operators.prediction import (
@@ -24,6 +25,7 @@ from reelmine.sources.tables import read_table, table_path
 SEARCH_GRID = [
     als.AlsSettings(rank, regularization) for rank in (5, 10) for regularization in (0.01, 0.1)
 ]
+CURVE_STOPS = (2, 6, 11, 16)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +87,13 @@ def item_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_cf.recommend(_all_ratings(spark, data_dir))
 
 
+def item_weights_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all movie correlations and merge the feed, showing its pairs before and after."""
+    store = WeightStore(spark, scratch_path(spark, "weight-store"))
+    store.initialize(read_table(spark, data_dir, "ratings"))
+    return store.merge(read_table(spark, data_dir, "rating_feed"))
+
+
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store the factor model, and show the factors of every user and movie."""
     return _stored_model(holdout(spark, data_dir).train).factors
@@ -120,6 +129,12 @@ def als_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def als_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training and held-out error of one fit that is stopped and resumed three times."""
+    progress = scratch_path(spark, "progress")
+    return als_studies.learning_curve(holdout(spark, data_dir), CURVE_STOPS, progress)
+
+
 def als_new_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the latest rating of the feed's new users from a model of the whole history."""
     model = als.fit(_all_ratings(spark, data_dir))

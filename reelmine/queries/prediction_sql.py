@@ -1,6 +1,6 @@
 """DuckDB definitions of the prediction queries that do not depend on a learned model."""
 
-from reelmine.queries.inputs_sql import CURRENT_RATINGS, ERROR_MEASURES
+from reelmine.queries.inputs_sql import CURRENT_RATINGS, ERROR_MEASURES, MERGED
 
 _SPLIT = f"""{CURRENT_RATINGS},
 pairs AS (SELECT DISTINCT user_id, movie_id FROM test_pairs),
@@ -130,3 +130,35 @@ SELECT user_id,
 FROM votes ANTI JOIN train USING (user_id, movie_id)
 QUALIFY place <= 10
 """
+
+ITEM_WEIGHTS_REFRESH = f"""
+WITH {MERGED},
+states AS (
+    SELECT 'before' AS state, user_id, movie_id, rating FROM current_ratings
+    UNION ALL
+    SELECT 'after', user_id, movie_id, rating FROM merged
+),
+matches AS (
+    SELECT state, a.movie_id AS movie_a, b.movie_id AS movie_b, user_id, a.rating x, b.rating y
+    FROM states a JOIN states b USING (state, user_id)
+    WHERE a.movie_id < b.movie_id
+),
+affected AS (
+    SELECT DISTINCT movie_a, movie_b FROM matches
+    GROUP BY movie_a, movie_b, user_id, x, y
+    HAVING count(*) = 1
+),
+weights AS (
+    SELECT state, movie_a, movie_b, count(*) AS raters,
+           if(min(x) = max(x) OR min(y) = max(y), 0, round(corr(x, y), 9) + 0) AS weight
+    FROM matches SEMI JOIN affected USING (movie_a, movie_b)
+    GROUP BY ALL
+)
+SELECT movie_a, movie_b,
+       max(if(state = 'before', raters, 0)) AS raters_before,
+       max(weight) FILTER (state = 'before') AS weight_before,
+       max(if(state = 'after', raters, 0)) AS raters_after,
+       max(weight) FILTER (state = 'after') AS weight_after
+FROM weights
+GROUP BY ALL
+"""

@@ -4,13 +4,16 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from reelmine.jobs.prediction import als_predictions
 from reelmine.operators.prediction import als, als_studies, blending, evaluation, imputation
 from reelmine.operators.prediction.holdout import hold_out
 from reelmine.plans.staging import materialize
 from reelmine.queries import inputs
-from reelmine.sources.tables import SCHEMAS, read_table
+from reelmine.sources.tables import SCHEMAS, read_table, table_path
+from reelmine.sources.versioned import VersionedTable
 from tests.support.comparison import assert_same_rows, mapping_of, rows_of
 from tests.support.frames import frame
 
@@ -68,7 +71,7 @@ def test_splitting_users_and_movies_over_blocks_changes_no_factor(split, shrink)
     whole = als.fit(split.train, QUICK)
     shrink(BLOCK_RATINGS=1_000)
     training_set = als.TrainingSet.of(split.train)
-    assert all(side.count > side.whole for side in training_set.sides.values())
+    assert all(training_set.split_counts.values())
     divided = als.FactorModel(training_set.factors(QUICK))
     assert_same_rows(divided.factors.drop("factors"), whole.factors.drop("factors"))
     for kind in als.KINDS:
@@ -76,6 +79,66 @@ def test_splitting_users_and_movies_over_blocks_changes_no_factor(split, shrink)
         assert np.allclose(one, other, rtol=0, atol=1e-8)
 
 
+def test_each_half_step_solves_its_equations_though_most_entities_are_split(spark, odd_dir, shrink):
+    train = inputs.holdout(spark, odd_dir).train
+    shrink(BLOCK_RATINGS=24)
+    training_set = als.TrainingSet.of(train)
+    assert min(training_set.split_counts.values()) > 10
+    first, second = (
+        als.FactorModel(training_set.factors(als.AlsSettings(iterations=n))) for n in (1, 2)
+    )
+    for kind, given in (("movie", first), ("user", second)):
+        solved = als.FactorModel(als.fold_in(given, train, kind))
+        one, other = (list(vectors(each, kind).values()) for each in (solved, second))
+        assert np.allclose(one, other, rtol=0, atol=1e-8)
+
+
+def test_a_half_step_shuffles_only_messages_even_with_split_movies(split, shrink, monkeypatch):
+    shrink(BLOCK_RATINGS=10_000)
+    training_set = als.TrainingSet.of(split.train)
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    training_set.factors(als.AlsSettings(iterations=4))
+    three_iterations, _ = plans
+    assert training_set.split_counts["movie"]
+    assert three_iterations.count("CoGroups") == three_iterations.count("Exchange") == 6
+    assert three_iterations.count("Exchange hashpartitioning(target") == 6
+
+
+def test_a_stopped_job_resumes_and_predicts_the_same(spark, odd_dir, tmp_path, monkeypatch):
+    paths = [*(table_path(odd_dir, name) for name in ("ratings", "test_pairs")), f"{tmp_path}/out"]
+    stored, replace = [], VersionedTable.replace
+
+    def stop_once(table, iteration, messages):
+        stored.append(iteration)
+        if stored == [5, 7]:
+            raise InterruptedError
+        return replace(table, iteration, messages)
+
+    def run(**options) -> list[tuple]:
+        return rows_of(als_predictions(spark, *paths, **options).rows)
+
+    monkeypatch.setattr(VersionedTable, "replace", stop_once)
+    progress = f"{tmp_path}/progress"
+    with pytest.raises(InterruptedError):
+        run(iterations=8, progress=progress)
+    assert run(iterations=8, progress=progress) == run(iterations=8)
+    assert stored == [5, 7, 7]
+
+
+def test_other_ratings_or_settings_never_resume_a_fit(spark, tmp_path):
+    train = frame(spark, [(1, 1, 4.0), (1, 2, 2.0), (2, 1, 3.0)], SCHEMAS["ratings"])
+    others = [(train.withColumn("rating", F.lit(1.0)), QUICK), (train, als.AlsSettings(3, 0.01, 2))]
+    for ratings, settings in [(train, QUICK), (train.repartition(2), QUICK), *others]:
+        als.fit(ratings, settings, str(tmp_path))
+    assert len(list(tmp_path.iterdir())) == 3
+
+
 def test_held_out_values_never_reach_the_model(spark, odd_dir):
     ratings, pairs = (read_table(spark, odd_dir, name) for name in ("ratings", "test_pairs"))
     altered = ratings.join(pairs, pairs.columns, "left_anti").unionByName(

@@ -116,6 +116,17 @@ def test_betweenness(run, write_csv):
     assert read_parts(output).splitlines() == expected
 
 
+def test_estimated_betweenness(run, write_csv):
+    _, output = run("estimate-betweenness", write_csv(GRAPH_RATINGS))
+    assert read_parts(output).splitlines()[2:5] == ["(2,3,5.0)", "(2,4,12.0)", "(4,5,4.5)"]
+
+
+def test_link_suggestions(run, write_csv):
+    _, output = run("suggest-links", "--limit", 1, write_csv(GRAPH_RATINGS))
+    best = {row["user_id"]: row["suggested_id"] for row in pq.read_table(output).to_pylist()}
+    assert best == {1: 4, 2: 5, 3: 4, 4: 1, 5: 7, 6: 2, 7: 5}
+
+
 @pytest.mark.parametrize(
     ("method", "alone"), [("divisive", []), ("modularity", []), ("structural", ["[10]"])]
 )

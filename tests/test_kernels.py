@@ -2,13 +2,26 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import combinations
+from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelmine.kernels import bitsets, clustering, factors, pruning, search, signatures
+from reelmine.kernels import (
+    bitsets,
+    block_search,
+    clustering,
+    factors,
+    moments,
+    pruning,
+    search,
+    signatures,
+)
+from reelmine.kernels.block_search import Kind
 from reelmine.kernels.products import TileProduct
 from tests.support import brute_force
 from tests.support.comparison import assert_same_rows, mapping_of, rows_of
@@ -159,3 +172,87 @@ def test_best_unseen_keeps_ties_and_skips_seen_movies():
     tastes = [(1, [1.0], [9]), (2, [-1.0], []), (3, [1.0], [6, 7, 8, 9])]
     users = table(tastes, "user_id", "user_factors", "seen")
     assert rows_of(factors.best_unseen(users, movies, 1)) == [(1, 7, 1), (1, 8, 1), (2, 6, 2)]
+
+
+def dealt_to_blocks(edges, chance) -> tuple[dict[int, int], dict[int, pa.Table]]:
+    """Any homes for the vertices, and the packed blocks if any of its ends holds an edge."""
+    homes = {vertex: chance.randrange(3) for vertex in sorted(brute_force.neighbors_of(edges))}
+    rows = defaultdict(set)
+    for holder, other in (chance.sample(edge, 2) for edge in edges):
+        rows[homes[holder]].add((homes[holder], holder, other, homes[other]))
+        if homes[holder] != homes[other]:
+            rows[homes[other]].add((homes[other], other, None, homes[holder]))
+    names = ["block", "id", "other_id", "other_block"]
+    schema = pa.schema(zip(names, [pa.int32(), pa.int64(), pa.int64(), pa.int32()]))
+    return homes, {
+        block: block_search.pack_block(table(own, *names).cast(schema))
+        for block, own in rows.items()
+    }
+
+
+@examples
+@given(graphs, st.sampled_from(["equal", "paths"]), st.randoms(use_true_random=False))
+def test_searches_across_any_blocks_give_the_arcs_and_the_betweenness(edges, credit, chance):
+    homes, blocks = dealt_to_blocks(edges, chance)
+    roots, by_paths = np.array(list(homes)), credit == "paths"
+
+    def deliver(step, messages, *arguments):
+        rows = [row for each in messages for row in each]
+        inboxes = {n: [row for row in rows if row["target"] == n] for n in blocks}
+        inboxes = {n: pa.Table.from_pylist(inboxes[n], block_search.MESSAGES) for n in blocks}
+        return pa.concat_tables(step(blocks[n], inboxes[n], *arguments) for n in blocks)
+
+    sent, levels = block_search.first_messages(roots, np.array(list(homes.values()))), []
+    while {Kind.SUMS, Kind.MIRRORED} & set(sent["kind"].to_pylist()):
+        sent = deliver(block_search.advance, [sent.to_pylist()], len(roots), len(levels), by_paths)
+        levels.append(sent.to_pylist())
+    in_one_task = search.search_arcs(table(edges, "src", "dst"), pa.table({"root": roots}))
+    assert_same_rows(deliver(block_search.list_arcs, levels, roots), in_one_task)
+
+    sent = []
+    for depth, (level, above) in reversed(list(enumerate(zip(levels, [[], *levels])))):
+        kept = [row for row in level if row["kind"] == Kind.LEVEL]
+        kept += [row for row in above if row["kind"] == Kind.MIRRORED]
+        sent = deliver(block_search.retreat, [sent, kept], len(roots), depth, by_paths).to_pylist()
+    expected = brute_force.betweenness(edges, credit).items()
+    assert_same_rows(
+        deliver(block_search.list_credit, [sent]),
+        [(*edge, score - by_paths) for edge, score in expected],
+    )
+
+
+@examples
+@given(graphs)
+def test_the_spanning_forest_prefers_later_edges(edges):
+    kept = clustering.forest_edges(search.LocalGraph.of(table(edges, "src", "dst")))
+    assert [edges[n] for n in kept] == brute_force.forest(edges[::-1])[::-1]
+
+
+@examples
+@given(
+    st.lists(st.dictionaries(ids, st.sampled_from([-1.0, 0.5, 3.3])), min_size=1, max_size=30),
+    st.sampled_from([3, 40, 1 << 20]),
+)
+def test_matches_add_up_to_the_moments_however_they_are_gathered(histories, gathered):
+    ratings = [[{"id": movie, "rating": own[movie]} for movie in sorted(own)] for own in histories]
+    entry = pa.struct({"id": pa.int64(), "rating": pa.float64()})
+    batch = pa.record_batch(
+        {"ratings": ratings, "hashes": list(map(sorted, histories))},
+        pa.schema({"ratings": pa.list_(entry), "hashes": pa.list_(pa.int64())}),
+    )
+    everything = SimpleNamespace(value=np.array([-1]).view(np.uint64))
+    with mock.patch.multiple(moments, _SIFTED=5, _GATHERED=gathered):
+        parcels = list(moments.sift_matches([batch], everything, tiles=2))
+        tiles = ([each.filter(each["tile"].to_numpy() == n) for each in parcels] for n in (0, 1))
+        found = [pa.table(part) for tile in tiles for part in moments.add_up_tile(tile)]
+
+    matches = defaultdict(list)
+    for own in histories:
+        for one, other in combinations(sorted(own), 2):
+            matches[one, other].append((own[one], own[other]))
+    expected = [
+        (*pair, len(x), x.sum(), y.sum(), x @ x, y @ y, x @ y, x.min(), y.min(), x.max(), y.max())
+        for pair, both in matches.items()
+        for x, y in [np.array(both).T]
+    ]
+    assert_same_rows([row for part in found for row in rows_of(part)], expected)

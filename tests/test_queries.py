@@ -29,6 +29,11 @@ ROWS_FROM_EMPTY_TABLES = {
     "als_recommendations": 0,
     "divisive_communities": 0,
     "stream_frequent_movies": 0,
+    "als_learning_curve": 4,
+    "item_weights_refresh": 0,
+    "cinema_edge_betweenness": 0,
+    "cinema_backbone": 0,
+    "user_link_suggestions": 0,
 }
 
 
