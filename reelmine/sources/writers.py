@@ -6,18 +6,19 @@ Writing again replaces the earlier output, but never data that something else ha
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine import filesystem
 from reelmine.plans.ordering import running_totals
-from reelmine.plans.staging import measure
+from reelmine.plans.staging import empty_table, measure
 from reelmine.sources import layouts
 
 # The line for one scored pair, by kind of score.
 PAIR_FORMATS = {"similarity": "%d, %d, %s", "betweenness": "(%d,%d,%s)"}
 
 _OUTPUT_MARKER, _CLAIM_SUFFIX = "_REELMINE_OUTPUT", ".reelmine-claim"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # The text that one part file of a report with very long lines gets at most, besides one piece.
 _FILE_CHARS = 1 << 27
 
@@ -76,7 +77,8 @@ def write_lines(lines: DataFrame, path: str, spaced: bool = False) -> None:
     With `spaced`, a blank line goes before every `line_key` above 1.
 
     Spark ends every row of a write with the same separator. The pieces that a line continues after
-    are therefore written apart, ending in the joint, each as the part file for its place.
+    are therefore written apart, ending in the joint, each as the part file for its place. Both
+    writes are committed together.
     """
     gap = "if(piece_no = 0 AND line_key > 1, '\\n', '')" if spaced else "''"
     order = ["line_key", "piece_no"]
@@ -93,9 +95,30 @@ def write_lines(lines: DataFrame, path: str, spaced: bool = False) -> None:
         dealt = rows.repartitionById(last.number + 1, "file_no")
         return dealt.sortWithinPartitions(*order).select("piece")
 
-    with _replacing(in_files(placed.where("NOT continues")), path) as writer:
-        writer.text(path)
-        in_files(placed.where("continues")).write.mode("append").text(path, lineSep=layouts.JOINT)
+    with _committed_together(lines.sparkSession, path) as draft:
+        in_files(placed.where("NOT continues")).write.text(draft)
+        in_files(placed.where("continues")).write.mode("append").text(draft, lineSep=layouts.JOINT)
+
+
+@contextmanager
+def _committed_together(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden folder for several writes, whose files replace the output once all have succeeded.
+
+    Until then an earlier output stays whole. As in a commit by Spark itself, the files are then
+    moved into place and `_SUCCESS` comes last.
+    """
+    _refuse_foreign(spark, path)
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    draft = filesystem.OwnFolder(spark, parent if slash else ".", f".{name}.draft")
+    try:
+        yield draft.path
+        # A partitioned write of no rows leaves an empty folder.
+        with _replacing(empty_table(spark, "piece string, part int"), path) as writer:
+            writer.option(_MARK_SUCCESS, "false").partitionBy("part").text(path)
+            draft.move_parts(path)
+            filesystem.write_file(spark, f"{path}/_SUCCESS")
+    finally:
+        draft.remove()
 
 
 @contextmanager
@@ -105,12 +128,21 @@ def _replacing(rows: DataFrame, path: str) -> Iterator[DataFrameWriter]:
     A finished output holds a marker. Overwriting removes that, so a claim beside the folder vouches
     for it from the start of a write until the marker is back.
     """
-    spark, (parent, slash, name) = rows.sparkSession, path.rstrip("/").rpartition("/")
-    marker, claim = f"{path}/{_OUTPUT_MARKER}", f"{parent}{slash}.{name}{_CLAIM_SUFFIX}"
-    is_own = filesystem.is_file(spark, marker) or filesystem.file_size(spark, claim)
-    if filesystem.holds_data(spark, path) and not is_own:
+    spark = rows.sparkSession
+    _refuse_foreign(spark, path)
+    filesystem.write_file(spark, _claim_of(path), b"writing\n")
+    yield rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    filesystem.write_file(spark, f"{path}/{_OUTPUT_MARKER}")
+    filesystem.write_file(spark, _claim_of(path))
+
+
+def _refuse_foreign(spark: SparkSession, path: str) -> None:
+    is_own = filesystem.is_file(spark, f"{path}/{_OUTPUT_MARKER}")
+    is_claimed = filesystem.file_size(spark, _claim_of(path))
+    if filesystem.holds_data(spark, path) and not (is_own or is_claimed):
         raise FileExistsError(f"{path} exists and is not the output of an earlier run")
-    filesystem.write_file(spark, claim, b"writing\n")
-    yield rows.write.mode("overwrite")
-    filesystem.write_file(spark, marker)
-    filesystem.write_file(spark, claim)
+
+
+def _claim_of(path: str) -> str:
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{name}{_CLAIM_SUFFIX}"

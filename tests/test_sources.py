@@ -2,9 +2,11 @@
 
 import itertools
 from datetime import UTC, datetime
+from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 
 from reelmine import filesystem
 from reelmine.sources import layouts, lines, readers, writers
@@ -117,6 +119,44 @@ def test_itemset_lines_in_pieces_are_written_whole(spark, shrink, tmp_path):
     assert read_parts(tmp_path / "out") == expected
 
 
+@pytest.mark.parametrize(
+    ("write", "columns", "short", "long"),
+    [
+        (writers.write_communities, ["id", "id DIV 9 AS community"], "[0]\n", "[0,1,2]\n"),
+        (writers.write_itemsets, ["array(id) AS items"], "(0)\n", "(0), (1), (2)\n"),
+    ],
+    ids=["communities", "itemsets"],
+)
+def test_a_report_in_two_writes_is_committed_once(
+    spark, shrink, tmp_path, monkeypatch, write, columns, short, long
+):
+    shrink(LINE_ENTRIES=2)
+    output, write_text = tmp_path / "out", DataFrameWriter.text
+
+    def run(size: int) -> None:
+        write(spark.range(size).selectExpr(*columns), str(output))
+
+    def stop_at_the_second(writer, path, **options):
+        if options:
+            raise InterruptedError
+        write_text(writer, path)
+
+    run(1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "text", stop_at_the_second)
+        run(3)
+    assert read_parts(output) == short and (output / "_SUCCESS").exists()
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem.OwnFolder, "move_parts", mock.Mock(side_effect=InterruptedError))
+        run(3)
+    assert not (output / "_SUCCESS").exists()
+
+    run(3)
+    assert read_parts(output) == long and (output / "_SUCCESS").exists()
+    assert [each.name for each in tmp_path.iterdir() if each.is_dir()] == ["out"]
+
+
 def test_a_job_that_stops_right_after_its_write_can_be_rerun(spark, tmp_path, monkeypatch):
     output, write_file = tmp_path / "out", filesystem.write_file
 
