@@ -2,7 +2,8 @@
 
 A conversation becomes `[SYS]...[/SYS][INST]...[/INST]<s>...</s>`, for the system, user and
 assistant. Any other role is written `[ROLE]name[TEXT]...[/TEXT]`. Every marker is one special
-token, and a text cannot forge one: `</s>` inside a text is written `<\\/s>`.
+token. A text cannot forge one, nor any other special token of the tokenizer: `</s>` inside a text
+is written `<\\/s>`.
 """
 
 from collections.abc import Sequence
@@ -10,9 +11,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmine.llm import budgets
-from reelmine.llm.kernels.chat import CONTROL_STRINGS, format_parts
+from reelmine.llm.kernels.chat import CONTROL_STRINGS, DIGESTS, digest_parts, format_parts
 from reelmine.llm.text import valid_text
 from reelmine.llm.tokenization import broadcast_tokenizer
 from reelmine.plans.joins import skew_safe_join
@@ -39,7 +41,7 @@ def format_conversations(
 
     A null role or text is empty. Turns without a number come last, and equal numbers go by role,
     then text; repeated rows are all kept. The rows without an id form one conversation. Other
-    columns are ignored.
+    columns are ignored. A very long turn is held whole by one worker; an empty table gives no rows.
     """
     spark = turns.sparkSession
     limit = budgets.PART_TURNS.get(spark)
@@ -78,3 +80,17 @@ def format_conversations(
         skew_safe_join(turns, long, "key", "left_semi"), ["key"], _ORDER, "place"
     )
     return short.union(formatted(numbered, f"(place - 1) DIV {limit}", is_whole=False))
+
+
+def read_back(parts: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Audit the result of `format_conversations`, with one row for each conversation.
+
+    `n_turns` and `turns_sha256` (of role, line feed, text and line feed, turn by turn) are parsed
+    from the formatted text. `loss_chars` and `loss_sha256` are decoded from the masked tokens.
+    `formatted_chars` and `n_tokens` give its size.
+    """
+    model = broadcast_tokenizer(parts.sparkSession, tokenizer_path, CONTROL_STRINGS)
+    # A digest is sequential, so the parts of a very long conversation stream through one task.
+    long = parts.where("NOT is_whole").repartition("conv_id")
+    in_order = parts.where("is_whole").union(long.sortWithinPartitions("conv_id", "part"))
+    return in_order.mapInArrow(partial(digest_parts, model=model), from_arrow_schema(DIGESTS))

@@ -1,8 +1,9 @@
 """The chat template, and the rendering and masking of conversations with it."""
 
+import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,48 +31,68 @@ _NAME, _OTHER_MARKERS = "[ROLE]", ("[TEXT]", "[/TEXT]")
 CONTROL_STRINGS = (*sum(_TURN_MARKERS.values(), ()), _NAME, *_OTHER_MARKERS)
 
 _CONTROL = re.compile(f"({'|'.join(map(re.escape, CONTROL_STRINGS))})")
-_LOOKALIKE = re.compile(
-    "|".join(rf"{re.escape(each[0])}\\*{re.escape(each[1:])}" for each in CONTROL_STRINGS)
-)
-
-
-def escape(text: str) -> str:
-    """Break each control string with a backslash after its first character.
-
-    One that is broken in this way already gets a further backslash, which makes this reversible.
-    """
-    return _LOOKALIKE.sub(lambda found: f"{found[0][0]}\\{found[0][1:]}", text)
-
-
-def unescape(text: str) -> str:
-    """Undo `escape`."""
-    return _LOOKALIKE.sub(lambda found: found[0].replace("\\", "", 1), text)
 
-
-def render(role: str, text: str) -> tuple[str, str, str]:
-    """The opening, content and closing of one turn."""
-    opening, closing = _TURN_MARKERS.get(role, _OTHER_MARKERS)
-    name = "" if role in _TURN_MARKERS else _NAME + escape(role)
-    return name + opening, escape(text), closing
+DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+        "n_tokens": pa.int64(),
+    }
+)
 
 
-def parse(formatted: str) -> Iterator[tuple[str, str]]:
-    """The role and text of every turn of a rendered conversation."""
-    roles = {opening: role for role, (opening, _) in _TURN_MARKERS.items()}
-    pieces = _CONTROL.split(formatted)
-    for marker, following in zip(pieces[1::2], pieces[2::2]):
-        if marker == _NAME:
-            roles[_OTHER_MARKERS[0]] = unescape(following)
-        elif marker in roles:
-            yield roles[marker], unescape(following)
+class Template:
+    """Writes and reads turns so that no text holds a marker, or any of some further strings."""
 
+    def __init__(self, reserved: Iterable[str] = ()) -> None:
+        strings = sorted({*CONTROL_STRINGS, *(each for each in reserved if len(each) > 1)})
+        self._lookalike = re.compile(
+            "|".join(rf"{re.escape(each[0])}\\*{re.escape(each[1:])}" for each in strings)
+        )
 
-def masked_texts(encoder: Encoder, ids: np.ndarray, mask: np.ndarray) -> Iterator[str]:
-    """What a model is trained to say: each run of masked tokens, decoded and unescaped."""
-    for start, end in pairwise([*np.flatnonzero(starts_run(mask)), len(mask)]):
-        if mask[start]:
-            run = ids[start:end].tolist()
-            yield unescape(encoder.tokenizer.decode(run, skip_special_tokens=False))
+    @classmethod
+    def of(cls, encoder: Encoder) -> "Template":
+        """The template under which no text yields a special token of this encoder."""
+        added = encoder.tokenizer.get_added_tokens_decoder().values()
+        return cls(token.content for token in added if token.special)
+
+    def escape(self, text: str) -> str:
+        """Break each reserved string with a backslash after its first character.
+
+        One that is broken in this way already gets a further one, which makes this reversible.
+        """
+        return self._lookalike.sub(lambda found: f"{found[0][0]}\\{found[0][1:]}", text)
+
+    def unescape(self, text: str) -> str:
+        """Undo `escape`."""
+        return self._lookalike.sub(lambda found: found[0].replace("\\", "", 1), text)
+
+    def render(self, role: str, text: str) -> tuple[str, str, str]:
+        """The opening, content and closing of one turn."""
+        opening, closing = _TURN_MARKERS.get(role, _OTHER_MARKERS)
+        name = "" if role in _TURN_MARKERS else _NAME + self.escape(role)
+        return name + opening, self.escape(text), closing
+
+    def parse(self, formatted: str) -> Iterator[tuple[str, str]]:
+        """The role and text of every turn of a rendered conversation."""
+        roles = {opening: role for role, (opening, _) in _TURN_MARKERS.items()}
+        pieces = _CONTROL.split(formatted)
+        for marker, following in zip(pieces[1::2], pieces[2::2]):
+            if marker == _NAME:
+                roles[_OTHER_MARKERS[0]] = self.unescape(following)
+            elif marker in roles:
+                yield roles[marker], self.unescape(following)
+
+    def masked_texts(self, encoder: Encoder, ids: np.ndarray, mask: np.ndarray) -> Iterator[str]:
+        """What a model is trained to say: each run of masked tokens, decoded and unescaped."""
+        for start, end in pairwise([*np.flatnonzero(starts_run(mask)), len(mask)]):
+            if mask[start]:
+                run = ids[start:end].tolist()
+                yield self.unescape(encoder.tokenizer.decode(run, skip_special_tokens=False))
 
 
 def format_parts(
@@ -79,6 +100,7 @@ def format_parts(
 ) -> Iterator[pa.RecordBatch]:
     """Render and encode each row's `turns`, and mask the tokens within the turns of `roles`."""
     encoder = Encoder(model.value)
+    render = Template.of(encoder).render
     for parts in _bounded_chunks(batches):
         turns = parts["turns"].flatten()
         turn_bounds = bounds_of(parts["turns"].value_lengths().to_numpy())
@@ -105,6 +127,36 @@ def format_parts(
         )
 
 
+def digest_parts(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The `DIGESTS` of each conversation, whose parts must follow each other in order."""
+    encoder = Encoder(model.value)
+    template = Template.of(encoder)
+    parts = (part for batch in batches for part in batch.to_struct_array())
+    digests = (
+        {"conv_id": conv_id, **_digest(own, template, encoder)}
+        for conv_id, own in groupby(parts, lambda part: part["conv_id"].as_py())
+    )
+    for rows in batched(digests, 1_000):
+        yield pa.RecordBatch.from_pylist(rows, DIGESTS)
+
+
+def _digest(parts: Iterable[pa.StructScalar], template: Template, encoder: Encoder) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens"], 0)
+    for part in parts:
+        formatted, ids = part["text"].as_py(), part["token_ids"].values.to_numpy()
+        counts["formatted_chars"] += len(formatted)
+        counts["n_tokens"] += len(ids)
+        for role, text in template.parse(formatted):
+            counts["n_turns"] += 1
+            turns.update(f"{role}\n{text}\n".encode())
+        mask = part["loss_mask"].values.to_numpy(zero_copy_only=False)
+        for text in template.masked_texts(encoder, ids, mask):
+            counts["loss_chars"] += len(text)
+            loss.update(text.encode())
+    return counts | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+
+
 def _bounded_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.binary_length(batch["turns"].flatten().field("text")).to_numpy() + 16

@@ -1,5 +1,6 @@
 """Chat formatting by exact round trips. All conversations are made up for the tests."""
 
+from hashlib import sha256
 from itertools import compress
 
 import numpy as np
@@ -8,8 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from reelmine.llm import budgets
-from reelmine.llm.chat import format_conversations
-from reelmine.llm.kernels.chat import CONTROL_STRINGS, escape, masked_texts, parse, render
+from reelmine.llm.chat import format_conversations, read_back
+from reelmine.llm.kernels.chat import CONTROL_STRINGS, Template
 from reelmine.llm.kernels.encoding import Encoder
 from reelmine.llm.tokenization import broadcast_tokenizer
 from tests.llm.corpus import AWKWARD_TEXTS, CLASHING, FILLER
@@ -17,14 +18,17 @@ from tests.support.comparison import rows_of
 from tests.support.frames import frame
 
 SCHEMA = f"conv_id bigint, turn bigint, role string, text string, {CLASHING}"
-FRAGMENTS = [*CONTROL_STRINGS, *"<[]>/\\s ", "/s>", "INST]", "user"]
+RESERVED = [*CONTROL_STRINGS, "<|endoftext|>"]
+TEMPLATE = Template(RESERVED)
+FRAGMENTS = [*RESERVED, *"<[]>/\\s ", "/s>", "INST]", "|endoftext|>", "user"]
 forgeries = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system"]) | forgeries, forgeries)))
 def test_no_text_can_forge_a_turn(turns):
-    assert list(parse("".join("".join(render(*turn)) for turn in turns))) == turns
-    assert not any(marker in escape(text) for _, text in turns for marker in CONTROL_STRINGS)
+    formatted = "".join("".join(TEMPLATE.render(*turn)) for turn in turns)
+    assert list(TEMPLATE.parse(formatted)) == turns
+    assert not any(marker in TEMPLATE.escape(text) for _, text in turns for marker in RESERVED)
 
 
 @pytest.mark.parametrize("part_turns", [1_024, 4])
@@ -48,10 +52,30 @@ def test_turns_and_trained_texts_can_be_read_back(spark, configure, part_turns):
         ids, mask = (
             np.concatenate([part[name] for part in own]) for name in ("token_ids", "loss_mask")
         )
-        assert list(parse(formatted)) == [(role or "", text or "") for _, role, text in turns]
+        said = [(role or "", text or "") for _, role, text in turns]
+        assert list(TEMPLATE.parse(formatted)) == said
+        assert encoder.tokenizer.token_to_id("<|endoftext|>") not in ids
         assert ids.tolist() == encoder.tokenizer.encode(formatted, add_special_tokens=False).ids
         answers = [text for _, role, text in turns if role == "assistant" and text]
-        assert list(masked_texts(encoder, ids, mask)) == answers
+        assert list(TEMPLATE.masked_texts(encoder, ids, mask)) == answers
+
+
+def test_the_digests_read_back_are_those_of_the_input(spark, configure):
+    configure({budgets.PART_TURNS.setting: 4})
+    conversations = {
+        1: [(role, text or "") for text in AWKWARD_TEXTS for role in ("user", "assistant")],
+        2: [("user", "no answer")],
+        3: [("assistant", "longer than a chunk " * 30_000)],
+    }
+    rows = [(key, n, *turn) for key, own in conversations.items() for n, turn in enumerate(own)]
+    expected = []
+    for key, own in conversations.items():
+        listed = "".join(f"{role}\n{text}\n" for role, text in own)
+        said = "".join(text for role, text in own if role == "assistant")
+        listed_hash, said_hash = (sha256(text.encode()).hexdigest() for text in (listed, said))
+        expected.append((key, len(own), listed_hash, len(said), said_hash))
+    digests = rows_of(read_back(format_conversations(frame(spark, rows[::-1], SCHEMA))))
+    assert [row[:5] for row in digests] == expected
 
 
 def test_the_closing_marker_can_be_trained_too(spark):
