@@ -2,8 +2,10 @@
 
 An n-gram is one to three characters of a lower-cased word with a space on either side. It is held
 as a number with 18 bits per character, which every letter fits, so numbers sort like the strings.
+A word is a run of letters, with the combining marks that follow them.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -54,9 +56,14 @@ def identify(
 
 
 def _letter_table() -> np.ndarray:
-    """The lower case of each code point that is a letter, and a space for any other."""
-    characters = map(chr, range(_CHARACTER + 1))
-    return np.array([ord(each.lower()[0]) if each.isalpha() else _SPACE for each in characters])
+    """The lower case of each letter, a combining mark negated, and a space for anything else."""
+
+    def folded(character: str) -> int:
+        if character.isalpha():
+            return ord(character.lower()[0])
+        return -ord(character) if unicodedata.category(character)[0] == "M" else _SPACE
+
+    return np.array(list(map(folded, map(chr, range(_CHARACTER + 1)))))
 
 
 def _count_grams(
@@ -69,6 +76,9 @@ def _count_grams(
     padded = [f" {text} " for text in texts.to_pylist()]
     codes = np.frombuffer(f"{''.join(padded)}  ".encode("utf-32-le"), np.int32)
     codes = letters.take(codes, mode="clip")
+    marks = np.flatnonzero(codes < 0)
+    bases = np.maximum.accumulate(np.where(codes[marks - 1] < 0, 0, marks - 1))
+    codes[marks] = np.where(codes[bases] == _SPACE, _SPACE, -codes[marks])
     keys = np.repeat(owners.astype(np.int64), [len(each) for each in padded])
     for following in (codes[:-2], codes[1:-1], codes[2:]):
         keys <<= _BITS

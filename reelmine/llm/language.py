@@ -46,6 +46,7 @@ def identify_languages(docs: DataFrame, profiles: Profiles, document_size: int =
 
     A text that is null or has no letter is `und` with score 0, as is every text if nothing was
     learned. All rows and other columns stay; the two results replace columns of their names.
+    A very long text is held whole by one worker, and an empty table stays empty.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(profiles))
     document_size = min(document_size, profiles.size)

@@ -1,5 +1,6 @@
 """Language identification against the method written out on strings."""
 
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -17,6 +18,7 @@ LABELED = [
     ("de", "Es gibt nichts, was sie lieber täten als zu singen und sich über die Dinge zu freuen."),
     ("ru", "Сегодня хорошая погода, и дети играют в саду со своей собакой."),
     ("twin", "Сегодня хорошая погода, и дети играют в саду со своей собакой."),
+    ("hi", "हिन्दी में किताबें हैं"),
     ("en", None),
     ("digits", "12 34"),
     (None, "unlabeled words"),
@@ -24,8 +26,11 @@ LABELED = [
 
 
 def ranks_of(texts: list[str | None], size: int) -> dict[str, int]:
-    letters = "".join(c.lower()[0] if c.isalpha() else " " for c in " ".join(filter(None, texts)))
-    padded = [f" {word} " for word in letters.split()]
+    letters = [" "]
+    for each in " ".join(filter(None, texts)):
+        continues = unicodedata.category(each)[0] == "M" and letters[-1] != " "
+        letters.append(each.lower()[0] if each.isalpha() or continues else " ")
+    padded = [f" {word} " for word in "".join(letters).split()]
     counts = Counter(w[n : n + k] for w in padded for k in (1, 2, 3) for n in range(len(w) - k + 1))
     del counts[" "]
     ranked = sorted(counts, key=lambda gram: (-counts[gram], gram))
@@ -41,10 +46,10 @@ def test_the_least_out_of_place_language_wins(spark, labeled):
     texts = [
         *AWKWARD_TEXTS, "1 + 2 = ³", "the thing", "die Dinge", "СОБАКА", "𝒜 İ", "sing " * 200_000
     ]
-    texts += ["the thing"] * 600
+    texts += ["the thing"] * 600 + ["हिन्दी में", "scho\u0308n", "1\u0301\u0301 \u0301"]
     profiles = {
         name: ranks_of([text for lang, text in LABELED if lang == name], 150)
-        for name in ("de", "en", "ru", "twin")
+        for name in ("de", "en", "hi", "ru", "twin")
     }
 
     def expected(text: str | None) -> tuple[str, float]:
