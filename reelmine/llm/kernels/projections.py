@@ -10,6 +10,8 @@ import pyarrow as pa
 from reelmine.kernels.arrays import expand_ranges, from_matrix, tables_of, to_matrix
 from reelmine.llm.kernels.chunks import bounded_ranges, starts_run
 
+FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
 _LEAF_POINTS = 128
 # Vectors that are projected at once, and verified pairs that wait to be merged at most.
 _BATCH_VECTORS, _BATCH_PAIRS = 1 << 10, 1 << 18
@@ -20,28 +22,24 @@ _SLACK = 1e-9
 class Projection(NamedTuple):
     """A map to few dimensions under which a large inner product becomes a short distance.
 
-    Indexed vectors are scaled by the `longest` and get one more component that makes their length
-    1; queries are scaled to length 1 and get a 0. Their squared distance is then 2 - 2 * score /
-    scale. After the Gaussian `matrix` it is that times a chi-square variable, which stays below
+    Indexed vectors are divided by the `longest` of their band and get one more component that makes
+    their norm 1; queries are scaled to norm 1 and get a 0. Their squared distance is then
+    2 - 2 * score / scale, where the scale is the highest score that the query could reach in the
+    band. After the Gaussian `matrix` it is that times a chi-square variable, which stays below
     `quantile` with the chosen confidence.
     """
 
     matrix: np.ndarray
-    longest: float
     quantile: float
 
-    def of_points(self, vectors: np.ndarray) -> np.ndarray:
-        scaled = vectors / self.longest
+    def of_points(self, vectors: np.ndarray, longest: np.ndarray | float) -> np.ndarray:
+        scaled = vectors / np.reshape(longest, (-1, 1))
         rest = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1, keepdims=True), 0))
         return np.hstack([scaled, rest]) @ self.matrix
 
     def of_queries(self, vectors: np.ndarray) -> np.ndarray:
         return vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ self.matrix[:-1]
 
-    def scales(self, queries: np.ndarray) -> np.ndarray:
-        """The highest score that each query could reach."""
-        return np.linalg.norm(queries, axis=1) * self.longest
-
     def stopping_distances(self, scores: np.ndarray, scales: np.ndarray) -> np.ndarray:
         """The squared projected distances beyond which these scores are unlikely to be beaten."""
         return self.quantile * (2 - 2 * scores / scales + _SLACK)
@@ -61,6 +59,22 @@ class Boxes(NamedTuple):
         return total
 
 
+class Cells(NamedTuple):
+    """The leaves at the top of the index, which every task knows.
+
+    Attributes:
+        boxes: around the projected points of each cell.
+        longest: the greatest norm in each cell's band.
+        sizes: the vectors in each cell.
+        tile_bounds: the first tile of each cell, and the number of tiles.
+    """
+
+    boxes: Boxes
+    longest: np.ndarray
+    sizes: np.ndarray
+    tile_bounds: np.ndarray
+
+
 class KdTree(NamedTuple):
     """A full binary tree: node n, from 1, has the children 2n and, above its cut, 2n + 1."""
 
@@ -105,40 +119,46 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
 
 
 def project(
-    batches: Iterator[pa.RecordBatch], projection: Projection, tree: KdTree
+    batches: Iterator[pa.RecordBatch],
+    projection: Projection,
+    longest: np.ndarray,
+    trees: dict[int, KdTree],
 ) -> Iterator[pa.RecordBatch]:
-    """Add each vector's projected `point`, and the `cell` of the tree that it lies in."""
+    """Add each vector's projected `point`, and its `leaf` in the tree of its `band`, if any."""
     for rows in tables_of(batches, _BATCH_VECTORS):
-        points = projection.of_points(to_matrix(rows["vector"]))
+        bands, leaves = rows["band"].to_numpy(), np.zeros(len(rows), np.int64)
+        points = projection.of_points(to_matrix(rows["vector"]), longest[bands])
+        for band, tree in trees.items():
+            leaves[bands == band] = tree.leaves_of(points[bands == band])
         rows = rows.append_column("point", [from_matrix(points)])
-        yield from rows.append_column("cell", [tree.leaves_of(points)]).to_batches()
+        yield from rows.append_column("leaf", [leaves]).to_batches()
 
 
 def route(
-    batches: Iterator[pa.RecordBatch],
-    projection: Projection,
-    cells: Boxes,
-    tile_bounds: np.ndarray,
-    is_first_visit: bool,
+    batches: Iterator[pa.RecordBatch], projection: Projection, cells: Cells, is_first_visit: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Send each query to a `tile` of its nearest cell, or else to all the other tiles in reach."""
-    tiles = np.diff(tile_bounds)
+    """Send each query to a `tile` of its most promising cell, or else to all others in reach.
+
+    A cell with only a few vectors would give a query no floor, and so is never the first.
+    """
+    tiles = np.diff(cells.tile_bounds)
+    is_sparse = cells.sizes < min(_LEAF_POINTS, cells.sizes.max() // 2)
     for queries in tables_of(batches, _BATCH_VECTORS):
         vectors = to_matrix(queries["vector"])
-        distances = cells.squared_distances(projection.of_queries(vectors))
+        distances = cells.boxes.squared_distances(projection.of_queries(vectors))
+        scales = np.linalg.norm(vectors, axis=1, keepdims=True) * cells.longest
         if is_first_visit:
-            nearest = distances.argmin(axis=1)
-            home = tile_bounds[nearest] + queries["id"].to_numpy() % 1_000_003 % tiles[nearest]
+            promise = scales * (2 - distances / projection.matrix.shape[1])
+            first = np.where(is_sparse, -np.inf, promise).argmax(axis=1)
+            home = cells.tile_bounds[first] + queries["id"].to_numpy() % 1_000_003 % tiles[first]
             yield from queries.append_column("tile", [home]).to_batches()
             continue
-        reach = projection.stopping_distances(
-            queries["floor"].to_numpy(), projection.scales(vectors)
-        )
-        wanted = (distances <= reach[:, None]) * tiles
+        reach = projection.stopping_distances(queries["floor"].to_numpy()[:, None], scales)
+        wanted = (distances <= reach) * tiles
         home, queries = queries["tile"].to_numpy(), queries.drop_columns("tile")
         for rows in bounded_ranges(wanted.sum(axis=1), 16 * _BATCH_VECTORS):
             query, cell = np.nonzero(wanted[rows])
-            visit, tile = expand_ranges(tile_bounds[cell], tiles[cell])
+            visit, tile = expand_ranges(cells.tile_bounds[cell], tiles[cell])
             query = query[visit] + rows.start
             visits = queries.take(query).append_column("tile", [tile])
             yield from visits.filter(tile != home[query]).to_batches()
@@ -148,18 +168,22 @@ def search_tile(indexed: pa.Table, queries: pa.Table, projection: Projection, k:
     """The best `k` vectors of one tile for each query, of those that reach its `floor`.
 
     Each query takes the leaves of the tile's kd-tree in the order of their projected distance, in
-    steps that double. It verifies the points within its stopping distance, which shrinks as its
-    k-th score rises, and stops at the first leaf beyond it.
+    steps that double. It verifies each leaf with a point within its stopping distance, which
+    shrinks as its k-th score rises, and stops at the first leaf beyond it.
     """
+    if not (len(indexed) and len(queries)):
+        return FOUND.empty_table()
     ids, vectors = _without_surplus_copies(indexed.sort_by("id"), k + 1)
-    points = projection.of_points(vectors)
+    longest = np.linalg.norm(vectors, axis=1).max()
+    points = projection.of_points(vectors, longest)
     leaves = _leaves(points)
     boxes = Boxes(
         *(np.array([end(points[leaf], 0) for leaf in leaves]) for end in (np.min, np.max))
     )
 
     best = _Best(queries, ids, vectors, k)
-    centers, scales = projection.of_queries(best.queries), projection.scales(best.queries)
+    centers = projection.of_queries(best.queries)
+    scales = np.linalg.norm(best.queries, axis=1) * longest
     leaf_distances = boxes.squared_distances(centers)
     steps = np.frexp(leaf_distances.argsort(axis=1).argsort(axis=1))[1]
     for step in range(steps.max() + 1):
@@ -168,10 +192,9 @@ def search_tile(indexed: pa.Table, queries: pa.Table, projection: Projection, k:
         for number in np.flatnonzero(visits.any(axis=0)):
             leaf, visitors = leaves[number], np.flatnonzero(visits[:, number])
             is_near = _squared_distances(centers[visitors], points[leaf]) <= reach[visitors, None]
-            visitors, is_near = visitors[is_near.any(axis=1)], is_near[is_near.any(axis=1)]
+            visitors = visitors[is_near.any(axis=1)]
             needed = best.floors[visitors] - _SLACK * scales[visitors]
-            is_good = is_near & (best.queries[visitors] @ vectors[leaf].T >= needed[:, None])
-            visitor, point = np.nonzero(is_good)
+            visitor, point = np.nonzero(best.queries[visitors] @ vectors[leaf].T >= needed[:, None])
             best.offer(visitors[visitor], leaf[point])
         best.merge()
     return best.table()
@@ -211,7 +234,7 @@ class _Best:
 
     def table(self) -> pa.Table:
         columns = [self._query_ids[self._query], self._ids[self._point], self._score]
-        return pa.table(columns, names=["query_id", "vec_id", "score"])
+        return pa.table(columns, schema=FOUND)
 
 
 def _without_surplus_copies(indexed: pa.Table, copies: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,9 +4,9 @@ The method is that of Sun, Wang, Qin, Zhang and Lin (2014). Vectors are projecte
 dimensions, a query meets them in the order of their projected distance and verifies each, and a
 chi-square test tells when a better one is unlikely to follow.
 
-The top of the kd-tree divides the vectors into cells, and a crowded cell is hashed into several
-tiles. A query first searches one tile near it. The scores found there decide which other tiles it
-has to visit at all.
+Vectors of similar norm form a band, so that a few long ones do not loosen the test for all. The top
+of a band's kd-tree divides it into cells, and a crowded cell is hashed into several tiles. A query
+first searches one tile near it. The scores found there decide which other tiles it has to visit.
 """
 
 import math
@@ -18,16 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.numeric import dot, hash_bucket, hash_fraction, is_finite
+from reelmine.kernels.arrays import flatten
 from reelmine.llm import budgets
 from reelmine.llm.kernels import projections as kernel
 from reelmine.llm.kernels.chunks import bounds_of
-from reelmine.llm.kernels.projections import Boxes, KdTree, Projection
-from reelmine.plans.joins import skew_safe_join, spread_groups
+from reelmine.llm.kernels.projections import Boxes, Cells, KdTree, Projection
+from reelmine.plans.joins import skew_safe_join, spread_groups, union_all
 from reelmine.plans.ordering import top_per_group
 from reelmine.plans.staging import empty_table, materialize, stores_only_result
 
 # The tree's top has a cell for this many sampled vectors at most, which bounds what is collected.
 _SAMPLED_PER_CELL = 16
+# The norms of a band differ by a factor of √2 at most; the last band takes all that are left.
+_BANDS_PER_OCTAVE, _LAST_BAND = 2, 31
+_RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 _VISIT_SCHEMA = "id bigint, vector array<double>, floor double, tile bigint"
 
 
@@ -36,18 +40,16 @@ class ProjectedIndex:
     """All usable vectors of a table, stored by the tile that they are searched in.
 
     A row takes no part, as a candidate or as a query, if its `vec_id` is null, or its `embedding`
-    is null, zero, not finite, has a null component or has another length than most.
+    is null, zero, not finite or has a null component. All others must have the same number of
+    components; `nearest_neighbors` also takes tables in which they do not.
 
     Attributes:
         vectors: `id, vector, tile`.
-        cells: the box around the projected points of each cell.
-        tile_bounds: the first tile of each cell, and the number of tiles.
     """
 
     vectors: DataFrame
     projection: Projection
-    cells: Boxes
-    tile_bounds: np.ndarray
+    cells: Cells
 
     @classmethod
     def of(
@@ -66,38 +68,34 @@ class ProjectedIndex:
             raise ValueError(f"the confidence must lie between 0 and 1, not {confidence}")
         tile_size = budgets.TREE_VECTORS.get(embeddings.sparkSession)
         usable = _usable(embeddings)
-        lengths = usable.groupBy("length").agg(F.count("*").alias("rows"), F.max("norm"))
-        length, count, longest = lengths.orderBy(F.desc("rows"), "length").first() or (1, 0, 1.0)
+        shortest, length, count, top = usable.selectExpr(
+            "min(length)", "max(length)", "count(*)", "coalesce(max(norm), 1)"
+        ).first()
+        if shortest != length:
+            raise ValueError(f"the embeddings have from {shortest} to {length} components")
         projection = Projection(
-            np.random.default_rng(seed).standard_normal((length + 1, dimensions)),
-            longest,
+            np.random.default_rng(seed).standard_normal(((length or 1) + 1, dimensions)),
             kernel.chi_square_quantile(confidence, dimensions),
         )
-        usable = usable.where(F.col("length") == length).select("id", "vector")
-
-        wanted_cells = min(math.ceil(count / tile_size), sample_rows // _SAMPLED_PER_CELL)
-        tree = KdTree.of(np.empty((0, dimensions)), depth=0)
-        if wanted_cells > 1:
-            sample = usable.where(hash_fraction("id") < sample_rows / count)
-            points = _projected(sample, projection, tree).select("point").take(sample_rows)
-            depth = (wanted_cells - 1).bit_length()
-            tree = KdTree.of(np.array(points).reshape(-1, dimensions), depth)
-
-        placed = materialize(_projected(usable, projection, tree))
-        corners = [
-            F.array([end(F.col("point")[axis]) for axis in range(dimensions)]).alias(end.__name__)
-            for end in (F.min, F.max)
-        ]
-        tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
-        cells = placed.groupBy("cell").agg(tiles, *corners).toArrow().sort_by("cell")
-        tile_bounds = bounds_of(cells["tiles"].to_numpy())
-        layout = cells.select(["cell", "tiles"]).append_column("first_tile", [tile_bounds[:-1]])
-        vectors = placed.join(F.broadcast(placed.sparkSession.createDataFrame(layout)), "cell")
-        tile = F.col("first_tile") + hash_bucket("tiles", "id")
-        boxes = Boxes(np.array(cells["min"].to_pylist()), np.array(cells["max"].to_pylist()))
-        return cls(
-            vectors.select("id", "vector", tile.alias("tile")), projection, boxes, tile_bounds
-        )
+        band = F.least(_BANDS_PER_OCTAVE * F.log2(top / F.col("norm")), F.lit(_LAST_BAND))
+        banded = usable.select("id", "vector", "norm", band.cast("int").alias("band"))
+        longest, depths = np.zeros(_LAST_BAND + 1), {}
+        for number, rows, norm in banded.groupBy("band").agg(F.count("*"), F.max("norm")).collect():
+            affordable = sample_rows * rows // (count * _SAMPLED_PER_CELL)
+            longest[number], leaves = norm, min(math.ceil(rows / tile_size), affordable)
+            if leaves > 1:
+                depths[number] = (leaves - 1).bit_length()
+
+        project = partial(_projected, projection=projection, longest=longest)
+        trees = {}
+        if depths:
+            drawn = project(banded.where(hash_fraction("id") < sample_rows / count), trees={})
+            sample = drawn.select("band", "point").limit(sample_rows).toArrow()
+            points = flatten(sample["point"]).reshape(-1, dimensions)
+            bands = sample["band"].to_numpy()
+            trees = {n: KdTree.of(points[bands == n], depth) for n, depth in depths.items()}
+        vectors, cells = _tiled(materialize(project(banded, trees=trees)), longest, dimensions)
+        return cls(vectors, projection, cells)
 
     def search(self, queries: DataFrame, k: int = 20) -> DataFrame:
         """The `k` largest inner products found for each usable row of `vec_id, embedding`.
@@ -105,13 +103,27 @@ class ProjectedIndex:
         Returns `query_id`, `rank` (from 1), `vec_id` and the exact `score`; ties go to smaller ids.
         A query never finds its own id, and gets fewer rows if there are fewer candidates. Indexed
         rows that repeat are each a candidate; of queries that share an id, the greatest vector
-        counts. Other columns are ignored.
+        counts. Other columns are ignored, and an empty table on either side gives no rows.
         """
-        if not len(self.cells.lows):
-            schema = "query_id bigint, rank int, vec_id bigint, score double"
-            return empty_table(queries.sparkSession, schema)
-        usable = _usable(queries).where(F.col("length") == len(self.projection.matrix) - 1)
-        return _search(usable.groupBy("id").agg(F.max("vector").alias("vector")), self, k)
+        if not len(self.cells.sizes):
+            return empty_table(queries.sparkSession, _RESULT_SCHEMA)
+        length = len(self.projection.matrix) - 1
+        checked = f"if(length = {length}, vector, raise_error('queries need {length} components'))"
+        distinct = _usable(queries).groupBy("id").agg(F.expr(f"max({checked}) AS vector"))
+        return _search(distinct, self, k)
+
+
+def nearest_neighbors(embeddings: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+    """Index `embeddings` and return their `ProjectedIndex.search` for the `queries`.
+
+    Vectors with different numbers of components have no inner product. Each number among the
+    queries therefore gets an index of its own, and every query meets all vectors that it can.
+    """
+    found = [empty_table(queries.sparkSession, _RESULT_SCHEMA)]
+    for (length,) in _usable(queries).select("length").distinct().collect():
+        fits = F.size("embedding") == length
+        found.append(ProjectedIndex.of(embeddings.where(fits)).search(queries.where(fits), k))
+    return union_all(found)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -124,18 +136,39 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _projected(vectors: DataFrame, projection: Projection, tree: KdTree) -> DataFrame:
-    return vectors.mapInArrow(
-        partial(kernel.project, projection=projection, tree=tree),
-        "id bigint, vector array<double>, point array<double>, cell bigint",
+def _projected(
+    vectors: DataFrame, projection: Projection, longest: np.ndarray, trees: dict[int, KdTree]
+) -> DataFrame:
+    return vectors.drop("norm").mapInArrow(
+        partial(kernel.project, projection=projection, longest=longest, trees=trees),
+        "id bigint, vector array<double>, band int, point array<double>, leaf bigint",
+    )
+
+
+def _tiled(placed: DataFrame, longest: np.ndarray, dimensions: int) -> tuple[DataFrame, Cells]:
+    """Measure the cells, which the sample has bounded, and hash each into the tiles it needs."""
+    spark = placed.sparkSession
+    corners = [
+        F.array([end(F.col("point")[axis]) for axis in range(dimensions)]).alias(end.__name__)
+        for end in (F.min, F.max)
+    ]
+    tiles = F.ceil(F.count("*") / budgets.TREE_VECTORS.get(spark)).alias("tiles")
+    measured = placed.groupBy("band", "leaf").agg(tiles, F.count("*").alias("size"), *corners)
+    cells = measured.toArrow().sort_by([("band", "ascending"), ("leaf", "ascending")])
+    tile_bounds = bounds_of(cells["tiles"].to_numpy())
+    layout = cells.select(["band", "leaf", "tiles"]).append_column("first_tile", [tile_bounds[:-1]])
+    tile = F.col("first_tile") + hash_bucket("tiles", "id")
+    vectors = placed.join(F.broadcast(spark.createDataFrame(layout)), ["band", "leaf"])
+    boxes = Boxes(np.array(cells["min"].to_pylist()), np.array(cells["max"].to_pylist()))
+    return (
+        vectors.select("id", "vector", tile.alias("tile")),
+        Cells(boxes, longest[cells["band"].to_numpy()], cells["size"].to_numpy(), tile_bounds),
     )
 
 
 @stores_only_result
 def _search(queries: DataFrame, index: ProjectedIndex, k: int) -> DataFrame:
-    route = partial(
-        kernel.route, projection=index.projection, cells=index.cells, tile_bounds=index.tile_bounds
-    )
+    route = partial(kernel.route, projection=index.projection, cells=index.cells)
     no_floor = F.lit(-math.inf)
     unbounded = queries.withColumn("floor", no_floor)
     at_home = materialize(unbounded.mapInArrow(partial(route, is_first_visit=True), _VISIT_SCHEMA))
@@ -146,20 +179,24 @@ def _search(queries: DataFrame, index: ProjectedIndex, k: int) -> DataFrame:
     bounded = at_home.join(floors, "id", "left").select(
         "id", "vector", F.coalesce("kth_score", no_floor).alias("floor"), "tile"
     )
-    abroad = materialize(bounded.mapInArrow(partial(route, is_first_visit=False), _VISIT_SCHEMA))
+    abroad = materialize(bounded).mapInArrow(partial(route, is_first_visit=False), _VISIT_SCHEMA)
     found = near.union(_visit(abroad, index, k))
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
 
 def _visit(visits: DataFrame, index: ProjectedIndex, k: int) -> DataFrame:
-    """Search each tile for its visitors, cut into as many blocks as it needs."""
+    """Search each tile for its visitors, cut into as many blocks as it needs.
+
+    The visits can far outnumber the queries, so they are worked out twice instead of being stored.
+    """
     block_size = budgets.BLOCK_QUERIES.get(visits.sparkSession)
     crowds = visits.groupBy("tile").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    visits = skew_safe_join(visits, materialize(crowds), "tile").select(
+    crowds = materialize(crowds)
+    visits = skew_safe_join(visits, crowds, "tile").select(
         "id", "vector", "floor", "tile", hash_bucket("blocks", "id").alias("block")
     )
-    blocks = materialize(visits.select("tile", "block").distinct())
+    blocks = crowds.selectExpr("tile", "explode(sequence(0, int(blocks) - 1)) AS block")
     indexed = skew_safe_join(index.vectors, blocks, "tile")
     return (
         spread_groups(indexed, "tile", "block")

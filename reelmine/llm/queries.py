@@ -9,7 +9,7 @@ from reelmine.llm.language import identify_languages, learn_profiles
 from reelmine.llm.lexical_search import rank_documents
 from reelmine.llm.line_dedup import remove_repeated_lines
 from reelmine.llm.mixing import MeasuredCorpus, Mix, repeating_weights
-from reelmine.llm.neighbors import ProjectedIndex
+from reelmine.llm.neighbors import nearest_neighbors
 from reelmine.llm.packing import pack_documents
 from reelmine.llm.quality import judge_documents
 from reelmine.llm.shingle_join import similar_documents
@@ -72,7 +72,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 20, the 20 with the largest inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return ProjectedIndex.of(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+    return nearest_neighbors(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

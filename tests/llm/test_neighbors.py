@@ -6,10 +6,11 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from reelmine.llm import budgets
 from reelmine.llm.kernels.projections import chi_square_quantile, route
-from reelmine.llm.neighbors import ProjectedIndex
+from reelmine.llm.neighbors import ProjectedIndex, nearest_neighbors
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.frames import frame
 
@@ -41,22 +42,22 @@ def test_nearly_all_true_neighbors_are_found_with_exact_scores(spark, configure)
     assert hits >= 0.97 * 150 * 20
 
 
-def test_queries_skip_the_cells_of_other_clusters(spark, configure):
+@pytest.mark.parametrize("stretch", [1, 3], ids=["even norms", "one long vector"])
+def test_queries_skip_the_cells_of_other_clusters(spark, configure, stretch):
     configure({budgets.TREE_VECTORS.setting: 100})
     chance = np.random.default_rng(7)
     vectors = chance.normal(size=(32, 24)).repeat(100, axis=0) + chance.normal(0, 0.05, (3_200, 24))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1] *= stretch
     index, queries = ProjectedIndex.of(table_of(spark, enumerate(vectors.tolist()))), vectors[::100]
     floors = np.sort(queries @ vectors.T)[:, -21]
     batch = pa.record_batch({"vector": queries.tolist(), "floor": floors, "tile": [-1] * 32})
-    visits = route(iter([batch]), index.projection, index.cells, index.tile_bounds, False)
-    assert 32 <= sum(map(len, visits)) < 0.25 * 32 * index.tile_bounds[-1]
+    visits = route(iter([batch]), index.projection, index.cells, False)
+    assert 32 <= sum(map(len, visits)) < 0.25 * 32 * index.cells.tile_bounds[-1]
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    unusable = [
-        None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]
-    ]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [-2.0, 0.0]), (3, [3.0, 1.0]), (3, [3.0, 1.0]), (None, [9.0, 9.0])]
     table = table_of(spark, [*rows, *enumerate(unusable, 10)])
     expected = [(1, 1, 3, 3.0), (1, 2, 3, 3.0), (1, 3, 2, -2.0), (3, 1, 1, 3.0), (3, 2, 2, -6.0)]
@@ -64,6 +65,17 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     assert_same_rows(ProjectedIndex.of(table).search(table), expected)
 
 
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    rows = [[1.0, 0.0], [2.0, 0.0], [3.0, 0.0], [1.0, 1.0, 1.0], [1.0, 2.0, 3.0]]
+    table = table_of(spark, enumerate(rows))
+    expected = [(0, 1, 2, 3.0), (1, 1, 2, 6.0), (2, 1, 1, 6.0), (3, 1, 4, 6.0), (4, 1, 3, 6.0)]
+    assert_same_rows(nearest_neighbors(table, table, k=1), expected)
+    with pytest.raises(ValueError, match="from 2 to 3 components"):
+        ProjectedIndex.of(table)
+    with pytest.raises(SparkRuntimeException, match="need 2 components"):
+        ProjectedIndex.of(table.where("vec_id < 3")).search(table)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     empty, one = table_of(spark, []), table_of(spark, [(1, [1.0])])
     assert rows_of(ProjectedIndex.of(empty).search(one)) == []
