@@ -4,7 +4,7 @@ The trees learn from a bounded sample which nodes hold main text. They are appli
 parses a page, where a node's score is reconciled with those of its ancestors without any shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -15,35 +15,38 @@ from reelmine.functions.numeric import hash_fraction
 from reelmine.kernels.arrays import to_matrix
 from reelmine.llm.kernels import node_features as kernel
 from reelmine.llm.kernels.boosting import BoostedTrees
+from reelmine.llm.kernels.lexicon import Lexicon
+from reelmine.llm.kernels.node_features import Extractor
 from reelmine.llm.kernels.page_layouts import labeled_pages
 from reelmine.llm.text import valid_text, with_fields
 from reelmine.plans.staging import materialize, materialize_counted, scratch_scope
 
-# Larger pages are extracted like any other, but are not learned from.
-_LARGEST_TRAINING_PAGE = 200_000
-_BLOCKS_PER_PAGE = 8
+# An element is a story, and not just something around one, if this much of its text is main.
+_STORY_SHARE = 0.7
 
 
 def training_pages(
-    pages: DataFrame, sample_pages: int = 100, layouts: int = 5_000, seed: int = 0
+    pages: DataFrame,
+    sample_pages: int = 100,
+    words_per_page: int = 500,
+    layouts: int = 5_000,
+    seed: int = 0,
 ) -> DataFrame:
     """The `html` to learn from where nobody has labeled any pages.
 
-    That is a sample of at most `sample_pages`, of which those with plain semantic markup label
-    themselves, and as many `layouts` filled with the words of the sample.
+    That is a sample of at most `sample_pages` whole pages, of which those with plain semantic
+    markup label themselves. To these come as many `layouts`, filled with up to `words_per_page`
+    words from each page of the sample.
     """
     spark = pages.sparkSession
     htmls = pages.select(valid_text("html").alias("html")).withColumn("draw", hash_fraction("html"))
     sample = materialize(
         htmls.where(F.col("draw") < 2 * sample_pages / max(pages.count(), 1))
-        .where(F.octet_length("html") <= _LARGEST_TRAINING_PAGE)
         .orderBy("draw")
         .limit(sample_pages)
         .select("html")
     )
-    prose = sample.mapInArrow(
-        partial(kernel.prose_blocks, per_page=_BLOCKS_PER_PAGE), "text string"
-    )
+    prose = sample.mapInArrow(partial(kernel.prose_samples, per_page=words_per_page), "text string")
     words = " ".join(sorted(row.text for row in prose.collect())).split()
     numbers = spark.range(seed * layouts, (seed + 1) * layouts, numPartitions=layouts // 1_000 + 1)
     made = numbers.mapInArrow(partial(labeled_pages, words=words), "html string")
@@ -52,37 +55,45 @@ def training_pages(
 
 def fit_extractor(
     labeled: DataFrame, max_nodes: int = 150_000, trees: int = 150, depth: int = 6, seed: int = 0
-) -> BoostedTrees:
+) -> Extractor:
     """Learn from a sample of at most `max_nodes` nodes of the pages that tell their main text.
 
     An `html` tells it by the attributes `data-label="main"` and `"other"`, or by having its
-    headline in its only `article`. Other pages are passed over.
+    headline in its only `article`. Other pages are passed over. The meaning of attribute tokens is
+    learned first, from as many named elements, and then the trees.
     """
-    nodes = labeled.select(valid_text("html").alias("html")).mapInArrow(
-        kernel.labeled_nodes, "features array<float>, label double, draw double"
-    )
-    with scratch_scope(labeled.sparkSession):
-        nodes, count = materialize_counted(nodes)
-        if not count:
-            raise ValueError("none of the pages tells its main text")
-        sample = nodes.where(F.col("draw") < max_nodes / count).toArrow()
-    sample = sample.sort_by("draw")[:max_nodes]
-    columns = to_matrix(sample["features"]).T.copy()
-    return BoostedTrees.fit(columns, sample["label"].to_numpy(), trees, depth, seed)
-
-
-def extract_main_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:
+    htmls = labeled.select(valid_text("html").alias("html"))
+
+    def sample_of(describe: Callable, description: str) -> pa.Table:
+        described = htmls.mapInArrow(describe, f"{description}, main_share double, draw double")
+        with scratch_scope(labeled.sparkSession):
+            nodes, count = materialize_counted(described)
+            drawn = nodes.where(F.col("draw") * count < max_nodes).toArrow()
+        return drawn.sort_by("draw")[:max_nodes]
+
+    named = sample_of(kernel.labeled_names, "tokens array<string>")
+    shares = named["main_share"].to_numpy()
+    lexicon = Lexicon.fit(named["tokens"].combine_chunks(), shares > 0, shares > _STORY_SHARE)
+    sample = sample_of(partial(kernel.labeled_nodes, lexicon=lexicon), "features array<float>")
+    if not len(sample):
+        raise ValueError("none of the pages tells its main text")
+    columns, labels = to_matrix(sample["features"]).T.copy(), sample["main_share"].to_numpy() > 0
+    return Extractor(lexicon, BoostedTrees.fit(columns, labels, trees, depth, seed))
+
+
+def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
     """Add the main `text` of each whole `html`, and its length in code points as `n_chars`.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by
     one space in page order. Scripts, styles, form controls and hidden elements are never text; the
     model decides about the rest. A page that is null, empty or without main text gets an empty
     text. All rows and other columns stay; the two results replace columns of their names.
+    A very long page is held whole by one worker, and an empty table stays empty.
     """
 
     @F.arrow_udf("text string")
     def extract(htmls: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return kernel.main_texts(htmls, trees)
+        return kernel.main_texts(htmls, extractor)
 
     extracted = with_fields(pages, extract, valid_text("html"))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

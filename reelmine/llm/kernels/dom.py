@@ -5,11 +5,13 @@ from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from reelmine.llm.kernels.lexicon import Lexicon
+
 # Training pages mark an element and all within it as `main` or `other` with this attribute.
 LABEL_ATTRIBUTE = "data-label"
 UNLABELED, OTHER, MAIN = -1, 0, 1
 
-# Tags, and words in `class`, `id` and `role`, by what they tend to mean. A model weighs the groups.
+# HTML's tags by what they mean. A model weighs the groups.
 TAG_GROUPS = {
     "article": "article",
     "main": "main",
@@ -24,33 +26,20 @@ TAG_GROUPS = {
     "list": "ul ol dl li dt dd",
     "table": "table thead tbody tfoot tr td th caption",
 }
-WORD_GROUPS = {
-    "story_word": "article story post entry prose hentry",
-    "content_word": "content main body text primary",
-    "frame_word": "header masthead top head hero",
-    "margin_word": (
-        "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager topbar toolbar "
-        "footer foot colophon copyright legal contentinfo sidebar side aside rail widget secondary "
-        "complementary related recommended popular trending teaser tags links"
-    ),
-    "insert_word": (
-        "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo "
-        "banner cookie cookies consent gdpr notice alert popup modal overlay dialog paywall "
-        "disclaimer newsletter subscribe signup login search form cta share sharing social"
-    ),
-    "comment_word": "comment comments reply replies respond responses discussion disqus feedback",
-}
-MARKS = {name: 1 << bit for bit, name in enumerate([*TAG_GROUPS, *WORD_GROUPS])}
+_NAME_GROUPS = ("story_name", "content_name", "suspect_name")
+MARKS = {name: 1 << bit for bit, name in enumerate([*TAG_GROUPS, *_NAME_GROUPS])}
 # The marks that speak for and against an element.
-PROMISING = MARKS["article"] | MARKS["main"] | MARKS["story_word"] | MARKS["content_word"]
-SUSPECT = sum(
-    MARKS[name] for name in "margin footer form margin_word insert_word comment_word".split()
-)
+PROMISING = MARKS["article"] | MARKS["main"] | MARKS["story_name"] | MARKS["content_name"]
+SUSPECT_TAGS = MARKS["margin"] | MARKS["footer"] | MARKS["form"]
+SUSPECT = SUSPECT_TAGS | MARKS["suspect_name"]
+# The log-odds, either way, from which a name earns its element a mark.
+_TELLING_ODDS = 2.0
 
 _TAG_MARKS = {tag: MARKS[name] for name, tags in TAG_GROUPS.items() for tag in tags.split()}
-_WORD_MARKS = {word: MARKS[name] for name, words in WORD_GROUPS.items() for word in words.split()}
 _NAMING_ATTRIBUTES = {"class", "id", "role", "itemprop"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_OPENING_HEADING = re.compile(r"\s*<h[1-6][^>]*>(?:<[^/][^>]*>)*([^<]*)", re.IGNORECASE)
+_SENTENCE_ENDS, _LOOK_AHEAD = ".!?。", 1_000
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML's elements without content, those whose content is not running text, and its blocks.
@@ -60,8 +49,9 @@ _INVISIBLE = set(
     "select datalist textarea button label".split()
 )
 _BLOCKS = {*_TAG_MARKS, *"body div section center details summary hgroup legend".split()}
-# The open elements that a start tag ends, besides a paragraph.
 _HEADINGS = {"h1", *TAG_GROUPS["heading"].split()}
+_LINK_TARGETS = {*_HEADINGS, "section", "p", "a", "span"}
+# The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     **dict.fromkeys([*_HEADINGS, "p"], _HEADINGS),
     **dict.fromkeys(["dt", "dd"], {"dt", "dd"}),
@@ -82,6 +72,7 @@ class Node(NamedTuple):
     promising: int  # the nearest promising element at or above the node
     suspect: int
     label: int
+    name_odds: int = 0  # tenths of the log-odds that its name gives it of holding main text
     chars: int = 0
     link_chars: int = 0
     stops: int = 0
@@ -97,16 +88,19 @@ class _Open(NamedTuple):
 
 
 class Page(HTMLParser):
-    """The `nodes` of one page, and the raw `texts` of its text nodes by number.
+    """The `nodes` of one page and, by number, their raw `texts` and the tokens of their `names`.
 
-    Inline elements are no nodes unless their name is suspect. A text has a space at each end at
-    which it meets the edge of a block, so any choice of texts can simply be concatenated.
+    An inline element is no node unless its name is suspect and it stands between sentences, so no
+    choice of nodes can take words out of a sentence or out of code. A text has a space at each end
+    at which it meets the edge of a block, so any choice of texts can simply be concatenated.
     """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, lexicon: Lexicon = Lexicon({})):
         super().__init__()
         self.nodes = [Node(0, 0, False, 0, 0, 0, 0, UNLABELED)]
         self.texts: dict[int, str] = {}
+        self.names: dict[int, list[str]] = {}
+        self._lexicon, self._tag_start = lexicon, 0
         self._open = [_Open("", 0, "", False, True)]
         self._levels_of: dict[str, list[int]] = defaultdict(list)
         self._pending: list[str] = []
@@ -119,16 +113,21 @@ class Page(HTMLParser):
         if tag in _VOID:
             self._pending.append(" " if tag in ("br", "hr") else "")
             return
-        is_block = tag in _BLOCKS or "-" in tag
+        is_block = tag in _BLOCKS or "-" in tag and not self._is_in_running_text()
         while is_block and self._open[-1].block_tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
             self.handle_endtag(self._open[-1].block_tag)
         outer = self._open[-1]
-        marks, label, is_hidden = _read_attributes(tag, attrs)
+        label, is_hidden = _read_attributes(tag, attrs)
         is_hidden |= outer.is_hidden or tag in _INVISIBLE
         number = outer.node
-        if not is_hidden and (is_block or marks & SUSPECT or label != UNLABELED):
-            self._end_text(is_block)
-            number = self._add_element(marks, label)
+        if not is_hidden:
+            tokens = self._name_tokens(tag, attrs)
+            main_odds, story_odds = self._lexicon.log_odds(tokens) if tokens else (0, 0)
+            marks = _TAG_MARKS.get(tag, 0) | _name_marks(main_odds, story_odds)
+            if is_block or label != UNLABELED or marks & SUSPECT and self._stands_alone(tag):
+                self._end_text(is_block)
+                number = self._add_element(marks, label, round(10 * main_odds))
+                self.names[number] = tokens
         self._levels_of[tag].append(len(self._open))
         self._open.append(
             _Open(tag, number, tag if is_block else outer.block_tag, is_hidden, is_block)
@@ -160,7 +159,47 @@ class Page(HTMLParser):
         """Browsers read `<![...>` as a comment; older versions of the base class may raise."""
         return self.parse_bogus_comment(i, report)
 
-    def _add_element(self, marks: int, label: int) -> int:
+    def parse_starttag(self, i: int) -> int:
+        """Note where the tag starts, so that its handler can look ahead."""
+        self._tag_start = i
+        return super().parse_starttag(i)
+
+    def _ahead(self) -> str:
+        start = self._tag_start + len(self.get_starttag_text())
+        return self.rawdata[start : start + _LOOK_AHEAD]
+
+    def _last_character(self) -> str:
+        return "".join(self._pending[-4:]).rstrip()[-1:]
+
+    def _is_in_running_text(self) -> bool:
+        return self._open[-1].block_tag in ("p", "pre", *_HEADINGS) or bool(self._last_character())
+
+    def _stands_alone(self, tag: str) -> bool:
+        """Whether the inline element that starts here is no part of a sentence or of code."""
+        if self._levels_of["pre"] or self._levels_of["code"]:
+            return False
+        following = self._ahead().partition(f"</{tag}>")[2].lstrip()[:1]
+        starts_anew = following == "<" or following.isupper()
+        return starts_anew and self._last_character() in _SENTENCE_ENDS
+
+    def _name_tokens(self, tag: str, attrs: list[tuple[str, str | None]]) -> list[str]:
+        """The words that name an element. Those of an id that is a link target get a `#`.
+
+        Such an id tends to give a section's topic, which may well be "search" or "advertising".
+        """
+        tokens = _words_of(tag) if "-" in tag else []
+        for name, value in attrs:
+            if value and name in _NAMING_ATTRIBUTES and tag not in ("html", "body"):
+                words = _words_of(value)
+                is_target = name == "id" and (tag in _LINK_TARGETS or self._is_headed_by(words))
+                tokens += [f"#{word}" for word in words] if is_target else words
+        return tokens
+
+    def _is_headed_by(self, words: list[str]) -> bool:
+        heading = _OPENING_HEADING.match(self._ahead())
+        return bool(heading) and set(words) <= set(_words_of(heading[1]))
+
+    def _add_element(self, marks: int, label: int, name_odds: int) -> int:
         number, parent = len(self.nodes), self._open[-1].node
         above = self.nodes[parent]
         self.nodes.append(
@@ -173,6 +212,7 @@ class Page(HTMLParser):
                 number if marks & PROMISING else above.promising,
                 number if marks & SUSPECT else above.suspect,
                 above.label if label == UNLABELED else label,
+                name_odds,
             )
         )
         return number
@@ -188,19 +228,26 @@ class Page(HTMLParser):
         self.texts[len(self.nodes)] = raw
         counts = chars, min(self._link_chars, chars), raw.count(".") + raw.count(",")
         title_chars = chars * self._title.startswith(raw[:40].strip())
-        self.nodes.append(Node(parent, above.depth + 1, True, *above[3:8], *counts, title_chars))
+        self.nodes.append(Node(parent, above.depth + 1, True, *above[3:9], *counts, title_chars))
         self._pending, self._link_chars = [edge], 0
 
 
-def _read_attributes(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, int, bool]:
-    """An element's marks and label, and whether it is hidden."""
-    marks, label, is_hidden = _TAG_MARKS.get(tag, 0), UNLABELED, False
-    for name, value in [*attrs, ("class", tag)] if "-" in tag else attrs:
-        if name in _NAMING_ATTRIBUTES and tag not in ("html", "body"):
-            for word in _NAME_WORD.findall(value or ""):
-                marks |= _WORD_MARKS.get(word.lower(), 0)
-        elif name == LABEL_ATTRIBUTE:
+def _read_attributes(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
+    """An element's label, and whether it is hidden."""
+    label, is_hidden = UNLABELED, False
+    for name, value in attrs:
+        if name == LABEL_ATTRIBUTE:
             label = {"main": MAIN, "other": OTHER}.get(value, UNLABELED)
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
             is_hidden = tag not in ("html", "body")
-    return marks, label, is_hidden
+    return label, is_hidden
+
+
+def _words_of(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _name_marks(main_odds: float, story_odds: float) -> int:
+    if main_odds >= _TELLING_ODDS:
+        return MARKS["story_name" if story_odds > 0 else "content_name"]
+    return MARKS["suspect_name"] if main_odds <= -_TELLING_ODDS else 0

@@ -1,7 +1,9 @@
 """Features of the nodes of many pages at once, their scores, and the choice of the main text."""
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +11,26 @@ import pyarrow as pa
 from reelmine.kernels.arrays import from_matrix
 from reelmine.kernels.hashing import mix
 from reelmine.llm.kernels.boosting import BoostedTrees
-from reelmine.llm.kernels.chunks import bounds_of, owners_of, starts_run, text_ranges
-from reelmine.llm.kernels.dom import MAIN, MARKS, PROMISING, SUSPECT, UNLABELED, Node, Page
+from reelmine.llm.kernels.chunks import CHUNK_BYTES, bounds_of, owners_of, starts_run, text_ranges
+from reelmine.llm.kernels.dom import MAIN, MARKS, SUSPECT, SUSPECT_TAGS, UNLABELED, Node, Page
+from reelmine.llm.kernels.lexicon import Lexicon
+
+# Training pages are compared with each other in chunks of this many bytes.
+_TRAINING_CHUNK = 1 << 23
+
+
+class Extractor(NamedTuple):
+    """A trained model: what attribute tokens mean, and the trees over all features."""
+
+    lexicon: Lexicon
+    trees: BoostedTrees
 
 
 class Pages:
     """The trees of some pages as one set of arrays, with the nodes numbered through all pages."""
 
-    def __init__(self, htmls: list[str]):
-        pages = [Page(html) for html in htmls]
+    def __init__(self, htmls: list[str], lexicon: Lexicon = Lexicon({})):
+        pages = [Page(html, lexicon) for html in htmls]
         self.checksums = np.array([zlib.crc32(html.encode()) for html in htmls])
         self.bounds = bounds_of([len(page.nodes) for page in pages])
         self.page = owners_of(self.bounds)
@@ -27,6 +40,12 @@ class Pages:
             **{name: getattr(node, name) + self.root for name in ("parent", "promising", "suspect")}
         )
         self.texts = [text for page in pages for text in page.texts.values()]
+        self.names = {
+            root + number: tokens
+            for root, page in zip(self.bounds.tolist(), pages)
+            for number, tokens in page.names.items()
+            if tokens
+        }
         by_depth = np.argsort(node.depth, kind="stable")
         self._levels = np.split(by_depth, np.flatnonzero(starts_run(node.depth[by_depth])))[2:]
 
@@ -58,6 +77,7 @@ class Pages:
         columns += [node.is_text, node.depth, chars, link_share, density, page_share, paragraphs]
         columns += [_share(stops, chars), _share(titled, chars)]
         columns += [articles, articles[self.root], headlines]
+        columns += [node.name_odds[kin] for kin in (number, parent, node.promising, node.suspect)]
 
         siblings = np.argsort(parent, kind="stable")
         later = np.flatnonzero(~starts_run(parent[siblings], node.depth[siblings]))
@@ -71,10 +91,10 @@ class Pages:
         trusted = self.subtree_totals(own_prose)
         columns += [is_suspected, page_share[node.suspect], np.sign(node.promising - node.suspect)]
         columns += [_share(trusted, trusted[self.root]), _share(trusted, chars)]
-        resumes = self.has("insert_word")[before] & (headlines[before[before]] > 0)
+        resumes = self.has("suspect_name")[before] & (headlines[before[before]] > 0)
         columns += [resumes | resumes[parent] | resumes[parent[parent]]]
 
-        is_story = (self.has("article") | self.has("story_word")) & ~is_suspected
+        is_story = (self.has("article") | self.has("story_name")) & ~is_suspected
         is_promising = (node.promising == number) & (node.depth > 0) & ~is_suspected
         for kin in (number, parent, node.promising):
             columns += [is_story[kin], is_promising[kin], self.subtree_totals(is_promising)[kin]]
@@ -117,31 +137,54 @@ class Pages:
         return found
 
     def labels(self) -> tuple[np.ndarray, np.ndarray]:
-        """Which nodes hold main text, and which belong to a page for which that is known.
+        """The share of main text in each node, and for which nodes with text that is known.
 
         It is known from the label attribute, or else if a page has a single `article` and that has
-        the headline: then the main text is the article without its suspect parts.
+        the headline. Main is then the article without its menus, asides, footers and forms. What a
+        name means plays no part: a minor named part of the article is other text if it recurs on
+        other pages, and is otherwise left open.
         """
-        node = self.node
+        node, chars = self.node, self.subtree_totals(self.node.chars)
         is_annotated = self.subtree_totals(node.label != UNLABELED)[self.root] > 0
         headed = self.has("article") & (self.subtree_totals(self.has("headline")) > 0)
         is_plain = self.subtree_totals(self.has("article")) == 1
         is_plain &= self.subtree_totals(headed) == 1
-        in_article = node.inherited_marks & (MARKS["article"] | SUSPECT) == MARKS["article"]
-        is_main = np.where(is_annotated, node.label == MAIN, in_article) & (node.is_text > 0)
-        holds_main = self.subtree_totals(is_main) > 0
-        return holds_main, is_annotated | (is_plain & holds_main)[self.root]
+        in_article = node.inherited_marks & (MARKS["article"] | SUSPECT_TAGS) == MARKS["article"]
+        is_minor = 2 * chars < self.subtree_totals(node.chars * in_article)[self.root]
+        is_named = np.isin(np.arange(len(chars)), list(self.names))
+        in_part = self._inherited(in_article & is_minor & is_named) & ~is_annotated
+
+        is_main = np.where(is_annotated, node.label == MAIN, in_article & ~in_part)
+        main = self.subtree_totals(node.chars * is_main)
+        known = self.subtree_totals(node.chars * (~(in_part & in_article) | self._recurring()))
+        is_known = is_annotated | (is_plain & (main > 0))[self.root]
+        return _share(main, known), is_known & (known > 0) & (node.depth > 0)
+
+    def draws(self) -> np.ndarray:
+        """A repeatable random number in [0, 1) for each node, to sample them by."""
+        names = self.checksums[self.page] << 31 | np.arange(len(self.page)) - self.root
+        return (mix(names.view(np.uint64)) >> 11) / 2**53
+
+    def _recurring(self) -> np.ndarray:
+        """Which nodes are a text that another of the pages has too."""
+        text_nodes, recurs = np.flatnonzero(self.node.is_text), np.zeros(len(self.page), bool)
+        holders = Counter(text for _, text in set(zip(self.page[text_nodes].tolist(), self.texts)))
+        recurs[text_nodes] = [holders[text] > 1 for text in self.texts]
+        return recurs
+
+    def _inherited(self, is_marked: np.ndarray) -> np.ndarray:
+        """Which nodes are marked or lie below a marked one."""
+        is_marked = is_marked.copy()
+        for level in self._levels:
+            is_marked[level] |= is_marked[self.node.parent[level]]
+        return is_marked
 
     def _suspected(self, has_headline: np.ndarray, has_most_text: np.ndarray) -> np.ndarray:
-        """Which nodes lie in a suspect element; a wrapper named like `has-sidebar` is none."""
-        node = self.node
-        is_vague = node.marks & SUSPECT & ~(MARKS["margin_word"] | MARKS["form"]) == 0
-        is_wrapper = (is_vague | (node.marks & PROMISING > 0)) & has_headline
-        is_wrapper |= is_vague & has_most_text
-        is_suspected = (node.marks & SUSPECT > 0) & ~is_wrapper & (node.is_text == 0)
-        for level in self._levels:
-            is_suspected[level] |= is_suspected[node.parent[level]]
-        return is_suspected
+        """Which nodes lie in a suspect element; a wrapper named like `with-sidebar` is none."""
+        is_wrapper = self.has("suspect_name") & has_headline
+        is_wrapper |= self.has("form") & (has_headline | has_most_text)
+        is_suspect = (self.node.marks & SUSPECT > 0) & (self.node.is_text == 0)
+        return self._inherited(is_suspect & ~is_wrapper)
 
     def _relations_to_best(self, rank: np.ndarray, prose: np.ndarray) -> list[np.ndarray]:
         """Where each node lies relative to its page's first node of the highest positive rank.
@@ -170,40 +213,52 @@ class Pages:
         return [np.where(rank[landmark] > 0, each, -9) for each in relations]
 
 
-def labeled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The `features` and `label` of the nodes with text on pages whose main text is known.
+def labeled_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `tokens` and `main_share` of the named elements at which a choice is to be made.
 
-    `draw` is a repeatable random number to sample them by.
+    Those are the children of elements with main text; below any other, names do not matter.
     """
     for batch in batches:
-        for pages in _parsed(batch["html"]):
-            holds_main, is_known = pages.labels()
-            has_text = pages.subtree_totals(pages.node.chars) > 0
-            names = pages.checksums[pages.page] << 31 | np.arange(len(pages.page)) - pages.root
-            nodes = {
-                "features": from_matrix(pages.features().T),
-                "label": holds_main.astype(float),
-                "draw": (mix(names.view(np.uint64)) >> 11) / 2**53,
+        for pages in _parsed(batch["html"], Lexicon({}), _TRAINING_CHUNK):
+            main_share, is_known = pages.labels()
+            named = np.array(list(pages.names), int)
+            elements = {
+                "tokens": pa.array(list(pages.names.values()), pa.list_(pa.string())),
+                "main_share": main_share[named],
+                "draw": pages.draws()[named],
             }
-            yield pa.record_batch(nodes).filter(is_known & has_text & (pages.node.depth > 0))
+            is_choice = is_known & (main_share[pages.node.parent] > 0)
+            yield pa.record_batch(elements).filter(is_choice[named])
+
+
+def labeled_nodes(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
+    """The `features` and `main_share` of the nodes for which that is known."""
+    for batch in batches:
+        for pages in _parsed(batch["html"], lexicon, _TRAINING_CHUNK):
+            main_share, is_known = pages.labels()
+            features = from_matrix(pages.features().T)
+            nodes = {"features": features, "main_share": main_share, "draw": pages.draws()}
+            yield pa.record_batch(nodes).filter(is_known)
 
 
-def prose_blocks(batches: Iterator[pa.RecordBatch], per_page: int) -> Iterator[pa.RecordBatch]:
-    """The first few texts of each page that read like prose."""
+def prose_samples(batches: Iterator[pa.RecordBatch], per_page: int) -> Iterator[pa.RecordBatch]:
+    """A run of up to `per_page` words from anywhere in the texts of a page that read like prose."""
     for batch in batches:
-        for pages in _parsed(batch["html"]):
-            is_prose = (pages.node.chars > 40) & (pages.node.chars < 2_000)
-            found = pages.blocks(is_prose & (pages.node.link_chars == 0))
-            texts = [text for blocks in found for text in blocks[:per_page]]
+        for pages in _parsed(batch["html"], Lexicon({})):
+            is_prose, texts = (pages.node.chars > 40) & (pages.node.link_chars == 0), []
+            for checksum, blocks in zip(pages.checksums, pages.blocks(is_prose)):
+                words = "".join(blocks).split()
+                start = checksum % max(len(words) - per_page, 1)
+                texts.append(" ".join(words[start : start + per_page]))
             yield pa.record_batch({"text": pa.array(texts, pa.string())})
 
 
-def main_texts(columns: Iterator[pa.Array], trees: BoostedTrees) -> Iterator[pa.StructArray]:
+def main_texts(columns: Iterator[pa.Array], extractor: Extractor) -> Iterator[pa.StructArray]:
     """The main `text` of each page."""
     for htmls in columns:
         texts = []
-        for pages in _parsed(htmls):
-            is_kept = pages.decode(trees.log_odds(pages.features()))
+        for pages in _parsed(htmls, extractor.lexicon):
+            is_kept = pages.decode(extractor.trees.log_odds(pages.features()))
             texts += [" ".join("".join(blocks).split()) for blocks in pages.blocks(is_kept)]
         yield pa.StructArray.from_arrays([pa.array(texts, pa.string())], ["text"])
 
@@ -212,5 +267,5 @@ def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
-def _parsed(htmls: pa.Array) -> Iterator[Pages]:
-    return (Pages(htmls[rows].to_pylist()) for rows in text_ranges(htmls))
+def _parsed(htmls: pa.Array, lexicon: Lexicon, limit: int = CHUNK_BYTES) -> Iterator[Pages]:
+    return (Pages(htmls[rows].to_pylist(), lexicon) for rows in text_ranges(htmls, limit))

@@ -11,21 +11,41 @@ from html import escape
 
 import pyarrow as pa
 
-from reelmine.llm.kernels.dom import LABEL_ATTRIBUTE, WORD_GROUPS
+from reelmine.llm.kernels.dom import LABEL_ATTRIBUTE
 
+# Names that sites give to adverts and notices, and to their readers' comments.
+_INSERTS = (
+    "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo "
+    "banner cookie cookies consent gdpr notice alert popup modal overlay dialog paywall "
+    "disclaimer newsletter subscribe signup login search form cta share sharing social "
+    "werbung anzeige reklame publicite pub publicidad anuncio pubblicita"
+)
+_COMMENTS = (
+    "comment comments comments commentlist reply replies respond responses discussion disqus "
+    "feedback kommentare commentaires comentarios commenti"
+)
+# What the sections of a story are about. Most of these words name other things too.
+_TOPICS = (
+    "introduction results summary discussion feedback responses related search social legal links "
+    "notice popular sharing advertising consent form cookies menu navigation header tags"
+)
 # For each kind of part, its semantic tag if it has one, and the names that sites give it.
 _PARTS = {
-    "story": ("article", f"{WORD_GROUPS['story_word']} content main-content"),
+    "story": ("article", "article story post entry prose hentry content main-content"),
     "story_body": (None, "article-body entry-content post-content text"),
     "story_head": ("header", "entry-header article-head"),
     "column": ("main", "main content primary page"),
     "wrapper": (None, "wrapper container row page layout content has-sidebar"),
-    "header": ("header", "header masthead site-header top topbar"),
-    "menu": ("nav", "nav navbar menu main-menu breadcrumbs links"),
-    "sidebar": ("aside", "sidebar side rail widget related popular related-posts"),
-    "footer": ("footer", "footer site-footer copyright legal"),
-    "insert": (None, WORD_GROUPS["insert_word"]),
-    "comments": (None, WORD_GROUPS["comment_word"]),
+    "header": ("header", "header masthead site-header top topbar toolbar"),
+    "menu": ("nav", "nav navbar navigation menu main-menu breadcrumb breadcrumbs pagination links"),
+    "sidebar": (
+        "aside",
+        "sidebar side aside rail widget secondary complementary related recommended popular "
+        "trending tags related-posts",
+    ),
+    "footer": ("footer", "footer site-footer foot colophon copyright legal contentinfo"),
+    "insert": (None, _INSERTS),
+    "comments": (None, _COMMENTS),
     "comment": ("article", "comment reply post item"),
     "teaser": ("article", "teaser card item post"),
 }
@@ -86,11 +106,10 @@ class _Layout:
             blocks.append(self._maybe(0.25, self._feature()) + self._maybe(0.12, self._intruder()))
             cited = "".join(f" {self._link(2, 14)} {self._text(2, 9)}" for _ in range(citations))
             blocks.append(style.format(self._prose(1, longest // (1 + citations)) + cited))
-        if self._is(0.15):
-            cut = len(blocks) // 2
-            blocks = [
-                f"<section>{''.join(each)}</section>" for each in (blocks[:cut], blocks[cut:])
-            ]
+        if self._is(0.35):
+            cut = self._chance.randint(1, len(blocks))
+            opening, rest = "".join(blocks[:cut]), "".join(blocks[cut:])
+            blocks = [self._section(opening) if self._is(0.5) else opening, self._section(rest)]
         body = "".join(blocks)
         while self._is(0.35):
             body = self._part("story_body", body, "main")
@@ -99,8 +118,9 @@ class _Layout:
         headline = self._part("story_head", headline) if self._is(0.2) else headline
         above, within = (headline, "") if self._is(0.1 * self._named) else ("", headline)
         content = within + body
-        if self._is(0.08):
-            sequel = self._feature() + style.format(self._text(longest // 2, longest))
+        if self._is(0.12):
+            sequel = self._feature() if self._is(0.5) else f"<h2>{self._text(1, 6)}</h2>"
+            sequel += style.format(self._text(longest // 2, longest))
             advert = self._part("insert", self._text(2, 20), always_named=True)
             content = f"<div>{content}</div>{advert}<div>{sequel}</div>"
         content += self._maybe(0.3, self._intruder()) + ending
@@ -108,6 +128,15 @@ class _Layout:
             return above + content
         return above + self._part("story", content, "main", always_named=bool(above))
 
+    def _section(self, content: str) -> str:
+        """A part of a story, whose id may give a topic that is elsewhere the name of a margin."""
+        if not content or self._is(0.3):
+            return f"<section>{content}</section>"
+        topic = self._chance.sample(_TOPICS.split(), self._chance.randint(1, 2))
+        heading = self._maybe(0.8, f"<h2>{' '.join(topic)}</h2>")
+        tag = "div" if heading and self._named and self._is(0.3) else "section"
+        return f'<{tag} id="{"-".join(topic)}">{heading}{content}</{tag}>'
+
     def _feature(self) -> str:
         """Something in a story other than a paragraph."""
         items = [self._prose(1, 14) for _ in range(self._chance.randint(2, 4))]
@@ -121,6 +150,9 @@ class _Layout:
                 f"<pre>{self._text(3, 60)}</pre>",
                 f"<figure><img><figcaption>{self._text(2, 20)}</figcaption></figure>",
                 f"<table>{rows}</table>",
+                f"<ol>{''.join(f'<li>{item}</li>' for item in items)}</ol>",
+                f"<dl>{''.join(f'<dt>{self._text(1, 3)}<dd>{item}' for item in items)}</dl>",
+                f"<div><pre>{self._text(3, 60)}</pre></div>",
             ]
         )
 
@@ -180,9 +212,12 @@ class _Layout:
             name = self._maybe(0.3, name)
         else:
             tag = "p" if "<" not in content and self._is(0.4) else "div"
+            tag = "section" if name and self._is(0.25) else tag
         if kind == "story" and name and self._is(0.15):
-            name += f" tag-{self._chance.choice(' '.join(WORD_GROUPS.values()).split())}"
-        return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{label}">{content}</{tag}>'
+            subject = self._chance.choice(f"{_INSERTS} {_COMMENTS}".split())
+            name += self._chance.choice([" tag-{}", " category-{}", " {}-open"]).format(subject)
+        attribute = "id" if name not in _TOPICS.split() and self._is(0.45) else "class"
+        return f'<{tag} {attribute}="{name}" {LABEL_ATTRIBUTE}="{label}">{content}</{tag}>'
 
     def _wrapped(self, content: str) -> str:
         while self._is(0.35):

@@ -1,14 +1,16 @@
 """Main text extraction on pages that the model has not seen. All pages are made up."""
 
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from reelmine.llm.extraction import extract_main_text, fit_extractor, training_pages
-from reelmine.llm.kernels.boosting import BoostedTrees
 from reelmine.llm.kernels.dom import Page
-from reelmine.llm.kernels.node_features import Pages
+from reelmine.llm.kernels.node_features import Extractor, Pages
 from tests.support.comparison import mapping_of, rows_of
 from tests.support.frames import frame
 
@@ -49,35 +51,99 @@ LAYOUTS = [
     f"<div class='story comments-open tag-ads'>{STORY}</div><div class=rail>{LINKS}</div>",
     STORY,
 ]
+# Markup within an article, and what of it is main text.
+INSIDE = {
+    f"<section id=discussion><h2>Discussion</h2><p>{FIRST}</p></section>": f"Discussion {FIRST}",
+    f"<section id=social-effects><h2>Effects</h2><p>{FIRST}</p></section>": f"Effects {FIRST}",
+    f"<section id=binary-search><p>{FIRST}</p></section>": FIRST,
+    f"<div id=related-work><h2>Related work</h2><p>{FIRST}</p></div>": f"Related work {FIRST}",
+    f"<h2 id=discussion>Our view</h2><p>{FIRST}</p>": f"Our view {FIRST}",
+    "<p>Read <a class=related>the report</a> for details.</p>": "Read the report for details.",
+    "<p><span class=sponsor>A bank</span> pays for half of it.</p>": "A bank pays for half of it.",
+    "<pre><code>x = 1. <span class=hljs-comment># one</span></code></pre>": "x = 1. # one",
+    "<p>It opens (<relative-time>today</relative-time>) at ten.</p>": "It opens (today) at ten.",
+    f"<ol class=commentlist><li>{OPINION}<li>{OPINION}</ol>": "",
+    f"<section id=comments><h2>Comments</h2><p>{OPINION}</p></section>": "",
+    "<div class=werbung>Jetzt kaufen, später zahlen.</div>": "",
+}
+# Whole pages in the manner of common publishing systems, which the training layouts do not imitate.
+OTHER_SYSTEMS = [
+    f"<div id=mw-head>{LINKS}</div><div class=mw-body><div class=mw-parser-output>{STORY}</div>"
+    f"<div id=catlinks>{LINKS}</div></div><div id=mw-panel>{LINKS}</div><ul id=footer-info><li>Free",
+    f"<div class=wy-grid-for-nav><nav>{LINKS * 4}</nav><section class=wy-nav-content-wrap><div "
+    f"class=rst-content><div role=main>{STORY}</div><footer>Built by hand.</footer></div></section>",
+    f"<div class='flex px-4'>{LINKS}</div><div class='mx-auto max-w-3xl'><div class='mt-8 text-lg'>"
+    f"{STORY}</div><div class='mt-4 border-t'>{LINKS}</div></div><div class=text-xs>Imprint</div>",
+    f"<app-root><app-nav-bar>{LINKS}</app-nav-bar><app-story-view>{STORY}</app-story-view>"
+    f"<app-comment-list><p>{OPINION}</app-comment-list></app-root>",
+    f"<div id=kopf>{LINKS}</div><div id=inhalt>{STORY}</div><div id=kommentare><p>{OPINION}</div>"
+    "<div id=fuss>Impressum</div>",
+    f"<div class=container><div class=row><div class=col-md-8>{STORY}</div><div class=col-md-4>"
+    f"<div class=card><h5>About us</h5>{LINKS}</div></div></div></div>",
+    f"<div id=page><header id=masthead><p>A blog</p>{LINKS}</header><div id=primary><article "
+    f"class='post-7 type-post status-publish'>{STORY}<div class=sharedaddy>{LINKS}</div></article>"
+    f"<div class=comments-area><ol class=comment-list><li>{OPINION}</ol></div></div></div>",
+    f"<div class=c-nav>{LINKS}</div><div class=l-stack>{STORY}<div class=c-promo__text>Join us for "
+    f"one coin a week.</div></div><div class=c-more><h2>More news</h2>{LINKS}</div>",
+]
 MARKUP = "<p> </p> <div> </div> <b> </b> <a> </a> <li> <td> <h1> <br> <![ ]> <!-- --> < & x".split()
 
 
 @pytest.fixture(scope="module")
-def trees(spark) -> BoostedTrees:
+def extractor(spark) -> Extractor:
     return fit_extractor(training_pages(frame(spark, [], SCHEMA)))
 
 
-def test_the_story_is_found_in_every_layout(spark, trees):
+def test_the_story_is_found_in_every_layout(spark, extractor):
     long = f"<nav>{LINKS}</nav><article><h1>Long</h1>{f'<p>{SECOND}' * 5_000}</article>"
     cases = [(html, STORY_TEXT) for html in LAYOUTS] + [(long, f"Long {SECOND * 5_000}".strip())]
     cases += [(html, "") for html in (None, "", "<script>x()</script>", f"<nav>{LINKS}</nav>")]
     pages = frame(spark, [(n, html, "x", "x", "x") for n, (html, _) in enumerate(cases)], SCHEMA)
-    extracted = extract_main_text(pages, trees)
+    extracted = extract_main_text(pages, extractor)
     expected = {n: text for n, (_, text) in enumerate(cases)}
     assert mapping_of(extracted["page_id", "text"]) == expected
 
 
-def test_all_rows_and_columns_stay(spark, trees):
+def texts_of(spark, extractor, htmls: list[str]) -> list[str]:
+    extracted = extract_main_text(frame(spark, enumerate(htmls), SCHEMA), extractor)
+    return list(mapping_of(extracted["page_id", "text"]).values())
+
+
+def test_no_name_costs_an_article_its_own_text(spark, extractor):
+    htmls = [f"<nav>{LINKS}</nav><article>{STORY}{inside}</article>" for inside in INSIDE]
+    expected = [f"{STORY_TEXT} {text}".strip() for text in INSIDE.values()]
+    assert texts_of(spark, extractor, htmls) == expected
+
+
+def test_precision_and_recall_on_the_pages_of_other_systems(spark, extractor):
+    story = Counter(STORY_TEXT.split())
+    found = [Counter(text.split()) for text in texts_of(spark, extractor, OTHER_SYSTEMS)]
+    right = sum((words & story).total() for words in found)
+    assert right >= 0.95 * max(sum(words.total() for words in found), story.total() * len(found))
+
+
+def test_a_name_is_learned_from_text_that_recurs_across_pages(spark):
+    insert = "<div class=mainos>Buy now, pay later.</div>"
+    crawl = [
+        (n, f"<article><h1>{n}</h1><p class=lede>Day {n}.</p>{insert}<p>{FIRST * 2}</article>")
+        for n in range(20)
+    ]
+    lexicon = fit_extractor(frame(spark, crawl, SCHEMA), trees=1).lexicon
+    assert lexicon.log_odds(["mainos"])[0] < -2 and lexicon.log_odds(["lede"]) == (0, 0)
+
+
+def test_all_rows_and_columns_stay(spark, extractor):
     html = "<article><h1>Caf&eacute; &#x1F642;</h1></article>"
-    extracted = extract_main_text(frame(spark, [(None, html, "x", "y", "z")] * 2, SCHEMA), trees)
+    extracted = extract_main_text(frame(spark, [(None, html, "x", "y", "z")] * 2, SCHEMA), extractor)
     assert rows_of(extracted) == [(None, html, "Café 🙂", "y", "z", 6)] * 2
-    assert rows_of(extract_main_text(frame(spark, [], SCHEMA), trees)) == []
+    assert rows_of(extract_main_text(frame(spark, [], SCHEMA), extractor)) == []
 
 
-def test_held_out_layouts_are_extracted_accurately(spark, trees):
+def test_held_out_layouts_are_extracted_accurately(spark, extractor):
     held_out = training_pages(frame(spark, [], SCHEMA), layouts=1_000, seed=99)
-    pages = Pages([row.html for row in held_out.collect()])
-    is_main, is_kept = pages.labels()[0], pages.decode(trees.log_odds(pages.features()))
+    pages = Pages([row.html for row in held_out.collect()], extractor.lexicon)
+    is_main = pages.labels()[0] > 0
+    is_kept = pages.decode(extractor.trees.log_odds(pages.features()))
     right = pages.node.chars[is_main & is_kept].sum()
     assert right > 0.98 * max(pages.node.chars[is_main].sum(), pages.node.chars[is_kept].sum())
 
@@ -105,6 +171,15 @@ def test_no_node_is_kept_without_its_ancestors(htmls, seed):
     assert is_kept[pages.node.parent[is_kept]].all()
 
 
+@given(st.lists(st.sampled_from(["<div>", "</div>", "<p>x"]), max_size=5), st.integers(0, 99))
+def test_no_consistent_choice_is_likelier_than_the_decoded_one(markup, seed):
+    pages = Pages(["".join(markup)])
+    log_odds = np.random.default_rng(seed).normal(size=len(pages.page))
+    choices = np.array([(True, *rest) for rest in product([False, True], repeat=len(log_odds) - 1)])
+    consistent = choices[(choices <= choices[:, pages.node.parent]).all(axis=1)]
+    assert pages.decode(log_odds) @ log_odds == pytest.approx((consistent @ log_odds).max())
+
+
 def test_pages_without_any_labels_are_refused(spark):
     with pytest.raises(ValueError, match="main text"):
         fit_extractor(frame(spark, [("<p>text",)], "html string"))
