@@ -17,7 +17,7 @@ from reelmine.functions.numeric import hash_bucket
 from reelmine.llm import budgets
 from reelmine.llm.kernels.lines import describe_lines, filter_lists, pack_entries, verify_pairs
 from reelmine.llm.prefix_index import Rarity, exact_threshold, with_pages
-from reelmine.llm.text import DOCUMENT_KEY, WORD, annotate, keyed_texts
+from reelmine.llm.text import DOCUMENT_KEY, WORD, annotate, keyed_rows, keyed_texts, unwrap
 from reelmine.plans.joins import skew_safe_join
 from reelmine.plans.staging import materialize, measure, stores_only_result
 
@@ -38,12 +38,31 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     `n_removed`, which replace any columns of these names. Lines without words stay, and a null
     text stays null. A row without an id is left alone and removes nothing. Rows that repeat both id
     and text are one document and get the same result; different texts under one id are ordered by
-    their hash.
+    their hash. A very long text is held whole by one worker, and an empty table stays empty.
     """
     identified = keyed_texts(docs).where("doc_id IS NOT NULL")
     return annotate(docs, _surviving_lines(identified, exact_threshold(threshold)), _rewrite)
 
 
+def without_repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, min_kept_share: float = 0.25
+) -> DataFrame:
+    """The documents that are still worth keeping after `remove_repeated_lines`, with their columns.
+
+    A document goes if it loses all its lines with words, or keeps under `min_kept_share` of its
+    bytes. Such a stub is what is left of a near copy: the line that was added or changed.
+    """
+    identified = keyed_texts(docs).where("doc_id IS NOT NULL")
+    surviving = _surviving_lines(identified, exact_threshold(threshold))
+    original = F.col("document.text")
+    rewritten = _rewrite(original)["text"]
+    needed = F.when(F.size("kept") > 0, min_kept_share).otherwise(1) * F.octet_length(original)
+    kept = skew_safe_join(keyed_rows(docs), surviving, DOCUMENT_KEY, "left").where(
+        original.isNull() | (F.octet_length(rewritten) >= needed)
+    )
+    return unwrap(kept, {"text": rewritten})
+
+
 @stores_only_result
 def _surviving_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """For each document with any, the numbers of its lines with words that are `kept`."""

@@ -28,7 +28,8 @@ class MeasuredCorpus:
     """The sizes of all documents, from which any number of mixes can be planned.
 
     The rows with a null source form a source of their own, and a null text has size 0. Rows that
-    repeat both id and text have the same hash, so they are taken equally often.
+    repeat both id and text have the same hash, so they are taken equally often. A very long text is
+    measured and taken whole like any other, and an empty table gives an empty mix.
 
     Attributes:
         sizes: `doc_id, key, size, place` of every row.

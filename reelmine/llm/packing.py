@@ -32,6 +32,7 @@ def pack_documents(
     `token_ids` (little-endian unsigned 32-bit numbers), `sequence_id` and `offset` (in the
     sequence). A null or empty text is its end token alone. Every row is packed, also one that is
     repeated or has no id. Equal lengths go by id, so reruns agree. Other columns are ignored.
+    A very long text is held whole by one worker until it is cut; an empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError(f"a sequence must hold at least one token, not {capacity}")

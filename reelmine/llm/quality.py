@@ -52,7 +52,8 @@ def judge_documents(
     The signals count words, their code points, the characters `#*$%&|<>`, lines with a word, those
     equal to an earlier line, and the words in five-word windows that occur twice or more. A null
     text has no words. A row with a null host has no rate and is judged by the base rules alone.
-    Repeated rows count each, and other columns are ignored.
+    Repeated rows count each, and other columns are ignored. A very long text is held whole by one
+    worker, and an empty table gives no rows.
     """
     host = F.col(host) if isinstance(host, str) else host
     texts = docs.select(F.expr("bigint(doc_id)"), host.cast("string"), "text")

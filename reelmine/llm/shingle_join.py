@@ -22,12 +22,15 @@ from reelmine.plans.joins import join_both_ends, skew_safe_join
 from reelmine.plans.staging import materialize, stores_only_result
 
 _PRINT = ["print_high", "print_low"]
+_ENDS = {"left": "left_{}", "right": "right_{}"}
 # Prefixes are this much longer than needed, so a match must be met in this many more lists. Long
 # documents that share a rare shingle by chance are then never compared.
 _EXTRA_HITS = 3
 
 
-def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def similar_documents(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose sets of shingles are at least `threshold` similar.
 
     A shingle is `width` consecutive words of the `text`, with A to Z lower-cased, and is compared
@@ -37,11 +40,12 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
     Returns for every row `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead
     to, its own included) and `n_links` (the other rows that it links to directly). Repeated rows
     link to each other. A row without an id links to nothing and has no component. Other columns
-    are ignored.
+    are ignored. A very long text is held whole by one worker, and an empty table gives no rows.
+
+    Counting the links in a group of near copies takes every two of its bundles. Without
+    `count_links` that column is left out, and bundles that are connected already are not compared.
     """
-    return _link(docs, width, exact_threshold(threshold)).select(
-        "doc_id", "n_shingles", "component_id", "n_links"
-    )
+    return _link(docs, width, exact_threshold(threshold), count_links).drop("variant")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -49,13 +53,14 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Rows without words or without an id stay, and so do all rows that repeat the id that stays.
     """
-    losers = _link(docs, width, exact_threshold(threshold)).where("doc_id <> component_id")
+    groups = _link(docs, width, exact_threshold(threshold), count_links=False)
+    losers = groups.where("doc_id <> component_id")
     kept = skew_safe_join(keyed_rows(docs), losers, DOCUMENT_KEY, "left_anti")
     return kept.select("document.*")
 
 
 @stores_only_result
-def _link(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _link(docs: DataFrame, width: int, threshold: Fraction, count_links: bool) -> DataFrame:
     if width < 1:
         raise ValueError(f"a shingle needs at least one word, not {width}")
     docs = keyed_texts(docs)
@@ -79,13 +84,15 @@ def _link(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     members = materialize(_bundle_members(sets))
     candidates = materialize(_candidate_bundles(sets, members, rarity, threshold))
     bundles = materialize(_packed_bundles(docs, sets, members, candidates, width))
-    links = materialize(_links(bundles, members, candidates, threshold))
+    find_links = _links if count_links else _connecting_links
+    links = materialize(find_links(bundles, members, candidates, threshold))
 
     linked = skew_safe_join(rows.where(takes_part), _set_results(sets, links), _PRINT)
     alone = rows.where(~takes_part).selectExpr("*", "doc_id AS component_id", "0L AS n_links")
-    return linked.unionByName(alone).selectExpr(
+    results = linked.unionByName(alone).selectExpr(
         *DOCUMENT_KEY, "size AS n_shingles", "component_id", "n_links"
     )
+    return results if count_links else results.drop("n_links")
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
@@ -197,8 +204,7 @@ def _links(
     bundles: DataFrame, members: DataFrame, candidates: DataFrame, threshold: Fraction
 ) -> DataFrame:
     """`set_id, anchor, links` from within each shared bundle and from each pair of candidates."""
-    ends = {"left": "left_{}", "right": "right_{}"}
-    between = join_both_ends(candidates, bundles, "bundle", ends).select("left_sets", "right_sets")
+    between = join_both_ends(candidates, bundles, "bundle", _ENDS).select("left_sets", "right_sets")
     within = bundles.join(members, "bundle", "left_semi").selectExpr(
         "sets AS left_sets", "binary(NULL) AS right_sets"
     )
@@ -208,6 +214,32 @@ def _links(
     )
 
 
+def _connecting_links(
+    bundles: DataFrame, members: DataFrame, candidates: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Enough of the `_links` to connect the same sets as all of them.
+
+    Each bundle first meets just its earliest candidate. Of the other pairs, those whose sets all
+    lie in one component by then cannot connect anything more.
+    """
+    earliest = materialize(candidates.groupBy("right").agg(F.min("left").alias("left")))
+    links = materialize(_links(bundles, members, earliest, threshold))
+    labels = connected_components(links.selectExpr("set_id AS src", "anchor AS dst"))
+    spans = (
+        bundles.select("bundle")
+        .join(members, "bundle", "left")
+        .selectExpr("bundle", "coalesce(set_id, bundle) AS id")
+        .join(labels, "id", "left")
+        .groupBy("bundle")
+        .agg(*[F.expr(f"{end}(coalesce(component, id)) AS {end}") for end in ("min", "max")])
+    )
+    untried = candidates.join(earliest, ["left", "right"], "left_anti")
+    undecided = join_both_ends(untried, materialize(spans), "bundle", _ENDS).where(
+        "least(left_min, right_min) < greatest(left_max, right_max)"
+    )
+    return links.union(_links(bundles, members.limit(0), materialize(undecided), threshold))
+
+
 def _set_results(sets: DataFrame, links: DataFrame) -> DataFrame:
     """The `component_id` and `n_links` of the documents with each fingerprint."""
     edges = links.where("set_id <> anchor").selectExpr("set_id AS src", "anchor AS dst")

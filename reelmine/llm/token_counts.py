@@ -32,7 +32,8 @@ def count_tokens(
     Returns for every row `doc_id`, `n_tokens`, `n_crossing` (the tokens that needed the rule) and
     `sections`, as `name, length, n_tokens`. A null text is empty. A null list has no sections, a
     null or negative length is 0, and sections stop at the end of the text. Repeated rows are
-    counted each, and other columns are ignored.
+    counted each, and other columns are ignored. A very long text is held whole by one worker, and
+    an empty table gives no rows.
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {RULES}, not {rule!r}")

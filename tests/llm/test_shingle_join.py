@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from reelmine.llm import budgets
+from reelmine.llm import budgets, shingle_join
 from reelmine.llm.shingle_join import drop_near_duplicates, similar_documents
 from tests.llm.corpus import AWKWARD_TEXTS, CLASHING, FILLER, edited, is_similar, prose, shingles_of
 from tests.support.comparison import assert_same_rows, rows_of
@@ -56,6 +56,22 @@ def test_every_link_is_found_and_counted(spark, configure, width, percent, limit
     assert max(links for *_, links in expected) > 40
     docs = frame(spark, [(*row, *FILLER) for row in rows], SCHEMA)
     assert_same_rows(similar_documents(docs, width, percent / 100), expected)
+    uncounted = similar_documents(docs, width, percent / 100, count_links=False)
+    assert_same_rows(uncounted, [row[:-1] for row in expected])
+
+
+def test_a_group_of_near_copies_takes_about_one_comparison_a_bundle(spark, configure, monkeypatch):
+    configure({budgets.BUNDLE_SETS.setting: 10})
+    text, compared, links = prose(random.Random(1), 200), [], shingle_join._links
+
+    def counted(bundles, members, candidates, threshold):
+        compared.append(candidates.count())
+        return links(bundles, members, candidates, threshold)
+
+    monkeypatch.setattr(shingle_join, "_links", counted)
+    docs = frame(spark, [(n, f"{text} copy{n}") for n in range(1_000)], SCHEMA)
+    assert rows_of(drop_near_duplicates(docs).select("doc_id")) == [(0,)]
+    assert 90 < sum(compared) < 130
 
 
 def test_the_first_of_each_group_stays_with_its_columns(spark):
