@@ -2,47 +2,77 @@
 
 Each stage takes `(spark, docs, sf_dir)`. Its result is stored as Parquet and read again by the
 next one, so a lost executor costs part of one stage at most.
+
+In every stage an empty table gives an empty table, and a very long text is worked on whole, by one
+worker. All but the last return the columns that they were given, whatever these are called.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.llm.language import drop_unidentified, learn_profiles
-from reelmine.llm.line_dedup import remove_repeated_lines
+from reelmine.llm.language import Profiles, drop_unidentified, learn_profiles
+from reelmine.llm.line_dedup import without_repeated_lines
 from reelmine.llm.packing import pack_documents
 from reelmine.llm.queries import training_mix
 from reelmine.llm.shingle_join import drop_near_duplicates
 from reelmine.llm.tables import read_table
-from reelmine.plans.staging import materialize
+from reelmine.plans.staging import materialize, release
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the languages that the corpus is labeled with."""
-    return drop_unidentified(docs, learn_profiles(docs))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, profiles: Profiles | None = None
+) -> DataFrame:
+    """Drop the documents that resemble none of the `profiles`, by default learned from `lang`.
+
+    A text that is null or has no letter goes. A null `lang` teaches nothing, but its text is judged
+    like any other, and so is each of some repeated rows. If nothing can be learned there is no
+    ground to reject a text with letters: these all stay, with a warning.
+    """
+    profiles = profiles or learn_profiles(docs)
+    if profiles.languages:
+        return drop_unidentified(docs, profiles)
+    unjudged = docs.where(F.col("text").rlike(r"\p{L}"))
+    if not unjudged.isEmpty():
+        warnings.warn("no text has a lang to learn from, so no language is rejected", stacklevel=2)
+    return unjudged
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier one, and the documents that lose them all."""
-    return (
-        remove_repeated_lines(docs)
-        .where("n_removed = 0 OR n_removed < n_lines")
-        .withColumn("n_chars", F.length("text").cast("bigint"))
-        .select(docs.columns)
-    )
+    """Remove the lines that nearly repeat an earlier one, and the documents that are left a stub.
+
+    A stub has under a quarter of its text left, as a near copy does; the next stage could no longer
+    tell that it was one. Of equal lines that with the smallest `doc_id` stays. Null and blank texts
+    stay, and so do rows without an id; repeated rows fare alike. `n_chars` is brought up to date.
+    """
+    kept = without_repeated_lines(docs, threshold=0.8, min_kept_share=0.25)
+    return kept.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles are 80% similar, keep the one with the smallest id."""
+    """Of documents whose five-word shingles are 80% similar, keep the one with the smallest id.
+
+    Rows without words or without an id stay, and so do all rows that repeat the id that stays.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source reaches its target."""
+    """Leave out or repeat documents so that each source reaches its target in words.
+
+    A null source is a source, and a null or blank text has no words. A hash decides between
+    documents, so reruns agree and repeated rows fare alike.
+    """
     return training_mix(docs).take(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences of 2,048."""
+    """Place the tokens of every row, even a repeated one, in sequences of 2,048.
+
+    A null or empty text is its end token alone, only longer texts are cut, and equal lengths go by
+    id. The result has one row for each piece, and of the given columns only `doc_id`.
+    """
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
@@ -59,5 +89,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder, and return the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs
