@@ -26,5 +26,7 @@ SHARD_DOCUMENTS = Budget("spark.reelmine.llm.shardDocuments", 16_384)
 BUNDLE_ITEMS = Budget("spark.reelmine.llm.bundleItems", 256)
 # Words of the shards' vocabularies that one task numbers.
 BUCKET_WORDS = Budget("spark.reelmine.llm.bucketWords", 1_000_000)
+# Bytes of labeled text whose bigrams, at most, one task adds up.
+BUCKET_TEXT = Budget("spark.reelmine.llm.bucketText", 1 << 23)
 # Entries of a language model that are broadcast; the rarer ones are looked up by a join.
 MODEL_ENTRIES = Budget("spark.reelmine.llm.modelEntries", 2_000_000)

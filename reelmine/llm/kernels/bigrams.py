@@ -5,7 +5,8 @@ a word pool their counts. A token is a 32-bit hash, and a `BOUNDARY` stands arou
 bigram's key has its first token, the *context*, in the high half; a token's own key has zero there.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,24 +27,63 @@ STEM_BYTES = 6
 SETTING_BITS = 32
 
 
-def count_bigrams(batches: Iterator[pa.RecordBatch], size: ShardSize) -> Iterator[pa.RecordBatch]:
-    """For each shard, each bigram's `count`, its `toxic` count and the bits of its `settings`."""
-    for _, docs in size.cut(batches):
-        found = [_occurrences(docs[rows]) for rows in text_ranges(docs["text"])]
-        keys, settings = map(np.concatenate, zip(*found))
+class _Counts(NamedTuple):
+    """Bigrams, each with its `count`, its `toxic` count and the bits of its `settings`."""
+
+    key: np.ndarray
+    count: np.ndarray
+    toxic: np.ndarray
+    settings: np.ndarray
+
+    @classmethod
+    def summed(cls, parts: Iterable["_Counts"]) -> "_Counts":
+        """Each bigram of some parts once, in ascending order."""
+        keys, *columns = (np.concatenate(column) for column in zip(*parts))
         order = np.argsort(keys)
-        keys, settings = keys[order], settings[order]
-        starts = run_starts(keys)
+        starts, totals = run_starts(keys[order]), (np.add, np.add, np.bitwise_or)
+        sums = (total.reduceat(column[order], starts) for total, column in zip(totals, columns))
+        return cls(keys[order[starts]], *sums)
+
+    @classmethod
+    def from_bytes(cls, packed: pa.Buffer, length: int) -> "_Counts":
+        planes = np.frombuffer(pa.decompress(packed, 32 * length, "zstd"), np.uint8)
+        key_steps, *rest = planes.reshape(4, 8, -1).transpose(0, 2, 1).copy().view("<i8")[..., 0]
+        return cls(np.cumsum(key_steps), *rest)
+
+    def to_bytes(self) -> bytes:
+        """Most counts are 1 and ascending keys lie close, so like bytes together compress well."""
+        columns = np.stack([np.diff(self.key, prepend=0), *self[1:]]).astype("<i8", copy=False)
+        planes = columns.view(np.uint8).reshape(4, -1, 8).transpose(0, 2, 1)
+        return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def count_bigrams(
+    batches: Iterator[pa.RecordBatch], size: ShardSize, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Count each shard's bigrams, and pack the `counts` for the `bucket` that adds them up."""
+    for _, docs in size.cut(batches):
+        counts = _Counts.summed(_count(docs[rows]) for rows in text_ranges(docs["text"]))
+        bucket = (mix(counts.key.view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(bucket, kind="stable")
+        parcels = np.split(order, run_starts(bucket[order]))[1:]
         yield pa.record_batch(
             {
-                "key": keys[starts].view(np.int64),
-                "count": np.diff(starts, append=len(keys)),
-                "toxic": np.add.reduceat(settings >= SETTING_BITS, starts, dtype=np.int64),
-                "settings": np.bitwise_or.reduceat(1 << settings.astype(np.int64), starts),
+                "bucket": np.array([bucket[some[0]] for some in parcels], np.int32),
+                "length": [len(some) for some in parcels],
+                "counts": [_Counts(*(row[some] for row in counts)).to_bytes() for some in parcels],
             }
         )
 
 
+def add_up_bucket(parcels: pa.Table) -> pa.Table:
+    """The totals of one bucket's bigrams over all shards."""
+    parts = (
+        _Counts.from_bytes(packed.as_buffer(), length.as_py())
+        for packed, length in zip(parcels["counts"], parcels["length"])
+    )
+    return pa.Table.from_batches(pa.table(_Counts.summed(parts)._asdict()).to_batches(1 << 16))
+
+
 def spread_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each `key` as the hash under which a Bloom filter knows it."""
     for batch in batches:
@@ -90,12 +130,13 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, bounds + np.arange(len(bounds))
 
 
-def _occurrences(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The key of each bigram, and the bit for its setting, counted on for a toxic text."""
+def _count(docs: pa.RecordBatch) -> _Counts:
     tokens, bounds = _tokens(docs["text"])
     contexts = np.roll(tokens, 1)
     before = np.roll(tokens, 2) * (contexts != BOUNDARY)
     after = np.roll(tokens, -1) * (tokens != BOUNDARY)
     is_toxic = np.repeat(docs["is_toxic"].to_numpy(zero_copy_only=False), np.diff(bounds))
-    settings = ((before + after) % SETTING_BITS).astype(np.uint8)
-    return contexts << 32 | tokens, settings + is_toxic * np.uint8(SETTING_BITS)
+    toxic = is_toxic.astype(np.int64)
+    settings = 1 << ((before + after) % SETTING_BITS).view(np.int64) + toxic * SETTING_BITS
+    keys = (contexts << 32 | tokens).view(np.int64)
+    return _Counts.summed([_Counts(keys, np.ones_like(keys), toxic, settings)])

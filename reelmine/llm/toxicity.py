@@ -29,7 +29,7 @@ from reelmine.llm import budgets
 from reelmine.llm.kernels import bigrams as kernel
 from reelmine.llm.text import shard_size, unwrap, valid_text
 from reelmine.plans.bloom import broadcast_filter
-from reelmine.plans.joins import skew_safe_join, spread
+from reelmine.plans.joins import skew_safe_join
 from reelmine.plans.ordering import numbered
 from reelmine.plans.staging import empty_table, materialize, materialize_counted, measure, release
 
@@ -60,18 +60,12 @@ class Smoothing:
 
     def leaning(self, toxic: Column, count: Column, expected: Column) -> Column:
         """1 or -1 if `toxic` of `count` is clearly over or under the `expected` share, else 0."""
-
-        def evidence_beyond(factor: float) -> Column:
-            limit = factor * expected / (factor * expected + 1 - expected)
-            sides = ((toxic, limit), (count - toxic, 1 - limit))
-            terms = [F.when(n > 0, n * F.ln(n / (count * p))).otherwise(0.0) for n, p in sides]
-            return F.signum(toxic / count - limit) * sum(terms)
-
-        return (
-            F.when(evidence_beyond(self.min_odds_ratio) >= self.min_evidence, 1)
-            .when(evidence_beyond(1 / self.min_odds_ratio) <= -self.min_evidence, -1)
-            .otherwise(0)
-        )
+        ratio = self.min_odds_ratio
+        lowest, highest = (odds / (odds + 1 / expected - 1) for odds in (1 / ratio, ratio))
+        nearest = F.least(F.greatest(toxic / count, lowest), highest)
+        sides = ((toxic, nearest), (count - toxic, 1 - nearest))
+        evidence = sum(F.when(n > 0, n * F.ln(n / (count * p))).otherwise(0.0) for n, p in sides)
+        return (evidence >= self.min_evidence).cast("int") * F.signum(toxic - count * expected)
 
 
 @dataclass(frozen=True)
@@ -99,13 +93,20 @@ class ToxicityModel:
         empty, and repeated rows count each. From an empty table, or from a single class, the two
         models come out equal and only the prior counts.
         """
+        examples, (size,) = measure(
+            labeled.where("toxic IN (0, 1)").select(
+                valid_text("text").alias("text"), F.expr("toxic = 1 AS is_toxic")
+            ),
+            size="sum(octet_length(text) + 1)",
+        )
         bigrams, corpus = measure(
-            _count_bigrams(labeled),
+            _count_bigrams(examples, size),
             types="count(*)",
             toxic_types="sum(toxic / count)",
             texts=f"sum(if(context = {kernel.BOUNDARY}, count, 0))",
             toxic_texts=f"sum(if(context = {kernel.BOUNDARY}, toxic, 0))",
         )
+        release(examples)
         toxic_texts, texts = corpus.toxic_texts or 0, corpus.texts or 0
         prior = math.log((toxic_texts + 0.5) / (texts - toxic_texts + 1))
         if toxic_texts in (0, texts):
@@ -191,7 +192,9 @@ class _Estimate:
     def entries(self, bigrams: DataFrame, words: DataFrame, totals: dict[str, float]) -> DataFrame:
         """Split ln(P_toxic(w | v) / P_ordinary(w | v)) into what w, v and the two together add."""
         marked_words = materialize(words.where("share IS NOT NULL"))
-        bigrams = self._by_class(bigrams, marked_words)
+        repeated = materialize(self._with_shares(bigrams.where("count > 1"), marked_words))
+        single = bigrams.where("count = 1").select("context", "word", "count", F.lit(None))
+        bigrams = repeated.union(single).withColumns(self._class_counts())
         contexts = materialize(
             bigrams.groupBy("context")
             .agg(
@@ -201,7 +204,7 @@ class _Estimate:
             )
             .where("backoff < count")
         )
-        marked = bigrams.where("count > 1 AND share IS NOT NULL").drop("share")
+        marked = bigrams.where("share IS NOT NULL").drop("share")
         marked = skew_safe_join(marked, contexts.select("context", "backoff"), "context")
         marked = skew_safe_join(marked, words.drop("count"), "word")
 
@@ -218,8 +221,8 @@ class _Estimate:
             .agg(F.sum("value").alias("value"), F.max("count").alias("count"))
         )
 
-    def _by_class(self, bigrams: DataFrame, marked_words: DataFrame) -> DataFrame:
-        """Give each bigram its `share` and its discounted count in each class.
+    def _with_shares(self, bigrams: DataFrame, marked_words: DataFrame) -> DataFrame:
+        """`context, word, count, share`; the toxic share is null where nothing speaks for one.
 
         It has a share of its own only if its distinct settings lean the same way as its counts.
         Otherwise the ordinary phrases of one much copied toxic text would all become toxic.
@@ -227,11 +230,9 @@ class _Estimate:
         expected = F.coalesce("share", F.lit(self.toxic_share))
         by_counts = self.smoothing.leaning(F.col("toxic"), F.col("count"), expected)
         by_settings = self.smoothing.leaning(F.col("toxic_settings"), F.col("settings"), expected)
-        is_marked = (F.col("count") > 1) & (by_counts * by_settings > 0)
-        return (
-            skew_safe_join(bigrams, marked_words.select("word", "share"), "word", "left")
-            .withColumn("share", F.coalesce(F.when(is_marked, _smoothed_share(expected)), "share"))
-            .withColumns(self._class_counts())
+        own_share = F.when(by_counts * by_settings > 0, _smoothed_share(expected))
+        return skew_safe_join(bigrams, marked_words.select("word", "share"), "word", "left").select(
+            "context", "word", "count", F.coalesce(own_share, "share").alias("share")
         )
 
     def _class_counts(self) -> dict[str, Column]:
@@ -243,26 +244,23 @@ class _Estimate:
         }
 
 
-def _count_bigrams(labeled: DataFrame) -> DataFrame:
-    """Each `context, word` with its `count`, its distinct `settings`, and the toxic part of each."""
-    count = partial(kernel.count_bigrams, size=shard_size(labeled.sparkSession))
-    by_shard = (
-        labeled.where("toxic IN (0, 1)")
-        .select(valid_text("text").alias("text"), F.expr("toxic = 1 AS is_toxic"))
-        .mapInArrow(count, "key bigint, count bigint, toxic bigint, settings bigint")
-    )
-    # A shard's rows are sums already, so Spark would gain nothing by summing before the shuffle.
+def _count_bigrams(examples: DataFrame, text_bytes: int | None) -> DataFrame:
+    """Each `context, word` with its `count` and distinct `settings`, and the toxic part of each."""
+    spark = examples.sparkSession
+    buckets = budgets.BUCKET_TEXT.tasks_for(spark, text_bytes)
+    count = partial(kernel.count_bigrams, size=shard_size(spark), buckets=buckets)
     return (
-        spread(by_shard, "key")
-        .groupBy("key")
-        .agg(*map(F.expr, ("sum(count) count", "sum(toxic) toxic", "bit_or(settings) AS bits")))
+        examples.mapInArrow(count, "bucket int, length bigint, counts binary")
+        .repartitionById(buckets, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(kernel.add_up_bucket, "key long, count long, toxic long, settings long")
         .selectExpr(
             "shiftrightunsigned(key, 32) AS context",
             f"key & {(1 << 32) - 1} AS word",
             "count",
             "toxic",
-            "bit_count(bits) AS settings",
-            f"bit_count(shiftrightunsigned(bits, {kernel.SETTING_BITS})) AS toxic_settings",
+            "bit_count(settings) AS settings",
+            f"bit_count(shiftrightunsigned(settings, {kernel.SETTING_BITS})) AS toxic_settings",
         )
     )
 
