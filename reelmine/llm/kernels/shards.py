@@ -38,8 +38,10 @@ class ShardSize(NamedTuple):
 
 def dictionary_encode(words: Iterable[pa.Array]) -> tuple[pa.StringArray, np.ndarray]:
     """The distinct words of some arrays, and for each of their words its position among these."""
-    encoded = pa.concat_arrays(list(words)).dictionary_encode()
-    return encoded.dictionary, encoded.indices.to_numpy()
+    chunks = pa.chunked_array(words, pa.string()).dictionary_encode().chunks
+    if not chunks:
+        return pa.array([], pa.string()), np.zeros(0, np.int32)
+    return chunks[-1].dictionary, np.concatenate([chunk.indices for chunk in chunks])
 
 
 def rows_of(schema: pa.Schema, **columns: pa.Array | np.ndarray | int) -> pa.RecordBatch:

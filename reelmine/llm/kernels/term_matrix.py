@@ -1,6 +1,7 @@
 """The steps from a shard's texts, through the corpus-wide dictionary, to its sparse matrix."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,14 +43,8 @@ def coded_schema(document: pa.DataType) -> pa.Schema:
 def encode_shards(batches: Iterator[pa.RecordBatch], size: ShardSize) -> Iterator[pa.RecordBatch]:
     """Replace each word by its *code*, which is its place in the vocabulary of its shard."""
     for shard, docs in size.cut(batches):
-        lengths, found = np.zeros(len(docs), int), []
-        for rows in text_ranges(docs["text"]):
-            words = Words.of(docs["text"][rows])
-            lengths[rows] = words.counts()
-            found.append(words.strings())
-        vocabulary, codes = dictionary_encode(found)
+        vocabulary, packed = _encode(docs["text"])
         schema = coded_schema(docs["document"].type)
-        packed = [_pack(own) for own in np.split(codes, np.cumsum(lengths)[:-1])]
         yield rows_of(
             schema, shard=shard, row=np.arange(len(docs)), document=docs["document"], codes=packed
         )
@@ -94,37 +89,57 @@ def number_words(pieces: pa.Table, buckets: int) -> pa.Table:
     return pa.Table.from_batches([answers, dictionary])
 
 
-def compress_rows(docs: pa.Table, numbering: pa.Table) -> pa.Table:
+class SparseRows(NamedTuple):
     """One shard as a compressed sparse row matrix, whose columns are the dictionary's ids."""
-    docs = docs.sort_by("row")
-    id_of_code = np.zeros(len(flatten(numbering["codes"])), np.int64)
-    id_of_code[flatten(numbering["codes"])] = flatten(numbering["term_ids"])
-    codes = [_unpack(own) for own in docs["codes"].to_pylist()]
-    row_keys = np.arange(len(docs) + 1) << _TERM_BITS
-    entries = np.repeat(row_keys[:-1], list(map(len, codes))) | id_of_code[np.concatenate(codes)]
-    entries, counts = np.unique(entries, return_counts=True)
-    arrays = {
-        "row_bounds": np.searchsorted(entries, row_keys).astype(np.int32),
-        "term_ids": entries & ((1 << _TERM_BITS) - 1),
-        "counts": counts.astype(np.int32),
-    }
+
+    row_bounds: np.ndarray
+    term_ids: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, docs: pa.Table, numbering: pa.Table) -> "SparseRows":
+        """Translate the documents' codes and count them, a few rows at a time."""
+        packed = docs["codes"].take(pc.sort_indices(docs["row"])).combine_chunks()
+        id_of_code = flatten(numbering["term_ids"])[np.argsort(flatten(numbering["codes"]))]
+        parts = []
+        for rows in text_ranges(packed):
+            codes = [_unpack(own) for own in packed[rows].to_pylist()]
+            row_keys = np.repeat(np.arange(len(codes)) << _TERM_BITS, list(map(len, codes)))
+            entries, counts = np.unique_counts(row_keys | id_of_code[np.concatenate(codes)])
+            lengths = np.bincount(entries >> _TERM_BITS, minlength=len(codes))
+            parts.append((lengths, entries & ((1 << _TERM_BITS) - 1), counts.astype(np.int32)))
+        lengths, term_ids, counts = map(np.concatenate, zip(*parts))
+        return cls(bounds_of(lengths).astype(np.int32), term_ids, counts)
+
+
+def list_shard(docs: pa.Table, numbering: pa.Table) -> pa.Table:
+    """The `shard` and its three arrays, as one row."""
+    arrays = SparseRows.of(docs, numbering)._asdict()
     one_row = {name: list_column(each, np.array([0, len(each)])) for name, each in arrays.items()}
     return pa.table({"shard": docs["shard"][:1], **one_row})
 
 
-def measure_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sum of each row of each matrix as `n_words`, and its nonzero entries as `n_distinct`."""
-    for batch in batches:
-        for shard, bounds, counts in zip(batch["shard"], batch["row_bounds"], batch["counts"]):
-            bounds = bounds.values.to_numpy()
-            yield pa.record_batch(
-                {
-                    "shard": pa.repeat(shard, len(bounds) - 1),
-                    "row": np.arange(len(bounds) - 1, dtype=np.int32),
-                    "n_words": run_totals(counts.values.to_numpy(), bounds),
-                    "n_distinct": np.diff(bounds).astype(np.int64),
-                }
-            )
+def measure_shard(docs: pa.Table, numbering: pa.Table) -> pa.Table:
+    """The sum of each `row` of a shard as `n_words`, and its nonzero entries as `n_distinct`."""
+    matrix = SparseRows.of(docs, numbering)
+    return pa.table(
+        {
+            "shard": docs["shard"],
+            "row": np.arange(len(docs), dtype=np.int32),
+            "n_words": run_totals(matrix.counts, matrix.row_bounds),
+            "n_distinct": np.diff(matrix.row_bounds).astype(np.int64),
+        }
+    )
+
+
+def _encode(texts: pa.Array) -> tuple[pa.StringArray, list[bytes]]:
+    lengths, found = np.zeros(len(texts), int), []
+    for rows in text_ranges(texts):
+        words = Words.of(texts[rows])
+        lengths[rows] = words.counts()
+        found.append(words.strings())
+    vocabulary, codes = dictionary_encode(found)
+    return vocabulary, [_pack(own) for own in np.split(codes, np.cumsum(lengths)[:-1])]
 
 
 def _pack(codes: np.ndarray) -> bytes:

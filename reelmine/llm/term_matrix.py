@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
@@ -27,13 +27,12 @@ class TermMatrix:
     Attributes:
         rows: `shard, row, document`: where each document lies, and the columns kept for it.
         dictionary: `term_id, word`, once for each word of the corpus.
-        shards: `shard, row_bounds, term_ids, counts`, in compressed sparse row form: a document's
-            ascending ids and their counts lie between two neighboring bounds.
+        coded: each shard's encoded documents, grouped with the ids of its codes.
     """
 
     rows: DataFrame
     dictionary: DataFrame
-    shards: DataFrame
+    coded: PandasCogroupedOps
 
     @classmethod
     def of(cls, docs: DataFrame, *kept: Column | str) -> "TermMatrix":
@@ -55,27 +54,30 @@ class TermMatrix:
             ),
             words="sum(array_size(words))",
         )
-        numbering = materialize(
-            _number_words(coded.where("words IS NOT NULL"), vocabularies.words)
-        )
+        numbering = materialize(_number_words(coded.where("words IS NOT NULL"), vocabularies.words))
         documents = coded.where("document IS NOT NULL")
-        shards = (
-            spread_groups(documents.select("shard", "row", "codes"), "shard")
-            .cogroup(spread_groups(numbering.where("shard IS NOT NULL").drop("words"), "shard"))
-            .applyInArrow(
-                kernel.compress_rows,
-                "shard bigint, row_bounds array<int>, term_ids array<bigint>, counts array<int>",
-            )
-        )
+        codes = spread_groups(documents.select("shard", "row", "codes"), "shard")
+        ids = spread_groups(numbering.where("shard IS NOT NULL").drop("words"), "shard")
         dictionary = numbering.where("shard IS NULL").selectExpr(
             "inline(arrays_zip(term_ids, words)) AS (term_id, word)"
         )
-        return cls(documents.select("shard", "row", "document"), dictionary, shards)
+        return cls(documents.select("shard", "row", "document"), dictionary, codes.cogroup(ids))
+
+    def shards(self) -> DataFrame:
+        """`shard, row_bounds, term_ids, counts`: each shard in compressed sparse row form.
+
+        A document's ascending ids and their counts lie between two neighboring bounds.
+        """
+        schema = "shard bigint, row_bounds array<int>, term_ids array<bigint>, counts array<int>"
+        return self.coded.applyInArrow(kernel.list_shard, schema)
 
     def row_sizes(self) -> DataFrame:
-        """Each `document` with its row's sum, `n_words`, and its nonzero entries, `n_distinct`."""
-        sizes = self.shards.drop("term_ids").mapInArrow(
-            kernel.measure_rows, "shard bigint, row int, n_words bigint, n_distinct bigint"
+        """Each `document` with its row's sum, `n_words`, and its nonzero entries, `n_distinct`.
+
+        They are read off a shard's matrix in the task that builds it.
+        """
+        sizes = self.coded.applyInArrow(
+            kernel.measure_shard, "shard bigint, row int, n_words bigint, n_distinct bigint"
         )
         # Spark cannot foresee how many rows the shards unfold into, and might broadcast them.
         return self.rows.join(sizes.hint("merge"), ["shard", "row"]).drop("shard", "row")

@@ -55,7 +55,7 @@ def test_the_matrix_holds_every_word_count_under_one_dictionary(spark, small_sha
     word_of = mapping_of(matrix.dictionary)
     assert sorted(word_of.values()) == sorted({word for text in TEXTS for word in words_of(text)})
 
-    shards, found = matrix.shards.collect(), {}
+    shards, found = matrix.shards().collect(), {}
     for shard, bounds, term_ids, counts in shards:
         for row, (start, end) in enumerate(pairwise(bounds)):
             assert term_ids[start:end] == sorted(set(term_ids[start:end]))
