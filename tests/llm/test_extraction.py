@@ -69,9 +69,11 @@ INSIDE = {
 # Whole pages in the manner of common publishing systems, which the training layouts do not imitate.
 OTHER_SYSTEMS = [
     f"<div id=mw-head>{LINKS}</div><div class=mw-body><div class=mw-parser-output>{STORY}</div>"
-    f"<div id=catlinks>{LINKS}</div></div><div id=mw-panel>{LINKS}</div><ul id=footer-info><li>Free",
+    f"<div id=catlinks>{LINKS}</div></div><div id=mw-panel>{LINKS}</div>"
+    "<ul id=footer-info><li>Free",
     f"<div class=wy-grid-for-nav><nav>{LINKS * 4}</nav><section class=wy-nav-content-wrap><div "
-    f"class=rst-content><div role=main>{STORY}</div><footer>Built by hand.</footer></div></section>",
+    f"class=rst-content><div role=main>{STORY}</div><footer>Built by hand.</footer></div>"
+    "</section>",
     f"<div class='flex px-4'>{LINKS}</div><div class='mx-auto max-w-3xl'><div class='mt-8 text-lg'>"
     f"{STORY}</div><div class='mt-4 border-t'>{LINKS}</div></div><div class=text-xs>Imprint</div>",
     f"<app-root><app-nav-bar>{LINKS}</app-nav-bar><app-story-view>{STORY}</app-story-view>"
@@ -134,7 +136,8 @@ def test_a_name_is_learned_from_text_that_recurs_across_pages(spark):
 
 def test_all_rows_and_columns_stay(spark, extractor):
     html = "<article><h1>Caf&eacute; &#x1F642;</h1></article>"
-    extracted = extract_main_text(frame(spark, [(None, html, "x", "y", "z")] * 2, SCHEMA), extractor)
+    pages = frame(spark, [(None, html, "x", "y", "z")] * 2, SCHEMA)
+    extracted = extract_main_text(pages, extractor)
     assert rows_of(extracted) == [(None, html, "Café 🙂", "y", "z", 6)] * 2
     assert rows_of(extract_main_text(frame(spark, [], SCHEMA), extractor)) == []
 

@@ -3,9 +3,13 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from reelmine.llm.quality import SIGNALS, judge_documents, shrunk_failure_rates, url_host
+from reelmine.llm.queries import quality_verdicts
+from reelmine.llm.tables import SCHEMAS
+from reelmine.sources.tables import table_path
 from tests.llm.corpus import AWKWARD_TEXTS, CLASHING, FILLER, prose, words_of
 from tests.support.comparison import assert_same_rows, mapping_of, rows_of
 from tests.support.frames import frame
@@ -54,6 +58,26 @@ def test_a_host_is_rejected_on_evidence_but_not_on_bad_luck(spark):
     assert verdicts == {f"{host}.example": host != "spam" for host in outcomes}
 
 
+def test_the_query_judges_hosts_as_a_plain_analysis_of_variance_does(spark, tmp_path):
+    chance = np.random.default_rng(9)
+    hosts = [chance.random(chance.integers(1, 40)) < chance.beta(2, 3) for _ in range(50)]
+    outcomes, sizes = np.concatenate(hosts), np.array(list(map(len, hosts)))
+    between = sum(len(own) * (own.mean() - outcomes.mean()) ** 2 for own in hosts) / 49
+    within = sum(len(own) * own.var() for own in hosts) / (len(outcomes) - 50)
+    typical = (sizes.sum() - sizes @ sizes / sizes.sum()) / 49
+    strength = (between + (typical - 1) * within) / (between - within) - 1
+    rates = [(own.sum() + strength * outcomes.mean()) / (len(own) + strength) for own in hosts]
+
+    good = " ".join(f"word{number}" for number in range(30))
+    docs = list(enumerate((host, bool(fails)) for host, own in enumerate(hosts) for fails in own))
+    rows = [(n, "short" if fails else good, "en", f"host{host}") for n, (host, fails) in docs]
+    frame(spark, rows, SCHEMAS["documents"]).write.parquet(table_path(str(tmp_path), "documents"))
+    expected = [(n, rates[host], not fails and rates[host] <= 0.5) for n, (host, fails) in docs]
+    assert any(not fails and rates[host] > 0.5 for _, (host, fails) in docs)
+    judged = quality_verdicts(spark, str(tmp_path))
+    assert_same_rows(judged.select("doc_id", "host_rate", "kept"), expected)
+
+
 def test_the_fitted_prior_is_the_one_that_the_rates_were_drawn_from(spark):
     chance = random.Random(4)
     rates = [chance.betavariate(2, 8) for _ in range(3_000)]

@@ -84,6 +84,27 @@ def test_packed_sequences_hold_every_document_with_little_waste(spark):
     assert rows_of(pack_documents(docs.repartition(3), 64, pool_documents=250)) == rows_of(packed)
 
 
+def test_one_pool_is_filled_as_by_plain_best_fit_decreasing(spark):
+    chance = random.Random(5)
+    lengths, fills = [chance.randint(1, 64) for _ in range(500)], []
+    for length in sorted(lengths, reverse=True):
+        if tightest := max((fill for fill in fills if fill + length <= 64), default=0):
+            fills.remove(tightest)
+        fills.append(tightest + length)
+    docs = frame(spark, [(n, " a" * (length - 1)) for n, length in enumerate(lengths)], SCHEMA)
+    sequences = pack_documents(docs, capacity=64).groupBy("sequence_id").sum("length")
+    assert sorted(fill for _, fill in rows_of(sequences)) == sorted(fills)
+
+
+def test_a_text_longer_than_a_chunk_is_counted_and_packed_whole(spark):
+    text = prose(random.Random(6), 150_000)
+    ids = plain_tokenizer().encode(text, add_special_tokens=False).ids
+    docs = frame(spark, [(1, text)], SCHEMA)
+    assert count_tokens(docs, lead_and_paragraphs("text")).first().n_tokens == len(ids)
+    pieces = b"".join(piece for _, piece in rows_of(pack_documents(docs)["piece", "token_ids"]))
+    assert np.frombuffer(pieces, "<u4").tolist() == [*ids, 0]
+
+
 @pytest.mark.parametrize("rule", RULES)
 def test_each_token_goes_to_the_section_that_the_rule_names(spark, rule):
     chance, tokenizer = random.Random(2), plain_tokenizer()
