@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelmine.kernels.arrays import tables_of
+from reelmine.kernels.arrays import flatten, tables_of
 from reelmine.kernels.search import LocalGraph, edge_credit
 
 
@@ -85,9 +85,7 @@ def bisect(edges: pa.Table) -> pa.Table:
     everyone = np.arange(len(graph.ids))
     halves = np.zeros_like(everyone)
     while not halves.any():
-        billionths = np.floor(edge_credit(graph, everyone, by_paths=True) * 10**9 + 0.5)
-        central = billionths.argmax()
-        graph = LocalGraph(graph.ids, np.delete(graph.src, central), np.delete(graph.dst, central))
+        graph = _without_central_edge(graph, edge_credit(graph, everyone, by_paths=True))
         halves = smallest_connected(graph)
     return pa.table(
         {
@@ -99,6 +97,44 @@ def bisect(edges: pa.Table) -> pa.Table:
     )
 
 
+def score_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each copy of a component the `credit` from its `share` of the roots.
+
+    Extended precision travels as two doubles for each edge. Only the first copy keeps its edges.
+    """
+    for batch in batches:
+        for row in (batch[n : n + 1] for n in range(len(batch))):
+            share, shares = row["share"][0].as_py(), row["shares"][0].as_py()
+            credit = np.zeros(0, np.longdouble)
+            if not row["halves"][0].is_valid:
+                graph = _packed_graph(row)
+                credit = edge_credit(graph, np.arange(share, len(graph.ids), shares), by_paths=True)
+            if share:
+                no_edges = pa.nulls(1, row["edges"].type)
+                row = row.set_column(row.column_names.index("edges"), "edges", no_edges)
+            rounded = credit.astype(np.float64)
+            both = np.concatenate([rounded, (credit - rounded).astype(np.float64)])
+            yield row.append_column("credit", pa.array([both], pa.list_(pa.float64())))
+
+
+def remove_central(copies: pa.Table) -> pa.Table:
+    """Add up a component's `score_shares` and remove one edge; if it falls apart, list `halves`."""
+    copies = copies.sort_by("share")
+    component = copies.drop_columns(["share", "credit"])[:1]
+    if component["halves"][0].is_valid:
+        return component
+    graph = _packed_graph(component)
+    credit = flatten(copies["credit"]).reshape(-1, len(graph.src)).sum(0, dtype=np.longdouble)
+    ids, src, dst = graph = _without_central_edge(graph, credit)
+    changed = {"edges": pa.StructArray.from_arrays([ids[src], ids[dst]], ["src", "dst"])}
+    if (halves := smallest_connected(graph)).any():
+        changed["halves"] = pa.StructArray.from_arrays([ids, ids[halves]], ["id", "community"])
+    for name, rows in changed.items():
+        listed = pa.ListArray.from_arrays([0, len(rows)], rows)
+        component = component.set_column(component.column_names.index(name), name, listed)
+    return component
+
+
 def smallest_connected(graph: LocalGraph) -> np.ndarray:
     """For each vertex, the position of the first vertex that it is connected to."""
     leader = np.arange(len(graph.ids))
@@ -112,6 +148,15 @@ def smallest_connected(graph: LocalGraph) -> np.ndarray:
     return leader
 
 
+def _packed_graph(row: pa.RecordBatch | pa.Table) -> LocalGraph:
+    return LocalGraph.of(pa.Table.from_struct_array(row["edges"][0].values))
+
+
+def _without_central_edge(graph: LocalGraph, credit: np.ndarray) -> LocalGraph:
+    central = np.floor(credit * 10**9 + 0.5).argmax()
+    return LocalGraph(graph.ids, np.delete(graph.src, central), np.delete(graph.dst, central))
+
+
 def _vertex_masses(graph: LocalGraph, edges: pa.Table) -> np.ndarray:
     mass = np.zeros(len(graph.ids), np.int64)
     mass[graph.src] = edges["src_mass"].to_numpy()

@@ -21,11 +21,17 @@ def can_overlap(pairs: Columns, min_shared: int, ratio: tuple[int, int]) -> np.n
 
 
 def most_similar(pairs: Columns, limit: int) -> np.ndarray:
-    """Keep each left set's `limit` partners of highest Jaccard similarity, and any ties."""
+    """Keep each left set's `limit` partners of highest Jaccard similarity, and any ties.
+
+    A pair may share further members that were not counted: no more than the left set has `listed`,
+    nor than the right one has `unseen`. It is kept if those could put it among the best.
+    """
     shared = pairs["shared"] + np.bitwise_count(pairs["left_giants"] & pairs["right_giants"])
-    similarity = shared / (pairs["left_size"] + pairs["right_size"] - shared)
+    at_most = shared + np.minimum(pairs.get("left_listed", 0), pairs.get("right_unseen", 0))
     starts = run_starts(pairs["left_id"])
-    lengths = np.diff(starts, append=len(similarity))
+    lengths = np.diff(starts, append=len(shared))
     # One plain sort ranks all sets' partners, since a similarity never outweighs the set's number.
-    keys = np.repeat(np.arange(len(starts)), lengths) - similarity / 2
-    return keys <= np.repeat(np.sort(keys)[starts + np.minimum(lengths, limit) - 1], lengths)
+    numbers = np.repeat(np.arange(len(starts)), lengths)
+    sizes = pairs["left_size"] + pairs["right_size"]
+    sure, possible = (numbers - common / (sizes - common) / 2 for common in (shared, at_most))
+    return possible <= np.repeat(np.sort(sure)[starts + np.minimum(lengths, limit) - 1], lengths)

@@ -6,38 +6,84 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.kernels.clustering import bisect
+from reelmine.kernels.clustering import bisect, remove_central, score_shares
 from reelmine.operators.graph.adjacency import arcs
 from reelmine.operators.graph.betweenness import edge_betweenness
 from reelmine.operators.graph.components import ComponentGraph, label_all
 from reelmine.plans import budgets
-from reelmine.plans.joins import skew_safe_join, spread_groups, union_all
+from reelmine.plans.joins import skew_safe_join, spread, spread_groups, union_all
 from reelmine.plans.ordering import top_per_group
-from reelmine.plans.staging import materialize, materialize_counted, release, stores_only_result
+from reelmine.plans.staging import (
+    materialize,
+    materialize_counted,
+    measure,
+    release,
+    stores_only_result,
+)
 
 log = logging.getLogger(__name__)
 
 _EDGE = ["src", "dst"]
 _SCHEMA = "id bigint, component bigint, community bigint, edges_removed bigint"
+# Removals that run as one query before the components are stored.
+_CHAINED_REMOVALS = 4
 
 
 def bisect_components(graph: ComponentGraph) -> DataFrame:
     """Cut every component in two, as `id, component, community, edges_removed`.
 
     A component loses its edge of highest textbook betweenness until it falls apart. Scores are
-    rounded to nine decimals, and ties go by `src`, then `dst`. A small component runs through all
-    of its removals in one task; the large ones advance together, one removal each per pass.
+    rounded to nine decimals, and ties go by `src`, then `dst`.
+
+    All components advance together, one removal each per pass, and the roots of each are spread
+    over tasks. Only one that is rescored faster than it could be shuffled stays in a single task.
     """
-    limit = budgets.CLUSTER_EDGES.get(graph.edges.sparkSession)
-    small = graph.edges.where(f"edge_count <= {limit}").select("component", "src", "dst")
-    finished = [spread_groups(small, "component").applyInArrow(bisect, _SCHEMA)]
+    spark = graph.edges.sparkSession
+    limit = budgets.CLUSTER_EDGES.get(spark)
+    tasks = f"ceil(double(vertex_count) * edge_count / {budgets.BISECTION_STEPS.get(spark)})"
+    most_tasks = f"least(vertex_count, {4 * spark.sparkContext.defaultParallelism}, 256)"
+    packable = graph.edges.where(f"edge_count <= {limit}").selectExpr(
+        "component", *_EDGE, f"int(least({tasks}, {most_tasks})) AS shares"
+    )
+    small = spread_groups(packable.where("shares = 1"), "component").applyInArrow(bisect, _SCHEMA)
+    finished = [small, *_bisect_packed(packable.where("shares > 1"))]
     if graph.most_edges > limit:
         large = graph.sizes.where(f"edge_count > {limit}")
         finished += _bisect_together(graph.restricted_to(large))
     return union_all(finished)
 
 
+def _bisect_packed(edges: DataFrame) -> list[DataFrame]:
+    """Each component is one row, which is copied to a task for each of its `shares` of roots."""
+    whole, left = materialize_counted(
+        edges.groupBy("component", "shares").agg(
+            F.expr("count(*) AS edge_count"),
+            F.expr("sort_array(collect_list(struct(src, dst))) AS edges"),
+            F.expr("CAST(NULL AS array<struct<id bigint, community bigint>>) AS halves"),
+        )
+    )
+    finished, stored, schema = [], whole, whole.schema.toDDL()
+    while left:
+        log.info("Bisecting %d packed components", left)
+        for _ in range(_CHAINED_REMOVALS):
+            copies = whole.selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
+            scored = spread(copies, "component", "share").mapInArrow(
+                score_shares, f"{schema}, share int, credit array<double>"
+            )
+            whole = spread_groups(scored, "component").applyInArrow(remove_central, schema)
+        advanced, (split,) = measure(whole, split="count(halves)")
+        release(stored)
+        if split:
+            members = advanced.selectExpr(
+                "inline(halves)", "component", "edge_count - size(edges) AS edges_removed"
+            )
+            finished.append(materialize(members))
+        stored, whole, left = advanced, advanced.where("halves IS NULL"), left - split
+    return finished
+
+
 def _bisect_together(graph: ComponentGraph) -> list[DataFrame]:
+    """The components are too large for a row, and are rescored by `edge_betweenness`."""
     finished, removals = [], 0
     while graph.most_edges:
         central, earlier = _central_edges(graph.edges, graph), graph.edges

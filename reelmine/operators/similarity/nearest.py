@@ -9,13 +9,13 @@ from reelmine.functions.numeric import jaccard
 from reelmine.kernels import pruning
 from reelmine.operators.similarity.copies import DistinctSets
 from reelmine.plans import budgets
-from reelmine.plans.joins import largest_groups, skew_safe_join
+from reelmine.plans.joins import join_both_ends, largest_groups, skew_safe_join
 from reelmine.plans.ordering import top_per_group
 from reelmine.plans.products import pair_sums
 from reelmine.plans.staging import materialize
 
 # The widely shared members that fit the bits of one bigint.
-_MAX_GIANTS = 63
+_GIANT_BITS = 63
 
 
 def nearest_sets(sets: DistinctSets, limit: int = 10) -> DataFrame:
@@ -41,40 +41,62 @@ def nearest_sets(sets: DistinctSets, limit: int = 10) -> DataFrame:
 
 
 def _closest_originals(sets: DistinctSets, limit: int) -> DataFrame:
+    """`left_id, right_id, jaccard` of each original's `limit` most similar others.
+
+    A member of very many sets, a *giant*, must not pair them all. Among sets with the same giants
+    the smallest, the *leaders*, match any set at least as well as the others can through the giants
+    alone. So through a giant, a set needs to meet only the leaders.
+    """
+    spark = sets.copies.sparkSession
+    width, most_giants = budgets.TILE_WIDTH.get(spark), budgets.LISTED_CROWDS.get(spark)
+    giants = largest_groups(sets.members, "member", width, most_giants)
+    entries = sets.members.selectExpr("*", "1Y AS counted", "true AS is_met", "0Y AS giants")
+    carry = ["left_size", "right_size", "left_giants", "right_giants"]
+    shared = "shared + bit_count(left_giants & right_giants)"
+    if giants:
+        entries, roles = _with_giants(sets.members, giants, limit)
+    if has_lists := len(giants) > _GIANT_BITS:
+        carry += ["left_listed", "right_unseen"]
     overlaps = pair_sums(
-        _entries(sets, limit).withColumnRenamed("set_id", "id"),
+        entries.withColumnRenamed("set_id", "id"),
         ["member"],
-        {"shared": ["ordinary"]},
-        right="ordinary = 1 OR is_leader",
-        carry=["left_size", "right_size", "left_giants", "right_giants"],
+        {"shared": ["counted"]},
+        right="is_met",
+        carry=carry,
         prune=partial(pruning.most_similar, limit=limit + 1),
     )
-    shared = "(shared + bit_count(left_giants & right_giants))"
+    if has_lists:
+        ends = {"left_id": "left_{}", "right_id": "right_{}"}
+        overlaps = join_both_ends(overlaps, roles.select("set_id", "list"), "set_id", ends, "left")
+        shared += " + if(right_unseen > 0, size(array_intersect(left_list, right_list)), 0)"
     scored = overlaps.select(
-        "left_id", "right_id", jaccard(shared, "left_size", "right_size").alias("jaccard")
+        "left_id", "right_id", jaccard(f"({shared})", "left_size", "right_size").alias("jaccard")
     )
     return top_per_group(scored, ["left_id"], [F.desc("jaccard"), "right_id"], limit).drop("place")
 
 
-def _entries(sets: DistinctSets, limit: int) -> DataFrame:
-    """The originals' members, prepared so that a member of very many sets does not pair them all.
+def _with_giants(members: DataFrame, giants: list, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The entries of the product, and each set's record of its giants.
 
-    Each set records those members as the bits of `giants`. Among sets with the same bits, the
-    smallest, the *leaders*, match any set at least as well as the others can through the giants
-    alone. So through a giant, a set needs to meet only the leaders.
+    The largest giants are the bits of `giants`, and are counted from these. The others are counted
+    in the product where it meets a leader, and otherwise afterwards from each set's `list`.
     """
-    width = budgets.TILE_WIDTH.get(sets.copies.sparkSession)
-    counts = largest_groups(sets.members, "member", _MAX_GIANTS)
-    giants = [member for member, count in counts.items() if count > width]
-    if not giants:
-        return sets.members.selectExpr("*", "1Y AS ordinary", "0Y AS giants", "false AS is_leader")
-    bits = F.map_from_arrays(F.lit(giants), F.lit([1 << slot for slot in range(len(giants))]))
-    flagged = sets.members.withColumn("bit", F.try_element_at(bits, "member"))
-    masks = flagged.groupBy("set_id", "size").agg(F.expr("coalesce(bit_or(bit), 0) AS giants"))
-    leaders = top_per_group(masks, ["giants"], ["size", "set_id"], limit + 1)
-    roles = masks.drop("size").join(
-        leaders.selectExpr("set_id", "true AS is_leader"), "set_id", "left"
+    schema = f"rank int, member {dict(members.dtypes)['member']}"
+    ranks = members.sparkSession.createDataFrame(enumerate(giants), schema)
+    ranked = members.join(F.broadcast(ranks), "member", "left")
+    records = materialize(
+        ranked.groupBy("set_id", "size").agg(
+            F.expr(f"bit_or(if(rank < {_GIANT_BITS}, shiftleft(1L, rank), 0)) AS giants"),
+            F.expr(f"sort_array(collect_list(if(rank >= {_GIANT_BITS}, rank, NULL))) AS list"),
+        )
     )
-    return skew_safe_join(flagged, materialize(roles), "set_id").withColumn(
-        "ordinary", F.expr("CAST(bit IS NULL AS TINYINT)")
+    leaders = top_per_group(records, ["giants", "list"], ["size", "set_id"], limit + 1)
+    roles = materialize(records.drop("size").join(leaders["set_id", "place"], "set_id", "left"))
+    summaries = roles.selectExpr("set_id", "giants", "place", "size(list) AS listed")
+    entries = skew_safe_join(ranked, summaries, "set_id").selectExpr(
+        "*",
+        f"if(rank < {_GIANT_BITS}, 0Y, 1Y) AS counted",
+        "rank IS NULL OR place IS NOT NULL AS is_met",
+        "if(place IS NULL, listed, 0) AS unseen",
     )
+    return entries, roles

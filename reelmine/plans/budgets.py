@@ -77,8 +77,10 @@ CONCURRENT_SEARCHES = Budget("spark.reelmine.concurrentSearches", 4)
 HUB_DEGREE = Budget("spark.reelmine.hubDegree", 128)
 # Edges that one task merges into components.
 MERGE_EDGES = Budget("spark.reelmine.mergeEdges", 200_000)
-# Edges of a component that one task bisects.
-CLUSTER_EDGES = Budget("spark.reelmine.clusterEdges", 20_000)
+# Edges of a component that travel as one row while it is bisected.
+CLUSTER_EDGES = Budget("spark.reelmine.clusterEdges", 50_000)
+# Roots times edges that one task searches between two removals of a bisection.
+BISECTION_STEPS = Budget("spark.reelmine.bisectionSteps", 2_000_000)
 # Rows of a backfill per partition of a stream's state.
 STATE_ROWS = Budget("spark.reelmine.stateRows", 2_000_000)
 # Entries of one line of a text report that are put together in one row.

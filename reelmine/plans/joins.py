@@ -41,9 +41,10 @@ def join_both_ends(
     return pairs
 
 
-def largest_groups(rows: DataFrame, key: str, limit: int) -> dict:
-    """The `limit` most frequent values of a column, most frequent first, with their row counts."""
-    return dict(rows.groupBy(key).count().orderBy(F.desc("count"), key).take(limit))
+def largest_groups(rows: DataFrame, key: str, beyond: int, limit: int) -> list:
+    """Up to `limit` values of a column that have more rows than `beyond`, most frequent first."""
+    large = rows.groupBy(key).count().where(f"count > {beyond}")
+    return [value for value, _ in large.orderBy(F.desc("count"), key).take(limit)]
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -57,7 +57,7 @@ def checked_plans() -> Iterator[None]:
 @pytest.fixture(scope="session")
 def tables_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 to sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

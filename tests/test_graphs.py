@@ -142,12 +142,23 @@ def test_a_graph_that_no_split_improves_is_one_community_even_if_disconnected(sp
     assert mapping_of(division.best_communities()) == expected
 
 
-@pytest.mark.parametrize("limits", [{}, {"CLUSTER_EDGES": 7}], ids=["in tasks", "in passes"])
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"BISECTION_STEPS": 20}, {"CLUSTER_EDGES": 7}],
+    ids=["in tasks", "in shares", "in passes"],
+)
 def test_bisection(graph, shrink, limits):
     shrink(**limits)
     assert_same_rows(bisection.bisect_components(graph), brute_force.bisection(EDGES))
 
 
+def test_a_bisection_in_shares_goes_on_after_its_components_are_stored(spark, shrink):
+    shrink(BISECTION_STEPS=20)
+    edges = [*combinations(range(20, 26), 2), *TWO_CLUSTERS]
+    halves = bisection.bisect_components(ComponentGraph.of(edge_frame(spark, edges)))
+    assert_same_rows(halves, brute_force.bisection(edges))
+
+
 def test_modularity_communities_are_connected_and_as_good_as_greedy(spark, shrink):
     edges = clustered_edges(6, 10, seed=2) + CHAIN
     labels = mapping_of(agglomerative.modularity_communities(edge_frame(spark, edges)))

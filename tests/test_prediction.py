@@ -83,9 +83,11 @@ def test_a_hundred_giants_are_all_set_aside(spark, shrink):
         frame(spark, rows, SCHEMAS["ratings"]), train.drop("rating").where("movie_id < 3")
     )
     expected = rows_of(item_cf.top_neighbors(split.train, split.pairs))
+    recommended = rows_of(item_cf.recommend(train))
     shrink(TILE_WIDTH=8)
     assert correlation.Histories.of(train).giants.count() == 100
     assert_same_rows(item_cf.top_neighbors(split.train, split.pairs), expected)
+    assert_same_rows(item_cf.recommend(train), recommended)
 
 
 @pytest.mark.parametrize("limits", [{}, {"WINDOW_ROWS": 2}], ids=["window", "slices"])

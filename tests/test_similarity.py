@@ -9,6 +9,7 @@ import pytest
 from reelmine.operators.similarity import matching, minhash, nearest, overlap
 from reelmine.operators.similarity.copies import DistinctSets
 from reelmine.operators.similarity.overlap import OverlapRule
+from reelmine.plans.joins import largest_groups
 from tests.support.brute_force import jaccard, sets_of
 from tests.support.comparison import assert_same_rows, mapping_of, rows_of
 from tests.support.frames import frame
@@ -127,15 +128,33 @@ def test_copies_are_grouped_and_ranked_without_listing_their_pairs(spark):
     assert mapping_of(ranked) == {(1, 0): 49_999, (1, 1): 1, (2, 1): 49_998, (2, 2): 2}
 
 
-@pytest.mark.parametrize("width", [1, 25], ids=["all members", "the three commonest"])
-def test_nearest_sets_stay_exact_when_members_are_set_aside(distinct_sets, shrink, width):
-    shrink(TILE_WIDTH=width)
+def two_nearest(sets: dict[int, set]) -> list[tuple]:
     expected = []
-    for key, own in SETS.items():
-        ranked = sorted((-jaccard(own, SETS[other]), other) for other in SETS.keys() - {key})
+    for key, own in sets.items():
+        ranked = sorted((-jaccard(own, sets[other]), other) for other in sets.keys() - {key})
         best = enumerate(ranked[:2], start=1)
         expected += [(key, place, other, -negated) for place, (negated, other) in best if negated]
-    assert_same_rows(nearest.nearest_sets(distinct_sets, limit=2), expected)
+    return expected
+
+
+@pytest.mark.parametrize("width", [1, 25], ids=["all members", "the three commonest"])
+def test_nearest_sets_stay_exact_when_members_are_set_aside(distinct_sets, shrink, width):
+    shrink(TILE_WIDTH=width)
+    assert_same_rows(nearest.nearest_sets(distinct_sets, limit=2), two_nearest(SETS))
+
+
+def test_a_hundred_widely_shared_members_are_all_set_aside(spark, shrink):
+    chance = random.Random(12)
+    circles = [chance.sample(range(100), 70) for _ in range(8)]
+    members = [
+        (set_id, member)
+        for set_id in range(160)
+        for member in circles[set_id % 8] + chance.sample(range(100, 400), chance.randrange(12))
+    ]
+    shrink(TILE_WIDTH=15)
+    sets = DistinctSets.of(frame(spark, members, "set_id bigint, member bigint"))
+    assert len(largest_groups(sets.members, "member", 15, 1_000)) == 100
+    assert_same_rows(nearest.nearest_sets(sets, limit=2), two_nearest(sets_of(members)))
 
 
 def test_the_signature_of_a_set_that_spans_tasks(spark, configure):
