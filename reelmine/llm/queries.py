@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmine.llm.extraction import extract_main_text, fit_extractor, training_pages
 from reelmine.llm.filter_audit import Filters, audit_orders
+from reelmine.llm.labels import labeled_documents
 from reelmine.llm.language import identify_languages, learn_profiles
 from reelmine.llm.lexical_search import rank_documents
 from reelmine.llm.line_dedup import remove_repeated_lines
@@ -14,7 +15,6 @@ from reelmine.llm.packing import pack_documents
 from reelmine.llm.quality import judge_documents
 from reelmine.llm.shingle_join import similar_documents
 from reelmine.llm.tables import read_table
-from reelmine.llm.text import labeled_documents
 from reelmine.llm.token_counts import count_tokens, lead_and_paragraphs
 from reelmine.llm.toxicity import ToxicityModel
 
@@ -104,7 +104,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     is_held_out = F.expr("crc32(binary(string(doc_id))) % 5 = 0")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~is_held_out)
-    scored = ToxicityModel.learn(labeled_documents(docs, labels)).score(docs)
+    scored = ToxicityModel.learn(labeled_documents(docs, labels, "toxic")).score(docs)
     return scored.select("doc_id", is_held_out.alias("held_out"), "score", "predicted", "log_ratio")
 
 

@@ -2,14 +2,11 @@
 
 from collections.abc import Callable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.kernels.bloom import may_hold
 from reelmine.llm import budgets
 from reelmine.llm.kernels.shards import ShardSize
-from reelmine.plans.bloom import broadcast_filter
 from reelmine.plans.joins import skew_safe_join
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -57,18 +54,6 @@ def annotate(
     return unwrap(joined, columns(F.col("document.text")))
 
 
-def labeled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Join on `doc_id`, after a Bloom filter has spared most unlabeled texts the shuffle."""
-    id_hash = F.expr("xxhash64(bigint(doc_id))")
-    wanted = broadcast_filter(labels.select(id_hash.alias("hash")), labels.count())
-
-    @F.arrow_udf("boolean")
-    def may_be_labeled(hashes: pa.Array) -> pa.Array:
-        return pa.array(may_hold(wanted.value, hashes.to_numpy()))
-
-    return docs.where(may_be_labeled(id_hash)).join(labels, "doc_id")
-
-
 def with_fields(rows: DataFrame, function: Callable[[Column], Column], value: Column) -> DataFrame:
     """Add the fields of a struct-valued Python function as columns, replacing any namesakes."""
     # Spark would copy a deterministic function into a later filter, and so run it twice.

@@ -13,6 +13,7 @@ import pytest
 
 from reelmine.llm import budgets
 from reelmine.llm.kernels.bigrams import STEM_BYTES
+from reelmine.llm.labels import labeled_documents
 from reelmine.llm.toxicity import Smoothing, ToxicityModel
 from tests.llm.corpus import AWKWARD_TEXTS, prose
 from tests.support.comparison import assert_same_rows, mapping_of, rows_of
@@ -135,3 +136,15 @@ def test_without_two_classes_only_the_prior_counts(spark, model):
     assert rows_of(model.score(frame(spark, [], LABELED))) == []
     with pytest.raises(ValueError, match="discount"):
         Smoothing(discount=0)
+
+
+@pytest.mark.parametrize("limits", [{}, {"FILTER_BYTES": 128}], ids=["roomy", "crowded"])
+def test_labels_found_through_filters_are_those_of_a_join(spark, shrink, limits):
+    shrink(**limits)
+    ids = [*range(2_000), 3, None]
+    labels = [(n, CHANCE.choice([0, 0, 0, 1, None, 2])) for n in [*range(0, 3_000, 3), None]]
+    labels += [(1, 0), (1, 1), (2, 1), (2, 1), (3, 1)]
+    docs = frame(spark, [(n, "x", "y") for n in ids], "doc_id int, guess string, toxic string")
+    found = labeled_documents(docs, frame(spark, labels, "doc_id bigint, toxic int"), "toxic")
+    usable = [(n, toxic) for n, toxic in labels if n is not None and toxic in (0, 1)]
+    assert_same_rows(found, [(n, "x", toxic) for n, toxic in usable for _ in range(ids.count(n))])
