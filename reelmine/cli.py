@@ -46,6 +46,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "ranking-report": prediction.ranking_report,
     "train-model": models.train_model,
     "score-pairs": models.score_pairs,
+    "score-by-weights": models.score_by_weights,
     "recommend": models.recommend,
     "similar-movies": similarity.similar_movies,
     "betweenness": graphs.edge_betweenness,

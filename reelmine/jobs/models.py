@@ -1,7 +1,8 @@
-"""Jobs that train the factor model once and then serve from the stored copy."""
+"""Jobs that store a model once, and jobs that then serve from it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmine.incremental.weights import WeightStore
 from reelmine.jobs.result import JobResult
 from reelmine.operators.history import current_ratings
 from reelmine.operators.prediction import als, imputation
@@ -17,13 +18,17 @@ def train_model(
     regularization: float = als.AlsSettings.regularization,
     iterations: int = als.AlsSettings.iterations,
     progress: str = "",
+    start: str = "",
 ) -> JobResult:
     """Learn a factor model from all current ratings and store it.
 
-    With a `progress` folder, a rerun resumes the training where the last run has left it.
+    With a `progress` folder, a rerun resumes the training where the last run has left it. With the
+    path of an earlier model to `start` from, a few iterations bring that one up to date.
     """
     settings = als.AlsSettings(rank, regularization, iterations)
-    return JobResult(als.fit(_read_current(spark, ratings), settings, progress).save(model).factors)
+    earlier = als.FactorModel.load(spark, start) if start else None
+    trained = als.fit(_read_current(spark, ratings), settings, progress, earlier)
+    return JobResult(trained.save(model).factors)
 
 
 def score_pairs(spark: SparkSession, model: str, pairs: str, output: str) -> JobResult:
@@ -33,6 +38,12 @@ def score_pairs(spark: SparkSession, model: str, pairs: str, output: str) -> Job
     return JobResult(writers.write_parquet(imputation.classify_scores(requested, scores), output))
 
 
+def score_by_weights(spark: SparkSession, folder: str, pairs: str, output: str) -> JobResult:
+    """Write each pair's item-based score from the ratings and weights that a refresh has stored."""
+    requested = materialize(readers.read_pairs(spark, pairs).distinct())
+    return JobResult(writers.write_parquet(WeightStore(spark, folder).score(requested), output))
+
+
 def recommend(
     spark: SparkSession,
     model: str,

@@ -7,15 +7,19 @@ many ratings for that, so the messages bring partial sums over them instead. Bot
 of the ids, which messages therefore need not carry.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from reelmine.kernels.arrays import from_matrix, pack_arrays, run_starts, unpack_arrays
+from reelmine.kernels.arrays import flatten, from_matrix, pack_arrays, run_starts, unpack_arrays
 from reelmine.kernels.hashing import GOLDEN, mix
 
+MESSAGES = pa.schema(
+    {"target": pa.int32(), "source": pa.int32(), "factors": pa.binary(), "sums": pa.binary()}
+)
+
 
 class RatingGroups(NamedTuple):
     """Ratings in consecutive groups, each with the `slot` of the factors at its other end."""
@@ -98,7 +102,7 @@ class Block(NamedTuple):
         return np.hstack([whole.T, split.T]).T
 
     def messages(self, address: pa.Scalar, factors: np.ndarray) -> pa.Table:
-        """What each peer needs to know of these factors, as `target, source, factors, sums`."""
+        """What each peer needs to know of these factors, as `MESSAGES`."""
         return pa.table(
             {
                 "target": self.peers,
@@ -114,19 +118,24 @@ def pack_block(rows: pa.Table) -> pa.Table:
     return pa.table({"block": rows["block"][:1], "packed": [Block.of(rows).to_bytes()]})
 
 
-def first_messages(
-    batches: Iterator[pa.RecordBatch], rank: int, seed: int
-) -> Iterator[pa.RecordBatch]:
-    """Start every entity near one common vector, so that the first factor learns the mean rating.
+def first_messages(row: pa.Table, known: pa.Table, rank: int, seed: int) -> pa.Table:
+    """Start a block's entities from their `known` factors, or else near one common vector.
 
-    The noise around it depends on the id and the seed alone, not on the blocks.
+    That vector makes the first factor learn the mean rating. The noise around it depends on the id
+    and the seed alone, not on the blocks.
     """
+    if not len(row):
+        return MESSAGES.empty_table()
+    block = Block.from_bytes(row["packed"][0])
     salts = mix(np.arange(seed * rank, (seed + 1) * rank).view(np.uint64) + GOLDEN)
-    for batch in batches:
-        for address, packed in zip(batch["block"], batch["packed"]):
-            block = Block.from_bytes(packed)
-            noise = mix(mix(block.ids.view(np.uint64))[:, None] + salts) / 2.0**64 - 0.5
-            yield from block.messages(address, np.eye(1, rank) + noise / 4).to_batches()
+    noise = mix(mix(block.ids.view(np.uint64))[:, None] + salts) / 2.0**64 - 0.5
+    factors = np.eye(1, rank) + noise / 4
+    places = pc.index_in(block.ids, known["entity_id"])
+    given = known["factors"].take(places.drop_null())
+    if len(flatten(given)) != rank * len(given):
+        raise ValueError(f"the model to start from does not have rank {rank}")
+    factors[pc.indices_nonzero(places.is_valid())] = flatten(given).reshape(-1, rank)
+    return block.messages(row["block"][0], factors)
 
 
 def next_messages(row: pa.Table, messages: pa.Table, rank: int, ridge: float) -> pa.Table:

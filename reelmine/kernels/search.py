@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from reelmine.kernels.arrays import expand_ranges, flatten, list_lengths
+from reelmine.kernels.arrays import flatten, list_lengths
 
 # Roots times arcs searched at once, which bounds the working arrays.
 _BATCH_ARCS = 1 << 19
@@ -66,7 +66,7 @@ def search_arcs(edges: pa.Table, roots: pa.Table) -> pa.Table:
 def credit_from_roots(edges: pa.Table, roots: pa.Table, by_paths: bool) -> pa.Table:
     """The credit that the searches from the given roots pass over each edge."""
     graph = LocalGraph.of(edges)
-    credit = edge_credit(graph, np.searchsorted(graph.ids, roots["root"].to_numpy()), by_paths)
+    credit = edge_credit(graph, graph.ids.searchsorted(np.sort(roots["root"])), by_paths)
     return edges.select(["src", "dst"]).append_column("credit", [credit.astype(np.float64)])
 
 
@@ -100,27 +100,54 @@ def _unpacked(pages: pa.Table) -> pa.Table:
 
 
 def _searches(graph: LocalGraph, roots: np.ndarray) -> Iterator[tuple[np.ndarray, list[_Level]]]:
-    """Search from many roots side by side; yield each batch of roots with its levels."""
+    """Search from many roots side by side; yield each batch of roots with its levels.
+
+    The arcs to the next level are looked for from whichever side has fewer: the last level, or the
+    vertices that are still unseen (Beamer, Asanović and Patterson, 2012).
+    """
     size = len(graph.ids)
     tails = np.concatenate([graph.src, graph.dst])
     arc_at = np.argsort(tails)
-    head_at = np.concatenate([graph.dst, graph.src])[arc_at]
+    reverse_at = (arc_at + len(graph.src)) % len(tails)
+    head_at = tails[reverse_at]
     degrees = np.bincount(tails, minlength=size)
     first_slots = np.cumsum(degrees) - degrees
-    batch_size = max(1, _BATCH_ARCS // len(tails))
+
+    def arcs_into(is_wanted: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The arcs from some cells to wanted ones: which cell each leaves, its slot and its end."""
+        vertices = cells % size
+        counts = degrees[vertices]
+        slots = np.repeat(first_slots[vertices] - (np.cumsum(counts) - counts), counts)
+        slots += counting[: len(slots)]
+        ends = head_at.take(slots)
+        if len(is_wanted) > size:
+            ends += np.repeat(cells - vertices, counts)
+        found = np.flatnonzero(is_wanted.take(ends))
+        return np.repeat(counting[: len(cells)], counts)[found], slots[found], ends[found]
+
+    batch_size = max(1, min(_BATCH_ARCS // len(tails), len(roots)))
+    counting = np.arange(batch_size * len(tails))
     for start in range(0, len(roots), batch_size):
         batch = roots[start : start + batch_size]
-        unseen = np.ones(len(batch) * size, bool)
+        unseen, place = np.ones(len(batch) * size, bool), np.empty(len(batch) * size, np.int64)
         cells, levels = np.arange(len(batch)) * size + batch, []
+        place[cells], unseen_arcs = np.arange(len(batch)), len(batch) * len(tails)
         while len(cells):
             unseen[cells] = False
-            vertices = cells % size
-            parents, slots = expand_ranges(first_slots[vertices], degrees[vertices])
-            reached = (cells - vertices)[parents] + head_at[slots]
-            new = np.flatnonzero(unseen[reached])
-            cells, children = np.unique(reached[new], return_inverse=True)
-            depth = len(levels) + 1
-            levels.append(_Level(depth, cells, parents[new], children, arc_at[slots[new]]))
+            level_arcs = degrees[cells % size].sum()
+            unseen_arcs -= level_arcs
+            if level_arcs <= unseen_arcs:
+                parents, slots, reached = arcs_into(unseen, cells)
+                arcs = arc_at[slots]
+            else:
+                waiting = np.flatnonzero(unseen)
+                which, slots, seen = arcs_into(~unseen, waiting)
+                parents, reached, arcs = place[seen], waiting[which], reverse_at[slots]
+            # Of the arcs to one cell, the one whose number stays in its place stands for it.
+            place[reached] = counting[: len(reached)]
+            cells = np.sort(reached[place[reached] == counting[: len(reached)]])
+            place[cells] = counting[: len(cells)]
+            levels.append(_Level(len(levels) + 1, cells, parents, place[reached], arcs))
         yield batch, levels
 
 

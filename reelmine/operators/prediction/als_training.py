@@ -100,13 +100,20 @@ class TrainingSet:
         sides = side_by_side(spark, partial(_pack, placed, blocks, split_counts), KINDS, len(KINDS))
         return cls(train, dict(zip(KINDS, sides)), split_counts)
 
-    def factors(self, settings: AlsSettings, progress: str | None = None) -> DataFrame:
+    def factors(
+        self, settings: AlsSettings, progress: str | None = None, start: DataFrame | None = None
+    ) -> DataFrame:
         """Learn the `FACTOR_SCHEMA` rows; each iteration solves the movies, then the users.
 
         With a `progress` folder the stored iterations are kept there. A later fit resumes from the
         last one that it can use, whether the first was stopped or just had fewer iterations, and
         ends with the same factors as if it had run alone.
+
+        The users in `start`, the factors of an earlier model, begin where that has left them. On
+        ratings that have changed only in part, a few iterations are then enough.
         """
+        if progress and start:
+            raise ValueError("a fit either resumes from its progress or starts from a model")
         if not self.sides:
             return empty_table(self.train.sparkSession, FACTOR_SCHEMA)
 
@@ -116,7 +123,7 @@ class TrainingSet:
 
         pass_on = partial(solve, step=kernel.next_messages, schema=_MESSAGE_SCHEMA)
         history = self._history(settings, progress) if progress else None
-        done, messages = self._starting_point(settings, history)
+        done, messages = self._starting_point(settings, history, start)
         stored = messages
         for iteration in range(done + 1, settings.iterations):
             messages = pass_on("user", pass_on("movie", messages))
@@ -154,15 +161,18 @@ class TrainingSet:
         return VersionedTable(self.train.sparkSession, f"{progress}/fit-{name}", _MESSAGE_SCHEMA)
 
     def _starting_point(
-        self, settings: AlsSettings, history: VersionedTable | None
+        self, settings: AlsSettings, history: VersionedTable | None, start: DataFrame | None
     ) -> tuple[int, DataFrame]:
         """The number of iterations that are done already, and the users' messages after them."""
         usable = [n for n in history.versions() if n < settings.iterations] if history else []
         if usable:
             log.info("Resuming after iteration %d from %s", usable[-1], history.path)
             return usable[-1], history.read(before=settings.iterations)
-        start = partial(kernel.first_messages, rank=settings.rank, seed=settings.seed)
-        return 0, self.sides["user"].rows.mapInArrow(start, _MESSAGE_SCHEMA)
+        spark, users = self.train.sparkSession, self.sides["user"]
+        known = (start or empty_table(spark, FACTOR_SCHEMA)).where("kind = 'user'")
+        home = block_address(spark, users.count, hash_bucket(users.count, "entity_id"))
+        begin = partial(kernel.first_messages, rank=settings.rank, seed=settings.seed)
+        return 0, users.deliver(known.withColumn("target", home), begin, _MESSAGE_SCHEMA)
 
 
 def _pack(placed: DataFrame, blocks: int, split_counts: dict[str, int], kind: str) -> Blocks:

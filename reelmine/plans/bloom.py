@@ -5,7 +5,7 @@ import math
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.kernels.bloom import BIT_SHIFTS, WORD_SHIFT
@@ -17,6 +17,12 @@ log = logging.getLogger(__name__)
 _KEYS_PER_WORD = 8
 
 
+def filter_capacity(spark: SparkSession) -> int:
+    """The keys that the largest filter holds before it begins to let more absent ones pass."""
+    words = 1 << max(budgets.FILTER_BYTES.get(spark).bit_length() - 4, 0)
+    return words * _KEYS_PER_WORD
+
+
 def broadcast_filter(keys: DataFrame, key_count: float) -> Broadcast:
     """A Bloom filter of a single column of 64-bit hashes, for `kernels.bloom.may_hold`.
 
@@ -24,9 +30,8 @@ def broadcast_filter(keys: DataFrame, key_count: float) -> Broadcast:
     is too small lets more absent keys pass, so callers may only use it to save work.
     """
     spark, (key,) = keys.sparkSession, keys.columns
-    wanted = 1 << max(math.ceil(key_count / _KEYS_PER_WORD) - 1, 0).bit_length()
-    allowed = 1 << max(budgets.FILTER_BYTES.get(spark).bit_length() - 4, 0)
-    words = np.zeros(min(wanted, allowed), np.int64)
+    needed = math.ceil(min(key_count, filter_capacity(spark)) / _KEYS_PER_WORD)
+    words = np.zeros(1 << max(needed - 1, 0).bit_length(), np.int64)
     log.info("Filtering by %.3g keys in %d bytes", key_count, words.nbytes)
 
     place = f"int(shiftrightunsigned({key}, {WORD_SHIFT}) & {len(words) - 1})"

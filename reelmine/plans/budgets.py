@@ -55,6 +55,8 @@ CHUNK_ITEMS = Budget("spark.reelmine.chunkItems", 2_048)
 BROADCAST_ITEMSETS = Budget("spark.reelmine.broadcastItemsets", 100_000)
 # Bytes of a Bloom filter, which is broadcast.
 FILTER_BYTES = Budget("spark.reelmine.filterBytes", 1 << 26)
+# Passes over the ratings, each with a filter of its own, that wanted movie pairs may be cut into.
+FILTER_PASSES = Budget("spark.reelmine.filterPasses", 64)
 # Rows of one group that a window function may sort in one task.
 WINDOW_ROWS = Budget("spark.reelmine.windowRows", 1_000_000)
 # Votes for recommended movies that one task adds up.

@@ -6,6 +6,7 @@ are held out and the rest is the training data.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmine.incremental.ratings import RatingStore
 from reelmine.incremental.weights import WeightStore
 from reelmine.jobs import prediction
 from reelmine.operators.history import PAIR, current_ratings
@@ -26,6 +27,7 @@ SEARCH_GRID = [
     als.AlsSettings(rank, regularization) for rank in (5, 10) for regularization in (0.01, 0.1)
 ]
 CURVE_STOPS = (2, 6, 11, 16)
+REFRESH = als.AlsSettings(iterations=3)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +91,14 @@ def item_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_weights_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all movie correlations and merge the feed, showing its pairs before and after."""
-    store = WeightStore(spark, scratch_path(spark, "weight-store"))
-    store.initialize(read_table(spark, data_dir, "ratings"))
-    return store.merge(read_table(spark, data_dir, "rating_feed"))
+    return _weight_store(spark, data_dir).merge(read_table(spark, data_dir, "rating_feed"))
+
+
+def item_cf_refreshed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the test pairs from the stored correlations after the feed; nothing is held out."""
+    store = _weight_store(spark, data_dir)
+    store.merge(read_table(spark, data_dir, "rating_feed"))
+    return store.score(materialize(read_table(spark, data_dir, "test_pairs").distinct()))
 
 
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +142,15 @@ def als_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return als_studies.learning_curve(holdout(spark, data_dir), CURVE_STOPS, progress)
 
 
+def als_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, and bring a stored model of the history up to date in three iterations."""
+    store = RatingStore(spark, scratch_path(spark, "rating-store"))
+    store.initialize(read_table(spark, data_dir, "ratings"))
+    earlier = _stored_model(store.read())
+    store.merge(read_table(spark, data_dir, "rating_feed"))
+    return als.fit(materialize(store.read()), REFRESH, start=earlier).factors
+
+
 def als_new_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the latest rating of the feed's new users from a model of the whole history."""
     model = als.fit(_all_ratings(spark, data_dir))
@@ -170,5 +186,11 @@ def _all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(current_ratings(read_table(spark, data_dir, "ratings")).drop("rated_at"))
 
 
+def _weight_store(spark: SparkSession, data_dir: str) -> WeightStore:
+    store = WeightStore(spark, scratch_path(spark, "weight-store"))
+    store.initialize(read_table(spark, data_dir, "ratings"))
+    return store
+
+
 def _stored_model(train: DataFrame) -> als.FactorModel:
     return als.fit(train).save(scratch_path(train.sparkSession, "model"))

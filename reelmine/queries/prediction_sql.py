@@ -162,3 +162,11 @@ SELECT movie_a, movie_b,
 FROM weights
 GROUP BY ALL
 """
+
+ITEM_CF_REFRESHED_SCORES = f"""
+WITH {MERGED},
+train AS (FROM merged),
+pairs AS (SELECT DISTINCT user_id, movie_id FROM test_pairs),
+{ITEM_CF_STEPS}
+SELECT * FROM scores
+"""

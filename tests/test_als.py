@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -106,8 +107,8 @@ def test_a_half_step_shuffles_only_messages_even_with_split_movies(split, shrink
     training_set.factors(als.AlsSettings(iterations=4))
     three_iterations, _ = plans
     assert training_set.split_counts["movie"]
-    assert three_iterations.count("CoGroups") == three_iterations.count("Exchange") == 6
-    assert three_iterations.count("Exchange hashpartitioning(target") == 6
+    assert three_iterations.count("CoGroups") == three_iterations.count("Exchange") == 1 + 6
+    assert three_iterations.count("Exchange hashpartitioning(target") == 1 + 6
 
 
 def test_a_stopped_job_resumes_and_predicts_the_same(spark, odd_dir, tmp_path, monkeypatch):
@@ -139,6 +140,18 @@ def test_other_ratings_or_settings_never_resume_a_fit(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 3
 
 
+def test_a_fit_that_starts_from_a_model_goes_on_from_there_in_any_blocks(split, shrink):
+    once = als.AlsSettings(iterations=1)
+    first, expected = (als.fit(split.train, settings) for settings in (once, QUICK))
+    shrink(BLOCK_RATINGS=10_000)
+    continued = als.fit(split.train, once, start=first)
+    for kind in als.KINDS:
+        one, other = (list(vectors(each, kind).values()) for each in (continued, expected))
+        assert np.allclose(one, other, rtol=0, atol=1e-8)
+    with pytest.raises(PythonException, match="does not have rank 2"):
+        als.fit(split.train, als.AlsSettings(rank=2, iterations=1), start=first)
+
+
 def test_held_out_values_never_reach_the_model(spark, odd_dir):
     ratings, pairs = (read_table(spark, odd_dir, name) for name in ("ratings", "test_pairs"))
     altered = ratings.join(pairs, pairs.columns, "left_anti").unionByName(

@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelmine import cli
+from reelmine.queries.prediction_sql import ITEM_CF_REFRESHED_SCORES
+from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.frames import read_parts
 from tests.test_graphs import TWO_CLUSTERS
 from tests.test_prediction import RATINGS
@@ -147,6 +149,18 @@ def test_merge_ratings(run, odd_dir):
     assert run("merge-ratings", ratings, feed)[0] == ["Movies refreshed: 12"]
 
 
+def test_refreshed_weights_serve_later_runs(run, odd_dir, tmp_path):
+    ratings, feed, pairs = (
+        f"{odd_dir}/{name}.parquet" for name in ("ratings", "rating_feed", "test_pairs")
+    )
+    with pytest.raises(FileNotFoundError, match="no weights"):
+        run("score-by-weights", tmp_path / "store", pairs)
+    cli.main(["refresh-weights", ratings, feed, f"{tmp_path}/store"])
+    summary, output = run("score-by-weights", tmp_path / "store", pairs)
+    assert summary[0].startswith("Pairs affected: ")
+    assert_same_rows(pq.read_table(output), run_sql(ITEM_CF_REFRESHED_SCORES, odd_dir))
+
+
 def test_stream(run, odd_dir):
     _, output = run("stream", "movie-means", f"{odd_dir}/rating_feed*")
     assert len(pq.read_table(output / "movie_means")) == 12

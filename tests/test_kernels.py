@@ -242,7 +242,7 @@ def test_matches_add_up_to_the_moments_however_they_are_gathered(histories, gath
     )
     everything = SimpleNamespace(value=np.array([-1]).view(np.uint64))
     with mock.patch.multiple(moments, _SIFTED=5, _GATHERED=gathered):
-        parcels = list(moments.sift_matches([batch], everything, tiles=2))
+        parcels = list(moments.sift_matches([batch], everything, moments.Pass(0, 1), tiles=2))
         tiles = ([each.filter(each["tile"].to_numpy() == n) for each in parcels] for n in (0, 1))
         found = [pa.table(part) for tile in tiles for part in moments.add_up_tile(tile)]
 

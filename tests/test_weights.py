@@ -24,8 +24,12 @@ def split(spark, odd_dir):
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"FILTER_BYTES": 8, "TILE_PAIRS": 100}, {"FILTER_BYTES": 8, "TILE_WIDTH": 7}],
-    ids=["sifted", "with a full filter", "with giants"],
+    [
+        {},
+        {"FILTER_BYTES": 64, "FILTER_PASSES": 3, "TILE_PAIRS": 100},
+        {"FILTER_BYTES": 8, "FILTER_PASSES": 1, "TILE_WIDTH": 7},
+    ],
+    ids=["sifted", "in passes", "with giants and a full filter"],
 )
 def test_listed_pairs_get_the_weights_of_the_whole_product(spark, split, shrink, limits):
     every = {row[:2]: row[2:] for row in rows_of(correlation.all_weights(split.train))}
