@@ -132,8 +132,6 @@ def first_messages(row: pa.Table, known: pa.Table, rank: int, seed: int) -> pa.T
     factors = np.eye(1, rank) + noise / 4
     places = pc.index_in(block.ids, known["entity_id"])
     given = known["factors"].take(places.drop_null())
-    if len(flatten(given)) != rank * len(given):
-        raise ValueError(f"the model to start from does not have rank {rank}")
     factors[pc.indices_nonzero(places.is_valid())] = flatten(given).reshape(-1, rank)
     return block.messages(row["block"][0], factors)
 

@@ -114,6 +114,8 @@ class TrainingSet:
         """
         if progress and start:
             raise ValueError("a fit either resumes from its progress or starts from a model")
+        if start and not start.where(f"size(factors) <> {settings.rank}").isEmpty():
+            raise ValueError(f"the model to start from does not have rank {settings.rank}")
         if not self.sides:
             return empty_table(self.train.sparkSession, FACTOR_SCHEMA)
 

@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -148,7 +147,7 @@ def test_a_fit_that_starts_from_a_model_goes_on_from_there_in_any_blocks(split,
     for kind in als.KINDS:
         one, other = (list(vectors(each, kind).values()) for each in (continued, expected))
         assert np.allclose(one, other, rtol=0, atol=1e-8)
-    with pytest.raises(PythonException, match="does not have rank 2"):
+    with pytest.raises(ValueError, match="does not have rank 2"):
         als.fit(split.train, als.AlsSettings(rank=2, iterations=1), start=first)
 
 
