@@ -10,11 +10,12 @@ from tests.support.plans import assert_scalable
 
 pytest.register_assert_rewrite("tests.support.comparison")
 
-# Tiny jobs spend their time on planning and compiling, which these settings cut.
+# Tiny jobs spend their time on planning, compiling and clearing memory, which these settings cut.
 _QUICK_START = {
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     ),
+    "spark.buffer.pageSize": "1m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
