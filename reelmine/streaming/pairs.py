@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.operators.history import PAIR, finite_ratings
+from reelmine.operators.similarity import overlap
 from reelmine.plans import budgets
 from reelmine.plans.joins import join_both_ends, skew_safe_join
 from reelmine.plans.products import pair_sums
-from reelmine.plans.staging import materialize
+from reelmine.plans.staging import materialize, measure
 from reelmine.streaming.job import StreamJob
 
 _BOTH_MOVIES = {"movie_a": "{}_a", "movie_b": "{}_b"}
@@ -20,8 +21,9 @@ class FrequentPairs(StreamJob):
 
     * It covers only movies that are frequent themselves. When a movie gets there, its earlier
       ratings enter the counts as if they had just arrived.
-    * It leaves out up to `support - 1` huge baskets, the *giants*. Every frequent pair is in some
-      other basket too, so the giants can be added when the pairs are published.
+    * It leaves out all huge baskets, the *giants*. They are added to a pair when it is published.
+      A pair that no other basket holds needs `support` giants, and is found by an overlap search
+      among just the movies that so many giants have.
 
     Movies' and users' row counts are kept up too, so a batch regroups only the baskets it changes.
     """
@@ -33,7 +35,7 @@ class FrequentPairs(StreamJob):
         self.baskets = self.table("baskets", "user_id bigint, movie_id bigint")
         self.raters = self.table("rater_counts", "movie_id bigint, count bigint", ["movie_id"])
         self.sizes = self.table("basket_sizes", "user_id bigint, count bigint", ["user_id"])
-        self.giants = self.table("giants", self.sizes.schema)
+        self.giants = self.table("giants", "user_id bigint")
         self.counts = self.table("pair_counts", schema, list(_BOTH_MOVIES))
         self.frequent = self.table("frequent_pairs", schema, list(_BOTH_MOVIES))
 
@@ -43,30 +45,25 @@ class FrequentPairs(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         earlier = self.baskets.read(before=version).selectExpr("*", "true AS is_earlier")
         arrived = self.baskets.merge(version, batch).selectExpr("*", "false AS is_earlier")
-        entries = earlier.unionByName(arrived)
-        earlier_giants, giants = self._update_giants(arrived, version)
-        frequent = self._update_frequent_movies(arrived, version)
-        changed = _changed_baskets(entries, frequent, earlier_giants, giants)
+        giants = self._update_giants(arrived, version)
+        entries = _marked(earlier.unionByName(arrived), giants)
+        changed = _changed_baskets(entries, self._update_frequent_movies(arrived, version))
         supports = self.counts.accumulate(version, materialize(_count_changes(changed)))
         if giants:
-            supports = self._with_giants(self.counts.read(before=version + 1), entries, giants)
+            supports = self._with_giants(supports, materialize(entries.where("is_giant")), version)
         self.frequent.merge(version, supports.where(f"support >= {self.support}"))
 
     def result(self) -> DataFrame:
         return self.frequent.read()
 
-    def _update_giants(self, arrived: DataFrame, version: int) -> list[list[int]]:
-        """The giants before and after a batch. Only a basket that grows can overtake one."""
-        before = self.giants.read(before=version)
+    def _update_giants(self, arrived: DataFrame, version: int) -> DataFrame | None:
+        """The giants after a batch, if there are any, and whether each `was_giant` before."""
         grown = self.sizes.accumulate(version, arrived.groupBy("user_id").count())
-        largest = (
-            before.union(grown.where(f"count > {budgets.TILE_WIDTH.get(self.spark)}"))
-            .groupBy("user_id")
-            .agg(F.expr("max(count) AS count"))
-            .orderBy(F.desc("count"), "user_id")
-        )
-        after = self.giants.replace(version, largest.limit(self.support - 1))
-        return [[row.user_id for row in giants.collect()] for giants in (before, after)]
+        huge = grown.where(f"count > {budgets.TILE_WIDTH.get(self.spark)}").select("user_id")
+        known = self.giants.read(before=version)
+        added = self.giants.merge(version, huge.join(known, "user_id", "left_anti"))
+        giants = known.selectExpr("*", "true AS was_giant").union(added.selectExpr("*", "false"))
+        return None if giants.isEmpty() else giants
 
     def _update_frequent_movies(self, arrived: DataFrame, version: int) -> DataFrame:
         """The movies that are frequent after a batch, and whether each `was_frequent` before."""
@@ -77,29 +74,50 @@ class FrequentPairs(StreamJob):
         )
         return after.join(before.withColumn("was_frequent", F.lit(True)), "movie_id", "left")
 
-    def _with_giants(self, counts: DataFrame, entries: DataFrame, giants: list[int]) -> DataFrame:
-        holders = (
-            entries.where(F.col("user_id").isin(giants))
-            .groupBy("movie_id")
-            .agg(F.expr("collect_list(user_id) AS giants"))
+    def _with_giants(self, recounted: DataFrame, entries: DataFrame, version: int) -> DataFrame:
+        """The whole supports of the pairs that were `recounted` or have a movie new to a giant."""
+        members = overlap.movie_audiences(entries)
+        sizes, (most_giants,) = measure(
+            entries.groupBy(F.expr("movie_id AS set_id")).agg(
+                F.expr("count(*) AS size"),
+                F.expr("bool_or(NOT (is_earlier AND was_giant)) AS is_touched"),
+            ),
+            most_giants="max(size)",
         )
-        within_reach = counts.where(f"support >= {self.support - len(giants)}")
-        in_both = "coalesce(array_size(array_intersect(giants_a, giants_b)), 0)"
-        return join_both_ends(within_reach, holders, "movie_id", _BOTH_MOVIES, "left").selectExpr(
-            *_BOTH_MOVIES, f"support + {in_both} AS support"
+        touched = sizes.where("is_touched")
+        counts = self.counts.read(before=version + 1).where("support > 0")
+        stirred = join_both_ends(counts, touched, "set_id", _BOTH_MOVIES, "left").where(
+            "is_touched_a OR is_touched_b"
         )
+        pairs = recounted.union(stirred.select(recounted.columns))
+        within_reach = pairs.where(f"support >= {self.support - most_giants}").distinct()
+        totals = overlap.add_overlaps(
+            within_reach.toDF(*overlap.BOTH_SETS, "support"), members, sizes
+        ).selectExpr("set_a AS movie_a", "set_b AS movie_b", "support + shared AS support")
+        if most_giants < self.support:
+            return totals
+        rule, eligible = overlap.OverlapRule(self.support), sizes.where(f"size >= {self.support}")
+        among_giants = overlap.overlapping_pairs(members, rule, touched, eligible)
+        both = totals.union(among_giants.select(*overlap.BOTH_SETS, "shared"))
+        return both.groupBy(*_BOTH_MOVIES).agg(F.expr("max(support) AS support"))
+
+
+def _marked(entries: DataFrame, giants: DataFrame | None) -> DataFrame:
+    """Add whether each entry's basket `was_giant` before the batch, and `is_giant` after it."""
+    if not giants:
+        return entries.selectExpr("*", "false AS was_giant", "false AS is_giant")
+    return skew_safe_join(entries, giants, "user_id", "left").withColumns(
+        {"is_giant": F.expr("was_giant IS NOT NULL"), "was_giant": F.expr("was_giant IS TRUE")}
+    )
 
 
-def _changed_baskets(
-    entries: DataFrame, frequent: DataFrame, earlier_giants: list[int], giants: list[int]
-) -> DataFrame:
+def _changed_baskets(entries: DataFrame, frequent: DataFrame) -> DataFrame:
     """The counted entries of the baskets that a batch touches; `change` 1 joins, -1 leaves."""
-    was_listed = F.expr("is_earlier AND was_frequent IS TRUE")
-    was_counted = was_listed & ~F.col("user_id").isin(earlier_giants)
-    is_counted = ~F.col("user_id").isin(giants)
+    entries = entries.where("NOT was_giant")
+    was_counted, is_counted = F.expr("is_earlier AND was_frequent IS TRUE"), ~F.col("is_giant")
     promoted = skew_safe_join(entries, frequent.where("was_frequent IS NULL"), "movie_id")
-    stirred = entries.where(~F.col("is_earlier") | F.col("user_id").isin(earlier_giants + giants))
-    users = materialize(promoted.select("user_id").union(stirred.select("user_id")).distinct())
+    arrived = entries.where("NOT is_earlier")
+    users = materialize(promoted.select("user_id").union(arrived.select("user_id")).distinct())
     return materialize(
         skew_safe_join(skew_safe_join(entries, users, "user_id", "left_semi"), frequent, "movie_id")
         .where(was_counted | is_counted)

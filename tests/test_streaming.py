@@ -1,6 +1,8 @@
 """Stream jobs resume after a failure, take late events and keep their bounds."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -18,6 +20,7 @@ from reelmine.streaming.popularity import FrequentMovies, WeeklyTopMovies
 from reelmine.streaming.prediction import AlsRefresh, ItemCfScores, PredictionErrors
 from reelmine.streaming.ratings import CurrentRatings, MovieMeans, TagMeans
 from tests.support.comparison import assert_same_rows, mapping_of, rows_of, run_sql
+from tests.support.frames import frame
 
 
 def run_with_a_failure(spark, make_job, data_dir: str, table: str, folder):
@@ -73,6 +76,27 @@ def test_pair_supports_stay_exact_as_baskets_become_giants(spark, odd_dir, shrin
     assert_same_rows(streams.stream_frequent_pairs(spark, odd_dir), expected)
 
 
+def test_a_hundred_giants_stay_out_of_the_counts_but_not_the_supports(spark, tmp_path, shrink):
+    shrink(TILE_WIDTH=10, CROWD_SIZE=10, PAGE_MEMBERS=4)
+    chance = random.Random(5)
+    lengths = [chance.randrange(12, 40) for _ in range(100)] + [3] * 300
+    rows = [(user, m) for user, n in enumerate(lengths) for m in chance.sample(range(150), n)]
+    chance.shuffle(rows)
+    # The last batch leaves the counts alone: it only gives one movie to more of the giants.
+    batches = rows[::3], rows[1::3] + rows[2::3], {(user, 7) for user in range(30)} - set(rows)
+
+    job, baskets = FrequentPairs(spark, str(tmp_path), support=3), defaultdict(list)
+    for version, batch in enumerate(batches):
+        job.apply(frame(spark, batch, job.baskets.schema), version)
+        for user, movie in batch:
+            baskets[user].append(movie)
+        pairs = {user: list(combinations(sorted(own), 2)) for user, own in baskets.items()}
+        supports = Counter(pair for own in pairs.values() for pair in own)
+        assert mapping_of(job.result()) == {pair: n for pair, n in supports.items() if n >= 3}
+    ordinary = Counter(pair for user in range(100, 400) for pair in pairs[user])
+    assert mapping_of(job.counts.read().where("support > 0")) == ordinary
+
+
 def test_frequent_movies_keep_their_bounds_in_a_small_summary(spark, medium_dir, tmp_path):
     def make_job(folder: str):
         return FrequentMovies(spark, folder, share=0.01, error=0.004)
