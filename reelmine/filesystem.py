@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -32,6 +34,16 @@ def holds_data(spark: SparkSession, location: str) -> bool:
     return any(entry.getPath().getName() != "_temporary" for entry in entries)
 
 
+def encloses(spark: SparkSession, folder: str, uris: Iterable[str]) -> bool:
+    """Whether any of some files, given as full URIs, lies in or below a folder."""
+    system, path = _locate(spark, folder)
+    own = urlsplit(system.makeQualified(path).toUri().toString())
+    return any(
+        other[:2] == own[:2] and unquote(other.path).startswith(f"{unquote(own.path)}/")
+        for other in map(urlsplit, uris)
+    )
+
+
 def file_size(spark: SparkSession, location: str) -> int:
     """The bytes in a file; 0 if there is none."""
     system, path = _locate(spark, location)

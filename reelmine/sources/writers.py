@@ -24,7 +24,12 @@ _FILE_CHARS = 1 << 27
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table and return the stored copy."""
+    """Write a table and return the stored copy.
+
+    Spark empties a folder before it computes the new rows, so these may not be read from there.
+    """
+    if filesystem.encloses(rows.sparkSession, path, rows.inputFiles()):
+        raise ValueError(f"{path} cannot be replaced by a table that is read from it")
     with _replacing(rows, path) as writer:
         writer.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

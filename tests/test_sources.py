@@ -206,3 +206,11 @@ def test_a_table_keeps_its_versions_and_ignores_unfinished_ones(spark, tmp_path)
     assert (table.next_version(), mapping_of(table.read())[0]) == (3, 3)
     table.accumulate(3, frame(spark, [(0, 1)], table.schema))
     assert mapping_of(table.read()) == {0: 4, 1: 10, 2: 10, 3: 10}
+
+
+def test_a_table_is_not_replaced_by_rows_that_are_read_from_it(spark, tmp_path):
+    path = f"{tmp_path}/my model é"
+    stored = writers.write_parquet(spark.range(3), f"{path}2")
+    with pytest.raises(ValueError, match="read from it"):
+        writers.write_parquet(stored.where("id > 0"), f"{path}2/")
+    assert rows_of(writers.write_parquet(stored, path)) == [(0,), (1,), (2,)]
