@@ -10,6 +10,9 @@ from pyspark import TaskContext
 
 from reelmine.llm.kernels.chunks import bounded_ranges
 
+# The shard numbers that are set aside for each task.
+SHARDS_PER_TASK = 1 << 32
+
 
 class ShardSize(NamedTuple):
     """The most that a shard holds, unless it is a single longer text."""
@@ -19,7 +22,7 @@ class ShardSize(NamedTuple):
 
     def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
         """Consecutive shards, each under a number that no other task of the stage uses."""
-        return enumerate(self._shards(batches), TaskContext.get().partitionId() << 32)
+        return enumerate(self._shards(batches), TaskContext.get().partitionId() * SHARDS_PER_TASK)
 
     def _shards(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, weights = [], np.zeros(0, np.int64)

@@ -13,22 +13,28 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmine.functions.numeric import hash_bucket
 from reelmine.llm import budgets
 from reelmine.llm.kernels import postings as kernel
+from reelmine.llm.kernels.shards import SHARDS_PER_TASK
 from reelmine.llm.text import shard_size, valid_text
 from reelmine.plans.bloom import broadcast_filter
 from reelmine.plans.joins import skew_safe_join
 from reelmine.plans.ordering import top_per_group
 from reelmine.plans.staging import empty_table, materialize, measure
+from reelmine.sources.versioned import VersionedTable
 
 _STOP = ["shard", "bundle"]
 # The last owner has the terms of over a 16th of the documents; each earlier one 8 times rarer ones.
 _LAST_OWNER_RARITY, _RARITY_STEP = 16, 8
+_CORPUS_TOTALS = {
+    "documents": "coalesce(sum(if(term IS NULL, holders, 0)), 0)",
+    "total_length": "coalesce(sum(total_length), 0)",
+}
 
 
 @dataclass(frozen=True)
@@ -61,11 +67,13 @@ class LexicalIndex:
         postings: see `kernels.postings.POSTINGS`.
         documents: the number of documents that have a term.
         total_length: the number of all their terms, with repeats.
+        only_for: the only items that the index can answer, if it does not hold all terms.
     """
 
     postings: DataFrame
     documents: int
     total_length: int
+    only_for: SearchItems | None = None
 
     @classmethod
     def of(cls, docs: DataFrame, only_for: SearchItems | None = None) -> "LexicalIndex":
@@ -77,15 +85,8 @@ class LexicalIndex:
         and is held whole by one worker. Every row is a document, even if it repeats another or has
         a null `doc_id`. Other columns are ignored.
         """
-        wanted = only_for and broadcast_filter(only_for.terms.select("hash"), only_for.term_count)
-        index = partial(kernel.index_shards, size=shard_size(docs.sparkSession), wanted=wanted)
-        texts = docs.select(F.expr("bigint(doc_id) AS doc_id"), valid_text("text").alias("text"))
-        postings, corpus = measure(
-            texts.mapInArrow(index, from_arrow_schema(kernel.POSTINGS)),
-            documents="coalesce(sum(if(term IS NULL, holders, 0)), 0)",
-            total_length="coalesce(sum(total_length), 0)",
-        )
-        return cls(postings, *corpus)
+        postings, corpus = measure(_postings(docs, only_for), **_CORPUS_TOTALS)
+        return cls(postings, corpus.documents, corpus.total_length, only_for)
 
     def search(
         self,
@@ -108,6 +109,8 @@ class LexicalIndex:
         """
         if min(k, owners) < 1 or k1_tenths < 0 or not 0 <= b_percent <= 100:
             raise ValueError("k and owners must be positive, k1 not negative and b from 0 to 100")
+        if self.only_for and items is not self.only_for:
+            raise ValueError("this index holds just the terms of other items")
         spark = self.postings.sparkSession
         if not (self.documents and items.item_count):
             return empty_table(spark, "item_id bigint, rank int, doc_id bigint, score bigint")
@@ -163,7 +166,47 @@ class LexicalIndex:
         )
 
 
+class IndexStore:
+    """A whole `LexicalIndex` in a folder, which grows by batches of documents.
+
+    A batch adds shards of its own, and counts only once it is complete. Weights and relative
+    lengths are worked out by each search, so the scores are those of indexing everything at once.
+    One job at a time may add to a folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        schema = from_arrow_schema(kernel.POSTINGS).toDDL()
+        self.table = VersionedTable(spark, f"{folder}/postings", schema)
+
+    def add(self, docs: DataFrame, batch: int) -> None:
+        """Index `docs` as `LexicalIndex.of` does; one that an earlier batch had counts again.
+
+        Batches are numbered upwards, from 0. One that is stored already is skipped, so a job can
+        be run again after any failure.
+        """
+        if batch in self.table.versions():
+            return
+        if batch < (lowest := self.table.next_version()):
+            raise ValueError(f"a new batch needs a number from {lowest} on, not {batch}")
+        shards = self.table.read().where("term IS NULL")
+        (taken,) = shards.selectExpr(f"coalesce(max(shard % {SHARDS_PER_TASK}) + 1, 0)").first()
+        self.table.merge(batch, _postings(docs).withColumn("shard", F.col("shard") + taken))
+
+    def read(self, before: int | None = None) -> LexicalIndex:
+        """The index of all batches, or of those before a number. Without any it finds nothing."""
+        postings = self.table.read(before)
+        totals = postings.where("term IS NULL").selectExpr(*_CORPUS_TOTALS.values()).first()
+        return LexicalIndex(postings, *totals)
+
+
 def rank_documents(docs: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
     """Index `docs` for the terms of these `items` alone, and return `LexicalIndex.search`."""
     wanted = SearchItems.of(items)
     return LexicalIndex.of(docs, only_for=wanted).search(wanted, k)
+
+
+def _postings(docs: DataFrame, only_for: SearchItems | None = None) -> DataFrame:
+    wanted = only_for and broadcast_filter(only_for.terms.select("hash"), only_for.term_count)
+    index = partial(kernel.index_shards, size=shard_size(docs.sparkSession), wanted=wanted)
+    texts = docs.select(F.expr("bigint(doc_id) AS doc_id"), valid_text("text").alias("text"))
+    return texts.mapInArrow(index, from_arrow_schema(kernel.POSTINGS))

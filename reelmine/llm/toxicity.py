@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.llm import budgets
@@ -32,8 +32,10 @@ from reelmine.plans.bloom import broadcast_filter
 from reelmine.plans.joins import skew_safe_join
 from reelmine.plans.ordering import numbered
 from reelmine.plans.staging import empty_table, materialize, materialize_counted, measure, release
+from reelmine.sources.writers import write_parquet
 
 _CLASSES = ("toxic", "ordinary")
+_ENTRY_SCHEMA = "key bigint, value double, count bigint"
 
 
 @dataclass(frozen=True)
@@ -110,8 +112,7 @@ class ToxicityModel:
         toxic_texts, texts = corpus.toxic_texts or 0, corpus.texts or 0
         prior = math.log((toxic_texts + 0.5) / (texts - toxic_texts + 1))
         if toxic_texts in (0, texts):
-            nothing = empty_table(labeled.sparkSession, "key bigint, value double, count bigint")
-            return cls(nothing, 0, 0.0, prior)
+            return cls(empty_table(labeled.sparkSession, _ENTRY_SCHEMA), 0, 0.0, prior)
 
         estimate = _Estimate(smoothing, corpus.toxic_types / corpus.types)
         words, totals = estimate.words(bigrams, corpus.types)
@@ -119,6 +120,25 @@ class ToxicityModel:
         release(bigrams)
         return cls(entries, entry_count, math.log(totals["ordinary"] / totals["toxic"]), prior)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read a model that `save` wrote."""
+        stored = spark.read.schema(f"{_ENTRY_SCHEMA}, per_token double, prior double").parquet(path)
+        entries = stored.where("key IS NOT NULL").drop("per_token", "prior")
+        header = stored.where("key IS NULL").select("count", "per_token", "prior").dropna().first()
+        if not header or header["count"] != entries.count():
+            raise ValueError(f"{path} does not hold a whole toxicity model")
+        return cls(entries, *header)
+
+    def save(self, path: str) -> None:
+        """Write the entries as Parquet, with the other attributes in one row without a key."""
+        header = self.entries.sparkSession.range(1, numPartitions=1).select(
+            F.lit(self.entry_count).alias("count"),
+            F.lit(self.per_token).alias("per_token"),
+            F.lit(self.prior).alias("prior"),
+        )
+        write_parquet(self.entries.unionByName(header, allowMissingColumns=True), path)
+
     def score(self, docs: DataFrame, typical_length: int = 100) -> DataFrame:
         """Add `log_ratio`, a `score` from 0 to 1 and `predicted`, which is 1 from a score of 0.5.
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from reelmine.llm import budgets
-from reelmine.llm.lexical_search import LexicalIndex, SearchItems, rank_documents
+from reelmine.llm.lexical_search import IndexStore, LexicalIndex, SearchItems, rank_documents
 from tests.llm.corpus import AWKWARD_TEXTS, prose
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.frames import frame
@@ -83,6 +83,23 @@ def test_a_whole_index_serves_other_settings_and_numbers_of_owners(docs, items):
         index.search(wanted, k=0)
 
 
+def test_an_index_stored_in_batches_scores_like_one_of_all_documents(spark, items, tmp_path):
+    wanted, store = SearchItems.of(items), IndexStore(spark, str(tmp_path))
+    assert rows_of(store.read().search(wanted)) == []
+    for batch, rows in [(0, DOC_ROWS[:500]), (0, DOC_ROWS[:500]), (1, []), (3, DOC_ROWS[500:])]:
+        store.add(frame(spark, rows, DOCS).repartition(2), batch)
+    assert_same_rows(IndexStore(spark, str(tmp_path)).read().search(wanted, 12), ranking(12))
+    assert store.read(before=3).documents == 500
+    with pytest.raises(ValueError, match="from 4 on"):
+        store.add(frame(spark, DOC_ROWS[:1], DOCS), 2)
+
+
+def test_an_index_for_some_items_refuses_others(docs, items):
+    index = LexicalIndex.of(docs, only_for=SearchItems.of(items.where("item_id = 1")))
+    with pytest.raises(ValueError, match="other items"):
+        index.search(SearchItems.of(items))
+
+
 def test_nothing_is_found_without_documents_items_or_common_terms(spark, docs, items):
     for texts in ([], [(1, None), (2, "?!")], [(1, "unasked")]):
         found = rank_documents(frame(spark, texts, DOCS), items)

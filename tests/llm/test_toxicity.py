@@ -122,6 +122,16 @@ def test_insults_are_caught_in_new_texts_and_forms(spark, model):
     assert set(predictions(spark, model, texts)) == {0}
 
 
+def test_a_stored_model_scores_exactly_the_same(spark, model, tmp_path):
+    docs, path = frame(spark, TRAINING[-70:], LABELED), f"{tmp_path}/model"
+    for learned in (ToxicityModel.learn(docs.where("toxic = 1")), model):
+        learned.save(path)
+        assert rows_of(ToxicityModel.load(spark, path).score(docs)) == rows_of(learned.score(docs))
+    spark.read.parquet(path).where("key IS NULL OR key % 2 = 0").write.parquet(f"{tmp_path}/part")
+    with pytest.raises(ValueError, match="whole toxicity model"):
+        ToxicityModel.load(spark, f"{tmp_path}/part")
+
+
 def test_copies_of_a_toxic_text_do_not_taint_its_harmless_phrases(spark):
     harmless = written(CHANCE)
     copied = TRAINING + [(f"{harmless} grump", 1)] * 100
