@@ -5,8 +5,12 @@ message with each block of the other kind that it shares a rating with. For a *w
 holds all ratings, and the messages bring the factors at their other ends. A *split* entity has too
 many ratings for that, so the messages bring partial sums over them instead. Both come in the order
 of the ids, which messages therefore need not carry.
+
+Most entities have fewer ratings than a model has factors. Their systems are solved in the dual
+form, with one unknown for each rating, so their cost grows with the rank and not with its cube.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +24,28 @@ MESSAGES = pa.schema(
     {"target": pa.int32(), "source": pa.int32(), "factors": pa.binary(), "sums": pa.binary()}
 )
 
+# Components of factors that are gathered at a time, unless a single entity has more.
+_GATHERED = 1 << 18
+
+
+class _Systems(NamedTuple):
+    """The least-squares problems of some `groups`, padded to one length with zero factors."""
+
+    groups: np.ndarray
+    counts: np.ndarray
+    factors: np.ndarray  # groups × ratings × rank
+    ratings: np.ndarray  # groups × ratings × 1
+
+    def normal_equations(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.factors.mT @ self.factors, self.factors.mT @ self.ratings
+
+    def solved(self, ridge: float) -> np.ndarray:
+        _, length, rank = self.factors.shape
+        if length >= rank:
+            return _solve(*self.normal_equations(), ridge * self.counts)[..., 0]
+        duals = _solve(self.factors @ self.factors.mT, self.ratings, ridge * self.counts)
+        return (duals.mT @ self.factors)[:, 0]
+
 
 class RatingGroups(NamedTuple):
     """Ratings in consecutive groups, each with the `slot` of the factors at its other end."""
@@ -35,11 +61,34 @@ class RatingGroups(NamedTuple):
 
     def sums(self, factors: np.ndarray) -> np.ndarray:
         """For each group: its rating count, the upper half of its Gram matrix and its moments."""
-        axes = factors.T.copy().take(self.slots, axis=1)
-        pairs = [(axes[a], axes[b]) for a, b in zip(*np.triu_indices(len(axes)))]
-        pairs += [(axis, self.ratings) for axis in axes]
+        rows, columns = np.triu_indices(factors.shape[1])
+        sums = np.empty((len(self.firsts), _sums_width(factors.shape[1])))
+        for some in self._systems(factors):
+            grams, moments = some.normal_equations()
+            parts = some.counts, grams[:, rows, columns], moments[..., 0]
+            sums[some.groups] = np.column_stack(parts)
+        return sums
+
+    def solved(self, factors: np.ndarray, ridge: float) -> np.ndarray:
+        """The factors that fit each group's ratings best."""
+        solution = np.empty((len(self.firsts), factors.shape[1]))
+        for some in self._systems(factors):
+            solution[some.groups] = some.solved(ridge)
+        return solution
+
+    def _systems(self, factors: np.ndarray) -> Iterator[_Systems]:
+        """Batches of groups of similar length: 1, 2, 3, 4, up to 6, up to 8, up to 12 and so on."""
         counts = np.diff(self.firsts, append=len(self.ratings))
-        return np.stack([counts, *(np.add.reduceat(a * b, self.firsts) for a, b in pairs)]).T
+        shifts = np.maximum(np.frexp(counts)[1] - 2, 0)
+        lengths = -(-counts >> shifts) << shifts
+        for length in np.unique(lengths).tolist():
+            alike, steps = np.flatnonzero(lengths == length), np.arange(length)
+            at_once = max(_GATHERED // (length * factors.shape[1]), 1)
+            for groups in np.split(alike, range(at_once, len(alike), at_once)):
+                places = np.minimum(self.firsts[groups, None] + steps, len(self.ratings) - 1)
+                gathered = factors.take(self.slots[places], axis=0)
+                gathered[steps >= counts[groups, None]] = 0
+                yield _Systems(groups, counts[groups], gathered, self.ratings[places, None])
 
 
 class Block(NamedTuple):
@@ -93,13 +142,14 @@ class Block(NamedTuple):
     def to_bytes(self) -> bytes:
         return pack_arrays(*self.own, *self.foreign, *self[2:])
 
-    def sums(self, messages: pa.Table, rank: int) -> np.ndarray:
-        """The `RatingGroups.sums` over all ratings of each entity."""
-        messages = messages.sort_by("source")
-        whole = self.own.sums(_received(messages["factors"], rank))
-        split = np.zeros((len(self.ids) - len(whole), whole.shape[1]))
-        np.add.at(split, self.summed, _received(messages["sums"], whole.shape[1]))
-        return np.hstack([whole.T, split.T]).T
+    def solved(self, messages: pa.Table, rank: int, ridge: float) -> tuple[np.ndarray, np.ndarray]:
+        """The rating count and the best factors of each entity, given those of the other kind."""
+        order = pc.sort_indices(messages["source"]).to_pylist()
+        whole = self.own.solved(_received(messages["factors"], order, rank), ridge)
+        sums = np.zeros((len(self.ids) - len(whole), _sums_width(rank)))
+        np.add.at(sums, self.summed, _received(messages["sums"], order, sums.shape[1]))
+        counts = np.append(np.diff(self.own.firsts, append=len(self.own.ratings)), sums[:, 0])
+        return counts.astype(np.int64), np.vstack([whole, _solve_sums(sums, rank, ridge)])
 
     def messages(self, address: pa.Scalar, factors: np.ndarray) -> pa.Table:
         """What each peer needs to know of these factors, as `MESSAGES`."""
@@ -139,19 +189,16 @@ def first_messages(row: pa.Table, known: pa.Table, rank: int, seed: int) -> pa.T
 def next_messages(row: pa.Table, messages: pa.Table, rank: int, ridge: float) -> pa.Table:
     """Solve a block's factors and pass them on."""
     block = Block.from_bytes(row["packed"][0])
-    return block.messages(row["block"][0], _solve(block.sums(messages, rank), rank, ridge))
+    _, factors = block.solved(messages, rank, ridge)
+    return block.messages(row["block"][0], factors)
 
 
 def final_factors(row: pa.Table, messages: pa.Table, rank: int, ridge: float) -> pa.Table:
     """Solve a block's factors and list them as `entity_id, rating_count, factors`."""
     block = Block.from_bytes(row["packed"][0])
-    sums = block.sums(messages, rank)
+    counts, factors = block.solved(messages, rank, ridge)
     return pa.table(
-        {
-            "entity_id": block.ids,
-            "rating_count": sums[:, 0].astype(np.int64),
-            "factors": from_matrix(_solve(sums, rank, ridge)),
-        }
+        {"entity_id": block.ids, "rating_count": counts, "factors": from_matrix(factors)}
     )
 
 
@@ -163,22 +210,23 @@ def _in_pieces(matrix: np.ndarray, cuts: np.ndarray) -> list[bytes]:
     return [piece.tobytes() for piece in np.split(matrix, cuts)]
 
 
-def _received(pieces: pa.ChunkedArray, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(pieces.to_pylist())).reshape(-1, width)
-
-
-def _solve(sums: np.ndarray, rank: int, ridge: float) -> np.ndarray:
-    """Eliminate in all systems at once. They are positive definite, so no pivots are needed."""
-    counts, *rest = sums.T.copy()
-    upper, solution = dict(zip(zip(*np.triu_indices(rank)), rest)), rest[-rank:]
-    for row in range(rank):
-        upper[row, row] += ridge * counts
-        for below in range(row + 1, rank):
-            share = upper[row, below] / upper[row, row]
-            solution[below] -= share * solution[row]
-            for column in range(below, rank):
-                upper[below, column] -= share * upper[row, column]
-    for row in reversed(range(rank)):
-        known = sum(upper[row, column] * solution[column] for column in range(row + 1, rank))
-        solution[row] = (solution[row] - known) / upper[row, row]
-    return np.stack(solution, axis=1)
+def _received(pieces: pa.ChunkedArray, order: list[int], width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(pieces[n].as_buffer() for n in order)).reshape(-1, width)
+
+
+def _sums_width(rank: int) -> int:
+    return 1 + rank * (rank + 1) // 2 + rank
+
+
+def _solve_sums(sums: np.ndarray, rank: int, ridge: float) -> np.ndarray:
+    """The factors of entities that are known by their `RatingGroups.sums`."""
+    grams, (rows, columns) = np.empty((len(sums), rank, rank)), np.triu_indices(rank)
+    grams[:, rows, columns] = grams[:, columns, rows] = sums[:, 1:-rank]
+    return _solve(grams, sums[:, -rank:, None], ridge * sums[:, 0])[..., 0]
+
+
+def _solve(grams: np.ndarray, sides: np.ndarray, ridges: np.ndarray) -> np.ndarray:
+    """Add its ridge to the diagonal of each Gram matrix, in place, and solve all the systems."""
+    diagonal = np.arange(grams.shape[1])
+    grams[:, diagonal, diagonal] += ridges[:, None]
+    return np.linalg.solve(grams, sides)

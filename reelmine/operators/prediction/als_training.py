@@ -39,6 +39,8 @@ STORED_EVERY = 5
 _MESSAGE_SCHEMA = "target int, source int, factors binary, sums binary"
 # The most ratings of an entity that is not split, as a share of a block.
 _ENTITY_SHARE = 0.25
+# A block receives up to one vector for each rating, so beyond this rank it gets fewer ratings.
+_FULL_BLOCK_RANK = 16
 
 
 @dataclass(frozen=True)
@@ -69,10 +71,10 @@ class TrainingSet:
     split_counts: dict[str, int]
 
     @classmethod
-    def of(cls, train: DataFrame) -> "TrainingSet":
-        """Deal the ratings out to the blocks of both kinds."""
-        spark = train.sparkSession
-        limit = budgets.BLOCK_RATINGS.get(spark) * _ENTITY_SHARE
+    def of(cls, train: DataFrame, rank: int = AlsSettings.rank) -> "TrainingSet":
+        """Deal the ratings out to the blocks of both kinds, sized for fits of up to this `rank`."""
+        spark, bulk = train.sparkSession, max(rank / _FULL_BLOCK_RANK, 1)
+        limit = budgets.BLOCK_RATINGS.get(spark) * _ENTITY_SHARE / bulk
         placed = train.selectExpr(*[f"bigint({kind}_id) AS {kind}_id" for kind in KINDS], "rating")
         split, counts = measure(
             placed.selectExpr("stack(2, 0, user_id, 1, movie_id) AS (side, id)")
@@ -86,7 +88,7 @@ class TrainingSet:
         if not counts.ratings:
             return cls(train, {}, split_counts)
 
-        blocks = budgets.BLOCK_RATINGS.tasks_for(spark, counts.ratings)
+        blocks = budgets.BLOCK_RATINGS.tasks_for(spark, counts.ratings * bulk)
         log.info("Packing %d blocks of each kind; split: %s", blocks, split_counts)
         for side, kind in enumerate(KINDS):
             key, is_split = f"{kind}_id", F.lit(False)

@@ -61,7 +61,7 @@ FILTER_PASSES = Budget("spark.reelmine.filterPasses", 64)
 WINDOW_ROWS = Budget("spark.reelmine.windowRows", 1_000_000)
 # Votes for recommended movies that one task adds up.
 VOTE_ROWS = Budget("spark.reelmine.voteRows", 2_000_000)
-# Ratings in one block of the factorization.
+# Ratings in one block of the factorization; a high rank takes fewer.
 BLOCK_RATINGS = Budget("spark.reelmine.blockRatings", 1_000_000)
 # User and movie pairs that one task scores when it recommends from factors.
 TILE_SCORES = Budget("spark.reelmine.tileScores", 100_000_000)

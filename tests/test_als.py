@@ -79,6 +79,19 @@ def test_splitting_users_and_movies_over_blocks_changes_no_factor(split, shrink)
         assert np.allclose(one, other, rtol=0, atol=1e-8)
 
 
+def test_a_high_rank_takes_smaller_blocks_and_learns_the_same_factors(split, shrink):
+    settings = als.AlsSettings(rank=48, regularization=0.1, iterations=2)
+    whole = als.fit(split.train, settings)
+    shrink(BLOCK_RATINGS=12_000)
+    training_set = als.TrainingSet.of(split.train, settings.rank)
+    assert training_set.sides["user"].count >= split.train.count() / 4_000
+    assert training_set.split_counts["movie"]
+    divided = als.FactorModel(training_set.factors(settings))
+    for kind in als.KINDS:
+        one, other = (list(vectors(each, kind).values()) for each in (divided, whole))
+        assert np.allclose(one, other, rtol=0, atol=1e-8)
+
+
 def test_each_half_step_solves_its_equations_though_most_entities_are_split(spark, odd_dir, shrink):
     train = inputs.holdout(spark, odd_dir).train
     shrink(BLOCK_RATINGS=24)

@@ -1,6 +1,7 @@
 """The in-task steps against brute force, on many generated inputs. No Spark is needed."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 from types import SimpleNamespace
@@ -16,6 +17,7 @@ from reelmine.kernels import (
     block_search,
     clustering,
     factors,
+    least_squares,
     moments,
     pruning,
     search,
@@ -256,3 +258,41 @@ def test_matches_add_up_to_the_moments_however_they_are_gathered(histories, gath
         for x, y in [np.array(both).T]
     ]
     assert_same_rows([row for part in found for row in rows_of(part)], expected)
+
+
+def rating_groups(counts: list[int], rank: int) -> tuple[least_squares.RatingGroups, np.ndarray]:
+    """Groups with so many ratings each, and the 50 vectors at the other ends of these."""
+    chance, owners = np.random.default_rng(rank), np.repeat(np.arange(len(counts)), counts)
+    slots, ratings = chance.integers(50, size=len(owners)), chance.uniform(-1, 7, len(owners))
+    return least_squares.RatingGroups.of(owners, slots, ratings), chance.normal(size=(50, rank))
+
+
+@examples
+@given(
+    st.lists(st.integers(1, 70), min_size=1, max_size=12),
+    st.sampled_from([1, 2, 5, 12, 40]),
+    st.sampled_from([1, 100, 1 << 18]),
+)
+def test_groups_shorter_or_longer_than_the_rank_get_their_ridge_solution(counts, rank, gathered):
+    groups, vectors = rating_groups(counts, rank)
+    with mock.patch.object(least_squares, "_GATHERED", gathered):
+        solved, sums = groups.solved(vectors, 0.01), groups.sums(vectors)
+    for group, (first, count) in enumerate(zip(groups.firsts, counts)):
+        own = slice(first, first + count)
+        design, ratings = vectors[groups.slots[own]], groups.ratings[own]
+        penalized = np.vstack([design, math.sqrt(0.01 * count) * np.eye(rank)])
+        expected, *_ = np.linalg.lstsq(penalized, np.append(ratings, np.zeros(rank)))
+        assert np.allclose(solved[group], expected, rtol=0, atol=1e-9)
+        upper = (design.T @ design)[np.triu_indices(rank)]
+        assert np.allclose(sums[group], [count, *upper, *design.T @ ratings])
+
+
+def test_solving_at_a_high_rank_holds_little_besides_the_solution():
+    groups, vectors = rating_groups([1, 2, 3] * 3_000 + [150] * 200, rank=128)
+    tracemalloc.start()
+    try:
+        solved = groups.solved(vectors, 0.01)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * solved.nbytes
