@@ -12,7 +12,6 @@ entities, every entity has one vector, and the blocks change the result by round
 
 import hashlib
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -33,6 +32,7 @@ log = logging.getLogger(__name__)
 
 FACTOR_SCHEMA = "kind string, entity_id bigint, rating_count bigint, factors array<double>"
 KINDS = ("user", "movie")
+OTHER_KIND = {"user": "movie", "movie": "user"}
 # Iterations that run as one query. Its messages are stored, and bound what a lost executor costs.
 STORED_EVERY = 5
 
@@ -121,11 +121,10 @@ class TrainingSet:
         if not self.sides:
             return empty_table(self.train.sparkSession, FACTOR_SCHEMA)
 
-        def solve(kind: str, messages: DataFrame, step: Callable, schema: str) -> DataFrame:
-            step = partial(step, rank=settings.rank, ridge=settings.regularization)
-            return self.sides[kind].deliver(messages, step, schema)
+        def pass_on(kind: str, messages: DataFrame) -> DataFrame:
+            step = partial(kernel.next_messages, rank=settings.rank, ridge=settings.regularization)
+            return self.sides[kind].deliver(messages, step, _MESSAGE_SCHEMA)
 
-        pass_on = partial(solve, step=kernel.next_messages, schema=_MESSAGE_SCHEMA)
         history = self._history(settings, progress) if progress else None
         done, messages = self._starting_point(settings, history, start)
         stored = messages
@@ -138,18 +137,18 @@ class TrainingSet:
                 stored = messages
 
         received = {"movie": messages, "user": pass_on("movie", messages)}
-        schema = FACTOR_SCHEMA.partition(", ")[2]
-        solved = materialize(
-            union_all(
-                solve(kind, received[kind], kernel.final_factors, schema).select(
-                    F.lit(kind).alias("kind"), "*"
-                )
-                for kind in KINDS
-            )
-        )
+        both_kinds = union_all(self._solved(kind, received[kind], settings) for kind in KINDS)
+        solved = materialize(both_kinds)
         release(stored)
         return solved
 
+    def half_step(self, kind: str, given: DataFrame, settings: AlsSettings) -> DataFrame:
+        """The `FACTOR_SCHEMA` rows of one kind that best fit the `given` ones of the other."""
+        if not self.sides:
+            return empty_table(self.train.sparkSession, FACTOR_SCHEMA)
+        messages = self._first_messages(OTHER_KIND[kind], given, settings)
+        return materialize(self._solved(kind, messages, settings))
+
     def release(self) -> None:
         """Remove the stored blocks, once no further fit will follow."""
         release(*(side.rows for side in self.sides.values()))
@@ -172,16 +171,24 @@ class TrainingSet:
         if usable:
             log.info("Resuming after iteration %d from %s", usable[-1], history.path)
             return usable[-1], history.read(before=settings.iterations)
-        spark, users = self.train.sparkSession, self.sides["user"]
-        known = (start or empty_table(spark, FACTOR_SCHEMA)).where("kind = 'user'")
-        home = block_address(spark, users.count, hash_bucket(users.count, "entity_id"))
+        given = start or empty_table(self.train.sparkSession, FACTOR_SCHEMA)
+        return 0, self._first_messages("user", given, settings)
+
+    def _first_messages(self, kind: str, given: DataFrame, settings: AlsSettings) -> DataFrame:
+        side, known = self.sides[kind], given.where(f"kind = '{kind}'")
+        home = block_address(given.sparkSession, side.count, hash_bucket(side.count, "entity_id"))
         begin = partial(kernel.first_messages, rank=settings.rank, seed=settings.seed)
-        return 0, users.deliver(known.withColumn("target", home), begin, _MESSAGE_SCHEMA)
+        return side.deliver(known.withColumn("target", home), begin, _MESSAGE_SCHEMA)
+
+    def _solved(self, kind: str, messages: DataFrame, settings: AlsSettings) -> DataFrame:
+        step = partial(kernel.final_factors, rank=settings.rank, ridge=settings.regularization)
+        solved = self.sides[kind].deliver(messages, step, FACTOR_SCHEMA.partition(", ")[2])
+        return solved.select(F.lit(kind).alias("kind"), "*")
 
 
 def _pack(placed: DataFrame, blocks: int, split_counts: dict[str, int], kind: str) -> Blocks:
     """A split entity's home learns just which blocks it meets, and its ratings with split ones."""
-    other = "movie" if kind == "user" else "user"
+    other = OTHER_KIND[kind]
     rows = placed.selectExpr(
         f"{kind}.block",
         f"{kind}.id",

@@ -63,6 +63,8 @@ WINDOW_ROWS = Budget("spark.reelmine.windowRows", 1_000_000)
 VOTE_ROWS = Budget("spark.reelmine.voteRows", 2_000_000)
 # Ratings in one block of the factorization; a high rank takes fewer.
 BLOCK_RATINGS = Budget("spark.reelmine.blockRatings", 1_000_000)
+# The highest rank whose normal equations an aggregate adds up, as one column for each term.
+SUMMED_RANK = Budget("spark.reelmine.summedRank", 12)
 # User and movie pairs that one task scores when it recommends from factors.
 TILE_SCORES = Budget("spark.reelmine.tileScores", 100_000_000)
 # Edges of a component that one task searches in memory.

@@ -194,7 +194,9 @@ def test_recommendations_over_several_movie_blocks(split, model, shrink):
     assert np.mean(hits) > split.train_mean
 
 
-def test_folding_in_solves_the_regularized_least_squares(spark, model):
+@pytest.mark.parametrize("limits", [{}, {"SUMMED_RANK": 1}], ids=["sums", "blocks"])
+def test_folding_in_solves_the_regularized_least_squares(spark, model, shrink, limits):
+    shrink(**limits)
     movies = dict(list(vectors(model, "movie").items())[:8])
     rows = [(-1, movie, stars / 2) for stars, movie in enumerate(movies)] + [(-1, -77, 5.0)]
     ((kind, user, count, solved),) = rows_of(
@@ -206,6 +208,16 @@ def test_folding_in_solves_the_regularized_least_squares(spark, model):
     assert solved == pytest.approx(expected)
 
 
+def test_split_movies_fold_in_alike_by_sums_and_by_blocks(split, model, shrink):
+    by_sums = als.FactorModel(als.fold_in(model, split.train, "movie"))
+    shrink(SUMMED_RANK=1, BLOCK_RATINGS=10_000)
+    by_blocks = als.FactorModel(als.fold_in(model, split.train, "movie"))
+    assert_same_rows(by_blocks.factors.drop("factors"), by_sums.factors.drop("factors"))
+    one, other = (list(vectors(each, "movie").values()) for each in (by_blocks, by_sums))
+    assert np.allclose(one, other, rtol=0, atol=1e-8)
+    assert rows_of(als.fold_in(model, split.train.where("rating > 99"), "movie")) == []
+
+
 def test_new_users_are_predicted_without_their_target_rating(spark, medium_dir, model):
     feed = read_table(spark, medium_dir, "rating_feed")
     users, movies = vectors(model, "user"), vectors(model, "movie")
