@@ -99,3 +99,14 @@ def test_a_refresh_with_giants_equals_its_sql(spark, odd_dir, shrink):
     shrink(TILE_WIDTH=8)
     expected = run_sql(prediction_sql.ITEM_WEIGHTS_REFRESH, odd_dir)
     assert_same_rows(prediction.item_weights_refresh(spark, odd_dir), expected)
+
+
+def test_a_hit_that_is_paired_with_rare_movies_does_not_draw_in_its_audience(spark):
+    rows = [(user, 1, user % 5) for user in range(1_000)] + [(user, 9, 3) for user in range(500)]
+    rows += [(1, 2, 2), (2, 2, 4), (3, 3, 4), (4, 3, 1), (-1, 3, 5), (-2, 4, 1)]
+    train = frame(spark, rows, "user_id bigint, movie_id bigint, rating double")
+    pairs = frame(spark, [(1, 2), (1, 3), (1, 4), (1, 77)], "movie_a bigint, movie_b bigint")
+    needed = [row for row in rows if row[0] in (-2, -1, 1, 2, 3, 4) and row[1] != 9]
+    assert_same_rows(correlation.ratings_behind(train, pairs), needed)
+    expected = [(1, 2, 1.0, 2), (1, 3, -1.0, 2), (1, 4, None, 0), (1, 77, None, 0)]
+    assert_same_rows(correlation.listed_weights(train, pairs, 4), expected)
