@@ -1,5 +1,6 @@
 """The factor model: accuracy on held-out ratings, and its scores recomputed in NumPy."""
 
+import threading
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -272,3 +273,22 @@ def test_the_blend_covers_every_pair_and_beats_its_parts(split, model):
         *map(evaluation.rmse, ("prediction", "als_score", "item_cf_score"))
     ).first()
     assert blended < min(parts)
+
+
+def test_a_large_search_keeps_one_iteration_of_one_fit_on_disk(spark, odd_dir, shrink, monkeypatch):
+    split = inputs.holdout(spark, odd_dir)
+    grid = [als.AlsSettings(rank, iterations=4) for rank in (2, 3)]
+    expected = rows_of(als_studies.search_settings(split, grid)[0])
+    steps, threads, write = [], set(), DataFrameWriter.parquet
+
+    def recorded_write(writer, path):
+        if count := writer._df._jdf.queryExecution().sparkPlan().toString().count("CoGroups"):
+            steps.append(count)
+            threads.add(threading.get_ident())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    shrink(MESSAGE_BYTES=1)
+    assert_same_rows(als_studies.search_settings(split, grid)[0], expected)
+    assert len(threads) == 1
+    assert len(steps) == 2 * 4 and steps[:3] == steps[4:7] == [1 + 2] * 3
