@@ -1,4 +1,4 @@
-"""A check of physical plans for steps that do not scale."""
+"""Checks of physical plans for steps that do not scale."""
 
 from pyspark.sql import DataFrame
 
@@ -10,3 +10,20 @@ def assert_scalable(rows: DataFrame) -> None:
     plan = rows._jdf.queryExecution().sparkPlan().toString()
     found = [step for step in UNSCALABLE_STEPS if step in plan]
     assert not found, f"the plan has the unscalable steps {found}"
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query, and count the rows that its shuffles write."""
+    rows.collect()
+    waiting, count = [rows._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        step = waiting.pop()
+        name, children = step.nodeName(), step.children()
+        waiting += [children.apply(n) for n in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(step.plan())
+        elif name == "Exchange":
+            count += step.metrics().apply("shuffleRecordsWritten").value()
+    return count

@@ -12,6 +12,7 @@ from reelmine.queries import prediction, prediction_sql
 from reelmine.sources.tables import SCHEMAS
 from tests.support.comparison import assert_same_rows, mapping_of, rows_of, run_sql
 from tests.support.frames import frame
+from tests.support.plans import shuffled_rows
 
 # One row per user; the columns are the movies 10, 20 and so on.
 STARS = {
@@ -125,3 +126,12 @@ def test_the_histogram_has_closed_lower_bounds_and_shows_empty_ranges(spark):
     rows = [(3, 3), (4.1, 3.1), (1, 5), (1, 10), (1, None)]
     histogram = evaluation.error_histogram(frame(spark, rows, "rating double, prediction double"))
     assert mapping_of(histogram) == dict(zip(evaluation.ERROR_RANGES.values(), [1, 1, 0, 0, 2]))
+
+
+def test_one_very_active_user_does_not_make_everyone_shuffle_their_votes(spark, shrink):
+    shrink(TILE_WIDTH=100)
+    chance = np.random.default_rng(2)
+    baskets = [range(150), *(chance.choice(150, 8, replace=False).tolist() for _ in range(1_500))]
+    rows = [(user, m, float(chance.integers(6))) for user, own in enumerate(baskets) for m in own]
+    train = materialize(frame(spark, rows, "user_id bigint, movie_id bigint, rating double"))
+    assert shuffled_rows(item_cf.recommend(train, min_common=2)) < 3 * len(rows)
