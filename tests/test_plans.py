@@ -191,3 +191,10 @@ def test_pair_sums_equal_a_self_join(spark, shrink, limits):
     )
     assert_same_rows(actual, expected)
     assert ("Union" in actual._jdf.queryExecution().toString()) == ("TILE_PRODUCTS" in limits)
+
+
+def test_the_pairs_of_a_heavy_id_are_finished_and_pruned_inside_the_tiles(spark, shrink):
+    shrink(TILE_PRODUCTS=8_000)
+    entries = spark.range(300).selectExpr("id AS basket", "explode(array(-1, id % 290)) AS id")
+    twice = pair_sums(entries, ["basket"], {"n": []}, prune=lambda pairs: pairs["n"] >= 2)
+    assert_same_rows(twice, [(*pair, 2) for key in range(10) for pair in ((-1, key), (key, -1))])
