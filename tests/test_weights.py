@@ -14,6 +14,7 @@ from reelmine.queries import inputs, prediction, prediction_sql
 from reelmine.sources.tables import SCHEMAS
 from tests.support.comparison import assert_same_rows, rows_of, run_sql
 from tests.support.frames import frame
+from tests.support.plans import shuffled_rows
 from tests.test_incremental import feed_of, merge_but_stop_before_the_last_write
 
 
@@ -110,3 +111,26 @@ def test_a_hit_that_is_paired_with_rare_movies_does_not_draw_in_its_audience(spa
     assert_same_rows(correlation.ratings_behind(train, pairs), needed)
     expected = [(1, 2, 1.0, 2), (1, 3, -1.0, 2), (1, 4, None, 0), (1, 77, None, 0)]
     assert_same_rows(correlation.listed_weights(train, pairs, 4), expected)
+
+
+@pytest.fixture
+def large_store(spark, tmp_path, configure):
+    """The 19,000 weights of 100 users with 20 movies each, in a session that broadcasts nothing."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    at = datetime(2023, 1, 2, tzinfo=UTC)
+    history = [(movie // 20, movie, 3.0, at) for movie in range(2_000)]
+    store = WeightStore(spark, str(tmp_path))
+    store.initialize(frame(spark, history, SCHEMAS["ratings"]))
+    return store
+
+
+def test_a_request_does_not_shuffle_the_stored_weights(spark, large_store, shrink):
+    changes = [(0, 1, None, 0), (0, 2, 0.5, 2)]
+    large_store.table.merge(1, frame(spark, changes, large_store.table.schema))
+    wanted = frame(spark, [(0, n) for n in range(1, 100)], "movie_a int, movie_b int")
+    expected = [(0, 2, 0.5, 2), *[(0, n, 0.0, 1) for n in range(3, 20)]]
+    for limits in ({}, {"FILTER_BYTES": 64}):
+        shrink(**limits)
+        found = large_store.between(wanted)
+        assert shuffled_rows(found) < 2_000
+        assert_same_rows(found, expected)
