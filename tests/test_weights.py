@@ -134,3 +134,20 @@ def test_a_request_does_not_shuffle_the_stored_weights(spark, large_store, shrin
         found = large_store.between(wanted)
         assert shuffled_rows(found) < 2_000
         assert_same_rows(found, expected)
+
+
+def test_the_report_of_a_merge_does_not_shuffle_the_stored_weights(spark, large_store):
+    report = large_store.merge(feed_of(spark, (0, 0, None, 3)))
+    assert shuffled_rows(report) < 2_000
+    assert_same_rows(report, [(0, n, 1, 0.0, 0, None) for n in range(1, 20)])
+
+
+def test_a_giant_with_a_small_share_of_the_pairs_is_not_looked_up(spark, shrink, monkeypatch):
+    rows = [(user, movie, user * movie % 5) for user in range(2_000) for movie in range(5)]
+    rows += [(-1, movie, movie) for movie in range(7)]
+    train = frame(spark, rows, "user_id bigint, movie_id bigint, rating double")
+    expected = materialize(correlation.all_weights(train))
+    shrink(TILE_WIDTH=6)
+    monkeypatch.delattr(correlation, "_add_raters")
+    pairs = expected.select("movie_a", "movie_b")
+    assert_same_rows(correlation.listed_weights(train, pairs, 21), expected)
