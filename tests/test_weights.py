@@ -151,3 +151,10 @@ def test_a_giant_with_a_small_share_of_the_pairs_is_not_looked_up(spark, shrink,
     monkeypatch.delattr(correlation, "_add_raters")
     pairs = expected.select("movie_a", "movie_b")
     assert_same_rows(correlation.listed_weights(train, pairs, 21), expected)
+
+
+def test_pairs_that_outnumber_the_ratings_are_not_joined_with_their_movies(spark, monkeypatch):
+    train = spark.range(12).selectExpr("id % 2 AS user_id", "id DIV 2 AS movie_id", "1D AS rating")
+    pairs = frame(spark, [(a, b) for b in range(6) for a in range(b)], "movie_a long, movie_b long")
+    monkeypatch.delattr(correlation, "join_both_ends")
+    assert_same_rows(correlation.ratings_behind(train, pairs), train)
