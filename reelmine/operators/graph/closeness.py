@@ -1,24 +1,32 @@
 """Closeness centrality, estimated from a sample of roots (Eppstein and Wang, 2004).
 
-All searches advance together: a vertex holds one bit for each root of its component, and a level is
-one join and one bitwise OR. The cost is edges times levels, whatever the size of a component.
+All searches advance together: a vertex holds one bit for each root of its component. The edges stay
+in the blocks of a `BlockGraph`, where the bits are ORed. So a level is one shuffle, which carries a
+vertex's bits once for each block that needs them and not once for each edge.
 """
 
 import logging
 import math
+from functools import partial
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelmine.operators.graph.adjacency import arcs
+from reelmine.kernels import reach as kernel
+from reelmine.kernels.reach import Kind
+from reelmine.operators.graph.blocks import BlockGraph
 from reelmine.operators.graph.components import label_all, with_component_size
-from reelmine.plans.joins import skew_safe_join
 from reelmine.plans.ordering import top_per_group
-from reelmine.plans.staging import materialize, measure, release, stores_only_result
+from reelmine.plans.staging import empty_table, materialize, measure, release, stores_only_result
 
 log = logging.getLogger(__name__)
 
+_MESSAGE_SCHEMA = from_arrow_schema(kernel.MESSAGES)
+_TOTAL_SCHEMA = "id bigint, total bigint"
+
 
 @stores_only_result
 def mean_distances(vertices: DataFrame, edges: DataFrame, roots: int = 960) -> DataFrame:
@@ -30,43 +38,36 @@ def mean_distances(vertices: DataFrame, edges: DataFrame, roots: int = 960) -> D
     edges = materialize(edges.select("src", "dst"))
     labels = materialize(with_component_size(label_all(vertices, edges)))
     sample = top_per_group(labels, ["component"], [F.xxhash64("id"), "id"], roots)
-    words = range(math.ceil(roots / 64))
-    own_bits = [f"if((place - 1) DIV 64 = {n}, shiftleft(1L, (place - 1) % 64), 0L)" for n in words]
-    state = materialize(
-        sample.selectExpr(
-            "id", f"array({', '.join(own_bits)}) AS seen", "seen AS fresh", "0L AS total"
-        )
-    )
-    for depth in count(1):
-        advanced, level = measure(_advance(state, edges, depth, words), reached="sum(arrivals)")
-        release(state)
-        state = advanced
-        log.info("%s searches arrived at depth %d", level.reached, depth)
-        if not level.reached:
-            break
+    totals = _total_distances(edges, sample, math.ceil(roots / 64))
     others = f"least(component_size, {roots}) - int(place IS NOT NULL)"
     return (
-        labels.join(state, "id")
+        labels.join(totals, "id", "left")
         .join(sample.select("id", "place"), "id", "left")
         .selectExpr(*labels.columns, f"try_divide(total, {others}) AS mean_distance")
     )
 
 
-def _advance(state: DataFrame, edges: DataFrame, depth: int, words: range) -> DataFrame:
-    """Pass the `fresh` bits to the neighbors, and add `depth` to a `total` for each new one."""
-    frontier = state.where("exists(fresh, bits -> bits <> 0)").select("id", "fresh")
-    offers = skew_safe_join(arcs(edges), frontier, "id").selectExpr("neighbor AS id", "fresh")
-    known = state.select("id", "seen", "total")
+@stores_only_result
+def _total_distances(edges: DataFrame, roots: DataFrame, words: int) -> DataFrame:
+    """`id, total`: the sum of a vertex's distances to the `id, place` roots, unless that is 0."""
+    if edges.isEmpty():
+        return empty_table(edges.sparkSession, _TOTAL_SCHEMA)
+    graph = BlockGraph.of(edges)
 
-    def merged(name: str) -> str:
-        return f"array({', '.join(f'coalesce(bit_or({name}[{n}]), 0)' for n in words)}) AS {name}"
+    def begin(own: pa.Table) -> pa.Table:
+        return kernel.first_messages(own, words)
 
-    return (
-        known.unionByName(offers, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.expr(merged("seen")), F.expr(merged("fresh")), F.expr("max(total) AS total"))
-        .withColumn("fresh", F.expr("zip_with(fresh, seen, (offered, old) -> offered & ~old)"))
-        .withColumn("seen", F.expr("zip_with(fresh, seen, (new, old) -> new | old)"))
-        .withColumn("arrivals", F.expr("reduce(fresh, 0L, (sum, bits) -> sum + bit_count(bits))"))
-        .withColumn("total", F.expr(f"coalesce(total, 0) + {depth} * arrivals"))
-    )
+    placed = graph.homes.join(roots.select("id", "place"), "id")
+    messages = placed.groupBy("block").applyInArrow(begin, _MESSAGE_SCHEMA)
+    for depth in count():
+        step = partial(kernel.advance, words=words, depth=depth)
+        advanced, sent = measure(
+            graph.blocks.deliver(messages, step, _MESSAGE_SCHEMA),
+            offers=f"count_if(kind IN ({Kind.OFFERED}, {Kind.MIRRORED}))",
+        )
+        release(messages)
+        messages = advanced
+        log.info("%d messages lead on from depth %d", sent.offers, depth)
+        if not sent.offers:
+            totals = messages.where(f"kind = {Kind.TOTAL}")
+            return totals.mapInArrow(kernel.list_totals, _TOTAL_SCHEMA)
