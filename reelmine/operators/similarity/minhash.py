@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from reelmine.kernels.signatures import sign_runs
 from reelmine.operators.similarity.copies import DistinctSets
 from reelmine.operators.similarity.overlap import OverlapRule, lower_id_first
+from reelmine.plans.bloom import sifted
 from reelmine.plans.joins import skew_safe_join, union_all
 from reelmine.plans.products import pair_sums
-from reelmine.plans.staging import materialize, measure
+from reelmine.plans.staging import materialize, materialize_counted, measure
 
 SIGNATURE_LENGTH = 168
 
@@ -113,15 +114,15 @@ class Buckets:
         """Place the originals by their `signatures`: those in `signed`, or the standard ones."""
         if signed is None:
             signed = signatures(sets.members)
-        signed = signed.join(sets.originals, "set_id")
         band = ["band_count", "band_no", "band_values"]
         placed = union_all(
-            bands(signed.select("set_id", "size", "signature"), count).selectExpr(
+            bands(signed.select("set_id", "signature"), count).selectExpr(
                 "*", f"{count} AS band_count"
             )
             for count in band_counts
         )
-        # Few buckets are shared, and once they are measured Spark need not shuffle the bands again.
+        sizes = sets.originals.select("set_id", "size")
+        placed = materialize(_maybe_repeated(placed, band).join(sizes, "set_id"))
         shared = materialize(
             placed.groupBy(*band)
             .agg(F.expr("count(*) AS bucket_size"), F.expr("min(set_id) AS first_set"))
@@ -155,3 +156,14 @@ class Buckets:
         )
         counts = [f"CAST({name} AS INT) AS {name}" for name in matches]
         return lower_id_first(pairs, *counts).drop("size_a", "size_b")
+
+
+def _maybe_repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows that agree with another in these columns, and a few that do not.
+
+    Few buckets are shared, so only a digest of each band is shuffled to find those that may be.
+    """
+    rows = rows.withColumn("digest", F.xxhash64(*columns))
+    counts = rows.select("digest").repartition("digest").groupBy("digest").count()
+    repeated, count = materialize_counted(counts.where("count >= 2").drop("count"))
+    return sifted(rows, repeated, count).drop("digest")

@@ -172,3 +172,18 @@ def test_the_signature_of_a_set_that_spans_tasks(spark, configure):
 def test_an_impossible_rule_is_refused(arguments):
     with pytest.raises(ValueError):
         OverlapRule(**arguments)
+
+
+def test_bands_that_no_two_sets_share_are_not_grouped(spark, monkeypatch):
+    sets = DistinctSets.of(spark.range(1_000).selectExpr("id AS set_id", "id AS member"))
+    signed = spark.range(1_000).selectExpr("id AS set_id", "array(id, id % 990) AS signature")
+    joined, join = [], minhash.skew_safe_join
+
+    def counted(bands, *arguments):
+        joined.append(bands.count())
+        return join(bands, *arguments)
+
+    monkeypatch.setattr(minhash, "skew_safe_join", counted)
+    pairs = minhash.Buckets.of(sets, [2], signed).pairs()
+    assert_same_rows(pairs, [(n, 990 + n, 1) for n in range(10)])
+    assert max(joined) < 200
