@@ -187,3 +187,16 @@ def test_bands_that_no_two_sets_share_are_not_grouped(spark, monkeypatch):
     pairs = minhash.Buckets.of(sets, [2], signed).pairs()
     assert_same_rows(pairs, [(n, 990 + n, 1) for n in range(10)])
     assert max(joined) < 200
+
+
+def test_an_overlap_search_joins_its_entries_with_their_sets_only_once(spark, monkeypatch):
+    plans, pair_sums = [], overlap.pair_sums
+
+    def recorded(entries, *arguments, **options):
+        plans.append(entries._jdf.queryExecution().sparkPlan().toString())
+        return pair_sums(entries, *arguments, **options)
+
+    monkeypatch.setattr(overlap, "pair_sums", recorded)
+    members = frame(spark, [(1, 7), (1, 8), (2, 7), (2, 8), (3, 8)], "set_id long, member long")
+    assert rows_of(overlap.overlapping_pairs(members, OverlapRule(2))) == [(1, 2, 2, 2, 2)]
+    assert plans and not any("Join" in plan for plan in plans)
