@@ -158,3 +158,20 @@ def test_pairs_that_outnumber_the_ratings_are_not_joined_with_their_movies(spark
     pairs = frame(spark, [(a, b) for b in range(6) for a in range(b)], "movie_a long, movie_b long")
     monkeypatch.delattr(correlation, "join_both_ends")
     assert_same_rows(correlation.ratings_behind(train, pairs), train)
+
+
+def test_a_weight_of_two_targets_is_computed_once(spark, monkeypatch):
+    rows = [(user, movie, float(user * movie % 5)) for user in range(9) for movie in range(1, 5)]
+    train = frame(spark, rows, "user_id bigint, movie_id bigint, rating double")
+    computed, pair_sums = [], correlation.pair_sums
+
+    def recorded(*arguments, **options):
+        computed.append(materialize(pair_sums(*arguments, **options)))
+        return computed[-1]
+
+    monkeypatch.setattr(correlation, "pair_sums", recorded)
+    weights = correlation.pearson_weights(train, train.where("movie_id <> 2"))
+    exact = np.corrcoef(np.reshape([row[2] for row in rows], (9, 4)).T).tolist()
+    pairs = [(a, b) for a in (1, 3, 4) for b in range(1, 5) if a != b]
+    assert_same_rows(weights, [(a, b, round(exact[a - 1][b - 1], 9), 9) for a, b in pairs])
+    assert [sums.count() for sums in computed] == [6]
