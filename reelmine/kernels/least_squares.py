@@ -17,8 +17,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelmine.kernels.arrays import flatten, from_matrix, pack_arrays, run_starts, unpack_arrays
+from reelmine.kernels.arrays import (
+    flatten,
+    from_matrix,
+    pack_arrays,
+    run_starts,
+    tables_of,
+    unpack_arrays,
+)
 from reelmine.kernels.hashing import GOLDEN, mix
+from reelmine.kernels.parcels import pack_columns, unpack_columns
 
 MESSAGES = pa.schema(
     {"target": pa.int32(), "source": pa.int32(), "factors": pa.binary(), "sums": pa.binary()}
@@ -26,6 +34,8 @@ MESSAGES = pa.schema(
 
 # Components of factors that are gathered at a time, unless a single entity has more.
 _GATHERED = 1 << 18
+# Ratings that are dealt out to the blocks at a time; enough for parcels that compress well.
+_DEALT = 1 << 21
 
 
 class _Systems(NamedTuple):
@@ -59,6 +69,11 @@ class RatingGroups(NamedTuple):
         order = np.argsort(groups << 32 | slots)
         return cls(run_starts(groups[order]), ratings[order], slots[order].astype(np.int32))
 
+    @property
+    def counts(self) -> np.ndarray:
+        """The number of ratings in each group."""
+        return np.diff(self.firsts, append=len(self.ratings))
+
     def sums(self, factors: np.ndarray) -> np.ndarray:
         """For each group: its rating count, the upper half of its Gram matrix and its moments."""
         rows, columns = np.triu_indices(factors.shape[1])
@@ -78,7 +93,7 @@ class RatingGroups(NamedTuple):
 
     def _systems(self, factors: np.ndarray) -> Iterator[_Systems]:
         """Batches of groups of similar length: 1, 2, 3, 4, up to 6, up to 8, up to 12 and so on."""
-        counts = np.diff(self.firsts, append=len(self.ratings))
+        counts = self.counts
         shifts = np.maximum(np.frexp(counts)[1] - 2, 0)
         lengths = -(-counts >> shifts) << shifts
         for length in np.unique(lengths).tolist():
@@ -148,7 +163,7 @@ class Block(NamedTuple):
         whole = self.own.solved(_received(messages["factors"], order, rank), ridge)
         sums = np.zeros((len(self.ids) - len(whole), _sums_width(rank)))
         np.add.at(sums, self.summed, _received(messages["sums"], order, sums.shape[1]))
-        counts = np.append(np.diff(self.own.firsts, append=len(self.own.ratings)), sums[:, 0])
+        counts = np.append(self.own.counts, sums[:, 0])
         return counts.astype(np.int64), np.vstack([whole, _solve_sums(sums, rank, ridge)])
 
     def messages(self, address: pa.Scalar, factors: np.ndarray) -> pa.Table:
@@ -163,11 +178,28 @@ class Block(NamedTuple):
         )
 
 
-def pack_block(rows: pa.Table) -> pa.Table:
-    """The rows of one `block` as a single `packed` value, with how much it sends in a step."""
-    block = Block.of(rows)
+def deal_ratings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the rows that `Block.of` needs into a `parcel` for each `block`."""
+    for rows in tables_of(batches, _DEALT):
+        columns = {name: rows[name].to_numpy() for name in rows.column_names}
+        blocks = columns.pop("block")
+        entities = blocks.astype(np.int64) << 32 | _ranks(columns["id"])
+        is_kept = ~columns["is_split"] | columns["other_is_split"]
+        elsewhere = np.flatnonzero(~is_kept)
+        routes = entities[elsewhere] << 32 | columns["other_block"][elsewhere]
+        is_kept[elsewhere[np.unique(routes, return_index=True)[1]]] = True
+        kept = np.flatnonzero(is_kept)
+        kept = kept[np.argsort(entities[kept])]
+        for chosen in np.split(kept, run_starts(blocks[kept]))[1:]:
+            parcel = pack_columns({name: values[chosen] for name, values in columns.items()})
+            yield pa.record_batch({"block": blocks[chosen[:1]], "parcel": [parcel]})
+
+
+def pack_block(parcels: pa.Table) -> pa.Table:
+    """The parcels of one `block` as a single `packed` value, with how much it sends in a step."""
+    block = Block.of(pa.table(unpack_columns(parcels["parcel"])))
     sizes = {"vectors": [len(block.sent)], "partial_sums": [len(block.foreign.firsts)]}
-    return pa.table({"block": rows["block"][:1], "packed": [block.to_bytes()], **sizes})
+    return pa.table({"block": parcels["block"][:1], "packed": [block.to_bytes()], **sizes})
 
 
 def message_bytes(vectors: int, partial_sums: int, rank: int) -> int:

@@ -1,8 +1,8 @@
 """Alternating least squares over blocks of ratings, under the original 64-bit ids.
 
-The ratings are shuffled once into blocks by user and once into blocks by movie, and stay there. A
-half step sends each block the other kind's factors that it needs, and solves its own (Zhou and
-others, 2008).
+The ratings are dealt into blocks by user and into blocks by movie, and stay there. A half step
+sends each block the other kind's factors that it needs, and solves its own (Zhou and others, 2008).
+Many blocks are first rearranged by `als_placement`, so that a vector is needed in few of them.
 
 An entity with more than a fraction of a block is *split*: its ratings lie only in the blocks of the
 other kind. Each of those adds up its part of the entity's equations as soon as it has solved its
@@ -18,11 +18,17 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelmine.functions.numeric import hash_bucket
 from reelmine.kernels import least_squares as kernel
 from reelmine.operators.history import checksum
+from reelmine.operators.prediction.als_placement import (
+    MESSAGE_SCHEMA,
+    hashed_home,
+    homes_by_circle,
+    moved_ratings,
+    with_homes,
+)
 from reelmine.plans import budgets
-from reelmine.plans.blocks import Blocks, block_address
+from reelmine.plans.blocks import Blocks
 from reelmine.plans.concurrency import side_by_side
 from reelmine.plans.joins import skew_safe_join, union_all
 from reelmine.plans.staging import empty_table, materialize, measure, release
@@ -36,9 +42,10 @@ OTHER_KIND = {"user": "movie", "movie": "user"}
 # The most iterations in one query. Its factors are stored, and bound what a lost executor costs.
 STORED_EVERY = 5
 
-_MESSAGE_SCHEMA = "target int, source int, factors binary, sums binary"
 # The most ratings of an entity that is not split, as a share of a block.
 _ENTITY_SHARE = 0.25
+# Among many blocks, an entity is also split if its raters' vectors outweigh its sums this much.
+_SPLIT_GAIN = 16
 # A block receives up to one vector for each rating, so beyond this rank it gets fewer ratings.
 _FULL_BLOCK_RANK = 16
 
@@ -64,43 +71,42 @@ class TrainingSet:
     Attributes:
         sides: the blocks of each kind; none if there are no ratings.
         split_counts: the number of split entities of each kind.
+        homes: `kind, entity_id, home` of the entities that were placed with their circle, if any.
     """
 
     train: DataFrame
     sides: dict[str, Blocks]
     split_counts: dict[str, int]
+    homes: DataFrame | None = None
 
     @classmethod
     def of(cls, train: DataFrame, rank: int = AlsSettings.rank) -> "TrainingSet":
         """Deal the ratings out to the blocks of both kinds, sized for fits of up to this `rank`."""
         spark, bulk = train.sparkSession, max(rank / _FULL_BLOCK_RANK, 1)
+        rating_count = train.count()
+        if not rating_count:
+            return cls(train, {}, dict.fromkeys(KINDS, 0))
+
+        blocks = budgets.BLOCK_RATINGS.tasks_for(spark, rating_count * bulk)
         limit = budgets.BLOCK_RATINGS.get(spark) * _ENTITY_SHARE / bulk
-        placed = train.selectExpr(*[f"bigint({kind}_id) AS {kind}_id" for kind in KINDS], "rating")
-        split, counts = measure(
-            placed.selectExpr("stack(2, 0, user_id, 1, movie_id) AS (side, id)")
-            .groupBy("side", "id")
-            .count(),
-            keep=f"count > {limit}",
-            ratings="sum(count) DIV 2",
-            **{kind: f"count_if(side = {n} AND count > {limit})" for n, kind in enumerate(KINDS)},
-        )
-        split_counts = {kind: counts[kind] for kind in KINDS}
-        if not counts.ratings:
-            return cls(train, {}, split_counts)
-
-        blocks = budgets.BLOCK_RATINGS.tasks_for(spark, counts.ratings * bulk)
+        by_circles = blocks > budgets.HASHED_BLOCKS.get(spark)
+        if by_circles:
+            sums_cost = kernel.message_bytes(0, blocks, rank) / kernel.message_bytes(1, 0, rank)
+            limit = min(limit, _SPLIT_GAIN * sums_cost)
+        placed, split_counts = _hashed_ratings(train, blocks, limit)
         log.info("Packing %d blocks of each kind; split: %s", blocks, split_counts)
-        for side, kind in enumerate(KINDS):
-            key, is_split = f"{kind}_id", F.lit(False)
-            if split_counts[kind]:
-                listed = split.where(f"side = {side}").selectExpr(f"id AS {key}", "count")
-                placed = skew_safe_join(placed, listed, key, "left")
-                is_split = F.expr("count IS NOT NULL")
-            home = block_address(spark, blocks, hash_bucket(blocks, key))
-            entity = F.struct(F.col(key).alias("id"), is_split.alias("split"), home.alias("block"))
-            placed = placed.withColumn(kind, entity).drop("count")
-        sides = side_by_side(spark, partial(_pack, placed, blocks, split_counts), KINDS, len(KINDS))
-        return cls(train, dict(zip(KINDS, sides)), split_counts)
+        hashed = cls(train, _pack(placed, blocks), split_counts)
+        if not by_circles:
+            return hashed
+
+        homes = homes_by_circle(hashed.sides)
+        moved = moved_ratings(hashed.sides, homes)
+        if split_counts["user"]:
+            rest = with_homes(placed.where("user_split"), homes, "movie", "movie_id", "movie_block")
+            moved = moved.unionByName(rest)
+        sides = _pack(moved, blocks)
+        hashed.release()
+        return cls(train, sides, split_counts, homes)
 
     def factors(
         self, settings: AlsSettings, progress: str | None = None, start: DataFrame | None = None
@@ -123,7 +129,7 @@ class TrainingSet:
 
         def pass_on(kind: str, messages: DataFrame, step=kernel.next_messages) -> DataFrame:
             step = partial(step, rank=settings.rank, ridge=settings.regularization)
-            return self.sides[kind].deliver(messages, step, _MESSAGE_SCHEMA)
+            return self.sides[kind].deliver(messages, step, MESSAGE_SCHEMA)
 
         history = self._history(settings, progress) if progress else None
         done, messages = self._starting_point(settings, history, start)
@@ -158,10 +164,13 @@ class TrainingSet:
     def release(self) -> None:
         """Remove the stored blocks, once no further fit will follow."""
         release(*(side.rows for side in self.sides.values()))
+        if self.homes:
+            release(self.homes)
 
     @cached_property
     def _layout(self) -> tuple:
-        return checksum(self.train), self.sides["user"].count, self.split_counts
+        layout = checksum(self.train), self.sides["user"].count, self.split_counts
+        return (*layout, "circles") if self.homes else layout
 
     @cached_property
     def _traffic(self) -> list[Row]:
@@ -178,7 +187,7 @@ class TrainingSet:
         """The user factors of each stored iteration, under a name for all that they depend on."""
         inputs = self._layout, settings.rank, float(settings.regularization), settings.seed
         name = hashlib.sha256(repr(inputs).encode()).hexdigest()[:24]
-        return VersionedTable(self.train.sparkSession, f"{progress}/users-{name}", _MESSAGE_SCHEMA)
+        return VersionedTable(self.train.sparkSession, f"{progress}/users-{name}", MESSAGE_SCHEMA)
 
     def _starting_point(
         self, settings: AlsSettings, history: VersionedTable | None, start: DataFrame | None
@@ -189,18 +198,22 @@ class TrainingSet:
             log.info("Resuming after iteration %d from %s", usable[-1], history.path)
             kept = history.read(before=settings.iterations)
             return usable[-1], self._kept_messages(kept, settings)
-        given = start or empty_table(self.train.sparkSession, FACTOR_SCHEMA)
-        return 0, self._first_messages("user", given, settings)
+        return 0, self._first_messages("user", start, settings)
 
     def _kept_messages(self, kept: DataFrame, settings: AlsSettings) -> DataFrame:
         step = partial(kernel.kept_messages, rank=settings.rank)
-        return self.sides["user"].deliver(kept, step, _MESSAGE_SCHEMA)
+        return self.sides["user"].deliver(kept, step, MESSAGE_SCHEMA)
 
-    def _first_messages(self, kind: str, given: DataFrame, settings: AlsSettings) -> DataFrame:
-        side, known = self.sides[kind], given.where(f"kind = '{kind}'")
-        home = block_address(given.sparkSession, side.count, hash_bucket(side.count, "entity_id"))
+    def _first_messages(
+        self, kind: str, given: DataFrame | None, settings: AlsSettings
+    ) -> DataFrame:
+        spark, side = self.train.sparkSession, self.sides[kind]
+        known = (given or empty_table(spark, FACTOR_SCHEMA)).where(f"kind = '{kind}'")
+        known = known.withColumn("target", hashed_home(spark, side.count, "entity_id"))
+        if given and self.homes:
+            known = with_homes(known, self.homes, kind, "entity_id", "target")
         begin = partial(kernel.first_messages, rank=settings.rank, seed=settings.seed)
-        return side.deliver(known.withColumn("target", home), begin, _MESSAGE_SCHEMA)
+        return side.deliver(known, begin, MESSAGE_SCHEMA)
 
     def _solved(self, kind: str, messages: DataFrame, settings: AlsSettings) -> DataFrame:
         step = partial(kernel.final_factors, rank=settings.rank, ridge=settings.regularization)
@@ -208,20 +221,45 @@ class TrainingSet:
         return solved.select(F.lit(kind).alias("kind"), "*")
 
 
-def _pack(placed: DataFrame, blocks: int, split_counts: dict[str, int], kind: str) -> Blocks:
-    """A split entity's home learns just which blocks it meets, and its ratings with split ones."""
-    other = OTHER_KIND[kind]
-    rows = placed.selectExpr(
-        f"{kind}.block",
-        f"{kind}.id",
-        f"{kind}.split AS is_split",
-        f"{other}.block AS other_block",
-        f"{other}.id AS other_id",
-        f"{other}.split AS other_is_split",
-        "double(rating) AS rating",
+def _hashed_ratings(
+    train: DataFrame, blocks: int, limit: float
+) -> tuple[DataFrame, dict[str, int]]:
+    """Add `<kind>_split, <kind>_block` to the ratings, and count the entities beyond `limit`."""
+    ids = [f"bigint({kind}_id) AS {kind}_id" for kind in KINDS]
+    placed = train.selectExpr(*ids, "double(rating) AS rating")
+    split, counts = measure(
+        placed.selectExpr("stack(2, 0, user_id, 1, movie_id) AS (side, id)")
+        .groupBy("side", "id")
+        .count(),
+        keep=f"count > {limit}",
+        **{kind: f"count_if(side = {n} AND count > {limit})" for n, kind in enumerate(KINDS)},
     )
-    if split_counts[kind]:
-        is_elsewhere = F.expr("is_split AND NOT other_is_split")
-        routes = rows.where(is_elsewhere).withColumns({"other_id": F.lit(0), "rating": F.lit(0)})
-        rows = rows.where(~is_elsewhere).union(routes.distinct())
-    return Blocks.pack(rows, blocks, kernel.pack_block, "vectors long", "partial_sums long")
+    for side, kind in enumerate(KINDS):
+        key, is_split = f"{kind}_id", F.lit(False)
+        if counts[kind]:
+            listed = split.where(f"side = {side}").selectExpr(f"id AS {key}", "count")
+            placed = skew_safe_join(placed, listed, key, "left")
+            is_split = F.expr("count IS NOT NULL")
+        home = hashed_home(train.sparkSession, blocks, key)
+        placed = placed.withColumns({f"{kind}_split": is_split, f"{kind}_block": home})
+        placed = placed.drop("count")
+    return placed, {kind: counts[kind] for kind in KINDS}
+
+
+def _pack(placed: DataFrame, blocks: int) -> dict[str, Blocks]:
+    """A split entity's home learns just which blocks it meets, and its ratings with split ones."""
+
+    def side(kind: str) -> Blocks:
+        other = OTHER_KIND[kind]
+        parcels = placed.selectExpr(
+            f"{kind}_block AS block",
+            f"{kind}_id AS id",
+            f"{kind}_split AS is_split",
+            f"{other}_block AS other_block",
+            f"{other}_id AS other_id",
+            f"{other}_split AS other_is_split",
+            "rating",
+        ).mapInArrow(kernel.deal_ratings, "block int, parcel binary")
+        return Blocks.pack(parcels, blocks, kernel.pack_block, "vectors long", "partial_sums long")
+
+    return dict(zip(KINDS, side_by_side(placed.sparkSession, side, KINDS, len(KINDS))))

@@ -292,3 +292,36 @@ def test_a_large_search_keeps_one_iteration_of_one_fit_on_disk(spark, odd_dir, s
     assert_same_rows(als_studies.search_settings(split, grid)[0], expected)
     assert len(threads) == 1
     assert len(steps) == 2 * 4 and steps[:3] == steps[4:7] == [1 + 2] * 3
+
+
+@pytest.fixture(scope="module")
+def circled(spark):
+    """Made-up ratings within 24 circles, beside a hit, a user of all movies and some strays."""
+    pairs = {(u, u % 24 + 24 * n) for u in range(480) for n in range(16) if (u // 24 + n) % 4}
+    pairs |= {(u, -1) for u in range(-1, 600)} | {(-1, m) for m in range(384)}
+    pairs |= {(u, (7 * u + 1) % 384) for u in range(0, 480, 5)}
+    rows = [(user, movie, 1.0 + user * movie % 5) for user, movie in sorted(pairs)]
+    return materialize(frame(spark, rows, "user_id bigint, movie_id bigint, rating double"))
+
+
+def test_circles_share_a_block_and_learn_the_same_factors(circled, shrink):
+    once = als.AlsSettings(iterations=1)
+    first, expected = (als.fit(circled, settings) for settings in (once, QUICK))
+    shrink(BLOCK_RATINGS=900, HASHED_BLOCKS=4)
+    training_set = als.TrainingSet.of(circled)
+    assert training_set.split_counts == {"user": 1, "movie": 1}
+    assert sum(vectors for vectors, _ in training_set._traffic) < 0.25 * circled.count()
+    for factors in (training_set.factors(QUICK), training_set.factors(once, start=first.factors)):
+        assert_same_rows(factors.drop("factors"), expected.factors.drop("factors"))
+        for kind in als.KINDS:
+            one, other = (vectors(each, kind) for each in (als.FactorModel(factors), expected))
+            assert np.allclose(list(one.values()), list(other.values()), rtol=0, atol=1e-8)
+
+
+def test_a_single_circle_is_spread_over_all_blocks(spark, shrink):
+    train = spark.range(40_000).selectExpr("id % 200 user_id", "id DIV 200 movie_id", "3D rating")
+    shrink(BLOCK_RATINGS=5_000, HASHED_BLOCKS=4)
+    training_set = als.TrainingSet.of(train)
+    sizes = mapping_of(training_set.homes.groupBy("home").count())
+    assert sum(sizes.values()) == 400
+    assert max(sizes.values()) < 2 * 400 / 8
