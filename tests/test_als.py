@@ -325,3 +325,20 @@ def test_a_single_circle_is_spread_over_all_blocks(spark, shrink):
     sizes = mapping_of(training_set.homes.groupBy("home").count())
     assert sum(sizes.values()) == 400
     assert max(sizes.values()) < 2 * 400 / 8
+
+
+def test_a_learning_curve_scores_only_held_out_ratings(circled, tmp_path, shrink, monkeypatch):
+    ratings = circled.selectExpr("*", "timestamp(NULL) AS rated_at")
+    split = hold_out(ratings, circled.where("user_id < 20 AND movie_id = -1"))
+    expected = evaluation.error_report(als.fit(split.train, QUICK).score(split.train)).first()
+    scored, score = [], als.FactorModel.score
+
+    def counted(model, pairs):
+        scored.append(pairs.count())
+        return score(model, pairs)
+
+    monkeypatch.setattr(als.FactorModel, "score", counted)
+    shrink(BLOCK_RATINGS=1_400)
+    (point,) = als_studies.learning_curve(split, [QUICK.iterations], str(tmp_path)).collect()
+    assert point.train_rmse == pytest.approx(expected.rmse, rel=1e-9)
+    assert scored == [21]
