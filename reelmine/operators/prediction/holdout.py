@@ -1,6 +1,7 @@
 """Separation of ratings into training data and the true values of given test pairs."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,14 +34,14 @@ class Holdout:
 
 def label_sides(ratings: DataFrame, test_pairs: DataFrame) -> DataFrame:
     """Every row as `user_id, movie_id, rating, side`, where side is `test` for a listed pair."""
-    return _label(ratings, test_pairs.select(*PAIR).distinct())
+    return _label(ratings, test_pairs.select(*PAIR).distinct(), can_repeat=True)
 
 
 def hold_out(ratings: DataFrame, test_pairs: DataFrame) -> Holdout:
     """Reduce a rating history to its current ratings and hold out the listed pairs."""
     pairs = materialize(test_pairs.select(*PAIR).distinct())
     sides, totals = measure(
-        _label(current_ratings(ratings), pairs),
+        _label(current_ratings(ratings), pairs, can_repeat=False),
         train_mean="avg(if(side = 'train', rating, NULL))",
     )
     return Holdout(
@@ -51,8 +52,10 @@ def hold_out(ratings: DataFrame, test_pairs: DataFrame) -> Holdout:
     )
 
 
-def _label(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
+def _label(ratings: DataFrame, pairs: DataFrame, can_repeat: bool) -> DataFrame:
+    """Ratings that were grouped by pair have no hot key, and are joined where they already lie."""
     listed = pairs.withColumn("side", F.lit("test"))
-    return skew_safe_join(ratings, listed, PAIR, "left").selectExpr(
+    join = partial(skew_safe_join, ratings) if can_repeat else ratings.join
+    return join(listed, PAIR, "left").selectExpr(
         *PAIR, "rating", "coalesce(side, 'train') AS side"
     )
