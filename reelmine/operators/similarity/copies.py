@@ -13,6 +13,7 @@ from reelmine.operators.similarity.overlap import BOTH_SETS
 from reelmine.plans import budgets
 from reelmine.plans.joins import join_both_ends, skew_safe_join
 from reelmine.plans.products import pair_sums
+from reelmine.plans.runs import distinct_in_runs, join_runs
 from reelmine.plans.staging import materialize, measure
 
 
@@ -21,7 +22,7 @@ class DistinctSets:
     """A collection of sets with its copies set aside.
 
     Attributes:
-        all_members: the distinct `set_id, member` rows of the input.
+        all_members: the distinct `set_id, member` rows of the input, in runs of one set.
         copies: `set_id, original, size, copy_count` for every set. The original is the smallest
             id among equal sets and counts as one of its own copies.
         most_copies: the highest `copy_count`.
@@ -37,9 +38,12 @@ class DistinctSets:
 
         Sets count as equal if they have the same size and the same 128-bit fingerprint.
         """
-        distinct = materialize(
-            members.selectExpr("CAST(set_id AS BIGINT) AS set_id", "member").distinct()
-        )
+        members = members.selectExpr("CAST(set_id AS BIGINT) AS set_id", "member")
+        return cls.of_stored(materialize(distinct_in_runs(members, "set_id")), min_size)
+
+    @classmethod
+    def of_stored(cls, distinct: DataFrame, min_size: int = 1) -> "DistinctSets":
+        """The same for rows with a bigint `set_id` that are already distinct and stored."""
         fingerprint = ["size", "high_bits", "low_bits"]
         prints = distinct.groupBy("set_id").agg(
             F.expr("count(*) AS size"),
@@ -67,7 +71,7 @@ class DistinctSets:
     @property
     def members(self) -> DataFrame:
         """`set_id, member, size` rows of the originals."""
-        return skew_safe_join(self.all_members, self.originals.drop("copy_count"), "set_id")
+        return join_runs(self.all_members, self.originals.drop("copy_count"), "set_id")
 
     def self_pairs(self, *values: str) -> DataFrame:
         """Pair each original that has further copies with itself; `values` may use its `size`."""

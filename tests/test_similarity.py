@@ -13,6 +13,7 @@ from reelmine.plans.joins import largest_groups
 from tests.support.brute_force import jaccard, sets_of
 from tests.support.comparison import assert_same_rows, mapping_of, rows_of
 from tests.support.frames import frame
+from tests.support.plans import shuffled_rows
 
 _chance = random.Random(11)
 MEMBERS = [
@@ -200,3 +201,18 @@ def test_an_overlap_search_joins_its_entries_with_their_sets_only_once(spark, mo
     members = frame(spark, [(1, 7), (1, 8), (2, 7), (2, 8), (3, 8)], "set_id long, member long")
     assert rows_of(overlap.overlapping_pairs(members, OverlapRule(2))) == [(1, 2, 2, 2, 2)]
     assert plans and not any("Join" in plan for plan in plans)
+
+
+def test_members_meet_their_sets_in_a_few_rows_for_each_set(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    members = spark.range(6_000).selectExpr("id % 10 AS set_id", "id % 5000 AS member")
+    joined = DistinctSets.of(members).members
+    assert shuffled_rows(joined) < 50
+    assert_same_rows(joined, [(member % 10, member, 500) for member in range(5_000)])
+
+
+def test_a_search_in_many_small_sorts_finds_the_same_pairs(members, shrink):
+    shrink(SORTED_ROWS=20)
+    scored = [(a, b, len(SETS[a] & SETS[b]), jaccard(SETS[a], SETS[b])) for a, b in PAIRS]
+    found = matching.exact_pairs(DistinctSets.of(members))
+    assert_same_rows(found, [row for row in scored if row[-1] >= 0.5])
