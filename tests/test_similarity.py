@@ -216,3 +216,18 @@ def test_a_search_in_many_small_sorts_finds_the_same_pairs(members, shrink):
     scored = [(a, b, len(SETS[a] & SETS[b]), jaccard(SETS[a], SETS[b])) for a, b in PAIRS]
     found = matching.exact_pairs(DistinctSets.of(members))
     assert_same_rows(found, [row for row in scored if row[-1] >= 0.5])
+
+
+def test_overlaps_join_only_the_members_of_the_listed_sets(spark, monkeypatch):
+    members = spark.range(4_000).selectExpr("id DIV 2 AS set_id", "id % 3 AS member")
+    joined, join = [], overlap.skew_safe_join
+
+    def counted(rows, *arguments):
+        joined.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(overlap, "skew_safe_join", counted)
+    pairs = frame(spark, [(0, 1)], "set_a bigint, set_b bigint")
+    found = overlap.add_overlaps(pairs, members, overlap.set_sizes(members))
+    assert rows_of(found) == [(0, 1, 2, 2, 1)]
+    assert max(joined) < 200
