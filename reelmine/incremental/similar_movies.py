@@ -7,8 +7,10 @@ from reelmine.functions.numeric import jaccard
 from reelmine.operators.history import PAIR, finite_ratings
 from reelmine.operators.similarity import matching, overlap
 from reelmine.operators.similarity.copies import DistinctSets
+from reelmine.plans.bloom import sifted
 from reelmine.plans.joins import join_both_ends, skew_safe_join
-from reelmine.plans.staging import materialize
+from reelmine.plans.runs import distinct_in_runs
+from reelmine.plans.staging import materialize, materialize_counted
 from reelmine.sources.tables import SCHEMAS
 from reelmine.sources.versioned import VersionedTable
 
@@ -34,8 +36,9 @@ class SimilarMoviesStore:
     def initialize(self, ratings: DataFrame) -> None:
         """Store a history's raters and similar pairs, unless the store already exists."""
         if self.table.next_version() == 0:
-            raters = self.raters.replace(0, ratings.select(*PAIR).distinct())
-            movies = DistinctSets.of(overlap.movie_audiences(raters))
+            pairs = ratings.select(*PAIR)
+            raters = self.raters.replace(0, distinct_in_runs(pairs, "movie_id"))
+            movies = DistinctSets.of_stored(overlap.movie_audiences(raters))
             pairs = matching.exact_pairs(movies, self.threshold).drop("shared")
             self.table.replace(0, pairs.toDF(*_MOVIES, "jaccard"))
 
@@ -51,9 +54,9 @@ class SimilarMoviesStore:
         """
         version = self.table.next_version()
         old = self.raters.read(before=version)
-        offered = materialize(finite_ratings(feed).select(*PAIR).distinct())
-        known = old.join(offered, PAIR, "left_semi")
-        added = self.raters.merge(version, offered.join(known, PAIR, "left_anti"))
+        offered, count = materialize_counted(finite_ratings(feed).select(*PAIR).distinct())
+        unknown = offered.join(sifted(old, offered, count), PAIR, "left_anti")
+        added = self.raters.merge(version, unknown.sortWithinPartitions("movie_id"))
         touched = materialize(added.selectExpr("movie_id AS set_id").distinct())
         audiences = old.selectExpr("movie_id AS set_id", "user_id AS member", "true AS is_old")
         audiences = audiences.union(added.selectExpr("movie_id", "user_id", "false"))
@@ -93,6 +96,8 @@ class SimilarMoviesStore:
 
 def _before_and_after(pairs: DataFrame, audiences: DataFrame, sizes: DataFrame) -> DataFrame:
     """Both similarities of pairs with a common rater, from the raters of the smaller movie."""
+    ends = pairs.selectExpr("explode(array(set_a, set_b)) AS set_id").distinct()
+    audiences = materialize(sifted(audiences, *materialize_counted(ends)))
     sized = join_both_ends(pairs, sizes, "set_id", overlap.BOTH_SETS)
     probes = sized.selectExpr("*", "if(size_a <= size_b, set_a, set_b) AS set_id")
     probes = skew_safe_join(probes, audiences, "set_id").selectExpr(

@@ -4,12 +4,13 @@ from datetime import UTC, datetime
 
 import pytest
 
+from reelmine.incremental import similar_movies
 from reelmine.incremental.ingest import load_lines
 from reelmine.incremental.ratings import MovieMeansStore
 from reelmine.incremental.similar_movies import SimilarMoviesStore
 from reelmine.sources.tables import SCHEMAS
 from reelmine.sources.versioned import VersionedTable
-from tests.support.comparison import rows_of
+from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.frames import frame
 
 
@@ -71,3 +72,18 @@ def test_similar_movies_after_a_stop_and_a_repeat(spark, tmp_path):
     assert rows_of(store.merge(feed)) == [(1, 2, 1, 1 / 3, "removed"), (2, 3, 0, 2 / 3, "added")]
     assert rows_of(store.merge(feed)) == []
     assert rows_of(store.read()) == [(2, 3, 2 / 3), (8, 9, 1.0)]
+
+
+def test_only_the_raters_of_added_or_removed_pairs_are_joined(spark, tmp_path, monkeypatch):
+    store = SimilarMoviesStore(spark, str(tmp_path))
+    store.initialize(spark.range(2_000).selectExpr("id AS user_id", "id AS movie_id"))
+    joined, join = [], similar_movies.skew_safe_join
+
+    def counted(left, right, *arguments):
+        joined.append(right.count())
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(similar_movies, "skew_safe_join", counted)
+    feed = spark.range(1).selectExpr("1L AS user_id", "2L AS movie_id", "4D AS rating")
+    assert_same_rows(store.merge(feed), [(1, 2, 0.0, 0.5, "added")])
+    assert max(joined) < 100

@@ -70,6 +70,16 @@ def test_a_focused_search_finds_each_pair_at_the_focus_once(spark, members, shri
     assert_same_rows(found, [row for row in expected if row[-1] >= 2])
 
 
+def test_a_wide_focus_leaves_out_only_pairs_with_both_ends_outside(spark, members, shrink):
+    shrink(CROWD_SIZE=30, TILE_PRODUCTS=2_000)
+    focus = {key for key in SETS if key % 4}
+    found = overlap.overlapping_pairs(
+        members, OverlapRule(2), frame(spark, [(key,) for key in focus], "set_id bigint")
+    )
+    expected = [overlap_row(a, b) for a, b in PAIRS if {a, b} & focus]
+    assert_same_rows(found, [row for row in expected if row[-1] >= 2])
+
+
 @pytest.mark.parametrize("rule", [OverlapRule(min_shared=2), OverlapRule(min_jaccard=0.5)])
 def test_a_member_of_all_sets_does_not_pair_them(spark, rule):
     # Pairing 200,000 sets through their common member would take 2 * 10^10 steps.
