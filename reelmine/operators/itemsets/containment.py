@@ -52,7 +52,8 @@ def tag_list_supports(entries: DataFrame, tags: DataFrame) -> DataFrame:
         .where("list_size >= 2")
         .withColumn("set_id", F.monotonically_increasing_id())
     )
-    sets = DistinctSets.of(skew_safe_join(listed, lists, owner))
+    members = skew_safe_join(listed, lists, owner).select("set_id", "member")
+    sets = DistinctSets.of(materialize(members))
     wanted = sets.members.selectExpr("member AS item").distinct()
     relevant = materialize(skew_safe_join(entries, wanted, "item", "left_semi").distinct())
     supports = containing_baskets(relevant, sets.members).toDF("original", "support")

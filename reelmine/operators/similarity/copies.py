@@ -36,7 +36,8 @@ class DistinctSets:
     def of(cls, members: DataFrame, min_size: int = 1) -> "DistinctSets":
         """Take the sets of at least `min_size` members from `set_id, member` rows.
 
-        Sets count as equal if they have the same size and the same 128-bit fingerprint.
+        Sets count as equal if they have the same size and the same 128-bit fingerprint. The rows
+        are read three times, so they should be cheap to evaluate.
         """
         members = members.selectExpr("CAST(set_id AS BIGINT) AS set_id", "member")
         return cls.of_stored(materialize(distinct_in_runs(members, "set_id")), min_size)
