@@ -199,6 +199,8 @@ def pack_block(parcels: pa.Table) -> pa.Table:
     """The parcels of one `block` as a single `packed` value, with how much it sends in a step."""
     block = Block.of(pa.table(unpack_columns(parcels["parcel"])))
     sizes = {"vectors": [len(block.sent)], "partial_sums": [len(block.foreign.firsts)]}
+    sent_to = np.diff([0, *block.sent_cuts, len(block.sent)])
+    sizes["staying"] = [sent_to[block.peers == parcels["block"][0].as_py()].sum()]
     return pa.table({"block": parcels["block"][:1], "packed": [block.to_bytes()], **sizes})
 
 

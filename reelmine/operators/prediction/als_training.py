@@ -2,7 +2,8 @@
 
 The ratings are dealt into blocks by user and into blocks by movie, and stay there. A half step
 sends each block the other kind's factors that it needs, and solves its own (Zhou and others, 2008).
-Many blocks are first rearranged by `als_placement`, so that a vector is needed in few of them.
+Many blocks are first rearranged by `als_placement`, so that a vector is needed in few of them,
+and a `Relay` then shuffles only the vectors that leave their address.
 
 An entity with more than a fraction of a block is *split*: its ratings lie only in the blocks of the
 other kind. Each of those adds up its part of the entity's equations as soon as it has solved its
@@ -13,6 +14,7 @@ entities, every entity has one vector, and the blocks change the result by round
 import hashlib
 import logging
 import math
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -32,6 +34,7 @@ from reelmine.plans import budgets
 from reelmine.plans.blocks import Blocks
 from reelmine.plans.concurrency import side_by_side
 from reelmine.plans.joins import skew_safe_join, union_all
+from reelmine.plans.relay import Relay, ShuffledRelay
 from reelmine.plans.staging import empty_table, materialize, measure, release
 from reelmine.sources.versioned import VersionedTable
 
@@ -43,6 +46,7 @@ OTHER_KIND = {"user": "movie", "movie": "user"}
 # The most iterations in one query. Its factors are stored, and bound what a lost executor costs.
 STORED_EVERY = 5
 
+_SOLVED_SCHEMA = FACTOR_SCHEMA.partition(", ")[2]
 # The most ratings of an entity that is not split, as a share of a block.
 _ENTITY_SHARE = 0.25
 # Among many blocks, an entity is also split if its raters' vectors outweigh its sums this much.
@@ -128,26 +132,39 @@ class TrainingSet:
         if not self.sides:
             return empty_table(self.train.sparkSession, FACTOR_SCHEMA)
 
-        def pass_on(kind: str, messages: DataFrame, step=kernel.next_messages) -> DataFrame:
-            step = partial(step, rank=settings.rank, ridge=settings.regularization)
-            return self.sides[kind].deliver(messages, step, MESSAGE_SCHEMA)
-
         history = self._history(settings, progress) if progress else None
-        done, messages = self._starting_point(settings, history, start)
-        stored, stored_every = messages, min(STORED_EVERY, self._iterations_at_once(settings.rank))
-        for iteration in range(done + 1, settings.iterations):
-            messages = pass_on("movie", messages)
-            if iteration % stored_every == 0 or iteration == settings.iterations - 1:
-                store = partial(history.replace, iteration) if history else materialize
-                kept = store(pass_on("user", messages, kernel.kept_factors))
-                release(stored)
-                stored, messages = kept, self._kept_messages(kept, settings)
+        done, stored = self._resumed(settings, history)
+        stored_every = min(STORED_EVERY, self._iterations_at_once(settings.rank))
+        # The last messages are read twice, for which a `Relay` has its cache.
+        stores_last = bool(history) or not self.homes
+        solve, keep, finish = (
+            partial(step, rank=settings.rank, ridge=settings.regularization)
+            for step in (kernel.next_messages, kernel.kept_factors, kernel.final_factors)
+        )
+        resend = partial(kernel.kept_messages, rank=settings.rank)
+        with closing(self._relay()) as relay:
+            if done:
+                messages = relay.pass_on("user", stored, resend)
             else:
-                messages = pass_on("user", messages)
-
-        received = {"movie": messages, "user": pass_on("movie", messages)}
-        both_kinds = union_all(self._solved(kind, received[kind], settings) for kind in KINDS)
-        solved = materialize(both_kinds)
+                stored = messages = self._first_messages("user", start, settings)
+            for iteration in range(done + 1, settings.iterations):
+                messages = relay.pass_on("movie", messages, solve)
+                is_last = iteration == settings.iterations - 1
+                if stores_last if is_last else iteration % stored_every == 0:
+                    store = partial(history.replace, iteration) if history else materialize
+                    kept = store(relay.results("user", messages, keep, MESSAGE_SCHEMA))
+                    relay.forget()
+                    release(stored)
+                    stored, messages = kept, relay.pass_on("user", kept, resend)
+                else:
+                    messages = relay.pass_on("user", messages, solve)
+
+            received = {"movie": messages, "user": relay.pass_on("movie", messages, solve)}
+            both_kinds = union_all(
+                _of_kind(kind, relay.results(kind, received[kind], finish, _SOLVED_SCHEMA))
+                for kind in KINDS
+            )
+            solved = materialize(both_kinds)
         release(stored)
         return solved
 
@@ -196,6 +213,9 @@ class TrainingSet:
     def _iterations_at_once(self, rank: int) -> int:
         """How many may have their shuffles on disk, where these stay until their query ends."""
         each = sum(kernel.message_bytes(*sent, rank) for sent in self._traffic)
+        if self.homes:
+            blocks = union_all(side.rows for side in self.sides.values())
+            each -= kernel.message_bytes(blocks.selectExpr("sum(staying)").first()[0], 0, rank)
         return max(budgets.MESSAGE_BYTES.get(self.train.sparkSession) // max(each, 1), 1)
 
     def _history(self, settings: AlsSettings, progress: str) -> VersionedTable:
@@ -204,20 +224,21 @@ class TrainingSet:
         name = hashlib.sha256(repr(inputs).encode()).hexdigest()[:24]
         return VersionedTable(self.train.sparkSession, f"{progress}/users-{name}", MESSAGE_SCHEMA)
 
-    def _starting_point(
-        self, settings: AlsSettings, history: VersionedTable | None, start: DataFrame | None
-    ) -> tuple[int, DataFrame]:
-        """The number of iterations that are done already, and the users' messages after them."""
+    def _relay(self) -> Relay | ShuffledRelay:
+        """The vectors that a circle needs stay in its partition."""
+        if self.homes:
+            return Relay(self.sides, kernel.MESSAGES)
+        return ShuffledRelay(self.sides, MESSAGE_SCHEMA)
+
+    def _resumed(
+        self, settings: AlsSettings, history: VersionedTable | None
+    ) -> tuple[int, DataFrame | None]:
+        """The number of iterations that are done already, and the users' factors after them."""
         usable = [n for n in history.versions() if n < settings.iterations] if history else []
         if usable:
             log.info("Resuming after iteration %d from %s", usable[-1], history.path)
-            kept = history.read(before=settings.iterations)
-            return usable[-1], self._kept_messages(kept, settings)
-        return 0, self._first_messages("user", start, settings)
-
-    def _kept_messages(self, kept: DataFrame, settings: AlsSettings) -> DataFrame:
-        step = partial(kernel.kept_messages, rank=settings.rank)
-        return self.sides["user"].deliver(kept, step, MESSAGE_SCHEMA)
+            return usable[-1], history.read(before=settings.iterations)
+        return 0, None
 
     def _first_messages(
         self, kind: str, given: DataFrame | None, settings: AlsSettings
@@ -232,8 +253,11 @@ class TrainingSet:
 
     def _solved(self, kind: str, messages: DataFrame, settings: AlsSettings) -> DataFrame:
         step = partial(kernel.final_factors, rank=settings.rank, ridge=settings.regularization)
-        solved = self.sides[kind].deliver(messages, step, FACTOR_SCHEMA.partition(", ")[2])
-        return solved.select(F.lit(kind).alias("kind"), "*")
+        return _of_kind(kind, self.sides[kind].deliver(messages, step, _SOLVED_SCHEMA))
+
+
+def _of_kind(kind: str, solved: DataFrame) -> DataFrame:
+    return solved.select(F.lit(kind).alias("kind"), "*")
 
 
 def _hashed_ratings(
@@ -275,6 +299,7 @@ def _pack(placed: DataFrame, blocks: int) -> dict[str, Blocks]:
             f"{other}_split AS other_is_split",
             "rating",
         ).mapInArrow(kernel.deal_ratings, "block int, parcel binary")
-        return Blocks.pack(parcels, blocks, kernel.pack_block, "vectors long", "partial_sums long")
+        sizes = "vectors long", "partial_sums long", "staying long"
+        return Blocks.pack(parcels, blocks, kernel.pack_block, *sizes)
 
     return dict(zip(KINDS, side_by_side(placed.sparkSession, side, KINDS, len(KINDS))))
