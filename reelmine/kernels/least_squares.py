@@ -18,6 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelmine.kernels.arrays import (
+    compress,
+    decompress,
     flatten,
     from_matrix,
     pack_arrays,
@@ -36,6 +38,7 @@ MESSAGES = pa.schema(
 _GATHERED = 1 << 18
 # Ratings that are dealt out to the blocks at a time; enough for parcels that compress well.
 _DEALT = 1 << 21
+_DOUBLE = np.dtype([("low", "V7"), ("high", "u1")])
 
 
 class _Systems(NamedTuple):
@@ -243,7 +246,8 @@ def kept_factors(row: pa.Table, messages: pa.Table, rank: int, ridge: float) ->
 def kept_messages(row: pa.Table, kept: pa.Table, rank: int) -> pa.Table:
     """Pass on a block's `kept_factors`."""
     block = Block.from_bytes(row["packed"][0])
-    return block.messages(row["block"][0], _received(kept["factors"], [0], rank))
+    factors = np.frombuffer(kept["factors"][0].as_py()).reshape(-1, rank)
+    return block.messages(row["block"][0], factors)
 
 
 def final_factors(row: pa.Table, messages: pa.Table, rank: int, ridge: float) -> pa.Table:
@@ -276,11 +280,28 @@ def _ranks(values: np.ndarray) -> np.ndarray:
 
 
 def _in_pieces(matrix: np.ndarray, cuts: np.ndarray) -> list[bytes]:
-    return [piece.tobytes() for piece in np.split(matrix, cuts)]
+    return [_encoded(piece) for piece in np.split(matrix, cuts)]
+
+
+def _encoded(doubles: np.ndarray) -> bytes:
+    """Every bit is kept. Only the bytes with sign and exponent compress, so these go apart."""
+    if not doubles.size:
+        return b""
+    parts = doubles.ravel().view(_DOUBLE)
+    return len(parts).to_bytes(4) + parts["low"].tobytes() + compress(parts["high"].tobytes())
+
+
+def _decoded(content: pa.Buffer) -> np.ndarray:
+    parts = np.empty(int.from_bytes(content[:4]), _DOUBLE)
+    if len(parts):
+        parts["low"] = low = np.frombuffer(content, _DOUBLE["low"], len(parts), 4)
+        parts["high"] = np.frombuffer(decompress(content[4 + low.nbytes :]), np.uint8)
+    return parts.view(np.float64)
 
 
 def _received(pieces: pa.ChunkedArray, order: list[int], width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(pieces[n].as_buffer() for n in order)).reshape(-1, width)
+    decoded = [_decoded(pieces[n].as_buffer()) for n in order]
+    return np.concatenate([np.zeros(0), *decoded]).reshape(-1, width)
 
 
 def _sums_width(rank: int) -> int:
