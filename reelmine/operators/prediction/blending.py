@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reelmine.functions.numeric import dot, hash_fraction
 from reelmine.operators.history import PAIR
 from reelmine.operators.prediction import als, baselines, item_cf
+from reelmine.operators.prediction.als_training import TrainingSet, packed
 from reelmine.operators.prediction.holdout import Holdout
 from reelmine.operators.prediction.imputation import HIGHEST, LOWEST
 from reelmine.plans.staging import materialize, stores_only_result
@@ -36,22 +37,24 @@ def blended_predictions(
     """
     is_probe = hash_fraction(*PAIR) < probe_share
     probe = materialize(split.train.where(is_probe))
-    examples = _signals(probe, split.train.where(~is_probe), split.train_mean, settings)
+    with packed(split.train, settings.rank) as whole:
+        rest = whole.where(~is_probe, settings.rank)
+        examples = _signals(probe, rest, split.train_mean, settings)
+        rest.release()
+        signals = _signals(split.pairs, whole, split.train_mean, settings)
     blend = F.col("global_mean") + dot("weights", "deviations")
     clamped = F.when(blend < LOWEST, LOWEST).when(blend > HIGHEST, HIGHEST).otherwise(blend)
-    return (
-        _signals(split.pairs, split.train, split.train_mean, settings)
-        .withColumn("weights", _learned_weights(examples))
-        .select(*PAIR, "als_score", "item_cf_score", "source", clamped.alias("prediction"))
+    return signals.withColumn("weights", _learned_weights(examples)).select(
+        *PAIR, "als_score", "item_cf_score", "source", clamped.alias("prediction")
     )
 
 
 @stores_only_result
 def _signals(
-    wanted: DataFrame, train: DataFrame, mean: float | None, settings: als.AlsSettings
+    wanted: DataFrame, train: TrainingSet, mean: float | None, settings: als.AlsSettings
 ) -> DataFrame:
     """Add each predictor's score, the `source`, and the signals' `deviations` from the mean."""
-    pairs, signals = wanted.select(*PAIR), baselines.with_means(wanted, train)
+    pairs, signals = wanted.select(*PAIR), baselines.with_means(wanted, train.train)
     for name, scores in (
         ("als_score", als.fit(train, settings).score(pairs)),
         ("item_cf_score", item_cf.score(train, pairs)),
