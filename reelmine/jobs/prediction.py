@@ -6,6 +6,7 @@ from reelmine.incremental.weights import WeightCache
 from reelmine.jobs.result import JobResult
 from reelmine.operators.history import PAIR
 from reelmine.operators.prediction import als, blending, evaluation, item_cf, ranking
+from reelmine.operators.prediction.als_training import packed
 from reelmine.operators.prediction.holdout import Holdout, hold_out, label_sides
 from reelmine.plans.joins import union_all
 from reelmine.plans.staging import materialize
@@ -82,11 +83,12 @@ def ranking_report(spark: SparkSession, ratings: str, test_pairs: str, output: s
     split = read_holdout(spark, ratings, test_pairs)
     relevant = ranking.relevant_movies(split)
     users = materialize(relevant.select("user_id").distinct())
-    lists = {
-        "popular": ranking.popular_lists(split.train, users),
-        "item_cf": item_cf.recommend(split.train, users=users),
-        "als": als.recommend(als.fit(split.train), split.train, users=users),
-    }
+    with packed(split.train) as train:
+        lists = {
+            "popular": ranking.popular_lists(split.train, users),
+            "item_cf": item_cf.recommend(train, users=users),
+            "als": als.recommend(als.fit(train), split.train, users=users),
+        }
     report = materialize(ranking.ranking_report(relevant, lists))
     writers.write_csv(report, output, ["metric"], report.columns)
     return JobResult(report)

@@ -29,11 +29,13 @@ def relevant_movies(split: Holdout, min_rating: float = 4.0) -> DataFrame:
 def popular_lists(train: DataFrame, users: DataFrame, limit: int = 10) -> DataFrame:
     """For distinct `users`, the most rated movies that they have not rated; lower ids win ties."""
     ranks = numbered(train.groupBy("movie_id").count(), [F.desc("count"), "movie_id"], "rank")
-    own = skew_safe_join(train, users, "user_id", "left_semi")
-    lengths = own.groupBy("user_id").agg(F.expr("count(*) AS length"))
+    counts = train.groupBy("user_id").agg(F.expr("count(*) AS length"))
+    lengths = materialize(skew_safe_join(counts, users, "user_id", "left_semi"))
+    (longest,) = lengths.selectExpr("coalesce(max(length), 0)").first()
     # A user with n ratings has found enough by rank n + limit, so later ones are never in the way.
+    ranks = materialize(ranks.where(f"rank <= {longest + limit}").drop("count"))
     rated = materialize(
-        skew_safe_join(skew_safe_join(own, ranks, "movie_id"), lengths, "user_id")
+        skew_safe_join(skew_safe_join(train, ranks, "movie_id"), lengths, "user_id")
         .where(f"rank <= length + {limit}")
         .select("user_id", "rank")
     )
