@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from reelmine.kernels import least_squares
+from reelmine.kernels import circles, least_squares
 
 
 def test_vectors_shrink_on_their_way_and_keep_every_bit():
@@ -13,3 +13,12 @@ def test_vectors_shrink_on_their_way_and_keep_every_bit():
     assert sum(map(len, pieces)) < 0.93 * vectors.nbytes
     received = least_squares._received(pa.chunked_array([pieces]), [0, 1, 2, 3], 5)
     assert received.tobytes() == vectors.tobytes()
+
+
+def test_ids_and_homes_shrink_on_their_way_and_keep_every_bit():
+    places = np.random.default_rng(4).integers([1 << 20, 64], size=(2_000, 2))
+    places[0] = -(2**63), -1
+    pieces = [circles._encoded(piece) for piece in np.split(places, [0, 1, 900])]
+    assert sum(map(len, pieces)) < 0.4 * places.nbytes
+    messages = pa.table({"source": [3, 2, 1, 0], "factors": pieces[::-1]})
+    assert circles._received(messages, "factors").tobytes() == places.tobytes()
